@@ -1,0 +1,209 @@
+"""Exact cosine top-k search that never pairs a query with all items that share one of its tokens.
+
+Garment descriptions are a handful of tokens from a small vocabulary, so a join on tokens is close to a cross
+join. The index joins on the *overlap* instead: the set of tokens that a query and an item have in common.
+Among items with the same overlap and the same counts of those tokens, the dot product with any query is the
+same, so the shortest vectors win whatever the query is. Each overlap therefore needs only a shortlist of about
+k items, and a query reads the shortlists of the subsets of its tokens. The work is linear in items plus queries.
+
+An item on a shortlist may share more with a query than that overlap. Its true score is then higher still, so
+it displaces nobody who would have made the top k, and it is scored from the shortlist of its real overlap.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from vitrine.operators.layout import as_lookup, fingerprint, salted_join, widen
+from vitrine.operators.ranking import diversified_top_k
+from vitrine.operators.tfidf import term_frequencies
+from vitrine.workspace import materialize_measured
+
+# Scores count as tied when they agree to this many decimals.
+SCORE_DECIMALS = 6
+# Two scores further apart than this cannot round to the same value.
+TIE_WIDTH = 1.01 * 10.0**-SCORE_DECIMALS
+# Up to this many tokens all subsets are listed; longer descriptions find their overlaps by a join.
+SHORT_DESCRIPTION = 8
+
+# The items of one posting list are in the same order for every query.
+POSTING_LIST = ("scope", "overlap", "counts")
+
+
+def rounded_score() -> Column:
+    """The ``score`` column as it is compared."""
+    return F.round("score", SCORE_DECIMALS)
+
+
+def query_key() -> Column:
+    """Equal for queries that must get equal answers."""
+    return fingerprint("scope", F.sort_array("tokens").alias("tokens"))
+
+
+def possible_overlaps(documents: DataFrame, others: DataFrame, any_long: bool) -> DataFrame:
+    """One row per document and token set that it may have in common with one of ``others``.
+
+    Both frames list their sorted, distinct tokens in ``live``. The set is added as the array ``shared`` and
+    the join key ``overlap``, and the document's remaining tokens as ``rest``.
+    """
+    listed = documents.selectExpr(
+        "*",
+        f"""explode(transform(
+            sequence(0, if(size(live) > {SHORT_DESCRIPTION}, 0, shiftleft(1, size(live)) - 1)),
+            mask -> filter(live, (token, at) -> mask > 0 AND getbit(mask, at) = 1))) AS shared""",
+    )
+    if any_long:
+        long_ones = documents.where(f"size(live) > {SHORT_DESCRIPTION}").withColumn("_list", fingerprint("scope", "live"))
+        theirs = others.select("scope", "live").distinct().withColumn("_other", fingerprint("live"))
+        met = salted_join(
+            long_ones.selectExpr("scope", "_list", "explode(live) AS token").distinct(),
+            theirs.selectExpr("scope", "_other", "explode(live) AS token"),
+            ["scope", "token"],
+            "_other",
+        )
+        found = met.groupBy("_list", "_other").agg(F.expr("sort_array(collect_list(token)) AS shared"))
+        listed = listed.unionByName(long_ones.join(found.drop("_other").distinct(), "_list").drop("_list"))
+    return listed.selectExpr(
+        "*", "array_join(array_append(shared, ''), ' ') AS overlap", "array_except(live, shared) AS rest"
+    )
+
+
+class OverlapIndex:
+    """The posting lists of ``items`` and the probes of ``queries``. Only rows of the same ``scope`` meet.
+
+    Args:
+        queries: ``scope`` and ``tokens``. Equal queries are answered once.
+        items: ``scope``, ``item_id``, ``tokens`` and any further columns that the matches should carry. With
+            ``category`` and ``cap`` columns, a query gets at most ``cap`` items of that category.
+        weights: per ``scope`` and ``token`` of either side, the token's ``idf`` in an item when the query lacks
+            it, its ``matched_idf`` (at most ``idf``) when the query holds it, and whether any query ``asked`` for it.
+        k: the number of matches per query.
+    """
+
+    def __init__(self, queries: DataFrame, items: DataFrame, weights: DataFrame, k: int) -> None:
+        self.k = k
+        self.cap = F.col("cap") if "cap" in items.columns else None
+        self.carried = [name for name in items.columns if name not in ("scope", "tokens")]
+        self.category = ["category"] if "cap" in items.columns else []
+
+        vectors, measured = materialize_measured(
+            self._vectors(queries, items, weights),
+            most_tokens=F.expr("max(size(live))"),
+            longest_query=F.expr("max(query_length)"),
+        )
+        any_long = (measured["most_tokens"] or 0) > SHORT_DESCRIPTION
+        item_vectors, query_vectors = vectors.where("query IS NULL"), vectors.where("query IS NOT NULL")
+        self.postings = self._postings(
+            possible_overlaps(item_vectors, query_vectors, any_long), measured["longest_query"] or 1.0
+        )
+        self.probes = possible_overlaps(query_vectors, item_vectors, any_long).selectExpr(
+            "scope",
+            "overlap",
+            "query",
+            "query_length",
+            "rest AS query_rest",
+            """transform(filter(terms, term -> array_contains(shared, term.token)),
+                term -> term.tf * term.matched_idf * term.matched_idf) AS factors""",
+        )
+
+    def _vectors(self, queries: DataFrame, items: DataFrame, weights: DataFrame) -> DataFrame:
+        """Items and distinct queries in one frame, each with its weighted ``terms``."""
+        asked = queries.select("scope", F.sort_array("tokens").alias("tokens")).distinct().withColumn("query", query_key())
+        offered = items.select("scope", "tokens", "item_id", F.struct(*self.carried).alias("item"))
+        documents = offered.unionByName(asked, allowMissingColumns=True)
+        identity = ["scope", "item_id", "query"]
+        return (
+            term_frequencies(widen(documents, *identity), [*identity, "item"])
+            .withColumn("item", F.expr("if(term_no = 0, item, NULL)"))
+            .join(as_lookup(weights), ["scope", "token"])
+            .groupBy(*identity)
+            .agg(
+                F.expr("any_value(item, true) AS item"),
+                F.expr("sort_array(collect_list(struct(token, tf, idf, matched_idf, asked))) AS terms"),
+            )
+            .selectExpr(
+                "scope",
+                "query",
+                "item",
+                "terms",
+                "filter(terms, term -> term.asked).token AS live",
+                """if(query IS NULL, NULL, sqrt(aggregate(terms, 0D,
+                    (total, term) -> total + pow(term.tf * term.matched_idf, 2)))) AS query_length""",
+            )
+        )
+
+    @staticmethod
+    def _postings(overlaps: DataFrame, longest_query: float) -> DataFrame:
+        """``strength`` is the least score any query gives the item; real scores are a multiple of it per list."""
+        return overlaps.selectExpr(
+            "scope",
+            "overlap",
+            "rest",
+            "item",
+            "filter(terms, term -> array_contains(shared, term.token)) AS matched",
+            """sqrt(aggregate(terms, 0D, (total, term) ->
+                total + pow(term.tf * if(array_contains(shared, term.token), term.matched_idf, term.idf), 2)
+            )) AS length""",
+        ).selectExpr(
+            "scope",
+            "overlap",
+            "matched.tf AS counts",
+            "rest",
+            "length",
+            f"""coalesce(try_divide(
+                aggregate(matched, 0D, (total, term) -> total + term.tf * term.matched_idf * term.matched_idf),
+                length * {longest_query!r}D), 0D) AS strength""",
+            "item.*",
+        )
+
+    def strongest(self) -> DataFrame:
+        """The best k postings of every list by unrounded score, as a join lookup."""
+        order = [F.desc("strength"), "item_id"]
+        return as_lookup(diversified_top_k(self.postings, POSTING_LIST, order, self.k, self.cap).drop("rank"))
+
+    def close_to(self, leaders: DataFrame, condition: str) -> DataFrame:
+        """The postings with a positive score that may round to that of one of ``leaders`` from below.
+
+        ``condition`` narrows this further; it sees the leading posting as ``leader``.
+        """
+        band = f"floor(strength / {TIE_WIDTH!r}D)"
+        reach = leaders.selectExpr(
+            f"struct({', '.join(POSTING_LIST)}, strength, item_id) AS leader",
+            f"explode(array({band}, {band} - 1)) AS leader_band",
+        )
+        same_list = " AND ".join(f"{name} = leader.{name}" for name in POSTING_LIST)
+        close = F.expr(f"{same_list} AND {band} = leader_band AND strength <= leader.strength AND {condition}")
+        return self.postings.where("strength > 0").join(reach, close, "left_semi")
+
+    def scored(self, postings: DataFrame) -> DataFrame:
+        """Each probe with the given postings of its overlap, scored as if nothing else were shared."""
+        product = "aggregate(zip_with(factors, counts, (factor, count) -> factor * count), 0D, (a, b) -> a + b)"
+        score = F.expr(f"coalesce(try_divide({product}, query_length * length), 0D)")
+        return self.probes.join(postings, ["scope", "overlap"]).withColumn("score", score)
+
+    def top_matches(self, shortlist: DataFrame) -> DataFrame:
+        """Every distinct query's best items out of ``shortlist``, by rounded score and then ``item_id``."""
+        candidates = (
+            self.scored(shortlist)
+            .where("NOT arrays_overlap(rest, query_rest)")
+            .select("query", *self.carried, "score", rounded_score().alias("rounded"))
+        )
+        return diversified_top_k(candidates, ["query"], [F.desc("rounded"), "item_id"], self.k, self.cap)
+
+    def _with_overtakers(self, strongest: DataFrame) -> DataFrame:
+        """Add the postings that are a little weaker than a leader but may tie with it and win by their id."""
+        overtakers = self.close_to(strongest, "strength < leader.strength AND item_id < leader.item_id")
+        among_equals = Window.partitionBy(*POSTING_LIST, "strength", *self.category).orderBy("item_id")
+        both = strongest.unionByName(overtakers).withColumn("rank", F.dense_rank().over(among_equals))
+        return as_lookup(both.where(f"rank <= {self.k}").drop("rank").distinct())
+
+    def search(self, queries: DataFrame, exact_ties: bool = True) -> DataFrame:
+        """The rows of ``queries``, each with its matches: ``rank``, the items' carried columns and ``score``.
+
+        Without ``exact_ties`` a pass over the postings is saved. The scores at each rank stay the same, but among
+        items whose scores differ only beyond the sixth decimal it need not be the lowest id that wins.
+        """
+        shortlist = self._with_overtakers(self.strongest()) if exact_ties else self.strongest()
+        matches = as_lookup(self.top_matches(shortlist).select("query", "rank", *self.carried, "score"))
+        return queries.withColumn("query", query_key()).join(matches, "query").drop("query", "scope", "tokens")
