@@ -18,12 +18,13 @@ def _vectors(samples: DataFrame) -> DataFrame:
 
 
 def fit_classifier(
-    train: DataFrame, valid: DataFrame, path: str, penalties: Sequence[float] = (1.0, 0.1), max_iterations: int = 20
+    train: DataFrame, valid: DataFrame, classes: int, path: str, penalties: Sequence[float] = (1.0, 0.1), max_iterations: int = 20
 ) -> None:
     """Fit one model of ``label`` on ``features`` per penalty, and save the one with the best validation accuracy.
 
     Among equally accurate models the earliest penalty wins.
     """
+    train = train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
 
     def candidate(penalty: float) -> tuple[int, LogisticRegressionModel]:
         model = LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_iterations, tol=1e-4).fit(_vectors(train))

@@ -7,7 +7,23 @@ the same result in plain DuckDB SQL, without any regard for scale, and the tests
 
 from __future__ import annotations
 
-from importlib import resources
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the ``*jobs`` modules."""
+    jobs = {}
+    for found in pkgutil.walk_packages(__path__, f"{__name__}."):
+        if found.name.endswith("jobs"):
+            for name, value in vars(import_module(found.name)).items():
+                if inspect.isfunction(value) and value.__module__ == found.name and not name.startswith("_"):
+                    jobs[name] = value
+    return jobs
 
 
 def check_queries() -> dict[str, str]:

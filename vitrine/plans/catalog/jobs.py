@@ -17,7 +17,7 @@ from vitrine.workspace import job_folder, materialize, run_together
 FLAT_FILES = "catalog/flat/*.csv"
 
 
-def described_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def _described_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete catalog items with the tokens of their style, category and material."""
     return catalog.with_description_tokens(catalog.complete_items(read_table(spark, data_dir, "garment_catalog")))
 
@@ -97,13 +97,13 @@ def _save_vectors(spark: SparkSession, fitted: tfidf.TfIdf, folder: str) -> Data
 
 def catalog_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and save unit-length TF-IDF vectors for the whole catalog."""
-    fitted = tfidf.fit_tfidf(described_items(spark, data_dir), "item_id")
+    fitted = tfidf.fit_tfidf(_described_items(spark, data_dir), "item_id")
     return _save_vectors(spark, fitted, job_folder(spark, "catalog_tfidf", out_dir))
 
 
 def catalog_hashed_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and save TF-IDF vectors of fixed width by hashing tokens, and show each token's weight in them."""
-    items = described_items(spark, data_dir)
+    items = _described_items(spark, data_dir)
     vectors = _save_vectors(spark, tfidf.fit_hashed_tfidf(items, "item_id"), job_folder(spark, "catalog_hashed_tfidf", out_dir))
     tokens = items.selectExpr("item_id", "explode(array_distinct(tokens)) AS token").withColumn("bucket", tfidf.hash_bucket(F.col("token")))
     return tokens.join(vectors.hint("merge"), ["item_id", "bucket"]).select("item_id", "token", "bucket", "unit_weight")
@@ -111,14 +111,14 @@ def catalog_hashed_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five most similar other items for every catalog item."""
-    return similarity.most_similar_items(described_items(spark, data_dir))
+    return similarity.most_similar_items(_described_items(spark, data_dir))
 
 
 def similar_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """List five nearest neighbours per item in fewer passes, taking any of the items that are equally near."""
-    return similarity.most_similar_items(described_items(spark, data_dir), exact_ties=False)
+    return similarity.most_similar_items(_described_items(spark, data_dir), exact_ties=False)
 
 
 def similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of catalog descriptions that are nearly alike."""
-    return similarity.similar_description_pairs(described_items(spark, data_dir))
+    return similarity.similar_description_pairs(_described_items(spark, data_dir))

@@ -55,13 +55,13 @@ def image_epoch_batches(spark: SparkSession, data_dir: str, out_dir: str | None
 def image_classifier_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a ten-class classifier on the training split and predict the validation and test pictures."""
     pictures = read_table(spark, data_dir, "image_batches")
-    placed = tensors.with_pictures(tensors.split_pictures(pictures).drop("split_index"), spread(pictures))
+    placed = tensors.with_pictures(tensors.split_pictures(pictures), pictures).select("picture_id", "split", "label", "data")
     samples, measured = materialize_measured(tensors.pooled_features(placed), train=F.expr("count_if(split = 'train')"))
     if not measured["train"]:
         return rows_to_frame(spark, [], PREDICTION_SCHEMA)
 
     folder = job_folder(spark, "image_classifier_train", out_dir)
-    classifier.fit_classifier(samples.where("split = 'train'"), samples.where("split = 'valid'"), f"{folder}/model")
+    classifier.fit_classifier(samples.where("split = 'train'"), samples.where("split = 'valid'"), len(PICTURE_CLASSES), f"{folder}/model")
     predictions = save_table(classifier.predict_classes(samples.where("split != 'train'"), f"{folder}/model"), f"{folder}/predictions")
     JSON_LINES.write(accuracy_by_class(predictions.withColumn("samples", F.lit(1)), ["split"], PICTURE_CLASSES), f"{folder}/report")
     return predictions

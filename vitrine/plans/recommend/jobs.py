@@ -16,16 +16,12 @@ from vitrine.operators.recommender import Recommender, mark_annotated
 from vitrine.operators.requests import outfit_requests, parse_fields, to_queries
 from vitrine.operators.similarity import nearest_items
 from vitrine.operators.token_pools import recommend_from_token_pools
+from vitrine.plans.inputs import load_recommender
 from vitrine.sources.sinks import JSON_LINES, PICTURES, save_table, save_with_quarantine, upsert
 from vitrine.sources.tables import posted_forms, read_table
 from vitrine.workspace import job_folder, materialize, run_together
 
 
-def load_recommender(spark: SparkSession, data_dir: str) -> Recommender:
-    """The recommender over the standing catalog and annotations."""
-    return Recommender(read_table(spark, data_dir, "garment_catalog"), read_table(spark, data_dir, "garment_annotations"))
-
-
 def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_fields(outfit_requests(read_table(spark, data_dir, "form_posts")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.paths import folder_at
 from vitrine.operators import statistics
 from vitrine.operators.layout import spread
+from vitrine.plans.inputs import screened_samples
 from vitrine.sources.files import dataset_files
 from vitrine.sources.measurement_files import VALUE_COLUMNS, read_measurement_files
 from vitrine.sources.sinks import JSON_LINES, save_table, save_with_quarantine
@@ -20,11 +21,6 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wine_samples")
 
 
-def screened_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct samples, each with the ``flaw`` that bars it from training, if any."""
-    return statistics.screen_samples(_samples(spark, data_dir), "sample_id", "kind", "quality", WINE_MEASUREMENTS, WINE_FEATURES)
-
-
 def wine_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load measurement files with differing separators and column orders into one typed table."""
     lines = read_measurement_files(dataset_files(spark, data_dir, "wine/*/*.csv")).withColumn("kind", folder_at(F.col("path"), 1))

@@ -17,7 +17,7 @@ from vitrine.models.metrics import grade, regression_metrics
 from vitrine.models.robust import fit_least_absolute
 from vitrine.operators.forms import validate_measurements
 from vitrine.operators.splits import contiguous_folds, positional_split, random_split
-from vitrine.plans.wine.jobs import screened_samples
+from vitrine.plans.inputs import screened_samples
 from vitrine.sources.sinks import JSON_LINES, delimited, save_with_quarantine
 from vitrine.sources.tables import SCHEMAS, read_table, rows_to_frame
 from vitrine.vocabulary import WINE_FEATURES
