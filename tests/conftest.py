@@ -7,7 +7,8 @@ import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import DataSet
-from vitrine.session import build_session
+from vitrine.operators import layout
+from vitrine.session import build_session, temporary_settings
 
 
 def pytest_addoption(parser):
@@ -62,3 +63,11 @@ def handmade(data_sets):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def as_on_a_cluster(spark, monkeypatch):
+    """Treat every table as large: nothing is broadcast and no shuffle shrinks to one partition."""
+    monkeypatch.setattr(layout, "BROADCAST_BYTES", -1)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

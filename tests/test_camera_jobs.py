@@ -1,5 +1,6 @@
 """Matching faces to tracks and voting, against a replay of the events one by one."""
 
+import random
 import statistics
 from collections import defaultdict
 
@@ -7,10 +8,11 @@ import pytest
 
 from tests.brute_force import cameras as slow
 from tests.odd_tables import at
-from tests.support import assert_rows
+from tests.support import DataSet, assert_rows
+from vitrine.operators.throttle import throttle
 from vitrine.operators.tracking import estimate_in_cycles
 from vitrine.plans.cameras import jobs
-from vitrine.sources.tables import rows_to_frame
+from vitrine.sources.tables import read_table, rows_to_frame
 
 
 def test_frame_track_asof(spark, data):
@@ -41,6 +43,24 @@ def test_track_majority(spark, data):
     assert_rows(jobs.track_majority(spark, data.dir), expected)
 
 
+def throttled(data):
+    return [{name: frame[name] for name in ("frame_id", "camera_id", "ts", "gap_us")} for frame in slow.relayed_frames(data)]
+
+
+def test_frame_throttle(spark, data):
+    assert_rows(jobs.frame_throttle(spark, data.dir), throttled(data))
+
+
+def test_the_throttle_follows_a_burst_through_many_chunks(spark, tmp_path):
+    chance, frames = random.Random(2), []
+    for camera_id, rate in enumerate([91, 144, 700]):
+        for index in range(6 * rate):
+            delay = chance.choice([0] * 50 + [0.004, 1.5])
+            frames.append({"frame_id": len(frames), "camera_id": camera_id, "ts": at(index / rate), "received": at(index / rate + delay)})
+    data = DataSet.create(tmp_path, {"camera_frames": frames})
+    assert_rows(throttle(read_table(spark, data.dir, "camera_frames"), chunk_seconds=1), throttled(data))
+
+
 @pytest.mark.parametrize(
     ("ages", "estimates"),
     [([20, 30, 20, 30, 50, 60], [20, 20, 22.3333, 20, 29.1667, 60]), ([10, 30, 50, 20, 40], [10, 10, 26, 10, 26.4])],

@@ -1,0 +1,63 @@
+"""The corners of the top-k search: near ties, large ties and fair draws."""
+
+from collections import Counter
+
+import pytest
+
+from tests.support import rows_of
+from vitrine.operators.overlap_index import OverlapIndex
+from vitrine.operators.tie_draws import search_with_random_ties
+from vitrine.sources.tables import rows_to_frame
+
+
+def index_of(spark, queries, items, weights, k, cap=None, all_equals=False):
+    """An index over items given as ``(item_id, category, text)`` and tokens with fixed weights."""
+    rows = [(0, item_id, category, text.split(), cap or k) for item_id, category, text in items]
+    return OverlapIndex(
+        queries,
+        rows_to_frame(spark, rows, "scope int, item_id bigint, category string, tokens array<string>, cap int"),
+        rows_to_frame(
+            spark,
+            [(0, token, weight, weight, True) for token, weight in weights.items()],
+            "scope int, token string, idf double, matched_idf double, asked boolean",
+        ),
+        k,
+        all_equals,
+    )
+
+
+def posts_asking(spark, text, count=1):
+    return spark.range(count).selectExpr("id AS post_id", "0 AS scope", f"split('{text}', ' ') AS tokens")
+
+
+def test_scores_that_round_alike_are_ordered_by_id(spark):
+    # The lowest ids have the longest vectors, but only item 0 is long enough for that to show in six decimals.
+    weights = {"shared": 1.0, "own0": 1.01, **{f"own{item_id}": 1 - item_id * 1e-10 for item_id in range(1, 30)}}
+    queries = posts_asking(spark, "shared")
+    index = index_of(spark, queries, [(item_id, "A", f"shared own{item_id}") for item_id in range(30)], weights, k=3)
+    assert [row.item_id for row in index.search(queries).orderBy("rank").collect()] == [1, 2, 3]
+    assert [row.item_id for row in index.search(queries, exact_ties=False).orderBy("rank").collect()] == [27, 28, 29]
+
+
+def test_the_shortlists_do_not_grow_with_a_common_token(spark):
+    items = [(item_id, "AB"[item_id % 2], f"common own{item_id}") for item_id in range(400)]
+    weights = {"common": 0.5, **{f"own{item_id}": 1.0 + item_id % 7 for item_id in range(400)}}
+    queries = posts_asking(spark, "common own5")
+    index = index_of(spark, queries, items, weights, k=4, cap=3)
+    assert index.scored(index.strongest()).count() == 4 + 4 + 1 + 1
+    assert [row.item_id for row in index.search(queries).orderBy("rank").collect()] == [5, 0, 7, 14]
+
+
+def test_every_order_of_a_tie_is_equally_likely(spark):
+    # Twelve items tie, in strata of different sizes; item 99 always wins and item 98 never does.
+    items = [(item_id, "A" if item_id < 9 else "B", "left" if item_id % 4 else "right") for item_id in range(12)]
+    items += [(99, "C", "left right"), (98, "C", "other")]
+    queries = posts_asking(spark, "left right", count=6000)
+    index = index_of(spark, queries, items, dict.fromkeys(("left", "right", "other"), 1.0), k=3, all_equals=True)
+    drawn = rows_of(search_with_random_ties(index, queries, ["post_id"], seed=7).orderBy("post_id", "rank"))
+
+    assert {row["item_id"] for row in drawn if row["rank"] == 1} == {99}
+    for rank in (2, 3):
+        assert Counter(row["item_id"] for row in drawn if row["rank"] == rank) == pytest.approx(dict.fromkeys(range(12), 500), abs=80)
+    assert len({(second["item_id"], third["item_id"]) for second, third in zip(drawn[1::3], drawn[2::3])}) == 12 * 11
+    assert rows_of(search_with_random_ties(index, queries.repartition(3), ["post_id"], seed=7).orderBy("post_id", "rank")) == drawn

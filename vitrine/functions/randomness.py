@@ -17,6 +17,11 @@ def random_key(seed: int, purpose: str, *key: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{seed}:{purpose}"), *key)
 
 
+def to_uniform(bits: Column, low: float = 0.0, high: float = 1.0) -> Column:
+    """A 64-bit hash as a number in ``[low, high)``."""
+    return F.shiftrightunsigned(bits, 11) * ((high - low) / 2.0**53) + low
+
+
 def uniform(seed: int, purpose: str, *key: Column | str, low: float = 0.0, high: float = 1.0) -> Column:
     """A uniform draw from ``[low, high)``."""
-    return F.shiftrightunsigned(random_key(seed, purpose, *key), 11) * ((high - low) / 2.0**53) + low
+    return to_uniform(random_key(seed, purpose, *key), low, high)

@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from vitrine.functions.geometry import Box
 from vitrine.operators import pixels
 from vitrine.operators.arrow_maps import map_rows
+from vitrine.operators.layout import salted_join, widen
 from vitrine.operators.pictures import PICTURE, is_intact
+from vitrine.workspace import materialize
 
 WHITE = 255
 
 
-def _on_photos(shapes: DataFrame, photos: DataFrame, key: str, box: Box) -> DataFrame:
-    """Join shapes to their intact photos and add ``window``, the non-empty part of ``box`` on the photo."""
-    pictures = photos.where(is_intact()).select(F.col("image_id").alias(key), *PICTURE)
-    window = box.clipped(F.col("width"), F.col("height"))
-    # Pixels compress so well that file sizes would tempt Spark into broadcasting them.
-    joined = shapes.join(pictures.hint("merge"), key)
-    return joined.withColumn("window", F.array(*window)).where("window[0] < window[2] AND window[1] < window[3]")
+def _pictures(photos: DataFrame, key: str) -> DataFrame:
+    return photos.where(is_intact()).select(F.col("image_id").alias(key), *PICTURE)
+
+
+def _with_window(placed: DataFrame, box: Box) -> DataFrame:
+    """Add ``window``, the part of ``box`` on the row's photo, and drop the rows where nothing is left."""
+    window = F.array(*box.clipped(F.col("width"), F.col("height")))
+    return placed.withColumn("window", window).where("window[0] < window[2] AND window[1] < window[3]")
 
 
 def cut_out_regions(regions: DataFrame, photos: DataFrame) -> DataFrame:
@@ -36,7 +39,9 @@ def cut_out_regions(regions: DataFrame, photos: DataFrame) -> DataFrame:
         yield *pixels.to_stored(np.where(inside[:, :, None], crop, np.uint8(WHITE))), int(inside.sum())
 
     box = Box(F.col("x"), F.col("y"), F.expr("bigint(x) + w"), F.expr("bigint(y) + h"))
-    placed = _on_photos(regions, photos, "file_id", box).drop("x", "y", "w", "h")
+    # Pixels compress so well that file sizes would tempt Spark into broadcasting them.
+    joined = widen(regions, "file_id").join(widen(_pictures(photos, "file_id"), "file_id").hint("merge"), "file_id")
+    placed = _with_window(joined, box).drop("x", "y", "w", "h")
     return map_rows(placed, cut, [*PICTURE, "window", "points"], "height int, width int, pixels binary, garment_pixels bigint")
 
 
@@ -58,6 +63,7 @@ def cut_out_detections(detections: DataFrame, photos: DataFrame, min_score: floa
         .select("image_id", "det_idx", *Box._fields, "mask")
         .distinct()
     )
-    placed = _on_photos(confident, photos, "image_id", Box.of().truncated()).drop(*Box._fields)
+    joined = salted_join(_pictures(photos, "image_id"), materialize(confident), ["image_id"], "det_idx")
+    placed = _with_window(joined, Box.of().truncated()).drop(*Box._fields)
     fitting = placed.where("octet_length(mask) = bigint(height) * width")
     return map_rows(fitting, cut, [*PICTURE, "window", "mask"], "height int, width int, pixels binary, transparent bigint")

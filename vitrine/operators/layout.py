@@ -6,11 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from vitrine.workspace import materialize_measured
+from vitrine.workspace import file_size, materialize_measured
 
-BROADCAST_BYTES = 16 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
+BROADCAST_BYTES = 32 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 64 * 1024
+_MOST_BYTES_PER_TASK = 128 * 1024 * 1024
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for about how much memory a value takes in a row."""
+    if isinstance(data_type, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
+    if isinstance(data_type, ArrayType | MapType):
+        return f"coalesce(24L + 16L * size({value}) + octet_length(string({value})), 8)"
+    if isinstance(data_type, StringType | BinaryType):
+        return f"coalesce(16L + octet_length({value}), 8)"
+    return "8"
 
 
 def as_lookup(df: DataFrame) -> DataFrame:
@@ -19,15 +32,20 @@ def as_lookup(df: DataFrame) -> DataFrame:
     The frame is checkpointed and measured in one pass. It is broadcast only if it proves small. Otherwise
     it joins as a plain shuffled table, the one shape in which adaptive execution splits skewed partitions.
     """
-    row_bytes = F.expr(f"octet_length(cast(struct(*) AS string)) + {_ROW_OVERHEAD_BYTES}")
-    stored, measured = materialize_measured(df, size=F.sum(row_bytes))
+    stored, measured = materialize_measured(df.alias("row"), size=F.expr(f"sum({_bytes_of('`row`', df.schema)})"))
     return F.broadcast(stored) if (measured["size"] or 0) <= BROADCAST_BYTES else stored.hint("merge")
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core work before a costly step, if the input has fewer files than there are cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
+    """Give every core work before a costly step, if the input is too few files to do that by itself.
+
+    A large input is never shuffled for this, and neither is one so small that more tasks would only cost time.
+    """
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(file_size(spark, file) for file in files) if len(files) < cores else 0
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return df.repartition(tasks) if len(files) < tasks and size < cores * _MOST_BYTES_PER_TASK else df
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -57,8 +75,8 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id
 
 
 def fingerprint(*columns: Column | str) -> Column:
-    """A fixed-width stand-in for a wide join key."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    """A 128-bit stand-in for a wide key without nulls, which is much cheaper to sort and join on."""
+    return F.concat_ws(":", F.hex(F.xxhash64(*columns)), F.hex(F.xxhash64(F.lit(1), *columns)))
 
 
 def once(value: Column) -> Column:

@@ -12,11 +12,11 @@ it displaces nobody who would have made the top k, and it is scored from the sho
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.layout import as_lookup, fingerprint, salted_join, widen
-from vitrine.operators.ranking import diversified_top_k
+from vitrine.operators.ranking import diversified_top_k, top_per_group
 from vitrine.operators.tfidf import term_frequencies
 from vitrine.workspace import materialize_measured
 
@@ -27,18 +27,15 @@ TIE_WIDTH = 1.01 * 10.0**-SCORE_DECIMALS
 # Up to this many tokens all subsets are listed; longer descriptions find their overlaps by a join.
 SHORT_DESCRIPTION = 8
 
-# The items of one posting list are in the same order for every query.
-POSTING_LIST = ("scope", "overlap", "counts")
 
+def score_level() -> Column:
+    """The ``score`` column as it is compared: rounded, and counted in units of the last decimal."""
+    return F.expr(f"floor(score * {10**SCORE_DECIMALS} + 0.5D)")
 
-def rounded_score() -> Column:
-    """The ``score`` column as it is compared."""
-    return F.round("score", SCORE_DECIMALS)
 
-
-def query_key() -> Column:
-    """Equal for queries that must get equal answers."""
-    return fingerprint("scope", F.sort_array("tokens").alias("tokens"))
+def description_key() -> Column:
+    """Equal for rows with the same ``scope`` and the same ``tokens`` in any order."""
+    return fingerprint("scope", F.sort_array("tokens"))
 
 
 def possible_overlaps(documents: DataFrame, others: DataFrame, any_long: bool) -> DataFrame:
@@ -64,9 +61,7 @@ def possible_overlaps(documents: DataFrame, others: DataFrame, any_long: bool) -
         )
         found = met.groupBy("_list", "_other").agg(F.expr("sort_array(collect_list(token)) AS shared"))
         listed = listed.unionByName(long_ones.join(found.drop("_other").distinct(), "_list").drop("_list"))
-    return listed.selectExpr(
-        "*", "array_join(array_append(shared, ''), ' ') AS overlap", "array_except(live, shared) AS rest"
-    )
+    return listed.withColumns({"overlap": fingerprint("scope", "shared"), "rest": F.array_except("live", "shared")})
 
 
 class OverlapIndex:
@@ -79,13 +74,14 @@ class OverlapIndex:
         weights: per ``scope`` and ``token`` of either side, the token's ``idf`` in an item when the query lacks
             it, its ``matched_idf`` (at most ``idf``) when the query holds it, and whether any query ``asked`` for it.
         k: the number of matches per query.
+        all_equals: index all items of one description and category. By default only the k lowest ids are, as no
+            other can win a tie that goes by id.
     """
 
-    def __init__(self, queries: DataFrame, items: DataFrame, weights: DataFrame, k: int) -> None:
-        self.k = k
-        self.cap = F.col("cap") if "cap" in items.columns else None
+    def __init__(self, queries: DataFrame, items: DataFrame, weights: DataFrame, k: int, all_equals: bool = False) -> None:
+        self.k, self.all_equals = k, all_equals
         self.carried = [name for name in items.columns if name not in ("scope", "tokens")]
-        self.category = ["category"] if "cap" in items.columns else []
+        self.category, self.cap = (["category"], F.col("cap")) if "cap" in items.columns else ([], None)
 
         vectors, measured = materialize_measured(
             self._vectors(queries, items, weights),
@@ -94,11 +90,8 @@ class OverlapIndex:
         )
         any_long = (measured["most_tokens"] or 0) > SHORT_DESCRIPTION
         item_vectors, query_vectors = vectors.where("query IS NULL"), vectors.where("query IS NOT NULL")
-        self.postings = self._postings(
-            possible_overlaps(item_vectors, query_vectors, any_long), measured["longest_query"] or 1.0
-        )
+        self.postings = self._postings(possible_overlaps(item_vectors, query_vectors, any_long), measured["longest_query"] or 1.0)
         self.probes = possible_overlaps(query_vectors, item_vectors, any_long).selectExpr(
-            "scope",
             "overlap",
             "query",
             "query_length",
@@ -108,36 +101,41 @@ class OverlapIndex:
         )
 
     def _vectors(self, queries: DataFrame, items: DataFrame, weights: DataFrame) -> DataFrame:
-        """Items and distinct queries in one frame, each with its weighted ``terms``."""
-        asked = queries.select("scope", F.sort_array("tokens").alias("tokens")).distinct().withColumn("query", query_key())
-        offered = items.select("scope", "tokens", "item_id", F.struct(*self.carried).alias("item"))
-        documents = offered.unionByName(asked, allowMissingColumns=True)
-        identity = ["scope", "item_id", "query"]
+        """The distinct queries and the items in one frame, each with its weighted ``terms``."""
+        asked = queries.select("scope", F.sort_array("tokens").alias("tokens")).distinct().withColumn("description", description_key())
+        offered = items.withColumn("description", description_key())
+        if not self.all_equals:
+            offered = top_per_group(offered, ["description", *self.category], ["item_id"], self.k)
+        packed = offered.select("description", "scope", "tokens", "item_id", F.struct(*self.carried).alias("item"))
+        documents = packed.unionByName(asked, allowMissingColumns=True)
         return (
-            term_frequencies(widen(documents, *identity), [*identity, "item"])
+            term_frequencies(widen(documents, "description", "item_id"), ["description", "item_id", "scope", "item"])
             .withColumn("item", F.expr("if(term_no = 0, item, NULL)"))
             .join(as_lookup(weights), ["scope", "token"])
-            .groupBy(*identity)
+            .groupBy("description", "item_id", "scope")
             .agg(
                 F.expr("any_value(item, true) AS item"),
                 F.expr("sort_array(collect_list(struct(token, tf, idf, matched_idf, asked))) AS terms"),
             )
             .selectExpr(
                 "scope",
-                "query",
+                "if(item_id IS NULL, description, NULL) AS query",
                 "item",
                 "terms",
                 "filter(terms, term -> term.asked).token AS live",
-                """if(query IS NULL, NULL, sqrt(aggregate(terms, 0D,
-                    (total, term) -> total + pow(term.tf * term.matched_idf, 2)))) AS query_length""",
+                """if(item_id IS NULL, sqrt(aggregate(terms, 0D,
+                    (total, term) -> total + pow(term.tf * term.matched_idf, 2))), NULL) AS query_length""",
             )
         )
 
     @staticmethod
     def _postings(overlaps: DataFrame, longest_query: float) -> DataFrame:
-        """``strength`` is the least score any query gives the item; real scores are a multiple of it per list."""
-        return overlaps.selectExpr(
-            "scope",
+        """One row per item and overlap. The postings of one ``list`` are in the same order for every query.
+
+        ``strength`` is the least score that any query gives the posting. A query's scores in a list are all the same
+        multiple of it.
+        """
+        measured = overlaps.selectExpr(
             "overlap",
             "rest",
             "item",
@@ -145,9 +143,10 @@ class OverlapIndex:
             """sqrt(aggregate(terms, 0D, (total, term) ->
                 total + pow(term.tf * if(array_contains(shared, term.token), term.matched_idf, term.idf), 2)
             )) AS length""",
-        ).selectExpr(
-            "scope",
+        )
+        return measured.selectExpr(
             "overlap",
+            "concat(overlap, string(matched.tf)) AS list",
             "matched.tf AS counts",
             "rest",
             "length",
@@ -160,43 +159,37 @@ class OverlapIndex:
     def strongest(self) -> DataFrame:
         """The best k postings of every list by unrounded score, as a join lookup."""
         order = [F.desc("strength"), "item_id"]
-        return as_lookup(diversified_top_k(self.postings, POSTING_LIST, order, self.k, self.cap).drop("rank"))
+        return as_lookup(diversified_top_k(self.postings, ["list"], order, self.k, self.cap).drop("rank"))
 
-    def close_to(self, leaders: DataFrame, condition: str) -> DataFrame:
+    def close_to(self, leaders: DataFrame, condition: str = "true") -> DataFrame:
         """The postings with a positive score that may round to that of one of ``leaders`` from below.
 
         ``condition`` narrows this further; it sees the leading posting as ``leader``.
         """
         band = f"floor(strength / {TIE_WIDTH!r}D)"
-        reach = leaders.selectExpr(
-            f"struct({', '.join(POSTING_LIST)}, strength, item_id) AS leader",
-            f"explode(array({band}, {band} - 1)) AS leader_band",
-        )
-        same_list = " AND ".join(f"{name} = leader.{name}" for name in POSTING_LIST)
-        close = F.expr(f"{same_list} AND {band} = leader_band AND strength <= leader.strength AND {condition}")
-        return self.postings.where("strength > 0").join(reach, close, "left_semi")
+        reach = leaders.selectExpr("struct(list, strength, item_id) AS leader", f"explode(array({band}, {band} - 1)) AS leader_band")
+        close = F.expr(f"list = leader.list AND {band} = leader_band AND strength <= leader.strength AND {condition}")
+        return self.postings.where("size(counts) > 0").join(reach.where("leader.strength > 0"), close, "left_semi")
 
     def scored(self, postings: DataFrame) -> DataFrame:
         """Each probe with the given postings of its overlap, scored as if nothing else were shared."""
         product = "aggregate(zip_with(factors, counts, (factor, count) -> factor * count), 0D, (a, b) -> a + b)"
         score = F.expr(f"coalesce(try_divide({product}, query_length * length), 0D)")
-        return self.probes.join(postings, ["scope", "overlap"]).withColumn("score", score)
+        return widen(self.probes, "query").join(postings, "overlap").withColumn("score", score).withColumn("level", score_level())
 
     def top_matches(self, shortlist: DataFrame) -> DataFrame:
         """Every distinct query's best items out of ``shortlist``, by rounded score and then ``item_id``."""
-        candidates = (
-            self.scored(shortlist)
-            .where("NOT arrays_overlap(rest, query_rest)")
-            .select("query", *self.carried, "score", rounded_score().alias("rounded"))
-        )
-        return diversified_top_k(candidates, ["query"], [F.desc("rounded"), "item_id"], self.k, self.cap)
+        candidates = self.scored(shortlist).where("NOT arrays_overlap(rest, query_rest)").select("query", *self.carried, "score", "level")
+        return diversified_top_k(candidates, ["query"], [F.desc("level"), "item_id"], self.k, self.cap)
 
     def _with_overtakers(self, strongest: DataFrame) -> DataFrame:
         """Add the postings that are a little weaker than a leader but may tie with it and win by their id."""
-        overtakers = self.close_to(strongest, "strength < leader.strength AND item_id < leader.item_id")
-        among_equals = Window.partitionBy(*POSTING_LIST, "strength", *self.category).orderBy("item_id")
-        both = strongest.unionByName(overtakers).withColumn("rank", F.dense_rank().over(among_equals))
-        return as_lookup(both.where(f"rank <= {self.k}").drop("rank").distinct())
+        close = self.close_to(strongest, "strength < leader.strength AND item_id < leader.item_id")
+        overtakers, measured = materialize_measured(close.join(strongest, ["list", "item_id"], "left_anti"), found=F.count("*"))
+        if not measured["found"]:
+            return strongest
+        lowest_ids = top_per_group(overtakers, ["list", "strength", *self.category], ["item_id"], self.k)
+        return as_lookup(strongest.unionByName(lowest_ids.drop("rank")))
 
     def search(self, queries: DataFrame, exact_ties: bool = True) -> DataFrame:
         """The rows of ``queries``, each with its matches: ``rank``, the items' carried columns and ``score``.
@@ -206,4 +199,4 @@ class OverlapIndex:
         """
         shortlist = self._with_overtakers(self.strongest()) if exact_ties else self.strongest()
         matches = as_lookup(self.top_matches(shortlist).select("query", "rank", *self.carried, "score"))
-        return queries.withColumn("query", query_key()).join(matches, "query").drop("query", "scope", "tokens")
+        return queries.withColumn("query", description_key()).join(matches, "query").drop("query", "scope", "tokens")

@@ -42,6 +42,6 @@ class Recommender:
         shelf_items = pools.shelf_items()
         eligible = shelf_items.where("annotated").select("scope", "tokens", "item_id", "file_id", "category", "cap", *carry)
         asked = pools.queries.select(*QUERY_KEY, "scope", "tokens")
-        index = OverlapIndex(asked, eligible, pools.token_weights(shelf_items), self._k)
+        index = OverlapIndex(asked, eligible, pools.token_weights(shelf_items), self._k, all_equals=tie_seed is not None)
         matches = index.search(asked) if tie_seed is None else search_with_random_ties(index, asked, QUERY_KEY, tie_seed)
         return matches.select(*QUERY_KEY, "rank", "item_id", "file_id", "category", "score", *carry)

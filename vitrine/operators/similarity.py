@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import dot
 from vitrine.operators.layout import as_lookup, once, salted_join, widen
-from vitrine.operators.overlap_index import SHORT_DESCRIPTION, TIE_WIDTH, OverlapIndex, possible_overlaps, rounded_score
+from vitrine.operators.overlap_index import SCORE_DECIMALS, SHORT_DESCRIPTION, TIE_WIDTH, OverlapIndex, possible_overlaps
 from vitrine.operators.ranking import top_per_group
 from vitrine.operators.tfidf import count_documents, document_frequencies, idf, term_frequencies
 from vitrine.workspace import materialize_measured
@@ -102,6 +102,6 @@ def similar_description_pairs(items: DataFrame, min_score: float = 0.8) -> DataF
         salted_join(lighter, heavier, ["overlap", "band"], "b.id")
         .where("(own_band < band OR a.id < b.id) AND NOT arrays_overlap(a.rest, b.rest)")
         .withColumn("score", once(dot(F.col("a.part"), F.col("b.part"))))
-        .where(rounded_score() >= min_score)
+        .where(F.round("score", SCORE_DECIMALS) >= min_score)
         .selectExpr("least(a.id, b.id) AS left_id", "greatest(a.id, b.id) AS right_id", "score", "a.members * b.members AS item_pairs")
     )

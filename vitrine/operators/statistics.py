@@ -42,6 +42,12 @@ def _histogram(values: DataFrame, by: str) -> DataFrame:
     return values.groupBy(by, "column_name", "value").agg(F.count("*").alias("n")).where("value IS NOT NULL")
 
 
+def _one_row_per_group(summary: DataFrame, by: str, columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Pivot a summary with a row per ``column_name`` to the columns ``<column>_<measure>``."""
+    cells = (f"max(if(column_name = '{name}', {measure}, NULL)) AS {name}_{measure}" for name in columns for measure in measures)
+    return summary.groupBy(by).agg(*map(F.expr, cells))
+
+
 def quantiles(values: DataFrame, by: str, probabilities: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Exact, linearly interpolated quantiles of :func:`long_values`, one column per name in ``probabilities``."""
 
@@ -71,11 +77,7 @@ def describe(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
 
 def median_deviations(df: DataFrame, key: str, by: str, columns: Sequence[str]) -> DataFrame:
     """Each row's absolute distance from its group's median, as ``<column>_dev``."""
-    medians = (
-        quantiles(long_values(df, [by], columns), by, {"median": 0.5})
-        .groupBy(by)
-        .agg(*(F.expr(f"max(if(column_name = '{name}', median, NULL)) AS {name}_median") for name in columns))
-    )
+    medians = _one_row_per_group(quantiles(long_values(df, [by], columns), by, {"median": 0.5}), by, columns, ["median"])
     joined = without_missing(df, columns).join(as_lookup(medians), by, "left")
     return joined.selectExpr(key, by, *(f"round(abs({name} - {name}_median), 9) AS {name}_dev" for name in columns))
 
@@ -124,12 +126,8 @@ def screen_samples(
         .agg(F.min(key).alias(key), F.count("*").alias("copies"))
         .withColumn("gap", F.array_contains(gaps, True))
     )
-    fences = (
-        with_fences(quantiles(long_values(distinct.where("NOT gap"), [by], used), by))
-        .groupBy(by)
-        .agg(F.expr("map_from_entries(collect_list(struct(column_name, struct(low, high)))) AS fences"))
-    )
-    outside = F.array(*(is_feature(name) & F.expr(f"{name} NOT BETWEEN fences.{name}.low AND fences.{name}.high") for name in used))
+    fences = _one_row_per_group(with_fences(quantiles(long_values(distinct.where("NOT gap"), [by], used), by)), by, used, ["low", "high"])
+    outside = F.array(*(is_feature(name) & F.expr(f"{name} < {name}_low OR {name} > {name}_high") for name in used))
     flaw = F.when(F.col("gap"), "gap").when(F.array_contains(outside, True), "outlier")
     return distinct.join(as_lookup(fences), by, "left").select(*df.columns, "copies", flaw.alias("flaw"))
 

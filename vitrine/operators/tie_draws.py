@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.randomness import uniform
-from vitrine.operators.layout import as_lookup, fingerprint, widen
-from vitrine.operators.overlap_index import POSTING_LIST, OverlapIndex, query_key, rounded_score
+from vitrine.functions.randomness import random_key, to_uniform
+from vitrine.operators.layout import as_lookup, fingerprint, once, widen
+from vitrine.operators.overlap_index import SCORE_DECIMALS, OverlapIndex, description_key
 from vitrine.operators.ranking import diversified_top_k, number_rows
 from vitrine.workspace import materialize, run_together
 
 
-def _drawn_position(seed: int, key: Sequence[str]) -> Column:
+def _drawn_position() -> Column:
     """The position of draw number ``turn`` out of ``size``, without replacement.
 
     Draw ``i`` picks among the ``size - i`` members that are left; walking back through the earlier draws turns
@@ -28,49 +28,51 @@ def _drawn_position(seed: int, key: Sequence[str]) -> Column:
     """
 
     def pick(turn: Column) -> Column:
-        return F.floor(uniform(seed, "member", *key, "stratum", turn) * (F.col("size") - turn))
+        return F.floor(to_uniform(F.xxhash64("member_seed", turn)) * (F.col("size") - turn))
 
     earlier = F.expr("slice(sequence(turn, 0, -1), 2, turn)")
     return F.aggregate(earlier, pick(F.col("turn")), lambda at, turn: at + (at >= pick(turn)).cast("long"))
 
 
-def _finishing_time(seed: int, key: Sequence[str]) -> Column:
+def _finishing_time() -> Column:
     """When clock number ``turn`` out of ``size`` rings."""
 
     def add_wait(time: Column, turn: Column) -> Column:
-        return time - F.log1p(-uniform(seed, "clock", *key, "stratum", turn)) / (F.col("size") - turn)
+        return time - F.log1p(-to_uniform(F.xxhash64("clock_seed", turn))) / (F.col("size") - turn)
 
     return F.aggregate(F.expr("sequence(0, turn)"), F.lit(0.0), add_wait)
 
 
 def search_with_random_ties(index: OverlapIndex, queries: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
     """Like :meth:`OverlapIndex.search`, with rounded scores and a separate draw for each value of ``key``."""
-    strongest = index.strongest()
-    alike = [*POSTING_LIST, "strength", *index.category]
-    contenders = index.close_to(strongest, "true").unionByName(index.postings.where("strength = 0"))
-    contenders = materialize(contenders.withColumn("stratum", fingerprint(*alike)))
-
-    strata = as_lookup(contenders.groupBy("stratum", *alike).agg(F.expr("min(length) AS length"), F.expr("count(*) AS size")))
-    winning_scores = index.top_matches(strongest).select("query", F.col("rounded").alias("score"))
-    options = (
-        index.scored(strata)
-        .select("query", "query_rest", "stratum", "size", rounded_score().alias("score"))
-        .join(winning_scores.hint("merge"), ["query", "score"], "left_semi")
-    )
-    members = contenders.select("stratum", "rest", *index.carried)
-    options, members = run_together(
-        queries.sparkSession,
-        lambda: as_lookup(options),
-        lambda: as_lookup(number_rows(members, ["item_id"], by=["stratum"]).drop("total")),
+    if not index.all_equals:
+        raise ValueError("random ties need an index of all equal items")
+    spark, strongest = queries.sparkSession, index.strongest()
+    contenders = index.close_to(strongest).unionByName(index.postings.where("strength = 0"))
+    stratified = contenders.withColumn("stratum", fingerprint("list", "strength", *index.category))
+    # The scores at each rank are the same whichever tied items win.
+    numbered, winning_levels = run_together(
+        spark,
+        lambda: number_rows(materialize(stratified), ["item_id"], by=["stratum"]),
+        lambda: as_lookup(index.top_matches(strongest).groupBy("query").agg(F.collect_set("level").alias("winning"))),
     )
+    strata = numbered.where("position = 0").withColumn("turns", F.least("total", index.cap if index.category else F.lit(index.k)))
+
+    def find_options() -> DataFrame:
+        scored = index.scored(as_lookup(strata.select("overlap", "counts", "length", "stratum", "total", "turns")))
+        winning = scored.join(winning_levels, "query").where("array_contains(winning, level)")
+        return as_lookup(winning.selectExpr("query", "query_rest", "stratum", "total AS size", "turns", "level"))
 
+    options, members = run_together(spark, find_options, lambda: as_lookup(numbered.select("stratum", "position", "rest", *index.carried)))
     drawn = (
-        widen(queries.select(*key, query_key().alias("query")), *key)
+        widen(queries.select(*key, description_key().alias("query")), *key)
         .join(options, "query")
-        .selectExpr("*", f"explode(sequence(0, int(least(size, {index.k})) - 1)) AS turn")
-        .withColumns({"position": _drawn_position(seed, key), "time": _finishing_time(seed, key)})
+        .withColumns({f"{purpose}_seed": random_key(seed, purpose, *key, "stratum") for purpose in ("member", "clock")})
+        .selectExpr("*", "explode(sequence(0, int(turns) - 1)) AS turn")
+        .withColumns({"position": once(_drawn_position()), "time": _finishing_time()})
         .join(members, ["stratum", "position"])
         .where("NOT arrays_overlap(rest, query_rest)")
-        .select(*key, *index.carried, "score", "time")
+        .select(*key, *index.carried, "level", "time")
     )
-    return diversified_top_k(drawn, key, [F.desc("score"), "time", "item_id"], index.k, index.cap).drop("time")
+    best = diversified_top_k(drawn, key, [F.desc("level"), "time", "item_id"], index.k, index.cap)
+    return best.selectExpr(*key, "rank", *index.carried, f"level / {10**SCORE_DECIMALS} AS score")

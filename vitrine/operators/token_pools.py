@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.catalog import with_description_tokens
 from vitrine.operators.layout import as_lookup, fingerprint, widen
-from vitrine.operators.overlap_index import rounded_score
+from vitrine.operators.overlap_index import score_level
 from vitrine.operators.ranking import diversified_top_k, top_per_group
 from vitrine.operators.tfidf import idf, term_frequencies
 from vitrine.vocabulary import SHELVES
@@ -91,8 +91,8 @@ def recommend_from_token_pools(
     scored = (
         _score_pools(token_pools(with_description_tokens(widen(distinct, "query")), shelved))
         .where("shelf IS NOT NULL")
-        .withColumn("rounded", rounded_score())
+        .withColumn("level", score_level())
     )
-    best = diversified_top_k(scored, ["query", "shelf"], [F.desc("rounded"), "item_id"], k, cap=1)
+    best = diversified_top_k(scored, ["query", "shelf"], [F.desc("level"), "item_id"], k, cap=1)
     answers = as_lookup(best.select("query", "shelf", "rank", "item_id", "category", "score"))
     return queries.select("post_id", "side", fingerprint(*_DESCRIPTION).alias("query")).join(answers, "query").drop("query")

@@ -91,14 +91,19 @@ def _damped(age: str, centre: str) -> str:
     return f"({age} * (1D - abs({centre} - {age}) / 100D))"
 
 
-def _tallies(values: str) -> str:
-    """SQL for how often the value at each place of a cycle occurs in it; null beyond the votes so far."""
-    counts = (f"size({values}) - array_size(array_remove({values}, get({values}, {at})))" for at in range(CYCLE))
-    return f"array({', '.join(counts)})"
+def _recent(name: str) -> list[str]:
+    """The columns that hold a value of this vote and of the earlier ones in its cycle, which are null if absent."""
+    return [name, *(f"{name}_{back}" for back in range(1, CYCLE))]
 
 
-def _first_with_tally(values: str, tallies: str, tally: str) -> str:
-    return f"get({values}, int(array_position({tallies}, {tally})) - 1)"
+def _tallies(name: str) -> list[str]:
+    """SQL for how often each recent value occurs among them, as ``<column>_tally``."""
+    return [f"{' + '.join(f'if({own} = {other}, 1, 0)' for other in _recent(name))} AS {own}_tally" for own in _recent(name)]
+
+
+def _first_with_tally(name: str, tally: str) -> str:
+    """SQL for the earliest recent value that occurs ``tally`` times."""
+    return f"CASE {' '.join(f'WHEN {own}_tally = {tally} THEN {own}' for own in reversed(_recent(name)))} END"
 
 
 def estimate_in_cycles(votes: DataFrame, clock: str = "ts") -> DataFrame:
@@ -108,35 +113,33 @@ def estimate_in_cycles(votes: DataFrame, clock: str = "ts") -> DataFrame:
     fewer than five votes. The age is the most frequent one, except at the third and fifth vote, where it is a
     mean that is damped around the consensus. ``votes`` is read twice.
     """
-    cycle = Window.partitionBy(*TRACK, "cycle").orderBy("position")
-    so_far = cycle.rowsBetween(Window.unboundedPreceding, 0)
+    cycle = f"OVER (PARTITION BY {', '.join(TRACK)}, cycle ORDER BY vote_no)"
+    ages = _recent("age")
     tallied = (
         number_events(votes, TRACK, clock, ["frame_id", "track_pos"])
         .selectExpr("*", f"position DIV {CYCLE} AS cycle", f"int(position % {CYCLE}) + 1 AS vote_no")
-        .withColumns(
-            {
-                "ages": F.collect_list("age").over(so_far),
-                "genders": F.collect_list("gender").over(so_far),
-                "cycle_open": F.count("*").over(cycle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) < CYCLE,
-            }
+        .selectExpr(
+            "*",
+            *(f"lag({name}, {back}) {cycle} AS {name}_{back}" for name in ("age", "gender") for back in range(1, CYCLE)),
+            f"max(vote_no) OVER (PARTITION BY {', '.join(TRACK)}, cycle) < {CYCLE} AS cycle_open",
         )
-        .selectExpr("*", f"{_tallies('ages')} AS age_tallies", f"{_tallies('genders')} AS gender_tallies")
+        .selectExpr("*", *_tallies("age"), *_tallies("gender"))
+        .selectExpr("*", *(f"greatest({', '.join(f'{own}_tally' for own in _recent(name))}) AS top_{name}_tally" for name in ("age", "gender")))
         .selectExpr(
             "*",
-            f"{_first_with_tally('genders', 'gender_tallies', 'array_max(gender_tallies)')} AS estimated_gender",
-            f"{_first_with_tally('ages', 'age_tallies', 'array_max(age_tallies)')} AS commonest",
-            f"{_first_with_tally('ages', 'age_tallies', '1')} AS odd_one",
-            f"vote_no = {CYCLE} AND size(array_remove(age_tallies, 2)) = 1 AS two_pairs",
+            f"{_first_with_tally('gender', 'top_gender_tally')} AS estimated_gender",
+            f"{_first_with_tally('age', 'top_age_tally')} AS commonest",
+            f"{_first_with_tally('age', '1')} AS odd_one",
+            f"{' + '.join(f'int({age}_tally = 2)' for age in ages)} = 4 AND vote_no = {CYCLE} AS two_pairs",
         )
     )
-    centre = """CASE
-        WHEN two_pairs THEN (array_min(array_remove(ages, odd_one)) + array_max(array_remove(ages, odd_one))) / 2
-        WHEN array_max(age_tallies) = 1 THEN sort_array(ages)[int(vote_no DIV 2)]
+    centre = f"""CASE
+        WHEN two_pairs THEN ({" + ".join(ages)} - odd_one) / 4
+        WHEN top_age_tally = 1 THEN sort_array(array({", ".join(ages)}), false)[int(vote_no DIV 2)]
         ELSE commonest END"""
-    damped_sum = " + ".join(f"coalesce({_damped(f'get(ages, {at})', 'centre')}, 0D)" for at in range(CYCLE))
     age = f"""CASE
         WHEN two_pairs THEN ({_damped("odd_one", "centre")} + 2 * centre) / 3
-        WHEN vote_no IN (3, {CYCLE}) THEN ({damped_sum}) / vote_no
+        WHEN vote_no IN (3, {CYCLE}) THEN ({" + ".join(f"coalesce({_damped(age, 'centre')}, 0D)" for age in ages)}) / vote_no
         ELSE commonest END"""
     return tallied.selectExpr("*", f"{centre} AS centre").selectExpr(
         *votes.columns, "vote_no", "estimated_gender", f"{age} AS estimated_age", "cycle_open"

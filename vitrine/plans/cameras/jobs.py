@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import faces, logits
 from vitrine.operators import tracking
 from vitrine.operators.layout import spread
+from vitrine.operators.throttle import throttle
 from vitrine.sources.messages import decode_track_lists, track_messages
 from vitrine.sources.sinks import save_table, save_with_quarantine
 from vitrine.sources.tables import read_table
@@ -24,7 +25,7 @@ def _faces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matches(spark: SparkSession, data_dir: str, track_lists: DataFrame) -> DataFrame:
-    frames = tracking.read_faces(spread(read_table(spark, data_dir, "camera_frames")))
+    frames = tracking.read_faces(read_table(spark, data_dir, "camera_frames"))
     return tracking.match_faces(tracking.current_track_lists(frames, track_lists))
 
 
@@ -78,3 +79,8 @@ def track_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def track_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each tracked person one overall gender and age from all their votes."""
     return tracking.overall_majority(tracking.cast_votes(_matches(spark, data_dir, materialize(_track_lists(spark, data_dir)))))
+
+
+def frame_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the recorded frames that a relay of at most 90 frames per second would have passed on."""
+    return throttle(read_table(spark, data_dir, "camera_frames"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.paths import folder_at
 from vitrine.functions.text import split_list, without_placeholder
-from vitrine.operators import catalog, similarity, tfidf
+from vitrine.operators import catalog, embeddings, similarity, tfidf
 from vitrine.sources.catalog_files import JSON_COLUMNS, read_flat_catalog, read_json_catalog
 from vitrine.sources.files import dataset_files
 from vitrine.sources.sinks import JSON_LINES, PARQUET, save_table, save_with_quarantine
@@ -61,7 +61,7 @@ def catalog_token_export(spark: SparkSession, data_dir: str, out_dir: str | None
         "sum(if(bad OR complete, 0, copies)) AS dropped_for_nulls",
         "sum(if(complete, copies - 1, 0)) AS dropped_as_repeats",
         "count_if(complete) AS exported",
-    )
+    ).fillna(0)
     folder = job_folder(spark, "catalog_token_export", out_dir)
     run_together(spark, lambda: JSON_LINES.write(items, f"{folder}/catalog"), lambda: JSON_LINES.write(report, f"{folder}/report"))
     return items
@@ -122,3 +122,8 @@ def similar_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of catalog descriptions that are nearly alike."""
     return similarity.similar_description_pairs(_described_items(spark, data_dir))
+
+
+def embedding_mean_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every dense vector its mean cosine with the others of its label, to find those that do not belong."""
+    return embeddings.mean_cosines(read_table(spark, data_dir, "embeddings"))

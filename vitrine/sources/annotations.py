@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.arrays import let
-from vitrine.functions.documents import edit_members, json_path, member, members, parse_json_object, with_first, with_members
+from vitrine.functions.documents import edit_members, json_path, member, parse_json_object, with_first, with_members
 from vitrine.functions.paths import file_stem
 from vitrine.functions.text import parse_integer, without_bom
 from vitrine.functions.times import parse_utc
@@ -46,27 +45,23 @@ def parse_documents(annotations: DataFrame) -> DataFrame:
     return parsed.selectExpr("* EXCEPT (doc)", "document IS NOT NULL AS readable", "if(document IS NULL, doc, NULL) AS raw")
 
 
-def _outline(polygons: Column) -> Column:
-    """The first polygon as ``x1, y1, x2, y2, ...``, from a list of points or else from numbered keys."""
-    listed = F.try_variant_get(polygons, json_path(0, POINTS), "array<array<int>>")
-    pairs = F.filter(F.transform(listed, lambda point: F.array_compact(F.slice(point, 1, 2))), lambda pair: F.size(pair) == 2)
+def _read(value: str, data_type: str, *steps: str | int) -> str:
+    """SQL for a part of a variant as ``data_type``; null if it is absent or of another type."""
+    return f"try_variant_get({value}, '{json_path(*steps)}', '{data_type}')"
 
-    def coordinate(entry: Column) -> Column:
-        key = entry["key"]
-        number = F.when(key.rlike(rf"\A[XY]{POINTS}[0-9]+\z"), F.substr(key, F.lit(len(X) + 1)).try_cast("long"))
-        # Twice the number for x and one more for y, so that sorting interleaves them.
-        place = F.try_add(F.try_multiply(number, F.lit(2)), key.startswith(Y).cast("long"))
-        return F.struct(F.when(entry["value"].isNotNull(), place).alias("place"), entry["value"].alias("value"))
 
-    def paired(coordinates: Column) -> Column:
-        def has_partner(item: Column, at: Column) -> Column:
-            step = (1 - 2 * (item["place"] % 2)).cast("int")
-            return F.get(coordinates, at + step)["place"] == item["place"] + step
-
-        return F.filter(coordinates, has_partner)["value"]
-
-    numbered = F.map_entries(F.try_variant_get(polygons, "$[0]", "map<string, int>"))
-    return F.coalesce(F.flatten(pairs), let(F.sort_array(F.transform(numbered, coordinate)), paired))
+def _outline(polygons: str) -> str:
+    """SQL for the first polygon as ``x1, y1, x2, y2, ...``, from a list of points or else from numbered keys."""
+    listed = f"""flatten(transform({_read(polygons, "array<array<int>>", 0, POINTS)},
+        point -> if(get(point, 0) IS NULL OR get(point, 1) IS NULL, array(), slice(point, 1, 2))))"""
+    # An x goes to twice its number and a y to the place after it, so sorting interleaves them.
+    place = f"""2L * try_cast(substr(entry.key, {len(X) + 1}) AS int)
+        + CASE WHEN entry.value IS NULL THEN NULL WHEN entry.key LIKE '{X}%' THEN 0 WHEN entry.key LIKE '{Y}%' THEN 1 END"""
+    coordinates = f"""sort_array(transform(map_entries({_read(polygons, "map<string, int>", 0)}),
+        entry -> struct({place} AS place, entry.value AS value)))"""
+    numbered = f"""transform(array({coordinates}), sorted -> filter(sorted, (own, at) ->
+        get(sorted, if(own.place % 2 = 0, at + 1, at - 1)).place = own.place ^ 1).value)[0]"""
+    return f"coalesce({listed}, {numbered})"
 
 
 def garment_slots(parsed: DataFrame) -> DataFrame:
@@ -74,40 +69,33 @@ def garment_slots(parsed: DataFrame) -> DataFrame:
 
     Only the first object of each list counts. Columns that the caller does not use are never extracted.
     """
-    document = F.col("document")
     sections = {"labels": LABELS, "rectangles": RECTANGLES, "polygons": POLYGONS}
-    slots = F.map_from_arrays(F.lit(list(SLOT_KEYS)), F.lit(list(SLOT_KEYS.values())))
+    slots = ", ".join(f"'{slot}', '{key}'" for slot, key in SLOT_KEYS.items())
     kept = [name for name in parsed.columns if name != "document"]
-    per_slot = parsed.select(
+    per_slot = parsed.selectExpr(
         *kept,
-        *(members(document, json_path(DATASET_INFO, DESCRIPTION, key)).alias(name) for name, key in sections.items()),
-        F.try_variant_get(document, json_path(DATASET_INFO, DESCRIPTION, LABELS, STYLE, 0, STYLE), "string").alias("style"),
-        parse_utc(F.try_variant_get(document, json_path(DATASET_INFO, CREATED), "string")).alias("created"),
-        F.try_variant_get(document, json_path(IMAGE_INFO), IMAGE_SCHEMA).alias("image"),
-    ).select("*", F.explode_outer(F.when(F.col("readable"), slots)).alias("slot", "key"))
-
-    labels, rectangles, polygons = (F.col(name)[F.col("key")] for name in sections)
-    label = F.try_variant_get(labels, "$[0]", LABEL_SCHEMA)
-    rectangle = F.try_variant_get(rectangles, "$[0]", RECTANGLE_SCHEMA)
-
-    def filled(objects: Column) -> Column:
-        return F.coalesce(F.size(members(objects, "$[0]")) > 0, F.lit(False))
-
-    return per_slot.select(
+        *(f"{_read('document', 'map<string, variant>', DATASET_INFO, DESCRIPTION, key)} AS {name}" for name, key in sections.items()),
+        f"{_read('document', 'string', DATASET_INFO, DESCRIPTION, LABELS, STYLE, 0, STYLE)} AS style",
+        f"{_read('document', 'string', DATASET_INFO, CREATED)} AS created",
+        f"{_read('document', IMAGE_SCHEMA, IMAGE_INFO)} AS image",
+    ).selectExpr("*", f"explode_outer(if(readable, map({slots}), NULL)) AS (slot, key)")
+
+    label, rectangle = _read("labels[key]", LABEL_SCHEMA, 0), _read("rectangles[key]", RECTANGLE_SCHEMA, 0)
+    return per_slot.selectExpr(
         *kept,
         "slot",
         "style",
         "created",
-        F.col("image")[IMAGE_HEIGHT].alias("image_height"),
-        F.col("image")[IMAGE_WIDTH].alias("image_width"),
-        filled(labels).alias("labelled"),
-        label[CATEGORY].alias("category"),
-        label[MATERIAL].alias("materials"),
-        F.get(label[DETAIL], 0).alias("detail"),
-        *(rectangle[key].alias(name) for name, key in {"x": X, "y": Y, "w": WIDTH, "h": HEIGHT}.items()),
-        filled(polygons).alias("outlined"),
-        _outline(polygons).alias("points"),
-    )
+        f"image.`{IMAGE_HEIGHT}` AS image_height",
+        f"image.`{IMAGE_WIDTH}` AS image_width",
+        f"coalesce(size({_read('labels[key]', 'map<string, variant>', 0)}) > 0, false) AS labelled",
+        f"{label}.`{CATEGORY}` AS category",
+        f"{label}.`{MATERIAL}` AS materials",
+        f"get({label}.`{DETAIL}`, 0) AS detail",
+        *(f"{rectangle}.`{key}` AS {name}" for name, key in {"x": X, "y": Y, "w": WIDTH, "h": HEIGHT}.items()),
+        f"coalesce(size({_read('polygons[key]', 'map<string, variant>', 0)}) > 0, false) AS outlined",
+        f"{_outline('polygons[key]')} AS points",
+    ).withColumn("created", parse_utc(F.col("created")))
 
 
 def revise_document(document: Column, revisions: Column) -> Column:

@@ -108,8 +108,8 @@ def append_daily_log(entries: DataFrame, path: str) -> DataFrame:
     entries = entries.withColumn("opening", F.substring_index("line", "\n", 1))
 
     def logged() -> DataFrame:
-        lines = TEXT.read(spark, path, "opening string, day date")
-        return lines.groupBy("day", "opening").agg(F.count("*").alias("logged"))
+        lines = TEXT.read(spark, path, "opening string, day string")
+        return lines.groupBy(F.to_date("day").alias("day"), "opening").agg(F.count("*").alias("logged"))
 
     pending = entries.select("day", "line")
     if exists(spark, path):

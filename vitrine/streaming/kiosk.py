@@ -11,7 +11,8 @@ from vitrine.operators.recommender import Recommender
 from vitrine.operators.requests import parse_fields, segment_of, to_queries
 from vitrine.sources.messages import REPLY_TOPICS, classifier_replies
 from vitrine.sources.sinks import JSON_LINES
-from vitrine.streaming.sinks import Feed, cached, for_each_batch
+from vitrine.streaming.sinks import Feed, for_each_batch
+from vitrine.workspace import materialize
 
 ATTRIBUTES = Feed("attributes", "image_id bigint, slot string, style string, texture string, detail string, completed timestamp, wait_us bigint")
 ANSWERS = Feed("answers", "post_id bigint, segment string, tops array<bigint>, bottoms array<bigint>", JSON_LINES)
@@ -38,18 +39,18 @@ def recommendation_writer(posts: DataFrame, recommender: Recommender, folder: st
     """Publish one answer per outfit post to :data:`ANSWERS`, however late the post or its copies arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as requests:
-            ranked = (
-                F.expr(f"sort_array(collect_list(struct(rank, item_id)) FILTER (WHERE side = '{side}')).item_id AS {side}s")
-                for side in ("top", "bottom")
-            )
-            answers = (
-                requests.select("post_id", segment_of(F.col("gender")).alias("segment"))
-                .unionByName(recommender.recommend(to_queries(parse_fields(requests))), allowMissingColumns=True)
-                .groupBy("post_id")
-                .agg(F.max("segment").alias("segment"), *ranked)
-            )
-            ANSWERS.publish(answers, folder, batch_id)
+        requests = materialize(batch)
+        ranked = (
+            F.expr(f"sort_array(collect_list(struct(rank, item_id)) FILTER (WHERE side = '{side}')).item_id AS {side}s")
+            for side in ("top", "bottom")
+        )
+        answers = (
+            recommender.recommend(to_queries(parse_fields(requests)))
+            .unionByName(requests.select("post_id", segment_of(F.col("gender")).alias("segment")), allowMissingColumns=True)
+            .groupBy("post_id")
+            .agg(F.max("segment").alias("segment"), *ranked)
+        )
+        ANSWERS.publish(answers, folder, batch_id)
 
     outfits = posts.where("route = 'outfit'").select("post_id", "form.gender", "form.top", "form.bottom")
     return for_each_batch(outfits.dropDuplicates(["post_id"]), folder, handle)

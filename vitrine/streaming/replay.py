@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.operators.layout import shuffle_width
+from vitrine.operators.layout import shuffle_width, spread
+from vitrine.session import temporary_settings
 from vitrine.sources.sinks import PICTURES
 from vitrine.workspace import exists, is_written, make_folder, move, run_together
 
@@ -19,26 +19,11 @@ MIN_BATCHES = 3
 ROWS_PER_BATCH = 50_000_000
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume the job from its checkpoint, process all that has arrived since, and stop."""
     # A query copies the session's settings when it starts. Adaptive execution cannot size state partitions.
     tuned = {"spark.sql.shuffle.partitions": str(shuffle_width(spark)), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with _settings(spark, tuned):
+    with temporary_settings(spark, tuned):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -56,7 +41,7 @@ def _stage(tables: Mapping[str, DataFrame], arrival: str, folder: str, min_batch
     cuts = sorted(set(starts or []))[1:]
     number = F.expr(f"CASE {' '.join(f'WHEN unix_micros({arrival}) < {cut} THEN {at}' for at, cut in enumerate(cuts))} WHEN true THEN {len(cuts)} END")
     run_together(
-        spark, *(partial(PICTURES.write, table.withColumn("slice", number), f"{folder}/{name}", ["slice"]) for name, table in tables.items())
+        spark, *(partial(PICTURES.write, spread(table).withColumn("slice", number), f"{folder}/{name}", ["slice"]) for name, table in tables.items())
     )
     make_folder(spark, f"{folder}/_SUCCESS")
 

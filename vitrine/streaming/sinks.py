@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from vitrine.session import temporary_settings
 from vitrine.sources.sinks import PARQUET, FileFormat
 from vitrine.sources.tables import conform_schema, rows_to_frame
 from vitrine.workspace import exists
@@ -56,14 +56,11 @@ class Carry:
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that passes every batch to ``handle`` and keeps its progress in ``folder``."""
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)
+    # A stateful query turns adaptive execution off in its session, but the work on a batch relies on it for skew.
+    adaptive = {"spark.sql.adaptive.enabled": stream.sparkSession.conf.get("spark.sql.adaptive.enabled")}
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with temporary_settings(batch.sparkSession, adaptive):
+            handle(batch, batch_id)
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """``df``, computed once for the duration of a batch."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(run)

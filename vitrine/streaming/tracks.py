@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.operators import tracking
-from vitrine.operators.ranking import top_per_group
 from vitrine.sources.messages import TRACK_LIST_SCHEMA, decode_track_lists, track_messages
 from vitrine.sources.sinks import JSON_LINES
 from vitrine.streaming.arrivals import without_copies
-from vitrine.streaming.sinks import Carry, Feed, cached, for_each_batch
-from vitrine.workspace import run_together
+from vitrine.streaming.sinks import Carry, Feed, for_each_batch
+from vitrine.workspace import materialize, run_together
 
 UNREADABLE_LISTS = Feed("quarantine", "msg_id bigint, camera_id bigint, ts timestamp, received timestamp, raw string")
 TRACKS = Feed("tracks", "msg_id bigint, track_pos int, camera_id bigint, ts timestamp, track_id bigint, x1 int, y1 int, x2 int, y2 int")
@@ -27,7 +26,7 @@ ESTIMATES = Feed(
     "estimates", "id bigint, gender string, age double, emp int, camera_id bigint, frame_id bigint, track_pos int, vote_no int", JSON_LINES
 )
 
-_CURRENT_LISTS = Carry("current_lists", f"msg_id bigint, camera_id bigint, ts timestamp, received timestamp, tracks {TRACK_LIST_SCHEMA}")
+_LATEST = Carry("latest", f"camera_id bigint, received timestamp, frame_id bigint, msg_id bigint, ts timestamp, tracks {TRACK_LIST_SCHEMA}")
 _OPEN_CYCLES = Carry(
     "open_cycles",
     "frame_id bigint, track_pos int, camera_id bigint, track_id bigint, ts timestamp, received timestamp, emp int, age int, gender string",
@@ -38,36 +37,40 @@ def track_list_writer(messages: DataFrame, folder: str) -> DataStreamWriter:
     """Publish one row per tracked person of every readable track list to :data:`TRACKS`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_track_lists(batch)) as lists:
-            entries = lists.selectExpr("*", "posexplode(tracks) AS (track_pos, track)").selectExpr(
-                "*", "track.id AS track_id", *(f"track.bndbox[{at}] AS {name}" for at, name in enumerate(("x1", "y1", "x2", "y2")))
-            )
-            TRACKS.publish(entries, folder, batch_id)
-            UNREADABLE_LISTS.publish(lists.where("tracks IS NULL"), folder, batch_id)
+        lists = materialize(batch)
+        entries = lists.selectExpr("*", "posexplode(tracks) AS (track_pos, track)").selectExpr(
+            "*", "track.id AS track_id", *(f"track.bndbox[{at}] AS {name}" for at, name in enumerate(("x1", "y1", "x2", "y2")))
+        )
+        run_together(
+            batch.sparkSession,
+            lambda: TRACKS.publish(entries, folder, batch_id),
+            lambda: UNREADABLE_LISTS.publish(lists.where("tracks IS NULL"), folder, batch_id),
+        )
 
-    return for_each_batch(without_copies(track_messages(messages), "msg_id"), folder, handle)
+    return for_each_batch(decode_track_lists(without_copies(track_messages(messages), "msg_id")), folder, handle)
 
 
 def _with_current_lists(frames: DataFrame, messages: DataFrame, folder: str, consume: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Pass each batch's distinct frames to ``consume``, with the track list their camera had when they arrived."""
+    """Pass each batch's distinct frames to ``consume``, with the track list their camera had when they arrived.
+
+    Per camera, a batch carries over the newest list and the frames of the last instant. Copies arrive at the same
+    instant, so no other frame can come again.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        with cached(decode_track_lists(batch)) as arrived:
-            lists = arrived.where("msg_id IS NOT NULL")
-            UNREADABLE_LISTS.publish(lists.where("tracks IS NULL"), folder, batch_id)
-            current = _CURRENT_LISTS.take_over(spark, folder, batch_id)
-            known = lists.where("tracks IS NOT NULL").select(*current.columns).unionByName(current)
-            newest = top_per_group(known, ["camera_id"], [F.desc("received"), F.desc("msg_id")], 1)
-            new_frames = arrived.where("frame_id IS NOT NULL").select(*frames.columns)
-            run_together(
-                spark,
-                lambda: consume(tracking.current_track_lists(new_frames, known, clock="received"), batch_id),
-                lambda: _CURRENT_LISTS.hand_over(newest, folder, batch_id),
-            )
-
-    both = frames.unionByName(track_messages(messages), allowMissingColumns=True)
-    return for_each_batch(without_copies(both, "frame_id", "msg_id"), folder, handle)
+        spark, arrived = batch.sparkSession, materialize(batch)
+        carried = _LATEST.take_over(spark, folder, batch_id)
+        known = arrived.where("frame_id IS NOT NULL OR tracks IS NOT NULL").select(*carried.columns).union(carried)
+        recency = "rank() OVER (PARTITION BY camera_id, frame_id IS NULL ORDER BY received DESC, msg_id DESC) AS recency"
+        new_frames = arrived.where("frame_id IS NOT NULL").select(*frames.columns).join(carried, "frame_id", "left_anti")
+        run_together(
+            spark,
+            lambda: consume(tracking.current_track_lists(new_frames, known, clock="received"), batch_id),
+            lambda: _LATEST.hand_over(known.selectExpr("*", recency).where("recency = 1"), folder, batch_id),
+            lambda: UNREADABLE_LISTS.publish(arrived.where("msg_id IS NOT NULL AND tracks IS NULL"), folder, batch_id),
+        )
+
+    return for_each_batch(frames.unionByName(decode_track_lists(track_messages(messages)), allowMissingColumns=True), folder, handle)
 
 
 def frame_tracks_writer(frames: DataFrame, messages: DataFrame, folder: str) -> DataStreamWriter:
@@ -86,8 +89,12 @@ def track_estimates_writer(frames: DataFrame, messages: DataFrame, folder: str)
         # An open cycle is carried over whole, so numbering its votes from the start again gives the same places.
         earlier = _OPEN_CYCLES.take_over(tracked.sparkSession, folder, batch_id).withColumn("published", F.lit(True))
         new = tracking.cast_votes(tracking.match_faces(tracked)).withColumn("published", F.lit(False))
-        with cached(new.unionByName(earlier)) as votes, cached(tracking.estimate_in_cycles(votes, clock="received")) as estimated:
-            ESTIMATES.publish(tracking.as_estimates(estimated.where("NOT published")).withColumnRenamed("track_id", "id"), folder, batch_id)
-            _OPEN_CYCLES.hand_over(estimated.where("cycle_open"), folder, batch_id)
+        estimated = materialize(tracking.estimate_in_cycles(materialize(new.unionByName(earlier)), clock="received"))
+        estimates = tracking.as_estimates(estimated.where("NOT published")).withColumnRenamed("track_id", "id")
+        run_together(
+            tracked.sparkSession,
+            lambda: ESTIMATES.publish(estimates, folder, batch_id),
+            lambda: _OPEN_CYCLES.hand_over(estimated.where("cycle_open"), folder, batch_id),
+        )
 
     return _with_current_lists(tracking.read_faces(frames.where("size(faces) > 0")), messages, folder, consume)

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine.operators import edits
 from vitrine.operators.layout import widen
 from vitrine.operators.pictures import PICTURE, edit_pictures, is_intact
+from vitrine.operators.throttle import throttle
+from vitrine.operators.tracking import distinct_frames
 from vitrine.sources.sinks import PICTURES
 from vitrine.streaming.arrivals import without_copies
-from vitrine.streaming.sinks import Feed, for_each_batch
+from vitrine.streaming.sinks import Carry, Feed, for_each_batch
+from vitrine.workspace import materialize, run_together
 
 EDITED_FRAMES = Feed("frames", "frame_id bigint, camera_id bigint, height int, width int, pixels binary, channel_means array<double>, error string", PICTURES)
 RELAYED_FRAMES = Feed("frames", "frame_id bigint, camera_id bigint, gap_us bigint, width int, height int, pixels binary", PICTURES)
 
+_LAST_PASSED = Carry("last_passed", "camera_id bigint, ts timestamp")
+_LONG_AGO = "TIMESTAMP '0001-01-01 00:00:00Z'"
+
 
 def frame_edit_writer(frames: DataFrame, folder: str, steps: Sequence[edits.Edit]) -> DataStreamWriter:
     """Publish every frame that has intact pixels to :data:`EDITED_FRAMES`, after applying ``steps``."""
@@ -29,52 +32,21 @@ def frame_edit_writer(frames: DataFrame, folder: str, steps: Sequence[edits.Edit
     return for_each_batch(edited, folder, lambda batch, batch_id: EDITED_FRAMES.publish(batch, folder, batch_id))
 
 
-def passing_frames(times: np.ndarray, last_passed: int | None, min_gap: int) -> np.ndarray:
-    """The positions of the times, in order of arrival, that are at least ``min_gap`` after the last one to pass."""
-    # The next frame to pass is the first whose time reaches a mark, and so the first whose running maximum does.
-    highest = np.maximum.accumulate(times)
-    following = np.searchsorted(highest, highest + min_gap).tolist()
-    at = 0 if last_passed is None else int(np.searchsorted(highest, last_passed + min_gap))
-    passed = []
-    while at < len(following):
-        passed.append(at)
-        at = following[at]
-    return np.array(passed, np.int64)
-
-
-def throttle(frames: DataFrame, per_second: int = 90) -> DataFrame:
-    """The frames of a stream that are more than ``1 / per_second`` after their camera's last passed frame.
-
-    The rule is sequential per camera. Its task gets three numbers per frame of the current batch and keeps one.
-    """
-    min_gap = 1_000_000 // per_second + 1
-
-    def advance(key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(chunks)
-        order = np.lexsort((arrived["frame_id"], arrived["received"]))
-        times, last_passed = arrived["ts"].to_numpy(), state.get[0] if state.exists else None
-        passed = order[passing_frames(times[order], last_passed, min_gap)]
-        if len(passed):
-            state.update((int(times[passed[-1]]),))
-            gaps = pd.array(np.diff(times[passed], prepend=last_passed or 0), dtype="Int64")
-            if last_passed is None:
-                gaps[0] = pd.NA
-            yield pd.DataFrame({"frame_id": arrived["frame_id"].to_numpy()[passed], "camera_id": key[0], "gap_us": gaps})
-
-    timed = frames.selectExpr("camera_id", "frame_id", "unix_micros(ts) AS ts", "unix_micros(received) AS received")
-    return timed.groupBy("camera_id").applyInPandasWithState(
-        advance, "frame_id bigint, camera_id bigint, gap_us bigint", "last_passed bigint", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def relay_writer(frames: DataFrame, folder: str, per_second: int = 90, width: int = 700, height: int = 500) -> DataStreamWriter:
     """Publish the frames that pass the throttle to :data:`RELAYED_FRAMES`, stretched if they have intact pixels."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = (F.any_value(name, True).alias(name) for name in ("camera_id", "gap_us", *PICTURE))
-        passed = widen(batch, "frame_id").groupBy("frame_id").agg(*merged).where("camera_id IS NOT NULL")
-        RELAYED_FRAMES.publish(edit_pictures(passed, [edits.resize(width, height)]), folder, batch_id)
-
-    # Pixels bypass their camera's task and meet its verdicts again by frame.
-    pictures = frames.where(is_intact()).select("frame_id", *PICTURE)
-    return for_each_batch(throttle(frames, per_second).unionByName(pictures, allowMissingColumns=True), folder, handle)
+        spark = batch.sparkSession
+        # Each camera's last passed time goes in first, as a frame without an id, and so passes again.
+        earlier = _LAST_PASSED.take_over(spark, folder, batch_id)
+        timed = batch.select("frame_id", "camera_id", "ts", "received").unionByName(earlier.withColumn("received", F.expr(_LONG_AGO)), allowMissingColumns=True)
+        passed = materialize(throttle(timed, per_second))
+        pictures = distinct_frames(batch.where(is_intact()).select("frame_id", *PICTURE))
+        relayed = widen(passed.where("frame_id IS NOT NULL"), "frame_id").join(pictures.hint("merge"), "frame_id", "left")
+        run_together(
+            spark,
+            lambda: RELAYED_FRAMES.publish(edit_pictures(relayed.drop("ts"), [edits.resize(width, height)]), folder, batch_id),
+            lambda: _LAST_PASSED.hand_over(passed.groupBy("camera_id").agg(F.max("ts").alias("ts")), folder, batch_id),
+        )
+
+    return for_each_batch(frames.select("frame_id", "camera_id", "ts", "received", *PICTURE), folder, handle)
