@@ -21,7 +21,10 @@ def dig(value, *steps):
 
 def documents(data):
     """Each row with its parsed document, None if it is unreadable."""
-    return [(row, json_value((row["doc"] or "").removeprefix("\N{BYTE ORDER MARK}"), dict)) for row in data.rows("garment_annotations")]
+    return [
+        (row, json_value((row["doc"] or "").removeprefix("\N{BYTE ORDER MARK}"), dict))
+        for row in data.rows("garment_annotations")
+    ]
 
 
 def first_object(document, section, slot):
@@ -94,10 +97,19 @@ def merged_slots(data):
         for slot in SLOTS if document is not None else ():
             category, box = first_object(document, "라벨링", slot).get("카테고리"), rectangle(document, slot)
             points = None if seen[row["file_id"]] else outline(first_object(document, "폴리곤좌표", slot))
-            applied = [found for found in seen[row["file_id"]] if found["score"] > 0.9 and found["class_id"] in classes[slot]]
+            applied = [
+                found for found in seen[row["file_id"]] if found["score"] > 0.9 and found["class_id"] in classes[slot]
+            ]
             for found in applied:
                 category = list(GARMENT_CLASSES)[found["class_id"]] if category is None else category
                 points = [value for point in found["outline"] or () for value in point.values()]
                 x1, y1, x2, y2 = (int(found[name]) for name in ("x1", "y1", "x2", "y2"))
                 box = [x1, y1, x2 - x1, y2 - y1] if slot in ("top", "bottom") else box
-            yield dict(file_id=row["file_id"], slot=slot, category=category, **dict(zip("xywh", box)), points=points or None, applied=len(applied))
+            yield dict(
+                file_id=row["file_id"],
+                slot=slot,
+                category=category,
+                **dict(zip("xywh", box)),
+                points=points or None,
+                applied=len(applied),
+            )

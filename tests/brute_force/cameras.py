@@ -30,7 +30,12 @@ def tracked_frames(data, clock):
         if not is_frame:
             current[row["camera_id"]] = row
         elif message := current.get(row["camera_id"]):
-            yield {**row, "msg_id": message["msg_id"], "tracks": message["tracks"], "lag_us": micros(row["ts"] - message["ts"])}
+            yield {
+                **row,
+                "msg_id": message["msg_id"],
+                "tracks": message["tracks"],
+                "lag_us": micros(row["ts"] - message["ts"]),
+            }
 
 
 def pair_up(boxes, faces):
@@ -48,13 +53,26 @@ def pair_up(boxes, faces):
 
 def votes(data, clock):
     for frame in tracked_frames(data, clock):
-        for track_pos, face_pos in sorted(pair_up([track["bndbox"] for track in frame["tracks"]], frame["faces"] or [])):
+        for track_pos, face_pos in sorted(
+            pair_up([track["bndbox"] for track in frame["tracks"]], frame["faces"] or [])
+        ):
             face = frame["faces"][face_pos]
             best = face["logits"].index(max(face["logits"]))
             body_height = min(face["y2"] + 4 * (face["y2"] - face["y1"]), 728) - face["y2"]
-            key = {"frame_id": frame["frame_id"], "track_pos": track_pos, "camera_id": frame["camera_id"], "track_id": frame["tracks"][track_pos]["id"]}
+            key = {
+                "frame_id": frame["frame_id"],
+                "track_pos": track_pos,
+                "camera_id": frame["camera_id"],
+                "track_id": frame["tracks"][track_pos]["id"],
+            }
             emp = int(body_height >= 200 and face["staff_logits"][1] > face["staff_logits"][0])
-            yield key, {"face_pos": face_pos, "ts": frame["ts"], "age": best // 2 * 10, "gender": "FM"[best % 2], "emp": emp}
+            yield key, {
+                "face_pos": face_pos,
+                "ts": frame["ts"],
+                "age": best // 2 * 10,
+                "gender": "FM"[best % 2],
+                "emp": emp,
+            }
 
 
 def commonest(values):
@@ -81,7 +99,10 @@ def estimates(data, clock):
     for key, vote in votes(data, clock):
         cycle = cycles[key["camera_id"], key["track_id"]]
         cycle.append(vote)
-        estimate = {"gender": commonest(each["gender"] for each in cycle), "age": cycle_age([each["age"] for each in cycle])}
+        estimate = {
+            "gender": commonest(each["gender"] for each in cycle),
+            "age": cycle_age([each["age"] for each in cycle]),
+        }
         yield {**key, "vote_no": len(cycle), **estimate, "emp": vote["emp"]}
         if len(cycle) == 5:
             cycle.clear()

@@ -22,8 +22,16 @@ def flat_catalog(data):
             values = {} if bad else {name: field for name, field in zip(names, fields) if field not in MISSING}
             materials = values.get("소재")
             if materials is not None:
-                materials = re.findall("'(.*?)'", materials) if re.fullmatch(r"\[('[^']*'(, '[^']*')*)?\]", materials) else [materials]
-            read = {"file_path": values.get("file_path"), "style": values.get("스타일"), "category": values.get("카테고리")}
+                materials = (
+                    re.findall("'(.*?)'", materials)
+                    if re.fullmatch(r"\[('[^']*'(, '[^']*')*)?\]", materials)
+                    else [materials]
+                )
+            read = {
+                "file_path": values.get("file_path"),
+                "style": values.get("스타일"),
+                "category": values.get("카테고리"),
+            }
             yield {"path": path, "line_no": line_no, "bad": bad, **read, "materials": materials}
 
 
@@ -31,13 +39,25 @@ def json_catalog(data):
     def fits(key, value):
         return type(value) is int and integer(str(value), 64) is not None if key == "id" else type(value) is str
 
-    keys = dict(item_id="id", file_path="file_path", style_folder="file_style_path", style="스타일", category="카테고리", material="소재", detail="디테일")
+    keys = dict(
+        item_id="id",
+        file_path="file_path",
+        style_folder="file_style_path",
+        style="스타일",
+        category="카테고리",
+        material="소재",
+        detail="디테일",
+    )
     copies = Counter()
     for segment in ("female", "male"):
         for _, text in files(data, f"catalog/{segment}/*.jsonl"):
             for record in (json_value(line, dict) for _, line in lines(text)):
-                if record is not None and all(fits(key, record[key]) for key in keys.values() if record.get(key) is not None):
-                    copies[segment, *(None if record.get(key) in MISSING else record[key] for key in keys.values())] += 1
+                if record is not None and all(
+                    fits(key, record[key]) for key in keys.values() if record.get(key) is not None
+                ):
+                    copies[segment, *(None if record.get(key) in MISSING else record[key] for key in keys.values())] += (
+                        1
+                    )
     return [{**dict(zip(("segment", *keys), values)), "copies": count} for values, count in copies.items()]
 
 
@@ -67,8 +87,15 @@ def mirror_lines(data):
             if not tabs:
                 fields.insert(1, None)
             bad = len(fields) != 5 or integer(fields[0], 64) is None or integer(fields[3]) is None
-            values = [None] * 5 if bad else [int(fields[0]), fields[1], fields[2], int(fields[3]), picture_path(fields[4])]
-            yield {"path": path, "line_no": line_no, "bad": bad, **dict(zip(("id", "user_code", "username", "age", "image_path"), values))}
+            values = (
+                [None] * 5 if bad else [int(fields[0]), fields[1], fields[2], int(fields[3]), picture_path(fields[4])]
+            )
+            yield {
+                "path": path,
+                "line_no": line_no,
+                "bad": bad,
+                **dict(zip(("id", "user_code", "username", "age", "image_path"), values)),
+            }
 
 
 def box_labels(data):
@@ -79,7 +106,9 @@ def box_labels(data):
             values, error, read = [integer(first), *map(number, rest)], "format", [None] * 5
             if len(values) == 5 and None not in values:
                 class_id, cx, cy, w, h = values
-                error = None if class_id >= 0 and 0 <= cx <= 1 and 0 <= cy <= 1 and 0 < w <= 1 and 0 < h <= 1 else "range"
+                error = (
+                    None if class_id >= 0 and 0 <= cx <= 1 and 0 <= cy <= 1 and 0 < w <= 1 and 0 < h <= 1 else "range"
+                )
                 read = read if error else [class_id, cx - w / 2, cy - h / 2, cx + w / 2, cy + h / 2]
             place = {"path": path, "line_no": line_no, "split": split, "stem": name.split(".")[0]}
             yield {**place, "error": error, **dict(zip(("class_id", "x1", "y1", "x2", "y2"), read))}
@@ -98,25 +127,42 @@ def xml_boxes(data):
             shares = [None] * 4
             if None not in corners.values() and min(width, height) > 0:
                 shares = [(x1 + x2) / 2 / width, (y1 + y2) / 2 / height, (x2 - x1) / width, (y2 - y1) / height]
-            yield {"path": path, "object_no": object_no, "name": element.findtext("name"), **corners, **dict(zip(("cx", "cy", "w", "h"), shares))}
+            yield {
+                "path": path,
+                "object_no": object_no,
+                "name": element.findtext("name"),
+                **corners,
+                **dict(zip(("cx", "cy", "w", "h"), shares)),
+            }
 
 
 def quota_files(data, quotas=CLOTHING_QUOTAS):
     used = Counter()
     for path, text in files(data, "clothes/annos/*.json"):
-        objects = [value for key, value in sorted((json_value(text, dict) or {}).items()) if "item" in key and isinstance(value, dict)]
+        objects = [
+            value
+            for key, value in sorted((json_value(text, dict) or {}).items())
+            if "item" in key and isinstance(value, dict)
+        ]
         entries, picked = [value["category_name"] for value in objects if value.get("category_name") in quotas], []
         for category in entries:
             used[category] += 1
             picked += [category] * (used[category] <= quotas[category])
         if picked:
-            yield {"path": path, "picked": sorted(picked), "entries": len(entries), "target": path.replace("clothes/", "labeled/")}
+            yield {
+                "path": path,
+                "picked": sorted(picked),
+                "entries": len(entries),
+                "target": path.replace("clothes/", "labeled/"),
+            }
 
 
 def log_attributes(data):
     catalog = data.rows("garment_catalog")
     columns = {"detail": "detail", "style": "style", "texture": "material"}
-    meanings = {row[column]: meaning for meaning, column in columns.items() for row in catalog if row[column] not in MISSING}
+    meanings = {
+        row[column]: meaning for meaning, column in columns.items() for row in catalog if row[column] not in MISSING
+    }
     for path, text in files(data, "logs/*.log"):
         found = defaultdict(list)
         for _, line in lines(text):

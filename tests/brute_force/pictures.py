@@ -44,7 +44,10 @@ def garment_crops(data):
             photo = photos[region["file_id"]]
             y, x = np.indices(photo.shape[:2])
             mask = covers(region["points"], x, y)
-            window = np.s_[max(region["y"], 0) : max(region["y"] + region["h"], 0), max(region["x"], 0) : max(region["x"] + region["w"], 0)]
+            window = np.s_[
+                max(region["y"], 0) : max(region["y"] + region["h"], 0),
+                max(region["x"], 0) : max(region["x"] + region["w"], 0)
+            ]
             if mask[window].size:
                 yield region, np.where(mask[:, :, None], photo, 255)[window], int(mask[window].sum())
 
@@ -61,7 +64,12 @@ def detection_cutouts(data):
             if crop.size:
                 alpha = np.where(crop.min(axis=2) > 200, 0, 255)
                 shape = {"width": crop.shape[1], "height": crop.shape[0], "transparent": int((alpha == 0).sum())}
-                yield {"image_id": row["image_id"], "det_idx": row["det_idx"], **shape, "digest": digest(np.dstack([crop, alpha]))}
+                yield {
+                    "image_id": row["image_id"],
+                    "det_idx": row["det_idx"],
+                    **shape,
+                    "digest": digest(np.dstack([crop, alpha])),
+                }
 
 
 def decode_png(content):

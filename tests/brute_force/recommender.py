@@ -58,7 +58,10 @@ def vectoriser(documents):
 
     @cache
     def vector(tokens):
-        weights = {token: count * math.log((len(documents) + 1) / (holders[token] + 1)) for token, count in Counter(tokens).items()}
+        weights = {
+            token: count * math.log((len(documents) + 1) / (holders[token] + 1))
+            for token, count in Counter(tokens).items()
+        }
         length = math.hypot(*weights.values())
         return {token: weight / length if length else 0.0 for token, weight in weights.items()}
 
@@ -103,7 +106,11 @@ def eligible_scores(data):
     for query in queries(data):
         _, members = pool(query, catalog)
         vector = vectoriser([short_tokens(row) for row in (query, *members)])
-        eligible = {item["item_id"]: item for item in members if item["category"] in CATEGORIES[query["side"]] and item["file_id"] in files}
+        eligible = {
+            item["item_id"]: item
+            for item in members
+            if item["category"] in CATEGORIES[query["side"]] and item["file_id"] in files
+        }
         asked = vector(short_tokens(query))
         yield query, [(cosine(asked, vector(short_tokens(item))), item) for item in eligible.values()]
 
@@ -123,7 +130,14 @@ def nearest_items(data):
         asked = vector(full_tokens(query))
         scored = [(cosine(asked, other), item) for other, item in vectors if item["segment"] == query["segment"]]
         for rank, item, score in best(scored, 10, 6):
-            yield dict(post_id=query["post_id"], side=query["side"], rank=rank, item_id=item["item_id"], category=item["category"], score=score)
+            yield dict(
+                post_id=query["post_id"],
+                side=query["side"],
+                rank=rank,
+                item_id=item["item_id"],
+                category=item["category"],
+                score=score,
+            )
 
 
 def one_per_category(data):
@@ -143,7 +157,11 @@ def one_per_category(data):
 
 
 def crops(data):
-    usable = {(region["file_id"], region["slot"]) for region in data.once(annotations.regions) if region["verdict"] == "usable"}
+    usable = {
+        (region["file_id"], region["slot"])
+        for region in data.once(annotations.regions)
+        if region["verdict"] == "usable"
+    }
     by_post = defaultdict(list)
     for row in data.once(recommendations):
         by_post[row["post_id"]].append(row)
@@ -170,7 +188,12 @@ def outfits(data):
     for post_id, _ in outfit_posts(data):
         tops, bottoms = kept[post_id, "top"], kept[post_id, "bottom"]
         found = [("top_only", top["file_id"], None) for top in tops if not bottoms]
-        found += [("pair", top["file_id"], bottom["file_id"]) for top in tops for bottom in bottoms if bottom["category"] != "드레스"]
+        found += [
+            ("pair", top["file_id"], bottom["file_id"])
+            for top in tops
+            for bottom in bottoms
+            if bottom["category"] != "드레스"
+        ]
         found += [("dress", None, bottom["file_id"]) for bottom in bottoms if tops and bottom["category"] == "드레스"]
         for number, (kind, top, bottom) in enumerate(found, 1):
             yield {"post_id": post_id, "outfit_no": number, "kind": kind, "top_file_id": top, "bottom_file_id": bottom}

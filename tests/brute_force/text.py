@@ -12,7 +12,11 @@ def integer(text, bits=32):
 
 
 def number(text):
-    if text is not None and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text) and math.isfinite(float(text)):
+    if (
+        text is not None
+        and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
+        and math.isfinite(float(text))
+    ):
         return float(text)
     return None
 
@@ -29,7 +33,11 @@ def json_value(text, kind):
 def files(data, pattern):
     """Path and text of the files that match a pattern in which ``*`` stands for a name."""
     expression = re.escape(pattern).replace(r"\*", "[^/]*")
-    return [(row["path"], row["content"].decode(errors="replace")) for row in data.rows("dataset_files") if re.fullmatch(expression, row["path"])]
+    return [
+        (row["path"], row["content"].decode(errors="replace"))
+        for row in data.rows("dataset_files")
+        if re.fullmatch(expression, row["path"])
+    ]
 
 
 def lines(text):

@@ -13,7 +13,11 @@ def samples(data, kind):
 
 
 def complete(rows, features):
-    return [row for row in rows if all(row[name] is not None and math.isfinite(row[name]) for name in (*features, "quality"))]
+    return [
+        row
+        for row in rows
+        if all(row[name] is not None and math.isfinite(row[name]) for name in (*features, "quality"))
+    ]
 
 
 def hold_out(data, kind, features):
@@ -50,7 +54,11 @@ class Fit:
 
 
 def r_squared(rows, predictions):
-    return float(1 - np.mean((labels(rows) - predictions) ** 2) / labels(rows).var()) if len(set(labels(rows))) > 1 else None
+    return (
+        float(1 - np.mean((labels(rows) - predictions) ** 2) / labels(rows).var())
+        if len(set(labels(rows))) > 1
+        else None
+    )
 
 
 def fold_scores(data, kind, count, penalty=0.0):

@@ -26,7 +26,11 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     # No job may depend on the session's time zone.
@@ -69,5 +73,7 @@ def out(tmp_path):
 def as_on_a_cluster(spark, monkeypatch):
     """Treat every table as large: nothing is broadcast and no shuffle shrinks to one partition."""
     monkeypatch.setattr(layout, "BROADCAST_BYTES", -1)
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         yield

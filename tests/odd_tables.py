@@ -38,15 +38,41 @@ def jpeg(width, height):
         return bytes([0xFF, marker]) + struct.pack(">H", len(body) + 2) + body
 
     one_code = bytes([1, *[0] * 15, 0])
-    tables = segment(0xDB, bytes([0, *[1] * 64])) + segment(0xC4, b"\x00" + one_code) + segment(0xC4, b"\x10" + one_code)
+    tables = (
+        segment(0xDB, bytes([0, *[1] * 64])) + segment(0xC4, b"\x00" + one_code) + segment(0xC4, b"\x10" + one_code)
+    )
     frame = segment(0xC0, struct.pack(">BHHB", 8, height, width, 1) + b"\x01\x11\x00")
     return b"\xff\xd8" + tables + frame + segment(0xDA, b"\x01\x01\x00\x00\x3f\x00") + b"\x3f\xff\xd9"
 
 
 def _catalog(chance):
-    styles = ["모던", "모던", "모던,캐주얼", "캐주얼,모던", "모던,캐주얼,힙합", "힙합", "힙합, 모던", ",모던", ",", "트래디셔널", "모던 "]
+    styles = [
+        "모던",
+        "모던",
+        "모던,캐주얼",
+        "캐주얼,모던",
+        "모던,캐주얼,힙합",
+        "힙합",
+        "힙합, 모던",
+        ",모던",
+        ",",
+        "트래디셔널",
+        "모던 ",
+    ]
     styles.append(unicodedata.normalize("NFD", "모던"))
-    materials = ["우븐", "우븐", "저지", "니트", "울/캐시미어", "헤어 니트", "니트 니트", "모던", " 우븐", LONG_MATERIAL, f"우븐 {LONG_MATERIAL}"]
+    materials = [
+        "우븐",
+        "우븐",
+        "저지",
+        "니트",
+        "울/캐시미어",
+        "헤어 니트",
+        "니트 니트",
+        "모던",
+        " 우븐",
+        LONG_MATERIAL,
+        f"우븐 {LONG_MATERIAL}",
+    ]
     shelves = [
         ("female", ["티셔츠", "티셔츠", "티셔츠", "셔츠", "긴팔 셔츠", "가디건"], 130),
         ("female", ["팬츠", "팬츠", "드레스", "긴팔 드레스"], 35),
@@ -77,7 +103,10 @@ def _annotation(labels=None, rectangles=None, polygons=None, size=(30, 24), crea
     description = {"라벨링": labels, "렉트좌표": rectangles, "폴리곤좌표": polygons}
     document = {
         "이미지 정보": size and {"이미지 높이": size[0], "이미지 너비": size[1], "이미지 파일명": "made-up.jpg"},
-        "데이터셋 정보": {"파일 생성일자": created, "데이터셋 상세설명": {key: part for key, part in description.items() if part}},
+        "데이터셋 정보": {
+            "파일 생성일자": created,
+            "데이터셋 상세설명": {key: part for key, part in description.items() if part},
+        },
     }
     return {key: part for key, part in document.items() if part}
 
@@ -85,29 +114,65 @@ def _annotation(labels=None, rectangles=None, polygons=None, size=(30, 24), crea
 def _annotations(chance):
     def garment():
         points = [[chance.randrange(-3, 27), chance.randrange(-3, 33)] for _ in range(chance.choice([2, 3, 4, 7, 12]))]
-        numbered = [(f"{axis}좌표{no}", value + 0.5) for no, point in enumerate(points, 1) for axis, value in zip("XY", point)]
+        numbered = [
+            (f"{axis}좌표{no}", value + 0.5) for no, point in enumerate(points, 1) for axis, value in zip("XY", point)
+        ]
         polygon = chance.choice([{"좌표": points}, dict(chance.sample(numbered, len(numbered) - chance.randrange(2)))])
-        rectangle = {"X좌표": chance.uniform(-4, 12), "Y좌표": chance.uniform(-4, 12), "가로": chance.randrange(6, 25), "세로": chance.randrange(20)}
-        label = {"카테고리": "티셔츠", "소재": chance.choice([[], ["우븐"], ["저지", "헤어 니트"]]), "디테일": chance.choice([[], ["단추", "포켓"]])}
+        rectangle = {
+            "X좌표": chance.uniform(-4, 12),
+            "Y좌표": chance.uniform(-4, 12),
+            "가로": chance.randrange(6, 25),
+            "세로": chance.randrange(20),
+        }
+        label = {
+            "카테고리": "티셔츠",
+            "소재": chance.choice([[], ["우븐"], ["저지", "헤어 니트"]]),
+            "디테일": chance.choice([[], ["단추", "포켓"]]),
+        }
         return chance.choice([label, label, {"색상": "블랙"}]), rectangle, polygon
 
     documents = []
     for _ in range(32):
-        slots = {slot: garment() if chance.random() < 0.7 else ({}, {}, {}) for slot in ("아우터", "하의", "원피스", "상의")}
+        slots = {
+            slot: garment() if chance.random() < 0.7 else ({}, {}, {}) for slot in ("아우터", "하의", "원피스", "상의")
+        }
         labels, rectangles, polygons = ({slot: [parts[part]] for slot, parts in slots.items()} for part in range(3))
         documents.append(_annotation({"스타일": [{"스타일": "모던"}], **labels}, rectangles, polygons))
     square, box = [{"좌표": [[0, 0], [10, 0], [10, 10], [0, 10]]}], [{"X좌표": 0, "Y좌표": 0, "가로": 9, "세로": 20}]
     documents += [
-        _annotation({"상의": [{"핏": None}]}, {"상의": box}, {"상의": square}, size=(100, 100), created="2023-02-30 10:00:00"),
-        _annotation({"상의": [{"핏": "루즈"}], "하의": [{}, {"카테고리": "팬츠"}]}, {"상의": box}, {"상의": square, "하의": square}, size=None),
-        _annotation({"상의": {"카테고리": "셔츠"}, "하의": ["팬츠"], "아우터": [], "원피스": [{"핏": "노멀"}, 7]}, None, {"원피스": [{"비고": 1}]}),
-        _annotation({"하의": [{"카테고리": 'say "hi" now'}]}, {"하의": box}, {"하의": square}, size=(0, 24), created="2024-3-1 1:2:3"),
+        _annotation(
+            {"상의": [{"핏": None}]}, {"상의": box}, {"상의": square}, size=(100, 100), created="2023-02-30 10:00:00"
+        ),
+        _annotation(
+            {"상의": [{"핏": "루즈"}], "하의": [{}, {"카테고리": "팬츠"}]},
+            {"상의": box},
+            {"상의": square, "하의": square},
+            size=None,
+        ),
+        _annotation(
+            {"상의": {"카테고리": "셔츠"}, "하의": ["팬츠"], "아우터": [], "원피스": [{"핏": "노멀"}, 7]},
+            None,
+            {"원피스": [{"비고": 1}]},
+        ),
+        _annotation(
+            {"하의": [{"카테고리": 'say "hi" now'}]},
+            {"하의": box},
+            {"하의": square},
+            size=(0, 24),
+            created="2024-3-1 1:2:3",
+        ),
         {},
     ]
-    texts = [json.dumps(document, ensure_ascii=index % 3 == 0, indent=index % 2 or None) for index, document in enumerate(documents)]
+    texts = [
+        json.dumps(document, ensure_ascii=index % 3 == 0, indent=index % 2 or None)
+        for index, document in enumerate(documents)
+    ]
     texts[1] = "\N{BYTE ORDER MARK}" + texts[1]
     texts += [None, "", texts[0][:-9], texts[0] + " and more", f"[{texts[0]}]", "{'single': 1}"]
-    return [{"file_id": index, "style_folder": ("모던", "모던 ")[index % 2], "doc": text} for index, text in enumerate(texts, 1)]
+    return [
+        {"file_id": index, "style_folder": ("모던", "모던 ")[index % 2], "doc": text}
+        for index, text in enumerate(texts, 1)
+    ]
 
 
 def _forms():
@@ -136,22 +201,69 @@ def _forms():
     yield "outfit", None, {"top": fields[0]}
 
     encoded = base64.encodebytes(png(9, 7, 3)).decode()
-    uploads = [encoded, encoded.replace("\n", "\r\n"), base64.b64encode(jpeg(3, 2)).decode(), "aGk=", "aGl=", "aGk", "a=Gk", "====", "\r\n", None]
+    uploads = [
+        encoded,
+        encoded.replace("\n", "\r\n"),
+        base64.b64encode(jpeg(3, 2)).decode(),
+        "aGk=",
+        "aGl=",
+        "aGk",
+        "a=Gk",
+        "====",
+        "\r\n",
+        None,
+    ]
     for image_id, image in zip([201, 202, 203, 201, 204, 205, 299, None, 1, 2], uploads):
         yield "photo", image_id, {"image": image}
 
-    for email in ["nobody@example.invalid", "nobody@example.invalid", " Spaced@Example.Invalid ", "two\nlines", "", None]:
+    for email in [
+        "nobody@example.invalid",
+        "nobody@example.invalid",
+        " Spaced@Example.Invalid ",
+        "two\nlines",
+        "",
+        None,
+    ]:
         yield "share", None, {"email": email}
 
     usual = {"alcohol": "10.5", "volatile_acidity": "0.4", "citric_acid": "0.2", "sulphates": "0.6"}
     usual |= {"density": "0.995", "residual_sugar": "4", "chlorides": "0.05"}
     for kind in ("red", "white"):
-        for alcohol in ["11", " 9.5 ", "1.1e1", "0", "-1", ".5", " .5", "", None, "NaN", "1e999", "10d", "10,5", "7.", "1e9"]:
+        for alcohol in [
+            "11",
+            " 9.5 ",
+            "1.1e1",
+            "0",
+            "-1",
+            ".5",
+            " .5",
+            "",
+            None,
+            "NaN",
+            "1e999",
+            "10d",
+            "10,5",
+            "7.",
+            "1e9",
+        ]:
             yield "wine", None, {**usual, "wine": kind, "alcohol": alcohol}
         yield "wine", None, {**usual, "wine": kind, "alcohol": "-1", "volatile_acidity": "x", "density": None}
     yield "wine", None, {**usual, "wine": "Red"}
 
-    names = ["Abcde", "Abcde", " 가나다 ", "", " ", None, "a" * 20, "a" * 19 + "𠀀", "b" * 21 + "!", "e\N{COMBINING ACUTE ACCENT}", "Ⅷ²", "None"]
+    names = [
+        "Abcde",
+        "Abcde",
+        " 가나다 ",
+        "",
+        " ",
+        None,
+        "a" * 20,
+        "a" * 19 + "𠀀",
+        "b" * 21 + "!",
+        "e\N{COMBINING ACUTE ACCENT}",
+        "Ⅷ²",
+        "None",
+    ]
     names += ["tab\there", "(-_-)┼", "🙂"]
     ages = ["30", "007", "0", "123456789", "1234567890", "99999999999", "-4", "+4", " 4 ", "４", "4\n", "", None, "2.5"]
     for index, (name, age) in enumerate([(name, "25") for name in names] + [("Fghij", age) for age in ages]):
@@ -164,7 +276,13 @@ def _forms():
 
 def _posts(chance):
     rows = [
-        {"post_id": 3 * index, "ts": at(chance.choice([0, 0, 1.25, 3600, 86_400])), "route": route, "image_id": image_id, "form": form}
+        {
+            "post_id": 3 * index,
+            "ts": at(chance.choice([0, 0, 1.25, 3600, 86_400])),
+            "route": route,
+            "image_id": image_id,
+            "form": form,
+        }
         for index, (route, image_id, form) in enumerate(_forms())
     ]
     return rows + rows[::9]
@@ -173,7 +291,14 @@ def _posts(chance):
 def _photos(chance):
     def photo(image_id, collection, height, width, spare=0):
         pixels = chance.randbytes(max(height * width * 3 + spare, 0))
-        return {"image_id": image_id, "collection": collection, "stem": f"s{image_id}", "height": height, "width": width, "pixels": pixels}
+        return {
+            "image_id": image_id,
+            "collection": collection,
+            "stem": f"s{image_id}",
+            "height": height,
+            "width": width,
+            "pixels": pixels,
+        }
 
     stripes = bytes([0, 0, 0, 255, 255, 255]) * 128 * 3
     return [
@@ -207,7 +332,9 @@ def _detections(chance):
                     "det_idx": det_idx,
                     "class_id": chance.choice([0, 0, 0, 1, 2, 7, 7, 9, 13, -1]),
                     "score": chance.choice([0.5, 0.7, 0.8, 0.9, 0.95, 0.95, 1.0]),
-                    **dict(zip(("x1", "y1", "x2", "y2"), (x, y, x + scale * chance.choice([0, 12, 12.5]), y + scale * 3.7))),
+                    **dict(
+                        zip(("x1", "y1", "x2", "y2"), (x, y, x + scale * chance.choice([0, 12, 12.5]), y + scale * 3.7))
+                    ),
                     "outline": chance.choice([outline, outline, None]),
                     "mask": chance.choice([bytes(chance.choices([0, 1, 255], k=720))] * 3 + [b"\1", None]),
                 }
@@ -223,11 +350,32 @@ def _files():
     def xml(objects, size="<size><width>200</width><height>100</height></size>"):
         return f"<annotation>{size}{objects}</annotation>\n"
 
-    car = "<object><name>car &amp; van</name><bndbox><xmin>10</xmin><ymin>5.5</ymin><xmax>250</xmax><ymax>40</ymax></bndbox></object>"
-    item = {"id": 1, "file_path": "7", "file_style_path": "모던", "스타일": "모던", "카테고리": "셔츠", "소재": "우븐", "디테일": "-1"}
-    records = [item, dict(reversed(item.items())), {**item, "디테일": None, "extra": [1]}, {}, {**item, "id": "1"}, {**item, "id": 1.0}]
+    car = (
+        "<object><name>car &amp; van</name><bndbox><xmin>10</xmin><ymin>5.5</ymin><xmax>250</xmax><ymax>40</ymax></bndbox></object>"
+    )
+    item = {
+        "id": 1,
+        "file_path": "7",
+        "file_style_path": "모던",
+        "스타일": "모던",
+        "카테고리": "셔츠",
+        "소재": "우븐",
+        "디테일": "-1",
+    }
+    records = [
+        item,
+        dict(reversed(item.items())),
+        {**item, "디테일": None, "extra": [1]},
+        {},
+        {**item, "id": "1"},
+        {**item, "id": 1.0},
+    ]
     records += [{**item, "id": 2**70}, {**item, "소재": 5}, {**item, "소재": ["우븐"]}, [item], None]
-    clothes = {"item1": {"category_name": "vest"}, "item10": {"category_name": "vest"}, "an item": {"category_name": "skirt"}}
+    clothes = {
+        "item1": {"category_name": "vest"},
+        "item10": {"category_name": "vest"},
+        "an item": {"category_name": "skirt"},
+    }
     clothes |= {"item2": {"category_name": "Vest"}, "item3": {}, "items": 4, "other": {"category_name": "vest"}}
     files = {
         "README": "no folder",
@@ -239,7 +387,8 @@ def _files():
         "catalog/flat/c.csv": "file_path 스타일\n8 모던\n",
         "catalog/flat/empty.csv": "",
         "catalog/flat/deeper/d.csv": "file_path\n9\n",
-        "catalog/female/a.jsonl": "\n".join(json.dumps(record) for record in records) + '\n\n{"id": 2} x\n{"id": 3\n \n',
+        "catalog/female/a.jsonl": "\n".join(json.dumps(record) for record in records)
+        + '\n\n{"id": 2} x\n{"id": 3\n \n',
         "catalog/male/a.jsonl": (json.dumps(item, ensure_ascii=False) + '\r\n{"소재": "우').encode()[:-1],
         "clothes/annos/1.json": json.dumps(clothes),
         "clothes/annos/2.json": json.dumps(clothes)[:-1],
@@ -260,7 +409,8 @@ def _files():
         "cars/b/labels/valid/s103.txt": "0 0.5 0.5 0.1 0.1",
         "cars/b/labels/valid/classes.txt": "car\n",
         "cars/b/labels/valid/.DS_Store": b"\0\xff",
-        "cars/a/xml/1.xml": '<?xml version="1.0"?>\n<!-- note -->' + xml(car + car + "<object/><object><bndbox><xmin>x</xmin></bndbox></object>"),
+        "cars/a/xml/1.xml": '<?xml version="1.0"?>\n<!-- note -->'
+        + xml(car + car + "<object/><object><bndbox><xmin>x</xmin></bndbox></object>"),
         "cars/a/xml/2.xml": xml(car, size="<size><width>0</width><height>9</height></size>"),
         "cars/a/xml/3.xml": xml(f"<group>{car}</group>{car}", size=""),
         "cars/a/xml/4.xml": xml(car)[:-5],
@@ -287,18 +437,39 @@ def _files():
         "users/b.tsv": "id\tuser_id\tusername\tage\timage_path\n9\t123456\tGhi\t41\t/thumbs/g.png\n12\t654321\tGhi\t5\tNone\n13\t1\tA\t\tb\n",
     }
     encoded = {path: content.encode() if isinstance(content, str) else content for path, content in files.items()}
-    return [{"path": path, "modified": at(index), "content": content} for index, (path, content) in enumerate(encoded.items())]
+    return [
+        {"path": path, "modified": at(index), "content": content}
+        for index, (path, content) in enumerate(encoded.items())
+    ]
 
 
 def _messages(chance):
     def track_list():
-        boxes = [[chance.choice([0, 100, 100, 400]), 0, 500, chance.choice([300, 309, 310, 400])] for _ in range(chance.randrange(4))]
+        boxes = [
+            [chance.choice([0, 100, 100, 400]), 0, 500, chance.choice([300, 309, 310, 400])]
+            for _ in range(chance.randrange(4))
+        ]
         return json.dumps([{"id": chance.choice([1, 1, 2, 3]), "bndbox": box, "note": {}} for box in boxes])
 
     good = '{"id": 1, "bndbox": [1, 2, 3, 4]}'
-    spoiled = [None, "", "null", good, f"[{good}", f"[{good}] x", f"[{good}, null]", f"[{good}, 5]", f"[{good}]".replace('"', "'")]
-    spoiled += [f"[{good}]".replace(*swap) for swap in [(": 1", ': "1"'), (": 1", ": 1.0"), (", 4", ""), ("4", "4, 5"), ("4", "null"), ("4", "4.5")]]
-    contents = [{"topic": "face_inquiry", "payload": payload} for payload in [track_list() for _ in range(45)] + spoiled]
+    spoiled = [
+        None,
+        "",
+        "null",
+        good,
+        f"[{good}",
+        f"[{good}] x",
+        f"[{good}, null]",
+        f"[{good}, 5]",
+        f"[{good}]".replace('"', "'"),
+    ]
+    spoiled += [
+        f"[{good}]".replace(*swap)
+        for swap in [(": 1", ': "1"'), (": 1", ": 1.0"), (", 4", ""), ("4", "4, 5"), ("4", "null"), ("4", "4.5")]
+    ]
+    contents = [
+        {"topic": "face_inquiry", "payload": payload} for payload in [track_list() for _ in range(45)] + spoiled
+    ]
     contents += [{"topic": topic, "payload": f"[{good}]"} for topic in ("ping", "Face_Inquiry")]
     contents += [
         {
@@ -313,16 +484,32 @@ def _messages(chance):
     for msg_id, content in zip(chance.sample(range(1000), len(contents)), contents):
         sent = chance.randrange(1, 12) * 25
         received = at(sent + chance.choice([0, 0, 25, 9000]))
-        rows.append({"msg_id": msg_id, "camera_id": chance.choice([1, 1, 2]), "ts": at(sent), "received": received, **content})
+        rows.append(
+            {"msg_id": msg_id, "camera_id": chance.choice([1, 1, 2]), "ts": at(sent), "received": received, **content}
+        )
     return rows + rows[::10]
 
 
 def _frames(chance):
     def face():
-        x, y, side = chance.choice([-20, 30, 90, 240, 500]), chance.choice([-5, 100, 478, 479, 700]), chance.choice([-7, 49, 50, 50, 81])
+        x, y, side = (
+            chance.choice([-20, 30, 90, 240, 500]),
+            chance.choice([-5, 100, 478, 479, 700]),
+            chance.choice([-7, 49, 50, 50, 81])
+        )
         favourite, shift = chance.choice([2, 4, 5, 7, 10, 13]), chance.choice([0, 900])
-        logits = [shift + (2.0 if index == favourite else chance.choice([0.0, -0.0, 1.0, -3.5] * 8 + [2.0])) for index in range(14)]
-        return {"x1": x, "y1": y, "x2": x + side, "y2": y + abs(side), "logits": logits, "staff_logits": [0.5, chance.choice([0.0, 0.5, 1.0])]}
+        logits = [
+            shift + (2.0 if index == favourite else chance.choice([0.0, -0.0, 1.0, -3.5] * 8 + [2.0]))
+            for index in range(14)
+        ]
+        return {
+            "x1": x,
+            "y1": y,
+            "x2": x + side,
+            "y2": y + abs(side),
+            "logits": logits,
+            "staff_logits": [0.5, chance.choice([0.0, 0.5, 1.0])],
+        }
 
     rows = []
     for frame_id in chance.sample(range(5000), 330):
@@ -334,7 +521,13 @@ def _frames(chance):
                 "ts": at(taken),
                 "received": at(taken + chance.choice([0, 0, 0, 0.01, 9000])),
                 "faces": chance.choice([[face() for _ in range(chance.randrange(5))]] * 9 + [None]),
-                **chance.choice([{}] * 12 + [{"height": h, "width": w, "pixels": chance.randbytes(n)} for h, w, n in [(1, 1, 3), (9, 14, 378), (2, 2, 5)]]),
+                **chance.choice(
+                    [{}] * 12
+                    + [
+                        {"height": h, "width": w, "pixels": chance.randbytes(n)}
+                        for h, w, n in [(1, 1, 3), (9, 14, 378), (2, 2, 5)]
+                    ]
+                ),
             }
         )
     return rows + rows[::8]
@@ -357,7 +550,14 @@ def _wine(chance):
             "ph": round(chance.gauss(3.2, 0.1), 2),
             "quality": round(alcohol / 2 + chance.gauss(0.6, 0.6)),
         }
-        odd = [{"alcohol": NAN}, {"alcohol": INFINITY}, {"ph": -INFINITY}, {"ph": None}, {"quality": None}, {"sulphates": 40.0}]
+        odd = [
+            {"alcohol": NAN},
+            {"alcohol": INFINITY},
+            {"ph": -INFINITY},
+            {"ph": None},
+            {"quality": None},
+            {"sulphates": 40.0},
+        ]
         rows.append({**row, **chance.choice(odd + [{}] * 30)})
     rows += [*rows[:8], {**rows[9], "ph": NAN}, {**rows[9], "ph": None}]
     return [{"sample_id": sample_id, **row} for sample_id, row in zip(chance.sample(range(900), len(rows)), rows)]
@@ -367,7 +567,14 @@ def _steps(chance):
     def step(run_id, epoch, phase, number, loss, labels=None):
         logits = labels and [[chance.choice([0.0, 1.0, 2.5]) + (run_id - 1) * 400 for _ in range(10)] for _ in labels]
         clock = epoch * 900 + (phase == "valid") * 700 + number * 0.1234567 - chance.choice([0] * 9 + [5000])
-        row = {"run_id": run_id, "epoch": epoch, "phase": phase, "step": number, "ts": at(clock), "batch_size": 1 + number % 3}
+        row = {
+            "run_id": run_id,
+            "epoch": epoch,
+            "phase": phase,
+            "step": number,
+            "ts": at(clock),
+            "batch_size": 1 + number % 3,
+        }
         return {**row, "loss": loss, "labels": labels, "logits": logits}
 
     curves = {
@@ -378,26 +585,44 @@ def _steps(chance):
         4: [NAN, INFINITY, None],
     }
     rows = [
-        step(run_id, 2 * index, phase, number, loss if loss is None else float(loss), chance.choices([0, 1, 1, 9, 10, -1, None], k=3))
+        step(
+            run_id,
+            2 * index,
+            phase,
+            number,
+            loss if loss is None else float(loss),
+            chance.choices([0, 1, 1, 9, 10, -1, None], k=3),
+        )
         for run_id, curve in curves.items()
         for index, loss in enumerate(curve)
         for phase, number in [("train", 0), ("valid", 0), ("valid", 2)]
     ]
-    for number, logits in enumerate([None, [None], [[0.0] * 9], [[NAN] * 10], [[None] + [0.0] * 9], [[-INFINITY] + [0.0] * 9], []]):
+    for number, logits in enumerate(
+        [None, [None], [[0.0] * 9], [[NAN] * 10], [[None] + [0.0] * 9], [[-INFINITY] + [0.0] * 9], []]
+    ):
         rows.append({**step(1, 99, "valid", number, None, [3]), "logits": logits})
     for epoch, level in enumerate([2.0, 2.0, 1.0]):
-        rows += [step(5, epoch, "train", number, NAN if number == 7 else level / (1 + number // 2000)) for number in range(4200 if epoch == 0 else 2001)]
+        rows += [
+            step(5, epoch, "train", number, NAN if number == 7 else level / (1 + number // 2000))
+            for number in range(4200 if epoch == 0 else 2001)
+        ]
     return rows + rows[:60:7]
 
 
 def _pictures(chance):
     def picture(label):
-        return bytes(min(255, int(110 + 90 * math.sin((label + 1) * (place // 128))) + chance.randrange(40)) for place in range(3072))
+        return bytes(
+            min(255, int(110 + 90 * math.sin((label + 1) * (place // 128))) + chance.randrange(40))
+            for place in range(3072)
+        )
 
     contents = [(index % 10, picture(index % 10)) for index in range(74)] + [(3, bytes([128]) * 3072)]
     contents += [(None, picture(1)), (-1, picture(1)), (10, picture(1)), (2, picture(2)[:-1]), (2, None), (2, b"")]
     ids = chance.sample(range(700), len(contents))
-    return [{"picture_id": picture_id, "filename": "same.png", "label": label, "data": data} for picture_id, (label, data) in zip(ids, contents)]
+    return [
+        {"picture_id": picture_id, "filename": "same.png", "label": label, "data": data}
+        for picture_id, (label, data) in zip(ids, contents)
+    ]
 
 
 def _embeddings(chance):

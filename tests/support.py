@@ -91,7 +91,9 @@ def assert_rows(result, expected, ignore=(), tolerance=1e-9):
 
 def written_lines(folder):
     """All lines of the text files that Spark wrote below ``folder``."""
-    return [line for file in sorted(Path(folder).rglob("part-*")) for line in file.read_bytes().decode().split("\n")[:-1]]
+    return [
+        line for file in sorted(Path(folder).rglob("part-*")) for line in file.read_bytes().decode().split("\n")[:-1]
+    ]
 
 
 def written_json(folder):
@@ -100,4 +102,6 @@ def written_json(folder):
 
 def written_rows(folder):
     """All rows of the Parquet files that Spark wrote below ``folder``, without partition columns."""
-    return [row for file in sorted(Path(folder).rglob("part-*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
+    return [
+        row for file in sorted(Path(folder).rglob("part-*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()
+    ]

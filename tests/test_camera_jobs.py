@@ -17,14 +17,20 @@ from vitrine.sources.tables import read_table, rows_to_frame
 
 def test_frame_track_asof(spark, data):
     expected = [
-        {**{name: frame[name] for name in ("frame_id", "camera_id", "msg_id", "lag_us")}, "tracks": len(frame["tracks"])}
+        {
+            **{name: frame[name] for name in ("frame_id", "camera_id", "msg_id", "lag_us")},
+            "tracks": len(frame["tracks"]),
+        }
         for frame in slow.tracked_frames(data, "ts")
     ]
     assert_rows(jobs.frame_track_asof(spark, data.dir), expected)
 
 
 def test_face_track_match(spark, data):
-    assert_rows(jobs.face_track_match(spark, data.dir), [{**key, "face_pos": vote["face_pos"]} for key, vote in slow.votes(data, "ts")])
+    assert_rows(
+        jobs.face_track_match(spark, data.dir),
+        [{**key, "face_pos": vote["face_pos"]} for key, vote in slow.votes(data, "ts")],
+    )
 
 
 def test_track_estimates(spark, data):
@@ -39,12 +45,23 @@ def test_track_majority(spark, data):
         majority = {name: slow.commonest(vote[name] for vote in votes) for name in ("gender", "age")}
         weighted = statistics.fmean(slow.damped(vote["age"], majority["age"]) for vote in votes)
         span = {"first_ts": votes[0]["ts"], "last_ts": votes[-1]["ts"]}
-        expected.append({"camera_id": camera_id, "track_id": track_id, "votes": len(votes), **majority, "weighted_age": weighted, **span})
+        expected.append(
+            {
+                "camera_id": camera_id,
+                "track_id": track_id,
+                "votes": len(votes),
+                **majority,
+                "weighted_age": weighted,
+                **span,
+            }
+        )
     assert_rows(jobs.track_majority(spark, data.dir), expected)
 
 
 def throttled(data):
-    return [{name: frame[name] for name in ("frame_id", "camera_id", "ts", "gap_us")} for frame in slow.relayed_frames(data)]
+    return [
+        {name: frame[name] for name in ("frame_id", "camera_id", "ts", "gap_us")} for frame in slow.relayed_frames(data)
+    ]
 
 
 def test_frame_throttle(spark, data):
@@ -56,7 +73,14 @@ def test_the_throttle_follows_a_burst_through_many_chunks(spark, tmp_path):
     for camera_id, rate in enumerate([91, 144, 700]):
         for index in range(6 * rate):
             delay = chance.choice([0] * 50 + [0.004, 1.5])
-            frames.append({"frame_id": len(frames), "camera_id": camera_id, "ts": at(index / rate), "received": at(index / rate + delay)})
+            frames.append(
+                {
+                    "frame_id": len(frames),
+                    "camera_id": camera_id,
+                    "ts": at(index / rate),
+                    "received": at(index / rate + delay),
+                }
+            )
     data = DataSet.create(tmp_path, {"camera_frames": frames})
     assert_rows(throttle(read_table(spark, data.dir, "camera_frames"), chunk_seconds=1), throttled(data))
 
@@ -67,6 +91,8 @@ def test_the_throttle_follows_a_burst_through_many_chunks(spark, tmp_path):
 )
 def test_ages_are_smoothed_over_a_cycle_however_long_it_pauses(spark, ages, estimates):
     rows = [(1, 1, index, 0, at(index**5), age, "F") for index, age in enumerate(ages)]
-    votes = rows_to_frame(spark, rows, "camera_id long, track_id long, frame_id long, track_pos int, ts timestamp, age int, gender string")
+    votes = rows_to_frame(
+        spark, rows, "camera_id long, track_id long, frame_id long, track_pos int, ts timestamp, age int, gender string"
+    )
     found = [row.estimated_age for row in estimate_in_cycles(votes).orderBy("frame_id").collect()]
     assert found == pytest.approx(estimates, abs=1e-4)

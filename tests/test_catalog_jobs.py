@@ -11,20 +11,27 @@ from vitrine.plans.catalog import jobs
 def test_flat_catalog_ingest(spark, data, out):
     expected = data.once(files.flat_catalog)
     assert_rows(jobs.flat_catalog_ingest(spark, data.dir, out), expected)
-    assert len([row["raw"] for row in written_rows(f"{out}/lines/outcome=quarantined")]) == sum(row["bad"] for row in expected)
+    assert len([row["raw"] for row in written_rows(f"{out}/lines/outcome=quarantined")]) == sum(
+        row["bad"] for row in expected
+    )
 
 
 def test_catalog_jsonl_ingest(spark, data, out):
     expected = files.json_catalog(data)
     assert_rows(jobs.catalog_jsonl_ingest(spark, data.dir, out), expected)
-    assert len(written_rows(f"{out}/catalog/outcome=accepted/segment=male")) == sum(row["segment"] == "male" for row in expected)
+    assert len(written_rows(f"{out}/catalog/outcome=accepted/segment=male")) == sum(
+        row["segment"] == "male" for row in expected
+    )
     assert all(row["origin"]["path"].endswith(".jsonl") for row in written_rows(f"{out}/catalog/outcome=quarantined"))
 
 
 def test_catalog_token_export(spark, data, out):
     lines = [row for row in data.once(files.flat_catalog) if None not in row.values() and row["materials"]]
     distinct = {(row["file_path"], row["style"], row["category"], " ".join(row["materials"])) for row in lines}
-    expected = [{**dict(zip(("file_path", "style", "category", "material"), row)), "tokens": " ".join(row[1:]).split(" ")} for row in distinct]
+    expected = [
+        {**dict(zip(("file_path", "style", "category", "material"), row)), "tokens": " ".join(row[1:]).split(" ")}
+        for row in distinct
+    ]
     exported = rows_of(jobs.catalog_token_export(spark, data.dir, out))
     assert_rows(exported, expected, ignore=["id"])
     assert len({row["id"] for row in exported}) == len(exported)
@@ -39,21 +46,36 @@ def test_catalog_hashed_tfidf(spark, data):
     documents = {item["item_id"]: recommender.full_tokens(item) for item in recommender.items(data)}
     vector = recommender.vectoriser([tuple(map(buckets.get, tokens)) for tokens in documents.values()])
     expected = [
-        {"item_id": item_id, "token": token, "bucket": buckets[token], "unit_weight": vector(tuple(map(buckets.get, tokens)))[buckets[token]]}
+        {
+            "item_id": item_id,
+            "token": token,
+            "bucket": buckets[token],
+            "unit_weight": vector(tuple(map(buckets.get, tokens)))[buckets[token]],
+        }
         for item_id, tokens in documents.items()
         for token in set(tokens)
     ]
     assert_rows(hashed, expected)
     assert all(0 <= bucket < 262_144 for bucket in buckets.values())
-    assert sum(count for count in Counter(buckets.values()).values() if count > 1) <= 10 + 2 * len(buckets) ** 2 / 262_144
+    assert (
+        sum(count for count in Counter(buckets.values()).values() if count > 1) <= 10 + 2 * len(buckets) ** 2 / 262_144
+    )
 
 
 def test_similar_items_approx(spark, data):
     found = rows_of(jobs.similar_items_approx(spark, data.dir))
-    exact = [{name: row[name] for name in ("item_id", "rank", "score")} for row in data.sql(check_queries()["similar_items"])]
+    exact = [
+        {name: row[name] for name in ("item_id", "rank", "score")} for row in data.sql(check_queries()["similar_items"])
+    ]
     assert_rows(found, exact, ignore=["other_id"], tolerance=1.1e-6)
 
     tokens = {item["item_id"]: recommender.full_tokens(item) for item in recommender.items(data)}
     vector = recommender.vectoriser(list(tokens.values()))
-    assert_rows(found, [{**row, "score": recommender.cosine(vector(tokens[row["item_id"]]), vector(tokens[row["other_id"]]))} for row in found])
+    assert_rows(
+        found,
+        [
+            {**row, "score": recommender.cosine(vector(tokens[row["item_id"]]), vector(tokens[row["other_id"]]))}
+            for row in found
+        ],
+    )
     assert len({(row["item_id"], row["other_id"]) for row in found if row["item_id"] != row["other_id"]}) == len(found)

@@ -28,7 +28,11 @@ def greedy(data):
             winner["suppressed"] += 1
         else:
             rivals.append({**box, "suppressed": 0})
-    return [{name: box[name] for name in ("image_id", "det_idx", "class_id", "score", "suppressed")} for boxes in kept.values() for box in boxes]
+    return [
+        {name: box[name] for name in ("image_id", "det_idx", "class_id", "score", "suppressed")}
+        for boxes in kept.values()
+        for box in boxes
+    ]
 
 
 def test_detection_overlap_suppression(spark, data):
@@ -41,6 +45,14 @@ def test_a_crowded_image_gives_the_same_result_in_several_passes(spark, tmp_path
     for det_idx in range(400):
         x, y = chance.uniform(0, 100), chance.uniform(0, 100)
         corners = {"x1": x, "y1": y, "x2": x + chance.uniform(30, 50), "y2": y + 40}
-        rows.append({"image_id": chance.choice([1] * 30 + [2, 3]), "det_idx": det_idx, "class_id": 0, "score": chance.choice([0.8, 0.9, 1.0]), **corners})
+        rows.append(
+            {
+                "image_id": chance.choice([1] * 30 + [2, 3]),
+                "det_idx": det_idx,
+                "class_id": 0,
+                "score": chance.choice([0.8, 0.9, 1.0]),
+                **corners,
+            }
+        )
     data = DataSet.create(tmp_path, {"detections": rows})
     assert_rows(suppress_overlaps(read_table(spark, data.dir, "detections"), block=block), greedy(data))

@@ -10,14 +10,19 @@ from vitrine.plans.pictures.jobs import image_batch_score
 
 def message(*fields):
     """A protocol buffer of numbered fields that are small integers or short byte strings."""
-    return b"".join(bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value for number, value in fields)
+    return b"".join(
+        bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value
+        for number, value in fields
+    )
 
 
 def negating_model():
     """The bytes of an ONNX model with the single step ``y = -x``."""
     floats = message((1, message((1, 1))))
     node = message((1, b"x"), (2, b"y"), (4, b"Neg"))
-    graph = message((1, node), (2, b"negate"), (11, message((1, b"x"), (2, floats))), (12, message((1, b"y"), (2, floats))))
+    graph = message(
+        (1, node), (2, b"negate"), (11, message((1, b"x"), (2, floats))), (12, message((1, b"y"), (2, floats)))
+    )
     return message((1, 8), (7, graph), (8, message((2, 13))))
 
 
@@ -26,6 +31,10 @@ def test_a_model_file_replaces_the_built_in_classifier(spark, handmade, tmp_path
     (tmp_path / "model.onnx").write_bytes(negating_model())
     model = OnnxModel(str(tmp_path / "model.onnx"), prepare=lambda matrix: matrix[:, :10].astype(np.float32))
     expected = {
-        row["picture_id"]: int(np.argmin(list(row["data"][:10]))) if len(row["data"] or b"") == 3072 else None for row in handmade.rows("image_batches")
+        row["picture_id"]: int(np.argmin(list(row["data"][:10]))) if len(row["data"] or b"") == 3072 else None
+        for row in handmade.rows("image_batches")
     }
-    assert {row["picture_id"]: row["predicted"] for row in rows_of(image_batch_score(spark, handmade.dir, model))} == expected
+    assert (
+        {row["picture_id"]: row["predicted"] for row in rows_of(image_batch_score(spark, handmade.dir, model))}
+        == expected
+    )

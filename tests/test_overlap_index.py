@@ -58,6 +58,11 @@ def test_every_order_of_a_tie_is_equally_likely(spark):
 
     assert {row["item_id"] for row in drawn if row["rank"] == 1} == {99}
     for rank in (2, 3):
-        assert Counter(row["item_id"] for row in drawn if row["rank"] == rank) == pytest.approx(dict.fromkeys(range(12), 500), abs=80)
+        assert Counter(row["item_id"] for row in drawn if row["rank"] == rank) == pytest.approx(
+            dict.fromkeys(range(12), 500), abs=80
+        )
     assert len({(second["item_id"], third["item_id"]) for second, third in zip(drawn[1::3], drawn[2::3])}) == 12 * 11
-    assert rows_of(search_with_random_ties(index, queries.repartition(3), ["post_id"], seed=7).orderBy("post_id", "rank")) == drawn
+    assert (
+        rows_of(search_with_random_ties(index, queries.repartition(3), ["post_id"], seed=7).orderBy("post_id", "rank"))
+        == drawn
+    )

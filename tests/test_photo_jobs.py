@@ -30,7 +30,9 @@ def test_photo_edit_batch(spark, data, out):
 
 def test_the_caller_chooses_the_edits(spark, handmade):
     result = rows_of(jobs.photo_edit_batch(spark, handmade.dir, steps=[edits.swap_channels(), np.flipud]))
-    expected = {image_id: slow.digest(picture[::-1, :, ::-1]) for image_id, picture in slow.intact_photos(handmade).items()}
+    expected = {
+        image_id: slow.digest(picture[::-1, :, ::-1]) for image_id, picture in slow.intact_photos(handmade).items()
+    }
     assert {row["image_id"]: row["digest"] for row in result if row["error"] is None} == expected
 
 
@@ -58,9 +60,15 @@ def test_photo_pair_combine(spark, data):
     expected, levels = [], {}
     for first_id, second_id in (pair for ids in collections.values() for pair in zip(ids[::2], ids[1::2])):
         (h1, w1, _), (h2, w2, _) = photos[first_id].shape, photos[second_id].shape
-        modes = {"blend": (w1, h1, (0.7, 0.3)), "vertical": (w1, h1 + h2, (h1, h2)), "horizontal": (w1 + w2, h1, (w1, w2))}
+        modes = {
+            "blend": (w1, h1, (0.7, 0.3)),
+            "vertical": (w1, h1 + h2, (h1, h2)),
+            "horizontal": (w1 + w2, h1, (w1, w2)),
+        }
         for mode, (width, height, weights) in modes.items():
-            expected.append({"first_id": first_id, "mode": mode, "second_id": second_id, "width": width, "height": height})
+            expected.append(
+                {"first_id": first_id, "mode": mode, "second_id": second_id, "width": width, "height": height}
+            )
             levels[first_id, mode] = np.average([photos[first_id].mean(), photos[second_id].mean()], weights=weights)
 
     result = rows_of(jobs.photo_pair_combine(spark, data.dir))
@@ -99,7 +107,10 @@ def best_class(picture, pattern, classes):
     y, x = np.indices(picture.shape[:2])
     quadrant = (2 * x >= picture.shape[1]) + 2 * (2 * y >= picture.shape[0])
     sums = [int(picture[quadrant == place // 3, place % 3].sum()) for place in range(12)]
-    scores = [sum((12 * sums[i] - sum(sums)) * ((k + pattern) * (i + pattern + 4) % 43 - 21) for i in range(12)) for k in range(classes)]
+    scores = [
+        sum((12 * sums[i] - sum(sums)) * ((k + pattern) * (i + pattern + 4) % 43 - 21) for i in range(12))
+        for k in range(classes)
+    ]
     return scores.index(max(scores))
 
 
@@ -107,7 +118,12 @@ def test_photo_attribute_score(spark, data):
     expected = []
     for row in (row for row in data.rows("photos") if row["collection"] == "garment"):
         picture, heads = slow.picture_of(row), {"category": (1, 21), "detail": (2, 40), "style": (3, 10)}
-        expected.append({"image_id": row["image_id"], **{name: None if picture is None else best_class(picture, *head) for name, head in heads.items()}})
+        expected.append(
+            {
+                "image_id": row["image_id"],
+                **{name: None if picture is None else best_class(picture, *head) for name, head in heads.items()},
+            }
+        )
     assert_rows(jobs.photo_attribute_score(spark, data.dir), expected)
 
 
@@ -128,6 +144,18 @@ def test_a_supplied_detector_sees_every_intact_photo(spark, data):
 def test_the_default_detector_finds_objects_on_a_backdrop(spark, tmp_path):
     picture = np.full((20, 30, 3), 240, np.uint8)
     picture[2:6, 4:9] = picture[10:18, 12:25] = (200, 30, 30)
-    photo = {"image_id": 1, "collection": "garment", "stem": "1", "height": 20, "width": 30, "pixels": picture.tobytes()}
-    found = rows_of(jobs.detector_batch_inference(spark, DataSet.create(tmp_path, {"photos": [photo]}).dir).orderBy("det_idx"))
-    assert [(row["x1"], row["y1"], row["x2"], row["y2"], sum(row["mask"])) for row in found] == [(4, 2, 9, 6, 20), (12, 10, 25, 18, 104)]
+    photo = {
+        "image_id": 1,
+        "collection": "garment",
+        "stem": "1",
+        "height": 20,
+        "width": 30,
+        "pixels": picture.tobytes(),
+    }
+    found = rows_of(
+        jobs.detector_batch_inference(spark, DataSet.create(tmp_path, {"photos": [photo]}).dir).orderBy("det_idx")
+    )
+    assert [(row["x1"], row["y1"], row["x2"], row["y2"], sum(row["mask"])) for row in found] == [
+        (4, 2, 9, 6, 20),
+        (12, 10, 25, 18, 104),
+    ]

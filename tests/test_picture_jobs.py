@@ -13,12 +13,19 @@ from vitrine.vocabulary import PICTURE_CLASSES
 
 
 def split_pictures(data):
-    usable = [row for row in data.rows("image_batches") if row["label"] in range(10) and len(row["data"] or b"") == 3072]
+    usable = [
+        row for row in data.rows("image_batches") if row["label"] in range(10) and len(row["data"] or b"") == 3072
+    ]
     test = round(Fraction(3 * len(usable), 10))
     valid = test + round(Fraction(len(usable) - test, 5))
     for split, rows in {"test": usable[:test], "valid": usable[test:valid], "train": usable[valid:]}.items():
         for index, row in enumerate(rows):
-            yield {**row, "split": split, "split_index": index, "planes": np.frombuffer(row["data"], np.uint8).reshape(3, 32, 32)}
+            yield {
+                **row,
+                "split": split,
+                "split_index": index,
+                "planes": np.frombuffer(row["data"], np.uint8).reshape(3, 32, 32),
+            }
 
 
 def test_image_split_export(spark, data, out):
@@ -41,7 +48,11 @@ def test_image_tensors(spark, data):
     result = {row["picture_id"]: row for row in rows_of(jobs.image_tensors(spark, data.dir))}
     for row in split_pictures(data):
         found = result.pop(row["picture_id"])
-        tensor = (np.dstack(row["planes"]) / 255 - [0.49139968, 0.48215827, 0.44653124]) / [0.24703233, 0.24348505, 0.26158768]
+        tensor = (np.dstack(row["planes"]) / 255 - [0.49139968, 0.48215827, 0.44653124]) / [
+            0.24703233,
+            0.24348505,
+            0.26158768,
+        ]
         np.testing.assert_allclose(found["tensor"], tensor.ravel(), rtol=1e-6)
         assert found["one_hot"] == [int(index == row["label"]) for index in range(10)]
     assert not result
@@ -61,7 +72,8 @@ def test_image_epoch_batches(spark, data):
 def test_the_seed_alone_decides_the_epoch(spark, handmade, tmp_path):
     backwards = DataSet.create(tmp_path, {"image_batches": handmade.stored("image_batches")[::-1]})
     first, again, other = (
-        rows_of(jobs.image_epoch_batches(spark, data.dir, seed=seed).orderBy("position")) for data, seed in [(handmade, 1), (backwards, 1), (handmade, 2)]
+        rows_of(jobs.image_epoch_batches(spark, data.dir, seed=seed).orderBy("position"))
+        for data, seed in [(handmade, 1), (backwards, 1), (handmade, 2)]
     )
     assert first == again
     assert [row["picture_id"] for row in first] != [row["picture_id"] for row in other]
@@ -70,7 +82,11 @@ def test_the_seed_alone_decides_the_epoch(spark, handmade, tmp_path):
 
 def test_image_classifier_train(spark, data):
     result = rows_of(jobs.image_classifier_train(spark, data.dir))
-    held_out = [{name: row[name] for name in ("picture_id", "split", "label")} for row in split_pictures(data) if row["split"] != "train"]
+    held_out = [
+        {name: row[name] for name in ("picture_id", "split", "label")}
+        for row in split_pictures(data)
+        if row["split"] != "train"
+    ]
     assert_rows(result, held_out, ignore=("predicted", "confidence"))
     assert all(row["predicted"] in range(10) and 0.1 <= row["confidence"] <= 1 for row in result)
 
@@ -78,16 +94,26 @@ def test_image_classifier_train(spark, data):
 def test_the_classifier_is_about_as_good_as_the_nearest_class_mean(spark, data_sets, out):
     data = data_sets("sf0.1")
     train, test = ([row for row in split_pictures(data) if row["split"] == split] for split in ("train", "test"))
-    means = np.array([np.mean([row["planes"] for row in train if row["label"] == label], axis=0) for label in range(10)])
+    means = np.array(
+        [np.mean([row["planes"] for row in train if row["label"] == label], axis=0) for label in range(10)]
+    )
     baseline = np.mean([((means - row["planes"]) ** 2).sum(axis=(1, 2, 3)).argmin() == row["label"] for row in test])
-    hits = [row["predicted"] == row["label"] for row in rows_of(jobs.image_classifier_train(spark, data.dir, out)) if row["split"] == "test"]
+    hits = [
+        row["predicted"] == row["label"]
+        for row in rows_of(jobs.image_classifier_train(spark, data.dir, out))
+        if row["split"] == "test"
+    ]
     assert np.mean(hits) >= baseline - 0.03
-    assert [row["correct"] for row in written_json(f"{out}/report") if (row["split"], row["class_name"]) == ("test", "all")] == [sum(hits)]
+    assert [
+        row["correct"] for row in written_json(f"{out}/report") if (row["split"], row["class_name"]) == ("test", "all")
+    ] == [sum(hits)]
 
 
 @pytest.mark.parametrize("label", [0, 7])
 def test_the_classifier_copes_with_a_single_class(spark, handmade, tmp_path, label):
-    data = DataSet.create(tmp_path, {"image_batches": [row for row in handmade.stored("image_batches") if row["label"] == label]})
+    data = DataSet.create(
+        tmp_path, {"image_batches": [row for row in handmade.stored("image_batches") if row["label"] == label]}
+    )
     assert {row["predicted"] for row in rows_of(jobs.image_classifier_train(spark, data.dir))} == {label}
 
 
@@ -99,6 +125,10 @@ def test_image_batch_score(spark, data):
         if len(row["data"] or b"") == 3072:
             sums = weights @ (2 * np.array(list(row["data"])) - 255)
             best = int(sums.argmax())
-            answer = {"predicted": best, "class_name": PICTURE_CLASSES[best], "probability": 1 / np.exp((sums - sums[best]) / 25_500).sum()}
+            answer = {
+                "predicted": best,
+                "class_name": PICTURE_CLASSES[best],
+                "probability": 1 / np.exp((sums - sums[best]) / 25_500).sum(),
+            }
         expected.append({"picture_id": row["picture_id"], **answer})
     assert_rows(jobs.image_batch_score(spark, data.dir), expected)

@@ -22,7 +22,11 @@ def test_candidate_pools(spark, data):
     catalog, expected = slow.items(data), []
     for query in slow.queries(data):
         used, members = slow.pool(query, catalog)
-        sizes = {"tiers_used": used, "pool_size": 1 + len(members), "distinct_items": len({item["item_id"] for item in members})}
+        sizes = {
+            "tiers_used": used,
+            "pool_size": 1 + len(members),
+            "distinct_items": len({item["item_id"] for item in members}),
+        }
         expected.append({"post_id": query["post_id"], "side": query["side"], **sizes})
     assert_rows(jobs.candidate_pools(spark, data.dir), expected)
 
@@ -41,7 +45,10 @@ def test_a_single_request_gets_the_answer_it_gets_in_a_batch(spark, handmade):
 
 def test_recommend_varied_ties(spark, data):
     drawn = rows_of(jobs.recommend_varied_ties(spark, data.dir))
-    fixed = [{**{name: row[name] for name in ("post_id", "side", "rank")}, "score": round(row["score"], 6)} for row in data.once(slow.recommendations)]
+    fixed = [
+        {**{name: row[name] for name in ("post_id", "side", "rank")}, "score": round(row["score"], 6)}
+        for row in data.once(slow.recommendations)
+    ]
     assert_rows(drawn, fixed, ignore=("item_id", "category"))
 
     answers = defaultdict(list)
@@ -76,7 +83,11 @@ def test_outfit_responses(spark, data, out):
     asked = {(query["post_id"], query["side"]): (query["style"], query["category"]) for query in slow.queries(data)}
 
     def entry(post_id, side, item):
-        options = [(slow.tidy_styles(item["style"]), item["category"]), asked[post_id, side], ("모던, 컨템포러리", "의류")]
+        options = [
+            (slow.tidy_styles(item["style"]), item["category"]),
+            asked[post_id, side],
+            ("모던, 컨템포러리", "의류"),
+        ]
         context, title = next(filter(all, options))
         return {"image": f"static/{side}/{item['file_id']}.png", "context": context, "title": title}
 
@@ -85,7 +96,9 @@ def test_outfit_responses(spark, data, out):
         lists = {side: [entry(post_id, side, item) for item in kept[post_id, side]] for side in ("top", "bottom")}
         lists["recommend"] = [f"static/recommend/{post_id}_{number + 1}.png" for number in range(outfits[post_id])]
         lengths = dict(zip(("tops", "bottoms", "outfits"), map(len, lists.values())))
-        expected.append({"post_id": post_id, **lengths, "response": json.dumps(lists, ensure_ascii=False, separators=(",", ":"))})
+        expected.append(
+            {"post_id": post_id, **lengths, "response": json.dumps(lists, ensure_ascii=False, separators=(",", ":"))}
+        )
     assert_rows(jobs.outfit_responses(spark, data.dir, out), expected)
     assert_rows(written_json(f"{out}/responses"), expected)
 
@@ -95,10 +108,18 @@ def test_outfit_images(spark, data):
     slots = {(crop["file_id"], crop["side"]): crop["slot"] for crop in data.once(slow.crops)}
     expected, levels = [], {}
     for files, posts in Counter((row["top_file_id"], row["bottom_file_id"]) for row in data.once(slow.outfits)).items():
-        parts = [cutouts.get((file_id, slots[file_id, side])) for file_id, side in zip(files, ("top", "bottom")) if file_id is not None]
+        parts = [
+            cutouts.get((file_id, slots[file_id, side]))
+            for file_id, side in zip(files, ("top", "bottom"))
+            if file_id is not None
+        ]
         if all(part is not None for part in parts):
             name, height = "_".join("" if file_id is None else str(file_id) for file_id in files), sum(map(len, parts))
-            expected.append(dict(outfit=name, posts=posts, stack_width=parts[-1].shape[1], stack_height=height, width=450, height=900))
+            expected.append(
+                dict(
+                    outfit=name, posts=posts, stack_width=parts[-1].shape[1], stack_height=height, width=450, height=900
+                )
+            )
             levels[name] = sum(part.mean() * len(part) for part in parts) / height
 
     rendered = rows_of(jobs.outfit_images(spark, data.dir))

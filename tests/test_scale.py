@@ -22,7 +22,10 @@ def test_only_a_small_lookup_is_broadcast(spark, monkeypatch):
 
 
 def test_spark_can_split_a_hot_key_that_joins_a_large_lookup(spark, as_on_a_cluster):
-    tiny = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    tiny = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
     with temporary_settings(spark, tiny):
         facts = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 9 > 0, 0, id) AS key", "id")
         joined = facts.join(layout.as_lookup(facts.groupBy("key").count()), "key")
@@ -36,7 +39,9 @@ def test_a_salted_join_gives_every_pair_once(spark):
     assert_rows(layout.salted_join(left, right, ["key"], "b", block=7), rows_of(left.join(right, "key")))
 
 
-@pytest.mark.parametrize("name", ["similar_items", "similar_pairs", "catalog_one_hot", "wine_outliers", "wine_rank_correlation"])
+@pytest.mark.parametrize(
+    "name", ["similar_items", "similar_pairs", "catalog_one_hot", "wine_outliers", "wine_rank_correlation"]
+)
 def test_jobs_agree_with_their_sql_without_any_broadcast(spark, handmade, as_on_a_cluster, name):
     assert_rows(all_jobs()[name](spark, handmade.dir), handmade.sql(check_queries()[name]))
 

@@ -25,7 +25,10 @@ def test_track_list_stream(spark, data, out):
 
 def test_frame_tracks_stream(spark, data):
     expected = [
-        {**{name: frame[name] for name in ("frame_id", "camera_id", "msg_id", "lag_us")}, "track_ids": [track["id"] for track in frame["tracks"]]}
+        {
+            **{name: frame[name] for name in ("frame_id", "camera_id", "msg_id", "lag_us")},
+            "track_ids": [track["id"] for track in frame["tracks"]],
+        }
         for frame in cameras.tracked_frames(data, "received")
     ]
     assert_rows(jobs.frame_tracks_stream(spark, data.dir), expected)

@@ -17,41 +17,66 @@ from vitrine.streaming.sinks import Feed
 
 def run_cut_between_copies(spark, data, folder, tables, writer_for, wanted=lambda row: True):
     """Feed the tables in order of arrival, in three batches that each part a ``wanted`` row from its copy."""
-    events = [(row.get("received") or row["ts"], "frame_id" in row, next(iter(row.values())), name, row) for name in tables for row in data.stored(name)]
+    events = [
+        (row.get("received") or row["ts"], "frame_id" in row, next(iter(row.values())), name, row)
+        for name in tables
+        for row in data.stored(name)
+    ]
     events.sort(key=lambda event: event[:3])
     copies = [at for at in range(1, len(events)) if events[at][:3] == events[at - 1][:3] and wanted(events[at][4])]
     cuts = [0, copies[len(copies) // 3], copies[2 * len(copies) // 3], len(events)]
 
     for name in tables:
         (folder / name).mkdir()
-    writer = writer_for(*(spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in tables), str(folder))
+    writer = writer_for(
+        *(spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in tables), str(folder)
+    )
     for start, end in zip(cuts, cuts[1:]):
         for name in tables:
             rows = [event[4] for event in events[start:end] if event[3] == name]
-            pq.write_table(pa.Table.from_pylist(rows, pq.read_schema(f"{data.dir}/{name}.parquet")), f"{folder}/{name}/{start}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(rows, pq.read_schema(f"{data.dir}/{name}.parquet")),
+                f"{folder}/{name}/{start}.parquet",
+            )
         replay.drain(spark, writer)
 
 
 def test_estimates_survive_cuts_between_copies(spark, handmade, tmp_path):
     tables = ["camera_frames", "broker_messages"]
-    run_cut_between_copies(spark, handmade, tmp_path, tables, tracks.track_estimates_writer, lambda row: row.get("faces") and row["camera_id"] == 1)
-    assert_rows(tracks.ESTIMATES.read(spark, str(tmp_path)).withColumnRenamed("id", "track_id"), cameras.estimates(handmade, "received"))
+    run_cut_between_copies(
+        spark,
+        handmade,
+        tmp_path,
+        tables,
+        tracks.track_estimates_writer,
+        lambda row: row.get("faces") and row["camera_id"] == 1,
+    )
+    assert_rows(
+        tracks.ESTIMATES.read(spark, str(tmp_path)).withColumnRenamed("id", "track_id"),
+        cameras.estimates(handmade, "received"),
+    )
 
 
 def test_track_lists_survive_cuts_between_copies(spark, handmade, tmp_path):
     lists = {message["msg_id"]: message["tracks"] for message in cameras.track_lists(handmade)}
-    run_cut_between_copies(spark, handmade, tmp_path, ["broker_messages"], tracks.track_list_writer, lambda row: lists.get(row["msg_id"]))
+    run_cut_between_copies(
+        spark, handmade, tmp_path, ["broker_messages"], tracks.track_list_writer, lambda row: lists.get(row["msg_id"])
+    )
     assert tracks.TRACKS.read(spark, str(tmp_path)).count() == sum(map(len, lists.values()))
 
 
 def test_the_relay_survives_cuts_between_copies(spark, handmade, tmp_path):
     run_cut_between_copies(spark, handmade, tmp_path, ["camera_frames"], video.relay_writer)
-    expected = [{"frame_id": frame["frame_id"], "gap_us": frame["gap_us"]} for frame in cameras.relayed_frames(handmade)]
+    expected = [
+        {"frame_id": frame["frame_id"], "gap_us": frame["gap_us"]} for frame in cameras.relayed_frames(handmade)
+    ]
     assert_rows(video.RELAYED_FRAMES.read(spark, str(tmp_path)).select("frame_id", "gap_us"), expected)
 
 
 def test_attributes_survive_cuts_between_copies(spark, handmade, tmp_path):
-    run_cut_between_copies(spark, handmade, tmp_path, ["broker_messages"], kiosk.attribute_writer, lambda row: None not in row.values())
+    run_cut_between_copies(
+        spark, handmade, tmp_path, ["broker_messages"], kiosk.attribute_writer, lambda row: None not in row.values()
+    )
     assert_rows(kiosk.ATTRIBUTES.read(spark, str(tmp_path)), handmade.sql(check_queries()["attribute_gather_stream"]))
 
 
@@ -90,5 +115,8 @@ def test_a_replay_that_stops_halfway_through_a_delivery_completes_it_first(spark
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(replay, "move", move_only_frames)
         jobs.frame_tracks_stream(spark, handmade.dir, out)
-    expected = [{"frame_id": frame["frame_id"], "msg_id": frame["msg_id"]} for frame in cameras.tracked_frames(handmade, "received")]
+    expected = [
+        {"frame_id": frame["frame_id"], "msg_id": frame["msg_id"]}
+        for frame in cameras.tracked_frames(handmade, "received")
+    ]
     assert_rows(jobs.frame_tracks_stream(spark, handmade.dir, out).select("frame_id", "msg_id"), expected)

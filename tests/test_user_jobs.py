@@ -29,15 +29,28 @@ def legacy_rules(form):
 
 
 def registrations(data, route, rules):
-    last_id, photos = max((user["id"] for user in data.rows("registered_users")), default=0), pictures.intact_photos(data)
-    for post in sorted((post for post in data.rows("form_posts") if post["route"] == route), key=lambda post: post["ts"]):
+    last_id, photos = (
+        max((user["id"] for user in data.rows("registered_users")), default=0), pictures.intact_photos(data)
+    )
+    for post in sorted(
+        (post for post in data.rows("form_posts") if post["route"] == route), key=lambda post: post["ts"]
+    ):
         form = post["form"] or {}
         name, broken = rules(form)
-        errors = [rule for rule, fails in {**broken, "age": not re.fullmatch("[0-9]{1,9}", form.get("age") or "")}.items() if fails]
+        errors = [
+            rule
+            for rule, fails in {**broken, "age": not re.fullmatch("[0-9]{1,9}", form.get("age") or "")}.items()
+            if fails
+        ]
         last_id += not errors
         user = [None] * 3 if errors else [last_id, int(form["age"]), post["image_id"] in photos]
         shown = None if errors and rules is legacy_rules else name
-        yield {"post_id": post["post_id"], "username": shown, "errors": errors, **dict(zip(("id", "age", "has_image"), user))}
+        yield {
+            "post_id": post["post_id"],
+            "username": shown,
+            "errors": errors,
+            **dict(zip(("id", "age", "has_image"), user)),
+        }
 
 
 def mirrored(users, columns, separator):
@@ -45,7 +58,9 @@ def mirrored(users, columns, separator):
 
 
 def tab_lines(out):
-    return sorted(line for line in written_lines(f"{out}/mirror.tsv") if line != "id\tuser_id\tusername\tage\timage_path")
+    return sorted(
+        line for line in written_lines(f"{out}/mirror.tsv") if line != "id\tuser_id\tusername\tage\timage_path"
+    )
 
 
 def test_user_registration(spark, data, out):
@@ -59,9 +74,13 @@ def test_user_registration(spark, data, out):
     assert all((row["image_path"] is not None) == bool(row["has_image"]) for row in result)
 
     thumbnails = written_rows(f"{out}/thumbnails")
-    assert sorted({row["image_path"] for row in thumbnails}) == sorted(row["image_path"] for row in accepted if row["has_image"])
+    assert sorted({row["image_path"] for row in thumbnails}) == sorted(
+        row["image_path"] for row in accepted if row["has_image"]
+    )
     assert all(max(pictures.picture_of(row).shape) <= 128 for row in thumbnails)
-    assert sorted(user["id"] for user in written_rows(f"{out}/users")) == sorted(user["id"] for user in before + accepted)
+    assert (
+        sorted(user["id"] for user in written_rows(f"{out}/users")) == sorted(user["id"] for user in before + accepted)
+    )
     assert tab_lines(out) == mirrored(result, ("id", "user_code", "username", "age", "image_path"), "\t")
 
 
@@ -69,13 +88,18 @@ def test_legacy_user_registration(spark, data, out):
     result = rows_of(jobs.legacy_user_registration(spark, data.dir, out))
     assert_rows(result, registrations(data, "signup_old", legacy_rules), ignore=["image_path"])
     for row in result:
-        assert re.fullmatch({True: "static/thumbs/.+", False: "static/thumbs/", None: "None"}[row["has_image"]], str(row["image_path"]))
+        assert re.fullmatch(
+            {True: "static/thumbs/.+", False: "static/thumbs/", None: "None"}[row["has_image"]], str(row["image_path"])
+        )
     assert sorted(written_lines(f"{out}/mirror.txt")) == mirrored(result, ("id", "username", "age", "image_path"), ", ")
 
 
 def test_a_restart_repairs_the_mirror_and_registers_nobody_twice(spark, handmade, out, tmp_path, monkeypatch):
     tables = {name: handmade.stored(name) for name in ("registered_users", "photos")}
-    earlier = DataSet.create(tmp_path / "in", {**tables, "form_posts": [post for post in handmade.stored("form_posts") if post["post_id"] % 9]})
+    earlier = DataSet.create(
+        tmp_path / "in",
+        {**tables, "form_posts": [post for post in handmade.stored("form_posts") if post["post_id"] % 9]},
+    )
 
     def stop(*_):
         raise KeyboardInterrupt
@@ -118,6 +142,17 @@ def test_user_mirror_reconcile(spark, data):
     expected = []
     for user_id in {*table, *lines}:
         found = lines[user_id]
-        states = {"table_only": not found, "mirror_only": user_id not in table, "differs": set(found) != {table.get(user_id)}, "repeated": len(found) > 1}
-        expected.append({"id": user_id, "mirror_lines": len(found), "status": next((state for state in states if states[state]), "same")})
+        states = {
+            "table_only": not found,
+            "mirror_only": user_id not in table,
+            "differs": set(found) != {table.get(user_id)},
+            "repeated": len(found) > 1,
+        }
+        expected.append(
+            {
+                "id": user_id,
+                "mirror_lines": len(found),
+                "status": next((state for state in states if states[state]), "same"),
+            }
+        )
     assert_rows(jobs.user_mirror_reconcile(spark, data.dir), expected)

@@ -42,14 +42,19 @@ def test_wine_quartiles_approx(spark, data):
             assert (values < row[name]).sum() <= (share + 0.001) * len(values) + 1
             assert (values <= row[name]).sum() >= (share - 0.001) * len(values) - 1
         reach = 1.5 * (row["q3"] - row["q1"])
-        assert row["outliers"] == ((values < round(row["q1"] - reach, 9)) | (values > round(row["q3"] + reach, 9))).sum()
+        assert (
+            row["outliers"] == ((values < round(row["q1"] - reach, 9)) | (values > round(row["q3"] + reach, 9))).sum()
+        )
 
 
 def test_wine_model_train(spark, data):
     expected = [
         {"kind": kind, "term": term, "mean": mean, "deviation": deviation, "weight": weight, "train_rows": len(train)}
         for kind, fit, train, _ in fitted(data)
-        for term, mean, deviation, weight in [*zip(fit.features, fit.mean, fit.deviation, fit.weights), ("intercept", None, None, fit.intercept)]
+        for term, mean, deviation, weight in [
+            *zip(fit.features, fit.mean, fit.deviation, fit.weights),
+            ("intercept", None, None, fit.intercept),
+        ]
     ]
     assert_rows(model_jobs.wine_model_train(spark, data.dir), expected)
 
@@ -69,7 +74,16 @@ def test_wine_holdout_evaluation(spark, data):
             predictions, truth = fit.predict(rows), slow.labels(rows)
             hits = int((predictions.round() == truth).sum())
             errors = {"mse": np.mean((predictions - truth) ** 2), "r2": slow.r_squared(rows, predictions)}
-            expected.append({"kind": kind, "grade": str(grade), "samples": len(rows), "hits": hits, "accuracy": hits / len(rows), **errors})
+            expected.append(
+                {
+                    "kind": kind,
+                    "grade": str(grade),
+                    "samples": len(rows),
+                    "hits": hits,
+                    "accuracy": hits / len(rows),
+                    **errors,
+                }
+            )
     assert_rows(model_jobs.wine_holdout_evaluation(spark, data.dir), expected)
 
 
@@ -84,27 +98,44 @@ def graded_forms(data, fits):
             "missing": "" in texts.values(),
             "leading_dot": any(text.startswith(".") for text in texts.values()),
             "not_number": None in values.values(),
-            "range": any(value is not None and (value < 0 or (value == 0 and kind == "white")) for value in values.values()),
+            "range": any(
+                value is not None and (value < 0 or (value == 0 and kind == "white")) for value in values.values()
+            ),
             "no_model": kind not in fits,
         }
         error = next((rule for rule, broken in rules.items() if broken), None)
         prediction = None if error else fits[kind].predict([values])[0]
-        yield {"post_id": post["post_id"], "kind": kind, "error": error, "prediction": prediction, "grade": None if error else round(prediction)}
+        yield {
+            "post_id": post["post_id"],
+            "kind": kind,
+            "error": error,
+            "prediction": prediction,
+            "grade": None if error else round(prediction),
+        }
 
 
 def test_wine_form_scoring(spark, data):
-    assert_rows(model_jobs.wine_form_scoring(spark, data.dir), graded_forms(data, {kind: fit for kind, fit, _, _ in fitted(data)}))
+    assert_rows(
+        model_jobs.wine_form_scoring(spark, data.dir),
+        graded_forms(data, {kind: fit for kind, fit, _, _ in fitted(data)}),
+    )
 
 
 def test_forms_are_scored_with_the_stored_model(spark, handmade, tmp_path, out):
     reds = DataSet.create(tmp_path / "in", {"wine_samples": slow.samples(handmade, "red")[:30]})
     model_jobs.wine_model_train(spark, reds.dir, out)
-    assert_rows(model_jobs.wine_form_scoring(spark, handmade.dir, out), graded_forms(handmade, {kind: fit for kind, fit, _, _ in fitted(reds)}))
+    assert_rows(
+        model_jobs.wine_form_scoring(spark, handmade.dir, out),
+        graded_forms(handmade, {kind: fit for kind, fit, _, _ in fitted(reds)}),
+    )
 
 
 def test_wine_clean_model_train(spark, data, out):
     result = rows_of(model_jobs.wine_clean_model_train(spark, data.dir, out))
-    cleaned = [{name: row[name] for name in ("sample_id", "kind", "quality")} for row in data.sql(check_queries()["wine_clean_samples"])]
+    cleaned = [
+        {name: row[name] for name in ("sample_id", "kind", "quality")}
+        for row in data.sql(check_queries()["wine_clean_samples"])
+    ]
     assert_rows(result, cleaned, ignore=("split", "prediction", "grade"))
     samples = {row["sample_id"]: row for row in data.rows("wine_samples")}
     for kind in {row["kind"] for row in result}:
@@ -112,7 +143,9 @@ def test_wine_clean_model_train(spark, data, out):
         sizes, test = Counter(row["split"] for row in rows), 3 * len(rows) // 10
         assert (sizes["test"], sizes["valid"]) == (test, (len(rows) - test) // 10)
         fit = slow.Fit([samples[row["sample_id"]] for row in rows if row["split"] == "train"], WINE_FEATURES[kind])
-        np.testing.assert_allclose([row["prediction"] for row in rows], fit.predict([samples[row["sample_id"]] for row in rows]))
+        np.testing.assert_allclose(
+            [row["prediction"] for row in rows], fit.predict([samples[row["sample_id"]] for row in rows])
+        )
         assert all(row["grade"] == round(row["prediction"]) for row in rows)
         assert {row["split"] for row in written_json(f"{out}/report") if row["kind"] == kind} == set(sizes) - {"train"}
 
@@ -125,7 +158,15 @@ def test_wine_gradient_descent(spark, data):
         for step in range(10_001):
             errors = design @ weights - truth
             if step % 1000 == 0:
-                expected.append(dict(kind=kind, step=step, mse=np.mean(errors**2), intercept=weights[0], weight_norm=math.hypot(*weights[1:])))
+                expected.append(
+                    dict(
+                        kind=kind,
+                        step=step,
+                        mse=np.mean(errors**2),
+                        intercept=weights[0],
+                        weight_norm=math.hypot(*weights[1:]),
+                    )
+                )
             weights = weights - 0.0001 * 2 * (errors @ design) / len(train)
     assert_rows(model_jobs.wine_gradient_descent(spark, data.dir), expected)
 
@@ -134,7 +175,10 @@ def test_wine_cross_validation(spark, data):
     expected = []
     for kind in WINE_FEATURES:
         folds, mean = slow.fold_scores(data, kind, 3)
-        expected += [dict(kind=kind, fold=fold, test_rows=size, r2=score, mean_r2=mean) for fold, (size, score) in enumerate(folds, 1)]
+        expected += [
+            dict(kind=kind, fold=fold, test_rows=size, r2=score, mean_r2=mean)
+            for fold, (size, score) in enumerate(folds, 1)
+        ]
     assert_rows(model_jobs.wine_cross_validation(spark, data.dir), expected)
 
 
@@ -143,7 +187,10 @@ def test_wine_grid_search(spark, data, out):
     for kind in (kind for kind in WINE_FEATURES if slow.fold_scores(data, kind, 5)[0]):
         scores = {c: slow.fold_scores(data, kind, 5, penalty=0.5 / c)[1] for c in (0.01, 0.1, 1, 10, 100, 1000)}
         best = max(scores, key=lambda c, scores=scores: round(scores[c], 6))
-        expected += [dict(kind=kind, candidate=place, c=c, mean_r2=scores[c], best=c == best) for place, c in enumerate(scores, 1)]
+        expected += [
+            dict(kind=kind, candidate=place, c=c, mean_r2=scores[c], best=c == best)
+            for place, c in enumerate(scores, 1)
+        ]
         refit = slow.Fit(slow.complete(slow.samples(data, kind), slow.COMPARED), slow.COMPARED, penalty=0.5 / best)
         saved = {row["term"]: row["weight"] for row in written_rows(f"{out}/model") if row["kind"] == kind}
         assert saved == pytest.approx({**dict(zip(slow.COMPARED, refit.weights)), "intercept": refit.intercept})
@@ -167,7 +214,10 @@ def test_the_forest_is_about_as_good_as_least_squares(spark, data_sets):
     for kind in WINE_FEATURES:
         train, test = slow.hold_out(data, kind, slow.COMPARED)
         linear = np.mean((slow.Fit(train, slow.COMPARED).predict(test) - slow.labels(test)) ** 2)
-        assert np.mean([(row["prediction"] - row["quality"]) ** 2 for row in result if row["kind"] == kind]) <= 1.1 * linear
+        assert (
+            np.mean([(row["prediction"] - row["quality"]) ** 2 for row in result if row["kind"] == kind])
+            <= 1.1 * linear
+        )
 
 
 def robust_predictions(model, rows):
@@ -192,4 +242,7 @@ def test_wild_labels_do_not_move_the_robust_fit(spark, data_sets, tmp_path):
     samples = [{**row, "quality": 1000} if row["sample_id"] in wild else row for row in slow.samples(clean, "red")]
     (model,) = rows_of(model_jobs.wine_robust_linear(spark, DataSet.create(tmp_path, {"wine_samples": samples}).dir))
     others = [row for row in train if row["sample_id"] not in wild]
-    assert np.abs(robust_predictions(model, others) - slow.labels(others)).mean() < slow.least_absolute_error(others) + 0.01
+    assert (
+        np.abs(robust_predictions(model, others) - slow.labels(others)).mean()
+        < slow.least_absolute_error(others) + 0.01
+    )

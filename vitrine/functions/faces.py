@@ -27,7 +27,9 @@ def class_gender(face_class: Column) -> Column:
 def face_box(face: Column) -> Box:
     """The padded crop that the age and gender classifier looks at."""
     x1, y1, x2, y2 = Box.of(face)
-    return Box(x1 - FACE_PADDING, y1 - FACE_PADDING, x2 + FACE_PADDING, y2 + FACE_PADDING).clipped(CANVAS_WIDTH, CANVAS_HEIGHT)
+    return Box(x1 - FACE_PADDING, y1 - FACE_PADDING, x2 + FACE_PADDING, y2 + FACE_PADDING).clipped(
+        CANVAS_WIDTH, CANVAS_HEIGHT
+    )
 
 
 def body_box(face: Column) -> Box:

@@ -18,7 +18,12 @@ def _vectors(samples: DataFrame) -> DataFrame:
 
 
 def fit_classifier(
-    train: DataFrame, valid: DataFrame, classes: int, path: str, penalties: Sequence[float] = (1.0, 0.1), max_iterations: int = 20
+    train: DataFrame,
+    valid: DataFrame,
+    classes: int,
+    path: str,
+    penalties: Sequence[float] = (1.0, 0.1),
+    max_iterations: int = 20
 ) -> None:
     """Fit one model of ``label`` on ``features`` per penalty, and save the one with the best validation accuracy.
 
@@ -27,7 +32,9 @@ def fit_classifier(
     train = train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
 
     def candidate(penalty: float) -> tuple[int, LogisticRegressionModel]:
-        model = LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_iterations, tol=1e-4).fit(_vectors(train))
+        model = LogisticRegression(
+            family="multinomial", regParam=penalty, maxIter=max_iterations, tol=1e-4
+        ).fit(_vectors(train))
         return model.transform(_vectors(valid)).where("prediction = label").count(), model
 
     candidates = run_together(train.sparkSession, *(partial(candidate, penalty) for penalty in penalties))
@@ -38,5 +45,7 @@ def predict_classes(samples: DataFrame, path: str) -> DataFrame:
     """Replace ``features`` by the ``predicted`` class and its ``confidence`` under the model saved at ``path``."""
     kept = [name for name in samples.columns if name != "features"]
     return LogisticRegressionModel.load(path).transform(_vectors(samples)).select(
-        *kept, F.col("prediction").cast("int").alias("predicted"), F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+        *kept,
+        F.col("prediction").cast("int").alias("predicted"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     )

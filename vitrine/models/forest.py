@@ -16,7 +16,13 @@ def _assembled(samples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_forest(
-    samples: DataFrame, features: Sequence[str], label: str, path: str, trees: int = 100, depth: int = 5, seed: int = DEFAULT_SEED
+    samples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    path: str,
+    trees: int = 100,
+    depth: int = 5,
+    seed: int = DEFAULT_SEED
 ) -> None:
     """Fit a forest to complete samples and save it at ``path``."""
     regressor = RandomForestRegressor(

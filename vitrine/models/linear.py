@@ -33,7 +33,8 @@ _RANK_TOLERANCE = 1e-11
 def complete_samples(df: DataFrame, features: Features, label: str) -> DataFrame:
     """The rows that have their label and all the features of their ``kind``."""
     cases = " ".join(
-        f"WHEN '{kind}' THEN {' AND '.join(f'{name} IS NOT NULL' for name in (*names, label))}" for kind, names in features.items()
+        f"WHEN '{kind}' THEN {' AND '.join(f'{name} IS NOT NULL' for name in (*names, label))}"
+        for kind, names in features.items()
     )
     used = {name for names in features.values() for name in names}
     return without_missing(df, sorted(used)).where(f"CASE kind {cases} END")
@@ -122,19 +123,30 @@ class LinearModel:
 def feature_columns(features: Features) -> list[str]:
     """SQL for ``x0``, ``x1``, ...: each row's own features by position, and 0 where its kind has fewer."""
     width = max(map(len, features.values()))
-    cases = [" ".join(f"WHEN '{kind}' THEN {names[at]}" for kind, names in features.items() if at < len(names)) for at in range(width)]
+    cases = [
+        " ".join(f"WHEN '{kind}' THEN {names[at]}" for kind, names in features.items() if at < len(names))
+        for at in range(width)
+    ]
     return [f"double(CASE kind {case} ELSE 0 END) AS x{at}" for at, case in enumerate(cases)]
 
 
-def collect_moments(samples: DataFrame, features: Features, label: str, also_by: Sequence[str] = ()) -> dict[Any, Moments]:
+def collect_moments(
+    samples: DataFrame, features: Features, label: str, also_by: Sequence[str] = ()
+) -> dict[Any, Moments]:
     """The moments of complete samples per ``kind``, or per tuple of it and ``also_by``, which must take few values."""
     inputs = samples.selectExpr("kind", *also_by, *feature_columns(features), f"double({label}) AS y")
     names = inputs.columns[1 + len(also_by) :]
-    products = ", ".join(f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(names, 2))
+    # Sums and variances keep less state than means and covariances, which leaves the aggregate in generated code.
+    products = ", ".join(
+        f"var_pop({a})" if a == b else f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(names, 2)
+    )
     summaries = inputs.groupBy("kind", *also_by).agg(
         F.expr("count(*) AS n"),
         F.expr(f"array({products}) AS covariances"),
-        *(F.expr(f"array({', '.join(f'{measure}({name})' for name in names)}) AS {measure}") for measure in ("avg", "min", "max")),
+        *(
+            F.expr(f"array({', '.join(f'{measure}({name})' for name in names)}) AS {measure}")
+            for measure in ("sum", "min", "max")
+        ),
     )
     moments = {}
     for row in summaries.collect():
@@ -142,16 +154,20 @@ def collect_moments(samples: DataFrame, features: Features, label: str, also_by:
         upper[np.triu_indices(len(names))] = row.covariances
         own = [*range(len(features[row.kind])), -1]
         scatter = ((upper + np.triu(upper, 1).T) * row.n)[np.ix_(own, own)]
-        mean, lowest, highest = (np.array(row[measure])[own] for measure in ("avg", "min", "max"))
+        total, lowest, highest = (np.array(row[measure])[own] for measure in ("sum", "min", "max"))
         key = tuple(row[: 1 + len(also_by)]) if also_by else row.kind
-        moments[key] = Moments(tuple(features[row.kind]), row.n, mean.clip(lowest, highest), scatter, lowest, highest)
+        moments[key] = Moments(
+            tuple(features[row.kind]), row.n, (total / row.n).clip(lowest, highest), scatter, lowest, highest
+        )
     return moments
 
 
 def least_squares(moments: Moments, penalty: float = 0.0) -> LinearModel:
     """Minimise the summed squared errors plus ``penalty`` times the squared weights; of equal fits, the shortest."""
     gram, target = moments.standardised()
-    weights = np.linalg.pinv(gram + np.eye(len(gram)) * penalty / moments.rows, _RANK_TOLERANCE, hermitian=True) @ target
+    weights = (
+        np.linalg.pinv(gram + np.eye(len(gram)) * penalty / moments.rows, _RANK_TOLERANCE, hermitian=True) @ target
+    )
     return moments.model(weights, moments.mean[-1])
 
 
@@ -186,7 +202,9 @@ def pooled(parts: Sequence[Moments]) -> Moments:
 
 def cross_validate(folds: Sequence[Moments], penalty: float = 0.0) -> tuple[list[float | None], float | None]:
     """Each fold's R squared under a fit to the other folds, and the mean of those that are defined."""
-    scores = [least_squares(pooled([*folds[:at], *folds[at + 1 :]]), penalty).r_squared(fold) for at, fold in enumerate(folds)]
+    scores = [
+        least_squares(pooled([*folds[:at], *folds[at + 1 :]]), penalty).r_squared(fold) for at, fold in enumerate(folds)
+    ]
     defined = [score for score in scores if score is not None]
     return scores, sum(defined) / len(defined) if defined else None
 
@@ -202,7 +220,9 @@ def prediction(models: Mapping[str, LinearModel]) -> Column:
 
     def formula(model: LinearModel) -> str:
         terms = zip(model.features, model.mean.tolist(), model.slopes.tolist(), strict=True)
-        return " + ".join([f"{model.intercept!r}D", *(f"({name} - {mean!r}D) * {slope!r}D" for name, mean, slope in terms)])
+        return " + ".join(
+            [f"{model.intercept!r}D", *(f"({name} - {mean!r}D) * {slope!r}D" for name, mean, slope in terms)]
+        )
 
     cases = " ".join(f"WHEN '{kind}' THEN {formula(model)}" for kind, model in models.items())
     return F.expr(f"CASE kind {cases} END" if models else "double(NULL)")
@@ -224,5 +244,7 @@ def load_models(spark: SparkSession, path: str) -> dict[str, LinearModel]:
     for constant in (row for row in rows if row.term == INTERCEPT):
         terms = [row for row in rows if row.kind == constant.kind and row.term != INTERCEPT]
         mean, deviation, weights = (np.array([row[name] for row in terms]) for name in ("mean", "deviation", "weight"))
-        models[constant.kind] = LinearModel(tuple(row.term for row in terms), mean, deviation, weights, constant.weight, constant.train_rows)
+        models[constant.kind] = LinearModel(
+            tuple(row.term for row in terms), mean, deviation, weights, constant.weight, constant.train_rows
+        )
     return models

@@ -19,11 +19,15 @@ _SMOOTHING = 0.01
 def _per_kind(vectors: Mapping[str, np.ndarray], width: int) -> str:
     """SQL for the row's own vector. Spark keeps a literal map out of the generated code, so passes share that code."""
     padded = {kind: np.pad(vector, (0, width - len(vector))).tolist() for kind, vector in vectors.items()}
-    entries = ", ".join(f"'{kind}', array({', '.join(f'{value!r}D' for value in values)})" for kind, values in padded.items())
+    entries = ", ".join(
+        f"'{kind}', array({', '.join(f'{value!r}D' for value in values)})" for kind, values in padded.items()
+    )
     return f"map({entries})[kind]"
 
 
-def fit_least_absolute(samples: DataFrame, features: Features, label: str, tolerance: float = 1e-4, max_passes: int = 100) -> dict[str, LinearModel]:
+def fit_least_absolute(
+    samples: DataFrame, features: Features, label: str, tolerance: float = 1e-4, max_passes: int = 100
+) -> dict[str, LinearModel]:
     """Per kind, the linear model of least absolute error, which outlying labels cannot pull far.
 
     Each pass over the complete ``samples`` is one aggregation for all kinds. Passes end when none lowers any
@@ -36,12 +40,21 @@ def fit_least_absolute(samples: DataFrame, features: Features, label: str, toler
     means = _per_kind({kind: model.mean for kind, model in models.items()}, width)
     scales = _per_kind({kind: model.deviation for kind, model in models.items()}, width)
     design = samples.selectExpr("kind", *feature_columns(features), f"double({label}) AS y").selectExpr(
-        "kind", "1D AS z0", *(f"coalesce(try_divide(x{at} - {means}[{at}], {scales}[{at}]), 0D) AS z{at + 1}" for at in range(width - 1)), "y"
+        "kind",
+        "1D AS z0",
+        *(f"coalesce(try_divide(x{at} - {means}[{at}], {scales}[{at}]), 0D) AS z{at + 1}" for at in range(width - 1)),
+        "y"
     )
     fitted = " + ".join(f"z{at} * state[{at}]" for at in range(width))
-    products = ", ".join(f"sum({a} * {b} / greatest(error, state[{width}]))" for a, b in combinations_with_replacement(design.columns[1:], 2))
+    products = ", ".join(
+        f"sum({a} * {b} / greatest(error, state[{width}]))"
+        for a, b in combinations_with_replacement(design.columns[1:], 2)
+    )
 
-    current = {kind: np.pad([model.intercept, *model.weights], (0, width - 1 - len(model.weights))) for kind, model in models.items()}
+    current = {
+        kind: np.pad([model.intercept, *model.weights], (0, width - 1 - len(model.weights)))
+        for kind, model in models.items()
+    }
     best, errors, floors = dict(current), dict.fromkeys(models, np.inf), dict.fromkeys(models, _SMOOTHING)
     for _ in range(max_passes):
         state = _per_kind({kind: np.append(current[kind], floors[kind]) for kind in models}, width + 1)
@@ -64,5 +77,6 @@ def fit_least_absolute(samples: DataFrame, features: Features, label: str, toler
         if not improving:
             break
     return {
-        kind: replace(model, intercept=float(best[kind][0]), weights=best[kind][1 : 1 + len(model.weights)]) for kind, model in models.items()
+        kind: replace(model, intercept=float(best[kind][0]), weights=best[kind][1 : 1 + len(model.weights)])
+        for kind, model in models.items()
     }

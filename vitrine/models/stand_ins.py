@@ -33,7 +33,11 @@ def quadrant_classifier(pattern: int, classes: int) -> PictureClassifier:
 
 def attribute_classifiers() -> dict[str, PictureClassifier]:
     """One classifier each for a garment's category, detail and style."""
-    return {"category": quadrant_classifier(1, 21), "detail": quadrant_classifier(2, 40), "style": quadrant_classifier(3, 10)}
+    return {
+        "category": quadrant_classifier(1, 21),
+        "detail": quadrant_classifier(2, 40),
+        "style": quadrant_classifier(3, 10),
+    }
 
 
 def backdrop_detector(min_contrast: int = 32) -> Detector:

@@ -38,7 +38,14 @@ def measure_regions(parsed: DataFrame, min_aspect: float = 0.45, min_area: float
     return (
         garment_slots(parsed)
         .where("labelled AND outlined")
-        .selectExpr("file_id", "slot", "image_height", "image_width", "points", *(f"try_cast({name} AS int) AS {name}" for name in "xywh"))
+        .selectExpr(
+            "file_id",
+            "slot",
+            "image_height",
+            "image_width",
+            "points",
+            *(f"try_cast({name} AS int) AS {name}" for name in "xywh"),
+        )
         .withColumn("area", once(polygon_area(F.col("points"))))
         .selectExpr("file_id", "slot", "x", "y", "w", "h", "points", "area", f"{verdict} AS verdict")
     )
@@ -59,7 +66,12 @@ def audit_polygons(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
         .agg(F.expr("bool_or(labelled AND outlined) AS has_polygon"))
     )
     # Counting per file first leaves the join without hot keys, however many items share a picture.
-    items = catalog.select("item_id", "segment", "file_id").distinct().groupBy("segment", "file_id").agg(F.count("*").alias("n"))
+    items = (
+        catalog.select("item_id", "segment", "file_id")
+        .distinct()
+        .groupBy("segment", "file_id")
+        .agg(F.count("*").alias("n"))
+    )
     return (
         items.join(files, "file_id", "left")
         .groupBy("segment")
@@ -112,7 +124,11 @@ def merge_detections(parsed: DataFrame, detections: DataFrame, min_score: float
             )
         )
         .groupBy("file_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, revision)) FILTER (WHERE slot IS NOT NULL)) AS revisions"))
+        .agg(
+            F.expr(
+                "map_from_entries(collect_list(struct(slot, revision)) FILTER (WHERE slot IS NOT NULL)) AS revisions"
+            )
+        )
     )
     document = F.col("document")
     revised = F.when(F.expr("readable AND revisions IS NOT NULL"), revise_document(document, F.col("revisions")))

@@ -42,7 +42,12 @@ def jitter_photos(photos: DataFrame, limits: Jitter = Jitter(), seed: int = DEFA
     def transform(height: int, width: int, data: bytes, draws: list[float]) -> Iterator[tuple[Any, ...]]:
         yield pixels.to_stored(pixels.warp(pixels.to_array(height, width, data), *draws))
 
-    return map_rows(drawn.withColumn("draws", F.array(*DRAWS)), transform, [*PICTURE, "draws"], "height int, width int, pixels binary")
+    return map_rows(
+        drawn.withColumn("draws", F.array(*DRAWS)),
+        transform,
+        [*PICTURE, "draws"],
+        "height int, width int, pixels binary",
+    )
 
 
 def move_boxes(boxes: DataFrame, min_visible: float = 0.4) -> DataFrame:
@@ -52,7 +57,11 @@ def move_boxes(boxes: DataFrame, min_visible: float = 0.4) -> DataFrame:
     share is at least ``min_visible``, and null otherwise.
     """
     turned = boxes.selectExpr(
-        "*", "scale * cos(radians(angle)) AS _cos", "scale * sin(radians(angle)) AS _sin", "(cx - 0.5D) * width AS _dx", "(cy - 0.5D) * height AS _dy"
+        "*",
+        "scale * cos(radians(angle)) AS _cos",
+        "scale * sin(radians(angle)) AS _sin",
+        "(cx - 0.5D) * width AS _dx",
+        "(cy - 0.5D) * height AS _dy"
     )
     moved = Box.from_centre(
         F.expr("width * (0.5D + shift_x) + _cos * _dx - _sin * _dy"),

@@ -34,7 +34,9 @@ def profile_columns(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame
     def cell(name: str) -> Column:
         value = F.nanvl(name, F.lit(None)) if types[name] in ("float", "double") else F.col(name)
         placeholder = value.isin(*PLACEHOLDERS) if types[name] == "string" else F.lit(False)
-        return F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value"), placeholder.alias("blank"))
+        return F.struct(
+            F.lit(name).alias("column_name"), value.cast("string").alias("value"), placeholder.alias("blank")
+        )
 
     return (
         df.groupBy(*df.columns)

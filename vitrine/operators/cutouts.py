@@ -42,7 +42,9 @@ def cut_out_regions(regions: DataFrame, photos: DataFrame) -> DataFrame:
     # Pixels compress so well that file sizes would tempt Spark into broadcasting them.
     joined = widen(regions, "file_id").join(widen(_pictures(photos, "file_id"), "file_id").hint("merge"), "file_id")
     placed = _with_window(joined, box).drop("x", "y", "w", "h")
-    return map_rows(placed, cut, [*PICTURE, "window", "points"], "height int, width int, pixels binary, garment_pixels bigint")
+    return map_rows(
+        placed, cut, [*PICTURE, "window", "points"], "height int, width int, pixels binary, garment_pixels bigint"
+    )
 
 
 def cut_out_detections(detections: DataFrame, photos: DataFrame, min_score: float = 0.9, pale: int = 200) -> DataFrame:
@@ -66,4 +68,6 @@ def cut_out_detections(detections: DataFrame, photos: DataFrame, min_score: floa
     joined = salted_join(_pictures(photos, "image_id"), materialize(confident), ["image_id"], "det_idx")
     placed = _with_window(joined, Box.of().truncated()).drop(*Box._fields)
     fitting = placed.where("octet_length(mask) = bigint(height) * width")
-    return map_rows(fitting, cut, [*PICTURE, "window", "mask"], "height int, width int, pixels binary, transparent bigint")
+    return map_rows(
+        fitting, cut, [*PICTURE, "window", "mask"], "height int, width int, pixels binary, transparent bigint"
+    )

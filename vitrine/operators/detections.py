@@ -30,10 +30,14 @@ def first_detections(detections: DataFrame) -> DataFrame:
             F.expr("int(count(*)) AS found"),
         )
     )
-    return firsts.select("image_id", "det_idx", name_of(F.col("class_id"), list(GARMENT_CLASSES)).alias("class_name"), "score", "found")
+    return firsts.select(
+        "image_id", "det_idx", name_of(F.col("class_id"), list(GARMENT_CLASSES)).alias("class_name"), "score", "found"
+    )
 
 
-def pick_centred(detections: DataFrame, min_score: float = 0.5, centre_x: int = 960, min_bottom_y: int = 600) -> DataFrame:
+def pick_centred(
+    detections: DataFrame, min_score: float = 0.5, centre_x: int = 960, min_bottom_y: int = 600
+) -> DataFrame:
     """Per image, the top and the bottom nearest the picture's vertical centre line, with their centres.
 
     Everything but legwear counts as a top. A bottom must have its centre below ``min_bottom_y``.
@@ -42,7 +46,13 @@ def pick_centred(detections: DataFrame, min_score: float = 0.5, centre_x: int =
     cx, cy = Box.of().truncated().centre
     return (
         detections.where(F.col("score") > min_score)
-        .select("image_id", "det_idx", name_of(F.col("class_id"), slots).alias("slot"), cx.cast("int").alias("cx"), cy.cast("int").alias("cy"))
+        .select(
+            "image_id",
+            "det_idx",
+            name_of(F.col("class_id"), slots).alias("slot"),
+            cx.cast("int").alias("cx"),
+            cy.cast("int").alias("cy"),
+        )
         .where(f"slot = 'top' OR (slot = 'bottom' AND cy > {min_bottom_y})")
         .groupBy("image_id", "slot")
         .agg(F.expr(f"min(struct(abs(cx - {centre_x}) AS distance, det_idx, cx, cy)) AS pick"))
@@ -73,7 +83,9 @@ def _settle(boxes: Column, limit: float) -> Column:
     return F.aggregate(boxes, nothing, visit)
 
 
-def suppress_overlaps(detections: DataFrame, min_score: float = 0.7, max_overlap: float = 0.3, block: int = 1000) -> DataFrame:
+def suppress_overlaps(
+    detections: DataFrame, min_score: float = 0.7, max_overlap: float = 0.3, block: int = 1000
+) -> DataFrame:
     """Greedy non-maximum suppression per image and class; ``suppressed`` counts what each kept box removed.
 
     Each pass settles the best ``block`` boxes of every group in one row, which for ordinary pictures is all of
@@ -91,7 +103,9 @@ def suppress_overlaps(detections: DataFrame, min_score: float = 0.7, max_overlap
         settled, measured = materialize_measured(
             heads.groupBy(*_GROUP)
             .agg(F.sort_array(F.collect_list("box")).alias("boxes"))
-            .select(*_GROUP, _settle(F.col("boxes"), max_overlap).alias("state"), F.get("boxes", block - 1).alias("last")),
+            .select(
+                *_GROUP, _settle(F.col("boxes"), max_overlap).alias("state"), F.get("boxes", block - 1).alias("last")
+            ),
             crowded=F.count("last"),
         )
         kept = settled.selectExpr(
@@ -106,13 +120,25 @@ def suppress_overlaps(detections: DataFrame, min_score: float = 0.7, max_overlap
             break
         cuts = as_lookup(settled.where("last IS NOT NULL").select(*_GROUP, "last"))
         tails = widen(waiting.join(cuts, _GROUP).where("box > last").drop("last"), *_GROUP, "box")
-        keepers = as_lookup(kept.where("last IS NOT NULL").selectExpr("image_id AS keeper_image", "class_id AS keeper_class", "keeper"))
-        covered = F.expr("image_id = keeper_image AND class_id = keeper_class") & _overlaps(F.col("keeper"), F.col("box"), max_overlap)
-        checked = materialize(tails.join(keepers, covered, "left").groupBy(*_GROUP, "box").agg(F.min("keeper").alias("keeper")))
+        keepers = as_lookup(
+            kept.where("last IS NOT NULL").selectExpr("image_id AS keeper_image", "class_id AS keeper_class", "keeper")
+        )
+        covered = F.expr("image_id = keeper_image AND class_id = keeper_class") & _overlaps(
+            F.col("keeper"), F.col("box"), max_overlap
+        )
+        checked = materialize(
+            tails.join(keepers, covered, "left").groupBy(*_GROUP, "box").agg(F.min("keeper").alias("keeper"))
+        )
         credits.append(checked.where("keeper IS NOT NULL").selectExpr(*_GROUP, "keeper", "1 AS suppressed"))
         waiting = checked.where("keeper IS NULL").drop("keeper")
 
     totals = credits[0]
     if len(credits) > 1:
-        totals = reduce(DataFrame.unionByName, credits).groupBy(*_GROUP, "keeper").agg(F.sum("suppressed").alias("suppressed"))
-    return totals.selectExpr("image_id", "keeper.det_idx", "class_id", "-keeper.weakness AS score", "int(suppressed) AS suppressed")
+        totals = (
+            reduce(DataFrame.unionByName, credits)
+            .groupBy(*_GROUP, "keeper")
+            .agg(F.sum("suppressed").alias("suppressed"))
+        )
+    return totals.selectExpr(
+        "image_id", "keeper.det_idx", "class_id", "-keeper.weakness AS score", "int(suppressed) AS suppressed"
+    )

@@ -12,7 +12,9 @@ from vitrine.operators.layout import as_lookup, once
 def unit_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
     """The labelled vectors of finite values and the right size as ``unit``, of length 1; a zero vector stays zero."""
     vector = F.col("embedding")
-    sized = embeddings.where(f"label IS NOT NULL AND size(embedding) = {dimensions}").withColumn("length", once(F.sqrt(dot(vector, vector))))
+    sized = embeddings.where(f"label IS NOT NULL AND size(embedding) = {dimensions}").withColumn(
+        "length", once(F.sqrt(dot(vector, vector)))
+    )
     return sized.where("length < double('inf')").selectExpr(
         "vec_id", "label", "transform(embedding, value -> coalesce(try_divide(double(value), length), 0D)) AS unit"
     )
@@ -29,7 +31,10 @@ def mean_cosines(embeddings: DataFrame, dimensions: int = 64) -> DataFrame:
         .groupBy("label", "dimension")
         .agg(F.sum("value").alias("total"), F.count("*").alias("members"))
         .groupBy("label")
-        .agg(F.expr("sort_array(collect_list(struct(dimension, total))).total AS total"), F.expr("max(members) - 1 AS others"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(dimension, total))).total AS total"),
+            F.expr("max(members) - 1 AS others"),
+        )
     )
     unit = F.col("unit")
     mean = F.try_divide(dot(unit, F.col("total")) - dot(unit, unit), "others")

@@ -74,7 +74,9 @@ def clean_signups(posts: DataFrame) -> DataFrame:
     return signups.select("post_id", name.alias("name"), clean_age(F.col("form.age")).alias("age")).distinct()
 
 
-def validate_measurements(posts: DataFrame, features: Mapping[str, Sequence[str]], modelled: Collection[str]) -> DataFrame:
+def validate_measurements(
+    posts: DataFrame, features: Mapping[str, Sequence[str]], modelled: Collection[str]
+) -> DataFrame:
     """The wine form's posts with their ``kind``, their measurements as numbers and the first rule they break."""
     fields = list(dict.fromkeys(name for names in features.values() for name in names))
     kind, needed = F.col("kind"), F.col("needed")
@@ -89,7 +91,9 @@ def validate_measurements(posts: DataFrame, features: Mapping[str, Sequence[str]
     return (
         posted_forms(posts, "wine", "form.wine", *(f"form.{name}" for name in fields))
         .withColumnRenamed("wine", "kind")
-        .withColumn("needed", F.coalesce(*(F.when(kind == group, F.array(*names)) for group, names in features.items())))
+        .withColumn(
+            "needed", F.coalesce(*(F.when(kind == group, F.array(*names)) for group, names in features.items()))
+        )
         .withColumn("numbers", once(F.transform(needed, lambda text: parse_number(F.trim(text)))))
         .select("post_id", "kind", error.alias("error"), *(parse_number(F.trim(name)).alias(name) for name in fields))
     )
@@ -99,4 +103,8 @@ def share_log_entries(posts: DataFrame, zone: str = KIOSK_ZONE) -> DataFrame:
     """For each share that names a recipient, the local ``day`` and the ``line`` to log."""
     shares = posted_forms(posts, "share", "ts", "form.email").where("email != ''")
     stamp = format_time(F.col("ts"), "yyyy-MM-dd HH:mm:ss.SSSSSS", zone)
-    return shares.select("post_id", wall_clock(F.col("ts"), zone).cast("date").alias("day"), F.concat(stamp, F.lit(" : "), "email").alias("line"))
+    return shares.select(
+        "post_id",
+        wall_clock(F.col("ts"), zone).cast("date").alias("day"),
+        F.concat(stamp, F.lit(" : "), "email").alias("line"),
+    )

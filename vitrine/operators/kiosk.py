@@ -10,13 +10,15 @@ from vitrine.operators.layout import as_lookup, once
 from vitrine.sources.annotations import SLOT_KEYS
 from vitrine.sources.messages import REPLY_TOPICS
 
-ANALYSIS_FIELDS = ("category", "coordinate", *REPLY_TOPICS)
-
 
 def decode_uploads(posts: DataFrame) -> DataFrame:
     """Turn the base64 ``image`` into ``content`` with a ``status``: png, jpeg, not_image, invalid or missing."""
     text, content = F.col("text"), F.col("content")
-    status = F.when(text.isNull(), "missing").when(content.isNull(), "invalid").otherwise(F.coalesce(image_format(content), F.lit("not_image")))
+    status = (
+        F.when(text.isNull(), "missing")
+        .when(content.isNull(), "invalid")
+        .otherwise(F.coalesce(image_format(content), F.lit("not_image")))
+    )
     return (
         posts.withColumn("text", F.nullif(without_line_breaks(F.col("image")), F.lit("")))
         .withColumn("content", once(decode_base64(text)))
@@ -58,4 +60,6 @@ def analyse_photos(posts: DataFrame, picks: DataFrame, gathered: DataFrame) -> D
     blanks = ", ".join(f"'' AS {topic}" for topic in REPLY_TOPICS)
     empty = f"struct(int(NULL) AS det_idx, '' AS category, '(0,0)' AS coordinate, {blanks})"
     per_image = as_lookup(described.groupBy("image_id").agg(picked("top"), picked("bottom")))
-    return posts.join(per_image, "image_id", "left").selectExpr("post_id", f"coalesce(top, {empty}) AS top", f"coalesce(bottom, {empty}) AS bottom")
+    return posts.join(per_image, "image_id", "left").selectExpr(
+        "post_id", f"coalesce(top, {empty}) AS top", f"coalesce(bottom, {empty}) AS bottom"
+    )

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from vitrine.workspace import file_size, materialize_measured
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 _LEAST_BYTES_PER_TASK = 64 * 1024
 _MOST_BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -63,7 +63,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id
 
     The right rows of a key are dealt into blocks of about ``block`` rows, and each left row visits every block.
     """
-    crowded = as_lookup(right.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {block})) AS _blocks")).where("_blocks > 1"))
+    crowded = as_lookup(
+        right.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {block})) AS _blocks")).where("_blocks > 1")
+    )
     blocks = F.coalesce("_blocks", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

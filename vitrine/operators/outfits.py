@@ -20,7 +20,9 @@ DEFAULT_TITLE = "의류"
 def crop_regions(recommendations: DataFrame, annotations: DataFrame) -> DataFrame:
     """The region to crop per recommended file and side. A top beats outer wear, and a one-piece beats a bottom."""
     regions = usable_regions(annotations, recommendations)
-    return materialize(top_per_group(regions, ["file_id", "side"], [F.expr("slot IN ('outer', 'bottom')")], 1).drop("rank"))
+    return materialize(
+        top_per_group(regions, ["file_id", "side"], [F.expr("slot IN ('outer', 'bottom')")], 1).drop("rank")
+    )
 
 
 def reconcile_crops(recommendations: DataFrame, regions: DataFrame) -> DataFrame:

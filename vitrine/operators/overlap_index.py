@@ -51,7 +51,9 @@ def possible_overlaps(documents: DataFrame, others: DataFrame, any_long: bool) -
             mask -> filter(live, (token, at) -> mask > 0 AND getbit(mask, at) = 1))) AS shared""",
     )
     if any_long:
-        long_ones = documents.where(f"size(live) > {SHORT_DESCRIPTION}").withColumn("_list", fingerprint("scope", "live"))
+        long_ones = documents.where(f"size(live) > {SHORT_DESCRIPTION}").withColumn(
+            "_list", fingerprint("scope", "live")
+        )
         theirs = others.select("scope", "live").distinct().withColumn("_other", fingerprint("live"))
         met = salted_join(
             long_ones.selectExpr("scope", "_list", "explode(live) AS token").distinct(),
@@ -78,7 +80,9 @@ class OverlapIndex:
             other can win a tie that goes by id.
     """
 
-    def __init__(self, queries: DataFrame, items: DataFrame, weights: DataFrame, k: int, all_equals: bool = False) -> None:
+    def __init__(
+        self, queries: DataFrame, items: DataFrame, weights: DataFrame, k: int, all_equals: bool = False
+    ) -> None:
         self.k, self.all_equals = k, all_equals
         self.carried = [name for name in items.columns if name not in ("scope", "tokens")]
         self.category, self.cap = (["category"], F.col("cap")) if "cap" in items.columns else ([], None)
@@ -90,7 +94,9 @@ class OverlapIndex:
         )
         any_long = (measured["most_tokens"] or 0) > SHORT_DESCRIPTION
         item_vectors, query_vectors = vectors.where("query IS NULL"), vectors.where("query IS NOT NULL")
-        self.postings = self._postings(possible_overlaps(item_vectors, query_vectors, any_long), measured["longest_query"] or 1.0)
+        self.postings = self._postings(
+            possible_overlaps(item_vectors, query_vectors, any_long), measured["longest_query"] or 1.0
+        )
         self.probes = possible_overlaps(query_vectors, item_vectors, any_long).selectExpr(
             "overlap",
             "query",
@@ -102,7 +108,11 @@ class OverlapIndex:
 
     def _vectors(self, queries: DataFrame, items: DataFrame, weights: DataFrame) -> DataFrame:
         """The distinct queries and the items in one frame, each with its weighted ``terms``."""
-        asked = queries.select("scope", F.sort_array("tokens").alias("tokens")).distinct().withColumn("description", description_key())
+        asked = (
+            queries.select("scope", F.sort_array("tokens").alias("tokens"))
+            .distinct()
+            .withColumn("description", description_key())
+        )
         offered = items.withColumn("description", description_key())
         if not self.all_equals:
             offered = top_per_group(offered, ["description", *self.category], ["item_id"], self.k)
@@ -167,7 +177,9 @@ class OverlapIndex:
         ``condition`` narrows this further; it sees the leading posting as ``leader``.
         """
         band = f"floor(strength / {TIE_WIDTH!r}D)"
-        reach = leaders.selectExpr("struct(list, strength, item_id) AS leader", f"explode(array({band}, {band} - 1)) AS leader_band")
+        reach = leaders.selectExpr(
+            "struct(list, strength, item_id) AS leader", f"explode(array({band}, {band} - 1)) AS leader_band"
+        )
         close = F.expr(f"list = leader.list AND {band} = leader_band AND strength <= leader.strength AND {condition}")
         return self.postings.where("size(counts) > 0").join(reach.where("leader.strength > 0"), close, "left_semi")
 
@@ -175,17 +187,28 @@ class OverlapIndex:
         """Each probe with the given postings of its overlap, scored as if nothing else were shared."""
         product = "aggregate(zip_with(factors, counts, (factor, count) -> factor * count), 0D, (a, b) -> a + b)"
         score = F.expr(f"coalesce(try_divide({product}, query_length * length), 0D)")
-        return widen(self.probes, "query").join(postings, "overlap").withColumn("score", score).withColumn("level", score_level())
+        return (
+            widen(self.probes, "query")
+            .join(postings, "overlap")
+            .withColumn("score", score)
+            .withColumn("level", score_level())
+        )
 
     def top_matches(self, shortlist: DataFrame) -> DataFrame:
         """Every distinct query's best items out of ``shortlist``, by rounded score and then ``item_id``."""
-        candidates = self.scored(shortlist).where("NOT arrays_overlap(rest, query_rest)").select("query", *self.carried, "score", "level")
+        candidates = (
+            self.scored(shortlist)
+            .where("NOT arrays_overlap(rest, query_rest)")
+            .select("query", *self.carried, "score", "level")
+        )
         return diversified_top_k(candidates, ["query"], [F.desc("level"), "item_id"], self.k, self.cap)
 
     def _with_overtakers(self, strongest: DataFrame) -> DataFrame:
         """Add the postings that are a little weaker than a leader but may tie with it and win by their id."""
         close = self.close_to(strongest, "strength < leader.strength AND item_id < leader.item_id")
-        overtakers, measured = materialize_measured(close.join(strongest, ["list", "item_id"], "left_anti"), found=F.count("*"))
+        overtakers, measured = materialize_measured(
+            close.join(strongest, ["list", "item_id"], "left_anti"), found=F.count("*")
+        )
         if not measured["found"]:
             return strongest
         lowest_ids = top_per_group(overtakers, ["list", "strength", *self.category], ["item_id"], self.k)

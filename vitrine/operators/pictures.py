@@ -53,7 +53,9 @@ def edit_pictures(pictures: DataFrame, edits: Sequence[Edit]) -> DataFrame:
             yield None, *pixels.to_stored(picture), (totals / (picture.size // 3)).tolist()
 
     checked = pictures.withColumn("pixels", F.when(is_intact(), F.col("pixels")))
-    return map_rows(checked, apply, PICTURE, "error string, height int, width int, pixels binary, channel_means array<double>")
+    return map_rows(
+        checked, apply, PICTURE, "error string, height int, width int, pixels binary, channel_means array<double>"
+    )
 
 
 def make_thumbnails(pictures: DataFrame, box: int = THUMBNAIL_BOX) -> DataFrame:
@@ -78,13 +80,17 @@ def pair_consecutive(photos: DataFrame) -> DataFrame:
 
 
 def combine_pairs(
-    pairs: DataFrame, modes: Sequence[str] = ("blend", "vertical", "horizontal"), weights: tuple[float, float] = (0.7, 0.3)
+    pairs: DataFrame,
+    modes: Sequence[str] = ("blend", "vertical", "horizontal"),
+    weights: tuple[float, float] = (0.7, 0.3)
 ) -> DataFrame:
     """One picture per pair and ``mode``. The ``second`` picture is stretched to fit the ``first``."""
     if min(weights) < 0 or not math.isclose(sum(weights), 1.0):
         raise ValueError(f"blend weights must not be negative and must sum to 1, got {weights}")
     combiners = {
-        "blend": lambda a, b: pixels.to_levels(a * float(weights[0]) + pixels.resize(b, a.shape[1], a.shape[0]) * float(weights[1])),
+        "blend": lambda a, b: pixels.to_levels(
+            a * float(weights[0]) + pixels.resize(b, a.shape[1], a.shape[0]) * float(weights[1])
+        ),
         "vertical": lambda a, b: pixels.stack(a, b, a.shape[1]),
         "horizontal": lambda a, b: pixels.stack(a.swapaxes(0, 1), b.swapaxes(0, 1), a.shape[0]).swapaxes(0, 1),
     }
@@ -107,12 +113,16 @@ def render_outfits(outfits: DataFrame, crops: DataFrame) -> DataFrame:
     available = as_lookup(crops.select("file_id", "side"))
     for side in ("top", "bottom"):
         found = available.where(F.col("side") == side).selectExpr(f"file_id AS {side}_file_id", "true AS found")
-        drawable = drawable.join(found, f"{side}_file_id", "left").where(f"found OR {side}_file_id IS NULL").drop("found")
+        drawable = (
+            drawable.join(found, f"{side}_file_id", "left").where(f"found OR {side}_file_id IS NULL").drop("found")
+        )
 
     # Only now, with one row per distinct drawable outfit, do the pixels join in.
     with_crops = drawable.groupBy("top_file_id", "bottom_file_id").agg(F.count("*").alias("posts"))
     for side in ("top", "bottom"):
-        garments = crops.where(F.col("side") == side).selectExpr(f"file_id AS {side}_file_id", f"struct(height, width, pixels) AS {side}")
+        garments = crops.where(F.col("side") == side).selectExpr(
+            f"file_id AS {side}_file_id", f"struct(height, width, pixels) AS {side}"
+        )
         with_crops = with_crops.join(garments.hint("merge"), f"{side}_file_id", "left")
 
     def render(*garments: dict[str, Any] | None) -> Iterator[tuple[Any, ...]]:
@@ -120,5 +130,9 @@ def render_outfits(outfits: DataFrame, crops: DataFrame) -> DataFrame:
         stacked = parts[0] if len(parts) == 1 else pixels.stack(*parts, parts[1].shape[1])
         yield stacked.shape[1], stacked.shape[0], *_measured(pixels.resize(stacked, OUTFIT_WIDTH, OUTFIT_HEIGHT))
 
-    named = with_crops.withColumn("outfit", F.expr("concat(coalesce(string(top_file_id), ''), '_', coalesce(string(bottom_file_id), ''))"))
-    return map_rows(widen(named, "outfit"), render, ["top", "bottom"], f"stack_width int, stack_height int, {_MEASURED_PICTURE}")
+    named = with_crops.withColumn(
+        "outfit", F.expr("concat(coalesce(string(top_file_id), ''), '_', coalesce(string(bottom_file_id), ''))")
+    )
+    return map_rows(
+        widen(named, "outfit"), render, ["top", "bottom"], f"stack_width int, stack_height int, {_MEASURED_PICTURE}"
+    )

@@ -44,7 +44,9 @@ def resize(picture: np.ndarray, width: int, height: int) -> np.ndarray:
     return _resample_rows(np.ascontiguousarray(columns.swapaxes(0, 1)), height, to_levels)
 
 
-def warp(picture: np.ndarray, degrees: float, scale: float = 1.0, shift_x: float = 0.0, shift_y: float = 0.0) -> np.ndarray:
+def warp(
+    picture: np.ndarray, degrees: float, scale: float = 1.0, shift_x: float = 0.0, shift_y: float = 0.0
+) -> np.ndarray:
     """Scale and turn clockwise about the centre, then shift by shares of the size. Uncovered pixels are black."""
     height, width = picture.shape[:2]
     cos, sin = math.cos(math.radians(degrees)) / scale, math.sin(math.radians(degrees)) / scale
@@ -82,4 +84,6 @@ def polygon_mask(points: Sequence[int], left: int, top: int, width: int, height:
 
 def stack(upper: np.ndarray, lower: np.ndarray, width: int) -> np.ndarray:
     """One picture above the other, both stretched to ``width`` and keeping their heights."""
-    return np.concatenate([part if part.shape[1] == width else resize(part, width, len(part)) for part in (upper, lower)])
+    return np.concatenate(
+        [part if part.shape[1] == width else resize(part, width, len(part)) for part in (upper, lower)]
+    )

@@ -78,7 +78,11 @@ class Shelves:
         """What the items contribute to tiers 2 and 3 of the pools with each facet."""
         in_folder = f"style_folder = '{REQUEST_FOLDER}'"
         faceted = self.items.selectExpr("*", f"inline({_FACETS})").select(
-            "segment", "facet", *by, F.col("sign").alias("tier2"), F.expr(f"if({in_folder}, int(sign = 0), sign) AS tier3")
+            "segment",
+            "facet",
+            *by,
+            F.col("sign").alias("tier2"),
+            F.expr(f"if({in_folder}, int(sign = 0), sign) AS tier3")
         )
         keys = faceted.columns[:-2]
         return as_lookup(faceted.groupBy(*keys).agg(F.sum("tier2").alias("tier2"), F.sum("tier3").alias("tier3")))
@@ -145,7 +149,9 @@ class Pools:
 
     def token_weights(self, shelf_items: DataFrame) -> DataFrame:
         """Each pool's weights. The query is a member, so a token it holds has one more holder."""
-        mentions = shelf_items.selectExpr("scope", "explode(array_distinct(tokens)) AS token", "1 AS df", "false AS asked")
+        mentions = shelf_items.selectExpr(
+            "scope", "explode(array_distinct(tokens)) AS token", "1 AS df", "false AS asked"
+        )
         holders = (
             mentions.union(self.queries.selectExpr("scope", "explode(tokens)", "0", "true"))
             .groupBy("scope", "token")

@@ -26,7 +26,9 @@ class Recommender:
     Each query is scored by TF-IDF cosine over its own candidate pool, so queries never influence each other.
     """
 
-    def __init__(self, catalog: DataFrame, annotations: DataFrame, sides: Mapping[str, Side] = SIDES, k: int = 10) -> None:
+    def __init__(
+        self, catalog: DataFrame, annotations: DataFrame, sides: Mapping[str, Side] = SIDES, k: int = 10
+    ) -> None:
         self._shelves = Shelves(mark_annotated(complete_items(catalog), annotations), sides)
         self._k = k
 
@@ -40,8 +42,14 @@ class Recommender:
         """
         pools = Pools(self._shelves, queries)
         shelf_items = pools.shelf_items()
-        eligible = shelf_items.where("annotated").select("scope", "tokens", "item_id", "file_id", "category", "cap", *carry)
+        eligible = shelf_items.where("annotated").select(
+            "scope", "tokens", "item_id", "file_id", "category", "cap", *carry
+        )
         asked = pools.queries.select(*QUERY_KEY, "scope", "tokens")
-        index = OverlapIndex(asked, eligible, pools.token_weights(shelf_items), self._k, all_equals=tie_seed is not None)
-        matches = index.search(asked) if tie_seed is None else search_with_random_ties(index, asked, QUERY_KEY, tie_seed)
+        index = OverlapIndex(
+            asked, eligible, pools.token_weights(shelf_items), self._k, all_equals=tie_seed is not None
+        )
+        matches = (
+            index.search(asked) if tie_seed is None else search_with_random_ties(index, asked, QUERY_KEY, tie_seed)
+        )
         return matches.select(*QUERY_KEY, "rank", "item_id", "file_id", "category", "score", *carry)

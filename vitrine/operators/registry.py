@@ -47,7 +47,9 @@ def unused_codes(users: DataFrame, needed: int, taken: int, codes: range = USER_
     tried = users.sparkSession.range(min(needed + taken, len(codes))).selectExpr(
         "id AS turn", f"string({codes.start} + ((id + 1) * {_CODE_STRIDE}) % {len(codes)}) AS user_code"
     )
-    free, measured = materialize_measured(tried.join(users.select("user_code"), "user_code", "left_anti"), codes=F.count("*"))
+    free, measured = materialize_measured(
+        tried.join(users.select("user_code"), "user_code", "left_anti"), codes=F.count("*")
+    )
     if measured["codes"] < needed:
         raise CodesExhausted(f"{needed} new users, but only {measured['codes']} unused codes")
     return number_rows(free, ["turn"]).select("position", "user_code")
@@ -68,7 +70,9 @@ def _enrol(pending: DataFrame, users: DataFrame, codes: range | None) -> DataFra
 
 def _store_thumbnails(signups: DataFrame, photos: DataFrame, path: str, picture_folder: str) -> DataFrame:
     """Store a thumbnail per sign-up with an intact picture, and return ``post_id`` and ``image_path`` of all stored."""
-    uploads = signups.where("image_id IS NOT NULL").select("post_id", "image_id", asset_path(picture_folder, F.col("post_id")).alias("image_path"))
+    uploads = signups.where("image_id IS NOT NULL").select(
+        "post_id", "image_id", asset_path(picture_folder, F.col("post_id")).alias("image_path")
+    )
     # A picture that many sign-ups share is shrunk once.
     wanted = photos.where(is_intact()).join(uploads.select("image_id").distinct(), "image_id", "left_semi")
     thumbnails = as_lookup(make_thumbnails(wanted.select("image_id", *PICTURE)).select("image_id", *PICTURE))
@@ -77,7 +81,9 @@ def _store_thumbnails(signups: DataFrame, photos: DataFrame, path: str, picture_
     return PICTURES.read(signups.sparkSession, path, stored.schema).select("post_id", "image_path")
 
 
-def register_users(signups: DataFrame, registered: DataFrame, photos: DataFrame, folder: str, generation: Generation) -> DataFrame:
+def register_users(
+    signups: DataFrame, registered: DataFrame, photos: DataFrame, folder: str, generation: Generation
+) -> DataFrame:
     """Add the sign-ups without ``errors`` to the working copy of ``registered`` in ``folder``, and mirror them.
 
     Each step adds only what its target lacks, and the mirror is filled from the table. So a rerun registers nobody
@@ -99,7 +105,9 @@ def register_users(signups: DataFrame, registered: DataFrame, photos: DataFrame,
     PARQUET.write(_enrol(pending, users, generation.codes), table, mode="append")
 
     enrolled = PARQUET.read(spark, table, USER_SCHEMA).where("post_id IS NOT NULL")
-    generation.mirror.append_missing(enrolled.join(accepted, "post_id", "left_semi"), f"{folder}/mirror{generation.mirror.extension}")
+    generation.mirror.append_missing(
+        enrolled.join(accepted, "post_id", "left_semi"), f"{folder}/mirror{generation.mirror.extension}"
+    )
     has_image = picture_path(F.col("image_path")).isNotNull()
     return signups.select("post_id", F.col("username").alias("typed_name"), "errors").join(
         enrolled.withColumn("has_image", has_image), "post_id", "left"
@@ -109,7 +117,9 @@ def register_users(signups: DataFrame, registered: DataFrame, photos: DataFrame,
 def list_users(users: DataFrame) -> DataFrame:
     """The users with ``image_flag`` in place of their picture's path, and ``latest`` on the newest of each name."""
     newest = users.groupBy("username").agg(F.max("id").alias("id")).selectExpr("id", "true AS latest")
-    flagged = users.withColumn("image_flag", picture_path(F.col("image_path")).isNotNull().cast("int")).drop("image_path")
+    flagged = users.withColumn(
+        "image_flag", picture_path(F.col("image_path")).isNotNull().cast("int")
+    ).drop("image_path")
     return flagged.join(newest, "id", "left").fillna(False, ["latest"])
 
 
@@ -117,7 +127,9 @@ def compare_with_mirrors(users: DataFrame, lines: DataFrame) -> DataFrame:
     """Per id on either side, its number of ``mirror_lines`` and a ``status`` that says how the two sides relate."""
     record = F.struct("user_code", "username", "age", "image_path")
     # All of an id's lines equal the table's record exactly if the least and the greatest of them do.
-    mirrored = lines.groupBy("id").agg(F.count("*").alias("lines"), F.min(record).alias("least"), F.max(record).alias("greatest"))
+    mirrored = lines.groupBy("id").agg(
+        F.count("*").alias("lines"), F.min(record).alias("least"), F.max(record).alias("greatest")
+    )
     stored = users.withColumn("image_path", picture_path(F.col("image_path"))).select("id", record.alias("record"))
     return stored.join(mirrored, "id", "full").selectExpr(
         "id",

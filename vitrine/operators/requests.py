@@ -23,7 +23,9 @@ def single_request(
     spark: SparkSession, gender: str | None, top: str | None, bottom: str | None, post_id: int = 0
 ) -> DataFrame:
     """One form, in the shape of :func:`outfit_requests`."""
-    return rows_to_frame(spark, [(post_id, gender, top, bottom)], "post_id bigint, gender string, top string, bottom string")
+    return rows_to_frame(
+        spark, [(post_id, gender, top, bottom)], "post_id bigint, gender string, top string, bottom string"
+    )
 
 
 def segment_of(gender: Column) -> Column:

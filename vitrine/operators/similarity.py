@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import dot
 from vitrine.operators.layout import as_lookup, once, salted_join, widen
-from vitrine.operators.overlap_index import SCORE_DECIMALS, SHORT_DESCRIPTION, TIE_WIDTH, OverlapIndex, possible_overlaps
+from vitrine.operators.overlap_index import (
+    SCORE_DECIMALS,
+    SHORT_DESCRIPTION,
+    TIE_WIDTH,
+    OverlapIndex,
+    possible_overlaps,
+)
 from vitrine.operators.ranking import top_per_group
 from vitrine.operators.tfidf import count_documents, document_frequencies, idf, term_frequencies
 from vitrine.workspace import materialize_measured
@@ -44,7 +50,9 @@ def most_similar_items(items: DataFrame, k: int = 5, exact_ties: bool = True) ->
     askers = items.withColumnRenamed("item_id", "asker")
     # Items with equal tokens share one answer, which has a spare place for the asking item itself.
     matches = OverlapIndex(askers, items, weights, k + 1).search(askers, exact_ties)
-    others = matches.where("asker != item_id").selectExpr("asker AS item_id", "item_id AS other_id", "rank AS place", "score")
+    others = matches.where("asker != item_id").selectExpr(
+        "asker AS item_id", "item_id AS other_id", "rank AS place", "score"
+    )
     return top_per_group(others, ["item_id"], ["place"], k).select("item_id", "rank", "other_id", "score")
 
 
@@ -86,10 +94,18 @@ def similar_description_pairs(items: DataFrame, min_score: float = 0.8) -> DataF
     any_long = (measured["most_tokens"] or 0) > SHORT_DESCRIPTION
     heavy = (
         possible_overlaps(vectors, vectors, any_long)
-        .selectExpr("overlap", "id", "members", "rest", "filter(terms, term -> array_contains(shared, term.token)).weight AS part")
+        .selectExpr(
+            "overlap",
+            "id",
+            "members",
+            "rest",
+            "filter(terms, term -> array_contains(shared, term.token)).weight AS part",
+        )
         .withColumn("mass", once(F.sqrt(dot(F.col("part"), F.col("part")))))
         .where(F.col("mass") >= bound)
-        .selectExpr("overlap", "mass", f"int(mass * {_MASS_BANDS}) AS band", "struct(id, members, rest, part) AS description")
+        .selectExpr(
+            "overlap", "mass", f"int(mass * {_MASS_BANDS}) AS band", "struct(id, members, rest, part) AS description"
+        )
     )
     lighter = heavy.selectExpr(
         "overlap",
@@ -103,5 +119,10 @@ def similar_description_pairs(items: DataFrame, min_score: float = 0.8) -> DataF
         .where("(own_band < band OR a.id < b.id) AND NOT arrays_overlap(a.rest, b.rest)")
         .withColumn("score", once(dot(F.col("a.part"), F.col("b.part"))))
         .where(F.round("score", SCORE_DECIMALS) >= min_score)
-        .selectExpr("least(a.id, b.id) AS left_id", "greatest(a.id, b.id) AS right_id", "score", "a.members * b.members AS item_pairs")
+        .selectExpr(
+            "least(a.id, b.id) AS left_id",
+            "greatest(a.id, b.id) AS right_id",
+            "score",
+            "a.members * b.members AS item_pairs",
+        )
     )

@@ -35,7 +35,9 @@ def without_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def long_values(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per input row and column, as ``column_name`` and ``value``, which is null if missing."""
     doubles = df.selectExpr(*keep, *(f"double({name}) AS {name}" for name in columns))
-    return doubles.unpivot(list(keep), list(columns), "column_name", "value").withColumn("value", finite(F.col("value")))
+    return doubles.unpivot(list(keep), list(columns), "column_name", "value").withColumn(
+        "value", finite(F.col("value"))
+    )
 
 
 def _histogram(values: DataFrame, by: str) -> DataFrame:
@@ -44,7 +46,11 @@ def _histogram(values: DataFrame, by: str) -> DataFrame:
 
 def _one_row_per_group(summary: DataFrame, by: str, columns: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Pivot a summary with a row per ``column_name`` to the columns ``<column>_<measure>``."""
-    cells = (f"max(if(column_name = '{name}', {measure}, NULL)) AS {name}_{measure}" for name in columns for measure in measures)
+    cells = (
+        f"max(if(column_name = '{name}', {measure}, NULL)) AS {name}_{measure}"
+        for name in columns
+        for measure in measures
+    )
     return summary.groupBy(by).agg(*map(F.expr, cells))
 
 
@@ -77,14 +83,18 @@ def describe(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
 
 def median_deviations(df: DataFrame, key: str, by: str, columns: Sequence[str]) -> DataFrame:
     """Each row's absolute distance from its group's median, as ``<column>_dev``."""
-    medians = _one_row_per_group(quantiles(long_values(df, [by], columns), by, {"median": 0.5}), by, columns, ["median"])
+    medians = _one_row_per_group(
+        quantiles(long_values(df, [by], columns), by, {"median": 0.5}), by, columns, ["median"]
+    )
     joined = without_missing(df, columns).join(as_lookup(medians), by, "left")
     return joined.selectExpr(key, by, *(f"round(abs({name} - {name}_median), 9) AS {name}_dev" for name in columns))
 
 
 def with_fences(quartiles: DataFrame, reach: float = 1.5) -> DataFrame:
     """Add ``low`` and ``high``, ``reach`` interquartile ranges out. Rounding keeps a value on a fence inside it."""
-    return quartiles.selectExpr("*", f"round(q1 - {reach!r}D * (q3 - q1), 9) AS low", f"round(q3 + {reach!r}D * (q3 - q1), 9) AS high")
+    return quartiles.selectExpr(
+        "*", f"round(q1 - {reach!r}D * (q3 - q1), 9) AS low", f"round(q3 + {reach!r}D * (q3 - q1), 9) AS high"
+    )
 
 
 def find_outliers(df: DataFrame, key: str, by: str, columns: Sequence[str], reach: float = 1.5) -> DataFrame:
@@ -97,12 +107,18 @@ def find_outliers(df: DataFrame, key: str, by: str, columns: Sequence[str], reac
 def approximate_quartiles(df: DataFrame, by: str, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Quartiles from a sketch of fixed size, and the exact number of ``outliers`` by the fences they give."""
     values = long_values(df, [by], columns)
-    sketched = values.groupBy(by, "column_name").agg(F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("found"))
+    sketched = values.groupBy(by, "column_name").agg(
+        F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("found")
+    )
     quartiles = sketched.selectExpr(by, "column_name", *(f"found[{at}] AS {name}" for at, name in enumerate(QUARTILES)))
     return (
         values.join(as_lookup(with_fences(quartiles)), [by, "column_name"])
         .groupBy(by, "column_name")
-        .agg(F.expr("count(value) AS n"), *(F.max(name).alias(name) for name in QUARTILES), F.expr("count_if(value < low OR value > high) AS outliers"))
+        .agg(
+            F.expr("count(value) AS n"),
+            *(F.max(name).alias(name) for name in QUARTILES),
+            F.expr("count_if(value < low OR value > high) AS outliers"),
+        )
     )
 
 
@@ -126,7 +142,9 @@ def screen_samples(
         .agg(F.min(key).alias(key), F.count("*").alias("copies"))
         .withColumn("gap", F.array_contains(gaps, True))
     )
-    fences = _one_row_per_group(with_fences(quantiles(long_values(distinct.where("NOT gap"), [by], used), by)), by, used, ["low", "high"])
+    fences = _one_row_per_group(
+        with_fences(quantiles(long_values(distinct.where("NOT gap"), [by], used), by)), by, used, ["low", "high"]
+    )
     outside = F.array(*(is_feature(name) & F.expr(f"{name} < {name}_low OR {name} > {name}_high") for name in used))
     flaw = F.when(F.col("gap"), "gap").when(F.array_contains(outside, True), "outlier")
     return distinct.join(as_lookup(fences), by, "left").select(*df.columns, "copies", flaw.alias("flaw"))
@@ -146,7 +164,13 @@ def correlation_matrix(df: DataFrame, by: str, columns: Sequence[str]) -> DataFr
         .agg(F.expr("count(a) AS n"), F.expr(f"if(min(a) < max(a) AND min(b) < max(b), {pearson}, NULL) AS pearson"))
         .selectExpr("*", f"array({names})[pair] AS names")
         .selectExpr("*", "explode(array_distinct(array(names, reverse(names)))) AS ordered")
-        .selectExpr(by, "ordered[0] AS column_a", "ordered[1] AS column_b", "n", "if(names[0] = names[1], sign(pearson), pearson) AS correlation")
+        .selectExpr(
+            by,
+            "ordered[0] AS column_a",
+            "ordered[1] AS column_b",
+            "n",
+            "if(names[0] = names[1], sign(pearson), pearson) AS correlation",
+        )
     )
 
 
@@ -157,7 +181,11 @@ def rank_correlations(df: DataFrame, by: str, columns: Sequence[str], target: st
     """
     group = [by, "column_name"]
     with_target = df.withColumn("target", finite(F.col(target).cast("double")))
-    counted = materialize(long_values(with_target, [by, "target"], columns).groupBy(*group, "value", "target").agg(F.count("*").alias("n")))
+    counted = materialize(
+        long_values(with_target, [by, "target"], columns)
+        .groupBy(*group, "value", "target")
+        .agg(F.count("*").alias("n"))
+    )
     margins = (
         counted.dropna(subset=["value", "target"])
         .selectExpr(*group, "n", "stack(2, 'value', value, 'target', target) AS (axis, level)")
@@ -165,15 +193,22 @@ def rank_correlations(df: DataFrame, by: str, columns: Sequence[str], target: st
         .agg(F.sum("n").alias("n"))
     )
     ranks = as_lookup(
-        running_total(margins, "n", ["level"], by=[*group, "axis"]).selectExpr(*group, "axis", "level", "before + (n - total) / 2 AS centred")
+        running_total(margins, "n", ["level"], by=[*group, "axis"]).selectExpr(
+            *group, "axis", "level", "before + (n - total) / 2 AS centred"
+        )
     )
     ranked = counted
     for axis, name in (("value", "x"), ("target", "y")):
-        ranked = ranked.join(ranks.where(f"axis = '{axis}'").drop("axis").toDF(*group, axis, name), [*group, axis], "left")
+        ranked = ranked.join(
+            ranks.where(f"axis = '{axis}'").drop("axis").toDF(*group, axis, name), [*group, axis], "left"
+        )
     correlated = (
         ranked.withColumn("n", F.expr("if(value IS NULL OR target IS NULL, 0, n)"))
         .groupBy(*group)
-        .agg(F.expr("sum(n) AS samples"), F.expr("try_divide(sum(n * x * y), sqrt(sum(n * x * x) * sum(n * y * y))) AS correlation"))
+        .agg(
+            F.expr("sum(n) AS samples"),
+            F.expr("try_divide(sum(n * x * y), sqrt(sum(n * x * x) * sum(n * y * y))) AS correlation"),
+        )
         .withColumnRenamed("samples", "n")
     )
     ascending = Window.partitionBy(by).orderBy(F.round("correlation", 9).asc_nulls_last(), "column_name")
@@ -211,10 +246,16 @@ def density_curves(df: DataFrame, by: str, columns: Sequence[str], points: int =
         .join(grids, group)
         .selectExpr("*", f"explode(sequence({first}, {last})) AS point")
         .groupBy(*group, "point")
-        .agg(F.expr(f"sum(n * exp(-0.5D * pow(({x} - value) / bandwidth, 2)) / (total * bandwidth)) / sqrt(2 * pi()) AS density"))
+        .agg(
+            F.expr(
+                f"sum(n * exp(-0.5D * pow(({x} - value) / bandwidth, 2)) / (total * bandwidth)) / sqrt(2 * pi()) AS density"
+            )
+        )
     )
     return (
         grids.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")
         .join(sums, [*group, "point"], "left")
-        .selectExpr(*group, "point", f"round({x}, 9) AS x", f"if(density >= {DENSITY_FLOOR!r}D, density, 0D) AS density")
+        .selectExpr(
+            *group, "point", f"round({x}, 9) AS x", f"if(density >= {DENSITY_FLOOR!r}D, density, 0D) AS density"
+        )
     )

@@ -24,7 +24,9 @@ CHANNEL_DEVIATIONS = (0.24703233, 0.24348505, 0.26158768)
 
 def is_usable() -> Column:
     """Whether the row has a known label and all of its bytes; never null."""
-    return F.expr(f"coalesce(label >= 0 AND label < {len(PICTURE_CLASSES)} AND octet_length(data) = {PICTURE_BYTES}, false)")
+    return F.expr(
+        f"coalesce(label >= 0 AND label < {len(PICTURE_CLASSES)} AND octet_length(data) = {PICTURE_BYTES}, false)"
+    )
 
 
 def split_pictures(pictures: DataFrame) -> DataFrame:

@@ -23,9 +23,17 @@ _CHUNK = ["camera_id", "chunk"]
 
 def _chunks(frames: DataFrame, seconds: int) -> DataFrame:
     """Per camera and stretch of arrival time, the frames that are newer than all before them; no others can pass."""
-    newest_before = "max(time) OVER (PARTITION BY camera_id, chunk ORDER BY received, frame_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    newest_before = (
+        "max(time) OVER (PARTITION BY camera_id, chunk ORDER BY received, frame_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
     return (
-        frames.selectExpr("camera_id", "frame_id", "received", "unix_micros(ts) AS time", f"unix_seconds(received) DIV {seconds} AS chunk")
+        frames.selectExpr(
+            "camera_id",
+            "frame_id",
+            "received",
+            "unix_micros(ts) AS time",
+            f"unix_seconds(received) DIV {seconds} AS chunk",
+        )
         .selectExpr("*", f"coalesce(time > {newest_before}, true) AS newer")
         .where("newer")
         .groupBy(*_CHUNK)
@@ -36,9 +44,15 @@ def _chunks(frames: DataFrame, seconds: int) -> DataFrame:
 
 def _routes(chunks: DataFrame, min_gap: int) -> DataFrame:
     """Per chunk, the times at which it can be entered and the last passed time that each entry leads to."""
-    newest_before = "max(array_max(times)) OVER (PARTITION BY camera_id ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    entries = f"filter(times, (time, at) -> coalesce(time > seen, true) AND (at = 0 OR times[at - 1] - seen < {min_gap}))"
-    exits = f"transform(entries, entry -> aggregate(times, entry, (last, time) -> if(time - last >= {min_gap}, time, last)))"
+    newest_before = (
+        "max(array_max(times)) OVER (PARTITION BY camera_id ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    entries = (
+        f"filter(times, (time, at) -> coalesce(time > seen, true) AND (at = 0 OR times[at - 1] - seen < {min_gap}))"
+    )
+    exits = (
+        f"transform(entries, entry -> aggregate(times, entry, (last, time) -> if(time - last >= {min_gap}, time, last)))"
+    )
     return (
         chunks.join(chunks.selectExpr(*_CHUNK, f"{newest_before} AS seen").hint("merge"), _CHUNK)
         .selectExpr("*", f"{entries} AS entries")
@@ -82,7 +96,12 @@ def throttle(frames: DataFrame, per_second: int = 90, chunk_seconds: int = BUCKE
 
     chunks = materialize(_chunks(frames, chunk_seconds))
     entered = chunks.join(_follow(_routes(chunks, min_gap), min_gap).hint("merge"), _CHUNK)
-    decided = map_rows(entered.selectExpr("*", "times AS candidates", "last_passed AS start"), passing, ["candidates", "start"], "passed array<int>")
+    decided = map_rows(
+        entered.selectExpr("*", "times AS candidates", "last_passed AS start"),
+        passing,
+        ["candidates", "start"],
+        "passed array<int>",
+    )
     return decided.selectExpr(
         "camera_id",
         """inline(transform(passed, (at, turn) -> named_struct(

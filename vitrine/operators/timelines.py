@@ -19,7 +19,13 @@ def _bucket(time: str, seconds: int) -> Column:
 
 
 def asof_join(
-    events: DataFrame, snapshots: DataFrame, by: str, time: str, event_id: str, snapshot_id: str, bucket_seconds: int = BUCKET_SECONDS
+    events: DataFrame,
+    snapshots: DataFrame,
+    by: str,
+    time: str,
+    event_id: str,
+    snapshot_id: str,
+    bucket_seconds: int = BUCKET_SECONDS
 ) -> DataFrame:
     """Give each distinct event, as the struct ``snapshot``, its key's latest snapshot at or before its time.
 
@@ -45,16 +51,25 @@ def asof_join(
     within = Window.partitionBy(by, "_bucket").orderBy(time, event_id, "_order")
     return (
         probes.unionByName(known.withColumn("_order", F.col("snapshot")[snapshot_id]), allowMissingColumns=True)
-        .withColumns({"snapshot": latest.over(within.rowsBetween(Window.unboundedPreceding, 0)), "_previous": F.lag(event_id).over(within)})
+        .withColumns(
+            {
+                "snapshot": latest.over(within.rowsBetween(Window.unboundedPreceding, 0)),
+                "_previous": F.lag(event_id).over(within),
+            }
+        )
         .where(f"{event_id} IS NOT NULL AND snapshot IS NOT NULL AND NOT {event_id} <=> _previous")
         .select(*events.columns, "snapshot")
     )
 
 
-def number_events(events: DataFrame, by: Sequence[str], time: str, ties: Sequence[str], bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def number_events(
+    events: DataFrame, by: Sequence[str], time: str, ties: Sequence[str], bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
     """Add ``position``, counted from 0 per key in order of ``time`` and ``ties``. ``events`` is read twice."""
     bucketed = events.select("*", _bucket(time, bucket_seconds))
     earlier = F.sum("count").over(Window.partitionBy(*by).orderBy("_bucket")) - F.col("count")
     offsets = bucketed.groupBy(*by, "_bucket").count().select(*by, "_bucket", earlier.alias("_earlier"))
     within = F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy(time, *ties))
-    return bucketed.join(offsets.hint("merge"), [*by, "_bucket"]).select(*events.columns, (F.col("_earlier") + within - 1).alias("position"))
+    return bucketed.join(offsets.hint("merge"), [*by, "_bucket"]).select(
+        *events.columns, (F.col("_earlier") + within - 1).alias("position")
+    )

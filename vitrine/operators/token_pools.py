@@ -66,7 +66,13 @@ def _score_pools(pools: DataFrame) -> DataFrame:
     members = pools.selectExpr(
         "query", "tokens", "1 + size(pool) AS pool_size", "posexplode(concat(array(NULL), pool)) AS (member, item)"
     ).selectExpr(
-        "query", "pool_size", "member", "item.item_id", "item.category", "item.shelf", "coalesce(item.tokens, tokens) AS tokens"
+        "query",
+        "pool_size",
+        "member",
+        "item.item_id",
+        "item.category",
+        "item.shelf",
+        "coalesce(item.tokens, tokens) AS tokens"
     )
     terms = term_frequencies(members, ["query", "pool_size", "member", "item_id", "category", "shelf"]).withColumns(
         {
@@ -86,7 +92,9 @@ def recommend_from_token_pools(
 ) -> DataFrame:
     """For each query and shelf, the best ``k`` of the ``annotated`` items in its pool, one per category."""
     shelf = F.coalesce(*(F.when(F.col("category").isin(*categories), name) for name, categories in shelves.items()))
-    shelved = with_description_tokens(items).select("item_id", "category", "tokens", F.when(F.col("annotated"), shelf).alias("shelf"))
+    shelved = with_description_tokens(items).select(
+        "item_id", "category", "tokens", F.when(F.col("annotated"), shelf).alias("shelf")
+    )
     distinct = queries.select(*_DESCRIPTION).distinct().withColumn("query", fingerprint(*_DESCRIPTION))
     scored = (
         _score_pools(token_pools(with_description_tokens(widen(distinct, "query")), shelved))
@@ -95,4 +103,8 @@ def recommend_from_token_pools(
     )
     best = diversified_top_k(scored, ["query", "shelf"], [F.desc("level"), "item_id"], k, cap=1)
     answers = as_lookup(best.select("query", "shelf", "rank", "item_id", "category", "score"))
-    return queries.select("post_id", "side", fingerprint(*_DESCRIPTION).alias("query")).join(answers, "query").drop("query")
+    return (
+        queries.select("post_id", "side", fingerprint(*_DESCRIPTION).alias("query"))
+        .join(answers, "query")
+        .drop("query")
+    )

@@ -27,7 +27,9 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
 
 def current_track_lists(frames: DataFrame, track_lists: DataFrame, clock: str = "ts") -> DataFrame:
     """Add ``msg_id``, ``tracks`` and ``lag_us`` of the list that was current, by ``ts`` or by ``received``."""
-    readable = track_lists.where("tracks IS NOT NULL").select("camera_id", "msg_id", *dict.fromkeys([clock, "ts"]), "tracks")
+    readable = track_lists.where("tracks IS NOT NULL").select(
+        "camera_id", "msg_id", *dict.fromkeys([clock, "ts"]), "tracks"
+    )
     return asof_join(frames, readable, "camera_id", clock, "frame_id", "msg_id").selectExpr(
         *frames.columns, "snapshot.msg_id", "snapshot.tracks", "unix_micros(ts) - unix_micros(snapshot.ts) AS lag_us"
     )
@@ -57,7 +59,10 @@ def match_faces(frames: DataFrame) -> DataFrame:
     """
     ordered = (
         frames.where("size(tracks) > 0 AND size(faces) > 0")
-        .selectExpr("*", "sort_array(transform(tracks, (track, at) -> struct(-bigint(track.bndbox[3]) AS depth, at AS at))) AS by_depth")
+        .selectExpr(
+            "*",
+            "sort_array(transform(tracks, (track, at) -> struct(-bigint(track.bndbox[3]) AS depth, at AS at))) AS by_depth",
+        )
         .selectExpr("*", f"coalesce(get(by_depth, 1).depth - by_depth[0].depth < {LEVEL_GAP}, false) AS level")
     )
     distance = f"abs({FACE_CANVAS}L * track.bndbox[0] - {TRACK_CANVAS}L * face.x1)"
@@ -76,14 +81,24 @@ def match_faces(frames: DataFrame) -> DataFrame:
             1, if(size(faces) = size(tracks), size(faces), 1))
         END"""
     return ordered.selectExpr("frame_id", "camera_id", "ts", "received", "tracks", f"inline({pairs})").selectExpr(
-        "frame_id", "track_pos", "camera_id", "tracks[track_pos].id AS track_id", "ts", "received", "face.face_pos", "face.face_class", "face.emp"
+        "frame_id",
+        "track_pos",
+        "camera_id",
+        "tracks[track_pos].id AS track_id",
+        "ts",
+        "received",
+        "face.face_pos",
+        "face.face_class",
+        "face.emp"
     )
 
 
 def cast_votes(matches: DataFrame) -> DataFrame:
     """Each match as a vote for an ``age`` and a ``gender`` of its track."""
     face_class = F.col("face_class")
-    return matches.withColumns({"age": class_age(face_class), "gender": class_gender(face_class)}).drop("face_pos", "face_class")
+    return matches.withColumns({"age": class_age(face_class), "gender": class_gender(face_class)}).drop(
+        "face_pos", "face_class"
+    )
 
 
 def _damped(age: str, centre: str) -> str:
@@ -98,7 +113,9 @@ def _recent(name: str) -> list[str]:
 
 def _tallies(name: str) -> list[str]:
     """SQL for how often each recent value occurs among them, as ``<column>_tally``."""
-    return [f"{' + '.join(f'if({own} = {other}, 1, 0)' for other in _recent(name))} AS {own}_tally" for own in _recent(name)]
+    return [
+        f"{' + '.join(f'if({own} = {other}, 1, 0)' for other in _recent(name))} AS {own}_tally" for own in _recent(name)
+    ]
 
 
 def _first_with_tally(name: str, tally: str) -> str:
@@ -120,11 +137,21 @@ def estimate_in_cycles(votes: DataFrame, clock: str = "ts") -> DataFrame:
         .selectExpr("*", f"position DIV {CYCLE} AS cycle", f"int(position % {CYCLE}) + 1 AS vote_no")
         .selectExpr(
             "*",
-            *(f"lag({name}, {back}) {cycle} AS {name}_{back}" for name in ("age", "gender") for back in range(1, CYCLE)),
+            *(
+                f"lag({name}, {back}) {cycle} AS {name}_{back}"
+                for name in ("age", "gender")
+                for back in range(1, CYCLE)
+            ),
             f"max(vote_no) OVER (PARTITION BY {', '.join(TRACK)}, cycle) < {CYCLE} AS cycle_open",
         )
         .selectExpr("*", *_tallies("age"), *_tallies("gender"))
-        .selectExpr("*", *(f"greatest({', '.join(f'{own}_tally' for own in _recent(name))}) AS top_{name}_tally" for name in ("age", "gender")))
+        .selectExpr(
+            "*",
+            *(
+                f"greatest({', '.join(f'{own}_tally' for own in _recent(name))}) AS top_{name}_tally"
+                for name in ("age", "gender")
+            ),
+        )
         .selectExpr(
             "*",
             f"{_first_with_tally('gender', 'top_gender_tally')} AS estimated_gender",
@@ -148,7 +175,9 @@ def estimate_in_cycles(votes: DataFrame, clock: str = "ts") -> DataFrame:
 
 def as_estimates(estimated: DataFrame) -> DataFrame:
     """The result of :func:`estimate_in_cycles` as it is published."""
-    return estimated.withColumns({"gender": F.col("estimated_gender"), "age": F.col("estimated_age")}).select(*ESTIMATE_COLUMNS)
+    return estimated.withColumns(
+        {"gender": F.col("estimated_gender"), "age": F.col("estimated_age")}
+    ).select(*ESTIMATE_COLUMNS)
 
 
 def overall_majority(votes: DataFrame) -> DataFrame:
@@ -166,7 +195,11 @@ def overall_majority(votes: DataFrame) -> DataFrame:
     weighted = f"aggregate(tallies, 0D, (total, tally) -> total + tally.votes * {_damped('tally.age', 'age')}) / votes"
     return (
         votes.groupBy(*TRACK, "age", "gender")
-        .agg(F.expr("count(*) AS votes"), F.expr("min(struct(ts, frame_id, track_pos)) AS first_seen"), F.expr("max(ts) AS last_ts"))
+        .agg(
+            F.expr("count(*) AS votes"),
+            F.expr("min(struct(ts, frame_id, track_pos)) AS first_seen"),
+            F.expr("max(ts) AS last_ts"),
+        )
         .groupBy(*TRACK)
         .agg(
             F.expr("collect_list(struct(age, gender, votes, first_seen)) AS tallies"),

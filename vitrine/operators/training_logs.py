@@ -33,9 +33,13 @@ def scored_samples(steps: DataFrame, classes: int = 10) -> DataFrame:
 
     def score(sample: Column) -> Column:
         label, logits = sample["labels"], sample["logits"]
-        return F.struct(label.alias("label"), best_class(logits).alias("predicted"), cross_entropy(logits, label).alias("loss"))
+        return F.struct(
+            label.alias("label"), best_class(logits).alias("predicted"), cross_entropy(logits, label).alias("loss")
+        )
 
-    scored = steps.where("labels IS NOT NULL AND logits IS NOT NULL").select(*STEP_KEY, F.transform(usable, score).alias("samples"))
+    scored = steps.where("labels IS NOT NULL AND logits IS NOT NULL").select(
+        *STEP_KEY, F.transform(usable, score).alias("samples")
+    )
     return scored.distinct().selectExpr("run_id", "epoch", "phase", "inline_outer(samples)").where("label IS NOT NULL")
 
 
@@ -43,7 +47,9 @@ def epoch_summary(samples: DataFrame) -> DataFrame:
     """Mean cross-entropy and accuracy per run, epoch and phase; every sample weighs the same."""
     return (
         samples.groupBy("run_id", "epoch", "phase")
-        .agg(F.expr("count(*) AS samples"), F.expr("count_if(label = predicted) AS correct"), F.expr("avg(loss) AS loss"))
+        .agg(
+            F.expr("count(*) AS samples"), F.expr("count_if(label = predicted) AS correct"), F.expr("avg(loss) AS loss")
+        )
         .selectExpr("*", "correct / samples AS accuracy")
     )
 
@@ -58,7 +64,12 @@ def follow_best_epoch(epochs: DataFrame) -> DataFrame:
         peak.format(frame="") + " AS so_far",
         peak.format(frame="ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING") + " AS overall",
     ).selectExpr(
-        "run_id", "epoch", "accuracy", "so_far.accuracy AS best_accuracy", "int(-so_far.earliness) AS best_epoch", "epoch = -overall.earliness AS chosen"
+        "run_id",
+        "epoch",
+        "accuracy",
+        "so_far.accuracy AS best_accuracy",
+        "int(-so_far.earliness) AS best_epoch",
+        "epoch = -overall.earliness AS chosen"
     )
 
 
@@ -145,13 +156,21 @@ def time_steps(steps: DataFrame, chunk: int = _STEPS_PER_CHUNK) -> DataFrame:
     return (
         chunked.distinct()
         .join(edges.hint("merge"), place)
-        .select(*STEP_KEY, micros_between(previous, "ts").alias("duration_us"), format_elapsed(micros_between("start", "ts")).alias("elapsed"))
+        .select(
+            *STEP_KEY,
+            micros_between(previous, "ts").alias("duration_us"),
+            format_elapsed(micros_between("start", "ts")).alias("elapsed"),
+        )
     )
 
 
 def final_validation_cells(steps: DataFrame) -> DataFrame:
     """Per run, its last validated ``epoch`` and that pass's ``cells``: samples per label and predicted class."""
-    cells = scored_samples(steps.where("phase = 'valid'")).groupBy("run_id", "epoch", "label", "predicted").agg(F.count("*").alias("samples"))
+    cells = (
+        scored_samples(steps.where("phase = 'valid'"))
+        .groupBy("run_id", "epoch", "label", "predicted")
+        .agg(F.count("*").alias("samples"))
+    )
     last = cells.selectExpr("*", "rank() OVER (PARTITION BY run_id ORDER BY epoch DESC) AS age").where("age = 1")
     return last.groupBy("run_id", "epoch").agg(F.expr("collect_list(struct(label, predicted, samples)) AS cells"))
 
@@ -173,8 +192,14 @@ def confusion_table(passes: DataFrame) -> DataFrame:
         passes.selectExpr("run_id", "cells", "array_union(cells.label, cells.predicted) AS classes")
         .selectExpr("*", "explode_outer(classes) AS true_class")
         .selectExpr("run_id", "classes", "true_class", "filter(cells, cell -> cell.label = true_class) AS line")
-        .selectExpr("*", "aggregate(line.samples, 0L, (a, b) -> a + b) AS total", "map_from_arrays(line.predicted, line.samples) AS counts")
+        .selectExpr(
+            "*",
+            "aggregate(line.samples, 0L, (a, b) -> a + b) AS total",
+            "map_from_arrays(line.predicted, line.samples) AS counts",
+        )
         .selectExpr("*", "explode_outer(classes) AS predicted_class")
-        .selectExpr("run_id", "true_class", "predicted_class", "coalesce(counts[predicted_class], 0) AS samples", "total")
+        .selectExpr(
+            "run_id", "true_class", "predicted_class", "coalesce(counts[predicted_class], 0) AS samples", "total"
+        )
         .selectExpr("* EXCEPT (total)", "try_divide(samples, total) AS share")
     )

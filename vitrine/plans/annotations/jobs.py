@@ -27,7 +27,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotation_catalog_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the annotation files into a catalog with one row per labelled garment."""
     folder = job_folder(spark, "annotation_catalog_build", out_dir)
-    saved = save_with_quarantine(labelled_garments(_documents(spark, data_dir)), f"{folder}/garments", ~F.col("readable"))
+    saved = save_with_quarantine(
+        labelled_garments(_documents(spark, data_dir)), f"{folder}/garments", ~F.col("readable")
+    )
     garments = saved.where("readable").select(*GARMENT_COLUMNS)
     append_flat_catalog(garments, f"{folder}/catalog")
     return garments
@@ -44,7 +46,15 @@ def annotation_detection_merge(spark: SparkSession, data_dir: str, out_dir: str
     folder = job_folder(spark, "annotation_detection_merge", out_dir)
     saved = save_with_quarantine(merged, f"{folder}/documents", ~F.col("readable"), file_format=JSON_LINES)
     return garment_slots(saved.where("readable")).selectExpr(
-        "file_id", "slot", "category", "x", "y", "w", "h", "nullif(points, array()) AS points", "coalesce(applied[slot], 0) AS applied"
+        "file_id",
+        "slot",
+        "category",
+        "x",
+        "y",
+        "w",
+        "h",
+        "nullif(points, array()) AS points",
+        "coalesce(applied[slot], 0) AS applied"
     )
 
 
@@ -58,4 +68,6 @@ def style_folder_sample(spark: SparkSession, data_dir: str, out_dir: str | None
     sample = parse_documents(first_files_per_folder(read_table(spark, data_dir, "garment_annotations")))
     slots = materialize(garment_slots(sample).select(*GARMENT_COLUMNS, "labelled", "position", "folder_files"))
     append_flat_catalog(slots.where("labelled"), f"{job_folder(spark, 'style_folder_sample', out_dir)}/catalog")
-    return slots.groupBy("file_id", "style_folder", "position", "folder_files").agg(F.expr("int(count_if(labelled)) AS garments"))
+    return slots.groupBy("file_id", "style_folder", "position", "folder_files").agg(
+        F.expr("int(count_if(labelled)) AS garments")
+    )

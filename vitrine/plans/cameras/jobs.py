@@ -78,7 +78,9 @@ def track_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def track_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each tracked person one overall gender and age from all their votes."""
-    return tracking.overall_majority(tracking.cast_votes(_matches(spark, data_dir, materialize(_track_lists(spark, data_dir)))))
+    return tracking.overall_majority(
+        tracking.cast_votes(_matches(spark, data_dir, materialize(_track_lists(spark, data_dir))))
+    )
 
 
 def frame_throttle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,15 @@ def catalog_token_export(spark: SparkSession, data_dir: str, out_dir: str | None
     distinct = materialize(
         lines.groupBy("bad", "file_path", "style", "category", material)
         .agg(F.count("*").alias("copies"))
-        .selectExpr("*", "monotonically_increasing_id() AS id", "concat(file_path, style, category, material) IS NOT NULL AS complete")
+        .selectExpr(
+            "*",
+            "monotonically_increasing_id() AS id",
+            "concat(file_path, style, category, material) IS NOT NULL AS complete",
+        )
+    )
+    items = catalog.with_description_tokens(
+        distinct.where("complete").select("id", "file_path", "style", "category", "material")
     )
-    items = catalog.with_description_tokens(distinct.where("complete").select("id", "file_path", "style", "category", "material"))
     report = distinct.selectExpr(
         "sum(copies) AS lines",
         "sum(if(bad, copies, 0)) AS bad",
@@ -63,20 +69,32 @@ def catalog_token_export(spark: SparkSession, data_dir: str, out_dir: str | None
         "count_if(complete) AS exported",
     ).fillna(0)
     folder = job_folder(spark, "catalog_token_export", out_dir)
-    run_together(spark, lambda: JSON_LINES.write(items, f"{folder}/catalog"), lambda: JSON_LINES.write(report, f"{folder}/report"))
+    run_together(
+        spark,
+        lambda: JSON_LINES.write(items, f"{folder}/catalog"),
+        lambda: JSON_LINES.write(report, f"{folder}/report"),
+    )
     return items
 
 
 def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each segment for repeated rows, nulls, placeholders and vocabulary size."""
-    return catalog.profile_columns(read_table(spark, data_dir, "garment_catalog"), "segment", ["file_id", *catalog.TEXT_COLUMNS])
+    return catalog.profile_columns(
+        read_table(spark, data_dir, "garment_catalog"), "segment", ["file_id", *catalog.TEXT_COLUMNS]
+    )
 
 
 def catalog_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each attribute's values by frequency, counting the styles of a list one by one."""
-    items = read_table(spark, data_dir, "garment_catalog").select("item_id", "style", "category", "material", "detail").distinct()
+    items = (
+        read_table(spark, data_dir, "garment_catalog")
+        .select("item_id", "style", "category", "material", "detail")
+        .distinct()
+    )
     whole = {name: F.array(without_placeholder(F.col(name))) for name in ("category", "material", "detail")}
-    return catalog.value_counts(items, {"style": split_list(without_placeholder(F.col("style")), strip_spaces=True), **whole})
+    return catalog.value_counts(
+        items, {"style": split_list(without_placeholder(F.col("style")), strip_spaces=True), **whole}
+    )
 
 
 def catalog_one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,7 +108,9 @@ def catalog_one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _save_vectors(spark: SparkSession, fitted: tfidf.TfIdf, folder: str) -> DataFrame:
     vectors, _ = run_together(
-        spark, lambda: save_table(fitted.weights, f"{folder}/vectors"), lambda: PARQUET.write(fitted.frequencies, f"{folder}/frequencies")
+        spark,
+        lambda: save_table(fitted.weights, f"{folder}/vectors"),
+        lambda: PARQUET.write(fitted.frequencies, f"{folder}/frequencies")
     )
     return vectors
 
@@ -104,8 +124,12 @@ def catalog_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def catalog_hashed_tfidf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and save TF-IDF vectors of fixed width by hashing tokens, and show each token's weight in them."""
     items = _described_items(spark, data_dir)
-    vectors = _save_vectors(spark, tfidf.fit_hashed_tfidf(items, "item_id"), job_folder(spark, "catalog_hashed_tfidf", out_dir))
-    tokens = items.selectExpr("item_id", "explode(array_distinct(tokens)) AS token").withColumn("bucket", tfidf.hash_bucket(F.col("token")))
+    vectors = _save_vectors(
+        spark, tfidf.fit_hashed_tfidf(items, "item_id"), job_folder(spark, "catalog_hashed_tfidf", out_dir)
+    )
+    tokens = items.selectExpr("item_id", "explode(array_distinct(tokens)) AS token").withColumn(
+        "bucket", tfidf.hash_bucket(F.col("token"))
+    )
     return tokens.join(vectors.hint("merge"), ["item_id", "bucket"]).select("item_id", "token", "bucket", "unit_weight")
 
 

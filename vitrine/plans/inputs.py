@@ -12,7 +12,9 @@ from vitrine.vocabulary import WINE_FEATURES, WINE_MEASUREMENTS
 
 def load_recommender(spark: SparkSession, data_dir: str) -> Recommender:
     """The recommender over the standing catalog and annotations."""
-    return Recommender(read_table(spark, data_dir, "garment_catalog"), read_table(spark, data_dir, "garment_annotations"))
+    return Recommender(
+        read_table(spark, data_dir, "garment_catalog"), read_table(spark, data_dir, "garment_annotations")
+    )
 
 
 def screened_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,12 @@ def upload_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def kiosk_photo_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pick each kiosk picture's most central top and bottom and attach the classifiers' answers."""
     picks = detections.pick_centred(read_table(spark, data_dir, "detections"))
-    analyses = kiosk.analyse_photos(_photo_posts(spark, data_dir, "image_id"), picks, _gathered_replies(spark, data_dir))
-    saved = save_table(analyses, f"{job_folder(spark, 'kiosk_photo_analysis', out_dir)}/analyses", file_format=JSON_LINES)
+    analyses = kiosk.analyse_photos(
+        _photo_posts(spark, data_dir, "image_id"), picks, _gathered_replies(spark, data_dir)
+    )
+    saved = save_table(
+        analyses, f"{job_folder(spark, 'kiosk_photo_analysis', out_dir)}/analyses", file_format=JSON_LINES
+    )
     return saved.unpivot("post_id", ["top", "bottom"], "slot", "garment").select("post_id", "slot", "garment.*")
 
 
@@ -64,4 +68,6 @@ def detection_overlap_suppression(spark: SparkSession, data_dir: str) -> DataFra
 def share_log_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append every shared recommendation to a daily text log of times and recipients."""
     entries = share_log_entries(read_table(spark, data_dir, "form_posts"))
-    return append_daily_log(entries, f"{job_folder(spark, 'share_log_write', out_dir)}/log").select("post_id", "day", "line")
+    return append_daily_log(entries, f"{job_folder(spark, 'share_log_write', out_dir)}/log").select(
+        "post_id", "day", "line"
+    )

@@ -31,7 +31,9 @@ def _with_digest(df: DataFrame) -> DataFrame:
     return df.withColumn("digest", F.md5("pixels"))
 
 
-def photo_edit_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: Sequence[edits.Edit] = DEFAULT_EDITS) -> DataFrame:
+def photo_edit_batch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: Sequence[edits.Edit] = DEFAULT_EDITS
+) -> DataFrame:
     """Apply an ordered list of edits to every photo and report those that fail."""
     edited = _with_digest(pictures.edit_pictures(_pictures(spark, data_dir), steps))
     folder = job_folder(spark, "photo_edit_batch", out_dir)
@@ -41,13 +43,17 @@ def photo_edit_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def avatar_thumbnails(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shrink every user picture to fit 128 by 128, keeping its aspect."""
-    thumbnails = pictures.make_thumbnails(_pictures(spark, data_dir, "avatar")).withColumn("name", asset_path("thumbs/", F.col("image_id")))
+    thumbnails = pictures.make_thumbnails(_pictures(spark, data_dir, "avatar")).withColumn(
+        "name", asset_path("thumbs/", F.col("image_id"))
+    )
     folder = job_folder(spark, "avatar_thumbnails", out_dir)
     saved = save_with_quarantine(thumbnails, f"{folder}/thumbnails", F.col("resized").isNull(), file_format=PICTURES)
     return saved.select("image_id", "resized", "width", "height", "mean_level")
 
 
-def photo_pair_combine(spark: SparkSession, data_dir: str, out_dir: str | None = None, weights: tuple[float, float] = (0.7, 0.3)) -> DataFrame:
+def photo_pair_combine(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, weights: tuple[float, float] = (0.7, 0.3)
+) -> DataFrame:
     """Blend consecutive photos of each collection, and stack them both ways."""
     combined = pictures.combine_pairs(pictures.pair_consecutive(read_table(spark, data_dir, "photos")), weights=weights)
     saved = save_table(combined, f"{job_folder(spark, 'photo_pair_combine', out_dir)}/pictures", file_format=PICTURES)
@@ -57,7 +63,9 @@ def photo_pair_combine(spark: SparkSession, data_dir: str, out_dir: str | None =
 def garment_cutouts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut every usable annotated garment out of its photo onto a white background."""
     photos = read_table(spark, data_dir, "photos")
-    regions = usable_regions(read_table(spark, data_dir, "garment_annotations"), photos.selectExpr("image_id AS file_id"))
+    regions = usable_regions(
+        read_table(spark, data_dir, "garment_annotations"), photos.selectExpr("image_id AS file_id")
+    )
     folder = job_folder(spark, "garment_cutouts", out_dir)
     crops, _ = run_together(
         spark,
@@ -70,16 +78,26 @@ def garment_cutouts(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def detection_cutouts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut every confident detection out of its photo along its mask, with a transparent background."""
     cutouts = cut_out_detections(read_table(spark, data_dir, "detections"), read_table(spark, data_dir, "photos"))
-    saved = save_table(_with_digest(cutouts), f"{job_folder(spark, 'detection_cutouts', out_dir)}/cutouts", file_format=PICTURES)
+    saved = save_table(
+        _with_digest(cutouts), f"{job_folder(spark, 'detection_cutouts', out_dir)}/cutouts", file_format=PICTURES
+    )
     return saved.select("image_id", "det_idx", "width", "height", "transparent", "digest")
 
 
-def photo_attribute_score(spark: SparkSession, data_dir: str, classifiers: Mapping[str, scoring.PictureClassifier] | None = None) -> DataFrame:
+def photo_attribute_score(
+    spark: SparkSession, data_dir: str, classifiers: Mapping[str, scoring.PictureClassifier] | None = None
+) -> DataFrame:
     """Run several attribute classifiers on every garment photo and gather their answers in one row."""
-    return scoring.score_attributes(_pictures(spark, data_dir, "garment"), classifiers or stand_ins.attribute_classifiers())
+    return scoring.score_attributes(
+        _pictures(spark, data_dir, "garment"), classifiers or stand_ins.attribute_classifiers()
+    )
 
 
-def detector_batch_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None, detector: scoring.Detector | None = None) -> DataFrame:
+def detector_batch_inference(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, detector: scoring.Detector | None = None
+) -> DataFrame:
     """Run a detector over all photos and write one row per detection with its box, score and mask."""
     found = scoring.detect_objects(_pictures(spark, data_dir), detector or stand_ins.backdrop_detector())
-    return save_table(found, f"{job_folder(spark, 'detector_batch_inference', out_dir)}/detections", file_format=PICTURES)
+    return save_table(
+        found, f"{job_folder(spark, 'detector_batch_inference', out_dir)}/detections", file_format=PICTURES
+    )

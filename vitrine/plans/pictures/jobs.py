@@ -23,8 +23,12 @@ PREDICTION_SCHEMA = "picture_id bigint, split string, label int, predicted int,
 def image_split_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the pictures into test, validation and training sets and lay them out by split and class."""
     pictures = read_table(spark, data_dir, "image_batches")
-    placed = tensors.with_pictures(tensors.split_pictures(pictures), pictures).withColumn("class_name", name_of(F.col("label"), PICTURE_CLASSES))
-    arranged = tensors.interleave_channels(placed.hint("rebalance", "split", "class_name")).withColumn("digest", F.md5("pixels"))
+    placed = tensors.with_pictures(tensors.split_pictures(pictures), pictures).withColumn(
+        "class_name", name_of(F.col("label"), PICTURE_CLASSES)
+    )
+    arranged = tensors.interleave_channels(placed.hint("rebalance", "split", "class_name")).withColumn(
+        "digest", F.md5("pixels")
+    )
     folder = job_folder(spark, "image_split_export", out_dir)
     dataset, _ = run_together(
         spark,
@@ -38,16 +42,22 @@ def image_split_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 def image_tensors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the pictures into normalised channel-last tensors with one-hot labels."""
     usable = spread(read_table(spark, data_dir, "image_batches").where(tensors.is_usable()).drop("filename"))
-    prepared = tensors.to_tensors(usable).select("picture_id", "tensor", one_hot(F.col("label"), len(PICTURE_CLASSES)).alias("one_hot"))
+    prepared = tensors.to_tensors(usable).select(
+        "picture_id", "tensor", one_hot(F.col("label"), len(PICTURE_CLASSES)).alias("one_hot")
+    )
     return save_table(prepared, f"{job_folder(spark, 'image_tensors', out_dir)}/tensors")
 
 
-def image_epoch_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def image_epoch_batches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Prepare one epoch: shuffle the training pictures into batches of 16 and flip them at random."""
     pictures = read_table(spark, data_dir, "image_batches")
     train = tensors.split_pictures(pictures).where("split = 'train'").select("picture_id")
     batched = tensors.with_pictures(assign_batches(train, "picture_id", size=16, seed=seed), pictures)
-    epoch = tensors.flip_at_random(widen(batched, "batch").sortWithinPartitions("position"), seed).withColumn("digest", F.md5("data"))
+    epoch = tensors.flip_at_random(widen(batched, "batch").sortWithinPartitions("position"), seed).withColumn(
+        "digest", F.md5("data")
+    )
     saved = save_table(epoch, f"{job_folder(spark, 'image_epoch_batches', out_dir)}/batches")
     return saved.select("picture_id", "label", "position", "batch", "flip_h", "flip_v", "digest")
 
@@ -55,15 +65,23 @@ def image_epoch_batches(spark: SparkSession, data_dir: str, out_dir: str | None
 def image_classifier_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a ten-class classifier on the training split and predict the validation and test pictures."""
     pictures = read_table(spark, data_dir, "image_batches")
-    placed = tensors.with_pictures(tensors.split_pictures(pictures), pictures).select("picture_id", "split", "label", "data")
+    placed = tensors.with_pictures(tensors.split_pictures(pictures), pictures).select(
+        "picture_id", "split", "label", "data"
+    )
     samples, measured = materialize_measured(tensors.pooled_features(placed), train=F.expr("count_if(split = 'train')"))
     if not measured["train"]:
         return rows_to_frame(spark, [], PREDICTION_SCHEMA)
 
     folder = job_folder(spark, "image_classifier_train", out_dir)
-    classifier.fit_classifier(samples.where("split = 'train'"), samples.where("split = 'valid'"), len(PICTURE_CLASSES), f"{folder}/model")
-    predictions = save_table(classifier.predict_classes(samples.where("split != 'train'"), f"{folder}/model"), f"{folder}/predictions")
-    JSON_LINES.write(accuracy_by_class(predictions.withColumn("samples", F.lit(1)), ["split"], PICTURE_CLASSES), f"{folder}/report")
+    classifier.fit_classifier(
+        samples.where("split = 'train'"), samples.where("split = 'valid'"), len(PICTURE_CLASSES), f"{folder}/model"
+    )
+    predictions = save_table(
+        classifier.predict_classes(samples.where("split != 'train'"), f"{folder}/model"), f"{folder}/predictions"
+    )
+    JSON_LINES.write(
+        accuracy_by_class(predictions.withColumn("samples", F.lit(1)), ["split"], PICTURE_CLASSES), f"{folder}/report"
+    )
     return predictions
 
 
@@ -71,4 +89,6 @@ def image_batch_score(spark: SparkSession, data_dir: str, model: scoring.BatchCl
     """Apply an already trained classifier to every picture."""
     pictures = spread(read_table(spark, data_dir, "image_batches").select("picture_id", "data"))
     scored = scoring.classify_pictures(pictures, model or stand_ins.linear_picture_classifier(), tensors.PICTURE_BYTES)
-    return scored.select("picture_id", "predicted", name_of(F.col("predicted"), PICTURE_CLASSES).alias("class_name"), "probability")
+    return scored.select(
+        "picture_id", "predicted", name_of(F.col("predicted"), PICTURE_CLASSES).alias("class_name"), "probability"
+    )

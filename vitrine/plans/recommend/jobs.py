@@ -49,7 +49,9 @@ def _crops(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def request_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn posted outfit forms into catalog-shaped queries, setting malformed fields aside."""
     folder = job_folder(spark, "request_parse", out_dir)
-    return to_queries(save_with_quarantine(_fields(spark, data_dir), f"{folder}/requests", F.col("malformed").isNotNull()))
+    return to_queries(
+        save_with_quarantine(_fields(spark, data_dir), f"{folder}/requests", F.col("malformed").isNotNull())
+    )
 
 
 def candidate_pools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,9 @@ def candidate_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_garments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recommend up to ten tops and ten bottoms for every outfit request, with a cap per category."""
     folder = job_folder(spark, "recommend_garments", out_dir)
-    recommender, queries = run_together(spark, lambda: load_recommender(spark, data_dir), lambda: request_parse(spark, data_dir, folder))
+    recommender, queries = run_together(
+        spark, lambda: load_recommender(spark, data_dir), lambda: request_parse(spark, data_dir, folder)
+    )
     return save_table(recommender.recommend(queries), f"{folder}/recommendations")
 
 
@@ -80,8 +84,12 @@ def recommend_one_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_nearest_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all requests from one catalog-wide index: ten items each, at most six per category."""
-    queries = with_description_tokens(_queries(spark, data_dir)).selectExpr("post_id", "side", "segment AS scope", "tokens")
-    items = with_description_tokens(_items(spark, data_dir)).selectExpr("segment AS scope", "item_id", "category", "tokens")
+    queries = with_description_tokens(_queries(spark, data_dir)).selectExpr(
+        "post_id", "side", "segment AS scope", "tokens"
+    )
+    items = with_description_tokens(_items(spark, data_dir)).selectExpr(
+        "segment AS scope", "item_id", "category", "tokens"
+    )
     return nearest_items(queries, items).select("post_id", "side", "rank", "item_id", "category", "score")
 
 
@@ -89,7 +97,13 @@ def crop_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the crops of recommended files with their recommendations and report the orphans."""
     _, crops = _crops(spark, data_dir)
     return crops.selectExpr(
-        "post_id", "side", "file_id", "slot", "recommendation IS NOT NULL AS kept", "recommendation.item_id", "recommendation.rank"
+        "post_id",
+        "side",
+        "file_id",
+        "slot",
+        "recommendation IS NOT NULL AS kept",
+        "recommendation.item_id",
+        "recommendation.rank"
     )
 
 
@@ -100,7 +114,9 @@ def recommend_outfits(spark: SparkSession, data_dir: str, out_dir: str | None =
     posts = posted_forms(read_table(spark, data_dir, "form_posts"), "outfit", "ts")
     # A post without outfits is stored too, because it must replace the outfits that an earlier run gave it.
     per_post = materialize(
-        posts.join(composed.hint("merge"), "post_id", "left").select("post_id", "outfits", wall_clock(F.col("ts"), "UTC").cast("date").alias("day"))
+        posts.join(composed.hint("merge"), "post_id", "left").select(
+            "post_id", "outfits", wall_clock(F.col("ts"), "UTC").cast("date").alias("day")
+        )
     )
     upsert(per_post, f"{job_folder(spark, 'recommend_outfits', out_dir)}/outfits", ["post_id"], "day")
     return outfits.list_outfits(per_post)

@@ -30,7 +30,9 @@ def _frames(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def track_list_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the track topic's messages, as they arrive, into one row per tracked person."""
     folder = job_folder(spark, "track_list_stream", out_dir)
-    replay({"messages": _messages(spark, data_dir)}, "received", folder, partial(tracks.track_list_writer, folder=folder))
+    replay(
+        {"messages": _messages(spark, data_dir)}, "received", folder, partial(tracks.track_list_writer, folder=folder)
+    )
     return tracks.TRACKS.read(spark, folder)
 
 
@@ -63,7 +65,9 @@ def frame_resize_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def video_relay_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Relay each camera's frames at no more than 90 per second, resized for viewers."""
     folder = job_folder(spark, "video_relay_stream", out_dir)
-    replay({"frames": _frames(spark, data_dir, *PICTURE)}, "received", folder, partial(video.relay_writer, folder=folder))
+    replay(
+        {"frames": _frames(spark, data_dir, *PICTURE)}, "received", folder, partial(video.relay_writer, folder=folder)
+    )
     return video.RELAYED_FRAMES.read(spark, folder).drop("pixels")
 
 

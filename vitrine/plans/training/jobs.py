@@ -41,7 +41,9 @@ def step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each run's final validation accuracy per true class and overall."""
-    cells = training_logs.final_validation_cells(spread(_steps(spark, data_dir))).selectExpr("run_id", "epoch", "inline(cells)")
+    cells = training_logs.final_validation_cells(spread(_steps(spark, data_dir))).selectExpr(
+        "run_id", "epoch", "inline(cells)"
+    )
     accuracy = training_logs.accuracy_by_class(cells, ["run_id", "epoch"], PICTURE_CLASSES)
     return accuracy.select("run_id", "class_name", "epoch", "samples", "correct", "percent")
 

@@ -13,7 +13,9 @@ from vitrine.sources.user_mirrors import read_user_mirrors
 from vitrine.workspace import job_folder
 
 
-def _register(spark: SparkSession, data_dir: str, signups: DataFrame, folder: str, generation: registry.Generation) -> DataFrame:
+def _register(
+    spark: SparkSession, data_dir: str, signups: DataFrame, folder: str, generation: registry.Generation
+) -> DataFrame:
     checked = save_with_quarantine(signups, f"{folder}/signups", F.size("errors") > 0)
     registered, photos = read_table(spark, data_dir, "registered_users"), read_table(spark, data_dir, "photos")
     return registry.register_users(checked, registered, photos, folder, generation)
@@ -27,13 +29,17 @@ def user_registration(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Validate sign-ups, give accepted users an id and an unused code, register them and mirror them to text."""
     signups = forms.validate_signups(read_table(spark, data_dir, "form_posts"))
     outcome = _register(spark, data_dir, signups, job_folder(spark, "user_registration", out_dir), registry.CURRENT)
-    return outcome.selectExpr("post_id", "typed_name AS username", "errors", "id", "age", "user_code", "has_image", "image_path")
+    return outcome.selectExpr(
+        "post_id", "typed_name AS username", "errors", "id", "age", "user_code", "has_image", "image_path"
+    )
 
 
 def legacy_user_registration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register users from the older form with first and last names, and mirror them to headerless text."""
     signups = forms.validate_legacy_signups(read_table(spark, data_dir, "form_posts"))
-    outcome = _register(spark, data_dir, signups, job_folder(spark, "legacy_user_registration", out_dir), registry.LEGACY)
+    outcome = _register(
+        spark, data_dir, signups, job_folder(spark, "legacy_user_registration", out_dir), registry.LEGACY
+    )
     return outcome.select("post_id", "errors", "id", "username", "age", "has_image", "image_path")
 
 
@@ -56,4 +62,6 @@ def user_mirror_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def user_mirror_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the registry's text mirrors have drifted from the user table."""
-    return registry.compare_with_mirrors(read_table(spark, data_dir, "registered_users"), _mirror_lines(spark, data_dir).where("NOT bad"))
+    return registry.compare_with_mirrors(
+        read_table(spark, data_dir, "registered_users"), _mirror_lines(spark, data_dir).where("NOT bad")
+    )

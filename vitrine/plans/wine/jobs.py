@@ -23,8 +23,12 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wine_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load measurement files with differing separators and column orders into one typed table."""
-    lines = read_measurement_files(dataset_files(spark, data_dir, "wine/*/*.csv")).withColumn("kind", folder_at(F.col("path"), 1))
-    saved = save_with_quarantine(lines, f"{job_folder(spark, 'wine_csv_ingest', out_dir)}/samples", F.col("error").isNotNull())
+    lines = read_measurement_files(dataset_files(spark, data_dir, "wine/*/*.csv")).withColumn(
+        "kind", folder_at(F.col("path"), 1)
+    )
+    saved = save_with_quarantine(
+        lines, f"{job_folder(spark, 'wine_csv_ingest', out_dir)}/samples", F.col("error").isNotNull()
+    )
     return saved.select("path", "line_no", "kind", "error", *VALUE_COLUMNS)
 
 

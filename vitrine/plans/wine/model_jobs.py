@@ -41,7 +41,9 @@ def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _folds(spark: SparkSession, data_dir: str, count: int) -> dict[str, list[linear.Moments]]:
     samples = linear.complete_samples(read_table(spark, data_dir, "wine_samples"), COMPARISON_FEATURES, LABEL)
-    return linear.collect_folds(contiguous_folds(samples, ["sample_id"], count, by=["kind"]), COMPARISON_FEATURES, LABEL)
+    return linear.collect_folds(
+        contiguous_folds(samples, ["sample_id"], count, by=["kind"]), COMPARISON_FEATURES, LABEL
+    )
 
 
 def _stored_models(spark: SparkSession, data_dir: str, folder: str) -> dict[str, linear.LinearModel]:
@@ -67,7 +69,9 @@ def wine_holdout_evaluation(spark: SparkSession, data_dir: str, out_dir: str | N
     """Score the held-out samples with the stored model: hits per grade, mean squared error and R squared."""
     folder = job_folder(spark, "wine_holdout_evaluation", out_dir)
     models = _stored_models(spark, data_dir, folder)
-    holdout = HOLDOUT_FORMAT.read(spark, f"{folder}/holdout", SCHEMAS["wine_samples"]).where(F.col("kind").isin(*models))
+    holdout = HOLDOUT_FORMAT.read(spark, f"{folder}/holdout", SCHEMAS["wine_samples"]).where(
+        F.col("kind").isin(*models)
+    )
     scored = linear.complete_samples(holdout, WINE_FEATURES, LABEL).withColumn("prediction", linear.prediction(models))
     per_grade = scored.selectExpr("*", f"explode(array(string({LABEL}), 'all')) AS grade")
     return regression_metrics(per_grade, ["kind", "grade"], LABEL).drop("mae")
@@ -79,13 +83,17 @@ def wine_form_scoring(spark: SparkSession, data_dir: str, out_dir: str | None =
     models = _stored_models(spark, data_dir, folder)
     graded = (
         validate_measurements(read_table(spark, data_dir, "form_posts"), WINE_FEATURES, models)
-        .select("post_id", "kind", "error", F.when(F.col("error").isNull(), linear.prediction(models)).alias("prediction"))
+        .select(
+            "post_id", "kind", "error", F.when(F.col("error").isNull(), linear.prediction(models)).alias("prediction")
+        )
         .withColumn("grade", grade())
     )
     return save_with_quarantine(graded, f"{folder}/grades", F.col("error").isNotNull())
 
 
-def wine_clean_model_train(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def wine_clean_model_train(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Train the quality model on cleaned samples, with a random train, validation and test split of exact sizes."""
     cleaned = screened_samples(spark, data_dir).where("flaw IS NULL")
     samples = random_split(cleaned, "sample_id", by=["kind"], test=0.3, valid=0.1, seed=seed)
@@ -93,7 +101,11 @@ def wine_clean_model_train(spark: SparkSession, data_dir: str, out_dir: str | No
     predicted = samples.select("sample_id", "kind", LABEL, "split", linear.prediction(models).alias("prediction"))
     report = regression_metrics(predicted.where("split != 'train'"), ["kind", "split"], LABEL)
     folder = job_folder(spark, "wine_clean_model_train", out_dir)
-    run_together(spark, lambda: linear.save_models(spark, models, f"{folder}/model"), lambda: JSON_LINES.write(report, f"{folder}/report"))
+    run_together(
+        spark,
+        lambda: linear.save_models(spark, models, f"{folder}/model"),
+        lambda: JSON_LINES.write(report, f"{folder}/report"),
+    )
     return predicted.withColumn("grade", grade().try_cast("int"))
 
 
@@ -140,7 +152,9 @@ def wine_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         fit_forest(own.where("split = 'train'"), COMPARISON_FEATURES[kind], LABEL, path)
         # Summing the trees' means can overshoot the labels' range in the last digit.
         bounded = f"least(greatest(prediction, {lowest}), {highest}) AS prediction"
-        return predict_with_forest(own, COMPARISON_FEATURES[kind], path).selectExpr("sample_id", "kind", LABEL, "split", bounded)
+        return predict_with_forest(own, COMPARISON_FEATURES[kind], path).selectExpr(
+            "sample_id", "kind", LABEL, "split", bounded
+        )
 
     trained = samples.where("split = 'train'").groupBy("kind").agg(F.min(LABEL), F.max(LABEL)).collect()
     nothing = rows_to_frame(spark, [], f"sample_id bigint, kind string, {LABEL} int, split string, prediction double")
@@ -168,4 +182,6 @@ def wine_robust_linear(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(if(split = 'test', r2, NULL)) AS test_r2"),
         )
     )
-    return errors.join(coefficients, "kind").select("kind", "train_rows", "test_rows", *coefficients.columns[1:], "train_mae", "test_r2")
+    return errors.join(coefficients, "kind").select(
+        "kind", "train_rows", "test_rows", *coefficients.columns[1:], "train_mae", "test_r2"
+    )

@@ -42,7 +42,9 @@ def annotation_files(files: DataFrame) -> DataFrame:
 def parse_documents(annotations: DataFrame) -> DataFrame:
     """Turn ``doc`` into the variant ``document``. If it is not ``readable``, its text is kept in ``raw``."""
     parsed = spread(annotations).withColumn("document", once(parse_json_object(without_bom(F.col("doc")))))
-    return parsed.selectExpr("* EXCEPT (doc)", "document IS NOT NULL AS readable", "if(document IS NULL, doc, NULL) AS raw")
+    return parsed.selectExpr(
+        "* EXCEPT (doc)", "document IS NOT NULL AS readable", "if(document IS NULL, doc, NULL) AS raw"
+    )
 
 
 def _read(value: str, data_type: str, *steps: str | int) -> str:
@@ -74,7 +76,10 @@ def garment_slots(parsed: DataFrame) -> DataFrame:
     kept = [name for name in parsed.columns if name != "document"]
     per_slot = parsed.selectExpr(
         *kept,
-        *(f"{_read('document', 'map<string, variant>', DATASET_INFO, DESCRIPTION, key)} AS {name}" for name, key in sections.items()),
+        *(
+            f"{_read('document', 'map<string, variant>', DATASET_INFO, DESCRIPTION, key)} AS {name}"
+            for name, key in sections.items()
+        ),
         f"{_read('document', 'string', DATASET_INFO, DESCRIPTION, LABELS, STYLE, 0, STYLE)} AS style",
         f"{_read('document', 'string', DATASET_INFO, CREATED)} AS created",
         f"{_read('document', IMAGE_SCHEMA, IMAGE_INFO)} AS image",
@@ -129,7 +134,9 @@ def revise_document(document: Column, revisions: Column) -> Column:
         for key, edit in {LABELS: label, RECTANGLES: rectangle, POLYGONS: polygon}.items()
     }
     description = with_members(member(document, json_path(DATASET_INFO, DESCRIPTION)), sections)
-    return with_members(document, {DATASET_INFO: with_members(member(document, json_path(DATASET_INFO)), {DESCRIPTION: description})})
+    return with_members(
+        document, {DATASET_INFO: with_members(member(document, json_path(DATASET_INFO)), {DESCRIPTION: description})}
+    )
 
 
 def _with_first_members(objects: Column, values: dict[str, Column]) -> Column:

@@ -35,7 +35,9 @@ def _split_fields(line: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.like('"%"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(" ")), F.lit(r'("(?:[^"]++|"")*+"|[^ ]*+) ')), unquoted)
+    return F.transform(
+        F.regexp_extract_all(F.concat(line, F.lit(" ")), F.lit(r'("(?:[^"]++|"")*+"|[^ ]*+) ')), unquoted
+    )
 
 
 def read_flat_catalog(files: DataFrame) -> DataFrame:
@@ -46,8 +48,13 @@ def read_flat_catalog(files: DataFrame) -> DataFrame:
         return F.struct(F.size(names).alias("width"), *places)
 
     lines = text_lines(files, lambda header: let(_split_fields(without_bom(header)), layout))
-    split = lines.withColumn("fields", once(_split_fields(F.col("line")))).withColumn("bad", F.expr("size(fields) != header.width"))
-    values = (without_placeholder(F.expr(f"if(bad, NULL, get(fields, header.{name} - 1))")).alias(name) for name in FLAT_COLUMNS)
+    split = lines.withColumn("fields", once(_split_fields(F.col("line")))).withColumn(
+        "bad", F.expr("size(fields) != header.width")
+    )
+    values = (
+        without_placeholder(F.expr(f"if(bad, NULL, get(fields, header.{name} - 1))")).alias(name)
+        for name in FLAT_COLUMNS
+    )
     return split.select("path", "line_no", "bad", *values, F.expr("if(bad, line, NULL) AS raw")).withColumn(
         "materials", parse_list_literal(F.col("materials"))
     )
@@ -70,8 +77,13 @@ def append_flat_catalog(garments: DataFrame, path: str) -> None:
 def read_json_catalog(files: DataFrame) -> DataFrame:
     """One row per JSON line. A line is ``bad`` unless it is an object whose known keys have the declared types."""
     fields = ", ".join(f"`{key}` variant" for key, _ in JSON_COLUMNS.values())
-    lines = text_lines(files).withColumn("record", once(F.try_variant_get(parse_json_object(F.col("line")), "$", f"struct<{fields}>")))
-    wrong_types = (f"coalesce(schema_of_variant(record.`{key}`), 'VOID') NOT IN ('VOID', '{kind}')" for key, kind in JSON_COLUMNS.values())
+    lines = text_lines(files).withColumn(
+        "record", once(F.try_variant_get(parse_json_object(F.col("line")), "$", f"struct<{fields}>"))
+    )
+    wrong_types = (
+        f"coalesce(schema_of_variant(record.`{key}`), 'VOID') NOT IN ('VOID', '{kind}')"
+        for key, kind in JSON_COLUMNS.values()
+    )
 
     def value(key: str, kind: str) -> Column:
         typed = F.expr(f"if(bad, NULL, try_cast(record.`{key}` AS {kind}))")

@@ -56,4 +56,6 @@ def text_lines(files: DataFrame, read_header: Callable[[Column], Column] | None
     if read_header is not None:
         split = split.withColumn("header", once(read_header(F.col("lines")[0])))
     lines = split.selectExpr("path", *header, "posexplode_outer(lines) AS (index, line)")
-    return lines.where(f"line != '' AND index >= {len(header)}").selectExpr("path", "index + 1 AS line_no", "line", *header)
+    return lines.where(f"line != '' AND index >= {len(header)}").selectExpr(
+        "path", "index + 1 AS line_no", "line", *header
+    )

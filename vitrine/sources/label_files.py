@@ -21,7 +21,11 @@ XML_SCHEMA = """
     size struct<width string, height string>,
     object array<struct<name string, bndbox struct<xmin string, ymin string, xmax string, ymax string>>>,
     _corrupt_record string"""
-_XML_OPTIONS = {"excludeAttribute": "true", "ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
+_XML_OPTIONS = {
+    "excludeAttribute": "true",
+    "ignoreSurroundingSpaces": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 _XML_ASIDE = r"(?>\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*>)*+"
 _XML_DOCUMENT = rf"(?s)\A{_XML_ASIDE}<([^\s/>]++)([^>]*?)(?:/>|>(.*)</\1\s*>){_XML_ASIDE}\z"
 
@@ -30,7 +34,10 @@ def read_box_labels(files: DataFrame) -> DataFrame:
     """One row per ``class cx cy w h`` line. A line with an ``error`` has no values and keeps its text in ``raw``."""
     fields = F.col("fields")
     typed = text_lines(files).withColumn("fields", once(F.split("line", " "))).withColumns(
-        {"class_id": parse_integer(F.get(fields, 0)), **{name: parse_number(F.get(fields, at)) for at, name in enumerate(CENTRE_FORM, 1)}}
+        {
+            "class_id": parse_integer(F.get(fields, 0)),
+            **{name: parse_number(F.get(fields, at)) for at, name in enumerate(CENTRE_FORM, 1)},
+        }
     )
     error = """CASE
         WHEN size(fields) != 5 OR class_id IS NULL OR cx IS NULL OR cy IS NULL OR w IS NULL OR h IS NULL THEN 'format'
@@ -60,12 +67,24 @@ def read_xml_boxes(files: DataFrame) -> DataFrame:
         .select("path", without_bom(file_text()).alias("text"))
         .withColumn("xml", once(F.from_xml(rooted, XML_SCHEMA, _XML_OPTIONS)))
         .selectExpr("*", "xml IS NULL OR xml._corrupt_record IS NOT NULL AS malformed")
-        .selectExpr("path", "malformed", "if(malformed, text, NULL) AS raw", "xml.size", "if(malformed, NULL, xml.object) AS objects")
+        .selectExpr(
+            "path",
+            "malformed",
+            "if(malformed, text, NULL) AS raw",
+            "xml.size",
+            "if(malformed, NULL, xml.object) AS objects",
+        )
         .selectExpr("* EXCEPT (objects)", "posexplode_outer(objects) AS (index, object)")
         .where("malformed OR index IS NOT NULL")
     )
-    sources = {**{name: f"object.bndbox.{name}" for name in XML_CORNERS}, "width": "size.width", "height": "size.height"}
-    typed = objects.withColumns({name: parse_number(F.trim(source, F.lit(" \t\r\n"))) for name, source in sources.items()})
+    sources = {
+        **{name: f"object.bndbox.{name}" for name in XML_CORNERS},
+        "width": "size.width",
+        "height": "size.height",
+    }
+    typed = objects.withColumns(
+        {name: parse_number(F.trim(source, F.lit(" \t\r\n"))) for name, source in sources.items()}
+    )
     complete = F.expr("xmin + ymin + xmax + ymax IS NOT NULL AND width > 0 AND height > 0")
     shares = Box(*map(F.col, XML_CORNERS)).centre_form(F.col("width"), F.col("height"))
     return typed.select(
@@ -83,7 +102,9 @@ def read_clothing_annotations(files: DataFrame, categories: Collection[str]) ->
     """Per file, its ``entries``: the ``key`` and ``category`` of each item. Null if the file is no JSON object."""
 
     def entry(item: Column) -> Column:
-        return F.struct(item["key"].alias("key"), F.try_variant_get(item["value"], "$.category_name", "string").alias("category"))
+        return F.struct(
+            item["key"].alias("key"), F.try_variant_get(item["value"], "$.category_name", "string").alias("category")
+        )
 
     entries = F.transform(F.map_entries(members(parse_json_object(file_text()))), entry)
     known = F.filter(entries, lambda item: item["key"].contains("item") & item["category"].isin(*categories))

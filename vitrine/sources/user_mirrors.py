@@ -65,5 +65,9 @@ def read_user_mirrors(files: DataFrame) -> DataFrame:
         }
     )
     return typed.withColumn("bad", F.expr("id IS NULL OR age IS NULL")).selectExpr(
-        "path", "line_no", "bad", *(f"if(bad, NULL, {name}) AS {name}" for name in TAB_MIRROR.columns), "if(bad, line, NULL) AS raw"
+        "path",
+        "line_no",
+        "bad",
+        *(f"if(bad, NULL, {name}) AS {name}" for name in TAB_MIRROR.columns),
+        "if(bad, line, NULL) AS raw"
     )

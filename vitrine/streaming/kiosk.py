@@ -14,7 +14,10 @@ from vitrine.sources.sinks import JSON_LINES
 from vitrine.streaming.sinks import Feed, for_each_batch
 from vitrine.workspace import materialize
 
-ATTRIBUTES = Feed("attributes", "image_id bigint, slot string, style string, texture string, detail string, completed timestamp, wait_us bigint")
+ATTRIBUTES = Feed(
+    "attributes",
+    "image_id bigint, slot string, style string, texture string, detail string, completed timestamp, wait_us bigint",
+)
 ANSWERS = Feed("answers", "post_id bigint, segment string, tops array<bigint>, bottoms array<bigint>", JSON_LINES)
 
 
@@ -28,10 +31,15 @@ def attribute_writer(messages: DataFrame, folder: str) -> DataStreamWriter:
         classifier_replies(messages)
         .withColumn("batch", F.current_timestamp())
         .groupBy("image_id", "slot")
-        .agg(*(first_reply(topic, "batch") for topic in REPLY_TOPICS), F.expr("max(struct(received, batch)).batch AS batch"))
+        .agg(
+            *(first_reply(topic, "batch") for topic in REPLY_TOPICS),
+            F.expr("max(struct(received, batch)).batch AS batch"),
+        )
     )
     completed_now = gathered.where(f"batch IN ({', '.join(f'{topic}.batch' for topic in REPLY_TOPICS)})")
-    writer = for_each_batch(complete_answers(completed_now), folder, lambda batch, batch_id: ATTRIBUTES.publish(batch, folder, batch_id))
+    writer = for_each_batch(
+        complete_answers(completed_now), folder, lambda batch, batch_id: ATTRIBUTES.publish(batch, folder, batch_id)
+    )
     return writer.outputMode("update")
 
 
@@ -46,7 +54,9 @@ def recommendation_writer(posts: DataFrame, recommender: Recommender, folder: st
         )
         answers = (
             recommender.recommend(to_queries(parse_fields(requests)))
-            .unionByName(requests.select("post_id", segment_of(F.col("gender")).alias("segment")), allowMissingColumns=True)
+            .unionByName(
+                requests.select("post_id", segment_of(F.col("gender")).alias("segment")), allowMissingColumns=True
+            )
             .groupBy("post_id")
             .agg(F.max("segment").alias("segment"), *ranked)
         )

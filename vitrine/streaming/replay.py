@@ -22,7 +22,10 @@ ROWS_PER_BATCH = 50_000_000
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume the job from its checkpoint, process all that has arrived since, and stop."""
     # A query copies the session's settings when it starts. Adaptive execution cannot size state partitions.
-    tuned = {"spark.sql.shuffle.partitions": str(shuffle_width(spark)), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    tuned = {
+        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     with temporary_settings(spark, tuned):
         query = writer.trigger(availableNow=True).start()
     try:
@@ -37,17 +40,29 @@ def _stage(tables: Mapping[str, DataFrame], arrival: str, folder: str, min_batch
     instant = F.unix_micros(arrival)
     instants = reduce(DataFrame.union, (table.select(instant.alias("instant")) for table in tables.values()))
     slices = max(min_batches, math.ceil(instants.count() / ROWS_PER_BATCH))
-    starts = instants.agg(F.percentile_approx("instant", [at / slices for at in range(slices)], 100 * slices)).first()[0]
+    starts = instants.agg(
+        F.percentile_approx("instant", [at / slices for at in range(slices)], 100 * slices)
+    ).first()[0]
     cuts = sorted(set(starts or []))[1:]
-    number = F.expr(f"CASE {' '.join(f'WHEN unix_micros({arrival}) < {cut} THEN {at}' for at, cut in enumerate(cuts))} WHEN true THEN {len(cuts)} END")
+    number = F.expr(
+        f"CASE {' '.join(f'WHEN unix_micros({arrival}) < {cut} THEN {at}' for at, cut in enumerate(cuts))} WHEN true THEN {len(cuts)} END"
+    )
     run_together(
-        spark, *(partial(PICTURES.write, spread(table).withColumn("slice", number), f"{folder}/{name}", ["slice"]) for name, table in tables.items())
+        spark,
+        *(
+            partial(PICTURES.write, spread(table).withColumn("slice", number), f"{folder}/{name}", ["slice"])
+            for name, table in tables.items()
+        )
     )
     make_folder(spark, f"{folder}/_SUCCESS")
 
 
 def replay(
-    tables: Mapping[str, DataFrame], arrival: str, folder: str, job: Callable[..., DataStreamWriter], min_batches: int = MIN_BATCHES
+    tables: Mapping[str, DataFrame],
+    arrival: str,
+    folder: str,
+    job: Callable[..., DataStreamWriter],
+    min_batches: int = MIN_BATCHES
 ) -> None:
     """Feed ``tables`` to ``job`` as streams, one slice of the timestamp column ``arrival`` per batch.
 

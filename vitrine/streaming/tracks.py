@@ -20,13 +20,23 @@ from vitrine.streaming.sinks import Carry, Feed, for_each_batch
 from vitrine.workspace import materialize, run_together
 
 UNREADABLE_LISTS = Feed("quarantine", "msg_id bigint, camera_id bigint, ts timestamp, received timestamp, raw string")
-TRACKS = Feed("tracks", "msg_id bigint, track_pos int, camera_id bigint, ts timestamp, track_id bigint, x1 int, y1 int, x2 int, y2 int")
-TRACKED_FRAMES = Feed("frames", "frame_id bigint, camera_id bigint, msg_id bigint, track_ids array<bigint>, lag_us bigint")
+TRACKS = Feed(
+    "tracks",
+    "msg_id bigint, track_pos int, camera_id bigint, ts timestamp, track_id bigint, x1 int, y1 int, x2 int, y2 int",
+)
+TRACKED_FRAMES = Feed(
+    "frames", "frame_id bigint, camera_id bigint, msg_id bigint, track_ids array<bigint>, lag_us bigint"
+)
 ESTIMATES = Feed(
-    "estimates", "id bigint, gender string, age double, emp int, camera_id bigint, frame_id bigint, track_pos int, vote_no int", JSON_LINES
+    "estimates",
+    "id bigint, gender string, age double, emp int, camera_id bigint, frame_id bigint, track_pos int, vote_no int",
+    JSON_LINES
 )
 
-_LATEST = Carry("latest", f"camera_id bigint, received timestamp, frame_id bigint, msg_id bigint, ts timestamp, tracks {TRACK_LIST_SCHEMA}")
+_LATEST = Carry(
+    "latest",
+    f"camera_id bigint, received timestamp, frame_id bigint, msg_id bigint, ts timestamp, tracks {TRACK_LIST_SCHEMA}",
+)
 _OPEN_CYCLES = Carry(
     "open_cycles",
     "frame_id bigint, track_pos int, camera_id bigint, track_id bigint, ts timestamp, received timestamp, emp int, age int, gender string",
@@ -39,7 +49,9 @@ def track_list_writer(messages: DataFrame, folder: str) -> DataStreamWriter:
     def handle(batch: DataFrame, batch_id: int) -> None:
         lists = materialize(batch)
         entries = lists.selectExpr("*", "posexplode(tracks) AS (track_pos, track)").selectExpr(
-            "*", "track.id AS track_id", *(f"track.bndbox[{at}] AS {name}" for at, name in enumerate(("x1", "y1", "x2", "y2")))
+            "*",
+            "track.id AS track_id",
+            *(f"track.bndbox[{at}] AS {name}" for at, name in enumerate(("x1", "y1", "x2", "y2")))
         )
         run_together(
             batch.sparkSession,
@@ -50,7 +62,9 @@ def track_list_writer(messages: DataFrame, folder: str) -> DataStreamWriter:
     return for_each_batch(decode_track_lists(without_copies(track_messages(messages), "msg_id")), folder, handle)
 
 
-def _with_current_lists(frames: DataFrame, messages: DataFrame, folder: str, consume: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def _with_current_lists(
+    frames: DataFrame, messages: DataFrame, folder: str, consume: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """Pass each batch's distinct frames to ``consume``, with the track list their camera had when they arrived.
 
     Per camera, a batch carries over the newest list and the frames of the last instant. Copies arrive at the same
@@ -61,8 +75,12 @@ def _with_current_lists(frames: DataFrame, messages: DataFrame, folder: str, con
         spark, arrived = batch.sparkSession, materialize(batch)
         carried = _LATEST.take_over(spark, folder, batch_id)
         known = arrived.where("frame_id IS NOT NULL OR tracks IS NOT NULL").select(*carried.columns).union(carried)
-        recency = "rank() OVER (PARTITION BY camera_id, frame_id IS NULL ORDER BY received DESC, msg_id DESC) AS recency"
-        new_frames = arrived.where("frame_id IS NOT NULL").select(*frames.columns).join(carried, "frame_id", "left_anti")
+        recency = (
+            "rank() OVER (PARTITION BY camera_id, frame_id IS NULL ORDER BY received DESC, msg_id DESC) AS recency"
+        )
+        new_frames = (
+            arrived.where("frame_id IS NOT NULL").select(*frames.columns).join(carried, "frame_id", "left_anti")
+        )
         run_together(
             spark,
             lambda: consume(tracking.current_track_lists(new_frames, known, clock="received"), batch_id),
@@ -70,7 +88,9 @@ def _with_current_lists(frames: DataFrame, messages: DataFrame, folder: str, con
             lambda: UNREADABLE_LISTS.publish(arrived.where("msg_id IS NOT NULL AND tracks IS NULL"), folder, batch_id),
         )
 
-    return for_each_batch(frames.unionByName(decode_track_lists(track_messages(messages)), allowMissingColumns=True), folder, handle)
+    return for_each_batch(
+        frames.unionByName(decode_track_lists(track_messages(messages)), allowMissingColumns=True), folder, handle
+    )
 
 
 def frame_tracks_writer(frames: DataFrame, messages: DataFrame, folder: str) -> DataStreamWriter:

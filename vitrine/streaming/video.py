@@ -18,8 +18,14 @@ from vitrine.streaming.arrivals import without_copies
 from vitrine.streaming.sinks import Carry, Feed, for_each_batch
 from vitrine.workspace import materialize, run_together
 
-EDITED_FRAMES = Feed("frames", "frame_id bigint, camera_id bigint, height int, width int, pixels binary, channel_means array<double>, error string", PICTURES)
-RELAYED_FRAMES = Feed("frames", "frame_id bigint, camera_id bigint, gap_us bigint, width int, height int, pixels binary", PICTURES)
+EDITED_FRAMES = Feed(
+    "frames",
+    "frame_id bigint, camera_id bigint, height int, width int, pixels binary, channel_means array<double>, error string",
+    PICTURES,
+)
+RELAYED_FRAMES = Feed(
+    "frames", "frame_id bigint, camera_id bigint, gap_us bigint, width int, height int, pixels binary", PICTURES
+)
 
 _LAST_PASSED = Carry("last_passed", "camera_id bigint, ts timestamp")
 _LONG_AGO = "TIMESTAMP '0001-01-01 00:00:00Z'"
@@ -32,20 +38,28 @@ def frame_edit_writer(frames: DataFrame, folder: str, steps: Sequence[edits.Edit
     return for_each_batch(edited, folder, lambda batch, batch_id: EDITED_FRAMES.publish(batch, folder, batch_id))
 
 
-def relay_writer(frames: DataFrame, folder: str, per_second: int = 90, width: int = 700, height: int = 500) -> DataStreamWriter:
+def relay_writer(
+    frames: DataFrame, folder: str, per_second: int = 90, width: int = 700, height: int = 500
+) -> DataStreamWriter:
     """Publish the frames that pass the throttle to :data:`RELAYED_FRAMES`, stretched if they have intact pixels."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Each camera's last passed time goes in first, as a frame without an id, and so passes again.
         earlier = _LAST_PASSED.take_over(spark, folder, batch_id)
-        timed = batch.select("frame_id", "camera_id", "ts", "received").unionByName(earlier.withColumn("received", F.expr(_LONG_AGO)), allowMissingColumns=True)
+        timed = batch.select("frame_id", "camera_id", "ts", "received").unionByName(
+            earlier.withColumn("received", F.expr(_LONG_AGO)), allowMissingColumns=True
+        )
         passed = materialize(throttle(timed, per_second))
         pictures = distinct_frames(batch.where(is_intact()).select("frame_id", *PICTURE))
-        relayed = widen(passed.where("frame_id IS NOT NULL"), "frame_id").join(pictures.hint("merge"), "frame_id", "left")
+        relayed = widen(passed.where("frame_id IS NOT NULL"), "frame_id").join(
+            pictures.hint("merge"), "frame_id", "left"
+        )
         run_together(
             spark,
-            lambda: RELAYED_FRAMES.publish(edit_pictures(relayed.drop("ts"), [edits.resize(width, height)]), folder, batch_id),
+            lambda: RELAYED_FRAMES.publish(
+                edit_pictures(relayed.drop("ts"), [edits.resize(width, height)]), folder, batch_id
+            ),
             lambda: _LAST_PASSED.hand_over(passed.groupBy("camera_id").agg(F.max("ts").alias("ts")), folder, batch_id),
         )
 
