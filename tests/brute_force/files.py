@@ -52,12 +52,9 @@ def json_catalog(data):
     for segment in ("female", "male"):
         for _, text in files(data, f"catalog/{segment}/*.jsonl"):
             for record in (json_value(line, dict) for _, line in lines(text)):
-                if record is not None and all(
-                    fits(key, record[key]) for key in keys.values() if record.get(key) is not None
-                ):
-                    copies[segment, *(None if record.get(key) in MISSING else record[key] for key in keys.values())] += (
-                        1
-                    )
+                known = {key: value for key, value in (record or {}).items() if key in keys.values()}
+                if record is not None and all(value is None or fits(key, value) for key, value in known.items()):
+                    copies[segment, *(None if known.get(key) in MISSING else known[key] for key in keys.values())] += 1
     return [{**dict(zip(("segment", *keys), values)), "copies": count} for values, count in copies.items()]
 
 

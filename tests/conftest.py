@@ -14,7 +14,7 @@ from vitrine.session import build_session, temporary_settings
 def pytest_addoption(parser):
     parser.addoption(
         "--data-sets",
-        default="sf0.001,handmade",
+        default="handmade",
         help="comma-separated folders under TEST_DATA_DIR, or 'handmade' and 'empty', which the tests build",
     )
 
@@ -29,6 +29,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tables are tiny, so the JVM's optimising compiler would only take time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -351,7 +351,8 @@ def _files():
         return f"<annotation>{size}{objects}</annotation>\n"
 
     car = (
-        "<object><name>car &amp; van</name><bndbox><xmin>10</xmin><ymin>5.5</ymin><xmax>250</xmax><ymax>40</ymax></bndbox></object>"
+        "<object><name>car &amp; van</name>"
+        "<bndbox><xmin>10</xmin><ymin>5.5</ymin><xmax>250</xmax><ymax>40</ymax></bndbox></object>"
     )
     item = {
         "id": 1,
@@ -382,7 +383,8 @@ def _files():
         "notes/.hidden": "",
         "notes/archive.tar.GZ": "x",
         "catalog/flat/a.csv": "소재 스타일 카테고리 file_path\r\n"
-        "\"['니트', '헤어 니트']\" 모던 \"긴팔 셔츠\" 1\r\n\r\n[] 모던 셔츠 2\n-1 -1  3\n우븐 \"모던 \" 셔츠 4\n['a 모던 셔츠 5\ntoo few\n a b c d",
+        "\"['니트', '헤어 니트']\" 모던 \"긴팔 셔츠\" 1\r\n\r\n[] 모던 셔츠 2\n-1 -1  3\n"
+        "우븐 \"모던 \" 셔츠 4\n['a 모던 셔츠 5\ntoo few\n a b c d",
         "catalog/flat/b.csv": "file_path 스타일 카테고리 소재 비고\n4 \"모던 \" 셔츠 ['우븐'] x\n6 모던 셔츠 [''] \n",
         "catalog/flat/c.csv": "file_path 스타일\n8 모던\n",
         "catalog/flat/empty.csv": "",
@@ -400,7 +402,8 @@ def _files():
         "cars/a/images/train/s102.JPG": jpeg(4, 4),
         "cars/a/images/valid/s102.jpg": jpeg(4, 4)[:5],
         "cars/a/images/test/s103.jpg": "",
-        "cars/a/labels/train/s101.txt": "0 0.5 0.5 0.2 0.4\n\n1 0 1 1 1\r\n2 .02 2e-2 +0.1 0.1\n0 0.5 0.5 0 0.1\n-1 0.5 0.5 0.1 0.1\n"
+        "cars/a/labels/train/s101.txt": "0 0.5 0.5 0.2 0.4\n\n1 0 1 1 1\r\n2 .02 2e-2 +0.1 0.1\n"
+        "0 0.5 0.5 0 0.1\n-1 0.5 0.5 0.1 0.1\n"
         "0.0 0.5 0.5 0.1 0.1\n0 0.5 0.5 0.1\n0 0.5 0.5 0.1 0.1 \n0 NaN 0.5 0.1 0.1\n0 1.5 0.5 0.1 0.1",
         "cars/a/labels/train/s101.xml.txt": "0 0.5 0.5 0.2 0.4\n",
         "cars/b/labels/valid/s102.txt": "3 0.9 0.1 0.3 0.3\n",
@@ -428,13 +431,17 @@ def _files():
         "objects/valid/dog/hollow.png": png(5, 3, 3)[:45] + png(5, 3, 3)[-12:],
         "objects/valid/dog/empty.png": "",
         "objects/valid/stray.png": png(2, 2, 3),
-        "wine/red/a.csv": '"pH";"Citric Acid";colour;quality\n3.1;0.5;dark;6\n;;;\n\n3,1;0.5;dark;6\n3.1;0.5;dark;6.0\n3.1;0.5\n1e400;1;x;5',
+        "wine/red/a.csv": '"pH";"Citric Acid";colour;quality\n3.1;0.5;dark;6\n;;;\n\n'
+        "3,1;0.5;dark;6\n3.1;0.5;dark;6.0\n3.1;0.5\n1e400;1;x;5",
         "wine/rosé/b.csv": "alcohol,density\r\n9.5,.99\r\n9.5, 1\r\n9.5,1,\r\n",
         "wine/white/blank.csv": "\nalcohol\n9\n",
-        "logs/a.log": "style ['모던', '힙합'] can't\n['니트'] ['단추'] '' '힙합, 모던' 'unknown'\r\n'포켓' '포켓' '-1' '단추",
+        "logs/a.log": "style ['모던', '힙합'] can't\n['니트'] ['단추'] '' '힙합, 모던' 'unknown'\r\n"
+        "'포켓' '포켓' '-1' '단추",
         "logs/b.log": "nothing quoted",
-        "users/a.txt": "1, Abc Def, 30, static/thumbs/\n\n2, None, 7, None\r\n2, None, 7,  \n5,  , 9, a.png\nx, A, 1, b\n6, A, B, 1, c\n77, , -3, ",
-        "users/b.tsv": "id\tuser_id\tusername\tage\timage_path\n9\t123456\tGhi\t41\t/thumbs/g.png\n12\t654321\tGhi\t5\tNone\n13\t1\tA\t\tb\n",
+        "users/a.txt": "1, Abc Def, 30, static/thumbs/\n\n2, None, 7, None\r\n2, None, 7,  \n5,  , 9, a.png\n"
+        "x, A, 1, b\n6, A, B, 1, c\n77, , -3, ",
+        "users/b.tsv": "id\tuser_id\tusername\tage\timage_path\n9\t123456\tGhi\t41\t/thumbs/g.png\n"
+        "12\t654321\tGhi\t5\tNone\n13\t1\tA\t\tb\n",
     }
     encoded = {path: content.encode() if isinstance(content, str) else content for path, content in files.items()}
     return [
@@ -495,7 +502,7 @@ def _frames(chance):
         x, y, side = (
             chance.choice([-20, 30, 90, 240, 500]),
             chance.choice([-5, 100, 478, 479, 700]),
-            chance.choice([-7, 49, 50, 50, 81])
+            chance.choice([-7, 49, 50, 50, 81]),
         )
         favourite, shift = chance.choice([2, 4, 5, 7, 10, 13]), chance.choice([0, 900])
         logits = [

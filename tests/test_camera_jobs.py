@@ -10,7 +10,7 @@ from tests.brute_force import cameras as slow
 from tests.odd_tables import at
 from tests.support import DataSet, assert_rows
 from vitrine.operators.throttle import throttle
-from vitrine.operators.tracking import estimate_in_cycles
+from vitrine.operators.votes import estimate_in_cycles
 from vitrine.plans.cameras import jobs
 from vitrine.sources.tables import read_table, rows_to_frame
 

@@ -29,7 +29,7 @@ def run_cut_between_copies(spark, data, folder, tables, writer_for, wanted=lambd
     for name in tables:
         (folder / name).mkdir()
     writer = writer_for(
-        *(spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in tables), str(folder)
+        *(spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in tables), f"{folder}/out"
     )
     for start, end in zip(cuts, cuts[1:]):
         for name in tables:
@@ -52,7 +52,7 @@ def test_estimates_survive_cuts_between_copies(spark, handmade, tmp_path):
         lambda row: row.get("faces") and row["camera_id"] == 1,
     )
     assert_rows(
-        tracks.ESTIMATES.read(spark, str(tmp_path)).withColumnRenamed("id", "track_id"),
+        tracks.ESTIMATES.read(spark, f"{tmp_path}/out").withColumnRenamed("id", "track_id"),
         cameras.estimates(handmade, "received"),
     )
 
@@ -62,7 +62,7 @@ def test_track_lists_survive_cuts_between_copies(spark, handmade, tmp_path):
     run_cut_between_copies(
         spark, handmade, tmp_path, ["broker_messages"], tracks.track_list_writer, lambda row: lists.get(row["msg_id"])
     )
-    assert tracks.TRACKS.read(spark, str(tmp_path)).count() == sum(map(len, lists.values()))
+    assert tracks.TRACKS.read(spark, f"{tmp_path}/out").count() == sum(map(len, lists.values()))
 
 
 def test_the_relay_survives_cuts_between_copies(spark, handmade, tmp_path):
@@ -70,14 +70,16 @@ def test_the_relay_survives_cuts_between_copies(spark, handmade, tmp_path):
     expected = [
         {"frame_id": frame["frame_id"], "gap_us": frame["gap_us"]} for frame in cameras.relayed_frames(handmade)
     ]
-    assert_rows(video.RELAYED_FRAMES.read(spark, str(tmp_path)).select("frame_id", "gap_us"), expected)
+    assert_rows(video.RELAYED_FRAMES.read(spark, f"{tmp_path}/out").select("frame_id", "gap_us"), expected)
 
 
 def test_attributes_survive_cuts_between_copies(spark, handmade, tmp_path):
     run_cut_between_copies(
         spark, handmade, tmp_path, ["broker_messages"], kiosk.attribute_writer, lambda row: None not in row.values()
     )
-    assert_rows(kiosk.ATTRIBUTES.read(spark, str(tmp_path)), handmade.sql(check_queries()["attribute_gather_stream"]))
+    assert_rows(
+        kiosk.ATTRIBUTES.read(spark, f"{tmp_path}/out"), handmade.sql(check_queries()["attribute_gather_stream"])
+    )
 
 
 def test_a_request_is_answered_once_when_its_copy_comes_in_a_later_batch(spark, handmade, tmp_path):
@@ -85,7 +87,7 @@ def test_a_request_is_answered_once_when_its_copy_comes_in_a_later_batch(spark,
         return kiosk.recommendation_writer(posts, load_recommender(spark, handmade.dir), folder)
 
     run_cut_between_copies(spark, handmade, tmp_path, ["form_posts"], writer_for, lambda row: row["route"] == "outfit")
-    answered = sorted(row.post_id for row in kiosk.ANSWERS.read(spark, str(tmp_path)).collect())
+    answered = sorted(row.post_id for row in kiosk.ANSWERS.read(spark, f"{tmp_path}/out").collect())
     assert answered == [post_id for post_id, _ in recommender.outfit_posts(handmade)]
 
 

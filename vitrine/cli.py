@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from vitrine.plans import all_jobs
 from vitrine.session import build_session
 from vitrine.sources.sinks import save_table
+from vitrine.workspace import claim_folder
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -32,7 +33,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     offered = {"out_dir": options.out, "seed": getattr(options, "seed", None)}
     accepted = inspect.signature(options.job).parameters
     passed = {name: value for name, value in offered.items() if name in accepted and value is not None}
-    result = options.job(build_session(options.master), options.data, **passed)
+    spark = build_session(options.master)
+    if options.out:
+        claim_folder(spark, options.out)
+    result = options.job(spark, options.data, **passed)
     if options.out:
         result = save_table(result, f"{options.out}/result")
     if options.show:

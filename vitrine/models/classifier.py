@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.workspace import run_together
+from vitrine.workspace import check_replaceable, run_together
 
 
 def _vectors(samples: DataFrame) -> DataFrame:
@@ -29,6 +29,7 @@ def fit_classifier(
 
     Among equally accurate models the earliest penalty wins.
     """
+    check_replaceable(train.sparkSession, path)
     train = train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
 
     def candidate(penalty: float) -> tuple[int, LogisticRegressionModel]:
@@ -47,5 +48,5 @@ def predict_classes(samples: DataFrame, path: str) -> DataFrame:
     return LogisticRegressionModel.load(path).transform(_vectors(samples)).select(
         *kept,
         F.col("prediction").cast("int").alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )

@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 
 from vitrine.functions.randomness import DEFAULT_SEED
+from vitrine.workspace import check_replaceable
 
 
 def _assembled(samples: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -28,6 +29,7 @@ def fit_forest(
     regressor = RandomForestRegressor(
         labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=5, featureSubsetStrategy="all", seed=seed
     )
+    check_replaceable(samples.sparkSession, path)
     regressor.fit(_assembled(samples, features)).write().overwrite().save(path)
 
 

@@ -43,7 +43,7 @@ def fit_least_absolute(
         "kind",
         "1D AS z0",
         *(f"coalesce(try_divide(x{at} - {means}[{at}], {scales}[{at}]), 0D) AS z{at + 1}" for at in range(width - 1)),
-        "y"
+        "y",
     )
     fitted = " + ".join(f"z{at} * state[{at}]" for at in range(width))
     products = ", ".join(

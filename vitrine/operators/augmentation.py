@@ -61,7 +61,7 @@ def move_boxes(boxes: DataFrame, min_visible: float = 0.4) -> DataFrame:
         "scale * cos(radians(angle)) AS _cos",
         "scale * sin(radians(angle)) AS _sin",
         "(cx - 0.5D) * width AS _dx",
-        "(cy - 0.5D) * height AS _dy"
+        "(cy - 0.5D) * height AS _dy",
     )
     moved = Box.from_centre(
         F.expr("width * (0.5D + shift_x) + _cos * _dx - _sin * _dy"),

@@ -83,6 +83,17 @@ def _settle(boxes: Column, limit: float) -> Column:
     return F.aggregate(boxes, nothing, visit)
 
 
+def _check_tails(waiting: DataFrame, kept: DataFrame, limit: float) -> DataFrame:
+    """The boxes behind their group's ``last`` settled one, each with the first ``keeper`` that covers it, if any."""
+    crowded = kept.where("last IS NOT NULL")
+    cuts = as_lookup(crowded.select(*_GROUP, "last").distinct())
+    tails = widen(waiting.join(cuts, _GROUP).where("box > last").drop("last"), *_GROUP, "box")
+    keepers = as_lookup(crowded.selectExpr("image_id AS keeper_image", "class_id AS keeper_class", "keeper"))
+    same_group = F.expr("image_id = keeper_image AND class_id = keeper_class")
+    covered = tails.join(keepers, same_group & _overlaps(F.col("keeper"), F.col("box"), limit), "left")
+    return materialize(covered.groupBy(*_GROUP, "box").agg(F.min("keeper").alias("keeper")))
+
+
 def suppress_overlaps(
     detections: DataFrame, min_score: float = 0.7, max_overlap: float = 0.3, block: int = 1000
 ) -> DataFrame:
@@ -92,53 +103,29 @@ def suppress_overlaps(
     them. The rest of a crowded group is then checked against the kept boxes across all tasks, and only its
     survivors enter the next pass. The result does not depend on ``block``.
     """
-    waiting = (
-        detections.where(F.col("score") > min_score)
-        .selectExpr(*_GROUP, "struct(-score AS weakness, det_idx, x1, y1, x2, y2) AS box")
-        .distinct()
-    )
-    credits = []
+    confident = detections.where(F.col("score") > min_score)
+    waiting = confident.selectExpr(*_GROUP, "struct(-score AS weakness, det_idx, x1, y1, x2, y2) AS box").distinct()
+    state, last = _settle(F.col("boxes"), max_overlap).alias("state"), F.get("boxes", block - 1).alias("last")
+    keepers = """inline(transform(state.kept, (keeper, at) -> named_struct(
+        'keeper', keeper,
+        'suppressed', size(state.suppressors) - size(array_remove(state.suppressors, at + 1L)))))"""
+    counts = []
     while True:
         heads = top_per_group(waiting, _GROUP, ["box.weakness", "box.det_idx"], block)
-        settled, measured = materialize_measured(
-            heads.groupBy(*_GROUP)
-            .agg(F.sort_array(F.collect_list("box")).alias("boxes"))
-            .select(
-                *_GROUP, _settle(F.col("boxes"), max_overlap).alias("state"), F.get("boxes", block - 1).alias("last")
-            ),
-            crowded=F.count("last"),
-        )
-        kept = settled.selectExpr(
-            *_GROUP,
-            "last",
-            """inline(transform(state.kept, (keeper, at) -> named_struct(
-                'keeper', keeper,
-                'suppressed', size(state.suppressors) - size(array_remove(state.suppressors, at + 1L)))))""",
-        )
-        credits.append(kept.drop("last"))
+        blocks = heads.groupBy(*_GROUP).agg(F.sort_array(F.collect_list("box")).alias("boxes"))
+        settled, measured = materialize_measured(blocks.select(*_GROUP, state, last), crowded=F.count("last"))
+        kept = settled.selectExpr(*_GROUP, "last", keepers)
+        counts.append(kept.drop("last"))
         if not measured["crowded"]:
             break
-        cuts = as_lookup(settled.where("last IS NOT NULL").select(*_GROUP, "last"))
-        tails = widen(waiting.join(cuts, _GROUP).where("box > last").drop("last"), *_GROUP, "box")
-        keepers = as_lookup(
-            kept.where("last IS NOT NULL").selectExpr("image_id AS keeper_image", "class_id AS keeper_class", "keeper")
-        )
-        covered = F.expr("image_id = keeper_image AND class_id = keeper_class") & _overlaps(
-            F.col("keeper"), F.col("box"), max_overlap
-        )
-        checked = materialize(
-            tails.join(keepers, covered, "left").groupBy(*_GROUP, "box").agg(F.min("keeper").alias("keeper"))
-        )
-        credits.append(checked.where("keeper IS NOT NULL").selectExpr(*_GROUP, "keeper", "1 AS suppressed"))
-        waiting = checked.where("keeper IS NULL").drop("keeper")
-
-    totals = credits[0]
-    if len(credits) > 1:
-        totals = (
-            reduce(DataFrame.unionByName, credits)
-            .groupBy(*_GROUP, "keeper")
-            .agg(F.sum("suppressed").alias("suppressed"))
-        )
-    return totals.selectExpr(
-        "image_id", "keeper.det_idx", "class_id", "-keeper.weakness AS score", "int(suppressed) AS suppressed"
-    )
+        checked = _check_tails(waiting, kept, max_overlap)
+        # An empty box overlaps nothing, so it is kept without waiting for its turn.
+        decided = F.col("keeper").isNotNull() | (Box.of(F.col("box")).area == 0)
+        verdict = ("coalesce(keeper, box) AS keeper", "int(keeper IS NOT NULL) AS suppressed")
+        counts.append(checked.where(decided).selectExpr(*_GROUP, *verdict))
+        waiting = checked.where(~decided).drop("keeper")
+
+    totals = reduce(DataFrame.unionByName, counts)
+    if len(counts) > 1:
+        totals = totals.groupBy(*_GROUP, "keeper").agg(F.expr("int(sum(suppressed)) AS suppressed"))
+    return totals.selectExpr("image_id", "keeper.det_idx", "class_id", "-keeper.weakness AS score", "suppressed")

@@ -81,7 +81,8 @@ def with_captions(recommendations: DataFrame, queries: DataFrame) -> DataFrame:
     asked = queries.selectExpr("post_id", "side", "style AS asked_style", "category AS asked_category")
     caption = f"""CASE
         WHEN context != '' THEN named_struct('context', context, 'title', category)
-        WHEN asked_style != '' AND asked_category != '' THEN named_struct('context', asked_style, 'title', asked_category)
+        WHEN asked_style != '' AND asked_category != ''
+            THEN named_struct('context', asked_style, 'title', asked_category)
         ELSE named_struct('context', '{DEFAULT_CONTEXT}', 'title', '{DEFAULT_TITLE}') END AS caption"""
     kept = [name for name in recommendations.columns if name != "style"]
     with_context = recommendations.withColumn("context", normalize_styles(F.col("style")))

@@ -107,7 +107,8 @@ def combine_pairs(
 def render_outfits(outfits: DataFrame, crops: DataFrame) -> DataFrame:
     """Draw each distinct outfit once, its top above its bottom, and count the ``posts`` that share it.
 
-    ``crops`` has one picture per ``file_id`` and ``side`` and is read several times. Outfits that lack a crop are left out.
+    ``crops`` has one picture per ``file_id`` and ``side`` and is read several times. Outfits that lack a crop are
+    left out.
     """
     drawable = outfits.select("top_file_id", "bottom_file_id")
     available = as_lookup(crops.select("file_id", "side"))

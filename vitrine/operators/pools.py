@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.text import build_tokens
 from vitrine.operators.layout import as_lookup
-from vitrine.operators.tfidf import idf
+from vitrine.operators.tfidf import idf, scoped_frequencies
 from vitrine.vocabulary import BOTTOM_CATEGORIES, SEGMENTS, TOP_CATEGORIES
 from vitrine.workspace import materialize_measured
 
@@ -82,7 +82,7 @@ class Shelves:
             "facet",
             *by,
             F.col("sign").alias("tier2"),
-            F.expr(f"if({in_folder}, int(sign = 0), sign) AS tier3")
+            F.expr(f"if({in_folder}, int(sign = 0), sign) AS tier3"),
         )
         keys = faceted.columns[:-2]
         return as_lookup(faceted.groupBy(*keys).agg(F.sum("tier2").alias("tier2"), F.sum("tier3").alias("tier3")))
@@ -149,14 +149,7 @@ class Pools:
 
     def token_weights(self, shelf_items: DataFrame) -> DataFrame:
         """Each pool's weights. The query is a member, so a token it holds has one more holder."""
-        mentions = shelf_items.selectExpr(
-            "scope", "explode(array_distinct(tokens)) AS token", "1 AS df", "false AS asked"
-        )
-        holders = (
-            mentions.union(self.queries.selectExpr("scope", "explode(tokens)", "0", "true"))
-            .groupBy("scope", "token")
-            .agg(F.sum("df").alias("df"), F.bool_or("asked").alias("asked"))
-        )
+        holders = scoped_frequencies(shelf_items, self.queries)
         if self._widened is not None:
             counts = self._shelves.facet_counts(F.expr("explode(array_distinct(tokens)) AS token"))
             holders = (

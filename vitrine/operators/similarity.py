@@ -15,7 +15,7 @@ from vitrine.operators.overlap_index import (
     possible_overlaps,
 )
 from vitrine.operators.ranking import top_per_group
-from vitrine.operators.tfidf import count_documents, document_frequencies, idf, term_frequencies
+from vitrine.operators.tfidf import count_documents, document_frequencies, idf, scoped_frequencies, term_frequencies
 from vitrine.workspace import materialize_measured
 
 # How finely descriptions are sorted by the share of their length that lies in an overlap.
@@ -28,14 +28,10 @@ def nearest_items(queries: DataFrame, items: DataFrame, k: int = 10, cap: int =
     Tokens are weighed over the items of all scopes. Queries do not count as documents.
     """
     items, size = count_documents(items)
-    mentions = items.selectExpr("scope", "explode(array_distinct(tokens)) AS token", "1 AS held", "false AS asked").union(
-        queries.selectExpr("scope", "explode(tokens)", "0", "true")
-    )
-    weight = idf(size, F.expr("sum(held) OVER (PARTITION BY token)"))
     weights = (
-        mentions.groupBy("scope", "token")
-        .agg(F.sum("held").alias("held"), F.bool_or("asked").alias("asked"))
-        .select("scope", "token", weight.alias("idf"), weight.alias("matched_idf"), "asked")
+        scoped_frequencies(items, queries)
+        .withColumn("idf", idf(size, F.expr("sum(df) OVER (PARTITION BY token)")))
+        .selectExpr("scope", "token", "idf", "idf AS matched_idf", "asked")
     )
     return OverlapIndex(queries, items.withColumn("cap", F.lit(cap)), weights, k).search(queries)
 

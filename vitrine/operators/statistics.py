@@ -239,6 +239,7 @@ def density_curves(df: DataFrame, by: str, columns: Sequence[str], points: int =
         )
     )
     x = f"(start + 2 * span * point / {points - 1})"
+    kernel = f"exp(-0.5D * pow(({x} - value) / bandwidth, 2)) / (bandwidth * sqrt(2 * pi()))"
     first = "int(greatest(0, floor((value - reach - start) / spacing)))"
     last = f"int(least({points - 1}, ceil((value + reach - start) / spacing)))"
     sums = (
@@ -246,11 +247,7 @@ def density_curves(df: DataFrame, by: str, columns: Sequence[str], points: int =
         .join(grids, group)
         .selectExpr("*", f"explode(sequence({first}, {last})) AS point")
         .groupBy(*group, "point")
-        .agg(
-            F.expr(
-                f"sum(n * exp(-0.5D * pow(({x} - value) / bandwidth, 2)) / (total * bandwidth)) / sqrt(2 * pi()) AS density"
-            )
-        )
+        .agg(F.expr(f"sum(n / total * {kernel}) AS density"))
     )
     return (
         grids.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point")

@@ -73,7 +73,7 @@ def pooled_features(pictures: DataFrame, grid: int = 8) -> DataFrame:
 
 
 def flip_at_random(pictures: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Mirror ``data`` left to right and top to bottom, each with probability one half, noted in ``flip_h`` and ``flip_v``."""
+    """Mirror ``data`` left to right (``flip_h``) and top to bottom (``flip_v``), each with probability one half."""
 
     def flip(data: bytes, across: bool, down: bool) -> Iterator[tuple[bytes, bool, bool]]:
         planes = np.frombuffer(data, np.uint8).reshape(3, SIDE, SIDE)

@@ -19,13 +19,12 @@ from vitrine.operators.timelines import BUCKET_SECONDS
 from vitrine.workspace import materialize
 
 _CHUNK = ["camera_id", "chunk"]
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def _chunks(frames: DataFrame, seconds: int) -> DataFrame:
     """Per camera and stretch of arrival time, the frames that are newer than all before them; no others can pass."""
-    newest_before = (
-        "max(time) OVER (PARTITION BY camera_id, chunk ORDER BY received, frame_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    newest_before = f"max(time) OVER (PARTITION BY camera_id, chunk ORDER BY received, frame_id {_EARLIER_ROWS})"
     return (
         frames.selectExpr(
             "camera_id",
@@ -44,15 +43,11 @@ def _chunks(frames: DataFrame, seconds: int) -> DataFrame:
 
 def _routes(chunks: DataFrame, min_gap: int) -> DataFrame:
     """Per chunk, the times at which it can be entered and the last passed time that each entry leads to."""
-    newest_before = (
-        "max(array_max(times)) OVER (PARTITION BY camera_id ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    entries = (
-        f"filter(times, (time, at) -> coalesce(time > seen, true) AND (at = 0 OR times[at - 1] - seen < {min_gap}))"
-    )
-    exits = (
-        f"transform(entries, entry -> aggregate(times, entry, (last, time) -> if(time - last >= {min_gap}, time, last)))"
-    )
+    newest_before = f"max(array_max(times)) OVER (PARTITION BY camera_id ORDER BY chunk {_EARLIER_ROWS})"
+    entries = f"""filter(times, (time, at) ->
+        coalesce(time > seen, true) AND (at = 0 OR times[at - 1] - seen < {min_gap}))"""
+    exits = f"""transform(entries, entry ->
+        aggregate(times, entry, (last, time) -> if(time - last >= {min_gap}, time, last)))"""
     return (
         chunks.join(chunks.selectExpr(*_CHUNK, f"{newest_before} AS seen").hint("merge"), _CHUNK)
         .selectExpr("*", f"{entries} AS entries")

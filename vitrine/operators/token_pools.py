@@ -72,7 +72,7 @@ def _score_pools(pools: DataFrame) -> DataFrame:
         "item.item_id",
         "item.category",
         "item.shelf",
-        "coalesce(item.tokens, tokens) AS tokens"
+        "coalesce(item.tokens, tokens) AS tokens",
     )
     terms = term_frequencies(members, ["query", "pool_size", "member", "item_id", "category", "shelf"]).withColumns(
         {

@@ -1,23 +1,19 @@
-"""From frames and track lists to votes, and from votes to each person's age and gender."""
+"""Giving frames their track lists, and the tracked people their faces."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.faces import class_age, class_gender, is_employee
+from vitrine.functions.faces import is_employee
 from vitrine.functions.logits import best_class
 from vitrine.operators.ranking import top_per_group
-from vitrine.operators.timelines import asof_join, number_events
-
-TRACK = ("camera_id", "track_id")
-ESTIMATE_COLUMNS = ("frame_id", "track_pos", *TRACK, "vote_no", "gender", "age", "emp")
+from vitrine.operators.timelines import asof_join
 
 # The widths of the pictures that the tracker and the face detector work on.
 TRACK_CANVAS, FACE_CANVAS = 800, 480
 # Two people stand level if their boxes end less than this many pixels apart.
 LEVEL_GAP = 10
-CYCLE = 5
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
@@ -57,156 +53,24 @@ def match_faces(frames: DataFrame) -> DataFrame:
     from left to right. If they do not, the lowest box belongs to the widest face, and so on down the line,
     but only the first of those pairs is trusted when faces are missing.
     """
-    ordered = (
-        frames.where("size(tracks) > 0 AND size(faces) > 0")
-        .selectExpr(
-            "*",
-            "sort_array(transform(tracks, (track, at) -> struct(-bigint(track.bndbox[3]) AS depth, at AS at))) AS by_depth",
-        )
-        .selectExpr("*", f"coalesce(get(by_depth, 1).depth - by_depth[0].depth < {LEVEL_GAP}, false) AS level")
-    )
+    by_depth = "sort_array(transform(tracks, (track, at) -> struct(-bigint(track.bndbox[3]) AS depth, at AS at)))"
+    from_left = "sort_array(transform(tracks, (track, at) -> struct(track.bndbox[0] AS x1, at AS at)))"
+    by_width = "sort_array(transform(faces, face -> struct(-face.width AS depth, face.face_pos AS at, face AS face)))"
     distance = f"abs({FACE_CANVAS}L * track.bndbox[0] - {TRACK_CANVAS}L * face.x1)"
+    nearest = f"array_min(transform(faces, face -> struct({distance} AS distance, face AS face))).face"
+    pair = "(track, face) -> struct(track.at AS track_pos, face AS face)"
     pairs = f"""CASE
-        WHEN size(faces) > size(tracks) THEN transform(tracks, (track, at) -> named_struct(
-            'track_pos', at, 'face', array_min(transform(faces, face -> struct({distance} AS distance, face AS face))).face))
-        WHEN level THEN zip_with(
-            slice(sort_array(transform(tracks, (track, at) -> struct(track.bndbox[0] AS x1, at AS at))), 1, size(faces)),
-            sort_array(faces),
-            (track, face) -> named_struct('track_pos', track.at, 'face', face))
-        ELSE slice(
-            zip_with(
-                by_depth,
-                sort_array(transform(faces, face -> struct(-face.width AS depth, face.face_pos AS at, face AS face))),
-                (track, ranked) -> named_struct('track_pos', track.at, 'face', ranked.face)),
-            1, if(size(faces) = size(tracks), size(faces), 1))
+        WHEN size(faces) > size(tracks)
+            THEN transform(tracks, (track, at) -> struct(at AS track_pos, {nearest} AS face))
+        WHEN get(by_depth, 1).depth - by_depth[0].depth < {LEVEL_GAP}
+            THEN zip_with(slice({from_left}, 1, size(faces)), sort_array(faces), {pair})
+        ELSE slice(zip_with(by_depth, {by_width}.face, {pair}), 1, if(size(faces) = size(tracks), size(faces), 1))
         END"""
-    return ordered.selectExpr("frame_id", "camera_id", "ts", "received", "tracks", f"inline({pairs})").selectExpr(
-        "frame_id",
-        "track_pos",
-        "camera_id",
-        "tracks[track_pos].id AS track_id",
-        "ts",
-        "received",
-        "face.face_pos",
-        "face.face_class",
-        "face.emp"
-    )
-
-
-def cast_votes(matches: DataFrame) -> DataFrame:
-    """Each match as a vote for an ``age`` and a ``gender`` of its track."""
-    face_class = F.col("face_class")
-    return matches.withColumns({"age": class_age(face_class), "gender": class_gender(face_class)}).drop(
-        "face_pos", "face_class"
-    )
-
-
-def _damped(age: str, centre: str) -> str:
-    """SQL for an age weighted down by its distance from ``centre``."""
-    return f"({age} * (1D - abs({centre} - {age}) / 100D))"
-
-
-def _recent(name: str) -> list[str]:
-    """The columns that hold a value of this vote and of the earlier ones in its cycle, which are null if absent."""
-    return [name, *(f"{name}_{back}" for back in range(1, CYCLE))]
-
-
-def _tallies(name: str) -> list[str]:
-    """SQL for how often each recent value occurs among them, as ``<column>_tally``."""
-    return [
-        f"{' + '.join(f'if({own} = {other}, 1, 0)' for other in _recent(name))} AS {own}_tally" for own in _recent(name)
-    ]
-
-
-def _first_with_tally(name: str, tally: str) -> str:
-    """SQL for the earliest recent value that occurs ``tally`` times."""
-    return f"CASE {' '.join(f'WHEN {own}_tally = {tally} THEN {own}' for own in reversed(_recent(name)))} END"
-
-
-def estimate_in_cycles(votes: DataFrame, clock: str = "ts") -> DataFrame:
-    """Number each track's votes in cycles of five and estimate the person from the cycle's votes so far.
-
-    Adds ``vote_no``, ``estimated_gender``, ``estimated_age`` and ``cycle_open``, which is true while the cycle has
-    fewer than five votes. The age is the most frequent one, except at the third and fifth vote, where it is a
-    mean that is damped around the consensus. ``votes`` is read twice.
-    """
-    cycle = f"OVER (PARTITION BY {', '.join(TRACK)}, cycle ORDER BY vote_no)"
-    ages = _recent("age")
-    tallied = (
-        number_events(votes, TRACK, clock, ["frame_id", "track_pos"])
-        .selectExpr("*", f"position DIV {CYCLE} AS cycle", f"int(position % {CYCLE}) + 1 AS vote_no")
-        .selectExpr(
-            "*",
-            *(
-                f"lag({name}, {back}) {cycle} AS {name}_{back}"
-                for name in ("age", "gender")
-                for back in range(1, CYCLE)
-            ),
-            f"max(vote_no) OVER (PARTITION BY {', '.join(TRACK)}, cycle) < {CYCLE} AS cycle_open",
-        )
-        .selectExpr("*", *_tallies("age"), *_tallies("gender"))
-        .selectExpr(
-            "*",
-            *(
-                f"greatest({', '.join(f'{own}_tally' for own in _recent(name))}) AS top_{name}_tally"
-                for name in ("age", "gender")
-            ),
-        )
-        .selectExpr(
-            "*",
-            f"{_first_with_tally('gender', 'top_gender_tally')} AS estimated_gender",
-            f"{_first_with_tally('age', 'top_age_tally')} AS commonest",
-            f"{_first_with_tally('age', '1')} AS odd_one",
-            f"{' + '.join(f'int({age}_tally = 2)' for age in ages)} = 4 AND vote_no = {CYCLE} AS two_pairs",
-        )
-    )
-    centre = f"""CASE
-        WHEN two_pairs THEN ({" + ".join(ages)} - odd_one) / 4
-        WHEN top_age_tally = 1 THEN sort_array(array({", ".join(ages)}), false)[int(vote_no DIV 2)]
-        ELSE commonest END"""
-    age = f"""CASE
-        WHEN two_pairs THEN ({_damped("odd_one", "centre")} + 2 * centre) / 3
-        WHEN vote_no IN (3, {CYCLE}) THEN ({" + ".join(f"coalesce({_damped(age, 'centre')}, 0D)" for age in ages)}) / vote_no
-        ELSE commonest END"""
-    return tallied.selectExpr("*", f"{centre} AS centre").selectExpr(
-        *votes.columns, "vote_no", "estimated_gender", f"{age} AS estimated_age", "cycle_open"
-    )
-
-
-def as_estimates(estimated: DataFrame) -> DataFrame:
-    """The result of :func:`estimate_in_cycles` as it is published."""
-    return estimated.withColumns(
-        {"gender": F.col("estimated_gender"), "age": F.col("estimated_age")}
-    ).select(*ESTIMATE_COLUMNS)
-
-
-def overall_majority(votes: DataFrame) -> DataFrame:
-    """One gender and age per track from all its votes; ties go to the value seen first.
-
-    Votes are tallied per track and class first, so a track never collects more than the fourteen classes.
-    """
-
-    def majority(name: str) -> str:
-        return f"""array_min(transform(tallies, own -> struct(
-            -aggregate(tallies, 0L, (total, other) -> total + if(other.{name} = own.{name}, other.votes, 0)) AS rarity,
-            own.first_seen AS first_seen,
-            own.{name} AS value))).value AS {name}"""
-
-    weighted = f"aggregate(tallies, 0D, (total, tally) -> total + tally.votes * {_damped('tally.age', 'age')}) / votes"
+    frame = ["frame_id", "camera_id", "ts", "received"]
     return (
-        votes.groupBy(*TRACK, "age", "gender")
-        .agg(
-            F.expr("count(*) AS votes"),
-            F.expr("min(struct(ts, frame_id, track_pos)) AS first_seen"),
-            F.expr("max(ts) AS last_ts"),
-        )
-        .groupBy(*TRACK)
-        .agg(
-            F.expr("collect_list(struct(age, gender, votes, first_seen)) AS tallies"),
-            F.expr("sum(votes) AS votes"),
-            F.expr("min(first_seen.ts) AS first_ts"),
-            F.expr("max(last_ts) AS last_ts"),
-        )
-        .selectExpr("*", majority("gender"), majority("age"))
-        .selectExpr(*TRACK, "votes", "gender", "age", f"{weighted} AS weighted_age", "first_ts", "last_ts")
+        frames.where("size(tracks) > 0 AND size(faces) > 0")
+        .withColumn("by_depth", F.expr(by_depth))
+        .selectExpr(*frame, "tracks", f"inline({pairs})")
+        .withColumn("track_id", F.expr("tracks[track_pos].id"))
+        .select(*frame, "track_pos", "track_id", "face.face_pos", "face.face_class", "face.emp")
     )

@@ -69,7 +69,7 @@ def follow_best_epoch(epochs: DataFrame) -> DataFrame:
         "accuracy",
         "so_far.accuracy AS best_accuracy",
         "int(-so_far.earliness) AS best_epoch",
-        "epoch = -overall.earliness AS chosen"
+        "epoch = -overall.earliness AS chosen",
     )
 
 
@@ -92,13 +92,14 @@ def find_early_stops(losses: DataFrame, patience: int = 7, min_delta: float = 0.
     """
     margin = f"{LOSS_TOLERANCE - min_delta!r}D"
     run = "PARTITION BY run_id ORDER BY epoch"
+    earlier = f"{run} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     candidates = (
         losses.selectExpr(
             "*",
             f"row_number() OVER ({run}) AS place",
             f"count(*) OVER ({run} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS epochs",
             f"lead(epoch, {patience}) OVER ({run}) AS deadline",
-            f"coalesce(min(loss) OVER ({run} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), double('inf')) AS lowest",
+            f"coalesce(min(loss) OVER ({earlier}), double('inf')) AS lowest",
         )
         .where(f"loss <= lowest + greatest({margin}, 0) * place")
         .selectExpr("*", f"count_if(loss <= lowest + {margin}) OVER ({run}) AS stretch")

@@ -54,7 +54,7 @@ def annotation_detection_merge(spark: SparkSession, data_dir: str, out_dir: str
         "w",
         "h",
         "nullif(points, array()) AS points",
-        "coalesce(applied[slot], 0) AS applied"
+        "coalesce(applied[slot], 0) AS applied",
     )
 
 

@@ -9,6 +9,7 @@ from vitrine.functions import faces, logits
 from vitrine.operators import tracking
 from vitrine.operators.layout import spread
 from vitrine.operators.throttle import throttle
+from vitrine.operators.votes import as_estimates, cast_votes, estimate_in_cycles, overall_majority
 from vitrine.sources.messages import decode_track_lists, track_messages
 from vitrine.sources.sinks import save_table, save_with_quarantine
 from vitrine.sources.tables import read_table
@@ -72,14 +73,14 @@ def track_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Match faces to tracks and smooth each person's age and gender over cycles of five votes."""
     folder = job_folder(spark, "track_estimates", out_dir)
     track_lists = save_with_quarantine(_track_lists(spark, data_dir), f"{folder}/track_lists", F.col("tracks").isNull())
-    votes = materialize(tracking.cast_votes(_matches(spark, data_dir, track_lists)))
-    return save_table(tracking.as_estimates(tracking.estimate_in_cycles(votes)), f"{folder}/estimates")
+    votes = materialize(cast_votes(_matches(spark, data_dir, track_lists)))
+    return save_table(as_estimates(estimate_in_cycles(votes)), f"{folder}/estimates")
 
 
 def track_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each tracked person one overall gender and age from all their votes."""
-    return tracking.overall_majority(
-        tracking.cast_votes(_matches(spark, data_dir, materialize(_track_lists(spark, data_dir))))
+    return overall_majority(
+        cast_votes(_matches(spark, data_dir, materialize(_track_lists(spark, data_dir))))
     )
 
 

@@ -110,7 +110,7 @@ def _save_vectors(spark: SparkSession, fitted: tfidf.TfIdf, folder: str) -> Data
     vectors, _ = run_together(
         spark,
         lambda: save_table(fitted.weights, f"{folder}/vectors"),
-        lambda: PARQUET.write(fitted.frequencies, f"{folder}/frequencies")
+        lambda: PARQUET.write(fitted.frequencies, f"{folder}/frequencies"),
     )
     return vectors
 

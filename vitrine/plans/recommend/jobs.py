@@ -103,7 +103,7 @@ def crop_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         "recommendation IS NOT NULL AS kept",
         "recommendation.item_id",
-        "recommendation.rank"
+        "recommendation.rank",
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import edits
 from vitrine.operators.pictures import PICTURE
-from vitrine.operators.tracking import ESTIMATE_COLUMNS
+from vitrine.operators.votes import ESTIMATE_COLUMNS
 from vitrine.plans.inputs import load_recommender
 from vitrine.sources.tables import read_table
 from vitrine.streaming import kiosk, tracks, video

@@ -57,8 +57,8 @@ def _outline(polygons: str) -> str:
     listed = f"""flatten(transform({_read(polygons, "array<array<int>>", 0, POINTS)},
         point -> if(get(point, 0) IS NULL OR get(point, 1) IS NULL, array(), slice(point, 1, 2))))"""
     # An x goes to twice its number and a y to the place after it, so sorting interleaves them.
-    place = f"""2L * try_cast(substr(entry.key, {len(X) + 1}) AS int)
-        + CASE WHEN entry.value IS NULL THEN NULL WHEN entry.key LIKE '{X}%' THEN 0 WHEN entry.key LIKE '{Y}%' THEN 1 END"""
+    axis = f"CASE WHEN entry.key LIKE '{X}%' THEN 0 WHEN entry.key LIKE '{Y}%' THEN 1 END"
+    place = f"if(entry.value IS NULL, NULL, 2L * try_cast(substr(entry.key, {len(X) + 1}) AS int) + {axis})"
     coordinates = f"""sort_array(transform(map_entries({_read(polygons, "map<string, int>", 0)}),
         entry -> struct({place} AS place, entry.value AS value)))"""
     numbered = f"""transform(array({coordinates}), sorted -> filter(sorted, (own, at) ->

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.workspace import exists, is_written, materialize
+from vitrine.workspace import check_replaceable, exists, is_written, materialize
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,8 @@ class FileFormat:
 
     def write(self, df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
         """Write ``df`` in one of Spark's save modes, with a folder per value of ``partition_by``."""
+        if mode == "overwrite":
+            check_replaceable(df.sparkSession, path)
         df.write.format(self.source).options(**self.options).partitionBy(*partition_by).mode(mode).save(path)
 
     def write_if_absent(self, df: DataFrame, path: str) -> None:

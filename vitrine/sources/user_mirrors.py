@@ -69,5 +69,5 @@ def read_user_mirrors(files: DataFrame) -> DataFrame:
         "line_no",
         "bad",
         *(f"if(bad, NULL, {name}) AS {name}" for name in TAB_MIRROR.columns),
-        "if(bad, line, NULL) AS raw"
+        "if(bad, line, NULL) AS raw",
     )

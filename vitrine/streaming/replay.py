@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitrine.operators.layout import shuffle_width, spread
 from vitrine.session import temporary_settings
 from vitrine.sources.sinks import PICTURES
-from vitrine.workspace import exists, is_written, make_folder, move, run_together
+from vitrine.workspace import claim_folder, exists, is_written, make_folder, move, run_together, touch
 
-MIN_BATCHES = 3
+MIN_BATCHES, MAX_BATCHES = 3, 1024
 ROWS_PER_BATCH = 50_000_000
 
 
@@ -34,27 +34,31 @@ def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def _stage(tables: Mapping[str, DataFrame], arrival: str, folder: str, min_batches: int) -> None:
+def _slice_number(instant: str, cuts: Sequence[int], first: int = 0) -> str:
+    """SQL for ``first`` plus the number of ascending ``cuts`` at or before the instant, by bisection."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    before = _slice_number(instant, cuts[:middle], first)
+    after = _slice_number(instant, cuts[middle + 1 :], first + middle + 1)
+    return f"if({instant} < {cuts[middle]}, {before}, {after})"
+
+
+def _stage(spark: SparkSession, tables: Mapping[str, DataFrame], arrival: str, folder: str, min_batches: int) -> None:
     """Cut all tables at the same instants into slices of about equal size."""
-    spark = next(iter(tables.values())).sparkSession
-    instant = F.unix_micros(arrival)
-    instants = reduce(DataFrame.union, (table.select(instant.alias("instant")) for table in tables.values()))
-    slices = max(min_batches, math.ceil(instants.count() / ROWS_PER_BATCH))
-    starts = instants.agg(
+    instant = f"unix_micros({arrival})"
+    instants = reduce(DataFrame.union, (table.selectExpr(f"{instant} AS instant") for table in tables.values()))
+    slices = max(min_batches, min(MAX_BATCHES, math.ceil(instants.count() / ROWS_PER_BATCH)))
+    (starts,) = instants.agg(
         F.percentile_approx("instant", [at / slices for at in range(slices)], 100 * slices)
-    ).first()[0]
-    cuts = sorted(set(starts or []))[1:]
-    number = F.expr(
-        f"CASE {' '.join(f'WHEN unix_micros({arrival}) < {cut} THEN {at}' for at, cut in enumerate(cuts))} WHEN true THEN {len(cuts)} END"
-    )
-    run_together(
-        spark,
-        *(
-            partial(PICTURES.write, spread(table).withColumn("slice", number), f"{folder}/{name}", ["slice"])
-            for name, table in tables.items()
-        )
-    )
-    make_folder(spark, f"{folder}/_SUCCESS")
+    ).first()
+    number = F.expr(_slice_number(instant, sorted(set(starts or []))[1:]))
+
+    def write(name: str) -> None:
+        PICTURES.write(spread(tables[name]).withColumn("slice", number), f"{folder}/{name}", ["slice"])
+
+    run_together(spark, *(partial(write, name) for name in tables))
+    touch(spark, f"{folder}/_SUCCESS")
 
 
 def replay(
@@ -70,9 +74,10 @@ def replay(
     replay carries on where it was stopped; it does not look at the tables a second time.
     """
     spark = next(iter(tables.values())).sparkSession
+    claim_folder(spark, folder)
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
     if not is_written(spark, staged):
-        _stage(tables, arrival, staged, min_batches)
+        _stage(spark, tables, arrival, staged, min_batches)
     for name in tables:
         make_folder(spark, f"{inbox}/{name}")
     writer = job(

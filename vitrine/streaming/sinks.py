@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitrine.session import temporary_settings
 from vitrine.sources.sinks import PARQUET, FileFormat
 from vitrine.sources.tables import conform_schema, rows_to_frame
-from vitrine.workspace import exists
+from vitrine.workspace import claim_folder, exists
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,7 @@ class Carry:
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that passes every batch to ``handle`` and keeps its progress in ``folder``."""
+    claim_folder(stream.sparkSession, folder)
     # A stateful query turns adaptive execution off in its session, but the work on a batch relies on it for skew.
     adaptive = {"spark.sql.adaptive.enabled": stream.sparkSession.conf.get("spark.sql.adaptive.enabled")}
 

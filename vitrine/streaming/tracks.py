@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.operators import tracking
+from vitrine.operators.votes import as_estimates, cast_votes, estimate_in_cycles
 from vitrine.sources.messages import TRACK_LIST_SCHEMA, decode_track_lists, track_messages
 from vitrine.sources.sinks import JSON_LINES
 from vitrine.streaming.arrivals import without_copies
@@ -30,7 +31,7 @@ TRACKED_FRAMES = Feed(
 ESTIMATES = Feed(
     "estimates",
     "id bigint, gender string, age double, emp int, camera_id bigint, frame_id bigint, track_pos int, vote_no int",
-    JSON_LINES
+    JSON_LINES,
 )
 
 _LATEST = Carry(
@@ -39,7 +40,8 @@ _LATEST = Carry(
 )
 _OPEN_CYCLES = Carry(
     "open_cycles",
-    "frame_id bigint, track_pos int, camera_id bigint, track_id bigint, ts timestamp, received timestamp, emp int, age int, gender string",
+    "frame_id bigint, track_pos int, camera_id bigint, track_id bigint, ts timestamp, received timestamp, "
+    "emp int, age int, gender string",
 )
 
 
@@ -51,7 +53,7 @@ def track_list_writer(messages: DataFrame, folder: str) -> DataStreamWriter:
         entries = lists.selectExpr("*", "posexplode(tracks) AS (track_pos, track)").selectExpr(
             "*",
             "track.id AS track_id",
-            *(f"track.bndbox[{at}] AS {name}" for at, name in enumerate(("x1", "y1", "x2", "y2")))
+            *(f"track.bndbox[{at}] AS {name}" for at, name in enumerate(("x1", "y1", "x2", "y2"))),
         )
         run_together(
             batch.sparkSession,
@@ -108,9 +110,9 @@ def track_estimates_writer(frames: DataFrame, messages: DataFrame, folder: str)
     def consume(tracked: DataFrame, batch_id: int) -> None:
         # An open cycle is carried over whole, so numbering its votes from the start again gives the same places.
         earlier = _OPEN_CYCLES.take_over(tracked.sparkSession, folder, batch_id).withColumn("published", F.lit(True))
-        new = tracking.cast_votes(tracking.match_faces(tracked)).withColumn("published", F.lit(False))
-        estimated = materialize(tracking.estimate_in_cycles(materialize(new.unionByName(earlier)), clock="received"))
-        estimates = tracking.as_estimates(estimated.where("NOT published")).withColumnRenamed("track_id", "id")
+        new = cast_votes(tracking.match_faces(tracked)).withColumn("published", F.lit(False))
+        estimated = materialize(estimate_in_cycles(materialize(new.unionByName(earlier)), clock="received"))
+        estimates = as_estimates(estimated.where("NOT published")).withColumnRenamed("track_id", "id")
         run_together(
             tracked.sparkSession,
             lambda: ESTIMATES.publish(estimates, folder, batch_id),

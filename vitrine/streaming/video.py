@@ -20,7 +20,8 @@ from vitrine.workspace import materialize, run_together
 
 EDITED_FRAMES = Feed(
     "frames",
-    "frame_id bigint, camera_id bigint, height int, width int, pixels binary, channel_means array<double>, error string",
+    "frame_id bigint, camera_id bigint, height int, width int, pixels binary, "
+    "channel_means array<double>, error string",
     PICTURES,
 )
 RELAYED_FRAMES = Feed(
@@ -46,21 +47,15 @@ def relay_writer(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Each camera's last passed time goes in first, as a frame without an id, and so passes again.
-        earlier = _LAST_PASSED.take_over(spark, folder, batch_id)
-        timed = batch.select("frame_id", "camera_id", "ts", "received").unionByName(
-            earlier.withColumn("received", F.expr(_LONG_AGO)), allowMissingColumns=True
-        )
-        passed = materialize(throttle(timed, per_second))
-        pictures = distinct_frames(batch.where(is_intact()).select("frame_id", *PICTURE))
-        relayed = widen(passed.where("frame_id IS NOT NULL"), "frame_id").join(
-            pictures.hint("merge"), "frame_id", "left"
-        )
+        earlier = _LAST_PASSED.take_over(spark, folder, batch_id).withColumn("received", F.expr(_LONG_AGO))
+        passed = materialize(throttle(batch.unionByName(earlier, allowMissingColumns=True), per_second))
+        pictures = distinct_frames(batch.where(is_intact()).select("frame_id", *PICTURE)).hint("merge")
+        relayed = widen(passed.where("frame_id IS NOT NULL").drop("ts"), "frame_id").join(pictures, "frame_id", "left")
+        latest = passed.groupBy("camera_id").agg(F.max("ts").alias("ts"))
         run_together(
             spark,
-            lambda: RELAYED_FRAMES.publish(
-                edit_pictures(relayed.drop("ts"), [edits.resize(width, height)]), folder, batch_id
-            ),
-            lambda: _LAST_PASSED.hand_over(passed.groupBy("camera_id").agg(F.max("ts").alias("ts")), folder, batch_id),
+            lambda: RELAYED_FRAMES.publish(edit_pictures(relayed, [edits.resize(width, height)]), folder, batch_id),
+            lambda: _LAST_PASSED.hand_over(latest, folder, batch_id),
         )
 
     return for_each_batch(frames.select("frame_id", "camera_id", "ts", "received", *PICTURE), folder, handle)

@@ -12,6 +12,8 @@ from urllib.parse import unquote
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+OUTPUT_MARKER = "_VITRINE_OUTPUT"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -28,9 +30,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """``out_dir`` if the caller chose one, else a new folder for this run in the shared folder."""
-    if out_dir is not None:
-        return str(out_dir).rstrip("/")
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}" if out_dir is None else str(out_dir).rstrip("/")
+    claim_folder(spark, folder)
+    return folder
+
+
+def claim_folder(spark: SparkSession, folder: str) -> None:
+    """Mark a new or empty folder as holding job outputs. A folder with other people's files is refused."""
+    if exists(spark, f"{folder}/{OUTPUT_MARKER}"):
+        return
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{folder} is not empty and holds no outputs of this library; choose a new folder")
+    touch(spark, f"{folder}/{OUTPUT_MARKER}")
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over ``path`` unless it is absent or lies inside a claimed output folder."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    folder = file_system.makeQualified(location)
+    while (folder := folder.getParent()) is not None:
+        if exists(spark, f"{folder.toString().rstrip('/')}/{OUTPUT_MARKER}"):
+            return
+    raise FileExistsError(f"{path} exists and is not an output of this library")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -62,6 +86,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file and its folders unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
     file_system, location = _locate(spark, source)
