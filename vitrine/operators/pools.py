@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,6 @@ class Shelves:
         categories = [category for side in sides.values() for category in set(side.categories)]
         if len(categories) != len(set(categories)):
             raise ValueError("a category can belong to one side only")
-        self.sides = sides
         side = F.coalesce(*(F.when(F.col("category").isin(*rule.categories), name) for name, rule in sides.items()))
         shelved = items.withColumn("side", side).withColumns(
             {
@@ -74,18 +74,18 @@ class Shelves:
         self.items, self.sizes = materialize_measured(shelved, **counts)
         self.short = {shelf: size for shelf, size in needed.items() if 1 + self.sizes[shelf] < size}
 
-    def facet_counts(self, *by: Column | str) -> DataFrame:
-        """What the items contribute to tiers 2 and 3 of the pools with each facet."""
-        in_folder = f"style_folder = '{REQUEST_FOLDER}'"
-        faceted = self.items.selectExpr("*", f"inline({_FACETS})").select(
-            "segment",
-            "facet",
-            *by,
-            F.col("sign").alias("tier2"),
-            F.expr(f"if({in_folder}, int(sign = 0), sign) AS tier3"),
+    @cached_property
+    def facet_counts(self) -> DataFrame:
+        """What each facet adds to tiers 2 and 3: the holders of each ``token`` and, under a null token, the members."""
+        return as_lookup(
+            self.items.selectExpr("*", "shelf AS item_shelf", f"inline({_FACETS})")
+            .selectExpr("*", "explode(array_append(array_distinct(tokens), string(NULL))) AS token")
+            .groupBy("segment", "facet", "token", "item_shelf")
+            .agg(
+                F.expr("sum(sign) AS tier2"),
+                F.expr(f"sum(if(style_folder = '{REQUEST_FOLDER}', int(facet = 'folder'), sign)) AS tier3"),
+            )
         )
-        keys = faceted.columns[:-2]
-        return as_lookup(faceted.groupBy(*keys).agg(F.sum("tier2").alias("tier2"), F.sum("tier3").alias("tier3")))
 
 
 class Pools:
@@ -103,7 +103,7 @@ class Pools:
     def _widen(self, queries: DataFrame) -> DataFrame:
         """One row per pool whose shelf is too small, with the tiers it uses and the members they add."""
         pools = queries.selectExpr("scope", "segment", "shelf", f"{_FACETS}.facet AS facets").distinct()
-        counts = self._shelves.facet_counts(F.col("shelf").alias("item_shelf"))
+        counts = self._shelves.facet_counts.where("token IS NULL")
         tiers = (
             pools.selectExpr("*", "explode(facets) AS facet")
             .join(counts, ["segment", "facet"], "left")
@@ -145,17 +145,17 @@ class Pools:
         shared = items.where(~short).withColumn("scope", F.col("shelf"))
         if self._widened is None:
             return shared
-        return shared.unionByName(self._widened.select("scope", "shelf").join(as_lookup(items.where(short)), "shelf"))
+        # The short shelves were counted: each holds fewer items than its minimum pool.
+        return shared.unionByName(self._widened.select("scope", "shelf").join(F.broadcast(items.where(short)), "shelf"))
 
     def token_weights(self, shelf_items: DataFrame) -> DataFrame:
         """Each pool's weights. The query is a member, so a token it holds has one more holder."""
         holders = scoped_frequencies(shelf_items, self.queries)
         if self._widened is not None:
-            counts = self._shelves.facet_counts(F.expr("explode(array_distinct(tokens)) AS token"))
             holders = (
                 holders.join(self._widened, "scope", "left")
                 .selectExpr("*", "explode_outer(facets) AS facet")
-                .join(counts, ["segment", "facet", "token"], "left")
+                .join(self._shelves.facet_counts, ["segment", "facet", "token"], "left")
                 .groupBy("scope", "token", "asked")
                 .agg(F.expr("max(df) + coalesce(sum(tier2 + if(third, tier3, 0)), 0) AS df"))
             )

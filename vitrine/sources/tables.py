@@ -76,8 +76,6 @@ def rows_to_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
 
 def conform_schema(df: DataFrame, schema: str) -> DataFrame:
     """Bring records of an older layout to ``schema``: add absent columns as null, drop others, widen types."""
-    columns = [
-        (F.col(field.name) if field.name in df.columns else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
-    ]
-    return df.select(*columns)
+    present = {name: f"`{name}`" for name in df.columns}
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    return df.selectExpr(*(f"CAST({present.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in types.items()))
