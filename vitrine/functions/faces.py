@@ -45,7 +45,7 @@ def body_box(face: Column) -> Box:
 
 
 def shows_body(face: Column) -> Column:
-    """Whether enough of the body is in the picture to judge the clothes."""
+    """Whether enough of the body is in the picture to tell a uniform."""
     return body_box(face).height >= MIN_BODY_HEIGHT
 
 

@@ -130,6 +130,13 @@ def feature_columns(features: Features) -> list[str]:
     return [f"double(CASE kind {case} ELSE 0 END) AS x{at}" for at, case in enumerate(cases)]
 
 
+def symmetric(upper: Sequence[float], size: int) -> np.ndarray:
+    """The symmetric matrix with the given upper triangle, listed row by row."""
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper
+    return matrix + np.triu(matrix, 1).T
+
+
 def collect_moments(
     samples: DataFrame, features: Features, label: str, also_by: Sequence[str] = ()
 ) -> dict[Any, Moments]:
@@ -150,10 +157,8 @@ def collect_moments(
     )
     moments = {}
     for row in summaries.collect():
-        upper = np.zeros((len(names), len(names)))
-        upper[np.triu_indices(len(names))] = row.covariances
         own = [*range(len(features[row.kind])), -1]
-        scatter = ((upper + np.triu(upper, 1).T) * row.n)[np.ix_(own, own)]
+        scatter = symmetric(row.covariances, len(names))[np.ix_(own, own)] * row.n
         total, lowest, highest = (np.array(row[measure])[own] for measure in ("sum", "min", "max"))
         key = tuple(row[: 1 + len(also_by)]) if also_by else row.kind
         moments[key] = Moments(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from itertools import combinations_with_replacement
 
@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.models.linear import Features, LinearModel, feature_columns, fit_linear
+from vitrine.models.linear import Features, LinearModel, feature_columns, fit_linear, symmetric
 
 # Residuals below this share of the mean absolute error all get the same weight, which keeps weights finite.
 _SMOOTHING = 0.01
@@ -18,11 +18,44 @@ _SMOOTHING = 0.01
 
 def _per_kind(vectors: Mapping[str, np.ndarray], width: int) -> str:
     """SQL for the row's own vector. Spark keeps a literal map out of the generated code, so passes share that code."""
-    padded = {kind: np.pad(vector, (0, width - len(vector))).tolist() for kind, vector in vectors.items()}
-    entries = ", ".join(
-        f"'{kind}', array({', '.join(f'{value!r}D' for value in values)})" for kind, values in padded.items()
+
+    def array(vector: np.ndarray) -> str:
+        return "array(" + ", ".join(f"{value!r}D" for value in np.pad(vector, (0, width - len(vector))).tolist()) + ")"
+
+    return "map(" + ", ".join(f"'{kind}', {array(vector)}" for kind, vector in vectors.items()) + ")[kind]"
+
+
+def _design(samples: DataFrame, features: Features, label: str, models: Mapping[str, LinearModel]) -> DataFrame:
+    """``kind``, a constant ``z0``, the standardised features ``z1``, ``z2``, ... and the label ``y``."""
+    width = max(map(len, features.values()))
+    means = _per_kind({kind: model.mean for kind, model in models.items()}, width)
+    scales = _per_kind({kind: model.deviation for kind, model in models.items()}, width)
+    scaled = [f"coalesce(try_divide(x{at} - {means}[{at}], {scales}[{at}]), 0D) AS z{at + 1}" for at in range(width)]
+    positional = samples.selectExpr("kind", *feature_columns(features), f"double({label}) AS y")
+    return positional.selectExpr("kind", "1D AS z0", *scaled, "y")
+
+
+def _reweigh(
+    design: DataFrame, models: Mapping[str, LinearModel], floors: Mapping[str, float]
+) -> Iterator[tuple[str, float, LinearModel]]:
+    """Per kind, its model's mean absolute error and the fit that weighs each row by the inverse of its error."""
+    names = design.columns[1:]
+    terms = len(names) - 1
+    coefficients = _per_kind({kind: np.append(model.intercept, model.weights) for kind, model in models.items()}, terms)
+    floor = _per_kind({kind: np.array([value]) for kind, value in floors.items()}, 1)
+    fitted = " + ".join(f"z{at} * coefficients[{at}]" for at in range(terms))
+    products = ", ".join(f"sum({a} * {b} * weight)" for a, b in combinations_with_replacement(names, 2))
+    sums = (
+        design.selectExpr("*", f"{coefficients} AS coefficients")
+        .selectExpr("*", f"abs(y - ({fitted})) AS error")
+        .selectExpr("*", f"1 / greatest(error, {floor}[0]) AS weight")
+        .groupBy("kind")
+        .agg(F.avg("error"), F.expr(f"array({products}) AS products"))
     )
-    return f"map({entries})[kind]"
+    for kind, error, upper in sums.collect():
+        normal, model = symmetric(upper, len(names)), models[kind]
+        intercept, *weights = np.linalg.lstsq(normal[:-1, :-1], normal[:-1, -1], rcond=1e-12)[0].tolist()
+        yield kind, error, replace(model, intercept=intercept, weights=np.array(weights[: len(model.features)]))
 
 
 def fit_least_absolute(
@@ -30,53 +63,21 @@ def fit_least_absolute(
 ) -> dict[str, LinearModel]:
     """Per kind, the linear model of least absolute error, which outlying labels cannot pull far.
 
-    Each pass over the complete ``samples`` is one aggregation for all kinds. Passes end when none lowers any
-    kind's error by more than the share ``tolerance``.
+    Each pass over the complete ``samples`` is one aggregation for all kinds. Passes end when one lowers no kind's
+    error by more than the share ``tolerance``.
     """
     models = fit_linear(samples, features, label)
     if not models:
         return models
-    width = 1 + max(map(len, features.values()))
-    means = _per_kind({kind: model.mean for kind, model in models.items()}, width)
-    scales = _per_kind({kind: model.deviation for kind, model in models.items()}, width)
-    design = samples.selectExpr("kind", *feature_columns(features), f"double({label}) AS y").selectExpr(
-        "kind",
-        "1D AS z0",
-        *(f"coalesce(try_divide(x{at} - {means}[{at}], {scales}[{at}]), 0D) AS z{at + 1}" for at in range(width - 1)),
-        "y",
-    )
-    fitted = " + ".join(f"z{at} * state[{at}]" for at in range(width))
-    products = ", ".join(
-        f"sum({a} * {b} / greatest(error, state[{width}]))"
-        for a, b in combinations_with_replacement(design.columns[1:], 2)
-    )
-
-    current = {
-        kind: np.pad([model.intercept, *model.weights], (0, width - 1 - len(model.weights)))
-        for kind, model in models.items()
-    }
-    best, errors, floors = dict(current), dict.fromkeys(models, np.inf), dict.fromkeys(models, _SMOOTHING)
+    design = _design(samples, features, label, models)
+    best, errors, floors = dict(models), dict.fromkeys(models, np.inf), dict.fromkeys(models, _SMOOTHING)
     for _ in range(max_passes):
-        state = _per_kind({kind: np.append(current[kind], floors[kind]) for kind in models}, width + 1)
-        sums = (
-            design.selectExpr("*", f"{state} AS state")
-            .selectExpr("*", f"abs(y - ({fitted})) AS error")
-            .groupBy("kind")
-            .agg(F.avg("error").alias("error"), F.expr(f"array({products}) AS products"))
-        )
         improving = False
-        for kind, error, upper in sums.collect():
+        for kind, error, refitted in _reweigh(design, dict(models), dict(floors)):
             improving |= error < errors[kind] * (1 - tolerance)
             if error < errors[kind]:
-                best[kind], errors[kind] = current[kind], error
-            normal = np.zeros((width + 1, width + 1))
-            normal[np.triu_indices(width + 1)] = upper
-            normal += np.triu(normal, 1).T
-            current[kind] = np.linalg.lstsq(normal[:-1, :-1], normal[:-1, -1], rcond=1e-12)[0]
-            floors[kind] = max(error * _SMOOTHING, 1e-9)
+                best[kind], errors[kind] = models[kind], error
+            models[kind], floors[kind] = refitted, max(error * _SMOOTHING, 1e-9)
         if not improving:
             break
-    return {
-        kind: replace(model, intercept=float(best[kind][0]), weights=best[kind][1 : 1 + len(model.weights)])
-        for kind, model in models.items()
-    }
+    return best

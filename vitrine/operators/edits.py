@@ -70,4 +70,4 @@ def swap_channels() -> Edit:
 
 def brighten(factor: float) -> Edit:
     """Multiply all levels, saturating at white."""
-    return lambda picture: pixels.to_levels(picture * float(factor))
+    return lambda picture: pixels.to_levels((picture * float(factor)).clip(0, 255))

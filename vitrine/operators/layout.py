@@ -50,7 +50,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or one per core where none is configured."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def widen(df: DataFrame, *keys: Column | str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vitrine.operators.layout import as_lookup, fingerprint, salted_join, widen
 from vitrine.operators.ranking import diversified_top_k, top_per_group
 from vitrine.operators.tfidf import term_frequencies
-from vitrine.workspace import materialize_measured
+from vitrine.workspace import materialize, materialize_measured
 
 # Scores count as tied when they agree to this many decimals.
 SCORE_DECIMALS = 6
@@ -27,6 +27,11 @@ TIE_WIDTH = 1.01 * 10.0**-SCORE_DECIMALS
 # Up to this many tokens all subsets are listed; longer descriptions find their overlaps by a join.
 SHORT_DESCRIPTION = 8
 
+# A term's share of its vector's squared length, and of the dot product per occurrence on the other side.
+_UNMATCHED_SQUARE = "pow(term.tf * term.idf, 2)"
+_MATCHED_SQUARE = "pow(term.tf * term.matched_idf, 2)"
+_FACTOR = "term.tf * term.matched_idf * term.matched_idf"
+
 
 def score_level() -> Column:
     """The ``score`` column as it is compared: rounded, and counted in units of the last decimal."""
@@ -38,32 +43,54 @@ def description_key() -> Column:
     return fingerprint("scope", F.sort_array("tokens"))
 
 
-def possible_overlaps(documents: DataFrame, others: DataFrame, any_long: bool) -> DataFrame:
-    """One row per document and token set that it may have in common with one of ``others``.
+def _listed_overlaps(documents: DataFrame) -> DataFrame:
+    """Every subset of a short document's terms, and only the empty one of a long document's."""
+    chosen = "mask > 0 AND getbit(mask, at) = 1"
+    subsets = f"if(size(terms) > {SHORT_DESCRIPTION}, 1, shiftleft(1, size(terms)))"
+    return documents.selectExpr("*", f"explode(sequence(0, {subsets} - 1)) AS mask").selectExpr(
+        "* EXCEPT (terms, mask)",
+        f"filter(terms, (term, at) -> {chosen}) AS matched",
+        f"filter(terms, (term, at) -> NOT ({chosen})) AS unmatched",
+    )
 
-    Both frames list their sorted, distinct tokens in ``live``. The set is added as the array ``shared`` and
-    the join key ``overlap``, and the document's remaining tokens as ``rest``.
-    """
-    listed = documents.selectExpr(
-        "*",
-        f"""explode(transform(
-            sequence(0, if(size(live) > {SHORT_DESCRIPTION}, 0, shiftleft(1, size(live)) - 1)),
-            mask -> filter(live, (token, at) -> mask > 0 AND getbit(mask, at) = 1))) AS shared""",
+
+def _joined_overlaps(documents: DataFrame, others: DataFrame) -> DataFrame:
+    """The non-empty subsets of a long document's terms that it really has in common with one of ``others``."""
+    tokens = fingerprint("scope", "terms.token")
+    long_ones = documents.where(f"size(terms) > {SHORT_DESCRIPTION}").withColumn("_own", tokens)
+    ours = long_ones.selectExpr("scope", "_own", "posexplode(terms.token) AS (place, token)").distinct()
+    theirs = (
+        others.withColumn("_other", tokens).selectExpr("scope", "_other", "explode(terms.token) AS token").distinct()
     )
-    if any_long:
-        long_ones = documents.where(f"size(live) > {SHORT_DESCRIPTION}").withColumn(
-            "_list", fingerprint("scope", "live")
-        )
-        theirs = others.select("scope", "live").distinct().withColumn("_other", fingerprint("live"))
-        met = salted_join(
-            long_ones.selectExpr("scope", "_list", "explode(live) AS token").distinct(),
-            theirs.selectExpr("scope", "_other", "explode(live) AS token"),
-            ["scope", "token"],
-            "_other",
-        )
-        found = met.groupBy("_list", "_other").agg(F.expr("sort_array(collect_list(token)) AS shared"))
-        listed = listed.unionByName(long_ones.join(found.drop("_other").distinct(), "_list").drop("_list"))
-    return listed.withColumns({"overlap": fingerprint("scope", "shared"), "rest": F.array_except("live", "shared")})
+    found = (
+        salted_join(ours, theirs, ["scope", "token"], "_other")
+        .groupBy("_own", "_other")
+        .agg(F.expr("sort_array(collect_list(place)) AS places"))
+        .select("_own", "places")
+        .distinct()
+    )
+    return long_ones.join(found, "_own").selectExpr(
+        "* EXCEPT (terms, _own, places)",
+        "transform(places, at -> terms[at]) AS matched",
+        "transform(array_except(sequence(0, size(terms) - 1), places), at -> terms[at]) AS unmatched",
+    )
+
+
+def possible_overlaps(documents: DataFrame, others: DataFrame, most_terms: int | None) -> DataFrame:
+    """One row per document and set of tokens that it may have in common with one of ``others``.
+
+    Both frames have a ``scope`` and at most ``most_terms`` ``terms``, sorted by token. These are divided into
+    ``matched`` and ``unmatched``; ``overlap`` is the join key of the former and ``rest`` lists the latter's tokens.
+    """
+    divided = _listed_overlaps(documents)
+    if (most_terms or 0) > SHORT_DESCRIPTION:
+        divided = divided.unionByName(materialize(_joined_overlaps(documents, others)))
+    return divided.withColumns({"overlap": fingerprint("scope", "matched.token"), "rest": F.col("unmatched.token")})
+
+
+def _sum_over(terms: str, value: str) -> str:
+    """SQL for the sum of ``value`` over each ``term`` of an array."""
+    return f"aggregate({terms}, 0D, (total, term) -> total + {value})"
 
 
 class OverlapIndex:
@@ -89,25 +116,25 @@ class OverlapIndex:
 
         vectors, measured = materialize_measured(
             self._vectors(queries, items, weights),
-            most_tokens=F.expr("max(size(live))"),
+            most_terms=F.expr("max(size(terms))"),
             longest_query=F.expr("max(query_length)"),
         )
-        any_long = (measured["most_tokens"] or 0) > SHORT_DESCRIPTION
+        most_terms, longest_query = measured["most_terms"], measured["longest_query"] or 1.0
         item_vectors, query_vectors = vectors.where("query IS NULL"), vectors.where("query IS NOT NULL")
-        self.postings = self._postings(
-            possible_overlaps(item_vectors, query_vectors, any_long), measured["longest_query"] or 1.0
-        )
-        self.probes = possible_overlaps(query_vectors, item_vectors, any_long).selectExpr(
+        self.postings = self._postings(possible_overlaps(item_vectors, query_vectors, most_terms), longest_query)
+        self.probes = possible_overlaps(query_vectors, item_vectors, most_terms).selectExpr(
             "overlap",
             "query",
             "query_length",
             "rest AS query_rest",
-            """transform(filter(terms, term -> array_contains(shared, term.token)),
-                term -> term.tf * term.matched_idf * term.matched_idf) AS factors""",
+            f"transform(matched, term -> {_FACTOR}) AS factors",
         )
 
     def _vectors(self, queries: DataFrame, items: DataFrame, weights: DataFrame) -> DataFrame:
-        """The distinct queries and the items in one frame, each with its weighted ``terms``."""
+        """The distinct queries and the items in one frame, each with its weighted ``terms``.
+
+        Tokens that no query asks for can never match, so only the sum of their squares is kept, as ``unasked``.
+        """
         asked = (
             queries.select("scope", F.sort_array("tokens").alias("tokens"))
             .distinct()
@@ -131,10 +158,9 @@ class OverlapIndex:
                 "scope",
                 "if(item_id IS NULL, description, NULL) AS query",
                 "item",
-                "terms",
-                "filter(terms, term -> term.asked).token AS live",
-                """if(item_id IS NULL, sqrt(aggregate(terms, 0D,
-                    (total, term) -> total + pow(term.tf * term.matched_idf, 2))), NULL) AS query_length""",
+                "filter(terms, term -> term.asked) AS terms",
+                f"{_sum_over('terms', f'if(term.asked, 0D, {_UNMATCHED_SQUARE})')} AS unasked",
+                f"if(item_id IS NULL, sqrt({_sum_over('terms', _MATCHED_SQUARE)}), NULL) AS query_length",
             )
         )
 
@@ -145,24 +171,14 @@ class OverlapIndex:
         ``strength`` is the least score that any query gives the posting. A query's scores in a list are all the same
         multiple of it.
         """
-        measured = overlaps.selectExpr(
-            "overlap",
-            "rest",
-            "item",
-            "filter(terms, term -> array_contains(shared, term.token)) AS matched",
-            """sqrt(aggregate(terms, 0D, (total, term) ->
-                total + pow(term.tf * if(array_contains(shared, term.token), term.matched_idf, term.idf), 2)
-            )) AS length""",
-        )
-        return measured.selectExpr(
+        squares = f"unasked + {_sum_over('matched', _MATCHED_SQUARE)} + {_sum_over('unmatched', _UNMATCHED_SQUARE)}"
+        return overlaps.selectExpr("*", f"sqrt({squares}) AS length").selectExpr(
             "overlap",
             "concat(overlap, string(matched.tf)) AS list",
             "matched.tf AS counts",
             "rest",
             "length",
-            f"""coalesce(try_divide(
-                aggregate(matched, 0D, (total, term) -> total + term.tf * term.matched_idf * term.matched_idf),
-                length * {longest_query!r}D), 0D) AS strength""",
+            f"coalesce(try_divide({_sum_over('matched', _FACTOR)}, length * {longest_query!r}D), 0D) AS strength",
             "item.*",
         )
 

@@ -19,29 +19,33 @@ def to_stored(picture: np.ndarray) -> tuple[int, int, bytes]:
 
 
 def to_levels(values: np.ndarray) -> np.ndarray:
-    """The nearest byte values, halves rounded up."""
-    return np.clip(values + 0.5, 0, 255).astype(np.uint8)
+    """Values from 0 to 255 as the nearest bytes, halves rounded up."""
+    return np.add(values, 0.5, out=np.empty(values.shape, np.uint8), casting="unsafe")
 
 
 def _resample_rows(rows: np.ndarray, size: int, finish: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """``size`` rows, each the mean of the stretch of old rows that it covers."""
     count = len(rows)
+    # New row i starts ``into[i] / size`` of the way through old row ``first[i]``.
     first, into = np.divmod(np.arange(size + 1) * count, size)
+    into = into.astype(np.float32)[:, None, None]
     if size < count:
-        running = np.concatenate([np.zeros_like(rows[:1]), rows.cumsum(axis=0)])
-        covered = running[first] + rows[np.minimum(first, count - 1)] * (into / size)[:, None, None]
-        return finish(np.diff(covered, axis=0) * size / count)
-    result = finish(rows)[first[:-1]]
-    (mixed,) = np.nonzero((first[1:] > first[:-1]) & (into[1:] > 0))
+        split_off = rows[np.minimum(first, count - 1)] * (into / size)
+        return finish((np.add.reduceat(rows, first[:-1]) + np.diff(split_off, axis=0)) / (count / size))
+    result = finish(rows).take(first[:-1], axis=0)
+    mixed = np.flatnonzero((first[1:] > first[:-1]) & (into[1:, 0, 0] > 0))
     upper, lower = rows[first[mixed]], rows[first[mixed] + 1]
-    result[mixed] = finish(upper + (lower - upper) * (into[mixed + 1] / count)[:, None, None])
+    lower -= upper
+    lower *= into[mixed + 1] / count
+    lower += upper
+    result[mixed] = finish(lower)
     return result
 
 
 def resize(picture: np.ndarray, width: int, height: int) -> np.ndarray:
     """Stretch by area averaging, which neither aliases nor shifts the mean level."""
-    columns = _resample_rows(picture.swapaxes(0, 1).astype(np.float64, order="C"), width, np.asarray)
-    return _resample_rows(np.ascontiguousarray(columns.swapaxes(0, 1)), height, to_levels)
+    columns = _resample_rows(picture.transpose(1, 2, 0).astype(np.float32, order="C"), width, np.asarray)
+    return _resample_rows(np.ascontiguousarray(columns.transpose(2, 0, 1)), height, to_levels)
 
 
 def warp(

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import dot
 from vitrine.operators.layout import as_lookup, once, salted_join, widen
-from vitrine.operators.overlap_index import (
-    SCORE_DECIMALS,
-    SHORT_DESCRIPTION,
-    TIE_WIDTH,
-    OverlapIndex,
-    possible_overlaps,
-)
+from vitrine.operators.overlap_index import SCORE_DECIMALS, TIE_WIDTH, OverlapIndex, possible_overlaps
 from vitrine.operators.ranking import top_per_group
 from vitrine.operators.tfidf import count_documents, document_frequencies, idf, scoped_frequencies, term_frequencies
 from vitrine.workspace import materialize_measured
@@ -70,7 +64,6 @@ def _unit_descriptions(items: DataFrame) -> DataFrame:
             "0 AS scope",
             "id",
             "members",
-            "terms.token AS live",
             "transform(terms, term -> struct(term.token AS token, term.weight / length AS weight)) AS terms",
         )
     )
@@ -86,17 +79,10 @@ def similar_description_pairs(items: DataFrame, min_score: float = 0.8) -> DataF
     bound = min_score - TIE_WIDTH
     if bound <= 0:
         raise ValueError("min_score must be positive")
-    vectors, measured = materialize_measured(_unit_descriptions(items), most_tokens=F.expr("max(size(live))"))
-    any_long = (measured["most_tokens"] or 0) > SHORT_DESCRIPTION
+    vectors, measured = materialize_measured(_unit_descriptions(items), most_terms=F.expr("max(size(terms))"))
     heavy = (
-        possible_overlaps(vectors, vectors, any_long)
-        .selectExpr(
-            "overlap",
-            "id",
-            "members",
-            "rest",
-            "filter(terms, term -> array_contains(shared, term.token)).weight AS part",
-        )
+        possible_overlaps(vectors, vectors, measured["most_terms"])
+        .selectExpr("overlap", "id", "members", "rest", "matched.weight AS part")
         .withColumn("mass", once(F.sqrt(dot(F.col("part"), F.col("part")))))
         .where(F.col("mass") >= bound)
         .selectExpr(

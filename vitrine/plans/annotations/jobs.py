@@ -36,7 +36,7 @@ def annotation_catalog_build(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def annotation_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract and measure each garment's rectangle and polygon, and judge whether it is worth cutting out."""
+    """Extract and measure each garment's rectangle and polygon, and decide whether it is worth cutting out."""
     return measure_regions(_documents(spark, data_dir))
 
 

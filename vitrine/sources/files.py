@@ -51,11 +51,13 @@ def text_lines(files: DataFrame, read_header: Callable[[Column], Column] | None
 
     With ``read_header``, a file's first line gives no row; it is read once and attached to the others as ``header``.
     """
-    split = spread(files.select("path", "content")).select("path", F.split(file_text(), r"\r?\n").alias("lines"))
+    split = files.select("path", F.split(file_text(), r"\r?\n").alias("lines"))
     header = [] if read_header is None else ["header"]
     if read_header is not None:
         split = split.withColumn("header", once(read_header(F.col("lines")[0])))
-    lines = split.selectExpr("path", *header, "posexplode_outer(lines) AS (index, line)")
-    return lines.where(f"line != '' AND index >= {len(header)}").selectExpr(
-        "path", "index + 1 AS line_no", "line", *header
+    # Lines are spread rather than files, so that one huge file is not parsed by one task.
+    return spread(
+        split.selectExpr("path", *header, "posexplode_outer(lines) AS (index, line)")
+        .where(f"line != '' AND index >= {len(header)}")
+        .selectExpr("path", "index + 1 AS line_no", "line", *header)
     )
