@@ -55,5 +55,9 @@ def test_scans_read_only_what_a_job_needs(spark, handmade):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         pairs = plan_of(all_jobs()["image_label_pairs"](spark, handmade.dir))
         frames = plan_of(all_jobs()["frame_track_asof"](spark, handmade.dir))
+        bodies = plan_of(all_jobs()["face_body_boxes"](spark, handmade.dir))
+        signups = plan_of(all_jobs()["signup_field_clean"](spark, handmade.dir))
+    assert ",staff_logits:" in bodies and ",logits:" not in bodies
+    assert "In(route" in signups and "image:" not in signups
     assert "StringStartsWith(path,cars/)" in pairs and "content" not in pairs
     assert "faces" not in frames and "pixels" not in frames

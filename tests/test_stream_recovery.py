@@ -1,11 +1,15 @@
 """Streaming results must not depend on batch boundaries, stops or repeated batches."""
 
+from functools import partial
+from itertools import pairwise
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import cameras, recommender
+from tests.odd_tables import at
 from tests.support import assert_rows
 from vitrine.plans import check_queries
 from vitrine.plans.inputs import load_recommender
@@ -15,46 +19,67 @@ from vitrine.streaming import kiosk, replay, tracks, video
 from vitrine.streaming.sinks import Feed
 
 
+def run_in_batches(spark, data, folder, writer_for, batches):
+    """Restart the job for each batch, which gives the new rows of every table that the job reads."""
+    for name in batches[0]:
+        (folder / name).mkdir()
+    streams = [spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in batches[0]]
+    writer = writer_for(*streams, f"{folder}/out")
+    for number, batch in enumerate(batches):
+        for name, rows in batch.items():
+            table = pa.Table.from_pylist(rows, pq.read_schema(f"{data.dir}/{name}.parquet"))
+            pq.write_table(table, f"{folder}/{name}/{number}.parquet")
+        replay.drain(spark, writer)
+
+
+def arrival_order(row):
+    return row.get("received") or row["ts"], "frame_id" in row, next(iter(row.values()))
+
+
 def run_cut_between_copies(spark, data, folder, tables, writer_for, wanted=lambda row: True):
     """Feed the tables in order of arrival, in three batches that each part a ``wanted`` row from its copy."""
-    events = [
-        (row.get("received") or row["ts"], "frame_id" in row, next(iter(row.values())), name, row)
-        for name in tables
-        for row in data.stored(name)
+    events = [(name, row) for name in tables for row in data.stored(name)]
+    events.sort(key=lambda event: arrival_order(event[1]))
+    copies = [
+        index for index in range(1, len(events)) if events[index] == events[index - 1] and wanted(events[index][1])
     ]
-    events.sort(key=lambda event: event[:3])
-    copies = [at for at in range(1, len(events)) if events[at][:3] == events[at - 1][:3] and wanted(events[at][4])]
     cuts = [0, copies[len(copies) // 3], copies[2 * len(copies) // 3], len(events)]
+    batches = [
+        {name: [row for source, row in events[start:end] if source == name] for name in tables}
+        for start, end in pairwise(cuts)
+    ]
+    run_in_batches(spark, data, folder, writer_for, batches)
 
-    for name in tables:
-        (folder / name).mkdir()
-    writer = writer_for(
-        *(spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in tables), f"{folder}/out"
-    )
-    for start, end in zip(cuts, cuts[1:]):
-        for name in tables:
-            rows = [event[4] for event in events[start:end] if event[3] == name]
-            pq.write_table(
-                pa.Table.from_pylist(rows, pq.read_schema(f"{data.dir}/{name}.parquet")),
-                f"{folder}/{name}/{start}.parquet",
-            )
-        replay.drain(spark, writer)
+
+def published_estimates(spark, folder):
+    return tracks.ESTIMATES.read(spark, f"{folder}/out").withColumnRenamed("id", "track_id")
 
 
 def test_estimates_survive_cuts_between_copies(spark, handmade, tmp_path):
-    tables = ["camera_frames", "broker_messages"]
-    run_cut_between_copies(
-        spark,
-        handmade,
-        tmp_path,
-        tables,
-        tracks.track_estimates_writer,
-        lambda row: row.get("faces") and row["camera_id"] == 1,
-    )
-    assert_rows(
-        tracks.ESTIMATES.read(spark, f"{tmp_path}/out").withColumnRenamed("id", "track_id"),
-        cameras.estimates(handmade, "received"),
+    def votes(row):
+        return row.get("faces") and row["camera_id"] == 1
+
+    writer_for = partial(tracks.track_estimates_writer, in_step=True)
+    run_cut_between_copies(spark, handmade, tmp_path, ["camera_frames", "broker_messages"], writer_for, votes)
+    assert_rows(published_estimates(spark, tmp_path), cameras.estimates(handmade, "received"))
+
+
+def test_estimates_are_the_same_when_either_stream_runs_ahead(spark, handmade, tmp_path):
+    frames, messages = (
+        sorted(handmade.stored(name), key=arrival_order) for name in ("camera_frames", "broker_messages")
     )
+    later = {
+        "frame_id": -1,
+        "msg_id": -1,
+        "camera_id": 9,
+        "topic": "face_inquiry",
+        "ts": at(10**6),
+        "received": at(10**6),
+    }
+    pieces = [(frames[:150], []), ([], messages[:60]), ([], [*messages[60:], later]), ([*frames[150:], later], [])]
+    batches = [{"camera_frames": new_frames, "broker_messages": new_messages} for new_frames, new_messages in pieces]
+    run_in_batches(spark, handmade, tmp_path, tracks.track_estimates_writer, batches)
+    assert_rows(published_estimates(spark, tmp_path), cameras.estimates(handmade, "received"))
 
 
 def test_track_lists_survive_cuts_between_copies(spark, handmade, tmp_path):

@@ -83,5 +83,9 @@ def fingerprint(*columns: Column | str) -> Column:
 
 
 def once(value: Column) -> Column:
-    """Mark a costly value in a ``select``, so that later filters reuse it instead of computing it again."""
+    """Mark a costly value in a ``select``, so that later filters reuse it instead of computing it again.
+
+    For the same reason, costly arrays are unnested with ``explode_outer``: a plain ``explode`` of a column adds a
+    filter for empty arrays, which Spark pushes down together with a copy of the computation.
+    """
     return F.explode(F.array(value))

@@ -15,6 +15,7 @@ from vitrine.operators.arrow_maps import map_rows
 from vitrine.operators.edits import Edit, EditError, fit_within
 from vitrine.operators.layout import as_lookup, widen
 from vitrine.operators.ranking import number_rows
+from vitrine.workspace import materialize
 
 PICTURE = ("height", "width", "pixels")
 THUMBNAIL_BOX = 128
@@ -68,8 +69,8 @@ def make_thumbnails(pictures: DataFrame, box: int = THUMBNAIL_BOX) -> DataFrame:
 
 def pair_consecutive(photos: DataFrame) -> DataFrame:
     """Pair the intact photos of each collection in id order, as ``first`` and ``second`` with their ids."""
-    intact = photos.where(is_intact())
-    places = number_rows(intact.select("image_id", "collection"), ["image_id"], by=["collection"])
+    intact = materialize(photos.where(is_intact()).select("image_id", "collection"))
+    places = number_rows(intact, ["image_id"], by=["collection"])
     seats = as_lookup(places.selectExpr("image_id", "position DIV 2 AS pair", "position % 2 AS seat"))
     members = []
     for seat, name in enumerate(("first", "second")):
@@ -82,7 +83,7 @@ def pair_consecutive(photos: DataFrame) -> DataFrame:
 def combine_pairs(
     pairs: DataFrame,
     modes: Sequence[str] = ("blend", "vertical", "horizontal"),
-    weights: tuple[float, float] = (0.7, 0.3)
+    weights: tuple[float, float] = (0.7, 0.3),
 ) -> DataFrame:
     """One picture per pair and ``mode``. The ``second`` picture is stretched to fit the ``first``."""
     if min(weights) < 0 or not math.isclose(sum(weights), 1.0):

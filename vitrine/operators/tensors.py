@@ -13,6 +13,7 @@ from vitrine.operators.arrow_maps import map_byte_matrices, map_rows
 from vitrine.operators.layout import as_lookup, spread
 from vitrine.operators.splits import positional_split
 from vitrine.vocabulary import PICTURE_CLASSES
+from vitrine.workspace import materialize
 
 SIDE = 32
 PICTURE_BYTES = 3 * SIDE * SIDE
@@ -31,7 +32,9 @@ def is_usable() -> Column:
 
 def split_pictures(pictures: DataFrame) -> DataFrame:
     """``picture_id``, ``split`` and ``split_index`` of the usable pictures. Only ids are sorted, never pixels."""
-    return positional_split(pictures.where(is_usable()).select("picture_id"), ["picture_id"], test=0.3, valid=0.2)
+    # Sorting samples its input first; the checkpoint spares the pixels that second scan.
+    ids = materialize(pictures.where(is_usable()).select("picture_id"))
+    return positional_split(ids, ["picture_id"], test=0.3, valid=0.2)
 
 
 def with_pictures(assignments: DataFrame, pictures: DataFrame) -> DataFrame:

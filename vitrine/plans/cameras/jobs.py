@@ -20,8 +20,10 @@ def _track_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_track_lists(spread(track_messages(read_table(spark, data_dir, "broker_messages"))))
 
 
-def _faces(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = read_table(spark, data_dir, "camera_frames").where("size(faces) > 0").select("frame_id", "faces")
+def _faces(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """One row per distinct frame and ``face``, of which only the given fields are read and shuffled."""
+    wanted = F.arrays_zip(*(F.col("faces")[field].alias(field) for field in fields))
+    frames = read_table(spark, data_dir, "camera_frames").select("frame_id", wanted.alias("faces"))
     return tracking.distinct_frames(frames).selectExpr("frame_id", "posexplode(faces) AS (face_pos, face)")
 
 
@@ -33,7 +35,7 @@ def _matches(spark: SparkSession, data_dir: str, track_lists: DataFrame) -> Data
 def face_class_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each face's raw model outputs into an age decade, a gender and a probability."""
     outputs = F.col("face.logits")
-    return _faces(spark, data_dir).select(
+    return _faces(spark, data_dir, "logits").select(
         "frame_id",
         "face_pos",
         faces.class_age(logits.best_class(outputs)).alias("age"),
@@ -46,7 +48,7 @@ def face_class_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def face_body_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the padded face crop and the body box below each face, and decide whether it shows an employee."""
     face = F.col("face")
-    return _faces(spark, data_dir).select(
+    return _faces(spark, data_dir, "x1", "y1", "x2", "y2", "staff_logits").select(
         "frame_id",
         "face_pos",
         F.array(*faces.face_box(face)).alias("face_box"),

@@ -40,7 +40,7 @@ def frame_tracks_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Hold each camera's newest track list and attach it to every arriving frame."""
     folder = job_folder(spark, "frame_tracks_stream", out_dir)
     recording = {"frames": _frames(spark, data_dir), "messages": _messages(spark, data_dir)}
-    replay(recording, "received", folder, partial(tracks.frame_tracks_writer, folder=folder))
+    replay(recording, "received", folder, partial(tracks.frame_tracks_writer, folder=folder, in_step=True))
     return tracks.TRACKED_FRAMES.read(spark, folder)
 
 
@@ -48,7 +48,7 @@ def track_estimates_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     """Follow frames and track lists as they arrive and publish an age and gender estimate after every vote."""
     folder = job_folder(spark, "track_estimates_stream", out_dir)
     recording = {"frames": _frames(spark, data_dir, "faces"), "messages": _messages(spark, data_dir)}
-    replay(recording, "received", folder, partial(tracks.track_estimates_writer, folder=folder))
+    replay(recording, "received", folder, partial(tracks.track_estimates_writer, folder=folder, in_step=True))
     return tracks.ESTIMATES.read(spark, folder).withColumnRenamed("id", "track_id").select(*ESTIMATE_COLUMNS)
 
 

@@ -99,7 +99,10 @@ def read_xml_boxes(files: DataFrame) -> DataFrame:
 
 
 def read_clothing_annotations(files: DataFrame, categories: Collection[str]) -> DataFrame:
-    """Per file, its ``entries``: the ``key`` and ``category`` of each item. Null if the file is no JSON object."""
+    """Per file, its ``entries``: the ``key`` and ``category`` of each item.
+
+    A file that is no JSON object has null entries and keeps its content in ``raw``.
+    """
 
     def entry(item: Column) -> Column:
         return F.struct(
@@ -108,4 +111,5 @@ def read_clothing_annotations(files: DataFrame, categories: Collection[str]) ->
 
     entries = F.transform(F.map_entries(members(parse_json_object(file_text()))), entry)
     known = F.filter(entries, lambda item: item["key"].contains("item") & item["category"].isin(*categories))
-    return spread(files).select("path", "content", once(known).alias("entries"))
+    parsed = spread(files).withColumn("entries", once(known))
+    return parsed.selectExpr("path", "entries", "if(entries IS NULL, content, NULL) AS raw")

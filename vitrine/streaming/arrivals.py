@@ -1,8 +1,12 @@
-"""Removing the copies that a broker delivers."""
+"""Keeping streams in order of arrival, without the copies that a broker delivers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vitrine.streaming.sinks import Carry
+from vitrine.workspace import materialize_measured
 
 # Copies are equal in their arrival time too, so ids need to be remembered only while that time is current.
 COPY_HORIZON = "1 hour"
@@ -11,3 +15,21 @@ COPY_HORIZON = "1 hour"
 def without_copies(stream: DataFrame, *key: str) -> DataFrame:
     """Each row of a stream in order of ``received`` once, also if its copies fall into different batches."""
     return stream.withWatermark("received", COPY_HORIZON).dropDuplicates([*key, "received"])
+
+
+def release_in_step(batch: DataFrame, from_first: Column, folder: str, batch_id: int) -> DataFrame:
+    """Of a batch of two streams, the rows that arrived before the newest row of either. The others wait their turn.
+
+    ``from_first`` tells the streams apart. Each stream's newest row is always among the waiting ones, which is how
+    later batches know how far that stream has come.
+    """
+    waiting = Carry("waiting", ", ".join(f"{name} {kind}" for name, kind in batch.dtypes))
+    arrival = F.unix_micros("received")
+    rows, newest = materialize_measured(
+        batch.unionByName(waiting.take_over(batch.sparkSession, folder, batch_id)),
+        first=F.max(F.when(from_first, arrival)),
+        second=F.max(F.when(~from_first, arrival)),
+    )
+    released = F.lit(False) if None in newest.values() else arrival < min(newest.values())
+    waiting.hand_over(rows.where(~released), folder, batch_id)
+    return rows.where(released)

@@ -2,13 +2,16 @@
 
 They run the batch operators on each micro-batch together with what the previous batch carried over. Unlike
 state that is keyed by camera, this spreads the busiest camera over all tasks and keeps every row in the JVM.
+
+Where frames and messages are read together, rows of the stream that is ahead wait until the other has passed them.
+If the two are ``in_step``, that is, always cut at the same instants as in a replay, nothing needs to wait.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,7 +19,7 @@ from vitrine.operators import tracking
 from vitrine.operators.votes import as_estimates, cast_votes, estimate_in_cycles
 from vitrine.sources.messages import TRACK_LIST_SCHEMA, decode_track_lists, track_messages
 from vitrine.sources.sinks import JSON_LINES
-from vitrine.streaming.arrivals import without_copies
+from vitrine.streaming.arrivals import release_in_step, without_copies
 from vitrine.streaming.sinks import Carry, Feed, for_each_batch
 from vitrine.workspace import materialize, run_together
 
@@ -65,46 +68,47 @@ def track_list_writer(messages: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def _with_current_lists(
-    frames: DataFrame, messages: DataFrame, folder: str, consume: Callable[[DataFrame, int], None]
+    frames: DataFrame, messages: DataFrame, folder: str, in_step: bool, consume: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Pass each batch's distinct frames to ``consume``, with the track list their camera had when they arrived.
 
     Per camera, a batch carries over the newest list and the frames of the last instant. Copies arrive at the same
     instant, so no other frame can come again.
     """
+    is_frame = F.col("frame_id").isNotNull()
+    recency = F.rank().over(Window.partitionBy("camera_id", is_frame).orderBy(F.desc("received"), F.desc("msg_id")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark, arrived = batch.sparkSession, materialize(batch)
+        spark = batch.sparkSession
+        arrived = materialize(batch) if in_step else release_in_step(batch, is_frame, folder, batch_id)
         carried = _LATEST.take_over(spark, folder, batch_id)
-        known = arrived.where("frame_id IS NOT NULL OR tracks IS NOT NULL").select(*carried.columns).union(carried)
-        recency = (
-            "rank() OVER (PARTITION BY camera_id, frame_id IS NULL ORDER BY received DESC, msg_id DESC) AS recency"
-        )
-        new_frames = (
-            arrived.where("frame_id IS NOT NULL").select(*frames.columns).join(carried, "frame_id", "left_anti")
-        )
+        unreadable = ~is_frame & F.col("tracks").isNull()
+        known = arrived.where(~unreadable).select(*carried.columns).union(carried)
+        new_frames = arrived.where(is_frame).select(*frames.columns).join(carried, "frame_id", "left_anti")
         run_together(
             spark,
             lambda: consume(tracking.current_track_lists(new_frames, known, clock="received"), batch_id),
-            lambda: _LATEST.hand_over(known.selectExpr("*", recency).where("recency = 1"), folder, batch_id),
-            lambda: UNREADABLE_LISTS.publish(arrived.where("msg_id IS NOT NULL AND tracks IS NULL"), folder, batch_id),
+            lambda: _LATEST.hand_over(known.withColumn("recency", recency).where("recency = 1"), folder, batch_id),
+            lambda: UNREADABLE_LISTS.publish(arrived.where(unreadable), folder, batch_id),
         )
 
-    return for_each_batch(
-        frames.unionByName(decode_track_lists(track_messages(messages)), allowMissingColumns=True), folder, handle
-    )
+    both = frames.unionByName(decode_track_lists(track_messages(messages)), allowMissingColumns=True)
+    return for_each_batch(both, folder, handle)
 
 
-def frame_tracks_writer(frames: DataFrame, messages: DataFrame, folder: str) -> DataStreamWriter:
+def frame_tracks_writer(frames: DataFrame, messages: DataFrame, folder: str, in_step: bool = False) -> DataStreamWriter:
     """Publish every frame with the ids on its camera's newest track list to :data:`TRACKED_FRAMES`."""
 
     def consume(tracked: DataFrame, batch_id: int) -> None:
         TRACKED_FRAMES.publish(tracked.withColumn("track_ids", F.col("tracks.id")), folder, batch_id)
 
-    return _with_current_lists(frames.select("frame_id", "camera_id", "ts", "received"), messages, folder, consume)
+    timed = frames.select("frame_id", "camera_id", "ts", "received")
+    return _with_current_lists(timed, messages, folder, in_step, consume)
 
 
-def track_estimates_writer(frames: DataFrame, messages: DataFrame, folder: str) -> DataStreamWriter:
+def track_estimates_writer(
+    frames: DataFrame, messages: DataFrame, folder: str, in_step: bool = False
+) -> DataStreamWriter:
     """Publish an age and gender estimate after every vote to :data:`ESTIMATES`. A late frame votes when it arrives."""
 
     def consume(tracked: DataFrame, batch_id: int) -> None:
@@ -119,4 +123,4 @@ def track_estimates_writer(frames: DataFrame, messages: DataFrame, folder: str)
             lambda: _OPEN_CYCLES.hand_over(estimated.where("cycle_open"), folder, batch_id),
         )
 
-    return _with_current_lists(tracking.read_faces(frames.where("size(faces) > 0")), messages, folder, consume)
+    return _with_current_lists(tracking.read_faces(frames), messages, folder, in_step, consume)
