@@ -62,6 +62,12 @@ def test_recommend_varied_ties(spark, data):
         assert max(Counter(row["category"] for row in rows).values(), default=0) <= slow.CAPS[query["side"]]
 
 
+def test_a_posts_draw_does_not_depend_on_the_other_posts(spark, handmade):
+    recommender, queries = load_recommender(spark, handmade.dir), jobs.request_parse(spark, handmade.dir)
+    among_others = recommender.recommend(queries, tie_seed=3).where("post_id = 0")
+    assert_rows(recommender.recommend(queries.where("post_id = 0"), tie_seed=3), rows_of(among_others))
+
+
 def test_recommend_one_per_category(spark, data):
     assert_rows(jobs.recommend_one_per_category(spark, data.dir), slow.one_per_category(data))
 

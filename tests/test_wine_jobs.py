@@ -220,6 +220,16 @@ def test_the_forest_is_about_as_good_as_least_squares(spark, data_sets):
         )
 
 
+def test_held_out_grades_and_stored_order_do_not_change_the_forest(spark, handmade, tmp_path, as_on_a_cluster):
+    reds = slow.samples(handmade, "red")
+    regraded = [{**row, "quality": row["quality"] and 9} for row in reds[:20]] + reds[20:]
+    first, second = (
+        model_jobs.wine_forest(spark, DataSet.create(tmp_path / name, {"wine_samples": rows}).dir).drop("quality")
+        for name, rows in {"first": reds, "second": regraded[::-1]}.items()
+    )
+    assert_rows(first, rows_of(second))
+
+
 def robust_predictions(model, rows):
     return model["intercept"] + slow.matrix(rows, slow.COMPARED) @ [model[f"w_{name}"] for name in slow.COMPARED]
 

@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 
 from vitrine.functions.randomness import DEFAULT_SEED
+from vitrine.operators.layout import widen
 from vitrine.workspace import check_replaceable
 
 
@@ -18,6 +19,7 @@ def _assembled(samples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def fit_forest(
     samples: DataFrame,
+    key: str,
     features: Sequence[str],
     label: str,
     path: str,
@@ -30,7 +32,9 @@ def fit_forest(
         labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=5, featureSubsetStrategy="all", seed=seed
     )
     check_replaceable(samples.sparkSession, path)
-    regressor.fit(_assembled(samples, features)).write().overwrite().save(path)
+    # MLlib draws its bootstrap by partition and position, so a fixed layout makes the forest repeatable.
+    arranged = widen(samples, key).sortWithinPartitions(key)
+    regressor.fit(_assembled(arranged, features)).write().overwrite().save(path)
 
 
 def predict_with_forest(samples: DataFrame, features: Sequence[str], path: str) -> DataFrame:

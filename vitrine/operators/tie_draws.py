@@ -56,21 +56,29 @@ def search_with_random_ties(index: OverlapIndex, queries: DataFrame, key: Sequen
         lambda: number_rows(materialize(stratified), ["item_id"], by=["stratum"]),
         lambda: as_lookup(index.top_matches(strongest).groupBy("query").agg(F.collect_set("level").alias("winning"))),
     )
-    strata = numbered.where("position = 0").withColumn(
-        "turns", F.least("total", index.cap if index.category else F.lit(index.k))
+    strata = numbered.where("position = 0").select(
+        "overlap",
+        "counts",
+        "length",
+        "stratum",
+        F.col("total").alias("size"),
+        F.least("total", index.cap if index.category else F.lit(index.k)).alias("turns"),
+        # Unlike the stratum's key, its first member does not depend on which other requests are in the batch.
+        F.xxhash64("overlap", "item_id").alias("stratum_seed"),
     )
 
     def find_options() -> DataFrame:
-        scored = index.scored(as_lookup(strata.select("overlap", "counts", "length", "stratum", "total", "turns")))
+        scored = index.scored(as_lookup(strata))
         winning = scored.join(winning_levels, "query").where("array_contains(winning, level)")
-        return as_lookup(winning.selectExpr("query", "query_rest", "stratum", "total AS size", "turns", "level"))
+        return as_lookup(winning.select("query", "query_rest", "stratum", "stratum_seed", "size", "turns", "level"))
 
     options, members = run_together(
         spark, find_options, lambda: as_lookup(numbered.select("stratum", "position", "rest", *index.carried))
     )
     drawn = (
         widen(queries.select(*key, description_key().alias("query")).join(options, "query"), *key)
-        .withColumns({f"{purpose}_seed": random_key(seed, purpose, *key, "stratum") for purpose in ("member", "clock")})
+        .withColumn("member_seed", random_key(seed, "member", *key, "stratum_seed"))
+        .withColumn("clock_seed", random_key(seed, "clock", *key, "stratum_seed"))
         .selectExpr("*", "explode(sequence(0, int(turns) - 1)) AS turn")
         .withColumns({"position": once(_drawn_position()), "time": _finishing_time()})
         .join(members, ["stratum", "position"])

@@ -145,11 +145,11 @@ def wine_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def wine_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Predict the quality of the held-out samples with a random forest of 100 trees per kind."""
     folder = job_folder(spark, "wine_forest", out_dir)
-    samples = materialize(linear.complete_samples(_held_out(spark, data_dir), COMPARISON_FEATURES, LABEL))
+    samples = linear.complete_samples(_held_out(spark, data_dir), COMPARISON_FEATURES, LABEL)
 
     def predict(kind: str, lowest: int, highest: int) -> DataFrame:
         own, path = samples.where(F.col("kind") == kind), f"{folder}/forest/{kind}"
-        fit_forest(own.where("split = 'train'"), COMPARISON_FEATURES[kind], LABEL, path)
+        fit_forest(own.where("split = 'train'"), "sample_id", COMPARISON_FEATURES[kind], LABEL, path)
         # Summing the trees' means can overshoot the labels' range in the last digit.
         bounded = f"least(greatest(prediction, {lowest}), {highest}) AS prediction"
         return predict_with_forest(own, COMPARISON_FEATURES[kind], path).selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -25,9 +26,13 @@ class FileFormat:
 
     def write(self, df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
         """Write ``df`` in one of Spark's save modes, with a folder per value of ``partition_by``."""
+        writer = df.write.format(self.source).options(**self.options).partitionBy(*partition_by).mode(mode)
         if mode == "overwrite":
             check_replaceable(df.sparkSession, path)
-        df.write.format(self.source).options(**self.options).partitionBy(*partition_by).mode(mode).save(path)
+        if mode == "append":
+            # Under the default attempt id, the commit would also publish the finished tasks of a killed append.
+            writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(path)
 
     def write_if_absent(self, df: DataFrame, path: str) -> None:
         """Write unless an earlier write finished. Spark's ``ignore`` mode would accept a half-written folder."""
