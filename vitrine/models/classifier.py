@@ -23,7 +23,7 @@ def fit_classifier(
     classes: int,
     path: str,
     penalties: Sequence[float] = (1.0, 0.1),
-    max_iterations: int = 20
+    max_iterations: int = 20,
 ) -> None:
     """Fit one model of ``label`` on ``features`` per penalty, and save the one with the best validation accuracy.
 

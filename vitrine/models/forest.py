@@ -25,7 +25,7 @@ def fit_forest(
     path: str,
     trees: int = 100,
     depth: int = 5,
-    seed: int = DEFAULT_SEED
+    seed: int = DEFAULT_SEED,
 ) -> None:
     """Fit a forest to complete samples and save it at ``path``."""
     regressor = RandomForestRegressor(

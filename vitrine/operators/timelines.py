@@ -25,7 +25,7 @@ def asof_join(
     time: str,
     event_id: str,
     snapshot_id: str,
-    bucket_seconds: int = BUCKET_SECONDS
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Give each distinct event, as the struct ``snapshot``, its key's latest snapshot at or before its time.
 

@@ -109,6 +109,7 @@ def revise_document(document: Column, revisions: Column) -> Column:
     ``revisions`` maps a slot to a struct of ``category``, which fills an absent one, ``outline``, an array of
     ``x`` and ``y``, and ``rectangle``, a struct of ``x``, ``y``, ``w`` and ``h``. Null parts change nothing.
     """
+    # Each revision is wrapped in an array, so that slots without one are visited too and lose their polygons.
     by_key = F.map_from_arrays(
         F.lit(list(SLOT_KEYS.values())), F.transform(F.lit(list(SLOT_KEYS)), lambda slot: F.array(revisions[slot]))
     )

@@ -66,7 +66,7 @@ def replay(
     arrival: str,
     folder: str,
     job: Callable[..., DataStreamWriter],
-    min_batches: int = MIN_BATCHES
+    min_batches: int = MIN_BATCHES,
 ) -> None:
     """Feed ``tables`` to ``job`` as streams, one slice of the timestamp column ``arrival`` per batch.
 

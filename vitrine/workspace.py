@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="vitrine-")
-    if context.getCheckpointDir() is None:
+    if not (context.getCheckpointDir() or "").startswith(qualified_path(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
