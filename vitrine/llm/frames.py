@@ -19,6 +19,9 @@ from vitrine.workspace import materialize, materialize_measured
 # Working arrays are some fifty times the size of the text they describe.
 CHUNK_BYTES = 1024 * 1024
 
+# An operator holds several lookups at once, so each must be smaller than a lone one could be.
+LOOKUP_BYTES = 16 * 1024 * 1024
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -34,6 +37,15 @@ def settle_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[
         return materialize_measured(df, **measures)
 
 
+def lookup(df: DataFrame, array_bytes: Column | int = 0) -> DataFrame:
+    """Settle one side of a join, and broadcast it only if it proves small. Otherwise it is shuffled like any table.
+
+    Its columns must be numbers or short keys, apart from arrays that take ``array_bytes`` in a row.
+    """
+    stored, measured = settle_measured(df, size=F.sum(F.lit(24 * len(df.columns)) + array_bytes))
+    return F.broadcast(stored) if (measured["size"] or 0) <= LOOKUP_BYTES else stored.hint("merge")
+
+
 def utf8(text: Column | str = "text") -> Column:
     """The bytes of a text. Null is the empty text."""
     return F.coalesce(text, F.lit("")).cast("binary")
