@@ -21,7 +21,6 @@ from vitrine.llm.frames import (
     columns_except,
     computed,
     list_array,
-    lookup,
     map_batches,
     settle,
     settle_measured,
@@ -64,12 +63,11 @@ def _candidate_stretches(docs: DataFrame, width: int, gram: int) -> DataFrame:
     stretches = settle(texts.select("document", _stretches_of(F.col("data"), width, gram)))
     stretches = stretches.select("document", _each_stretch())
     unfinished = F.expr("count(*) > 1 OR any(periodic) AS unfinished")
-    shared = lookup(stretches.groupBy("bucket").agg(unfinished).where("unfinished").select("bucket"))
-    wanted = lookup(
+    shared = settle(stretches.groupBy("bucket").agg(unfinished).where("unfinished").select("bucket"))
+    wanted = settle(
         stretches.join(shared, "bucket", "left_semi")
         .groupBy("document")
-        .agg(F.collect_set(F.struct("offset", "length", "bucket")).alias("stretches")),
-        array_bytes=40 * F.size("stretches"),
+        .agg(F.collect_set(F.struct("offset", "length", "bucket")).alias("stretches"))
     )
     return settle(
         texts.join(wanted, "document")
@@ -125,12 +123,11 @@ def find_repeated_spans(docs: DataFrame, width: int = 200, bucket_stretches: int
     gram = max(width // 4, 1)
     candidates = _candidate_stretches(docs, width, gram)
     stretches = reduce(DataFrame.unionByName, _split_crowded(candidates, width, gram, bucket_stretches))
-    covered = lookup(
+    covered = settle(
         stretches.select("document", "start", fingerprint("data").alias("stretch"))
-        .join(lookup(_sort_buckets(stretches, width)), "stretch")
+        .join(settle(_sort_buckets(stretches, width)), "stretch")
         .groupBy("document")
-        .agg(F.expr("sort_array(collect_set(struct(start + low AS start, start + high AS end))) AS runs")),
-        array_bytes=32 * F.size("runs"),
+        .agg(F.expr("sort_array(collect_set(struct(start + low AS start, start + high AS end))) AS runs"))
     )
     # The runs hold disjoint windows of one width, so their ends ascend with their starts.
     starts = "filter(runs, (run, i) -> i = 0 OR run.start > runs[i - 1].end)"
