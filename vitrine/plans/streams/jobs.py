@@ -1,6 +1,6 @@
 """Jobs that replay a recording through a streaming job and return all that it published.
 
-Run one again with the same ``out_dir`` to resume it after a stop.
+Run one again with the same ``out_dir`` to resume it after a stop. That fails if the recording has changed.
 """
 
 from __future__ import annotations
@@ -8,19 +8,21 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import edits
-from vitrine.operators.pictures import PICTURE
+from vitrine.operators.pictures import PICTURE, is_intact
 from vitrine.operators.votes import ESTIMATE_COLUMNS
 from vitrine.plans.inputs import load_recommender
+from vitrine.sources.messages import REPLY_TOPICS, TRACK_TOPIC
 from vitrine.sources.tables import read_table
 from vitrine.streaming import kiosk, tracks, video
 from vitrine.streaming.replay import replay
 from vitrine.workspace import job_folder
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "broker_messages")
+def _messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
+    return read_table(spark, data_dir, "broker_messages").where(F.col("topic").isin(*topics))
 
 
 def _frames(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -30,16 +32,15 @@ def _frames(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def track_list_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the track topic's messages, as they arrive, into one row per tracked person."""
     folder = job_folder(spark, "track_list_stream", out_dir)
-    replay(
-        {"messages": _messages(spark, data_dir)}, "received", folder, partial(tracks.track_list_writer, folder=folder)
-    )
+    lists = _messages(spark, data_dir, TRACK_TOPIC)
+    replay({"messages": lists}, "received", folder, partial(tracks.track_list_writer, folder=folder))
     return tracks.TRACKS.read(spark, folder)
 
 
 def frame_tracks_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hold each camera's newest track list and attach it to every arriving frame."""
     folder = job_folder(spark, "frame_tracks_stream", out_dir)
-    recording = {"frames": _frames(spark, data_dir), "messages": _messages(spark, data_dir)}
+    recording = {"frames": _frames(spark, data_dir), "messages": _messages(spark, data_dir, TRACK_TOPIC)}
     replay(recording, "received", folder, partial(tracks.frame_tracks_writer, folder=folder, in_step=True))
     return tracks.TRACKED_FRAMES.read(spark, folder)
 
@@ -47,7 +48,7 @@ def frame_tracks_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def track_estimates_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow frames and track lists as they arrive and publish an age and gender estimate after every vote."""
     folder = job_folder(spark, "track_estimates_stream", out_dir)
-    recording = {"frames": _frames(spark, data_dir, "faces"), "messages": _messages(spark, data_dir)}
+    recording = {"frames": _frames(spark, data_dir, "faces"), "messages": _messages(spark, data_dir, TRACK_TOPIC)}
     replay(recording, "received", folder, partial(tracks.track_estimates_writer, folder=folder, in_step=True))
     return tracks.ESTIMATES.read(spark, folder).withColumnRenamed("id", "track_id").select(*ESTIMATE_COLUMNS)
 
@@ -56,7 +57,7 @@ def frame_resize_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Shrink every streamed frame and turn it to red, green, blue for viewers."""
     folder = job_folder(spark, "frame_resize_stream", out_dir)
     job = partial(video.frame_edit_writer, folder=folder, steps=[edits.scale(0.6, 0.4), edits.swap_channels()])
-    replay({"frames": _frames(spark, data_dir, *PICTURE)}, "received", folder, job)
+    replay({"frames": _frames(spark, data_dir, *PICTURE).where(is_intact())}, "received", folder, job)
     return video.EDITED_FRAMES.read(spark, folder).selectExpr(
         "frame_id", "camera_id", "width", "height", "channel_means[0] AS mean_first", "channel_means[2] AS mean_last"
     )
@@ -74,7 +75,8 @@ def video_relay_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 def attribute_gather_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Wait until all three classifiers have answered for a garment, then publish their answers together."""
     folder = job_folder(spark, "attribute_gather_stream", out_dir)
-    replay({"messages": _messages(spark, data_dir)}, "received", folder, partial(kiosk.attribute_writer, folder=folder))
+    replies = _messages(spark, data_dir, *REPLY_TOPICS)
+    replay({"messages": replies}, "received", folder, partial(kiosk.attribute_writer, folder=folder))
     return kiosk.ATTRIBUTES.read(spark, folder)
 
 
@@ -82,5 +84,7 @@ def recommend_stream(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Answer outfit requests as they arrive, against the standing catalog."""
     folder = job_folder(spark, "recommend_stream", out_dir)
     job = partial(kiosk.recommendation_writer, recommender=load_recommender(spark, data_dir), folder=folder)
-    replay({"posts": read_table(spark, data_dir, "form_posts")}, "ts", folder, job)
+    posts = read_table(spark, data_dir, "form_posts").where("route = 'outfit'")
+    requests = posts.select("post_id", "ts", "route", F.struct("form.gender", "form.top", "form.bottom").alias("form"))
+    replay({"posts": requests}, "ts", folder, job)
     return kiosk.ANSWERS.read(spark, folder)

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from vitrine.streaming.sinks import Carry
 from vitrine.workspace import materialize_measured
 
-# Copies are equal in their arrival time too, so ids need to be remembered only while that time is current.
-COPY_HORIZON = "1 hour"
-
 
 def without_copies(stream: DataFrame, *key: str) -> DataFrame:
-    """Each row of a stream in order of ``received`` once, also if its copies fall into different batches."""
-    return stream.withWatermark("received", COPY_HORIZON).dropDuplicates([*key, "received"])
+    """Each row of a stream once, however late it or its copies come. The keys stay in the state store for good."""
+    return stream.dropDuplicates(list(key))
 
 
 def release_in_step(batch: DataFrame, from_first: Column, folder: str, batch_id: int) -> DataFrame:

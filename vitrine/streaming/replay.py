@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.operators.layout import shuffle_width, spread
-from vitrine.session import temporary_settings
+from vitrine.session import STATE_ON_DISK, temporary_settings
 from vitrine.sources.sinks import PICTURES
 from vitrine.workspace import claim_folder, exists, is_written, make_folder, move, run_together, touch
 
@@ -23,6 +23,7 @@ def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume the job from its checkpoint, process all that has arrived since, and stop."""
     # A query copies the session's settings when it starts. Adaptive execution cannot size state partitions.
     tuned = {
+        **STATE_ON_DISK,
         "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
@@ -44,11 +45,17 @@ def _slice_number(instant: str, cuts: Sequence[int], first: int = 0) -> str:
     return f"if({instant} < {cuts[middle]}, {before}, {after})"
 
 
-def _stage(spark: SparkSession, tables: Mapping[str, DataFrame], arrival: str, folder: str, min_batches: int) -> None:
+def _count_and_checksum(tables: Mapping[str, DataFrame], arrival: str) -> tuple[int, int]:
+    """The number of rows, and a checksum of their first columns and arrival times."""
+    hashes = (table.select(F.hash(table.columns[0], arrival).alias("hash")) for table in tables.values())
+    rows, checksum = reduce(DataFrame.union, hashes).selectExpr("count(*)", "sum(decimal(hash))").first()
+    return rows, int(checksum or 0)
+
+
+def _stage(spark: SparkSession, tables: Mapping[str, DataFrame], arrival: str, folder: str, slices: int) -> None:
     """Cut all tables at the same instants into slices of about equal size."""
     instant = f"unix_micros({arrival})"
     instants = reduce(DataFrame.union, (table.selectExpr(f"{instant} AS instant") for table in tables.values()))
-    slices = max(min_batches, min(MAX_BATCHES, math.ceil(instants.count() / ROWS_PER_BATCH)))
     (starts,) = instants.agg(
         F.percentile_approx("instant", [at / slices for at in range(slices)], 100 * slices)
     ).first()
@@ -58,7 +65,6 @@ def _stage(spark: SparkSession, tables: Mapping[str, DataFrame], arrival: str, f
         PICTURES.write(spread(tables[name]).withColumn("slice", number), f"{folder}/{name}", ["slice"])
 
     run_together(spark, *(partial(write, name) for name in tables))
-    touch(spark, f"{folder}/_SUCCESS")
 
 
 def replay(
@@ -70,14 +76,21 @@ def replay(
 ) -> None:
     """Feed ``tables`` to ``job`` as streams, one slice of the timestamp column ``arrival`` per batch.
 
-    ``job`` gets each stream as a keyword argument named after its table. Called again on the same ``folder``, a
-    replay carries on where it was stopped; it does not look at the tables a second time.
+    ``job`` gets each stream as a keyword argument named after its table. Called again on the same ``folder``, a replay
+    carries on where it was stopped. It refuses to if the tables have gained or lost rows since, because those would
+    belong into batches that are already published.
     """
     spark = next(iter(tables.values())).sparkSession
     claim_folder(spark, folder)
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
+    rows, checksum = _count_and_checksum(tables, arrival)
+    same_input = f"{staged}/_INPUT_{rows}_{checksum}"
     if not is_written(spark, staged):
-        _stage(spark, tables, arrival, staged, min_batches)
+        _stage(spark, tables, arrival, staged, max(min_batches, min(MAX_BATCHES, math.ceil(rows / ROWS_PER_BATCH))))
+        touch(spark, same_input)
+        touch(spark, f"{staged}/_SUCCESS")
+    elif not exists(spark, same_input):
+        raise ValueError(f"the tables have changed since the replay in {folder} began; replay them into a new folder")
     for name in tables:
         make_folder(spark, f"{inbox}/{name}")
     writer = job(

@@ -32,6 +32,13 @@ class Feed:
             return rows_to_frame(spark, [], self.schema)
         return self.file_format.read(spark, f"{folder}/{self.name}", self.schema).drop("batch")
 
+    def before(self, spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+        """What the batches before ``batch_id`` published, each row with the number of its ``batch``."""
+        schema = f"{self.schema}, batch bigint"
+        if batch_id == 0:
+            return rows_to_frame(spark, [], schema)
+        return self.file_format.read(spark, f"{folder}/{self.name}", schema).where(f"batch < {batch_id}")
+
 
 @dataclass(frozen=True)
 class Carry:

@@ -34,8 +34,8 @@ _LONG_AGO = "TIMESTAMP '0001-01-01 00:00:00Z'"
 
 def frame_edit_writer(frames: DataFrame, folder: str, steps: Sequence[edits.Edit]) -> DataStreamWriter:
     """Publish every frame that has intact pixels to :data:`EDITED_FRAMES`, after applying ``steps``."""
-    intact = frames.where(is_intact()).select("frame_id", "camera_id", "received", *PICTURE)
-    edited = edit_pictures(without_copies(intact, "frame_id").drop("received"), steps)
+    intact = frames.where(is_intact()).select("frame_id", "camera_id", *PICTURE)
+    edited = edit_pictures(without_copies(intact, "frame_id"), steps)
     return for_each_batch(edited, folder, lambda batch, batch_id: EDITED_FRAMES.publish(batch, folder, batch_id))
 
 
