@@ -82,7 +82,15 @@ def test_the_throttle_follows_a_burst_through_many_chunks(spark, tmp_path):
                 }
             )
     data = DataSet.create(tmp_path, {"camera_frames": frames})
-    assert_rows(throttle(read_table(spark, data.dir, "camera_frames"), chunk_seconds=1), throttled(data))
+    assert_rows(throttle(read_table(spark, data.dir, "camera_frames"), chunk_rows=37), throttled(data))
+
+
+def test_the_throttle_takes_a_backlog_that_arrives_within_one_minute(spark):
+    backlog = spark.range(500_000).selectExpr(
+        "id AS frame_id", "1L AS camera_id", "timestamp_millis(5 * id) AS ts", "timestamp_micros(100 * id) AS received"
+    )
+    summary = throttle(backlog).selectExpr("count(*)", "max(frame_id % 3)", "min(gap_us)", "max(gap_us)")
+    assert summary.first() == (166_667, 0, 15_000, 15_000)
 
 
 @pytest.mark.parametrize(

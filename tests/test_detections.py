@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tests.support import DataSet, assert_rows
+from vitrine.operators import detections
 from vitrine.operators.detections import suppress_overlaps
 from vitrine.plans.kiosk import jobs
 from vitrine.sources.tables import read_table
@@ -56,3 +57,12 @@ def test_a_crowded_image_gives_the_same_result_in_several_passes(spark, tmp_path
         )
     data = DataSet.create(tmp_path, {"detections": rows})
     assert_rows(suppress_overlaps(read_table(spark, data.dir, "detections"), block=block), greedy(data))
+
+
+def test_boxes_that_overlap_nothing_are_settled_in_one_pass(spark, monkeypatch):
+    passes, check_tails = [], detections._check_tails
+    monkeypatch.setattr(detections, "_check_tails", lambda *arguments: passes.append(1) or check_tails(*arguments))
+    boxes = spark.range(20_000).selectExpr("int(id) AS det_idx", "id % 200 * 10D AS x1", "id DIV 200 * 10D AS y1")
+    image = boxes.selectExpr("*", "x1 + 9 AS x2", "y1 + 9 AS y2", "1L AS image_id", "0 AS class_id", "0.9D AS score")
+    assert suppress_overlaps(image, block=100).where("suppressed = 0").count() == 20_000
+    assert len(passes) == 1

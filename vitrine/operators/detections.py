@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from vitrine.vocabulary import GARMENT_CLASSES
 from vitrine.workspace import materialize, materialize_measured
 
 _GROUP = ["image_id", "class_id"]
+_FULL_CELL = 32
 
 
 def first_detections(detections: DataFrame) -> DataFrame:
@@ -83,15 +85,48 @@ def _settle(boxes: Column, limit: float) -> Column:
     return F.aggregate(boxes, nothing, visit)
 
 
+def _in_cells(boxes: DataFrame, box: str, limit: float, probing: bool) -> DataFrame:
+    """One row per box and ``cell`` that it touches, in a grid whose cells are about as large as the box.
+
+    Two boxes overlap by more than ``limit`` only if their sizes differ by less than that factor. A ``probing`` box is
+    laid on the grids of all such sizes, so it shares a cell with every box that it may overlap so much.
+    """
+    if limit <= 0:
+        return boxes.withColumn("cell", F.struct(*_GROUP))
+    reach = math.ceil(-math.log2(min(limit, 1))) if probing else 0
+    own = f"ceil(log2(greatest({box}.x2 - {box}.x1, {box}.y2 - {box}.y1, 1e-6)))"
+    spans = (
+        F.expr(f"explode(sequence(floor({box}.{axis}1 / pow(2, grid)), floor({box}.{axis}2 / pow(2, grid))))")
+        for axis in "xy"
+    )
+    return (
+        boxes.withColumn("grid", F.expr(f"explode(sequence({own} - {reach}, {own} + {reach}))"))
+        .withColumn("across", next(spans))
+        .withColumn("down", next(spans))
+        .select(*boxes.columns, F.struct(*_GROUP, "grid", "across", "down").alias("cell"))
+    )
+
+
 def _check_tails(waiting: DataFrame, kept: DataFrame, limit: float) -> DataFrame:
-    """The boxes behind their group's ``last`` settled one, each with the first ``keeper`` that covers it, if any."""
+    """The boxes behind their group's ``last`` settled one, each with the first ``keeper`` that covers it, if any.
+
+    A box is ``contested`` if it overlaps another of them, or lies by a cell that is too full to tell.
+    """
     crowded = kept.where("last IS NOT NULL")
     cuts = as_lookup(crowded.select(*_GROUP, "last").distinct())
     tails = widen(waiting.join(cuts, _GROUP).where("box > last").drop("last"), *_GROUP, "box")
-    keepers = as_lookup(crowded.selectExpr("image_id AS keeper_image", "class_id AS keeper_class", "keeper"))
-    same_group = F.expr("image_id = keeper_image AND class_id = keeper_class")
-    covered = tails.join(keepers, same_group & _overlaps(F.col("keeper"), F.col("box"), limit), "left")
-    return materialize(covered.groupBy(*_GROUP, "box").agg(F.min("keeper").alias("keeper")))
+    keepers = as_lookup(_in_cells(crowded, "keeper", limit, probing=False).select("cell", "keeper"))
+    residents = top_per_group(_in_cells(tails, "box", limit, probing=False), ["cell"], ["box"], _FULL_CELL)
+    neighbours = as_lookup(residents.groupBy("cell").agg(F.collect_list("box").alias("neighbours")))
+    box = F.col("box")
+    rival = F.exists("neighbours", lambda other: (other["det_idx"] != box["det_idx"]) & _overlaps(other, box, limit))
+    probes = _in_cells(tails, "box", limit, probing=True).join(neighbours, "cell", "left")
+    probes = probes.select(*_GROUP, "box", F.col("cell").alias("probed"), rival | (F.size("neighbours") == _FULL_CELL))
+    covered = probes.toDF(*_GROUP, "box", "probed", "contested").join(
+        keepers, (F.col("probed") == F.col("cell")) & _overlaps(F.col("keeper"), box, limit), "left"
+    )
+    verdicts = F.min("keeper").alias("keeper"), F.expr("count_if(contested) > 0 AS contested")
+    return materialize(covered.groupBy(*_GROUP, "box").agg(*verdicts))
 
 
 def suppress_overlaps(
@@ -99,9 +134,9 @@ def suppress_overlaps(
 ) -> DataFrame:
     """Greedy non-maximum suppression per image and class; ``suppressed`` counts what each kept box removed.
 
-    Each pass settles the best ``block`` boxes of every group in one row, which for ordinary pictures is all of
-    them. The rest of a crowded group is then checked against the kept boxes across all tasks, and only its
-    survivors enter the next pass. The result does not depend on ``block``.
+    Each pass settles the best ``block`` boxes of every group in one row, which for ordinary pictures is all of them.
+    The rest of a crowded group is then checked against the kept boxes near them, across all tasks. Only the survivors
+    that overlap each other enter the next pass. The result does not depend on ``block``.
     """
     confident = detections.where(F.col("score") > min_score)
     waiting = confident.selectExpr(*_GROUP, "struct(-score AS weakness, det_idx, x1, y1, x2, y2) AS box").distinct()
@@ -119,11 +154,11 @@ def suppress_overlaps(
         if not measured["crowded"]:
             break
         checked = _check_tails(waiting, kept, max_overlap)
-        # An empty box overlaps nothing, so it is kept without waiting for its turn.
-        decided = F.col("keeper").isNotNull() | (Box.of(F.col("box")).area == 0)
+        # A box that overlaps nothing, as an empty one does, is kept without waiting for its turn.
+        decided = F.col("keeper").isNotNull() | ~F.col("contested") | (Box.of(F.col("box")).area == 0)
         verdict = ("coalesce(keeper, box) AS keeper", "int(keeper IS NOT NULL) AS suppressed")
         counts.append(checked.where(decided).selectExpr(*_GROUP, *verdict))
-        waiting = checked.where(~decided).drop("keeper")
+        waiting = checked.where(~decided).drop("keeper", "contested")
 
     totals = reduce(DataFrame.unionByName, counts)
     if len(counts) > 1:

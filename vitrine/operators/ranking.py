@@ -17,8 +17,8 @@ from vitrine.workspace import materialize
 Order = Sequence[Column | str]
 
 
-def _in_ranges(df: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
-    """Sort into evenly filled key ranges. The checkpoint pins the sampled range bounds for all readers."""
+def in_ranges(df: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    """Sort into evenly filled key ranges, numbered as ``_range``. The checkpoint pins their sampled bounds."""
     keys = [*by, *order]
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     return materialize(
@@ -53,7 +53,7 @@ def number_rows(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFram
 
     ``order`` must end in a unique key.
     """
-    numbered = _with_range_offsets(_in_ranges(df, order, by), F.lit(1))
+    numbered = _with_range_offsets(in_ranges(df, order, by), F.lit(1))
     return numbered.select(*df.columns, F.expr("_serial - _first + _offset").alias("position"), "total")
 
 
@@ -61,7 +61,7 @@ def running_total(df: DataFrame, amount: str, order: Order, by: Sequence[str] =
     """Add ``before``, the sum of ``amount`` over the group's earlier rows, and the group's sum as ``total``."""
     within_range = Window.partitionBy("_group", "_range").orderBy("_serial")
     before = F.col("_offset") + F.sum(amount).over(within_range) - F.col(amount)
-    summed = _with_range_offsets(_in_ranges(df, order, by), F.col(amount))
+    summed = _with_range_offsets(in_ranges(df, order, by), F.col(amount))
     return summed.select(*df.columns, before.alias("before"), "total")
 
 

@@ -14,25 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.arrow_maps import map_rows
-from vitrine.operators.timelines import BUCKET_SECONDS
+from vitrine.operators.layout import once
+from vitrine.operators.ranking import number_rows
 from vitrine.workspace import materialize
 
 _CHUNK = ["camera_id", "chunk"]
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def _chunks(frames: DataFrame, seconds: int) -> DataFrame:
-    """Per camera and stretch of arrival time, the frames that are newer than all before them; no others can pass."""
+def _chunks(frames: DataFrame, rows: int) -> DataFrame:
+    """Per camera and run of ``rows`` arrivals, the frames that are newer than all before them; no others can pass."""
     newest_before = f"max(time) OVER (PARTITION BY camera_id, chunk ORDER BY received, frame_id {_EARLIER_ROWS})"
+    arrivals = frames.selectExpr("camera_id", "frame_id", "received", "unix_micros(ts) AS time")
     return (
-        frames.selectExpr(
-            "camera_id",
-            "frame_id",
-            "received",
-            "unix_micros(ts) AS time",
-            f"unix_seconds(received) DIV {seconds} AS chunk",
-        )
+        number_rows(arrivals, ["received", "frame_id"], by=["camera_id"])
+        .withColumn("chunk", F.expr(f"position DIV {rows}"))
         .selectExpr("*", f"coalesce(time > {newest_before}, true) AS newer")
         .where("newer")
         .groupBy(*_CHUNK)
@@ -74,29 +70,21 @@ def _follow(routes: DataFrame, min_gap: int) -> DataFrame:
     return ordered.mapInArrow(follow, "camera_id bigint, chunk bigint, last_passed bigint")
 
 
-def throttle(frames: DataFrame, per_second: int = 90, chunk_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def throttle(frames: DataFrame, per_second: int = 90, chunk_rows: int = 256) -> DataFrame:
     """The frames that, in order of arrival, are more than ``1 / per_second`` after their camera's last passed one.
 
     Returns ``frame_id``, ``camera_id``, ``ts`` and ``gap_us``, which is null for a camera's first frame.
     """
     min_gap = 1_000_000 // per_second + 1
-
-    def passing(times: list[int], last: int | None) -> Iterator[tuple[list[int]]]:
-        passed = []
-        for at, time in enumerate(times):
-            if last is None or time - last >= min_gap:
-                passed.append(at)
-                last = time
-        yield (passed,)
-
-    chunks = materialize(_chunks(frames, chunk_seconds))
+    passing = f"""aggregate(
+        sequence(0, size(times) - 1),
+        struct(last_passed AS time, CAST(array() AS array<int>) AS places),
+        (last, at) -> if(
+            times[at] - last.time < {min_gap}, last, struct(times[at] AS time, array_append(last.places, at) AS places))
+    ).places"""
+    chunks = materialize(_chunks(frames, chunk_rows))
     entered = chunks.join(_follow(_routes(chunks, min_gap), min_gap).hint("merge"), _CHUNK)
-    decided = map_rows(
-        entered.selectExpr("*", "times AS candidates", "last_passed AS start"),
-        passing,
-        ["candidates", "start"],
-        "passed array<int>",
-    )
+    decided = entered.withColumn("passed", once(F.expr(passing)))
     return decided.selectExpr(
         "camera_id",
         """inline(transform(passed, (at, turn) -> named_struct(

@@ -1,56 +1,38 @@
-"""Order-dependent operators over keyed event times.
+"""The as-of join over keyed event times.
 
-A window per key would sort the busiest camera's whole history in one task. These operators sort within time
-buckets instead, and pass one summary row per bucket from each bucket to the next.
+A window per key would sort the busiest camera's whole history in one task, and one per minute would do so with a
+backlog. The join sorts within sampled ranges of equally many rows instead, and passes one row from each to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_SECONDS = 60
-
-
-def _bucket(time: str, seconds: int) -> Column:
-    return F.expr(f"unix_seconds({time}) DIV {seconds}").alias("_bucket")
+from vitrine.operators.ranking import in_ranges
 
 
 def asof_join(
-    events: DataFrame,
-    snapshots: DataFrame,
-    by: str,
-    time: str,
-    event_id: str,
-    snapshot_id: str,
-    bucket_seconds: int = BUCKET_SECONDS,
+    events: DataFrame, snapshots: DataFrame, by: str, time: str, event_id: str, snapshot_id: str
 ) -> DataFrame:
     """Give each distinct event, as the struct ``snapshot``, its key's latest snapshot at or before its time.
 
     Among snapshots of equal time the greatest id wins. Events before their key's first snapshot give no row.
-    ``snapshots`` is read twice.
     """
     details = [name for name in snapshots.columns if name not in (by, time, snapshot_id)]
-    marks = snapshots.select(by, _bucket(time, bucket_seconds), F.struct(time, snapshot_id, *details).alias("snapshot"))
-    probes = events.select("*", _bucket(time, bucket_seconds))
+    snapshot = F.struct(time, snapshot_id, *details).alias("snapshot")
+    marks = snapshots.select(by, time, F.col(snapshot_id).alias("_order"), snapshot)
+    order = [time, event_id, "_order"]
+    ranged = in_ranges(events.unionByName(marks, allowMissingColumns=True), order, [by])
     latest = F.last("snapshot", ignorenulls=True)
 
-    closing = marks.groupBy(by, "_bucket").agg(F.max("snapshot").alias("snapshot"))
-    outline = closing.unionByName(probes.select(by, "_bucket").distinct(), allowMissingColumns=True)
-    across = Window.partitionBy(by).orderBy("_bucket", "_closes").rowsBetween(Window.unboundedPreceding, 0)
-    opening = (
-        outline.withColumn("_closes", F.col("snapshot").isNotNull())
-        .withColumn("snapshot", latest.over(across))
-        .where("NOT _closes AND snapshot IS NOT NULL")
-        .drop("_closes")
-    )
+    earlier_ranges = Window.partitionBy(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    closing = ranged.groupBy(by, "_range").agg(F.max("snapshot").alias("snapshot"))
+    opening = closing.withColumn("snapshot", latest.over(earlier_ranges))
 
-    known = marks.unionByName(opening).withColumn(time, F.col("snapshot")[time])
-    within = Window.partitionBy(by, "_bucket").orderBy(time, event_id, "_order")
+    within = Window.partitionBy(by, "_range").orderBy("_serial")
     return (
-        probes.unionByName(known.withColumn("_order", F.col("snapshot")[snapshot_id]), allowMissingColumns=True)
+        ranged.unionByName(opening, allowMissingColumns=True)
         .withColumns(
             {
                 "snapshot": latest.over(within.rowsBetween(Window.unboundedPreceding, 0)),
@@ -60,16 +42,3 @@ def asof_join(
         .where(f"{event_id} IS NOT NULL AND snapshot IS NOT NULL AND NOT {event_id} <=> _previous")
         .select(*events.columns, "snapshot")
     )
-
-
-def number_events(
-    events: DataFrame, by: Sequence[str], time: str, ties: Sequence[str], bucket_seconds: int = BUCKET_SECONDS
-) -> DataFrame:
-    """Add ``position``, counted from 0 per key in order of ``time`` and ``ties``. ``events`` is read twice."""
-    bucketed = events.select("*", _bucket(time, bucket_seconds))
-    earlier = F.sum("count").over(Window.partitionBy(*by).orderBy("_bucket")) - F.col("count")
-    offsets = bucketed.groupBy(*by, "_bucket").count().select(*by, "_bucket", earlier.alias("_earlier"))
-    within = F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy(time, *ties))
-    return bucketed.join(offsets.hint("merge"), [*by, "_bucket"]).select(
-        *events.columns, (F.col("_earlier") + within - 1).alias("position")
-    )

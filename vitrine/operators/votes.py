@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.faces import class_age, class_gender
-from vitrine.operators.timelines import number_events
+from vitrine.operators.ranking import number_rows
 
 TRACK = ("camera_id", "track_id")
 ESTIMATE_COLUMNS = ("frame_id", "track_pos", *TRACK, "vote_no", "gender", "age", "emp")
@@ -56,7 +56,7 @@ def _in_cycles(votes: DataFrame, clock: str) -> DataFrame:
         for back in range(1, CYCLE)
     ]
     return (
-        number_events(votes, TRACK, clock, ["frame_id", "track_pos"])
+        number_rows(votes, [clock, "frame_id", "track_pos"], by=TRACK)
         .selectExpr("*", f"position DIV {CYCLE} AS cycle", f"int(position % {CYCLE}) + 1 AS vote_no")
         .selectExpr("*", *earlier, f"max(vote_no) OVER ({cycle}) < {CYCLE} AS cycle_open")
     )
