@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import let
@@ -13,12 +13,16 @@ _OBJECT = "map<string, variant>"
 _LIST = "array<variant>"
 
 
-def parse_json_object(text: Column) -> Column:
+def parse_json_object(spark: SparkSession, text: Column) -> Column:
     """The text as a variant if all of it is one valid JSON object, else null.
 
     Spark's parser stops after the first value and ignores the rest. Parsing the text as the head of a
     list that ends with the text's length shows whether anything followed the object.
+
+    Of a repeated key, the last value counts. Spark offers that only as a setting of the session, which it reads
+    whenever a result is computed, so the setting is turned on here and stays on.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     length = F.octet_length(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), length.cast("string"), F.lit("]")))
 

@@ -41,7 +41,8 @@ def annotation_files(files: DataFrame) -> DataFrame:
 
 def parse_documents(annotations: DataFrame) -> DataFrame:
     """Turn ``doc`` into the variant ``document``. If it is not ``readable``, its text is kept in ``raw``."""
-    parsed = spread(annotations).withColumn("document", once(parse_json_object(without_bom(F.col("doc")))))
+    document = parse_json_object(annotations.sparkSession, without_bom(F.col("doc")))
+    parsed = spread(annotations).withColumn("document", once(document))
     return parsed.selectExpr(
         "* EXCEPT (doc)", "document IS NOT NULL AS readable", "if(document IS NULL, doc, NULL) AS raw"
     )

@@ -78,7 +78,8 @@ def read_json_catalog(files: DataFrame) -> DataFrame:
     """One row per JSON line. A line is ``bad`` unless it is an object whose known keys have the declared types."""
     fields = ", ".join(f"`{key}` variant" for key, _ in JSON_COLUMNS.values())
     lines = text_lines(files).withColumn(
-        "record", once(F.try_variant_get(parse_json_object(F.col("line")), "$", f"struct<{fields}>"))
+        "record",
+        once(F.try_variant_get(parse_json_object(files.sparkSession, F.col("line")), "$", f"struct<{fields}>")),
     )
     wrong_types = (
         f"coalesce(schema_of_variant(record.`{key}`), 'VOID') NOT IN ('VOID', '{kind}')"

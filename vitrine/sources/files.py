@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.paths import file_name, matches_glob
-from vitrine.operators.layout import once, spread
+from vitrine.operators.layout import once, widen
 from vitrine.sources.tables import read_table
 from vitrine.workspace import qualified_path
 
 # The desktop's folder settings, which end up in every tree that was copied from a Mac.
 FINDER_FILE = ".DS_Store"
 
+_LINES_TOGETHER = 256
+
 
 def read_file_tree(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
     """All visible files below ``root``, with paths relative to it. Content is read only if it is selected."""
@@ -56,8 +58,10 @@ def text_lines(files: DataFrame, read_header: Callable[[Column], Column] | None
     if read_header is not None:
         split = split.withColumn("header", once(read_header(F.col("lines")[0])))
     # Lines are spread rather than files, so that one huge file is not parsed by one task.
-    return spread(
+    return widen(
         split.selectExpr("path", *header, "posexplode_outer(lines) AS (index, line)")
         .where(f"line != '' AND index >= {len(header)}")
-        .selectExpr("path", "index + 1 AS line_no", "line", *header)
+        .selectExpr("path", "index + 1 AS line_no", "line", *header),
+        "path",
+        F.expr(f"line_no DIV {_LINES_TOGETHER}"),
     )

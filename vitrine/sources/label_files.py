@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,11 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
-_XML_ASIDE = r"(?>\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*>)*+"
+_XML_REMARK = r"<\?.*?\?>|<!--.*?-->"
+_XML_QUOTED = "\"[^\"]*\"|'[^']*'"
+# A document type is skipped with all its declarations, so no entity is ever loaded or expanded.
+_XML_TYPE = rf"<!DOCTYPE(?>{_XML_QUOTED}|\[(?>{_XML_REMARK}|{_XML_QUOTED}|[^\]])*+\]|[^>\[])*+>"
+_XML_ASIDE = rf"(?>\s+|{_XML_REMARK}|{_XML_TYPE})*+"
 _XML_DOCUMENT = rf"(?s)\A{_XML_ASIDE}<([^\s/>]++)([^>]*?)(?:/>|>(.*)</\1\s*>){_XML_ASIDE}\z"
 
 
@@ -51,9 +55,11 @@ def read_box_labels(files: DataFrame) -> DataFrame:
     )
 
 
-def box_label_line() -> Column:
-    """A row's ``class_id`` and centre form as a line of a label file."""
-    return F.format_string("%d %.6f %.6f %.6f %.6f", "class_id", *CENTRE_FORM)
+def box_label_files(boxes: DataFrame, path: Column, order: Sequence[str]) -> DataFrame:
+    """The boxes of each ``path`` as the ``content`` of a label file, in the form that :func:`read_box_labels` reads."""
+    line = F.format_string("%d %.6f %.6f %.6f %.6f\n", "class_id", *CENTRE_FORM).alias("line")
+    lines = F.sort_array(F.collect_list(F.struct(*order, line)))["line"]
+    return boxes.groupBy(path.alias("file")).agg(F.array_join(lines, "").cast("binary")).toDF("path", "content")
 
 
 def read_xml_boxes(files: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def read_clothing_annotations(files: DataFrame, categories: Collection[str]) ->
             item["key"].alias("key"), F.try_variant_get(item["value"], "$.category_name", "string").alias("category")
         )
 
-    entries = F.transform(F.map_entries(members(parse_json_object(file_text()))), entry)
+    entries = F.transform(F.map_entries(members(parse_json_object(files.sparkSession, file_text()))), entry)
     known = F.filter(entries, lambda item: item["key"].contains("item") & item["category"].isin(*categories))
     parsed = spread(files).withColumn("entries", once(known))
     return parsed.selectExpr("path", "entries", "if(entries IS NULL, content, NULL) AS raw")
