@@ -47,6 +47,8 @@ def data_sets(spark, tmp_path_factory):
         if name not in opened:
             if name in ("handmade", "empty"):
                 opened[name] = DataSet.create(tmp_path_factory.mktemp(name), odd_tables() if name == "handmade" else {})
+            elif "TEST_DATA_DIR" not in os.environ:
+                pytest.skip("TEST_DATA_DIR does not name the folder of the generated tables")
             else:
                 opened[name] = DataSet(Path(os.environ["TEST_DATA_DIR"]) / name)
         return opened[name]

@@ -2,18 +2,27 @@
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
-from tests.support import rows_of
-from vitrine.models.scoring import OnnxModel
+from tests.support import DataSet, rows_of
+from vitrine.models.scoring import OnnxDetector, OnnxModel
+from vitrine.plans.photos.jobs import detector_batch_inference
 from vitrine.plans.pictures.jobs import image_batch_score
 
 
+def varint(number):
+    return bytes([number]) if number < 128 else bytes([128 + number % 128]) + varint(number // 128)
+
+
 def message(*fields):
-    """A protocol buffer of numbered fields that are small integers or short byte strings."""
-    return b"".join(
-        bytes([number << 3, value]) if isinstance(value, int) else bytes([number << 3 | 2, len(value)]) + value
-        for number, value in fields
-    )
+    """A protocol buffer of numbered fields that are integers or byte strings."""
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += varint(number << 3) + varint(value)
+        else:
+            encoded += varint(number << 3 | 2) + varint(len(value)) + value
+    return encoded
 
 
 def negating_model():
@@ -38,3 +47,39 @@ def test_a_model_file_replaces_the_built_in_classifier(spark, handmade, tmp_path
         {row["picture_id"]: row["predicted"] for row in rows_of(image_batch_score(spark, handmade.dir, model))}
         == expected
     )
+
+
+def detecting_model():
+    """A made-up detector for pictures four pixels wide. Each colour channel is a candidate, described by its maxima."""
+
+    def node(output, operation, attribute, *axes):
+        listed = message((1, attribute), *((8, axis) for axis in axes), (20, 7))
+        return 1, message((1, b"x"), (2, output), (4, operation), (5, listed))
+
+    floats = message((1, message((1, 1))))
+    graph = message(
+        node(b"masks", b"Transpose", b"perm", 0, 1, 2, 3),
+        node(b"boxes", b"ReduceMax", b"axes", 2),
+        node(b"scores", b"ReduceMean", b"axes", 2, 3),
+        node(b"classes", b"ReduceMax", b"axes", 2, 3),
+        (2, b"detect"),
+        (11, message((1, b"x"), (2, floats))),
+        *((12, message((1, name), (2, floats))) for name in (b"masks", b"boxes", b"scores", b"classes")),
+    )
+    return message((1, 8), (7, graph), (8, message((2, 13))))
+
+
+def test_a_model_with_several_outputs_serves_as_the_detector(spark, tmp_path):
+    pytest.importorskip("onnxruntime")
+    (tmp_path / "model.onnx").write_bytes(detecting_model())
+    model = OnnxModel(str(tmp_path / "model.onnx"), lambda stack: stack.transpose(0, 3, 1, 2).astype(np.float32))
+    photos = []
+    for image_id in range(6):
+        picture = np.zeros((2, 4, 3), np.uint8)
+        picture[0, :, image_id % 3] = (0, 1, 3, 2) if image_id else 0
+        photos.append({"image_id": image_id, "height": 2, "width": 4, "pixels": picture.tobytes()})
+    data = DataSet.create(tmp_path / "data", {"photos": photos})
+    found = detector_batch_inference(spark, data.dir, detector=OnnxDetector(model)).drop("outline")
+    mask = bytes([0, 1, 1, 1, 0, 0, 0, 0])
+    assert sorted(found.collect()) == [(image_id, 0, 3, 0.75, 0, 1, 3, 2, mask) for image_id in range(1, 6)]
+    assert cloudpickle.loads(cloudpickle.dumps(model))._session() is model._session()

@@ -7,7 +7,7 @@ import pytest
 
 from tests.brute_force import pictures as slow
 from tests.support import DataSet, assert_rows, rows_of, written_rows
-from vitrine.models.scoring import Detection
+from vitrine.models.scoring import Detection, picture_by_picture
 from vitrine.operators import edits
 from vitrine.plans.photos import jobs
 
@@ -127,7 +127,7 @@ def test_photo_attribute_score(spark, data):
     assert_rows(jobs.photo_attribute_score(spark, data.dir), expected)
 
 
-def test_a_supplied_detector_sees_every_intact_photo(spark, data):
+def test_a_supplied_detector_sees_every_intact_photo(spark, data, out):
     def whole_picture(picture):
         return [Detection(3, picture.max() / 255, (0, 0, picture.shape[1], picture.shape[0]), picture[:, :, 0] > 99)]
 
@@ -138,7 +138,10 @@ def test_a_supplied_detector_sees_every_intact_photo(spark, data):
         }
         for image_id, picture in slow.intact_photos(data).items()
     ]
-    assert_rows(jobs.detector_batch_inference(spark, data.dir, detector=whole_picture), expected)
+    found = jobs.detector_batch_inference(spark, data.dir, out, picture_by_picture(whole_picture))
+    assert_rows(found, expected, ignore=["outline"])
+    damaged = {row["image_id"] for row in data.rows("photos")} - set(slow.intact_photos(data))
+    assert {row["image_id"] for row in written_rows(f"{out}/quarantine")} == damaged
 
 
 def test_the_default_detector_finds_objects_on_a_backdrop(spark, tmp_path):
@@ -159,3 +162,5 @@ def test_the_default_detector_finds_objects_on_a_backdrop(spark, tmp_path):
         (4, 2, 9, 6, 20),
         (12, 10, 25, 18, 104),
     ]
+    sides = [(4, y) for y in (2, 3, 4, 5)] + [(8, y) for y in (5, 4, 3, 2)]
+    assert [(point["x"], point["y"]) for point in found[0]["outline"]] == sides

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from functools import partial
 
@@ -23,11 +24,12 @@ def fit_classifier(
     classes: int,
     path: str,
     penalties: Sequence[float] = (1.0, 0.1),
-    max_iterations: int = 20,
+    max_iterations: int = 500,
 ) -> None:
     """Fit one model of ``label`` on ``features`` per penalty, and save the one with the best validation accuracy.
 
-    Among equally accurate models the earliest penalty wins.
+    Among equally accurate models the earliest penalty wins. A warning names any fit that ``max_iterations`` ends before
+    it converges.
     """
     check_replaceable(train.sparkSession, path)
     train = train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
@@ -36,6 +38,10 @@ def fit_classifier(
         model = LogisticRegression(
             family="multinomial", regParam=penalty, maxIter=max_iterations, tol=1e-4
         ).fit(_vectors(train))
+        if model.summary.totalIterations >= max_iterations:
+            warnings.warn(f"the fit with penalty {penalty} ended after {max_iterations} iterations", RuntimeWarning)
+        # The summary of a model with two classes refers to the session, which cannot travel to the tasks.
+        model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
         return model.transform(_vectors(valid)).where("prediction = label").count(), model
 
     candidates = run_together(train.sparkSession, *(partial(candidate, penalty) for penalty in penalties))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from itertools import combinations_with_replacement
@@ -64,7 +65,7 @@ def fit_least_absolute(
     """Per kind, the linear model of least absolute error, which outlying labels cannot pull far.
 
     Each pass over the complete ``samples`` is one aggregation for all kinds. Passes end when one lowers no kind's
-    error by more than the share ``tolerance``.
+    error by more than the share ``tolerance``. If ``max_passes`` ends them first, a warning says so.
     """
     models = fit_linear(samples, features, label)
     if not models:
@@ -79,5 +80,6 @@ def fit_least_absolute(
                 best[kind], errors[kind] = models[kind], error
             models[kind], floors[kind] = refitted, max(error * _SMOOTHING, 1e-9)
         if not improving:
-            break
+            return best
+    warnings.warn(f"the fit was still improving after {max_passes} passes", RuntimeWarning, stacklevel=2)
     return best

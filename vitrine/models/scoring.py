@@ -6,18 +6,23 @@ so that only its path travels to the tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import os
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import batched, chain, starmap
 from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from vitrine.functions.logits import best_class, best_probability
 from vitrine.operators import pixels
-from vitrine.operators.arrow_maps import map_byte_matrices, map_rows
+from vitrine.operators.arrow_maps import map_byte_matrices
 from vitrine.operators.pictures import PICTURE, is_intact
 
 
@@ -32,28 +37,87 @@ class Detection(NamedTuple):
 
 # From a matrix with one picture's bytes per row to a matrix with its logits per row.
 BatchClassifier = Callable[[np.ndarray], np.ndarray]
-# From one picture to a score per class.
+# From a stack of equally large pictures to a row of class scores for each.
 PictureClassifier = Callable[[np.ndarray], np.ndarray]
-Detector = Callable[[np.ndarray], Iterable[Detection]]
+# From such a stack to the objects in each picture.
+Detector = Callable[[np.ndarray], Iterable[Iterable[Detection]]]
+
+_STACK_BYTES = 4 * 1024 * 1024
 
 
 @dataclass
 class OnnxModel:
-    """An ONNX file that every executor can open, as a function from its first input to its first output."""
+    """An ONNX file that every executor can open, as a function from its first input to its first output.
+
+    A Python worker opens the file once, and keeps the session for all its tasks until the file changes.
+    """
 
     path: str
     prepare: Callable[[np.ndarray], np.ndarray]
 
-    @cached_property
     def _session(self) -> Any:
         import onnxruntime
 
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        return onnxruntime.InferenceSession(self.path, options)
+        # This module travels anew with every task, so the sessions are kept with one that the worker has imported.
+        sessions = vars(onnxruntime).setdefault("_vitrine_sessions", {})
+        version = os.stat(self.path).st_mtime_ns
+        if self.path not in sessions or sessions[self.path][0] != version:
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = 1
+            sessions[self.path] = version, onnxruntime.InferenceSession(self.path, options)
+        return sessions[self.path][1]
+
+    def outputs(self, inputs: np.ndarray, names: Sequence[str] = ()) -> list[np.ndarray]:
+        """The named outputs, or all of them, from one run."""
+        session = self._session()
+        return session.run(list(names) or None, {session.get_inputs()[0].name: self.prepare(inputs)})
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
-        return self._session.run(None, {self._session.get_inputs()[0].name: self.prepare(inputs)})[0]
+        return self.outputs(inputs)[0]
+
+
+@dataclass
+class OnnxDetector:
+    """A model whose outputs hold, per picture and candidate, a class, a score, pixel corners and perhaps a mask."""
+
+    model: OnnxModel
+    outputs: Sequence[str] = ("classes", "scores", "boxes", "masks")
+    min_score: float = 0.5
+
+    def __call__(self, pictures: np.ndarray) -> Iterator[list[Detection]]:
+        for candidates in zip(*self.model.outputs(pictures, self.outputs), strict=True):
+            yield [Detection(*found) for found in zip(*candidates, strict=True) if found[1] > self.min_score]
+
+
+def picture_by_picture(model: Callable[[np.ndarray], Any]) -> Callable[[np.ndarray], list[Any]]:
+    """Adapt a classifier or detector that takes only one picture at a time."""
+    return lambda pictures: [model(picture) for picture in pictures]
+
+
+def _map_stacks(photos: DataFrame, compute: Callable[[np.ndarray], Iterable[Sequence[Any]]], outputs: str) -> DataFrame:
+    """Replace intact pictures by ``outputs``. ``compute`` gives the result rows of each picture of a stack in turn."""
+    kept, added = photos.drop(*PICTURE).schema, StructType.fromDDL(outputs)
+    row_type = pa.struct(to_arrow_schema(added))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_shape = defaultdict(list)
+            for row, shape in enumerate(zip(batch["height"].to_pylist(), batch["width"].to_pylist(), strict=True)):
+                by_shape[shape].append(row)
+            for (height, width), alike in by_shape.items():
+                for rows in batched(alike, _STACK_BYTES // (3 * height * width) + 1):
+                    stack = np.stack([pixels.to_array(height, width, batch["pixels"][row].as_py()) for row in rows])
+                    results = list(compute(stack))
+                    sources = batch.select(kept.names).take(np.repeat(rows, [len(found) for found in results]))
+                    values = pa.array(chain.from_iterable(results), row_type).flatten()
+                    yield pa.record_batch([*sources.columns, *values], names=[*kept.names, *added.names])
+
+    return photos.where(is_intact()).mapInArrow(run, StructType([*kept, *added]))
+
+
+def damaged_photos(photos: DataFrame) -> DataFrame:
+    """The photos that no model gets to see."""
+    return photos.where(~F.coalesce(is_intact(), F.lit(False)))
 
 
 def classify_pictures(pictures: DataFrame, model: BatchClassifier, picture_bytes: int) -> DataFrame:
@@ -66,21 +130,32 @@ def classify_pictures(pictures: DataFrame, model: BatchClassifier, picture_bytes
 def score_attributes(photos: DataFrame, classifiers: Mapping[str, PictureClassifier]) -> DataFrame:
     """Replace each picture by one column per classifier, holding its best class; null for a damaged picture."""
 
-    def answers(height: int, width: int, data: bytes | None) -> Iterator[tuple[int | None, ...]]:
-        picture = None if data is None else pixels.to_array(height, width, data)
-        yield tuple(None if picture is None else int(np.argmax(classify(picture))) for classify in classifiers.values())
+    def answers(pictures: np.ndarray) -> list[list[tuple[int, ...]]]:
+        best = (np.argmax(classify(pictures), axis=1).tolist() for classify in classifiers.values())
+        return [[classes] for classes in zip(*best, strict=True)]
+
+    scored = _map_stacks(photos, answers, ", ".join(f"`{name}` int" for name in classifiers))
+    return scored.unionByName(damaged_photos(photos).drop(*PICTURE), allowMissingColumns=True)
 
-    checked = photos.withColumn("pixels", F.when(is_intact(), F.col("pixels")))
-    return map_rows(checked, answers, PICTURE, ", ".join(f"`{name}` int" for name in classifiers))
+
+def _outline(mask: np.ndarray) -> list[tuple[int, int]]:
+    """A polygon down the first pixels of the mask's rows and up their last ones."""
+    rows = np.flatnonzero(mask.any(axis=1))
+    left, right = mask[rows].argmax(axis=1), mask.shape[1] - 1 - mask[rows, ::-1].argmax(axis=1)
+    return list(zip(np.append(left, right[::-1]).tolist(), np.append(rows, rows[::-1]).tolist(), strict=True))
 
 
 def detect_objects(photos: DataFrame, detector: Detector) -> DataFrame:
     """One row per object that the detector finds in an intact photo, in the layout of the detections table."""
 
-    def detections(height: int, width: int, data: bytes) -> Iterator[tuple[Any, ...]]:
-        for index, found in enumerate(detector(pixels.to_array(height, width, data))):
-            mask = None if found.mask is None else (found.mask != 0).tobytes()
-            yield index, int(found.class_id), float(found.score), *map(float, found.box), mask
+    def row(index: int, found: Detection) -> tuple[Any, ...]:
+        shape = (None, None) if found.mask is None else (_outline(found.mask > 0.5), (found.mask > 0.5).tobytes())
+        return index, int(found.class_id), float(found.score), *map(float, found.box), *shape
+
+    def detections(pictures: np.ndarray) -> list[list[tuple[Any, ...]]]:
+        return [list(starmap(row, enumerate(objects))) for objects in detector(pictures)]
 
-    columns = "det_idx int, class_id int, score double, x1 double, y1 double, x2 double, y2 double, mask binary"
-    return map_rows(photos.where(is_intact()), detections, PICTURE, columns)
+    columns = """
+        det_idx int, class_id int, score double, x1 double, y1 double, x2 double, y2 double,
+        outline array<struct<x int, y int>>, mask binary"""
+    return _map_stacks(photos, detections, columns)

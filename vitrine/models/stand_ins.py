@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from vitrine.models.scoring import BatchClassifier, Detection, Detector, PictureClassifier
+from vitrine.models.scoring import BatchClassifier, Detection, Detector, PictureClassifier, picture_by_picture
 
 
 def linear_picture_classifier(inputs: int = 3072, classes: int = 10) -> BatchClassifier:
@@ -22,11 +22,10 @@ def quadrant_classifier(pattern: int, classes: int) -> PictureClassifier:
     """A linear model on how each channel's sum in each quadrant differs from the mean of those twelve sums."""
     weights = np.outer(np.arange(12) + pattern + 4, np.arange(classes) + pattern) % 43 - 21
 
-    def classify(picture: np.ndarray) -> np.ndarray:
-        middle_y, middle_x = (len(picture) + 1) // 2, (picture.shape[1] + 1) // 2
-        halves = (rows.sum(axis=0, dtype=np.int64) for rows in (picture[:middle_y], picture[middle_y:]))
-        sums = np.concatenate([part.sum(axis=0) for half in halves for part in (half[:middle_x], half[middle_x:])])
-        return (12 * sums - sums.sum()) @ weights
+    def classify(pictures: np.ndarray) -> np.ndarray:
+        halves = (half.sum(axis=1, dtype=np.int64) for half in np.array_split(pictures, 2, axis=1))
+        sums = np.hstack([part.sum(axis=1) for half in halves for part in np.array_split(half, 2, axis=1)])
+        return (12 * sums - sums.sum(axis=1, keepdims=True)) @ weights
 
     return classify
 
@@ -56,4 +55,4 @@ def backdrop_detector(min_contrast: int = 32) -> Detector:
             left, right = columns[0], columns[-1] + 1
             yield Detection(0, mask[top:bottom, left:right].mean(), (left, top, right, bottom), mask)
 
-    return detect
+    return picture_by_picture(detect)

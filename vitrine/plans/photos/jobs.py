@@ -97,7 +97,7 @@ def detector_batch_inference(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, detector: scoring.Detector | None = None
 ) -> DataFrame:
     """Run a detector over all photos and write one row per detection with its box, score and mask."""
-    found = scoring.detect_objects(_pictures(spark, data_dir), detector or stand_ins.backdrop_detector())
-    return save_table(
-        found, f"{job_folder(spark, 'detector_batch_inference', out_dir)}/detections", file_format=PICTURES
-    )
+    folder, photos = job_folder(spark, "detector_batch_inference", out_dir), _pictures(spark, data_dir)
+    PICTURES.write(scoring.damaged_photos(photos), f"{folder}/quarantine")
+    found = scoring.detect_objects(photos, detector or stand_ins.backdrop_detector())
+    return save_table(found, f"{folder}/detections", file_format=PICTURES)
