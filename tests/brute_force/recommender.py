@@ -48,6 +48,10 @@ def short_tokens(row):
     return tuple(f"{row['style']} {row['material']}".split(" "))
 
 
+def split_tokens(row):
+    return (*filter(None, row["style"].replace(" ", "").split(",")), *row["material"].split(" "))
+
+
 def full_tokens(row):
     return tuple(f"{row['style']} {row['category']} {row['material']}".split(" "))
 
@@ -100,23 +104,23 @@ def pool(query, catalog):
     return used, members
 
 
-def eligible_scores(data):
+def eligible_scores(data, tokens=short_tokens):
     """Each query with the score of every item that it could be recommended."""
     catalog, files = items(data), annotated(data)
     for query in queries(data):
         _, members = pool(query, catalog)
-        vector = vectoriser([short_tokens(row) for row in (query, *members)])
+        vector = vectoriser([tokens(row) for row in (query, *members)])
         eligible = {
             item["item_id"]: item
             for item in members
             if item["category"] in CATEGORIES[query["side"]] and item["file_id"] in files
         }
-        asked = vector(short_tokens(query))
-        yield query, [(cosine(asked, vector(short_tokens(item))), item) for item in eligible.values()]
+        asked = vector(tokens(query))
+        yield query, [(cosine(asked, vector(tokens(item))), item) for item in eligible.values()]
 
 
-def recommendations(data):
-    for query, scored in data.once(eligible_scores):
+def recommendations(data, scores=eligible_scores):
+    for query, scored in data.once(scores):
         for rank, item, score in best(scored, 10, CAPS[query["side"]]):
             shown = {name: item[name] for name in ("item_id", "file_id", "category")}
             yield {"post_id": query["post_id"], "side": query["side"], "rank": rank, **shown, "score": score}

@@ -15,14 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.text import build_tokens
+from vitrine.functions.text import build_tokens, split_list
 from vitrine.operators.layout import as_lookup
-from vitrine.operators.tfidf import idf, scoped_frequencies
+from vitrine.operators.tfidf import idf
 from vitrine.vocabulary import BOTTOM_CATEGORIES, SEGMENTS, TOP_CATEGORIES
 from vitrine.workspace import materialize_measured
 
@@ -38,6 +37,7 @@ class Side:
 
 SIDES = {"top": Side(TOP_CATEGORIES, min_pool=100, cap=6), "bottom": Side(BOTTOM_CATEGORIES, min_pool=60, cap=5)}
 REQUEST_FOLDER = "temp"
+STYLE_TOKENS = ("whole", "split")
 
 # An item that shares both styles with a query would count twice, so that facet counts against it.
 _STYLE_FACETS = """filter(array(
@@ -54,10 +54,49 @@ def _lookup(values: Mapping[str, int], key: Column) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[key]
 
 
-class Shelves:
-    """The complete catalog items, sorted onto shelves once and then used for any number of requests."""
+def describe(style_tokens: str) -> Column:
+    """The tokens of an item or a query. A list of styles is one token if ``whole``, and one per style if ``split``."""
+    if style_tokens not in STYLE_TOKENS:
+        raise ValueError(f"style_tokens must be one of {STYLE_TOKENS}")
+    styles = split_list(F.col("style"), strip_spaces=True) if style_tokens == "split" else build_tokens("style")
+    return F.concat(styles, build_tokens("material"))
+
+
+def _facet_counts(items: DataFrame) -> DataFrame:
+    return (
+        items.selectExpr("*", "shelf AS item_shelf", f"inline({_FACETS})")
+        .selectExpr("*", "explode(array_append(array_distinct(tokens), string(NULL))) AS token")
+        .groupBy("segment", "facet", "token", "item_shelf")
+        .agg(
+            F.expr("sum(sign) AS tier2"),
+            F.expr(f"sum(if(style_folder = '{REQUEST_FOLDER}', int(facet = 'folder'), sign)) AS tier3"),
+        )
+    )
 
-    def __init__(self, items: DataFrame, sides: Mapping[str, Side] = SIDES) -> None:
+
+def _weights(holders: DataFrame, pool_size: Column) -> DataFrame:
+    """The query is a member of its pool, so a token that it holds has one more holder."""
+    unmatched, matched = idf(pool_size, F.col("df")), idf(pool_size, F.col("df") + 1)
+    return holders.select("scope", "token", unmatched.alias("idf"), matched.alias("matched_idf"))
+
+
+@dataclass(frozen=True)
+class Shelves:
+    """The complete catalog items, sorted onto shelves and counted once, for any number of requests."""
+
+    items: DataFrame
+    token_counts: DataFrame
+    """The ``df`` holders of each ``token`` on each ``shelf``."""
+    facet_counts: DataFrame | None
+    """If a shelf is short, what each facet adds to tiers 2 and 3: holders of a ``token``, and members under null."""
+    sizes: dict[str, int]
+    short: dict[str, int]
+    """The shelves whose pools must be widened, with the size that they must reach."""
+    style_tokens: str
+
+    @classmethod
+    def stock(cls, items: DataFrame, sides: Mapping[str, Side] = SIDES, style_tokens: str = "whole") -> Shelves:
+        """Sort and count ``items``."""
         categories = [category for side in sides.values() for category in set(side.categories)]
         if len(categories) != len(set(categories)):
             raise ValueError("a category can belong to one side only")
@@ -66,26 +105,24 @@ class Shelves:
             {
                 "shelf": F.expr("concat(segment, ',', side)"),
                 "cap": _lookup({name: rule.cap for name, rule in sides.items()}, F.col("side")),
-                "tokens": build_tokens("style", "material"),
+                "tokens": describe(style_tokens),
             }
         )
         needed = {f"{segment},{name}": rule.min_pool for segment in SEGMENTS for name, rule in sides.items()}
-        counts = {shelf: F.count_if(F.col("shelf") == shelf) for shelf in needed}
-        self.items, self.sizes = materialize_measured(shelved, **counts)
-        self.short = {shelf: size for shelf, size in needed.items() if 1 + self.sizes[shelf] < size}
+        items, sizes = materialize_measured(shelved, **{shelf: F.count_if(F.col("shelf") == shelf) for shelf in needed})
+        short = {shelf: size for shelf, size in needed.items() if 1 + sizes[shelf] < size}
+        tokens = items.where("shelf IS NOT NULL").selectExpr("shelf", "explode(array_distinct(tokens)) AS token")
+        token_counts = as_lookup(tokens.groupBy("shelf", "token").agg(F.count("*").alias("df")))
+        return cls(items, token_counts, as_lookup(_facet_counts(items)) if short else None, sizes, short, style_tokens)
 
-    @cached_property
-    def facet_counts(self) -> DataFrame:
-        """What each facet adds to tiers 2 and 3: the holders of each ``token`` and, under a null token, the members."""
-        return as_lookup(
-            self.items.selectExpr("*", "shelf AS item_shelf", f"inline({_FACETS})")
-            .selectExpr("*", "explode(array_append(array_distinct(tokens), string(NULL))) AS token")
-            .groupBy("segment", "facet", "token", "item_shelf")
-            .agg(
-                F.expr("sum(sign) AS tier2"),
-                F.expr(f"sum(if(style_folder = '{REQUEST_FOLDER}', int(facet = 'folder'), sign)) AS tier3"),
-            )
-        )
+    def full_items(self) -> DataFrame:
+        """The items of the shelves that are one pool for all their queries, with the shelf as ``scope``."""
+        full = F.col("shelf").isin(*(shelf for shelf in self.sizes if shelf not in self.short))
+        return self.items.where(full).withColumn("scope", F.col("shelf"))
+
+    def full_weights(self) -> DataFrame:
+        """The weights of those items' tokens."""
+        return _weights(self.token_counts.withColumnRenamed("shelf", "scope"), 1 + _lookup(self.sizes, F.col("scope")))
 
 
 class Pools:
@@ -96,7 +133,7 @@ class Pools:
         short = F.col("shelf").isin(*shelves.short)
         own_scope = F.expr("concat_ws(',', shelf, split_part(style, ',', 1), split_part(style, ',', 2))")
         self.queries = queries.withColumn("shelf", F.expr("concat(segment, ',', side)")).withColumns(
-            {"scope": F.when(short, own_scope).otherwise(F.col("shelf")), "tokens": build_tokens("style", "material")}
+            {"scope": F.when(short, own_scope).otherwise(F.col("shelf")), "tokens": describe(shelves.style_tokens)}
         )
         self._widened = self._widen(self.queries.where(short)) if shelves.short else None
 
@@ -138,28 +175,27 @@ class Pools:
             "on_shelf + coalesce(new_items, 0) AS distinct_items",
         )
 
-    def shelf_items(self) -> DataFrame:
-        """The first tier of every pool. Only shelves below the minimum pool size are repeated per pool."""
-        items = self._shelves.items.where("shelf IS NOT NULL")
-        short = F.col("shelf").isin(*self._shelves.short)
-        shared = items.where(~short).withColumn("scope", F.col("shelf"))
+    def widened_items(self) -> DataFrame | None:
+        """The first tier of every widened pool, or None if no shelf is short."""
         if self._widened is None:
-            return shared
+            return None
         # The short shelves were counted: each holds fewer items than its minimum pool.
-        return shared.unionByName(self._widened.select("scope", "shelf").join(F.broadcast(items.where(short)), "shelf"))
-
-    def token_weights(self, shelf_items: DataFrame) -> DataFrame:
-        """Each pool's weights. The query is a member, so a token it holds has one more holder."""
-        holders = scoped_frequencies(shelf_items, self.queries)
+        items = F.broadcast(self._shelves.items.where(F.col("shelf").isin(*self._shelves.short)))
+        return self._widened.select("scope", "shelf").join(items, "shelf")
+
+    def token_weights(self, items: DataFrame | None) -> DataFrame:
+        """Each pool's weights for the tokens of its queries and of ``items``, from the counts of the shelves."""
+        documents = self.queries.select("scope", "shelf", "tokens")
+        if items is not None:
+            documents = documents.union(items.select(*documents.columns))
+        tokens = documents.selectExpr("scope", "shelf", "explode(tokens) AS token").distinct()
+        holders = tokens.join(self._shelves.token_counts, ["shelf", "token"], "left").fillna(0, ["df"]).drop("shelf")
         if self._widened is not None:
             holders = (
                 holders.join(self._widened, "scope", "left")
                 .selectExpr("*", "explode_outer(facets) AS facet")
                 .join(self._shelves.facet_counts, ["segment", "facet", "token"], "left")
-                .groupBy("scope", "token", "asked")
+                .groupBy("scope", "token")
                 .agg(F.expr("max(df) + coalesce(sum(tier2 + if(third, tier3, 0)), 0) AS df"))
             )
-        size, df = F.col("pool_size"), F.col("df")
-        return self.with_sizes(holders).select(
-            "scope", "token", idf(size, df).alias("idf"), idf(size, df + 1).alias("matched_idf"), "asked"
-        )
+        return as_lookup(_weights(self.with_sizes(holders), F.col("pool_size")))

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators.catalog import complete_items
-from vitrine.operators.overlap_index import OverlapIndex
+from vitrine.operators.cosine_index import CosineIndex
+from vitrine.operators.layout import as_lookup
 from vitrine.operators.pools import SIDES, Pools, Shelves, Side
 from vitrine.operators.tie_draws import search_with_random_ties
+from vitrine.sources.sinks import PARQUET
+from vitrine.sources.tables import rows_to_frame
+from vitrine.workspace import claim_folder, run_together
 
 QUERY_KEY = ("post_id", "side")
 
@@ -20,36 +26,85 @@ def mark_annotated(items: DataFrame, annotations: DataFrame) -> DataFrame:
     return items.join(files, "file_id", "left").fillna(False, ["annotated"])
 
 
+def _eligible(items: DataFrame) -> DataFrame:
+    return items.where("annotated").select("scope", "tokens", "item_id", "file_id", "category", "cap")
+
+
 class Recommender:
-    """Answers one request or a whole table of them from a catalog that is prepared once.
+    """Answers one request or a whole table of them from a catalog that is counted and indexed once.
 
     Each query is scored by TF-IDF cosine over its own candidate pool, so queries never influence each other.
     """
 
-    def __init__(
-        self, catalog: DataFrame, annotations: DataFrame, sides: Mapping[str, Side] = SIDES, k: int = 10
-    ) -> None:
-        self._shelves = Shelves(mark_annotated(complete_items(catalog), annotations), sides)
-        self._k = k
+    def __init__(self, shelves: Shelves, k: int, blocks: DataFrame | None = None) -> None:
+        self._shelves, self._k, self._saved_blocks = shelves, k, blocks
+
+    @classmethod
+    def prepare(
+        cls,
+        catalog: DataFrame,
+        annotations: DataFrame,
+        sides: Mapping[str, Side] = SIDES,
+        k: int = 10,
+        style_tokens: str = "whole",
+    ) -> Recommender:
+        """Prepare the catalog. With ``style_tokens="split"``, lists of styles match wherever they share a style."""
+        return cls(Shelves.stock(mark_annotated(complete_items(catalog), annotations), sides, style_tokens), k)
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        """The index of the full shelves, whose weights are the same for every query."""
+        if self._saved_blocks is not None:
+            return self._saved_blocks
+        return CosineIndex.build(_eligible(self._shelves.full_items()), self._shelves.full_weights(), self._k).blocks
+
+    def save(self, folder: str) -> None:
+        """Write all that :meth:`load` needs to answer requests, in any session and without the catalog."""
+        shelves, spark = self._shelves, self._blocks.sparkSession
+        claim_folder(spark, folder)
+        tables = {"blocks": self._blocks, "token_counts": shelves.token_counts, "facet_counts": shelves.facet_counts}
+        writes = [partial(PARQUET.write, df, f"{folder}/{name}") for name, df in tables.items() if df is not None]
+        run_together(spark, *writes, partial(PARQUET.write, shelves.items, f"{folder}/items"))
+        settings = json.dumps([self._k, shelves.sizes, shelves.short, shelves.style_tokens])
+        PARQUET.write(rows_to_frame(spark, [(settings,)], "settings string"), f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Recommender:
+        """The recommender that was saved in ``folder``, with its kind of style tokens."""
+
+        def table(name: str) -> DataFrame:
+            return spark.read.parquet(f"{folder}/{name}")
+
+        k, sizes, short, style_tokens = json.loads(table("settings").first().settings)
+        facet_counts = as_lookup(table("facet_counts")) if short else None
+        shelves = Shelves(table("items"), as_lookup(table("token_counts")), facet_counts, sizes, short, style_tokens)
+        return cls(shelves, k, table("blocks"))
 
-    def recommend(self, queries: DataFrame, tie_seed: int | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    def recommend(
+        self, queries: DataFrame, tie_seed: int | None = None, carry: Sequence[str] = (), key: Sequence[str] = QUERY_KEY
+    ) -> DataFrame:
         """The best items for each query: ``post_id, side, rank, item_id, file_id, category, score``.
 
         Args:
             queries: ``post_id``, ``side``, ``segment``, ``style`` and ``material``. It is read several times.
             tie_seed: draw the winners among tied items anew for each post, instead of taking the lowest ids.
             carry: further catalog columns to return with each item.
+            key: the columns that tell queries apart, in place of ``post_id`` and ``side``.
         """
         pools = Pools(self._shelves, queries)
-        shelf_items = pools.shelf_items()
-        eligible = shelf_items.where("annotated").select(
-            "scope", "tokens", "item_id", "file_id", "category", "cap", *carry
-        )
-        asked = pools.queries.select(*QUERY_KEY, "scope", "tokens")
-        index = OverlapIndex(
-            asked, eligible, pools.token_weights(shelf_items), self._k, all_equals=tie_seed is not None
-        )
-        matches = (
-            index.search(asked) if tie_seed is None else search_with_random_ties(index, asked, QUERY_KEY, tie_seed)
-        )
-        return matches.select(*QUERY_KEY, "rank", "item_id", "file_id", "category", "score", *carry)
+        asked, widened = pools.queries.select(*key, "scope", "tokens"), pools.widened_items()
+        if tie_seed is None:
+            blocks, weights = run_together(
+                asked.sparkSession, lambda: self._blocks, lambda: pools.token_weights(widened)
+            )
+            if widened is not None:
+                blocks = blocks.unionByName(CosineIndex.build(_eligible(widened), weights, self._k).blocks)
+            matches = CosineIndex(blocks, self._k).search(asked, weights)
+        else:
+            items = self._shelves.full_items()
+            items = items if widened is None else items.unionByName(widened)
+            weights = pools.token_weights(items)
+            matches = search_with_random_ties(asked, _eligible(items), weights, self._k, key, tie_seed)
+        if carry:
+            matches = matches.join(as_lookup(self._shelves.items.select("item_id", *carry)), "item_id")
+        return matches.select(*key, "rank", "item_id", "file_id", "category", "score", *carry)

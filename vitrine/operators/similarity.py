@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.arrays import dot
-from vitrine.operators.layout import as_lookup, once, salted_join, widen
-from vitrine.operators.overlap_index import SCORE_DECIMALS, TIE_WIDTH, OverlapIndex, possible_overlaps
+from vitrine.operators.cosine_index import CosineIndex
+from vitrine.operators.layout import as_lookup
 from vitrine.operators.ranking import top_per_group
-from vitrine.operators.tfidf import count_documents, document_frequencies, idf, scoped_frequencies, term_frequencies
-from vitrine.workspace import materialize_measured
-
-# How finely descriptions are sorted by the share of their length that lies in an overlap.
-_MASS_BANDS = 50
+from vitrine.operators.tfidf import count_documents, document_frequencies, idf, scoped_frequencies
+from vitrine.workspace import materialize
 
 
 def nearest_items(queries: DataFrame, items: DataFrame, k: int = 10, cap: int = 6) -> DataFrame:
@@ -22,89 +18,53 @@ def nearest_items(queries: DataFrame, items: DataFrame, k: int = 10, cap: int =
     Tokens are weighed over the items of all scopes. Queries do not count as documents.
     """
     items, size = count_documents(items)
-    weights = (
+    weights = as_lookup(
         scoped_frequencies(items, queries)
         .withColumn("idf", idf(size, F.expr("sum(df) OVER (PARTITION BY token)")))
-        .selectExpr("scope", "token", "idf", "idf AS matched_idf", "asked")
+        .selectExpr("scope", "token", "idf", "idf AS matched_idf")
     )
-    return OverlapIndex(queries, items.withColumn("cap", F.lit(cap)), weights, k).search(queries)
+    return CosineIndex.build(items.withColumn("cap", F.lit(cap)), weights, k).search(queries, weights)
+
+
+def _weighted_catalog(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The items as one scope, and the weights of their tokens."""
+    items, size = count_documents(items.selectExpr("0 AS scope", "item_id", "sort_array(tokens) AS tokens"))
+    weights = document_frequencies(items).withColumn("idf", idf(size, F.col("df")))
+    return items, as_lookup(weights.selectExpr("0 AS scope", "token", "idf", "idf AS matched_idf"))
 
 
 def most_similar_items(items: DataFrame, k: int = 5, exact_ties: bool = True) -> DataFrame:
     """Every item's ``k`` nearest other items, as ``item_id``, ``rank``, ``other_id`` and ``score``."""
-    items, size = count_documents(items.selectExpr("0 AS scope", "item_id", "tokens"))
-    weight = idf(size, F.col("df"))
-    weights = document_frequencies(items).select(
-        F.lit(0).alias("scope"), "token", weight.alias("idf"), weight.alias("matched_idf"), F.lit(True).alias("asked")
-    )
-    askers = items.withColumnRenamed("item_id", "asker")
+    items, weights = _weighted_catalog(items)
     # Items with equal tokens share one answer, which has a spare place for the asking item itself.
-    matches = OverlapIndex(askers, items, weights, k + 1).search(askers, exact_ties)
+    index = CosineIndex.build(items, weights, k + 1)
+    matches = index.search(items.withColumnRenamed("item_id", "asker"), weights, exact_ties)
     others = matches.where("asker != item_id").selectExpr(
         "asker AS item_id", "item_id AS other_id", "rank AS place", "score"
     )
     return top_per_group(others, ["item_id"], ["place"], k).select("item_id", "rank", "other_id", "score")
 
 
-def _unit_descriptions(items: DataFrame) -> DataFrame:
-    """One row per distinct bag of tokens: its lowest ``id``, its ``members`` and its unit-length ``terms``."""
-    items, size = count_documents(items.select("item_id", F.sort_array("tokens").alias("tokens")))
-    weights = as_lookup(document_frequencies(items).select("token", idf(size, F.col("df")).alias("idf")))
-    groups = items.groupBy("tokens").agg(F.min("item_id").alias("id"), F.count("*").alias("members"))
-    return (
-        term_frequencies(widen(groups, "id"), ["id", "members"])
-        .join(weights, "token")
-        .groupBy("id", "members")
-        .agg(
-            F.expr("sort_array(collect_list(struct(token, tf * idf AS weight))) AS terms"),
-            F.expr("sqrt(sum(pow(tf * idf, 2))) AS length"),
-        )
-        .where("length > 0")
-        .selectExpr(
-            "0 AS scope",
-            "id",
-            "members",
-            "transform(terms, term -> struct(term.token AS token, term.weight / length AS weight)) AS terms",
-        )
-    )
-
-
 def similar_description_pairs(items: DataFrame, min_score: float = 0.8) -> DataFrame:
     """All pairs of different descriptions with a rounded cosine of at least ``min_score``.
 
-    The cosine is at most the product of the two vectors' lengths within their overlap, their *mass*. So only
-    overlaps of enough mass are joined, and only with partners heavy enough to reach the threshold. The
-    candidates are then hardly more than the result.
+    The threshold is every description's floor from the start, so only the blocks that can reach it are visited.
     """
-    bound = min_score - TIE_WIDTH
-    if bound <= 0:
+    if min_score <= 0:
         raise ValueError("min_score must be positive")
-    vectors, measured = materialize_measured(_unit_descriptions(items), most_terms=F.expr("max(size(terms))"))
-    heavy = (
-        possible_overlaps(vectors, vectors, measured["most_terms"])
-        .selectExpr("overlap", "id", "members", "rest", "matched.weight AS part")
-        .withColumn("mass", once(F.sqrt(dot(F.col("part"), F.col("part")))))
-        .where(F.col("mass") >= bound)
-        .selectExpr(
-            "overlap", "mass", f"int(mass * {_MASS_BANDS}) AS band", "struct(id, members, rest, part) AS description"
-        )
-    )
-    lighter = heavy.selectExpr(
-        "overlap",
-        "description AS a",
-        "band AS own_band",
-        f"explode(sequence(greatest(band, int({bound!r}D / mass * {_MASS_BANDS})), {_MASS_BANDS})) AS band",
+    items, weights = _weighted_catalog(items)
+    groups = materialize(
+        items.groupBy("scope", "tokens").agg(F.min("item_id").alias("item_id"), F.count("*").alias("members"))
     )
-    heavier = heavy.selectExpr("overlap", "band", "description AS b")
+    askers = groups.select("scope", "tokens", F.concat_ws(" ", "item_id", "members").alias("key"))
     return (
-        salted_join(lighter, heavier, ["overlap", "band"], "b.id")
-        .where("(own_band < band OR a.id < b.id) AND NOT arrays_overlap(a.rest, b.rest)")
-        .withColumn("score", once(dot(F.col("a.part"), F.col("b.part"))))
-        .where(F.round("score", SCORE_DECIMALS) >= min_score)
+        CosineIndex.build(groups, weights, k=1)
+        .candidates(askers, weights, min_score=min_score)
         .selectExpr(
-            "least(a.id, b.id) AS left_id",
-            "greatest(a.id, b.id) AS right_id",
+            "bigint(split_part(key, ' ', 1)) AS left_id",
+            "entry.item.item_id AS right_id",
             "score",
-            "a.members * b.members AS item_pairs",
+            "bigint(split_part(key, ' ', 2)) * entry.item.members AS item_pairs",
         )
+        .where("left_id < right_id")
     )

@@ -57,10 +57,10 @@ def document_frequencies(documents: DataFrame) -> DataFrame:
 
 
 def scoped_frequencies(documents: DataFrame, queries: DataFrame) -> DataFrame:
-    """Per ``scope`` and ``token`` of either side, the documents that hold it and whether any query ``asked`` for it."""
-    held = documents.selectExpr("scope", "explode(array_distinct(tokens)) AS token", "1 AS df", "false AS asked")
-    asked = queries.selectExpr("scope", "explode(array_distinct(tokens)) AS token", "0 AS df", "true AS asked")
-    return held.union(asked).groupBy("scope", "token").agg(F.sum("df").alias("df"), F.bool_or("asked").alias("asked"))
+    """Per ``scope`` and ``token`` of either side, the documents that hold it, as ``df``."""
+    held = documents.selectExpr("scope", "explode(array_distinct(tokens)) AS token", "1 AS df")
+    asked = queries.selectExpr("scope", "explode(array_distinct(tokens)) AS token", "0 AS df")
+    return held.union(asked).groupBy("scope", "token").agg(F.sum("df").alias("df"))
 
 
 def count_documents(documents: DataFrame) -> tuple[DataFrame, int]:

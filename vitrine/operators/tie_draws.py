@@ -1,23 +1,26 @@
 """Top-k search in which tied items come in a fresh random order for every request.
 
-A tie can span most of the catalog, so it is never listed per request. Postings that score alike and share a
-category form a numbered *stratum*. A request draws only the first few members of a random order of each stratum,
-with the times at which they would finish a race of independent exponential clocks. Merging the strata by those
-times gives the head of a uniformly random order of the whole tie.
+A tie can span most of the catalog, so it is never listed per request. The items of one description and category form a
+*stratum*, and every item is in exactly one. The index holds a stratum's first few members only as places. For each
+request, these get the times at which the first few of all its members would finish a race of independent exponential
+clocks. Merging by those times gives the head of a uniformly random order of the whole tie, and only the places that win
+are then filled with members drawn from their strata.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.randomness import random_key, to_uniform
-from vitrine.operators.layout import as_lookup, fingerprint, once, widen
-from vitrine.operators.overlap_index import SCORE_DECIMALS, OverlapIndex, description_key
-from vitrine.operators.ranking import diversified_top_k, number_rows
-from vitrine.workspace import materialize, run_together
+from vitrine.operators.cosine_blocks import SCORE_DECIMALS
+from vitrine.operators.cosine_index import CosineIndex, description_key
+from vitrine.operators.layout import as_lookup, fingerprint, once
+from vitrine.operators.ranking import number_rows
 
 
 def _drawn_position() -> Column:
@@ -34,56 +37,45 @@ def _drawn_position() -> Column:
     return F.aggregate(earlier, pick(F.col("turn")), lambda at, turn: at + (at >= pick(turn)).cast("long"))
 
 
-def _finishing_time() -> Column:
-    """When clock number ``turn`` out of ``size`` rings."""
-
-    def add_wait(time: Column, turn: Column) -> Column:
-        return time - F.log1p(-to_uniform(F.xxhash64("clock_seed", turn))) / (F.col("size") - turn)
-
-    return F.aggregate(F.expr("sequence(0, turn)"), F.lit(0.0), add_wait)
-
-
-def search_with_random_ties(index: OverlapIndex, queries: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
-    """Like :meth:`OverlapIndex.search`, with rounded scores and a separate draw for each value of ``key``."""
-    if not index.all_equals:
-        raise ValueError("random ties need an index of all equal items")
-    spark, strongest = queries.sparkSession, index.strongest()
-    contenders = index.close_to(strongest).unionByName(index.postings.where("strength = 0"))
-    stratified = contenders.withColumn("stratum", fingerprint("list", "strength", *index.category))
-    # The scores at each rank are the same whichever tied items win.
-    numbered, winning_levels = run_together(
-        spark,
-        lambda: number_rows(materialize(stratified), ["item_id"], by=["stratum"]),
-        lambda: as_lookup(index.top_matches(strongest).groupBy("query").agg(F.collect_set("level").alias("winning"))),
-    )
-    strata = numbered.where("position = 0").select(
-        "overlap",
-        "counts",
-        "length",
-        "stratum",
-        F.col("total").alias("size"),
-        F.least("total", index.cap if index.category else F.lit(index.k)).alias("turns"),
-        # Unlike the stratum's key, its first member does not depend on which other requests are in the batch.
-        F.xxhash64("overlap", "item_id").alias("stratum_seed"),
-    )
-
-    def find_options() -> DataFrame:
-        scored = index.scored(as_lookup(strata))
-        winning = scored.join(winning_levels, "query").where("array_contains(winning, level)")
-        return as_lookup(winning.select("query", "query_rest", "stratum", "stratum_seed", "size", "turns", "level"))
-
-    options, members = run_together(
-        spark, find_options, lambda: as_lookup(numbered.select("stratum", "position", "rest", *index.carried))
-    )
-    drawn = (
-        widen(queries.select(*key, description_key().alias("query")).join(options, "query"), *key)
-        .withColumn("member_seed", random_key(seed, "member", *key, "stratum_seed"))
-        .withColumn("clock_seed", random_key(seed, "clock", *key, "stratum_seed"))
-        .selectExpr("*", "explode(sequence(0, int(turns) - 1)) AS turn")
-        .withColumns({"position": once(_drawn_position()), "time": _finishing_time()})
-        .join(members, ["stratum", "position"])
-        .where("NOT arrays_overlap(rest, query_rest)")
-        .select(*key, *index.carried, "level", "time")
+def _uniform(seeds: np.ndarray) -> np.ndarray:
+    """A number from 0 to below 1 for each 64-bit seed."""
+    for _ in range(3):
+        seeds = (seeds ^ (seeds >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return (seeds >> np.uint64(11)) / 2**53
+
+
+def _by_finishing_time(queries: pa.StructArray, items: pa.StructArray) -> np.ndarray:
+    """When each place's clock rings for each request, mapped to below 1. A request's key begins with its seed."""
+    requests = np.array([int(key.partition(" ")[0]) for key in queries.field("key").to_pylist()]).view(np.uint64)
+    turns, stratum = items.field("rank").to_numpy() - 1, items.field("item")
+    sizes, seeds = stratum.field("size").to_numpy(), stratum.field("stratum_seed").to_numpy().view(np.uint64)
+    times = np.zeros((len(queries), len(items)))
+    for turn in range(turns.max() + 1):
+        waiting = turns >= turn
+        draws = _uniform(requests[:, None] + seeds[waiting] + np.uint64(turn))
+        times[:, waiting] -= np.log1p(-draws) / (sizes[waiting] - turn)
+    return times / (1 + times)
+
+
+def search_with_random_ties(
+    queries: DataFrame, items: DataFrame, weights: DataFrame, k: int, key: Sequence[str], seed: int
+) -> DataFrame:
+    """Like :meth:`CosineIndex.search`, with rounded scores and a separate draw for each value of ``key``."""
+    carried = [name for name in items.columns if name not in ("scope", "tokens", "cap")]
+    stratified = items.withColumn("stratum", fingerprint(description_key(), "category"))
+    members = number_rows(stratified, ["item_id"], by=["stratum"]).withColumnRenamed("total", "size")
+    places = members.where(F.col("position") < k).withColumn("stratum_seed", F.xxhash64("stratum"))
+    index = CosineIndex.build(places, weights, k)
+
+    clock_seed = F.xxhash64(random_key(seed, "clock", *key))
+    requests = queries.withColumn("key", F.concat_ws(" ", clock_seed, F.to_json(F.struct(*key))))
+    found = index.candidates(requests.select("scope", "tokens", "key"), weights, _by_finishing_time)
+    return (
+        index.winners(found, "tie", "entry.item.item_id")
+        .selectExpr("key", "rank", "level", "entry.item.stratum", "entry.item.size", "entry.rank - 1 AS turn")
+        .join(requests.select("key", *key), "key")
+        .withColumn("member_seed", random_key(seed, "member", *key, "stratum"))
+        .withColumn("position", once(_drawn_position()))
+        .join(as_lookup(members.select("stratum", "position", *carried)), ["stratum", "position"])
+        .selectExpr(*key, "rank", *carried, f"level / {10**SCORE_DECIMALS} AS score")
     )
-    best = diversified_top_k(drawn, key, [F.desc("level"), "time", "item_id"], index.k, index.cap)
-    return best.selectExpr(*key, "rank", *index.carried, f"level / {10**SCORE_DECIMALS} AS score")

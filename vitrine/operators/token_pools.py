@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.catalog import with_description_tokens
+from vitrine.operators.cosine_index import score_level
 from vitrine.operators.layout import as_lookup, fingerprint, widen
-from vitrine.operators.overlap_index import score_level
 from vitrine.operators.ranking import diversified_top_k, top_per_group
 from vitrine.operators.tfidf import idf, term_frequencies
 from vitrine.vocabulary import SHELVES

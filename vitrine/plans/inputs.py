@@ -10,11 +10,10 @@ from vitrine.sources.tables import read_table
 from vitrine.vocabulary import WINE_FEATURES, WINE_MEASUREMENTS
 
 
-def load_recommender(spark: SparkSession, data_dir: str) -> Recommender:
+def load_recommender(spark: SparkSession, data_dir: str, style_tokens: str = "whole") -> Recommender:
     """The recommender over the standing catalog and annotations."""
-    return Recommender(
-        read_table(spark, data_dir, "garment_catalog"), read_table(spark, data_dir, "garment_annotations")
-    )
+    tables = (read_table(spark, data_dir, name) for name in ("garment_catalog", "garment_annotations"))
+    return Recommender.prepare(*tables, style_tokens=style_tokens)
 
 
 def screened_samples(spark: SparkSession, data_dir: str) -> DataFrame:

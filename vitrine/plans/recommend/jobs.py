@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from vitrine.operators import outfits
 from vitrine.operators.catalog import complete_items, with_description_tokens
 from vitrine.operators.cutouts import cut_out_regions
 from vitrine.operators.pictures import render_outfits
-from vitrine.operators.pools import Pools, Shelves
+from vitrine.operators.pools import STYLE_TOKENS, Pools, Shelves
 from vitrine.operators.recommender import Recommender, mark_annotated
 from vitrine.operators.requests import outfit_requests, parse_fields, to_queries
 from vitrine.operators.similarity import nearest_items
@@ -56,8 +58,8 @@ def request_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def candidate_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each query's candidate pool has to be widened."""
-    shelves, queries = run_together(spark, lambda: Shelves(_items(spark, data_dir)), lambda: _queries(spark, data_dir))
-    pools = Pools(shelves, queries)
+    items = _items(spark, data_dir)
+    pools = Pools(*run_together(spark, lambda: Shelves.stock(items), lambda: _queries(spark, data_dir)))
     return pools.with_sizes(pools.queries.select("post_id", "side", "scope")).drop("scope")
 
 
@@ -70,6 +72,19 @@ def recommend_garments(spark: SparkSession, data_dir: str, out_dir: str | None =
     return save_table(recommender.recommend(queries), f"{folder}/recommendations")
 
 
+def saved_index_recommend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the recommender's index with whole and with per-style tokens, and answer all requests from each alone."""
+    folder, queries = job_folder(spark, "saved_index_recommend", out_dir), _queries(spark, data_dir)
+
+    def answer(style_tokens: str) -> DataFrame:
+        load_recommender(spark, data_dir, style_tokens).save(f"{folder}/index/{style_tokens}")
+        answers = Recommender.load(spark, f"{folder}/index/{style_tokens}").recommend(queries)
+        return answers.select(F.lit(style_tokens).alias("style_tokens"), "*")
+
+    answers = run_together(spark, *(partial(answer, style_tokens) for style_tokens in STYLE_TOKENS))
+    return save_table(reduce(DataFrame.union, answers), f"{folder}/recommendations")
+
+
 def recommend_varied_ties(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Recommend garments while drawing the winners among tied items anew for each request."""
     recommender, queries = _recommender_and_queries(spark, data_dir)
