@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import cameras, recommender
 from tests.odd_tables import at
-from tests.support import assert_rows
+from tests.support import DataSet, assert_rows, written_rows
 from vitrine.plans import check_queries
 from vitrine.plans.inputs import load_recommender
 from vitrine.plans.streams import jobs
@@ -147,3 +147,60 @@ def test_a_replay_that_stops_halfway_through_a_delivery_completes_it_first(spark
         for frame in cameras.tracked_frames(handmade, "received")
     ]
     assert_rows(jobs.frame_tracks_stream(spark, handmade.dir, out).select("frame_id", "msg_id"), expected)
+
+
+def arriving(number, hour, **values):
+    """A made-up row that serves as a message or as a frame."""
+    time = at(3600 * hour)
+    return {"msg_id": number, "frame_id": number, "camera_id": 1, "ts": time, "received": time, **values}
+
+
+ONE_TRACK = {"topic": "face_inquiry", "payload": '[{"id": 7, "bndbox": [0, 0, 9, 9]}]'}
+
+
+@pytest.mark.parametrize(
+    ("table", "writer_for", "feed"),
+    [
+        ("broker_messages", tracks.track_list_writer, tracks.TRACKS),
+        ("camera_frames", partial(video.frame_edit_writer, steps=[]), video.EDITED_FRAMES),
+    ],
+)
+def test_a_row_that_is_hours_behind_is_published_once(spark, handmade, tmp_path, table, writer_for, feed):
+    rows = [arriving(n, hour, **ONE_TRACK, height=1, width=1, pixels=b"abc") for n, hour in enumerate([10, 14, 8])]
+    run_in_batches(spark, handmade, tmp_path, writer_for, [{table: rows[:1]}, {table: rows[1:2]}, {table: rows}])
+    assert sorted(row[0] for row in feed.read(spark, f"{tmp_path}/out").collect()) == [0, 1, 2]
+
+
+def test_a_reply_out_of_order_does_not_publish_an_answer_again(spark, handmade, tmp_path):
+    def replies(*numbered):
+        garment = {"image_id": 1, "slot": "top", "payload": "x"}
+        return {"broker_messages": [arriving(number, hour, topic=topic, **garment) for number, hour, topic in numbered]}
+
+    batches = [replies((1, 10, "style"), (2, 11, "texture")), replies((3, 9, "detail")), replies((4, 8, "style"))]
+    run_in_batches(spark, handmade, tmp_path, kiosk.attribute_writer, batches)
+    assert [row.batch for row in kiosk.ATTRIBUTES.before(spark, f"{tmp_path}/out", 3).collect()] == [1]
+    assert list((tmp_path / "out/checkpoint/state").rglob("*.changelog"))
+
+
+def test_a_replay_refuses_a_table_that_has_grown(spark, tmp_path, out):
+    def run(count):
+        rows = [arriving(number, number, **ONE_TRACK) for number in range(count)]
+        return jobs.track_list_stream(spark, DataSet.create(tmp_path / "data", {"broker_messages": rows}).dir, out)
+
+    assert run(1).count() == 1
+    with pytest.raises(ValueError, match="the tables have changed"):
+        run(3)
+
+
+def test_an_idle_track_is_not_written_again_and_resumes_its_cycle(spark, handmade, tmp_path):
+    face = {"x1": 0, "y1": 0, "x2": 9, "y2": 9, "logits": [0.0] * 14, "staff_logits": [0.0, 0.0]}
+    batches = [
+        {
+            "camera_frames": [arriving(number, number, camera_id=camera_id, faces=[face])],
+            "broker_messages": [arriving(number, number, camera_id=camera_id, **ONE_TRACK)],
+        }
+        for number, camera_id in enumerate([1, 2, 1])
+    ]
+    run_in_batches(spark, handmade, tmp_path, partial(tracks.track_estimates_writer, in_step=True), batches)
+    assert {row["camera_id"] for row in written_rows(tmp_path / "out/open_cycles/batch=1")} == {2}
+    assert [row.vote_no for row in published_estimates(spark, tmp_path).orderBy("frame_id").collect()] == [1, 1, 2]

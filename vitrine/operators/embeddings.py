@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import dot
-from vitrine.operators.layout import as_lookup, once
+from vitrine.operators.cosine_blocks import levels
+from vitrine.operators.layout import as_lookup, once, widen
+from vitrine.operators.ranking import top_per_group
+from vitrine.workspace import materialize
 
 
 def unit_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
@@ -39,3 +46,40 @@ def mean_cosines(embeddings: DataFrame, dimensions: int = 64) -> DataFrame:
     unit = F.col("unit")
     mean = F.try_divide(dot(unit, F.col("total")) - dot(unit, unit), "others")
     return units.join(as_lookup(totals), "label").select("vec_id", "label", "others", mean.alias("mean_cosine"))
+
+
+def nearest_in_label(embeddings: DataFrame, k: int = 5, dimensions: int = 64, block: int = 2048) -> DataFrame:
+    """Each vector's ``k`` nearest others of its label, exactly, by rounded cosine and then by id.
+
+    A label of any size is dealt into blocks of about ``block`` vectors. Each pair of its blocks is one matrix product
+    in some task, of which only every vector's best ``k`` leave the task.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for label, *sides in zip(batch["label"], batch["askers"], batch["members"], strict=True):
+                ids, other_ids = (side.values.field("vec_id").to_numpy() for side in sides)
+                left, right = (side.values.field("unit").flatten().to_numpy().reshape(-1, dimensions) for side in sides)
+                scores = left @ right.T
+                # Members are sorted by id, so their positions break ties. One place is spare for the vector itself.
+                costs = np.arange(len(right)) - levels(scores) * len(right)
+                best = np.argpartition(costs, min(k, len(right) - 1), axis=1)[:, : k + 1]
+                rows, places = np.nonzero(other_ids[best] != ids[:, None])
+                found = scores[rows, best[rows, places]]
+                columns = [ids[rows], pa.repeat(label, len(rows)), other_ids[best[rows, places]], found, levels(found)]
+                yield pa.record_batch(columns, names=["vec_id", "label", "other_id", "score", "level"])
+
+    units = unit_vectors(embeddings, dimensions)
+    counts = as_lookup(units.groupBy("label").agg(F.ceil(F.count("*") / block).alias("blocks")))
+    blocks = materialize(
+        units.join(counts, "label")
+        .groupBy("label", "blocks", F.expr("pmod(xxhash64(vec_id), blocks) AS block"))
+        .agg(F.expr("sort_array(collect_list(struct(vec_id, unit))) AS members"))
+    )
+    every_block, pair = "explode(sequence(0, blocks - 1))", ["label", "asking", "block"]
+    askers = blocks.selectExpr("label", "block AS asking", f"{every_block} AS block", "members AS askers")
+    members = blocks.selectExpr("label", f"{every_block} AS asking", "block", "members")
+    pairs = widen(askers, *pair).join(widen(members, *pair).hint("merge"), pair)
+    found = pairs.mapInArrow(compare, "vec_id bigint, label int, other_id bigint, score double, level bigint")
+    best = top_per_group(found, ["vec_id"], [F.desc("level"), "other_id"], k)
+    return best.select("vec_id", "rank", "label", "other_id", "score")

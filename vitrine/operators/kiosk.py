@@ -26,9 +26,9 @@ def decode_uploads(posts: DataFrame) -> DataFrame:
     )
 
 
-def first_reply(topic: str, *extra: str) -> Column:
+def first_reply(topic: str) -> Column:
     """An aggregate named after the topic: its earliest reply, as a struct that ends in ``payload``."""
-    return F.min(F.when(F.col("topic") == topic, F.struct("received", "msg_id", *extra, "payload"))).alias(topic)
+    return F.min(F.when(F.col("topic") == topic, F.struct("received", "msg_id", "payload"))).alias(topic)
 
 
 def gather_replies(replies: DataFrame) -> DataFrame:

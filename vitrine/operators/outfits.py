@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import normalize_styles
@@ -17,6 +19,14 @@ DEFAULT_CONTEXT = "모던, 컨템포러리"
 DEFAULT_TITLE = "의류"
 
 
+def ranked_items() -> list[Column]:
+    """Aggregates over a post's recommendations: the item ids of its ``tops`` and of its ``bottoms``, by rank."""
+    return [
+        F.expr(f"sort_array(collect_list(struct(rank, item_id)) FILTER (WHERE side = '{side}')).item_id AS {side}s")
+        for side in ("top", "bottom")
+    ]
+
+
 def crop_regions(recommendations: DataFrame, annotations: DataFrame) -> DataFrame:
     """The region to crop per recommended file and side. A top beats outer wear, and a one-piece beats a bottom."""
     regions = usable_regions(annotations, recommendations)
@@ -25,25 +35,25 @@ def crop_regions(recommendations: DataFrame, annotations: DataFrame) -> DataFram
     )
 
 
-def reconcile_crops(recommendations: DataFrame, regions: DataFrame) -> DataFrame:
+def reconcile_crops(recommendations: DataFrame, regions: DataFrame, post: Sequence[str] = ("post_id",)) -> DataFrame:
     """One row per post and crop of a recommended file, with the ``recommendation`` that accounts for it.
 
     A crop is an orphan, with a null recommendation, if the post was recommended its file only for the other side.
     """
     crops = as_lookup(regions.selectExpr("file_id", "side AS crop_side", "slot"))
-    details = [name for name in recommendations.columns if name not in ("post_id", "side", "rank", "score")]
+    details = [name for name in recommendations.columns if name not in (*post, "side", "rank", "score")]
     best = F.min(F.when(F.col("side") == F.col("crop_side"), F.struct("rank", *details)))
     return (
-        widen(recommendations.join(crops, "file_id"), "post_id")
-        .groupBy("post_id", "crop_side", "file_id", "slot")
+        widen(recommendations.join(crops, "file_id"), *post)
+        .groupBy(*post, "crop_side", "file_id", "slot")
         .agg(best.alias("recommendation"))
         .withColumnRenamed("crop_side", "side")
     )
 
 
-def wardrobes(crops: DataFrame) -> DataFrame:
+def wardrobes(crops: DataFrame, post: Sequence[str] = ("post_id",)) -> DataFrame:
     """Per post, the recommendations behind its kept crops as the arrays ``tops`` and ``bottoms``, by rank."""
-    return crops.groupBy("post_id").agg(
+    return crops.groupBy(*post).agg(
         F.expr("sort_array(collect_list(recommendation) FILTER (WHERE side = 'top')) AS tops"),
         F.expr("sort_array(collect_list(recommendation) FILTER (WHERE side = 'bottom')) AS bottoms"),
     )

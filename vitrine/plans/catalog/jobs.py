@@ -139,7 +139,7 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List five nearest neighbours per item in fewer passes, taking any of the items that are equally near."""
+    """List five nearest neighbours per item from fewer blocks, taking any of the items that are equally near."""
     return similarity.most_similar_items(_described_items(spark, data_dir), exact_ties=False)
 
 
@@ -151,3 +151,8 @@ def similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_mean_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every dense vector its mean cosine with the others of its label, to find those that do not belong."""
     return embeddings.mean_cosines(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """List each dense vector's nearest other vectors within its label, by cosine."""
+    return embeddings.nearest_in_label(read_table(spark, data_dir, "embeddings"), k)

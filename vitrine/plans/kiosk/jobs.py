@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.binary import encode_base64
 from vitrine.operators import detections, kiosk
+from vitrine.operators.detector_metrics import evaluate_detector
 from vitrine.operators.forms import share_log_entries
 from vitrine.operators.layout import as_lookup
+from vitrine.operators.visits import answer_visits
+from vitrine.plans.inputs import load_recommender
 from vitrine.sources.messages import classifier_replies
 from vitrine.sources.sinks import JSON_LINES, append_daily_log, save_table, save_with_quarantine
 from vitrine.sources.tables import posted_forms, read_table
@@ -23,6 +26,11 @@ def _gathered_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return kiosk.gather_replies(classifier_replies(read_table(spark, data_dir, "broker_messages")))
 
 
+def _analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    picks = detections.pick_centred(read_table(spark, data_dir, "detections"))
+    return kiosk.analyse_photos(_photo_posts(spark, data_dir, "image_id"), picks, _gathered_replies(spark, data_dir))
+
+
 def upload_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the kiosk's base64 uploads, check that they are images, and encode them again for sending on."""
     uploads = kiosk.decode_uploads(_photo_posts(spark, data_dir, "form.image"))
@@ -38,16 +46,26 @@ def upload_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def kiosk_photo_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pick each kiosk picture's most central top and bottom and attach the classifiers' answers."""
-    picks = detections.pick_centred(read_table(spark, data_dir, "detections"))
-    analyses = kiosk.analyse_photos(
-        _photo_posts(spark, data_dir, "image_id"), picks, _gathered_replies(spark, data_dir)
-    )
+    analyses = _analyses(spark, data_dir)
     saved = save_table(
         analyses, f"{job_folder(spark, 'kiosk_photo_analysis', out_dir)}/analyses", file_format=JSON_LINES
     )
     return saved.unpivot("post_id", ["top", "bottom"], "slot", "garment").select("post_id", "slot", "garment.*")
 
 
+def kiosk_visit_outfits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take every kiosk picture from its detections and classifier replies to recommended garments and outfits."""
+    recommender, annotations = load_recommender(spark, data_dir), read_table(spark, data_dir, "garment_annotations")
+    answers = answer_visits(_analyses(spark, data_dir), recommender, annotations)
+    saved = save_table(answers, f"{job_folder(spark, 'kiosk_visit_outfits', out_dir)}/answers", file_format=JSON_LINES)
+    return saved.select("post_id", "segment", "tops", "bottoms", F.size("outfits").alias("outfits"))
+
+
+def detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the detector's boxes against the annotated rectangles, per slot and confidence cut."""
+    return evaluate_detector(*(read_table(spark, data_dir, name) for name in ("detections", "garment_annotations")))
+
+
 def attribute_gather(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the message log, gather the three classifiers' answers for each garment and how long they took."""
     return kiosk.complete_answers(_gathered_replies(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.operators.kiosk import complete_answers, first_reply
+from vitrine.operators.outfits import ranked_items
 from vitrine.operators.recommender import Recommender
 from vitrine.operators.requests import parse_fields, segment_of, to_queries
 from vitrine.sources.messages import REPLY_TOPICS, classifier_replies
@@ -24,19 +25,18 @@ ANSWERS = Feed("answers", "post_id bigint, segment string, tops array<bigint>, b
 def attribute_writer(messages: DataFrame, folder: str) -> DataStreamWriter:
     """Publish a garment's style, texture and detail to :data:`ATTRIBUTES` in the batch that completes them.
 
-    The state is a streaming aggregate, so a flood of replies for one garment is reduced before the shuffle. Late
-    replies update a complete garment again; the batch's timestamp, which a repeated batch keeps, tells the two apart.
+    The state is a streaming aggregate, so a flood of replies for one garment is reduced before the shuffle. It records
+    the batch in which each topic was first heard, by the timestamp that a repeated batch keeps. A garment is published
+    in the last of those three batches, which no later reply can change, whatever its arrival time says.
     """
+    first_heard = (F.min(F.when(F.col("topic") == topic, F.col("batch"))) for topic in REPLY_TOPICS)
     gathered = (
         classifier_replies(messages)
         .withColumn("batch", F.current_timestamp())
         .groupBy("image_id", "slot")
-        .agg(
-            *(first_reply(topic, "batch") for topic in REPLY_TOPICS),
-            F.expr("max(struct(received, batch)).batch AS batch"),
-        )
+        .agg(*map(first_reply, REPLY_TOPICS), F.greatest(*first_heard).alias("published"), F.max("batch").alias("now"))
     )
-    completed_now = gathered.where(f"batch IN ({', '.join(f'{topic}.batch' for topic in REPLY_TOPICS)})")
+    completed_now = gathered.where("published = now")
     writer = for_each_batch(
         complete_answers(completed_now), folder, lambda batch, batch_id: ATTRIBUTES.publish(batch, folder, batch_id)
     )
@@ -48,17 +48,13 @@ def recommendation_writer(posts: DataFrame, recommender: Recommender, folder: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = materialize(batch)
-        ranked = (
-            F.expr(f"sort_array(collect_list(struct(rank, item_id)) FILTER (WHERE side = '{side}')).item_id AS {side}s")
-            for side in ("top", "bottom")
-        )
         answers = (
             recommender.recommend(to_queries(parse_fields(requests)))
             .unionByName(
                 requests.select("post_id", segment_of(F.col("gender")).alias("segment")), allowMissingColumns=True
             )
             .groupBy("post_id")
-            .agg(F.max("segment").alias("segment"), *ranked)
+            .agg(F.max("segment").alias("segment"), *ranked_items())
         )
         ANSWERS.publish(answers, folder, batch_id)
 
