@@ -50,12 +50,14 @@ class Packing(NamedTuple):
 
 def _tokenized(docs: DataFrame, encoder: TextEncoder, end_id: int) -> DataFrame:
     """Each document's ids, and how many ids precede them in its partition. The checkpoint pins both."""
+    # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learnt.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Any]]:
-        preceding = 0
+        preceding, encode = 0, per_worker.value.setdefault("encoder", encoder).encode
         for batch in batches:
             for rows in text_chunks(batch["text"], 2 * CHUNK_BYTES):
-                ids, counts = encoder.encode(batch["text"][rows])
+                ids, counts = encode(batch["text"][rows])
                 ended = np.insert(ids, offsets_of(counts)[1:], end_id)
                 offsets = preceding + offsets_of(counts + 1)
                 yield [batch["doc_id"][rows], counts + 1, offsets[:-1], binary_array(ended, counts + 1)]

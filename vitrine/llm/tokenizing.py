@@ -1,34 +1,40 @@
-"""Token ids from a ``tokenizers`` definition, with each distinct word encoded once per task where that is exact."""
+"""Token ids from a ``tokenizers`` definition, with each distinct word encoded only once where that is exact."""
 
 from __future__ import annotations
 
 import json
 import os
+from itertools import batched, chain
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from vitrine.llm.frames import binary_array, offsets_of, ranges, text_chunks
+from vitrine.llm.frames import binary_array, offsets_of, ranges
 from vitrine.llm.texts import flatten, is_space
 
-_CACHED_WORDS = 1_000_000
-_BYTES_PER_CALL = 32 * 1024
+_CACHED_WORDS = 2_000_000
+_WORDS_PER_CALL = 64
 
 # The first bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 def _splits_at_words(definition: dict[str, Any]) -> bool:
-    """Whether the tokenizer cuts text by the usual byte-level pattern, and no added token reaches across such a cut."""
+    """Whether tokens spell one byte per character, and none can reach across a cut of the usual pattern."""
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and not definition["model"].get("end_of_word_suffix")
+        and not definition["model"].get("continuing_subword_prefix")
+        and all(character in definition["model"]["vocab"] for character in ByteLevel.alphabet())
+        and all(token["content"].isascii() for token in definition["added_tokens"])
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r.,")
             for token in definition["added_tokens"]
@@ -41,10 +47,13 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         parsed = json.loads(definition)
-        largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
+        vocabulary = Tokenizer.from_str(definition).get_vocab()
+        largest_id = max(vocabulary.values())
         self.id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
         self._definition = definition
         self._by_words = _splits_at_words(parsed)
+        self._token_bytes = np.zeros(largest_id + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._opens_word = np.arange(256) > 0x20
         added_leads = [token["content"].encode()[0] for token in parsed["added_tokens"]]
         self._opens_word[[*_WIDE_SPACE_LEADS, *added_leads]] = False
@@ -56,20 +65,22 @@ class TextEncoder:
         self._ids = np.zeros(0, self.id_type)
         self._counts = np.zeros(0, np.int64)
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, inputs: list[Any], **options: bool) -> list[Encoding]:
         if self._tokenizer is None:
             # Spark already runs a task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        ids, counts = [], []
-        for rows in text_chunks(texts, _BYTES_PER_CALL):
-            strings = texts[rows].cast(pa.string()).to_numpy(False).tolist()
-            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                ids += encoding.ids
-                counts.append(len(encoding))
-        return np.array(ids, self.id_type), np.array(counts, np.int64)
+        return self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words as one sequence. The lengths of the tokens tell where each word's ids end."""
+        ids = []
+        for some in batched(words.cast(pa.string()).to_numpy(False), _WORDS_PER_CALL):
+            ids += self._encode([list(some)], is_pretokenized=True)[0].ids
+        ids = np.array(ids, self.id_type)
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), flatten(words)[1]))
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Positions that no token spans: the white space just before a word, and a point or comma after a letter."""
@@ -92,7 +103,7 @@ class TextEncoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        ids, counts = self._encode_each(new)
+        ids, counts = self._encode_words(new)
         self._words = pa.concat_arrays([self._words, new])
         self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
         return places
@@ -100,7 +111,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and how many each has."""
         if not self._by_words:
-            return self._encode_each(texts)
+            encoded = [encoding.ids for encoding in self._encode(texts.to_pylist())]
+            return np.fromiter(chain(*encoded), self.id_type), np.fromiter(map(len, encoded), np.int64)
         data, offsets = flatten(texts)
         cuts = self._cuts(data, offsets)
         words = binary_array(data, np.diff(cuts)).dictionary_encode()
