@@ -5,31 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.frames import settle, settle_measured
+from vitrine.llm.frames import lookup, settle, settle_measured
 
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"), F.count("*").alias("parents"))
+def _downward(links: DataFrame) -> DataFrame:
+    return links.where("a != b").withColumns({"node": F.greatest("a", "b"), "parent": F.least("a", "b")}).drop("a", "b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` of the links ``(a, b)``: the smallest node that it can reach.
 
-    That smallest node itself gets no row. Large-star and small-star steps (Kiveris et al., 2014) alternate until every
-    component is a star, which takes a number of rounds that is about logarithmic even for a chain. A node's neighbours
-    are only ever aggregated to their minimum, so a hub of any degree is no burden.
+    That smallest node itself gets no row. In each round, a node moves its edge to its lowest neighbour on to that one's
+    lowest, and hands its other edges over to it (Liu and Tarjan, 2019). Every component ends as a star, after a number
+    of rounds that is about logarithmic even for a chain. Edges never multiply, and a node's neighbours are only ever
+    aggregated to their minimum, so a hub of any degree is no burden.
     """
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    edges = settle(_downward(links.select("a", "b")))
     while True:
-        edges = settle(edges.distinct())
-        lowest, measured = settle_measured(_lowest_parents(edges), forks=F.count_if(F.col("parents") > 1))
-        lifted, changed = settle_measured(
-            edges.join(lowest.selectExpr("node AS parent", "lowest"), "parent", "left"), moves=F.count("lowest")
-        )
-        if not measured["forks"] and not changed["moves"]:
-            return edges.selectExpr("node", "parent AS component")
-        edges = lifted.selectExpr("node", "coalesce(lowest, parent) AS parent")
-        if measured["forks"]:
-            edges = edges.join(settle(_lowest_parents(edges)), "node").selectExpr(
-                "if(parent = lowest, node, parent) AS node", "lowest AS parent"
+        lowest = lookup(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
+        moved = (
+            edges.join(lowest, "node")
+            .join(lowest.selectExpr("node AS parent", "lowest AS beyond"), "parent", "left")
+            .selectExpr(
+                "if(parent = lowest, node, lowest) AS a",
+                "coalesce(beyond, parent) AS b",
+                "parent != lowest OR beyond IS NOT NULL AS moved",
             )
+        )
+        edges, measured = settle_measured(_downward(moved), moves=F.count_if("moved"))
+        if not measured["moves"]:
+            return lowest.withColumnRenamed("lowest", "component")

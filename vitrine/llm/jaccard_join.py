@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.frames import map_batches, settle
+from vitrine.llm.frames import lookup, map_batches, settle
 from vitrine.llm.shingles import document_sets
 from vitrine.operators.layout import once, widen
 
@@ -66,8 +66,8 @@ def _leaders(distinct: DataFrame) -> DataFrame:
     """Each set's ``leader``: of the sets that share a MinHash value with it, the one most like an original."""
     rank = F.struct("oddness", (-F.col("copies")).alias("rarity"), "id", "digest")
     keyed = distinct.select("digest", "size", rank.alias("rank"), F.explode("sketch").alias("key"))
-    best = settle(keyed.groupBy("key").agg(F.min("rank").alias("best")))
-    return settle(keyed.join(best, "key").groupBy("digest", "size").agg(F.min("best")["digest"].alias("leader")))
+    best = lookup(keyed.groupBy("key").agg(F.min("rank").alias("best")))
+    return lookup(keyed.join(best, "key").groupBy("digest", "size").agg(F.min("best")["digest"].alias("leader")))
 
 
 def _partition(distinct: DataFrame, settings: JoinSettings, every_link: bool) -> DataFrame:
@@ -79,27 +79,23 @@ def _partition(distinct: DataFrame, settings: JoinSettings, every_link: bool) ->
     least, whole = settings.fraction
     leaders = _leaders(distinct)
     load = F.greatest(F.count("*") / settings.group_sets, F.sum("size") / settings.group_tokens)
-    hubs = settle(
-        leaders.groupBy("leader")
-        .agg(F.ceil(load).alias("blocks"))
-        .join(distinct.selectExpr("digest AS leader", "id AS hub", "tokens AS hub_tokens"), "leader")
-    )
+    blocks = lookup(leaders.groupBy("leader").agg(F.ceil(load).alias("blocks")))
+    hubs = distinct.selectExpr("digest AS leader", "id AS hub", "tokens AS hub_tokens").join(blocks, "leader")
     overlap = F.size(F.array_intersect("tokens", "hub_tokens")).cast("bigint")
     joined = F.lit(not every_link) & ((least + whole) * overlap >= least * (F.col("size") + F.size("hub_tokens")))
     placed = (
         settle(distinct.select("digest", "id", "tokens").join(leaders, "digest"))
-        .join(hubs, "leader")
+        .join(settle(hubs), "leader")
         .withColumns({"joined": joined, "block": F.pmod(F.xxhash64("digest"), F.col("blocks"))})
+        .withColumn("group", F.expr("concat(leader, binary(concat(joined, block)))"))
+        .withColumn("family", F.expr("concat(leader, binary(if(joined, '', string(block))))"))
     )
+    # With the leader among its keys, this aggregation would reuse the join's shuffle and keep a family in one task.
     return settle(
-        placed.groupBy("leader", "hub", "joined", "block")
+        placed.groupBy("group", "family", "hub", "joined")
         .agg(F.collect_list(F.struct("id", "tokens")).alias("members"))
         .selectExpr(
-            "concat(leader, binary(concat(joined, block))) AS group",
-            "concat(leader, binary(if(joined, '', string(block)))) AS family",
-            "hub",
-            "joined",
-            "members",
+            "*",
             "array_distinct(flatten(members.tokens)) AS union",
             "array_min(transform(members, member -> size(member.tokens))) AS smallest",
         )
@@ -109,19 +105,19 @@ def _partition(distinct: DataFrame, settings: JoinSettings, every_link: bool) ->
 def _candidate_families(groups: DataFrame, settings: JoinSettings) -> DataFrame:
     """Pairs of a ``group`` and a later ``family`` that may hold a link, from the token-group matrix.
 
-    Tokens are ordered by the number of families that hold them. The first token that two linked sets share must leave
-    enough of each set behind it, which rules out a set's commonest tokens and limits the ``partner_size`` for the
-    others. Boilerplate therefore pairs only sets that consist of little else.
+    Tokens that stay within one family come first, and the others in order of the number of groups that hold them. The
+    first token that two linked sets share must leave enough of each set behind it, which rules out a set's commonest
+    tokens and limits the ``partner_size`` for the others. Boilerplate therefore pairs only sets that consist of little
+    else.
     """
     least, whole = settings.fraction
     matrix = groups.select("group", "family", F.explode("union").alias("token"))
-    spread = settle(
-        matrix.groupBy("token").agg(F.count_distinct("family").alias("families")).where("families > 1")
-    )
+    outward = F.expr("min(xxhash64(family)) < max(xxhash64(family)) AS outward")
+    spread = settle(matrix.groupBy("token").agg(F.count("*").alias("groups"), outward).where("outward").drop("outward"))
     by_rarity = (
         matrix.join(spread, "token")
         .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("families", "token")))["token"].alias("by_rarity"))
+        .agg(F.sort_array(F.collect_list(F.struct("groups", "token")))["token"].alias("by_rarity"))
     )
     prefixes = settle(
         groups.join(by_rarity, "group")
@@ -153,7 +149,7 @@ def _qualifying_queries(groups: DataFrame, settings: JoinSettings) -> DataFrame:
     bound = "size(array_intersect(union, query.tokens))"
     least_sizes = f"size(query.tokens) + greatest(smallest, {least}L * size(query.tokens) div {whole})"
     qualifying = F.expr(f"filter(members, query -> {least + whole}L * {bound} >= {least}L * ({least_sizes}))")
-    unions = settle(_candidate_families(groups, settings)).join(
+    unions = lookup(_candidate_families(groups, settings)).join(
         groups.selectExpr("family", "group AS target", "union", "smallest"), "family"
     )
     return (
@@ -215,13 +211,14 @@ def _open_groups(tiles: DataFrame, settings: JoinSettings, every_link: bool) ->
 
 
 def _links(distinct: DataFrame, settings: JoinSettings, every_link: bool) -> DataFrame:
-    """Links between distinct sets: all of them, or just enough to connect the same sets."""
+    """All links between distinct sets, or else a few edges that connect the same sets."""
     groups = _partition(distinct, settings, every_link)
     across = _qualifying_queries(groups, settings).join(groups.select("group", "members"), "group")
     within = groups.where("NOT joined AND size(members) > 1").selectExpr("group", "members AS queries", "members")
     tiles = widen(across.unionByName(within), "group", F.expr("array_min(queries.id)"))
-    to_leaders = groups.where("joined").selectExpr("hub AS a", "explode(members.id) AS b")
-    return _open_groups(tiles, settings, every_link).unionByName(to_leaders, allowMissingColumns=True)
+    joined = groups.where("joined").selectExpr("array_union(members.id, array(hub)) AS ids")
+    stars = joined.selectExpr("array_min(ids) AS a", "explode(ids) AS b")
+    return _open_groups(tiles, settings, every_link).unionByName(stars, allowMissingColumns=True)
 
 
 def _per_document(sets: DataFrame, by_digest: DataFrame, name: str) -> DataFrame:
@@ -257,5 +254,5 @@ def near_duplicate_components(docs: DataFrame, settings: JoinSettings = JoinSett
     distinct = _distinct_sets(sets)
     components = connected_components(_links(distinct, settings, every_link=False))
     classes = distinct.select("digest", "id").join(components, F.col("id") == F.col("node"), "left")
-    classes = settle(classes.select("digest", F.coalesce("component", "id").alias("component_id")))
+    classes = lookup(classes.select("digest", F.coalesce("component", "id").alias("component_id")))
     return _per_document(sets, classes, "component_id")

@@ -15,6 +15,7 @@ from vitrine.llm.frames import (
     binary_array,
     computed,
     list_array,
+    lookup,
     map_batches,
     offsets_of,
     ranges,
@@ -100,7 +101,7 @@ def _shared_probes(texts: DataFrame, length: int, limit: np.uint64) -> DataFrame
 
     postings = map_batches(texts.where("doc_id IS NOT NULL"), post, "shard int, tokens binary, holders binary")
     counts = map_batches(widen(postings, "shard").sortWithinPartitions("shard"), count, "doc_id bigint, n bigint")
-    return settle(counts.groupBy("doc_id").agg(F.sum("n").alias("shared")))
+    return lookup(counts.groupBy("doc_id").agg(F.sum("n").alias("shared")))
 
 
 def _sketches(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitrine.llm.frames import settle
+from vitrine.llm.frames import lookup
 from vitrine.llm.jaccard_join import near_duplicate_components
 from vitrine.llm.mixing import mix_sources, repeating_weights
 from vitrine.llm.packing import pack_documents
@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     A text without words is a class of its own. Repeated rows become one, and rows without an id, which have no class,
     go.
     """
-    firsts = settle(near_duplicate_components(docs).where("doc_id = component_id").select("doc_id"))
+    firsts = lookup(near_duplicate_components(docs).where("doc_id = component_id").select("doc_id"))
     return _documents(docs).join(firsts, "doc_id", "left_semi").distinct()
 
 
