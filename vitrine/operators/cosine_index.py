@@ -22,15 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from vitrine.operators import layout
 from vitrine.operators.cosine_blocks import SCORE_DECIMALS, Terms, best_columns, cosines, levels
 from vitrine.operators.layout import as_lookup, fingerprint, widen
 from vitrine.operators.ranking import diversified_top_k, top_per_group
 from vitrine.operators.tfidf import term_frequencies
-from vitrine.workspace import materialize, run_together
+from vitrine.workspace import materialize_measured, run_together
 
 BLOCK_ITEMS = 1024
 _QUERIES_PER_VISIT = 512
 _QUEUES_PER_BLOCK = 8
+_BLOCK_BYTES = "sum(200L * size(entries) + 48L * size(flatten(entries.terms)) + octet_length(string(entries.item)))"
 
 # From some queries and items to a number from 0 to below 1 for each pair. Among tied items the least wins.
 TieBreak = Callable[[pa.StructArray, pa.StructArray], np.ndarray]
@@ -51,7 +53,7 @@ def _vectors(documents: DataFrame, weights: DataFrame, *aggregates: Column) -> D
     kept = [name for name in documents.columns if name != "tokens"]
     term = "struct(-idf AS commonness, xxhash64(token) AS token, tf * idf AS weight, tf * matched_idf AS matched)"
     return (
-        term_frequencies(widen(documents, "key"), kept)
+        term_frequencies(documents, kept)
         .join(weights, ["scope", "token"])
         .groupBy(*kept)
         .agg(F.expr(f"sort_array(collect_list({term})) AS terms"), *aggregates)
@@ -98,6 +100,8 @@ class CosineIndex:
 
     blocks: DataFrame
     k: int
+    size: int
+    """About how many bytes the blocks take."""
 
     @classmethod
     def build(cls, items: DataFrame, weights: DataFrame, k: int) -> CosineIndex:
@@ -124,7 +128,12 @@ class CosineIndex:
         order = ["scope", "entry.terms.token", "entry.item.item_id"]
         entries = vectors.select("scope", F.struct("terms", "kind", "cap", "rank", "item").alias("entry"))
         ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-        return cls(materialize(_cut_into_blocks(ordered, BLOCK_ITEMS)), k)
+        blocks, measured = materialize_measured(_cut_into_blocks(ordered, BLOCK_ITEMS), size=F.expr(_BLOCK_BYTES))
+        return cls(blocks, k, measured["size"] or 0)
+
+    def plus(self, other: CosineIndex) -> CosineIndex:
+        """This index together with one of other scopes."""
+        return CosineIndex(self.blocks.unionByName(other.blocks), self.k, self.size + other.size)
 
     def _reaches(self) -> DataFrame:
         return self.blocks.selectExpr("scope", "block", "inline(arrays_zip(token, reach))")
@@ -132,12 +141,14 @@ class CosineIndex:
     def _gathered(self, visits: DataFrame) -> DataFrame:
         """Put the ``query`` rows that visit a ``block`` beside its entries, a bounded number at a time."""
         place = "row_number() OVER (PARTITION BY scope, block, queue ORDER BY query.key)"
+        entries = self.blocks.select("scope", "block", "entries")
+        entries = entries.hint("broadcast" if self.size <= layout.BROADCAST_BYTES else "merge")
         parties = (
             visits.withColumn("queue", F.expr(f"pmod(hash(query.key), {_QUEUES_PER_BLOCK})"))
             .withColumn("party", F.expr(f"{place} DIV {_QUERIES_PER_VISIT}"))
             .groupBy("scope", "block", "queue", "party")
             .agg(F.collect_list("query").alias("queries"))
-            .join(self.blocks.select("scope", "block", "entries").hint("merge"), ["scope", "block"], "left")
+            .join(entries, ["scope", "block"], "left")
         )
         return widen(parties, "block", "queue", "party").select("queries", "entries")
 
@@ -220,8 +231,10 @@ class CosineIndex:
         within_reach = F.expr("scope = held_in AND token <=> held AND reach >= needed")
         visits = (
             probes.join(reaches, within_reach, "left")
-            .selectExpr("scope", "query", "explode(array_compact(array(block, query.block))) AS block")
-            .distinct()
+            .selectExpr("scope", "query.key", "block", "if(token IS NULL, query, NULL) AS query")
+            .groupBy("scope", "key")
+            .agg(F.collect_set("block").alias("blocks"), F.any_value("query", True).alias("query"))
+            .selectExpr("scope", "query", "explode(array_compact(array_union(blocks, array(query.block)))) AS block")
         )
         entry = self.blocks.select(F.col("entries")[0].dropFields("terms").alias("entry")).schema
         schema = StructType([*StructType.fromDDL("key string, score double, level bigint, tie double"), *entry])

@@ -36,8 +36,8 @@ class Recommender:
     Each query is scored by TF-IDF cosine over its own candidate pool, so queries never influence each other.
     """
 
-    def __init__(self, shelves: Shelves, k: int, blocks: DataFrame | None = None) -> None:
-        self._shelves, self._k, self._saved_blocks = shelves, k, blocks
+    def __init__(self, shelves: Shelves, k: int, index: CosineIndex | None = None) -> None:
+        self._shelves, self._k, self._saved_index = shelves, k, index
 
     @classmethod
     def prepare(
@@ -52,20 +52,20 @@ class Recommender:
         return cls(Shelves.stock(mark_annotated(complete_items(catalog), annotations), sides, style_tokens), k)
 
     @cached_property
-    def _blocks(self) -> DataFrame:
+    def _index(self) -> CosineIndex:
         """The index of the full shelves, whose weights are the same for every query."""
-        if self._saved_blocks is not None:
-            return self._saved_blocks
-        return CosineIndex.build(_eligible(self._shelves.full_items()), self._shelves.full_weights(), self._k).blocks
+        if self._saved_index is not None:
+            return self._saved_index
+        return CosineIndex.build(_eligible(self._shelves.full_items()), self._shelves.full_weights(), self._k)
 
     def save(self, folder: str) -> None:
         """Write all that :meth:`load` needs to answer requests, in any session and without the catalog."""
-        shelves, spark = self._shelves, self._blocks.sparkSession
+        shelves, spark = self._shelves, self._index.blocks.sparkSession
         claim_folder(spark, folder)
-        tables = {"blocks": self._blocks, "token_counts": shelves.token_counts, "facet_counts": shelves.facet_counts}
+        tables = dict(blocks=self._index.blocks, token_counts=shelves.token_counts, facet_counts=shelves.facet_counts)
         writes = [partial(PARQUET.write, df, f"{folder}/{name}") for name, df in tables.items() if df is not None]
         run_together(spark, *writes, partial(PARQUET.write, shelves.items, f"{folder}/items"))
-        settings = json.dumps([self._k, shelves.sizes, shelves.short, shelves.style_tokens])
+        settings = json.dumps([self._k, self._index.size, shelves.sizes, shelves.short, shelves.style_tokens])
         PARQUET.write(rows_to_frame(spark, [(settings,)], "settings string"), f"{folder}/settings")
 
     @classmethod
@@ -75,10 +75,10 @@ class Recommender:
         def table(name: str) -> DataFrame:
             return spark.read.parquet(f"{folder}/{name}")
 
-        k, sizes, short, style_tokens = json.loads(table("settings").first().settings)
+        k, index_bytes, sizes, short, style_tokens = json.loads(table("settings").first().settings)
         facet_counts = as_lookup(table("facet_counts")) if short else None
         shelves = Shelves(table("items"), as_lookup(table("token_counts")), facet_counts, sizes, short, style_tokens)
-        return cls(shelves, k, table("blocks"))
+        return cls(shelves, k, CosineIndex(table("blocks"), k, index_bytes))
 
     def recommend(
         self, queries: DataFrame, tie_seed: int | None = None, carry: Sequence[str] = (), key: Sequence[str] = QUERY_KEY
@@ -94,12 +94,10 @@ class Recommender:
         pools = Pools(self._shelves, queries)
         asked, widened = pools.queries.select(*key, "scope", "tokens"), pools.widened_items()
         if tie_seed is None:
-            blocks, weights = run_together(
-                asked.sparkSession, lambda: self._blocks, lambda: pools.token_weights(widened)
-            )
+            index, weights = run_together(asked.sparkSession, lambda: self._index, lambda: pools.token_weights(widened))
             if widened is not None:
-                blocks = blocks.unionByName(CosineIndex.build(_eligible(widened), weights, self._k).blocks)
-            matches = CosineIndex(blocks, self._k).search(asked, weights)
+                index = index.plus(CosineIndex.build(_eligible(widened), weights, self._k))
+            matches = index.search(asked, weights)
         else:
             items = self._shelves.full_items()
             items = items if widened is None else items.unionByName(widened)
