@@ -85,7 +85,10 @@ class OnnxDetector:
     min_score: float = 0.5
 
     def __call__(self, pictures: np.ndarray) -> Iterator[list[Detection]]:
-        for candidates in zip(*self.model.outputs(pictures, self.outputs), strict=True):
+        # Models often keep axes of length one, such as a mask's single channel.
+        shapes = [(), (), (4,), pictures.shape[1:3]]
+        outputs = zip(self.model.outputs(pictures, self.outputs), shapes)
+        for candidates in zip(*(found.reshape(len(pictures), -1, *shape) for found, shape in outputs), strict=True):
             yield [Detection(*found) for found in zip(*candidates, strict=True) if found[1] > self.min_score]
 
 
