@@ -60,7 +60,7 @@ def test_blocking_wins_a_tie_of_rules(spark, untrained):
 
 
 def test_trees_judge_unseen_urls_without_python(spark):
-    model = fit_url_model(frame(spark, map(labelled_url, range(1000)), LABELLED), trees=3)
+    model = fit_url_model(frame(spark, map(labelled_url, range(1000)), LABELLED))
     judged = judge_urls(frame(spark, map(labelled_url, range(1000, 1300)), LABELLED), model)
     assert np.mean([(row.verdict == "block") == row.blocked for row in judged.collect()]) > 0.97
     plan = judged._jdf.queryExecution().executedPlan().toString()
