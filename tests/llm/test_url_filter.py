@@ -25,7 +25,7 @@ def labelled_url(seed):
         (f"http://{name}.example/go?" + "&".join(f"{key}=1" for key in name), True),
         (f"https://{name}.invalid/{name}", True),
         (f"https://{name}.example/{name}", False),
-        (f"https://www.{name}.example/news/{seed}?page=2", False),
+        (f"https://www.{name}.example/news/{draw.randrange(10_000)}?page=2", False),
     ][seed % 5]
 
 
