@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,10 @@ from vitrine.workspace import materialize, materialize_measured
 # Working arrays are some fifty times the size of the text they describe.
 CHUNK_BYTES = 1024 * 1024
 
+# Spark's default of 64 MB would be buffered several times over, outside the heap, for every running task.
+BATCH_BYTES = 4 * CHUNK_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # An operator holds several lookups at once, so each must be smaller than a lone one could be.
 LOOKUP_BYTES = 16 * 1024 * 1024
 
@@ -106,6 +112,19 @@ def binary_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())])
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the user chose a size. Results are computed later, so the setting stays."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and idle ones would each sit on their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _typed(columns: Sequence[Any], schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)]
     return pa.record_batch(arrays, schema=schema)
@@ -122,12 +141,15 @@ def computed(
     struct = StructType.fromDDL(outputs)
     schema = to_arrow_schema(struct)
 
-    def run(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[rows] for column in columns)) for rows in text_chunks(columns[0], limit))
-        return pa.concat_batches([_typed(part, schema) for part in parts]).to_struct_array()
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = (compute(*batch[rows].flatten()) for rows in text_chunks(batch.field(0), limit))
+            yield pa.concat_batches([_typed(part, schema) for part in parts]).to_struct_array()
+        _release_memory()
 
+    _limit_batches(SparkSession.active())
     # Unlike a field access, a generator is not copied into the filters that follow it.
-    return F.inline(F.array(F.arrow_udf(run, struct)(*inputs)))
+    return F.inline(F.array(F.arrow_udf(run, struct)(F.struct(*inputs))))
 
 
 def with_computed(
@@ -143,7 +165,13 @@ def map_batches(
     """Turn each partition into the rows that ``compute`` yields, a sequence per output column at a time."""
     struct = StructType.fromDDL(outputs)
     schema = to_arrow_schema(struct)
-    return df.mapInArrow(lambda batches: (_typed(part, schema) for part in compute(batches)), struct)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_typed(part, schema) for part in compute(batches))
+        _release_memory()
+
+    _limit_batches(df.sparkSession)
+    return df.mapInArrow(run, struct)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 1) -> Iterator[pa.RecordBatch]:
