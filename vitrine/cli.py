@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from vitrine.plans import all_jobs
 from vitrine.session import build_session
 from vitrine.sources.sinks import save_table
 from vitrine.workspace import claim_folder
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vitrine", description="Run one of the Spark jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="the folder of the input tables")
@@ -27,9 +31,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the job that the arguments name, out of ``jobs`` or else all of ``vitrine.plans``."""
+    options = _parser(jobs or all_jobs()).parse_args(arguments)
     offered = {"out_dir": options.out, "seed": getattr(options, "seed", None)}
     accepted = inspect.signature(options.job).parameters
     passed = {name: value for name, value in offered.items() if name in accepted and value is not None}

@@ -11,18 +11,23 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")}
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the ``*jobs`` modules."""
     jobs = {}
     for found in pkgutil.walk_packages(__path__, f"{__name__}."):
         if found.name.endswith("jobs"):
-            for name, value in vars(import_module(found.name)).items():
-                if inspect.isfunction(value) and value.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = value
+            jobs |= jobs_of(import_module(found.name))
     return jobs
 
 
