@@ -2,6 +2,7 @@
 
 from functools import partial
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from vitrine.plans.streams import jobs
 from vitrine.sources.tables import SCHEMAS
 from vitrine.streaming import kiosk, replay, tracks, video
 from vitrine.streaming.sinks import Feed
+from vitrine.workspace import date_in_order
 
 
 def run_in_batches(spark, data, folder, writer_for, batches):
@@ -131,22 +133,28 @@ def test_a_batch_that_fails_after_publishing_is_repeated_without_doubles(spark,
     assert_rows(jobs.track_estimates_stream(spark, handmade.dir, out), cameras.estimates(handmade, "received"))
 
 
-def test_a_replay_that_stops_halfway_through_a_delivery_completes_it_first(spark, handmade, out, monkeypatch):
-    move = replay.move
+def assert_tracked_frames(spark, data, out, batches):
+    expected = [
+        {"frame_id": frame["frame_id"], "msg_id": frame["msg_id"]} for frame in cameras.tracked_frames(data, "received")
+    ]
+    assert_rows(jobs.frame_tracks_stream(spark, data.dir, out).select("frame_id", "msg_id"), expected)
+    assert len(list(Path(out).glob("frames/batch=*"))) == batches
 
-    def move_only_frames(session, source, target):
-        if source.endswith("messages/slice=1"):
-            raise KeyboardInterrupt
-        move(session, source, target)
+
+def test_a_replay_that_stops_halfway_through_ordering_its_files_completes_that_first(spark, handmade, out, monkeypatch):
+    def date_some_backwards(session, files):
+        date_in_order(session, files[:3:-1])
+        raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(replay, "move", move_only_frames)
+        patch.setattr(replay, "date_in_order", date_some_backwards)
         jobs.frame_tracks_stream(spark, handmade.dir, out)
-    expected = [
-        {"frame_id": frame["frame_id"], "msg_id": frame["msg_id"]}
-        for frame in cameras.tracked_frames(handmade, "received")
-    ]
-    assert_rows(jobs.frame_tracks_stream(spark, handmade.dir, out).select("frame_id", "msg_id"), expected)
+    assert_tracked_frames(spark, handmade, out, batches=replay.MIN_BATCHES)
+
+
+def test_a_replay_is_one_batch_where_files_cannot_be_dated(spark, handmade, out, monkeypatch):
+    monkeypatch.setattr(replay, "date_in_order", lambda session, files: False)
+    assert_tracked_frames(spark, handmade, out, batches=1)
 
 
 def arriving(number, hour, **values):

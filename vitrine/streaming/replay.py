@@ -1,22 +1,26 @@
-"""Playing recorded tables through a streaming job in order of arrival, for backfills and audits."""
+"""Playing recorded tables through a streaming job in order of arrival, for backfills and audits.
+
+The tables are written once as files that follow each other in time, and one query reads those a few at a time.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vitrine.operators.layout import shuffle_width, spread
+from vitrine.operators.layout import shuffle_width
 from vitrine.session import STATE_ON_DISK, temporary_settings
 from vitrine.sources.sinks import PICTURES
-from vitrine.workspace import claim_folder, exists, is_written, make_folder, move, run_together, touch
+from vitrine.workspace import claim_folder, date_in_order, exists, touch
 
-MIN_BATCHES, MAX_BATCHES = 3, 1024
+MIN_BATCHES = 3
 ROWS_PER_BATCH = 50_000_000
+ROWS_PER_FILE = 500_000
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
@@ -35,16 +39,6 @@ def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def _slice_number(instant: str, cuts: Sequence[int], first: int = 0) -> str:
-    """SQL for ``first`` plus the number of ascending ``cuts`` at or before the instant, by bisection."""
-    if not cuts:
-        return str(first)
-    middle = len(cuts) // 2
-    before = _slice_number(instant, cuts[:middle], first)
-    after = _slice_number(instant, cuts[middle + 1 :], first + middle + 1)
-    return f"if({instant} < {cuts[middle]}, {before}, {after})"
-
-
 def _count_and_checksum(tables: Mapping[str, DataFrame], arrival: str) -> tuple[int, int]:
     """The number of rows, and a checksum of their first columns and arrival times."""
     hashes = (table.select(F.hash(table.columns[0], arrival).alias("hash")) for table in tables.values())
@@ -52,63 +46,36 @@ def _count_and_checksum(tables: Mapping[str, DataFrame], arrival: str) -> tuple[
     return rows, int(checksum or 0)
 
 
-def _stage(spark: SparkSession, tables: Mapping[str, DataFrame], arrival: str, folder: str, slices: int) -> None:
-    """Cut all tables at the same instants into slices of about equal size."""
-    instant = f"unix_micros({arrival})"
-    instants = reduce(DataFrame.union, (table.selectExpr(f"{instant} AS instant") for table in tables.values()))
-    (starts,) = instants.agg(
-        F.percentile_approx("instant", [at / slices for at in range(slices)], 100 * slices)
-    ).first()
-    number = F.expr(_slice_number(instant, sorted(set(starts or []))[1:]))
+def _merged(tables: Mapping[str, DataFrame], arrival: str) -> DataFrame:
+    """All rows in one table, each in the struct named after its own, so that a batch cuts all at the same instant."""
+    nested = (table.selectExpr(f"{arrival} AS arrival", f"struct(*) AS {name}") for name, table in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), nested)
 
-    def write(name: str) -> None:
-        PICTURES.write(spread(tables[name]).withColumn("slice", number), f"{folder}/{name}", ["slice"])
 
-    run_together(spark, *(partial(write, name) for name in tables))
+def replay(tables: Mapping[str, DataFrame], arrival: str, folder: str, job: Callable[..., DataStreamWriter]) -> None:
+    """Feed ``tables`` to ``job`` as streams, in batches that follow the timestamp column ``arrival``, nulls last.
 
+    ``job`` gets each stream as a keyword argument named after its table. Spark reads files in the order of their
+    modification times. Where those cannot be set, as on an object store, the whole recording is one batch.
 
-def replay(
-    tables: Mapping[str, DataFrame],
-    arrival: str,
-    folder: str,
-    job: Callable[..., DataStreamWriter],
-    min_batches: int = MIN_BATCHES,
-) -> None:
-    """Feed ``tables`` to ``job`` as streams, one slice of the timestamp column ``arrival`` per batch.
-
-    ``job`` gets each stream as a keyword argument named after its table. Called again on the same ``folder``, a replay
-    carries on where it was stopped. It refuses to if the tables have gained or lost rows since, because those would
-    belong into batches that are already published.
+    Called again on the same ``folder``, a replay carries on where it was stopped. It refuses to if the tables have
+    gained or lost rows since, because those would belong into batches that are already published.
     """
-    spark = next(iter(tables.values())).sparkSession
+    merged = _merged(tables, arrival)
+    spark, recording = merged.sparkSession, f"{folder}/recording"
     claim_folder(spark, folder)
-    staged, inbox = f"{folder}/staged", f"{folder}/inbox"
     rows, checksum = _count_and_checksum(tables, arrival)
-    same_input = f"{staged}/_INPUT_{rows}_{checksum}"
-    if not is_written(spark, staged):
-        _stage(spark, tables, arrival, staged, max(min_batches, min(MAX_BATCHES, math.ceil(rows / ROWS_PER_BATCH))))
+    batches = max(MIN_BATCHES, math.ceil(rows / ROWS_PER_BATCH))
+    same_input = f"{recording}/_INPUT_{rows}_{checksum}"
+    if not exists(spark, same_input):
+        if exists(spark, f"{folder}/checkpoint"):
+            raise ValueError(f"the tables have changed since the replay in {folder} began; use a new folder")
+        parts = batches * math.ceil(max(shuffle_width(spark), rows / ROWS_PER_FILE) / batches)
+        PICTURES.write(merged.repartitionByRange(parts, F.asc_nulls_last("arrival")), recording)
         touch(spark, same_input)
-        touch(spark, f"{staged}/_SUCCESS")
-    elif not exists(spark, same_input):
-        raise ValueError(f"the tables have changed since the replay in {folder} began; replay them into a new folder")
-    for name in tables:
-        make_folder(spark, f"{inbox}/{name}")
-    writer = job(
-        **{
-            name: spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(f"{inbox}/{name}")
-            for name, table in tables.items()
-        }
-    )
-
-    def parts(place: str, number: int) -> list[str]:
-        return [f"{name}/slice={number}" for name in tables if exists(spark, f"{place}/{name}/slice={number}")]
-
-    # A stop may have interrupted the last delivery, so a resumed replay starts by completing it.
-    number = 0
-    while parts(inbox, number + 1):
-        number += 1
-    while (waiting := parts(staged, number)) or parts(inbox, number):
-        for part in waiting:
-            move(spark, f"{staged}/{part}", f"{inbox}/{part}")
-        drain(spark, writer)
-        number += 1
+
+    # The names differ only in the number of their range, which outgrows its padding at 100,000.
+    files = sorted(PICTURES.read(spark, recording, merged.schema).inputFiles(), key=lambda uri: (len(uri), uri))
+    per_batch = math.ceil(len(files) / batches) if date_in_order(spark, files) else len(files)
+    stream = spark.readStream.schema(merged.schema).option("maxFilesPerTrigger", per_batch).parquet(recording)
+    drain(spark, job(**{name: stream.where(F.col(name).isNotNull()).select(f"{name}.*") for name in tables}))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from urllib.parse import unquote
@@ -92,11 +92,18 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that does not exist yet."""
-    file_system, location = _locate(spark, source)
-    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
+def date_in_order(spark: SparkSession, uris: Sequence[str]) -> bool:
+    """Date each file a millisecond after the one before it. False if the file system keeps no such times."""
+    previous = None
+    for uri in uris:
+        file_system, location = _locate(spark, unquote(uri))
+        if previous is not None:
+            file_system.setTimes(location, previous + 1, -1)
+        modified = file_system.getFileStatus(location).getModificationTime()
+        if previous is not None and modified != previous + 1:
+            return False
+        previous = modified
+    return True
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
