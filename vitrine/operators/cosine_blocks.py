@@ -71,12 +71,13 @@ def levels(scores: np.ndarray) -> np.ndarray:
     return np.floor(scores * 10**SCORE_DECIMALS + 0.5).astype(np.int64)
 
 
-def best_columns(costs: np.ndarray, categories: np.ndarray, caps: np.ndarray, k: int) -> np.ndarray:
-    """For each row, its ``k`` columns of least cost, or all if fewer, with no category above its cap."""
+def least_columns(costs: np.ndarray, k: int) -> np.ndarray:
+    """For each row, its ``k`` columns of least cost in any order, or all if fewer."""
+    return np.argpartition(costs, min(k, costs.shape[1]) - 1, axis=1)[:, :k]
 
-    def least(values: np.ndarray, count: int) -> np.ndarray:
-        return np.argpartition(values, min(count, values.shape[1]) - 1, axis=1)[:, :count]
 
+def best_columns(costs: np.ndarray, categories: np.ndarray, caps: np.ndarray, k: int) -> np.ndarray:
+    """For each row, its ``k`` columns of least cost, or all if fewer, with no category above its cap."""
     by_category = (np.flatnonzero(categories == category) for category in np.unique(categories))
-    admitted = np.hstack([columns[least(costs[:, columns], caps[columns[0]])] for columns in by_category])
-    return np.take_along_axis(admitted, least(np.take_along_axis(costs, admitted, axis=1), k), axis=1)
+    admitted = np.hstack([columns[least_columns(costs[:, columns], caps[columns[0]])] for columns in by_category])
+    return np.take_along_axis(admitted, least_columns(np.take_along_axis(costs, admitted, axis=1), k), axis=1)

@@ -48,7 +48,7 @@ def description_key() -> Column:
     return fingerprint("scope", F.sort_array("tokens"))
 
 
-def _vectors(documents: DataFrame, weights: DataFrame, *aggregates: Column) -> DataFrame:
+def weighted_vectors(documents: DataFrame, weights: DataFrame, *aggregates: Column) -> DataFrame:
     """Replace the ``tokens`` of distinct rows, which have a ``scope`` and a ``key``, by their weighted ``terms``."""
     kept = [name for name in documents.columns if name != "tokens"]
     term = "struct(-idf AS commonness, xxhash64(token) AS token, tf * idf AS weight, tf * matched_idf AS matched)"
@@ -124,7 +124,7 @@ class CosineIndex:
             (F.col("cap") if capped else F.lit(k)).alias("cap"),
             F.struct(*(name for name in items.columns if name not in ("scope", "tokens", "cap"))).alias("item"),
         )
-        vectors = _vectors(top_per_group(described, ["key", "kind"], ["item.item_id"], k), weights)
+        vectors = weighted_vectors(top_per_group(described, ["key", "kind"], ["item.item_id"], k), weights)
         order = ["scope", "entry.terms.token", "entry.item.item_id"]
         entries = vectors.select("scope", F.struct("terms", "kind", "cap", "rank", "item").alias("entry"))
         ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -152,7 +152,7 @@ class CosineIndex:
         )
         return widen(parties, "block", "queue", "party").select("queries", "entries")
 
-    def _probes(self, queries: DataFrame, weights: DataFrame, margin: int, least_level: int | None) -> DataFrame:
+    def _probes(self, queries: DataFrame, weights: DataFrame, least_level: int | None) -> DataFrame:
         """Each ``query`` with its ``floor``, per ``token`` that can reach it, and the reach ``needed`` of an item.
 
         The floor is ``least_level``, or else the k-th level in the query's first block. One more row, with a null
@@ -167,7 +167,7 @@ class CosineIndex:
                     found = levels(cosines(terms, Terms.of(items)))
                     best = np.take_along_axis(found, _best(items, -found, k), axis=1)
                     floors = best.min(axis=1) * (best.shape[1] == k)
-                needed = (floors[terms.owners] + margin - 0.51) / 10**SCORE_DECIMALS / terms.reach(terms.matched)
+                needed = (floors[terms.owners] - 0.51) / 10**SCORE_DECIMALS / terms.reach(terms.matched)
                 needs = pa.ListArray.from_arrays(np.searchsorted(terms.owners, np.arange(len(party) + 1)), needed)
                 yield pa.record_batch([party, floors, needs], names=["query", "floor", "needed"])
 
@@ -175,7 +175,7 @@ class CosineIndex:
         homes = homes.agg(F.expr("max(struct(round(reach, 6), block)).block AS home"))
         homed = as_lookup(weights.withColumn("hashed", F.xxhash64("token")).join(homes, ["scope", "hashed"], "left"))
         home = F.expr("max(struct(idf, home)) FILTER (WHERE home IS NOT NULL)")["home"].alias("block")
-        vectors = _vectors(queries, homed, home)
+        vectors = weighted_vectors(queries, homed, home)
         visits = vectors.select("scope", "block", F.struct("key", "scope", "block", "terms").alias("query"))
         schema = StructType([visits.schema["query"], *StructType.fromDDL("floor bigint, needed array<double>")])
         by_token = "zip_with(query.terms.token, needed, (token, needed) -> struct(token, needed))"
@@ -188,12 +188,7 @@ class CosineIndex:
         )
 
     def candidates(
-        self,
-        queries: DataFrame,
-        weights: DataFrame,
-        tie_break: TieBreak = _by_id,
-        exact_ties: bool = True,
-        min_score: float | None = None,
+        self, queries: DataFrame, weights: DataFrame, tie_break: TieBreak = _by_id, min_score: float | None = None
     ) -> DataFrame:
         """The best ``k`` of every block that a query has to visit, or else all its items of at least ``min_score``.
 
@@ -225,7 +220,7 @@ class CosineIndex:
         least_level = None if min_score is None else round(min_score * 10**SCORE_DECIMALS)
         probes, reaches = run_together(
             queries.sparkSession,
-            lambda: self._probes(queries, weights, 0 if exact_ties else 1, least_level),
+            lambda: self._probes(queries, weights, least_level),
             lambda: as_lookup(reaches),
         )
         within_reach = F.expr("scope = held_in AND token <=> held AND reach >= needed")
@@ -245,14 +240,13 @@ class CosineIndex:
         kinds = candidates.withColumn("category", F.col("entry.kind"))
         return diversified_top_k(kinds, ["key"], [F.desc("level"), *ties], self.k, F.col("entry.cap")).drop("category")
 
-    def search(self, queries: DataFrame, weights: DataFrame, exact_ties: bool = True) -> DataFrame:
+    def search(self, queries: DataFrame, weights: DataFrame) -> DataFrame:
         """The rows of ``queries``, each with its matches: ``rank``, the items' carried columns and ``score``.
 
-        Equal queries are answered once, by rounded score and then by ``item_id``. Without ``exact_ties``, a block that
-        can at best tie with the floor is not visited: the scores at each rank stay, but any tied item may win.
+        Equal queries are answered once, by rounded score and then by ``item_id``.
         """
         asked = queries.select("scope", F.sort_array("tokens").alias("tokens"), description_key().alias("key"))
-        found = self.candidates(asked.distinct(), weights, exact_ties=exact_ties)
+        found = self.candidates(asked.distinct(), weights)
         matches = self.winners(widen(found, "key"), "entry.item.item_id").select("key", "rank", "entry.item.*", "score")
         answered = queries.withColumn("key", description_key()).join(as_lookup(matches), "key")
         return answered.drop("key", "scope", "tokens")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.cosine_index import CosineIndex
+from vitrine.operators.cosine_index import CosineIndex, description_key
+from vitrine.operators.hashed_blocking import near_matches
 from vitrine.operators.layout import as_lookup
 from vitrine.operators.ranking import top_per_group
 from vitrine.operators.tfidf import count_documents, document_frequencies, idf, scoped_frequencies
@@ -33,18 +34,30 @@ def _weighted_catalog(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return items, as_lookup(weights.selectExpr("0 AS scope", "token", "idf", "idf AS matched_idf"))
 
 
-def most_similar_items(items: DataFrame, k: int = 5, exact_ties: bool = True) -> DataFrame:
+def most_similar_items(items: DataFrame, k: int = 5) -> DataFrame:
     """Every item's ``k`` nearest other items, as ``item_id``, ``rank``, ``other_id`` and ``score``."""
     items, weights = _weighted_catalog(items)
     # Items with equal tokens share one answer, which has a spare place for the asking item itself.
     index = CosineIndex.build(items, weights, k + 1)
-    matches = index.search(items.withColumnRenamed("item_id", "asker"), weights, exact_ties)
+    matches = index.search(items.withColumnRenamed("item_id", "asker"), weights)
     others = matches.where("asker != item_id").selectExpr(
         "asker AS item_id", "item_id AS other_id", "rank AS place", "score"
     )
     return top_per_group(others, ["item_id"], ["place"], k).select("item_id", "rank", "other_id", "score")
 
 
+def roughly_similar_items(items: DataFrame, k: int = 5, passes: int | None = None) -> DataFrame:
+    """Like :func:`most_similar_items`, but by hashed blocking: scores are exact, and a few neighbours are missed."""
+    items, weights = _weighted_catalog(items)
+    others = f"slice(filter(matches, match -> match.item_id != item_id), 1, {k})"
+    return (
+        items.select("item_id", description_key().alias("key"))
+        .join(as_lookup(near_matches(items, weights, k + 1, passes)), "key")
+        .selectExpr("item_id", f"posexplode({others}) AS (place, other)")
+        .selectExpr("item_id", "place + 1 AS rank", "other.item_id AS other_id", "other.score")
+    )
+
+
 def similar_description_pairs(items: DataFrame, min_score: float = 0.8) -> DataFrame:
     """All pairs of different descriptions with a rounded cosine of at least ``min_score``.
 

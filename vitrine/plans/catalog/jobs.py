@@ -139,8 +139,8 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List five nearest neighbours per item from fewer blocks, taking any of the items that are equally near."""
-    return similarity.most_similar_items(_described_items(spark, data_dir), exact_ties=False)
+    """List five near neighbours per item by hashed blocking, which misses a few but never compares all pairs."""
+    return similarity.roughly_similar_items(_described_items(spark, data_dir))
 
 
 def similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
