@@ -9,8 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import ODD_TEXTS, frame, mix_targets, words_of
+from vitrine.llm import mixing
 from vitrine.llm.mixing import MixSettings, mix_sources, source_schedule, source_targets
 from vitrine.llm.stages import SOURCE_WEIGHTS
+from vitrine.operators.layout import salted_join
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -60,6 +62,15 @@ def test_documents_come_interleaved_by_weight(spark):
     assert all(8 <= sum(row.source == "b" for row in mixed[start : start + 40]) <= 12 for start in range(360))
 
 
+def test_the_places_of_a_much_repeated_row_are_shared_out(spark, as_on_a_cluster, monkeypatch):
+    joins = []
+    monkeypatch.setattr(mixing, "salted_join", lambda *sides: joins.append(salted_join(*sides)) or joins[0])
+    docs = frame(spark, [(0, "w w", "a")] * 6000 + [(n, "w", "a") for n in range(1, 100)], SCHEMA)
+    mixed = mix_sources(docs, {"a": 1}, MixSettings(volume=2.0)).in_order(docs)
+    assert Counter(row.doc_id for row in mixed.collect()) == {0: 12_000, **dict.fromkeys(range(1, 100), 2)}
+    assert max(row["count"] for row in joins[0].groupBy(F.spark_partition_id()).count().collect()) < 6000
+
+
 def test_an_empty_table_and_too_many_sources(spark):
     assert not mix_sources(frame(spark, [], SCHEMA), SOURCE_WEIGHTS).taken().collect()
     with pytest.raises(ValueError, match="more than 1 sources"):

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.frames import computed, map_batches, settle, utf8
+from vitrine.llm.frames import computed, lookup, map_batches, settle, utf8
 from vitrine.llm.texts import count_words
-from vitrine.operators.layout import fingerprint
+from vitrine.operators.layout import fingerprint, salted_join
 from vitrine.operators.ranking import number_rows, running_total
 from vitrine.sources.tables import rows_to_frame
 
@@ -48,7 +48,8 @@ class Mix(NamedTuple):
     """A mix, described without its text."""
 
     documents: DataFrame
-    """Every input ``row`` by number, with its ``doc_id``, ``size``, ``source``, ``source_size`` and ``target``."""
+    """Every input ``row`` by number, with its ``doc_id``, ``size``, ``source``, ``source_size`` and ``target``, and a
+    ``key`` that it shares with the rows of equal id, source and text."""
     pieces: DataFrame
     """What the mix takes: ``words`` words from word ``first_word`` of a ``row``, at ``offset`` in a ``slot``."""
 
@@ -61,17 +62,19 @@ class Mix(NamedTuple):
         """The rows of ``docs``, from which the mix was made, once for each time it takes them and in its order.
 
         Texts stay whole: the document in which a source's target ends is included if at least half of it is taken.
+        Of rows with equal id, source and text, one stands for all, and its places are shared out among tasks.
         """
-        visits = (
+        visits = settle(
             self.pieces.groupBy("row", "epoch", "key", "size")
             .agg(F.sum("words").alias("words"), F.min_by(F.struct("slot", "offset"), "first_word").alias("place"))
             .where("2 * words >= size")
-            .groupBy("key")
-            .agg(F.collect_list("place").alias("places"))
+            .select("row", "key", "place")
         )
-        rows = docs.select(_row_key().alias("key"), F.struct("*").alias("document")).dropDuplicates(["key"])
-        placed = rows.join(visits, "key").select("document", F.explode("places").alias("place"))
-        return placed.orderBy("place").select("document.*")
+        keyed = docs.select(_row_key().alias("key"), F.struct("*").alias("document"))
+        repeated = lookup(self.documents.groupBy("key").count().where("count > 1").select("key"))
+        stand_ins = keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        rows = keyed.join(repeated, "key", "left_anti").unionByName(stand_ins)
+        return salted_join(rows, visits, ["key"], "row").orderBy("place").select("document.*")
 
 
 def repeating_weights(*pattern: float) -> Weights:
@@ -170,4 +173,4 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
             f"start % {block} AS offset",
         )
     )
-    return Mix(documents.select("row", "doc_id", "source", "size", "source_size", "target"), pieces)
+    return Mix(documents.select("row", "key", "doc_id", "source", "size", "source_size", "target"), pieces)
