@@ -73,6 +73,15 @@ def test_rules_keep_prose_and_name_their_reasons(spark, references):
     assert [(row["reason"], row["kept"]) for row in judged] == [(reason, not reason) for *_, reason in cases]
 
 
+def test_each_of_hundreds_of_languages_gets_a_reference_and_has_its_junk_rejected(spark):
+    docs = frame(spark, [(n, prose(n, 200), f"made-up-{n}") for n in range(600)], SCHEMA)
+    many = fit_references(docs, min_documents=1)
+    judged = apply_quality_rules(docs.union(docs.withColumn("text", F.lit(junk(1)))), many)
+    assert len(many) == 600 and dict(judged.groupBy("reason").count().collect()) == {None: 600, "characters": 600}
+    with pytest.raises(ValueError, match="more than 599 languages"):
+        fit_references(docs, min_documents=1, max_languages=599)
+
+
 def test_rules_on_odd_rows(spark, references):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 250_000)]
     docs = frame(spark, [(None, text, None) for text in texts], SCHEMA)

@@ -7,6 +7,7 @@ bin for all other words. Each is compared with the language references by Jensen
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import reduce
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -15,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.frames import map_batches, settle, text_chunks, valid_text, with_computed
+from vitrine.llm.frames import map_batches, offsets_of, ranges, settle, text_chunks, valid_text, with_computed
 from vitrine.llm.text_statistics import CHARACTER_CLASSES, TextStatistics, count_pairs, text_statistics
-from vitrine.llm.texts import Words, first_appearances, pair_ids
+from vitrine.llm.texts import Words, first_appearances, owners_of, pair_ids
 from vitrine.operators.ranking import top_per_group
 
 # What a word loses at its ends before it is looked up among the common words.
@@ -139,15 +140,15 @@ def fit_references(
     common_words: int = 20,
     least_spread: float = 0.4,
     min_documents: int = 10,
-    max_languages: int = 500,
+    max_languages: int = 10_000,
 ) -> dict[str, LanguageReference]:
     """Derive a reference per value of ``lang`` from all documents that pass the length and repetition rules.
 
     The character reference is the median share of each class. The common words are the most widespread of those that
     ``least_spread`` of the documents use, each with its mean share. So junk or copies can neither move the former nor
     supply the latter while they are a minority. Documents without a language form the language ``""``. A language needs
-    ``min_documents`` documents and a common word, and only the ``max_languages`` largest get a reference, which bounds
-    what is collected. An empty table gives no references.
+    ``min_documents`` documents and a common word. References are held in memory, so more than ``max_languages``, by
+    default more than there are language codes, are refused. An empty table gives no references.
     """
     counts = settle(_count_features(docs, limits))
     medians = [
@@ -166,8 +167,11 @@ def fit_references(
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "value", "n", "shares"))).alias("common"))
     )
+    described = languages.join(commonest, "lang").orderBy("lang").take(max_languages + 1)
+    if len(described) > max_languages:
+        raise ValueError(f"more than {max_languages} languages: merge some, or raise max_languages")
     references = {}
-    for row in languages.join(commonest, "lang").orderBy(F.desc("documents"), "lang").take(max_languages):
+    for row in described:
         if common := [word for word in row.common if word.n >= least_spread * row.documents]:
             shares = np.array([word.shares for word in common]) / (_WHOLE_DOCUMENT * row.documents)
             references[row.lang] = LanguageReference(
@@ -179,15 +183,17 @@ def fit_references(
 
 
 def _word_distances(words: Words, references: Mapping[str, LanguageReference]) -> Iterator[np.ndarray]:
-    """Every text's distance from each reference in turn. Only the uses of some language's common word are revisited."""
-    common = {word for reference in references.values() for word in reference.common_words}
-    known = pa.array(sorted(common), pa.string())
-    uses = pc.index_in(_plain_words(words), known).fill_null(-1).to_numpy()[words.ids]
+    """Every text's distance from each reference in turn. A reference revisits only the uses of its own common words."""
+    common = sorted({word for reference in references.values() for word in reference.common_words})
+    places = {word: place for place, word in enumerate(common)}
+    uses = pc.index_in(_plain_words(words), pa.array(common, pa.string())).fill_null(-1).to_numpy()[words.ids]
     owners, uses = words.owners[uses >= 0], uses[uses >= 0]
+    by_word, totals = owners[np.argsort(uses)], np.bincount(uses, minlength=len(common))
+    starts = offsets_of(totals)
     for reference in references.values():
-        others = len(reference.common_words)
-        bins = pc.index_in(known, pa.array(reference.common_words)).fill_null(others).to_numpy()
-        counts = count_pairs(owners, bins[uses], len(words.counts), others + 1)
+        own, others = [places[word] for word in reference.common_words], len(reference.common_words)
+        users = by_word[ranges(starts[own], totals[own])]
+        counts = count_pairs(users, owners_of(totals[own]), len(words.counts), others + 1)
         counts[:, others] += words.counts - counts.sum(axis=1)
         yield jensen_shannon(counts, reference.word_shares)
 
@@ -215,7 +221,7 @@ def apply_quality_rules(
         has_reference = np.isin(languages.to_pylist(), [*references, ""] if references else [])
 
         def nearest(distances: Any, long_enough: np.ndarray) -> np.ndarray:
-            return np.where(has_reference & long_enough, np.min([np.ones(len(texts)), *distances], axis=0), np.nan)
+            return np.where(has_reference & long_enough, reduce(np.minimum, distances, np.ones(len(texts))), np.nan)
 
         by_characters = nearest(
             (jensen_shannon(found.characters, reference.characters) for reference in references.values()),
