@@ -50,3 +50,9 @@ def test_odd_vectors_ties_and_few_candidates(spark):
     assert found[:3] == [(0, 1, 1, 0.0), (0, 2, 2, 0.0), (0, 3, 3, -(2.0**100))]
     assert [row[:2] for row in found] == [(query, rank) for query in range(4) for rank in (1, 2, 3)]
     assert not search_index(build_index(table.limit(0)), table, k=20).collect()
+
+
+def test_one_id_with_thousands_of_rows_overloads_no_shard(spark):
+    rows = spark.range(3000).selectExpr("7L AS vec_id", "array(1F, float(id % 600)) AS embedding")
+    sizes = [len(shard.ids) // 8 for shard in build_index(rows, shard_rows=100).collect()]
+    assert sum(sizes) == 600 and max(sizes) <= 100

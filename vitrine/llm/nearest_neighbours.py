@@ -1,6 +1,6 @@
 """Approximate search for the largest inner products, on a pruned neighbour graph per shard.
 
-Rows are dealt into shards of bounded size by a hash of their id, so neither a cluster nor a heap of copies can overload
+Distinct rows are dealt into shards of bounded size by their hash, so no cluster, id or heap of copies can overload
 one. A shard with its graph is one row of the index. Queries visit every shard in blocks, and the best of all shards
 win.
 """
@@ -35,9 +35,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, name: str, size: int) -> DataFrame:
-    """Number the rows of each dimension by a hash of their id, so that about ``size`` at most share a number."""
+    """Number the rows of each dimension by their hash, so that about ``size`` distinct ones at most share a number."""
     counts = as_lookup(rows.groupBy("dimension").agg(F.ceil(F.count("*") / size).alias("hands")))
-    return rows.join(counts, "dimension").withColumn(name, F.pmod(F.xxhash64("vec_id"), F.col("hands"))).drop("hands")
+    hand = F.pmod(F.xxhash64("vec_id", "embedding"), F.col("hands"))
+    return rows.join(counts, "dimension").withColumn(name, hand).drop("hands")
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -66,7 +67,8 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, settings: GraphSetti
     """Index every row's ``embedding`` under its ``vec_id``. The result is a table that can be saved and searched often.
 
     A row takes no part if its id is null, or its vector is null, zero or holds a null or non-finite value. A repeated
-    row counts once. Vectors of different lengths are kept apart. Other columns are ignored.
+    row counts once, and different vectors under one id are rows of their own. Vectors of different lengths are kept
+    apart. Other columns are ignored.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Any]]:
@@ -75,7 +77,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, settings: GraphSetti
             yield [rows["dimension"][:1], rows["shard"][:1], *([part] for part in parts)]
 
     dealt = _dealt(_usable(vectors), "shard", shard_rows).withColumn("key", F.expr("shiftleft(shard, 31) + dimension"))
-    return settle(map_batches(widen(dealt, "key").sortWithinPartitions("key"), build, _INDEX))
+    return settle(map_batches(widen(dealt.distinct(), "key").sortWithinPartitions("key"), build, _INDEX))
 
 
 def _search_shard(shard: dict[str, Any], queries: pa.StructArray, k: int, find: Finder) -> Iterator[list[np.ndarray]]:
