@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.chat_formatting import format_conversations
 from vitrine.llm.frames import with_computed
+from vitrine.llm.html_extraction import extract_main_text, fit_content_model
 from vitrine.llm.jaccard_join import near_duplicate_components
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.nearest_neighbours import build_index, search_index
@@ -66,6 +67,13 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Learn what main text looks like from labelled pages, by default the table of that name, and extract it."""
+    model = fit_content_model(read_corpus_table(spark, data_dir, "labelled_pages") if labelled is None else labelled)
+    extracted = extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")), model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 200-byte string that occurs twice in the corpus, and report what each document loses and keeps."""
     return with_kept_bytes(find_repeated_spans(_documents(spark, data_dir))).selectExpr(
