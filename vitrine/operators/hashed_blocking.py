@@ -1,8 +1,8 @@
 """Approximate cosine neighbours, with work that grows as n log n however the tokens are distributed.
 
-A pass puts all tokens into a random order in which rare ones tend to come first, as weighted MinHash does. It sorts the
-distinct descriptions by their tokens in that order and cuts them into blocks, so descriptions that share most of their
-weight tend to share a block. Scores within a block are exact, and each description keeps its best of all passes.
+A pass puts each description's tokens into a hashed order in which heavy ones tend to come first, as weighted MinHash
+does. It sorts the distinct descriptions by those lists and cuts them into blocks, so descriptions that share most of
+their weight tend to share a block. Scores within a block are exact, and each description keeps its best of all passes.
 """
 
 from __future__ import annotations
@@ -28,14 +28,18 @@ _MATCHES = "key string, matches array<struct<cost bigint, item_id bigint, score
 
 
 def passes_for(blocks: int) -> int:
-    """One more pass for each doubling of the blocks. A single block is an exact search already."""
-    return 1 if blocks <= 1 else 4 + math.ceil(math.log2(blocks))
+    """Three more passes for four times the blocks. A single block is an exact search already."""
+    return 1 if blocks <= 1 else 4 + math.ceil(1.5 * math.log2(blocks))
 
 
 def _turn(term: Column) -> Column:
-    """When a token comes up in a ``pass``: after an exponential wait, whose rate is the square of its idf."""
+    """A token with the exponential wait after which it comes up in a ``pass``.
+
+    Passes take the weight, its square and 1 in turn as the rate, so that neighbours by common tokens are found too.
+    """
     draw = (F.pmod(F.xxhash64("pass", term["token"]), F.lit(_DRAWS)) + 0.5) / _DRAWS
-    return -F.log(draw) / (term["commonness"] * term["commonness"] + 1e-12)
+    rate = F.pow(term["weight"] + 1e-6, F.col("pass") % 3)
+    return F.struct((-F.log(draw) / rate).alias("wait"), term["token"].alias("token"))
 
 
 def _best_in_block(members: pa.StructArray, k: int) -> pa.RecordBatch:
@@ -73,7 +77,7 @@ def near_matches(items: DataFrame, weights: DataFrame, k: int, passes: int | Non
     # Blocks are filled evenly, so each of several is more than half full and can give k matches.
     blocks = math.ceil(measured["rows"] / max(BLOCK_DESCRIPTIONS, 2 * k))
     dealt = vectors.withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(passes or passes_for(blocks)))))
-    ordered = dealt.withColumn("turns", F.sort_array(F.transform("terms", _turn)))
+    ordered = dealt.withColumn("turns", F.sort_array(F.transform("terms", _turn))["token"])
     placed = number_rows(ordered, ["turns", "key"], ["pass"]).selectExpr(
         "pass", f"position * {blocks} DIV total AS block", "struct(key, ids, terms) AS member"
     )
