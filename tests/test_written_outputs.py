@@ -6,11 +6,13 @@ from collections import Counter
 import pytest
 
 from tests.brute_force import recommender
-from tests.support import DataSet, rows_of, written_json, written_lines, written_rows
+from tests.support import DataSet, assert_rows, rows_of, written_json, written_lines, written_rows
 from vitrine.models.classifier import fit_classifier
 from vitrine.models.robust import fit_least_absolute
-from vitrine.plans.catalog.jobs import catalog_tfidf
+from vitrine.plans.catalog.jobs import catalog_one_hot, catalog_tfidf
+from vitrine.plans.datasets.jobs import file_relocation_plan, split_manifest_write
 from vitrine.plans.kiosk.jobs import kiosk_photo_analysis, share_log_write, upload_decode
+from vitrine.plans.users.jobs import user_listing
 from vitrine.plans.wine.jobs import wine_clean_samples, wine_outliers
 
 
@@ -43,6 +45,28 @@ def test_analyses_and_shares_are_written(spark, handmade, tmp_path):
     assert sum(" : " in line for line in written_lines(tmp_path / "shares")) == shares > 0
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "read"),
+    [
+        (catalog_one_hot, "encoded", written_rows),
+        (file_relocation_plan, "plan", written_rows),
+        (user_listing, "listing", written_json),
+    ],
+)
+def test_the_returned_rows_are_written(spark, handmade, out, job, table, read):
+    returned = rows_of(job(spark, handmade.dir, out))
+    assert returned
+    assert_rows(read(f"{out}/{table}"), returned)
+
+
+def test_each_split_has_a_manifest_of_its_paths(spark, handmade, out):
+    listed = rows_of(split_manifest_write(spark, handmade.dir, out))
+    assert listed
+    for split in {row["split"] for row in listed}:
+        paths = [row["path"] for row in listed if row["split"] == split]
+        assert sorted(written_lines(f"{out}/manifests/split={split}")) == sorted(paths)
+
+
 def test_fences_by_hand(spark, tmp_path):
     samples = [{"sample_id": n, "kind": "red", "alcohol": value} for n, value in enumerate([1, 2, 3, 4, 100])]
     found = wine_outliers(spark, DataSet.create(tmp_path, {"wine_samples": samples}).dir)
