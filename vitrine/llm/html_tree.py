@@ -45,6 +45,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _SPACES = re.compile(r" {2,}")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Node(NamedTuple):
@@ -66,6 +67,11 @@ def normalise_space(text: str) -> str:
     return (_SPACES.sub(" ", text) if "  " in text else text).strip()
 
 
+def _decode_references(run: str) -> str:
+    """Python refuses to read a number of thousands of digits, and eight are already beyond every code point."""
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", run)) if "&" in run else run
+
+
 def _names_and_visibility(attributes: str) -> tuple[str, bool]:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
@@ -85,7 +91,7 @@ class _TreeBuilder:
 
     def text(self, run: str) -> None:
         if not self._skipped_tag:
-            self._runs.append(html.unescape(run))
+            self._runs.append(_decode_references(run))
             self._link_chars += self._in_link * len(self._runs[-1])
 
     def end_block(self) -> None:
