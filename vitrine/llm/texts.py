@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -57,10 +58,12 @@ def count_words(texts: pa.Array) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(_word_starts(~is_space(data), offsets)), offsets))
 
 
-def split_words(texts: pa.Array, lower_ascii: bool = False) -> Words:
-    """The words of each text, optionally with A to Z in lower case."""
+def split_words(
+    texts: pa.Array, lower_ascii: bool = False, separates: Callable[[np.ndarray], np.ndarray] = is_space
+) -> Words:
+    """The words of each text, optionally with A to Z in lower case, or with other bytes between them."""
     data, offsets = flatten(texts)
-    inside = ~is_space(data)
+    inside = ~separates(data)
     starts = _word_starts(inside, offsets)
     letters = data[inside]
     if lower_ascii:
