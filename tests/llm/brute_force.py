@@ -1,8 +1,12 @@
 """The corpus operators' results, computed in the plainest way, and text to compute them on."""
 
+import hashlib
+import math
+import os
 import random
 import re
 import string
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -117,3 +121,60 @@ def mix_targets(sizes):
         if not above:
             return capped | shares
         capped |= above
+
+
+def one_edit_apart(a, b):
+    a, b = sorted([a, b], key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    shared = len(os.path.commonprefix([a, b]))
+    return a[shared:] == b[shared + 1 :]
+
+
+def spelling_groups(words, min_length=5, min_count=3):
+    counts = {word: n for word, n in Counter(words).items() if len(word) >= min_length and n >= min_count}
+    rows = {}
+    for word, n in counts.items():
+        near = [other for other in counts if abs(len(other) - len(word)) <= 1 and one_edit_apart(word, other)]
+        best = min(near, key=lambda other: (-counts[other], other), default=None)
+        form = best if near and counts[best] >= 2 * n else None
+        rows[word] = {"word": word, "form": form, "n": n, "n_near": len(near), "form_n": counts.get(form)}
+    for word, row in rows.items():
+        while rows[word]["form"] is not None:
+            word = rows[word]["form"]
+        row["root"] = word
+    return list(rows.values())
+
+
+def latin_words(text):
+    return re.findall("[A-Za-zÀ-ÿ]+", (text or "").translate(LOWER_ASCII))
+
+
+def importance_sample(docs, targets, percent=5):
+    """The result for ``(doc_id, text)`` pairs, with every feature spelled out and all candidates sorted."""
+
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER_ASCII))
+
+    def buckets(text):
+        found = words(text)
+        runs = (" ".join(found[at : at + size]) for size in (1, 2, 3) for at in range(len(found) - size + 1))
+        return [zlib.crc32(run.encode()) % 10_000 for run in runs]
+
+    raw = Counter(bucket for _, text in docs for bucket in buckets(text))
+    wanted = Counter(bucket for text in targets for bucket in buckets(text))
+    raw_total, wanted_total = raw.total() + 10_000, wanted.total() + 10_000
+    ratios = ((wanted[bucket] + 1) * raw_total / ((raw[bucket] + 1) * wanted_total) for bucket in range(10_000))
+    gains = [math.floor(1000 * math.log(ratio)) for ratio in ratios]
+    rows, candidates = [], []
+    for doc_id, text in docs:
+        weight = sum(gains[bucket] for bucket in buckets(text))
+        rows.append({"doc_id": doc_id, "n_features": len(buckets(text)), "weight": weight, "score": None, "rank": None})
+        if doc_id is not None:
+            draw = int(hashlib.sha256(f"42:{doc_id}".encode()).hexdigest()[:8], 16)
+            rows[-1]["score"] = weight + math.floor(-1000 * math.log(-math.log((draw + 0.5) / 2**32)))
+            candidates += rows[-1:] * (len(words(text)) >= 20)
+    candidates.sort(key=lambda row: (-row["score"], row["doc_id"]))
+    for rank, row in enumerate(candidates[: percent * len(candidates) // 100], 1):
+        row["rank"] = rank
+    return rows

@@ -97,3 +97,14 @@ def test_page_texts_are_right_beyond_the_labelled_pages(spark, tables, tmp_path)
     (tmp_path / "pages.parquet").symlink_to(f"{tables.dir}/pages.parquet")
     found = {row["page_id"]: row["text"] for row in rows_of(jobs.page_texts(spark, str(tmp_path)))}
     assert found == {page["page_id"]: article_text(page["html"]) for page in pages}
+
+
+def test_benchmark_like_sample(spark, tables, docs):
+    targets = [item["text"] for item in tables.stored("benchmark")]
+    expected = brute_force.importance_sample([(doc["doc_id"], doc["text"]) for doc in docs], targets)
+    assert_rows(jobs.benchmark_like_sample(spark, tables.dir), expected)
+
+
+def test_spelling_variants(spark, tables, docs):
+    expected = brute_force.spelling_groups(word for doc in docs for word in brute_force.latin_words(doc["text"]))
+    assert_rows(jobs.spelling_variants(spark, tables.dir), expected)

@@ -18,7 +18,7 @@ from vitrine.llm import jobs, tokenizing
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.stages import default_tokenizer
 
-PARTS = [*"  \n\n\t\r\v\f\x1c\x85\xa0\u1680\u2003\u3000.,'a1é—😀", "s", "ll", "word", "<|endoftext|>"]
+PARTS = [*"  \n\n\t\r\v\f\x1c\x85\xa0\u1680\u2003\u3000\u0301.,'a1éΣİ—😀", "s", "ll", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -9,18 +9,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.best_fit import pack_best_fit
 from vitrine.llm.chat_formatting import format_conversations
 from vitrine.llm.frames import with_computed
 from vitrine.llm.html_extraction import extract_main_text, fit_content_model
+from vitrine.llm.importance_resampling import fit_importance, resample, with_weights
 from vitrine.llm.jaccard_join import near_duplicate_components
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.nearest_neighbours import build_index, search_index
-from vitrine.llm.packing import pack_documents
+from vitrine.llm.packing import Packing, pack_documents
 from vitrine.llm.quality_classifier import fit_quality_model, score_quality
 from vitrine.llm.quality_rules import apply_quality_rules, fit_references
 from vitrine.llm.repeated_spans import find_repeated_spans, with_kept_bytes
+from vitrine.llm.spelling_variants import group_variants, word_occurrences
 from vitrine.llm.stages import END_OF_DOCUMENT, SOURCE_WEIGHTS, default_tokenizer
 from vitrine.llm.tables import read_corpus_table
+from vitrine.llm.tokenizing import tokenizer_path
 from vitrine.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_host_words
 from vitrine.operators.layout import spread
 
@@ -55,18 +59,28 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, fit_url_model(label_by_host_words(pages)), URL_RULES).drop("url")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens, and list each piece with a checksum of its 32-bit ids."""
-    packing = pack_documents(_documents(spark, data_dir), tokenizer_file or default_tokenizer(), END_OF_DOCUMENT)
+def _with_checksums(packing: Packing) -> DataFrame:
     id_type = packing.id_type
 
     def checksums(pieces: pa.Array) -> list[list[int]]:
         return [[zlib.crc32(np.frombuffer(ids, id_type).astype("<u4")) for ids in pieces.to_pylist()]]
 
-    pieces = with_computed(packing.pieces, checksums, ["ids"], "ids_crc32 bigint")
+    return with_computed(packing.pieces, checksums, ["ids"], "ids_crc32 bigint")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and list each piece with a checksum of its 32-bit ids."""
+    packing = pack_documents(_documents(spark, data_dir), tokenizer_file or default_tokenizer(), END_OF_DOCUMENT)
+    pieces = _with_checksums(packing)
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def fitted_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, end_id: int = 0) -> DataFrame:
+    """Fit all documents into sequences of 2,048 tokens, cutting only longer ones, and list each piece likewise."""
+    packing = pack_best_fit(_documents(spark, data_dir), tokenizer_file or tokenizer_path("word_bpe_49k.json"), end_id)
+    return _with_checksums(packing).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def page_texts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """Learn what main text looks like from labelled pages, by default the table of that name, and extract it."""
     model = fit_content_model(read_corpus_table(spark, data_dir, "labelled_pages") if labelled is None else labelled)
@@ -109,3 +123,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources into one and a half times the corpus, and report how many words each document gives."""
     mix = mix_sources(_documents(spark, data_dir, "source"), SOURCE_WEIGHTS)
     return mix.taken().select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie every word of the corpus to its much more frequent spelling, and to the root of its group of spellings."""
+    return group_variants(word_occurrences(_documents(spark, data_dir)))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and draw and rank five in a hundred."""
+    docs = _documents(spark, data_dir)
+    model = fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return resample(with_weights(docs, model), seed=seed).drop("n_words")

@@ -6,7 +6,6 @@ but the last returns the columns of ``documents`` and no others. An empty table
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from vitrine.llm.packing import pack_documents
 from vitrine.llm.quality_rules import apply_quality_rules, fit_references
 from vitrine.llm.repeated_spans import find_repeated_spans, with_kept_text
 from vitrine.llm.tables import SCHEMAS
+from vitrine.llm.tokenizing import tokenizer_path
 from vitrine.sources.sinks import save_table
 from vitrine.workspace import job_folder
 
@@ -31,7 +31,7 @@ END_OF_DOCUMENT = 1
 
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokenizer_path("byte_bpe_50k.json")
 
 
 def _documents(df: DataFrame) -> DataFrame:

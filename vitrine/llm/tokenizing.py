@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from itertools import batched, chain
+from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Encoding, Tokenizer
+from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from vitrine.llm.frames import binary_array, offsets_of, ranges
@@ -22,6 +25,46 @@ _WORDS_PER_CALL = 64
 # The first bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# The normalising steps and the split pattern of tokenizers that drop white space and never look across it.
+_WORDWISE_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+)
+_WORDWISE_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"pass a tokenizer file, or set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
+def _has_plain_added_tokens(definition: dict[str, Any]) -> bool:
+    """Whether no added token holds, strips or looks at a character at which texts are cut."""
+    return all(token["content"].isascii() for token in definition["added_tokens"]) and not any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r.,")
+        for token in definition["added_tokens"]
+    )
+
+
+def _drops_white_space(definition: dict[str, Any]) -> bool:
+    """Whether the tokenizer sees a text only as the words between its white space."""
+    normalizers = (definition["normalizer"] or {"normalizers": []}).get("normalizers", [definition["normalizer"]])
+    first, *later = (definition["pre_tokenizer"] or {}).get("pretokenizers") or [definition["pre_tokenizer"]]
+    return (
+        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
+        and first == _WORDWISE_SPLIT
+        and all(step["type"] == "ByteLevel" for step in later)
+        and _has_plain_added_tokens(definition)
+    )
+
 
 def _splits_at_words(definition: dict[str, Any]) -> bool:
     """Whether tokens spell one byte per character, and none can reach across a cut of the usual pattern."""
@@ -34,11 +77,7 @@ def _splits_at_words(definition: dict[str, Any]) -> bool:
         and not definition["model"].get("end_of_word_suffix")
         and not definition["model"].get("continuing_subword_prefix")
         and all(character in definition["model"]["vocab"] for character in ByteLevel.alphabet())
-        and all(token["content"].isascii() for token in definition["added_tokens"])
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \t\n\v\f\r.,")
-            for token in definition["added_tokens"]
-        )
+        and _has_plain_added_tokens(definition)
     )
 
 
@@ -51,7 +90,8 @@ class TextEncoder:
         largest_id = max(vocabulary.values())
         self.id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
         self._definition = definition
-        self._by_words = _splits_at_words(parsed)
+        self._spells_bytes = _splits_at_words(parsed)
+        self._by_words = self._spells_bytes or _drops_white_space(parsed)
         self._token_bytes = np.zeros(largest_id + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._opens_word = np.arange(256) > 0x20
@@ -60,27 +100,38 @@ class TextEncoder:
         self._tokenizer: Tokenizer | None = None
         self._forget()
 
+    @classmethod
+    def from_file(cls, path: str) -> TextEncoder:
+        """Read a definition once, where this is called. It then travels with the encoder."""
+        return cls(Path(path).read_text(encoding="utf-8"))
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
         self._ids = np.zeros(0, self.id_type)
         self._counts = np.zeros(0, np.int64)
 
-    def _encode(self, inputs: list[Any], **options: bool) -> list[Encoding]:
+    def _loaded(self) -> Tokenizer:
         if self._tokenizer is None:
             # Spark already runs a task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        return self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
+        return self._tokenizer
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words as one sequence. The lengths of the tokens tell where each word's ids end."""
-        ids = []
+        """Encode many words as one sequence. Where tokens spell bytes, their lengths tell where a word's ids end."""
+        encode = self._loaded().encode_batch_fast if self._spells_bytes else self._loaded().encode_batch
+        ids, counts = [], [np.zeros(0, np.int64)]
         for some in batched(words.cast(pa.string()).to_numpy(False), _WORDS_PER_CALL):
-            ids += self._encode([list(some)], is_pretokenized=True)[0].ids
+            (encoding,) = encode([list(some)], is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            if not self._spells_bytes:
+                counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         ids = np.array(ids, self.id_type)
-        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), flatten(words)[1]))
+        if self._spells_bytes:
+            return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), flatten(words)[1]))
+        return ids, np.concatenate(counts)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Positions that no token spans: the white space just before a word, and a point or comma after a letter."""
@@ -111,7 +162,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and how many each has."""
         if not self._by_words:
-            encoded = [encoding.ids for encoding in self._encode(texts.to_pylist())]
+            encodings = self._loaded().encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            encoded = [encoding.ids for encoding in encodings]
             return np.fromiter(chain(*encoded), self.id_type), np.fromiter(map(len, encoded), np.int64)
         data, offsets = flatten(texts)
         cuts = self._cuts(data, offsets)
@@ -120,3 +172,15 @@ class TextEncoder:
         counts = self._counts[places]
         ids = self._ids[ranges(offsets_of(self._counts)[places], counts)]
         return ids, np.diff(offsets_of(counts)[np.searchsorted(cuts, offsets)])
+
+
+def document_encoding(spark: SparkSession, encoder: TextEncoder, end_id: int) -> Callable[[pa.Array], list[Any]]:
+    """A function for tasks, from texts to how many ids each has with ``end_id`` after it, and those ids as bytes."""
+    # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learnt.
+    per_worker = spark.sparkContext.broadcast({})
+
+    def encode(texts: pa.Array) -> list[Any]:
+        ids, counts = per_worker.value.setdefault("encoder", encoder).encode(texts)
+        return [counts + 1, binary_array(np.insert(ids, offsets_of(counts)[1:], end_id), counts + 1)]
+
+    return encode
