@@ -1,7 +1,10 @@
 """The quality rules and the quality classifier. All texts are made up."""
 
 import math
+import re
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +13,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.brute_force import ODD_TEXTS, base_counts, documents, frame, prose
+from tests.llm.brute_force import ODD_TEXTS, base_counts, documents, frame, prose, words_of
 from tests.support import rows_of
 from vitrine.llm import jobs
 from vitrine.llm.boosting import BoostingSettings, fit_boosted_trees
-from vitrine.llm.quality_classifier import fit_quality_model, score_quality
+from vitrine.llm.quality_classifier import document_features, fit_quality_model, score_quality
 from vitrine.llm.quality_rules import apply_quality_rules, fit_references, jensen_shannon
 from vitrine.llm.sampling import bounded_sample
-from vitrine.llm.text_statistics import text_statistics
+from vitrine.llm.text_statistics import CHARACTER_CLASSES, character_class, text_statistics
 
 SCHEMA = "doc_id bigint, text string, lang string"
 
@@ -60,7 +63,9 @@ def test_rules_keep_prose_and_name_their_reasons(spark, references):
         (prose(100, 300), "en", None),
         (prose(101, 300, "de"), "en", None),
         (prose(102, 300), None, None),
-        (" ".join(chr(0x4E00 + n) * 2 for n in range(300)), "rare", None),
+        (" ".join(chr(0x4E00 + n) * 2 for n in range(300)), "rare", "words"),
+        (prose(104, 300), "rare", None),
+        *[(junk(4), lang, "characters") for lang in ("en", "EN", "und", "rare")],
         (prose(103, 50), "en", None),
         (prose(103, 49), "en", "short"),
         ("buy it now " * 40, "en", "repetitive"),
@@ -73,6 +78,51 @@ def test_rules_keep_prose_and_name_their_reasons(spark, references):
     assert [(row["reason"], row["kept"]) for row in judged] == [(reason, not reason) for *_, reason in cases]
 
 
+def distance(counts, reference):
+    pairs = [(count / sum(counts), share) for count, share in zip(counts, reference, strict=True)]
+    return math.sqrt(max(sum(p * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p) / 2, 0))
+
+
+def class_counts(text):
+    classes = Counter(map(character_class, text))
+    return [classes[name] for name in CHARACTER_CLASSES]
+
+
+def is_kept(text, references):
+    if base_counts(text)["base_failed"]:
+        return False
+    words = Counter(word.strip(".,").lower() for word in words_of(text))
+    by_words = []
+    for reference in references:
+        common = [words[word] for word in reference.common_words]
+        by_words.append(distance([*common, words.total() - sum(common)], reference.word_shares))
+    by_characters = [distance(class_counts(text), reference.characters) for reference in references]
+    word_bins = max(len(reference.common_words) for reference in references)
+    excesses = [
+        min(by_characters) / math.sqrt(0.25**2 + 7 / (8 * math.log(2) * len(text))),
+        min(by_words) / math.sqrt(0.28**2 + word_bins / (8 * math.log(2) * words.total())),
+    ]
+    return max(excesses) <= 1 and min(excesses) <= 0.75
+
+
+def test_verdicts_equal_brute_force_from_clean_to_ever_more_spoilt_texts(spark, references):
+    texts = []
+    for seed in range(150):
+        words, spoilt = prose(seed, 200, ["en", "de"][seed % 2]).split(), [str.upper, "#{}".format, "x{}".format][seed % 3]
+        texts.append(" ".join(spoilt(word) if at < 4 * seed // 3 else word for at, word in enumerate(words)))
+    expected = [is_kept(text, references.values()) for text in texts]
+    judged = apply_quality_rules(documents(spark, texts), references).orderBy("doc_id")
+    assert [row.kept for row in judged.collect()] == expected and 30 < sum(expected) < 120
+
+
+@pytest.mark.parametrize(("clean", "languages"), [(12, {""}), (1, set())])
+def test_junk_goes_even_where_no_language_has_a_reference(spark, clean, languages):
+    docs = frame(spark, [*((n, prose(n, 200), f"made-up-{n}") for n in range(clean)), (-1, junk(1), "und")], SCHEMA)
+    references = fit_references(docs)
+    assert set(references) == languages
+    assert {row.doc_id for row in apply_quality_rules(docs, references).where("kept").collect()} == set(range(clean))
+
+
 def test_each_of_hundreds_of_languages_gets_a_reference_and_has_its_junk_rejected(spark):
     docs = frame(spark, [(n, prose(n, 200), f"made-up-{n}") for n in range(600)], SCHEMA)
     many = fit_references(docs, min_documents=1)
@@ -115,6 +165,50 @@ def test_flat_trees_learn_an_interaction_and_agree_with_a_plain_descent():
         assert model.probabilities(row[None])[0] == pytest.approx(1 / (1 + math.exp(-total)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aB é#1.\n", max_size=40), min_size=1, max_size=5))
+def test_document_features_equal_brute_force(texts):
+    for text, found in zip(texts, document_features(pa.array(texts)), strict=True):
+        counts, words = base_counts(text), words_of(text)
+        per_word, lines = max(len(words), 1), max(len(re.findall(r"(?m)^ *\S", text)), 1)
+        of_words = [
+            sum(a == b for a, b in pairwise(words)),
+            len(set(words)),
+            max(Counter(words).values(), default=0),
+            sum(len(word.encode()) <= 3 for word in words),
+            counts["word_chars"],
+        ]
+        expected = [
+            *(count / max(len(text), 1) for count in class_counts(text)),
+            *(counts["n_repeat_words"] / per_word, counts["n_dup_lines"] / lines),
+            *(count / per_word for count in of_words),
+            *(len(words) / lines, len(words)),
+        ]
+        assert found == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_first_split_is_the_best_of_all_that_a_plain_search_tries(seed):
+    chance = np.random.default_rng(seed)
+    rows, labels = chance.integers(0, 6, (300, 4)).astype(float), chance.integers(0, 2, 300)
+    model = fit_boosted_trees(rows, labels, BoostingSettings(trees=1, depth=1))
+    p = 1 / (1 + math.exp(-model.bias))
+
+    def gain(split):
+        right = rows[:, split[0]] > split[1]
+        return sum((labels[side] - p).sum() ** 2 / (side.sum() * p * (1 - p) + 1) for side in (right, ~right))
+
+    best = max(((feature, value + 0.5) for feature in range(4) for value in range(5)), key=gain)
+    assert (model.features[0, 0], model.thresholds[0, 0]) == best
+
+
+def test_repeated_and_conflicting_labels_all_count_and_odd_texts_get_real_scores(spark):
+    docs = documents(spark, [prose(0, 80), "", prose(1, 200_000), None])
+    labels = frame(spark, [(0, 1)] * 150 + [(0, 0)] * 50 + [(1, 0)] * 200, "doc_id bigint, quality int")
+    scores = [row.score for row in score_quality(docs, fit_quality_model(docs, labels)).orderBy("doc_id").collect()]
+    assert scores == pytest.approx([0.75, 0, 0.75, 0], abs=0.01)
+
+
 def test_classifier_is_right_on_held_out_rows_whose_labels_it_never_reads(spark, tmp_path):
     truth = [int(n % 4 > 0) for n in range(240)]
     held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(240)]

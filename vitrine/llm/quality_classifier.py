@@ -62,8 +62,9 @@ def fit_quality_model(
 ) -> BoostedTrees:
     """Learn ``labels.quality``, 0 or 1, from at most ``sample_rows`` documents, chosen by a hash of ``doc_id``.
 
-    Labels of any other value, null included, and labels without a document are ignored. With no labels at all, the
-    model scores every document 0.5.
+    Labels of any other value, null included, and labels without a document are ignored. Every other row is an example,
+    so a repeated label counts again and conflicting ones give a score in between. With no labels at all, the model
+    scores every document 0.5.
     """
     usable = labels.where("quality IN (0, 1)").select("doc_id", "quality")
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -82,7 +83,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add ``score``, the probability of quality 1 given the whole ``text``, in one pass without a shuffle.
 
-    A null text scores as the empty text does. Equal texts get equal scores, and every row gives one row. A column named
+    A null text scores as the empty text does. A text of any length is handled in one piece, at some fifty times its
+    size in memory. Equal texts get equal scores, every row gives one row, and an empty table none. A column named
     ``score`` is replaced, and all others stay.
     """
     return with_computed(

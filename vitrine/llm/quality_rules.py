@@ -13,7 +13,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.frames import map_batches, offsets_of, ranges, settle, text_chunks, valid_text, with_computed
@@ -57,6 +57,10 @@ class LanguageReference(NamedTuple):
     """The share of each common word, and last that of all other words."""
 
 
+# Ordinary prose in an alphabet, by ``CHARACTER_CLASSES``. It serves where a corpus is too small to give any reference.
+_ANY_PROSE = LanguageReference(np.array([0.78, 0.025, 0.005, 0.16, 0.03, 0, 0, 0]), [], np.ones(1))
+
+
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     """The distance of each row of ``counts`` from the distribution ``reference``, with logarithms to base 2."""
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
@@ -113,6 +117,10 @@ def _reference_counts(texts: pa.Array, languages: pa.Array, limits: QualityLimit
         yield counted(np.flatnonzero(usable), feature, column, step_names, np.zeros(len(column)))
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n", "shares")]
+
+
 def _count_features(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     def merged(tables: list[pa.Table]) -> list[pa.Array]:
         sums = pa.concat_tables(tables).group_by(["lang", "feature", "value"], use_threads=False)
@@ -131,7 +139,7 @@ def _count_features(docs: DataFrame, limits: QualityLimits) -> DataFrame:
 
     texts = docs.select(valid_text().alias("text"), valid_text("lang").alias("lang"))
     counts = map_batches(texts, count, "lang string, feature int, value string, n bigint, shares bigint")
-    return counts.groupBy("lang", "feature", "value").agg(F.sum("n").alias("n"), F.sum("shares").alias("shares"))
+    return counts.groupBy("lang", "feature", "value").agg(*_sums())
 
 
 def fit_references(
@@ -147,10 +155,19 @@ def fit_references(
     The character reference is the median share of each class. The common words are the most widespread of those that
     ``least_spread`` of the documents use, each with its mean share. So junk or copies can neither move the former nor
     supply the latter while they are a minority. Documents without a language form the language ``""``. A language needs
-    ``min_documents`` documents and a common word. References are held in memory, so more than ``max_languages``, by
-    default more than there are language codes, are refused. An empty table gives no references.
+    ``min_documents`` documents and a common word; if none has these, all documents are taken as the language ``""``.
+    References are held in memory, so more than ``max_languages``, by default more than there are language codes, are
+    refused. An empty table gives no references.
     """
     counts = settle(_count_features(docs, limits))
+    pooled = counts.groupBy(F.lit("").alias("lang"), "feature", "value").agg(*_sums())
+    rules = common_words, least_spread, min_documents, max_languages
+    return _references(counts, *rules) or _references(pooled, *rules)
+
+
+def _references(
+    counts: DataFrame, common_words: int, least_spread: float, min_documents: int, max_languages: int
+) -> dict[str, LanguageReference]:
     medians = [
         F.percentile(F.when(F.col("feature") == feature, F.col("value").try_cast("int")), 0.5, F.col("n"))
         for feature in range(len(CHARACTER_CLASSES))
@@ -201,27 +218,29 @@ def _word_distances(words: Words, references: Mapping[str, LanguageReference]) -
 def apply_quality_rules(
     docs: DataFrame, references: Mapping[str, LanguageReference], limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
-    """Judge every row by its whole ``text`` and its ``lang``, in one pass without a shuffle.
+    """Judge every row by its whole ``text``, in one pass without a shuffle.
 
     Adds the counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``; ``base_failed``
     for a text that is too short or too repetitive; ``char_distance`` and ``word_distance``; ``kept``; and the first
     ``reason`` against the document. Columns of those names are replaced and all others stay.
 
-    A distance is that from the nearest reference, so a wrong or null ``lang`` does no harm. It is null, and counts as
-    passed, if the text is too short to compare or names a language that has no reference. A null text is empty, and so
-    is short. Repeated rows are judged alike, one result each.
+    A distance is that from the nearest reference, whatever language the row claims. So a text in a language without a
+    reference is kept only if it resembles another. Without any references, only characters are compared, with those of
+    ordinary prose. A distance is null, and counts as passed, if the text is too short to compare. A null text is empty,
+    and so is short. A text of any length is handled in one piece, at some fifty times its size in memory. Repeated rows
+    are judged alike, one result each, and an empty table gives no rows.
     """
+    references = references or {"": _ANY_PROSE}
     word_bins = max((len(reference.word_shares) for reference in references.values()), default=1)
 
-    def judge(texts: pa.Array, languages: pa.Array) -> list[Any]:
+    def judge(texts: pa.Array) -> list[Any]:
         found = text_statistics(texts)
         n_words, n_chars = found.words.counts, found.characters.sum(axis=1)
         failures = _base_failures(found, limits)
         base_failed = np.logical_or.reduce(list(failures.values()))
-        has_reference = np.isin(languages.to_pylist(), [*references, ""] if references else [])
 
         def nearest(distances: Any, long_enough: np.ndarray) -> np.ndarray:
-            return np.where(has_reference & long_enough, reduce(np.minimum, distances, np.ones(len(texts))), np.nan)
+            return np.where(long_enough, reduce(np.minimum, distances, np.ones(len(texts))), np.nan)
 
         by_characters = nearest(
             (jensen_shannon(found.characters, reference.characters) for reference in references.values()),
@@ -246,4 +265,4 @@ def apply_quality_rules(
             pa.array(reasons, mask=reasons == ""),
         ]
 
-    return with_computed(docs, judge, [valid_text(), valid_text("lang")], _OUTPUTS)
+    return with_computed(docs, judge, [valid_text()], _OUTPUTS)
