@@ -69,12 +69,51 @@ def test_odd_and_long_conversations_are_read_back_whole(spark, part_turns):
                 "turns_sha256": sha256(listed.encode()).hexdigest(),
                 "loss_chars": len(learned),
                 "loss_sha256": sha256(learned.encode()).hexdigest(),
+                "formatted_chars": len(instruction_template([(role or "", escape(text or "")) for _, role, text in turns])),
                 "rewrites_history": False,
             }
         )
-    assert_rows(read_back(formatted), expected, ignore=["formatted_chars"])
+    assert_rows(read_back(formatted), expected)
     assert formatted.rows().agg(F.max(F.size("turns"))).first()[0] == min(part_turns, 100)
 
 
+def long_conversation(spark, length):
+    turns = [("system", "be brief"), *((["user", "assistant", "assistant"][n % 3], f"said {n}") for n in range(1, length))]
+    return turns, frame(spark, [(1, n, *turn) for n, turn in enumerate(turns)], SCHEMAS["conversations"])
+
+
+def headed_runs(turns):
+    """A template with an opening, which names a role only where it changes."""
+    roles = [None, *(role for role, _ in turns)]
+    return "BEGIN" + "".join(f"\n#{role}" * (role != last) + f"\n{said}" for (role, said), last in zip(turns, roles))
+
+
+@pytest.mark.parametrize(("template", "part_turns"), [(instruction_template, 512), (headed_runs, 5)])
+def test_the_parts_of_a_long_conversation_are_its_one_whole_rendering(spark, template, part_turns):
+    turns, table = long_conversation(spark, 600)
+    parts = format_conversations(table, template, part_turns=part_turns).rows().orderBy("part").collect()
+    text, spans, _ = locate_turns(template, turns)
+    assert len(parts) > 1 and "".join(part.formatted for part in parts) == text
+    assert [turn[1:5] for part in parts for turn in part.turns] == spans
+    assert all(text.startswith(part.formatted, part.offset) and not part.rewrites_history for part in parts)
+
+
+def test_a_template_that_cannot_be_split_fails_loudly(spark):
+    def keeps_the_last(turns):
+        return instruction_template(turns[-550:])
+
+    def numbering(turns):
+        return "".join(f"{n}. {said}\n" for n, (_, said) in enumerate(turns))
+
+    def within_a_budget(turns):
+        return instruction_template(turns).replace("be brief", "" if len(turns) > 9 else "be brief")
+
+    _, table = long_conversation(spark, 600)
+    for template in (keeps_the_last, numbering, within_a_budget):
+        with pytest.raises(Exception, match="cannot render a conversation in parts"):
+            format_conversations(table, template)
+    assert format_conversations(table, keeps_the_last, part_turns=600).rows().first().rewrites_history
+
+
 def test_no_conversations(spark):
     assert not read_back(format_conversations(frame(spark, [], SCHEMAS["conversations"]))).collect()

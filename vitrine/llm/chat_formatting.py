@@ -3,6 +3,9 @@
 The template is only ever called. What it adds for the first ``k`` turns, beyond its output for the first ``k - 1``, is
 the span of turn ``k``. Rendering that turn again with two different stand-in texts shows where in the span its text
 lies. If an output does not begin with the previous one, the template rewrites history.
+
+A long conversation is spread over tasks in parts. Each part is rendered after a *lead* of the turns before it, whose
+output is then cut off. That gives the one whole rendering for any template that looks back no further than the lead.
 """
 
 from __future__ import annotations
@@ -19,17 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm import chat_templates
-from vitrine.llm.frames import map_batches, settle_measured, valid_text
+from vitrine.llm.frames import map_batches, settle, settle_measured, valid_text
 from vitrine.operators.layout import as_lookup
-from vitrine.operators.ranking import number_rows
+from vitrine.operators.ranking import number_rows, running_total
 
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
 _ROWS_PER_BATCH = 256
+_LEAD_TURNS = 16
+_MOST_TRIAL_TURNS = 1 << 20
 _FORMATTED = """
-    conv_id bigint, part bigint, parts bigint, formatted string,
-    turns array<struct<role string, start int, end int, text_start int, text_end int, loss boolean>>,
+    conv_id bigint, part bigint, parts bigint, offset bigint, formatted string,
+    turns array<struct<role string, start bigint, end bigint, text_start bigint, text_end bigint, loss boolean>>,
     rewrites_history boolean"""
 _DIGESTS = """
     conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint,
@@ -46,7 +51,10 @@ class TurnSpan(NamedTuple):
 
 
 class FormattedConversations(NamedTuple):
-    """Rows of ``conv_id``, ``part`` of ``parts``, the ``formatted`` text, its ``turns`` and ``rewrites_history``."""
+    """Rows of ``conv_id``, ``part`` of ``parts``, the ``formatted`` text, its ``turns`` and ``rewrites_history``.
+
+    Spans count from the start of the whole conversation, in which a part's text begins at ``offset``.
+    """
 
     whole: DataFrame
     """The conversations that fit into one part."""
@@ -94,6 +102,29 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[T
     return previous, spans, False
 
 
+def _unsplittable() -> ValueError:
+    return ValueError("this template cannot render a conversation in parts; raise part_turns to the longest one's length")
+
+
+def _locate_after(template: Template, turns: Sequence[Turn], lead: int) -> tuple[str, list[TurnSpan]]:
+    """What ``turns`` add to the output of their first ``lead``, and their spans in that."""
+    text, spans, rewrites = locate_turns(template, turns)
+    if rewrites:
+        raise _unsplittable()
+    cut = spans[lead].start
+    return text[cut:], [TurnSpan(*(None if at is None else at - cut for at in span)) for span in spans[lead:]]
+
+
+def _try_splitting(template: Template, length: int, part_turns: int, lead: int) -> None:
+    """Fail unless the parts of a stand-in conversation of ``length`` turns add up to its whole rendering."""
+    turns = [(("user", "assistant")[index % 2], str(index)) for index in range(min(length, _MOST_TRIAL_TURNS))]
+    parts = [template(turns[:part_turns])]
+    for start in range(part_turns, len(turns), part_turns):
+        parts.append(template(turns[start - lead : start + part_turns])[len(template(turns[start - lead : start])) :])
+    if "".join(parts) != template(turns):
+        raise _unsplittable()
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_BATCH):
@@ -115,18 +146,25 @@ def format_conversations(
 
     A null ``text`` or ``role`` is empty. Rows without a ``turn`` come last, ties go by role and then by text, and a
     repeated row is a repeated turn. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and an
-    empty table gives no rows. A conversation of more than ``part_turns`` rows is rendered in consecutive parts of so
-    many, each by itself, so that it spreads over tasks and loses no turn.
+    empty table gives no rows.
+
+    A conversation of more than ``part_turns`` rows comes in consecutive parts of so many, with the text and spans of
+    one whole rendering. It is an error if the template then rewrites history, or if it fails to give the same in parts
+    as in one piece for a stand-in as long as the longest conversation, up to a million turns.
     """
+    lead_turns = min(_LEAD_TURNS, part_turns)
 
     def rendered(key: tuple[Any, ...], rows: Iterator[dict[str, Any]]) -> tuple[Any, ...]:
-        turns = [(row["role"], row["text"]) for row in rows]
-        text, spans, rewrites = locate_turns(template, [(escape(role), escape(said)) for role, said in turns])
+        (_, part, parts), turns = key, [(row["role"], row["text"]) for row in rows]
+        escaped, lead = [(escape(role), escape(said)) for role, said in turns], lead_turns if part else 0
+        text, spans, rewrites = (
+            locate_turns(template, escaped) if parts == 1 else (*_locate_after(template, escaped, lead), False)
+        )
         located = [
             (role, *span, role in loss_roles and span.text_start is not None)
-            for (role, _), span in zip(turns, spans, strict=True)
+            for (role, _), span in zip(turns[lead:], spans, strict=True)
         ]
-        return *key, text, located, rewrites
+        return *key, 0, text, located, rewrites
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Any]]:
         return _columns(rendered(*group) for group in groupby(_rows(batches), itemgetter("conv_id", "part", "parts")))
@@ -141,18 +179,29 @@ def format_conversations(
         F.struct("conv_id").alias("conversation"), "turn", valid_text("role").alias("role"), valid_text().alias("text")
     )
     lengths = turns.groupBy("conversation").count()
-    long, measured = settle_measured(lengths.where(f"count > {part_turns}").drop("count"), rows=F.count("*"))
+    long, measured = settle_measured(lengths.where(f"count > {part_turns}"), longest=F.max("count"))
     in_one_part = {"part": F.lit(0), "parts": F.lit(1)}
-    if not measured["rows"]:
+    if measured["longest"] is None:
         whole = formatted(turns.withColumns(in_one_part))
         return FormattedConversations(whole, whole.limit(0))
-    long = as_lookup(long)
-    in_parts = {"part": F.expr(f"position div {part_turns}"), "parts": F.expr(f"ceil(total / {part_turns})")}
-    numbered = number_rows(turns.join(long, "conversation", "left_semi"), order, ["conversation"])
-    return FormattedConversations(
-        formatted(turns.join(long, "conversation", "left_anti").withColumns(in_one_part)),
-        formatted(numbered.withColumns(in_parts)),
+    _try_splitting(template, measured["longest"], part_turns, lead_turns)
+    long = as_lookup(long.drop("count"))
+    own_and_led = f"sequence(position div {part_turns}, least((position + {lead_turns}) div {part_turns}, parts - 1))"
+    in_parts = (
+        number_rows(turns.join(long, "conversation", "left_semi"), order, ["conversation"])
+        .withColumn("parts", F.expr(f"ceil(total / {part_turns})"))
+        .withColumn("part", F.explode(F.expr(own_and_led)))
     )
+    whole = formatted(turns.join(long, "conversation", "left_anti").withColumns(in_one_part))
+    return FormattedConversations(whole, _end_to_end(settle(formatted(in_parts))))
+
+
+def _end_to_end(parts: DataFrame) -> DataFrame:
+    """Move each part's offset and spans by the length of the parts before it."""
+    sized = parts.withColumn("length", F.length("formatted").cast("bigint"))
+    moved = ", ".join(f"turn.{name} + before AS {name}" for name in TurnSpan._fields)
+    changes = {"offset": F.col("before"), "turns": F.expr(f"transform(turns, turn -> struct(turn.role, {moved}, turn.loss))")}
+    return running_total(sized, "length", ["part"], ["conv_id"]).withColumns(changes).select(*parts.columns)
 
 
 def _digest(conv_id: int | None, parts: Iterator[dict[str, Any]]) -> tuple[Any, ...]:
@@ -164,7 +213,8 @@ def _digest(conv_id: int | None, parts: Iterator[dict[str, Any]]) -> tuple[Any,
             all_turns.update(f"{role}\n{text}\n".encode())
             n_turns += 1
         for turn in filter(itemgetter("loss"), part["turns"]):
-            text = chat_templates.unescape(part["formatted"][turn["text_start"] : turn["text_end"]])
+            start, end = turn["text_start"] - part["offset"], turn["text_end"] - part["offset"]
+            text = chat_templates.unescape(part["formatted"][start:end])
             under_loss.update(text.encode())
             loss_chars += len(text)
         formatted_chars += len(part["formatted"])

@@ -43,9 +43,9 @@ def instruction_template(turns: Sequence[tuple[str, str]]) -> str:
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
-    """The original ``(role, text)`` turns of a conversation that :func:`instruction_template` rendered."""
+    """The original ``(role, text)`` turns in all or a part of what :func:`instruction_template` rendered."""
     turns = []
-    for found in _TURN.finditer(formatted, len("<s>")):
+    for found in _TURN.finditer(formatted.removeprefix("<s>")):
         instruction, role, text = found.groups()
         if instruction is not None:
             role, text = "user", instruction
