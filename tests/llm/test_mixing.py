@@ -1,6 +1,8 @@
 """Mixing sources. All texts are made up."""
 
+import math
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -15,6 +17,7 @@ from vitrine.llm.stages import SOURCE_WEIGHTS
 from vitrine.operators.layout import salted_join
 
 SCHEMA = "doc_id bigint, text string, source string"
+GOLDEN = (math.sqrt(5) - 1) / 2
 
 
 @given(st.lists(st.integers(0, 10**6), min_size=1, max_size=9))
@@ -34,6 +37,18 @@ def test_every_prefix_of_the_schedule_keeps_the_weights(spark):
         assert np.abs(own.cumsum() - np.arange(1, 10_001) * count / 10_000).max() < 5
 
 
+def simulated_slots(mix, targets):
+    """The words that each row gives when the slots are dealt one by one, each taking its source's next block."""
+    visits = mix.documents.selectExpr("*", "explode(array(0, 1)) AS epoch").selectExpr("*", "xxhash64(0, epoch, key) AS draw")
+    sources, in_order = sorted(targets, key=lambda name: (name is None, name)), visits.orderBy("epoch", "draw", "row").collect()
+    words = [iter([row.row for row in in_order if row.source == name for _ in range(row.size)]) for name in sources]
+    bounds, taken = np.cumsum([targets[name] for name in sources]), Counter()
+    for slot in range(math.ceil(bounds[-1] / mix.block_words)):
+        point = slot * GOLDEN % 1
+        taken.update(islice(words[np.searchsorted(bounds, point * bounds[-1], "right")], mix.block_words))
+    return taken
+
+
 def test_sources_give_their_targets_however_the_rows_are_laid_out(spark):
     rows = [(n, "w " * (n % 37), ["hot", "hot", "Zed", None, "é", "😀"][n % 6]) for n in range(300)]
     rows += [(None, text, "odd") for text in ODD_TEXTS] + [(300, None, "void"), (301, "w " * 9000, "long")] + rows[5:9]
@@ -41,24 +56,34 @@ def test_sources_give_their_targets_however_the_rows_are_laid_out(spark):
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
 
-    def taken(partitions):
+    def mixed(partitions):
         docs = frame(spark, rows, SCHEMA, partitions).withColumns({"size": F.lit("x"), "key": F.lit(0)})
-        return Counter(mix_sources(docs, SOURCE_WEIGHTS, MixSettings(block_words=16)).taken().drop("row").collect())
-
-    found, targets, totals = taken(5), mix_targets(sizes), Counter()
-    assert found == taken(1) and found.total() == len(rows)
-    for row in found.elements():
+        return mix_sources(docs, SOURCE_WEIGHTS, MixSettings(block_words=16, source_blocks=1))
+
+    mix, targets, totals = mixed(5), mix_targets(sizes), Counter()
+    found = mix.taken().collect()
+    assert Counter(row[1:] for row in found) == Counter(row[1:] for row in mixed(1).taken().collect())
+    assert len(found) == len(rows) and mix.block_words == 16
+    assert Counter({row.row: row.taken for row in found}) == simulated_slots(mix, targets)
+    for row in found:
         assert 0 <= row.taken <= 2 * row.size
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         totals[row.source] += row.taken
-    assert all(abs(totals[source] - target) <= 0.5 for source, target in targets.items())
+    assert all(abs(totals[source] - target) <= 3 * 16 for source, target in targets.items())
+
+
+def test_blocks_shrink_until_a_small_source_comes_near_its_target(spark):
+    docs = frame(spark, [(n, "w " * 500, "large" if n else "small") for n in range(100)], SCHEMA)
+    totals = mix_sources(docs, {"large": 99, "small": 1}).taken().groupBy("source").sum("taken")
+    assert dict(totals.collect()) == pytest.approx({"large": 74_250, "small": 750}, abs=5)
 
 
 def test_documents_come_interleaved_by_weight(spark):
     docs = frame(spark, [(n, "w " * 10, "ab"[n % 2]) for n in range(400)] + [(400, "w", "unlisted")], SCHEMA)
-    mixed = mix_sources(docs, {"a": 3, "b": 1}, MixSettings(volume=1.0, block_words=10)).in_order(docs).collect()
-    assert Counter(Counter(row.doc_id for row in mixed if row.source == "a").values()) == {1: 100, 2: 100}
-    assert len(mixed) == 400
+    settings = MixSettings(volume=1.0, block_words=10, source_blocks=1)
+    mixed = mix_sources(docs, {"a": 3, "b": 1}, settings).in_order(docs).collect()
+    assert [row.source for row in mixed] == ["ab"[slot * GOLDEN % 1 >= 0.75] for slot in range(400)]
+    assert Counter(Counter(row.doc_id for row in mixed if row.source == "a").values()) == {1: 99, 2: 101}
     assert all(8 <= sum(row.source == "b" for row in mixed[start : start + 40]) <= 12 for start in range(360))
 
 

@@ -1,8 +1,9 @@
 """Mix sources to target weights, in an order in which every stretch of the mix has nearly those weights.
 
-Each source's documents are shuffled and laid end to end, once per epoch, up to the source's target, and this stream is
-cut into blocks of equally many words. Slot ``i`` of the mix goes to the source in whose part of the cumulative weights
-the point ``frac(i * golden ratio)`` falls. A source's ``n``-th slot then takes its ``n``-th block.
+Each source's documents are shuffled and laid end to end, once per epoch, and this stream is cut into blocks of equally
+many words. The mix has as many slots as its words fill blocks. Slot ``i`` goes to the source in whose part of the
+cumulative targets the point ``frac(i * golden ratio)`` falls, and a source's ``n``-th slot takes its ``n``-th block.
+Nothing else is taken, so the schedule alone brings each source to within a few blocks of its target.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.frames import computed, lookup, map_batches, settle, utf8
+from vitrine.llm.frames import computed, lookup, map_batches, settle, settle_measured, utf8
 from vitrine.llm.texts import count_words
 from vitrine.operators.layout import fingerprint, salted_join
 from vitrine.operators.ranking import number_rows, running_total
@@ -30,6 +31,7 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source,
 # The fractional part of the golden ratio, in units of 2 ** -64.
 _GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS_PER_TASK = 2_000_000
+_LEAST_SLOTS_ALLOWED = 1 << 17
 
 
 class MixSettings(NamedTuple):
@@ -39,6 +41,10 @@ class MixSettings(NamedTuple):
     """The words of the mix, as a multiple of the words of the corpus."""
     max_epochs: int = 2
     block_words: int = 2048
+    """The largest size of a block. It shrinks until even the smallest target fills ``source_blocks``."""
+    source_blocks: int = 1024
+    slots_per_document: int = 16
+    """Blocks stop shrinking where a large corpus would need more slots. A target below one block may then get none."""
     seed: int = 0
     max_sources: int = 100_000
     """Sources are planned in memory, so more than so many are refused."""
@@ -52,6 +58,7 @@ class Mix(NamedTuple):
     ``key`` that it shares with the rows of equal id, source and text."""
     pieces: DataFrame
     """What the mix takes: ``words`` words from word ``first_word`` of a ``row``, at ``offset`` in a ``slot``."""
+    block_words: int
 
     def taken(self) -> DataFrame:
         """``documents`` with the number of words ``taken`` from each, repeats counted."""
@@ -93,13 +100,13 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], volume: float
     return targets
 
 
-def source_schedule(spark: SparkSession, blocks: Sequence[int]) -> DataFrame:
-    """Deal one ``slot`` per block to a ``source_index``, and rank it among that source's slots as ``block``.
+def source_schedule(spark: SparkSession, blocks: Sequence[float]) -> DataFrame:
+    """Deal one ``slot`` per wanted block to a ``source_index``, and rank it among that source's slots as ``block``.
 
     In any run of slots, a source's count differs from its share by a number that grows only with the run's logarithm.
     """
-    total = sum(blocks)
-    bounds = np.cumsum(blocks)[:-1] / max(total, 1)
+    total = math.ceil(round(sum(blocks), 6))
+    bounds = np.cumsum(blocks)[:-1] / (sum(blocks) or 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
@@ -116,8 +123,14 @@ def _row_key() -> Column:
     return fingerprint(F.to_json(F.struct("doc_id", "source")), utf8())
 
 
-def _plan_sources(sized: DataFrame, weights: Weights, settings: MixSettings) -> tuple[DataFrame, list[int]]:
-    """A row per source with its target and the whole words of its ``quota``, and how many blocks each fills."""
+def _block_words(targets: Sequence[float], documents: int, settings: MixSettings) -> int:
+    wanted = min(filter(None, targets), default=0) // settings.source_blocks
+    affordable = math.ceil(sum(targets) / max(_LEAST_SLOTS_ALLOWED, settings.slots_per_document * documents))
+    return int(min(settings.block_words, max(wanted, affordable, 1)))
+
+
+def _plan_sources(sized: DataFrame, weights: Weights, settings: MixSettings) -> tuple[DataFrame, list[float]]:
+    """A row per source with its size and target, and the targets in order of ``source_index``."""
     totals = sized.groupBy("source").agg(F.sum("size"))
     found = totals.orderBy(F.asc_nulls_last("source")).take(settings.max_sources + 1)
     if len(found) > settings.max_sources:
@@ -127,50 +140,47 @@ def _plan_sources(sized: DataFrame, weights: Weights, settings: MixSettings) ->
     if not all(0 <= weight < math.inf for weight in by_source.values()):
         raise ValueError("weights must be finite and not negative")
     targets = source_targets(sizes, [by_source.get(name, 0) for name in sources], settings.volume, settings.max_epochs)
-    quotas = [round(target) for target in targets]
-    rows = zip(range(len(found)), sources, sizes, targets, quotas, strict=True)
-    schema = "source_index int, planned string, source_size bigint, target double, quota bigint"
-    return rows_to_frame(sized.sparkSession, rows, schema), [-(-quota // settings.block_words) for quota in quotas]
+    rows = zip(range(len(found)), sources, sizes, targets, strict=True)
+    schema = "source_index int, planned string, source_size bigint, target double"
+    return rows_to_frame(sized.sparkSession, rows, schema), targets
 
 
 def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:
-    """Draw a mix in which each ``source`` has its target number of words, rounded to a whole word.
+    """Draw a mix in which each ``source`` comes within a few blocks of its target number of words.
 
     ``weights`` maps sources to weights, or is a function from the sorted sources to such a map. A source that it lacks
     weighs 0, and null is a source like any other. A document's size is its number of words, so a null or empty text has
-    size 0 and nothing is taken from it. Every row is a document of its own, also if it is repeated or has no
-    ``doc_id``. An empty table gives an empty mix. Other columns are ignored. The same rows always give the same mix.
+    size 0 and nothing is taken from it, and a long one spans many blocks. Every row is a document of its own, also if
+    it is repeated or has no ``doc_id``. A slot beyond its source's last epoch stays empty. An empty table gives an
+    empty mix. Other columns are ignored. The same rows always give the same mix.
     """
     size = computed(lambda texts: [count_words(texts)], [utf8()], "size bigint")
     sized = docs.select("doc_id", "source", _row_key().alias("key"), size)
-    sized = settle(sized.withColumn("row", F.monotonically_increasing_id()))
-    plan, blocks = _plan_sources(sized, weights, settings)
+    sized, measured = settle_measured(sized.withColumn("row", F.monotonically_increasing_id()), rows=F.count("*"))
+    plan, targets = _plan_sources(sized, weights, settings)
     documents = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("planned")))
 
     visits = (
-        documents.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(settings.max_epochs - 1))))
-        .where("size > 0 AND epoch * source_size < quota")
+        documents.where("size > 0 AND target > 0")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(settings.max_epochs - 1))))
         .withColumn("draw", F.xxhash64(F.lit(settings.seed), "epoch", "key"))
-        .select("row", "key", "size", "source_index", "quota", "epoch", "draw")
+        .select("row", "key", "size", "source_index", "epoch", "draw")
     )
-    block = settings.block_words
+    block = _block_words(targets, measured["rows"], settings)
     pieces = (
         running_total(visits, "size", ["epoch", "draw", "key", "row"], ["source_index"])
-        .where("before < quota")
-        .withColumn("end", F.expr("least(before + size, quota)"))
-        .withColumn("block", F.expr(f"explode(sequence(before div {block}, (end - 1) div {block}))"))
+        .withColumn("block", F.expr(f"explode(sequence(before div {block}, (before + size - 1) div {block}))"))
         .withColumn("start", F.expr(f"greatest(before, block * {block})"))
-        .join(source_schedule(docs.sparkSession, blocks), ["source_index", "block"], "left")
+        .join(source_schedule(docs.sparkSession, [target / block for target in targets]), ["source_index", "block"])
         .selectExpr(
             "row",
             "key",
             "size",
             "epoch",
             "start - before AS first_word",
-            f"least(end, (block + 1) * {block}) - start AS words",
-            # The points give a source a few slots more or less than it has blocks. Blocks left over close the mix.
-            f"coalesce(slot, {sum(blocks)} + block * {len(blocks)} + source_index) AS slot",
+            f"least(before + size, (block + 1) * {block}) - start AS words",
+            "slot",
             f"start % {block} AS offset",
         )
     )
-    return Mix(documents.select("row", "key", "doc_id", "source", "size", "source_size", "target"), pieces)
+    return Mix(documents.select("row", "key", "doc_id", "source", "size", "source_size", "target"), pieces, block)
