@@ -89,7 +89,7 @@ def extract_main_text(pages: DataFrame, model: TreeCrf, threshold: float = 0.5)
 
     Character references are decoded, white space within a block becomes one space, and blocks are trimmed and joined in
     page order by one space. A null or empty page, or one without main text, gives the empty text. Every row gives one
-    row. A column named ``text`` is replaced, and all others stay.
+    row, however long its page, and an empty table none. A column named ``text`` is replaced, and all others stay.
     """
     return with_computed(
         pages, lambda html: [main_texts(html.to_pylist(), model, threshold)], [valid_text("html")], "text string"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,102 +28,162 @@ _TAG_KINDS = {
 }
 _KIND_OF_TAG = {tag: index for index, tags in enumerate(_TAG_KINDS.values()) for tag in tags}
 
-# Words of class names, ids and roles that usually name the main text, and those that name what surrounds it.
-_MAIN_NAMES = re.compile(r"article|content|main|story|entry|post|body|text|prose")
-_FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|nav|side|foot|top|meta|tags|rail|alert|cta)(?![a-z])|advert|adsense|sponsor|promo|banner"
-    r"|navbar|navigation|menu|breadcrumb|pagina|pager|toolbar|topbar|masthead|footer|contentinfo|copyright|legal"
-    r"|sidebar|aside|widget|complementary|related|recommend|popular|trending|teaser"
-    r"|comment(?!ary)|repl(?:y|ies)|respon(?:d|se)|discussion|disqus|feedback"
-    r"|cookie|consent|gdpr|notice|notification|popup|modal|overlay|dialog"
-    r"|newsletter|subscri|signup|login|search|shar(?:e|ing)|social"
-)
+# Words of class names, ids and roles: those that usually name the main text, those that name what surrounds it, and
+# those that often do so but also occur in the names of main text. A name's words are its runs of letters.
+_MAIN_WORDS = "article content main story entry post body text prose"
+_FURNITURE_WORDS = """
+    ad advert advertisement advertising adsense sponsored banner nav navbar navigation menu breadcrumb pagination pager
+    toolbar topbar masthead footer contentinfo copyright sidebar complementary comment commentlist reply replies respond
+    disqus cookie consent gdpr popup modal newsletter signup login"""
+_DOUBTFUL_WORDS = """
+    side aside foot meta tags rail alert cta sponsor promo legal widget related recommended recommendation popular
+    trending teaser response discussion feedback notice notification overlay dialog subscribe subscription search share
+    sharing social"""
+_MASTHEAD_WORDS = "head header masthead"
 _PROSE_CHARS = 50
 
 
-def _page_best(scores: np.ndarray, pages: np.ndarray, roots: np.ndarray) -> np.ndarray:
-    """Mark the first node with each page's highest score, if that is positive."""
-    best = np.zeros(len(scores), bool)
-    best[np.lexsort((-scores, pages))[roots]] = True
-    return best & (scores > 0)
+class _Pages:
+    """The nodes of some pages as columns, with the sums and marks that features are made of."""
+
+    def __init__(self, pages: Sequence[Sequence[Node]]) -> None:
+        sizes = np.array([len(nodes) for nodes in pages])
+        self.page, self._roots = owners_of(sizes), offsets_of(sizes)[:-1]
+        parents, depths, tags, names, self.texts, links = zip(*(node for nodes in pages for node in nodes), strict=True)
+        self.root, self.index = self._roots[self.page], np.arange(len(self.page))
+        self.parent = self.root + np.maximum(parents, 0)
+        self.forest = Forest(np.where(self.index == self.root, -1, self.parent), np.array(depths))
+        self.kinds = np.eye(len(_TAG_KINDS), dtype=bool)[[_KIND_OF_TAG.get(tag, -1) for tag in tags]]
+        self.kind = dict(zip(_TAG_KINDS, self.kinds.T, strict=True))
+        self.tags = np.array(tags, object)
+        numbers = {name: number for number, name in enumerate(set(names))}
+        self.names, self._words = np.array([numbers[name] for name in names]), [re.findall("[a-z]+", n) for n in numbers]
+        own_chars = np.array([len(text) for text in self.texts])
+        self.own_plain = own_chars - links
+        self.chars, self.plain, self.blocks = map(self.forest.subtree_sums, (own_chars, self.own_plain, self.kind["text"]))
+
+    def named(self, words: str) -> np.ndarray:
+        """The elements with one of ``words``, or its plural, as a whole word of a name."""
+        wanted = {word + ending for word in words.split() for ending in ("", "s")}
+        return np.array([not wanted.isdisjoint(own) for own in self._words])[self.names]
+
+    def holds(self, marks: np.ndarray) -> np.ndarray:
+        return self.forest.subtree_sums(marks) > 0
+
+    def within(self, marks: np.ndarray) -> np.ndarray:
+        return self.forest.path_sums(marks) > 0
+
+    def beside(self, marks: np.ndarray) -> np.ndarray:
+        """The nodes of a page with such marks that neither are marked nor hold a marked one."""
+        holding = self.holds(marks)
+        return holding[self.root] & ~holding
 
+    def share(self, sums: np.ndarray) -> np.ndarray:
+        return sums / np.maximum(sums[self.root], 1)
 
-def describe_pages(pages: Sequence[Sequence[Node]]) -> tuple[Forest, np.ndarray]:
-    """The pages as one forest, and a row of features per node."""
-    sizes = np.array([len(nodes) for nodes in pages])
-    page, roots = owners_of(sizes), offsets_of(sizes)[:-1]
-    parents, depths, tags, names, texts, link_chars = zip(*(node for nodes in pages for node in nodes), strict=True)
-    root, index = roots[page], np.arange(len(page))
-    parent = root + np.maximum(parents, 0)
-    forest = Forest(np.where(index == root, -1, parent), np.array(depths))
+    def page_sum(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.page, values)[self.page]
 
-    def holds(marks: np.ndarray) -> np.ndarray:
-        return forest.subtree_sums(marks) > 0
+    def best(self, scores: np.ndarray) -> np.ndarray:
+        """Mark the first node with each page's highest score, if that is positive."""
+        best = np.zeros(len(scores), bool)
+        best[np.lexsort((-scores, self.page))[self._roots]] = True
+        return best & (scores > 0)
 
-    def within(marks: np.ndarray) -> np.ndarray:
-        return forest.path_sums(marks) > 0
 
-    def share(sums: np.ndarray) -> np.ndarray:
-        return sums / np.maximum(sums[root], 1)
+class _Layout(NamedTuple):
+    """Where a page's main text seems to be, once some of its parts are set aside."""
 
-    def named(pattern: re.Pattern[str]) -> np.ndarray:
-        matching = {name for name in set(names) if pattern.search(name)}
-        return np.array([name in matching for name in names])
+    prose: np.ndarray
+    body: np.ndarray
+    title: np.ndarray
+    features: list[np.ndarray]
 
-    kinds = np.eye(len(_TAG_KINDS), dtype=bool)[[_KIND_OF_TAG.get(tag, -1) for tag in tags]]
-    kind = dict(zip(_TAG_KINDS, kinds.T, strict=True))
-    own_chars, own_links = np.array([len(text) for text in texts]), np.array(link_chars)
-    chars, links, blocks = map(forest.subtree_sums, (own_chars, own_links, kind["text"]))
-    plain = chars - links
 
-    # Markup says nothing on an element that wraps the page, such as a form or a layout named after its sidebar.
-    main_name = named(_MAIN_NAMES)
-    wraps_page = (holds(kind["headline"]) & (share(plain) > 0.5)) | (share(chars) > 0.98)
-    furniture = (kind["furniture"] | named(_FURNITURE_NAMES)) & ~wraps_page
-    in_furniture, in_article = within(furniture), within(kind["article"])
-    masthead = (kind["header"] | named(re.compile("head"))) & ~wraps_page
-    in_masthead = within(masthead & ~in_article)
+def _layout(nodes: _Pages, in_furniture: np.ndarray, in_masthead: np.ndarray) -> _Layout:
+    """The body is the element with most prose in its own paragraphs, and the title the heading that best opens it."""
+    kind, parent, index, depths = nodes.kind, nodes.parent, nodes.index, nodes.forest.depths
     unmarked = ~in_furniture & ~in_masthead
-
-    # The body is the element with most prose in its own paragraphs, and the title the heading that best introduces it.
-    own_prose = (own_chars - own_links) * unmarked * np.where(own_chars >= _PROSE_CHARS, 1, 0.3)
-    prose = forest.subtree_sums(own_prose)
-    gatherer = np.where((blocks[parent] > 1) | kind["article"][parent], parent, parent[parent])
-    body = _page_best(np.bincount(gatherer, own_prose, len(page)), page, roots)
+    own_prose = nodes.own_plain * unmarked * np.where(nodes.chars >= _PROSE_CHARS, 1, 0.3)
+    prose = nodes.forest.subtree_sums(own_prose)
+    gatherer = np.where((nodes.blocks[parent] > 1) | kind["article"][parent], parent, parent[parent])
+    body = nodes.best(np.bincount(gatherer, own_prose, len(index)))
     # An article that adverts interrupt goes on in containers that are marked up alike and hold much prose too.
-    markup = np.array([f"{tag} {name}" for tag, name in zip(tags, names, strict=True)], object)
-    of_body = np.bincount(page, body * index).astype(int)[page]
-    sequel = (parent == parent[of_body]) & (markup == markup[of_body]) & (blocks > 1) & (prose > 0.15 * prose[of_body])
-    in_body = within(body | sequel)
-    prominence = kind["headline"] * (0.5 + 1.5 * unmarked + in_article) + kind["heading"] * unmarked
-    title = _page_best(prominence * ~in_furniture * (plain > 0), page, roots)
-    around_title = holds(title) & (prose > np.bincount(page, title * prose)[page])
-    story = _page_best(around_title * (forest.depths + 1), page, roots)
-    main_article = _page_best(kind["article"] * (prose + 1e-3 * forest.depths) * unmarked, page, roots)
-    in_story, in_main_article = within(story & (index != root)), within(main_article)
-
-    def beside(marks: np.ndarray) -> np.ndarray:
-        """The nodes of a page with such marks that neither are marked nor hold a marked one."""
-        return holds(marks)[root] & ~holds(marks)
+    of_body = nodes.page_sum(body * index).astype(int)
+    alike = (parent == parent[of_body]) & (nodes.tags == nodes.tags[of_body]) & (nodes.names == nodes.names[of_body])
+    sequel = alike & (nodes.blocks > 1) & (prose > 0.15 * prose[of_body])
+    prominence = kind["headline"] * (0.5 + 1.5 * unmarked + nodes.within(kind["article"])) + kind["heading"] * unmarked
+    title = nodes.best(prominence * ~in_furniture * (nodes.plain > 0))
+    holds_title = nodes.holds(title)
+    story = nodes.best((holds_title & (prose > nodes.page_sum(title * prose))) * (depths + 1))
+    main_article = nodes.best(kind["article"] * (prose + 1e-3 * depths) * unmarked)
+    regions = [nodes.within(region) for region in (main_article, story & (index != nodes.root), body | sequel)]
+    features = [
+        *(region & unmarked for region in regions),
+        *map(nodes.beside, regions),
+        *(body[gatherer] & unmarked, nodes.holds(body), holds_title, nodes.within(title)),
+        (index < nodes.page_sum(title * index)) & ~holds_title,
+        nodes.within(sequel & ~body) & unmarked,
+    ]
+    return _Layout(prose, body, title, features)
+
+
+def _name_evidence(nodes: _Pages, by_tags: _Layout, named: np.ndarray, card: np.ndarray) -> np.ndarray:
+    """For each element, a row of what speaks for and against believing a name that calls it furniture."""
+    title_at, holds_body = nodes.page_sum(by_tags.title * nodes.index), nodes.holds(by_tags.body)
+    after_title = (title_at > 0) & (nodes.index > title_at) & ~nodes.within(by_tags.title)
+    holds_lead = nodes.holds(nodes.best(1.0 * (after_title & nodes.kind["text"] & (by_tags.prose >= _PROSE_CHARS))))
+    # How much prose an element has beside the title if the names of all that it holds are believed.
+    left = nodes.forest.subtree_sums(by_tags.prose * nodes.kind["text"] * ~nodes.within(by_tags.title), cut_off=named)
+    alone, alone_on_page = (1 / (1 + left[around] / 10) for around in (nodes.parent, nodes.root))
+    plain_sections = (nodes.tags == "section") & ~named & (left > 0)
+    return np.column_stack(
+        [
+            *(np.ones(len(left)), nodes.named(_FURNITURE_WORDS), nodes.named(_MAIN_WORDS), nodes.kind["article"]),
+            *(holds_body, holds_lead, nodes.holds(by_tags.title), after_title, nodes.holds(card)),
+            *(alone * after_title, alone * holds_lead, alone_on_page * holds_body * (title_at > 0)),
+            (nodes.tags == "section") & (np.bincount(nodes.parent, plain_sections, len(left))[nodes.parent] > 0),
+            nodes.share(by_tags.prose),
+            1 - nodes.plain / np.maximum(nodes.chars, 1),
+            nodes.blocks == 1,
+        ]
+    )
+
+
+def describe_pages(pages: Sequence[Sequence[Node]]) -> tuple[Forest, np.ndarray]:
+    """The pages as one forest, and a row of features per node.
+
+    Names can mislead, so the layout is worked out twice, believing them and ignoring them. The model weighs the two.
+    """
+    nodes = _Pages(pages)
+    kind, parent, blocks = nodes.kind, nodes.parent, nodes.blocks
+
+    # Markup says nothing on an element that wraps the page, such as a form or a layout named after its sidebar.
+    wraps_page = (nodes.holds(kind["headline"]) & (nodes.share(nodes.plain) > 0.5)) | (nodes.share(nodes.chars) > 0.98)
+    tagged, named = kind["furniture"] & ~wraps_page, nodes.named(_FURNITURE_WORDS + _DOUBTFUL_WORDS) & ~wraps_page
+    masthead, in_article = (kind["header"] | nodes.named(_MASTHEAD_WORDS)) & ~wraps_page, nodes.within(kind["article"])
+    in_tagged, in_named, in_masthead = map(nodes.within, (tagged, named, masthead & ~in_article))
+    by_tags, by_names = _layout(nodes, in_tagged, in_masthead), _layout(nodes, in_tagged | in_named, in_masthead)
 
     # A card is one of a series of small compound boxes, as comments and teasers are.
-    box = (kind["other"] | kind["list"] | kind["article"]) & (blocks >= 2) & (blocks <= 4) & ~holds(title)
-    card = box & (np.bincount(parent, box, len(page))[parent] >= 2)
-    link_share = links / np.maximum(chars, 1)
+    box = (kind["other"] | kind["list"] | kind["article"]) & (blocks >= 2) & (blocks <= 4) & ~nodes.holds(by_tags.title)
+    card = box & (np.bincount(parent, box, len(parent))[parent] >= 2)
+    link_share, main_name = 1 - np.maximum(nodes.plain, 1) / np.maximum(nodes.chars, 1), nodes.named(_MAIN_WORDS)
     common = np.column_stack(
         [
-            *(furniture, in_furniture, in_masthead, within(masthead & in_article), main_name),
-            *(in_main_article & unmarked, beside(in_main_article), in_story & unmarked, beside(in_story)),
-            *(in_body & unmarked, beside(in_body), body[gatherer] & unmarked, holds(body), holds(title), within(title)),
-            (index < np.bincount(page, title * index)[page]) & ~holds(title),
-            within(card),
-            within(sequel & ~body) & unmarked,
+            *(tagged, named, in_tagged, in_masthead, nodes.within(masthead & in_article), main_name),
+            *by_tags.features,
+            *by_names.features,
+            _name_evidence(nodes, by_tags, named, card)[nodes.forest.nearest_marked(named)] * in_named[:, None],
+            nodes.within(card),
             link_share,
             link_share[parent[parent]],
-            np.minimum(np.log1p(plain / np.maximum(blocks, 1)) / 5, 1.2),
+            np.minimum(np.log1p(nodes.plain / np.maximum(blocks, 1)) / 5, 1.2),
         ]
     )
-    is_text = kind["text"][:, None]
-    of_text = [common, kinds[parent], main_name[parent], [text.endswith((".", "!", "?", "。")) for text in texts]]
-    of_element = [common, kinds, blocks == 0, blocks == 1, share(prose), holds(kind["text"] & ~unmarked) & unmarked]
-    return forest, np.hstack([np.column_stack(of_text) * is_text, np.column_stack(of_element) * ~is_text])
+    is_text, marked = kind["text"][:, None], in_tagged | in_named | in_masthead
+    ends_sentence = [text.endswith((".", "!", "?", "。")) for text in nodes.texts]
+    of_text = [common, nodes.kinds[parent], main_name[parent], ends_sentence]
+    mixed = nodes.holds(kind["text"] & marked) & ~marked
+    of_element = [common, nodes.kinds, blocks == 0, blocks == 1, nodes.share(by_tags.prose), mixed]
+    return nodes.forest, np.hstack([np.column_stack(of_text) * is_text, np.column_stack(of_element) * ~is_text])

@@ -11,6 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# About ``p * (1 - p)`` of a node's state under a fitted model.
+_TYPICAL_VARIANCE = 0.02
+
 
 class Forest:
     """Trees given by each node's parent, which is -1 for a root, and its depth."""
@@ -19,11 +22,12 @@ class Forest:
         self.parents, self.depths = parents, depths
         self.roots, *self.levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
 
-    def subtree_sums(self, values: np.ndarray) -> np.ndarray:
-        """Each node's value plus those of all its descendants."""
+    def subtree_sums(self, values: np.ndarray, cut_off: np.ndarray | None = None) -> np.ndarray:
+        """Each node's value plus those of all its descendants. A node that is ``cut_off`` passes nothing upwards."""
         sums = values.astype(float)
         for level in reversed(self.levels):
-            np.add.at(sums, self.parents[level], sums[level])
+            attached = level if cut_off is None else level[~cut_off[level]]
+            np.add.at(sums, self.parents[attached], sums[attached])
         return sums
 
     def path_sums(self, values: np.ndarray) -> np.ndarray:
@@ -33,6 +37,13 @@ class Forest:
             sums[level] += sums[self.parents[level]]
         return sums
 
+    def nearest_marked(self, marks: np.ndarray) -> np.ndarray:
+        """For each node, itself or else its nearest ancestor that is marked; -1 if there is none."""
+        nearest = np.where(marks, np.arange(len(marks)), -1)
+        for level in self.levels:
+            nearest[level] = np.where(marks[level], level, nearest[self.parents[level]])
+        return nearest
+
 
 class TreeCrf(NamedTuple):
     """Log-potentials: ``weights`` by feature and state, and ``transitions`` by the parent's and the child's state."""
@@ -71,11 +82,12 @@ def sum_product(forest: Forest, potentials: np.ndarray, transitions: np.ndarray)
     return Beliefs(marginals, pair_counts, float(log_partitions.sum()))
 
 
-def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, tolerance: float) -> np.ndarray:
+def _minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], inverse_hessian: np.ndarray, tolerance: float
+) -> np.ndarray:
     """Run BFGS on a positive convex function until a step gains less than ``tolerance`` of its value."""
-    point = np.zeros(size)
+    point = np.zeros(len(inverse_hessian))
     value, gradient = objective(point)
-    inverse_hessian = np.eye(size)
     while True:
         step = -inverse_hessian @ gradient
         while (reached := objective(point + step))[0] > value + 1e-4 * gradient @ step:
@@ -83,13 +95,14 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
         if value - reached[0] <= tolerance * value:
             return point + step
         change = reached[1] - gradient
-        correction = np.eye(size) - np.outer(step, change) / (step @ change)
-        inverse_hessian = correction @ inverse_hessian @ correction.T + np.outer(step, step) / (step @ change)
+        scaled, foreseen = step / (step @ change), inverse_hessian @ change
+        correction = np.outer(scaled, (step + (change @ foreseen) * scaled) / 2 - foreseen)
+        inverse_hessian = inverse_hessian + correction + correction.T
         point, (value, gradient) = point + step, reached
 
 
 def fit_tree_crf(
-    forest: Forest, features: np.ndarray, labels: np.ndarray, states: int, l2: float = 1.0, tolerance: float = 1e-5
+    forest: Forest, features: np.ndarray, labels: np.ndarray, states: int, l2: float = 1.0, tolerance: float = 1e-4
 ) -> TreeCrf:
     """Maximise the likelihood of ``labels`` given the features. Its gradient is observed minus expected counts."""
     children = forest.parents >= 0
@@ -107,4 +120,8 @@ def fit_tree_crf(
         value = beliefs.log_partition - parameters @ observed + l2 / 2 * parameters @ parameters
         return value, expected - observed + l2 * parameters
 
-    return unpack(_minimise(loss, len(observed), tolerance))
+    # Features are strongly correlated, so starting from a guess at the curvature saves most of the steps.
+    curvature = np.diag(np.concatenate([np.zeros(features.shape[1]), pair_counts.sum(axis=1)]))
+    curvature[:-states, :-states] = features.T @ features
+    inverse_hessian = np.linalg.inv(_TYPICAL_VARIANCE * curvature + l2 * np.eye(len(curvature)))
+    return unpack(_minimise(loss, np.kron(inverse_hessian, np.eye(states)), tolerance))
