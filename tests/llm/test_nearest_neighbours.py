@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import frame
+from vitrine.llm import nearest_neighbours
 from vitrine.llm.nearest_neighbours import build_index, measure_recall, search_index
 from vitrine.llm.pruned_graph import GraphSettings, robust_prune
 
@@ -56,3 +57,18 @@ def test_one_id_with_thousands_of_rows_overloads_no_shard(spark):
     rows = spark.range(3000).selectExpr("7L AS vec_id", "array(1F, float(id % 600)) AS embedding")
     sizes = [len(shard.ids) // 8 for shard in build_index(rows, shard_rows=100).collect()]
     assert sum(sizes) == 600 and max(sizes) <= 100
+
+
+def test_of_two_queries_with_one_id_only_the_least_asks(spark):
+    index = build_index(frame(spark, [(1, [1, 0]), (2, [0, 1])], SCHEMA))
+    found = search_index(index, frame(spark, [(0, [2, 1]), (0, [1, 3])], SCHEMA), k=20)
+    assert sorted(found.collect()) == [(0, 1, 2, 3.0), (0, 2, 1, 1.0)]
+
+
+def test_the_visits_to_one_shard_spread_over_tasks(spark, monkeypatch):
+    table = spark.range(1, 401).selectExpr("id AS vec_id", "array(float(sin(id)), float(cos(id))) AS embedding")
+    index, map_batches, visits = build_index(table), nearest_neighbours.map_batches, []
+    monkeypatch.setattr(nearest_neighbours, "map_batches", lambda *given: visits.append(given[0]) or map_batches(*given))
+    assert search_index(index, table, k=1, block_rows=4).count() == 400
+    loads = visits[0].groupBy(F.spark_partition_id()).agg(F.sum(F.size("queries"))).collect()
+    assert index.count() == 1 and max(load for _, load in loads) < 200

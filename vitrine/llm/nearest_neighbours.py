@@ -1,8 +1,8 @@
 """Approximate search for the largest inner products, on a pruned neighbour graph per shard.
 
 Distinct rows are dealt into shards of bounded size by their hash, so no cluster, id or heap of copies can overload
-one. A shard with its graph is one row of the index. Queries visit every shard in blocks, and the best of all shards
-win.
+one. A shard with its graph is one row of the index. Queries visit every shard, a bounded number in any one visit, and
+the best of all shards win.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from vitrine.operators.ranking import top_per_group
 # A shard holds its distinct vectors, how many rows have each, the ids of those rows, and the graph.
 _INDEX = "dimension int, shard bigint, vectors binary, copies binary, ids binary, graph binary"
 _QUERIES_PER_STEP = 256
-_LONG_ENTRY_POINTS = 32
+# A shard is copied for every so many blocks of queries, which together take about as much room as it does.
+_BLOCKS_PER_VISIT = 4
 
 Finder = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -107,16 +108,20 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, find:
                 (shard,) = batch.drop_columns(["queries"])[row : row + 1].to_pylist()
                 yield from _search_shard(shard, block.values, k, find)
 
-    shards = as_lookup(index.groupBy("dimension").agg(F.max("shard").alias("last_shard")))
-    blocks = (
-        _dealt(_usable(queries), "block", block_rows)
+    asking = _usable(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    blocks = settle(
+        _dealt(asking, "block", block_rows)
         .groupBy("dimension", "block")
-        .agg(F.collect_set(F.struct("vec_id", "embedding")).alias("queries"))
-        .join(shards, "dimension")
-        .selectExpr("dimension", "queries", "explode(sequence(0, last_shard)) AS shard")
+        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+        .selectExpr("dimension", "queries", f"block DIV {_BLOCKS_PER_VISIT} AS wave")
     )
-    keys = ["dimension", "shard"]
-    visits = widen(blocks, *keys).join(widen(index, *keys).hint("merge"), keys)
+
+    def once_per(name: str, rows: DataFrame, others: DataFrame) -> DataFrame:
+        last = as_lookup(others.groupBy("dimension").agg(F.max(name).alias("last")))
+        return widen(rows.join(last, "dimension").withColumn(name, F.expr("explode(sequence(0, last))")), *keys).drop("last")
+
+    keys = ["dimension", "shard", "wave"]
+    visits = once_per("shard", blocks, index).join(once_per("wave", index, blocks).hint("merge"), keys)
     found = map_batches(visits, visit, "query_id bigint, vec_id bigint, score double")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")
@@ -127,7 +132,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 96, b
 
     The score is the exact inner product in double precision, and ties go to the smaller id. A query never finds its own
     id. Queries are rows like those indexed and are left out for the same reasons. A query gets fewer rows if there are
-    fewer candidates of its length, and none from an empty index. A wider ``beam`` buys recall with time.
+    fewer candidates of its length, and none from an empty index. Of different vectors under one id, only the least asks.
+    A wider ``beam`` buys recall with time.
     """
 
     def find(vectors: np.ndarray, graph: np.ndarray, targets: np.ndarray) -> np.ndarray:
