@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,8 +18,9 @@ from tests.llm.brute_force import ODD_TEXTS, documents, prose
 from vitrine.llm import jobs, tokenizing
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.stages import default_tokenizer
+from vitrine.session import temporary_settings
 
-PARTS = [*"  \n\n\t\r\v\f\x1c\x85\xa0\u1680\u2003\u3000\u0301.,'a1éΣİ—😀", "s", "ll", "word", "<|endoftext|>"]
+PARTS = [*"  \n\n\t\r\v\f\x1c\x85\xa0\u1680\u2003\u3000\u0301.,'a1éÉß×Σİ—😀", "s", "ll", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -69,5 +71,16 @@ def test_sequences_of_repeated_and_nameless_rows(spark, ids_of):
     assert [tuple(piece) for piece in sequences[0].boundaries] == [(0, 4, 7, 0), (4, 4, 7, 0), (8, 8, None, 0)]
 
 
+@pytest.mark.parametrize("split_bytes", ["3k", "128m"])
+def test_the_stored_order_holds_however_files_are_split_and_combined(spark, tmp_path, split_bytes):
+    (tmp_path / "documents.parquet").mkdir()
+    for number, ids in zip([9, 10, 11, 12], np.split(np.arange(200), [5, 120, 130])):
+        table = pa.table({"doc_id": ids, "text": [prose(doc_id, 30) for doc_id in ids.tolist()]})
+        pq.write_table(table, tmp_path / f"documents.parquet/part-{number}.parquet", row_group_size=10)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": "1"}):
+        pieces = jobs.packed_pieces(spark, str(tmp_path)).where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [piece.doc_id for piece in pieces] == list(range(200))
+
+
 def test_nothing_to_pack(spark):
     assert not pack_documents(documents(spark, []), default_tokenizer(), 1).sequences().collect()

@@ -1,6 +1,7 @@
 """The corpus pipeline from end to end. All texts are made up."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from vitrine.llm.tables import SCHEMAS
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, out):
+def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, out, as_on_a_cluster):
     clean, passage = [prose(seed, 300) for seed in range(40)], prose(100, 60)
     planted = [clean[0], clean[1] + " And more.", f"{prose(101, 200)}1{passage}", f"{passage}2{prose(102, 200)}"]
     texts = [*clean, *planted, "$$$ ".join(prose(103, 200).split()), *ODD_TEXTS]
@@ -31,9 +32,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, out):
     assert {row["doc_id"]: row["text"] for row in cut} == kept
     assert all(row["text"] == kept[row["doc_id"]] and row["n_chars"] == len(row["text"]) for row in mixed)
     sizes, taken = (Counter(row["source"] for row in table for _ in words_of(row["text"])) for table in (cut, mixed))
-    assert all(abs(taken[source] - target) <= 300 / 2 for source, target in mix_targets(sizes).items())
+    # Half a document, and the few one-word blocks by which the schedule may miss a target.
+    assert all(abs(taken[source] - target) <= 300 / 2 + 5 for source, target in mix_targets(sizes).items())
 
     stream = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    assert len(list(Path(out, "source_mix").glob("part-*"))) > 3
+    assert [piece.doc_id for piece in stream if piece.start == 0] == [row["doc_id"] for row in mixed]
     ids, tokenizer = defaultdict(list), Tokenizer.from_file(stages.default_tokenizer())
     for piece in stream:
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u2").tolist()
@@ -57,5 +61,13 @@ def test_each_stage_by_itself_on_odd_rows(spark):
     assert len(mixed := results[3].collect()) == 5 and {row.text for row in mixed} == {first, second}
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark, out):
+    text = prose(0, 300_000)
+    docs = frame(spark, [(0, text, "en", "a", len(text))], SCHEMAS["documents"])
+    pieces = stages.run_stages(spark, corpus_pipeline.STAGES, docs, "", out).orderBy("sequence_id", "offset").collect()
+    ids = [*Tokenizer.from_file(stages.default_tokenizer()).encode(text).ids, 1]
+    assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u2").tolist() == 2 * ids
+
+
 def test_an_empty_corpus_stays_empty(spark, out):
     assert not stages.run_stages(spark, corpus_pipeline.STAGES, frame(spark, [], SCHEMAS["documents"]), "", out).count()

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,24 +11,32 @@ from pyspark.sql import functions as F
 
 from tests.llm.brute_force import SYLLABLES, frame
 from tests.support import assert_rows
+from vitrine.llm import jobs, url_filter
 from vitrine.llm.boosting import BoostingSettings
 from vitrine.llm.boosting_sql import fit_on_frame, probability
 from vitrine.llm.jobs import URL_RULES
-from vitrine.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_host_words
+from vitrine.llm.url_filter import UNWANTED_HOST_WORDS, UrlRule, fit_url_model, judge_urls
 
 LABELLED = "url string, blocked boolean"
 
 
 def labelled_url(seed):
     draw = random.Random(seed)
-    name = "".join(draw.choices(SYLLABLES, k=3))
+    name = draw.choice(["", "-"]).join(draw.choices(SYLLABLES, k=4))
     return [
         (f"http://{name}{draw.randrange(10**5, 10**7)}.example/a", True),
         (f"http://{name}.example/go?" + "&".join(f"{key}=1" for key in name), True),
         (f"https://{name}.invalid/{name}", True),
         (f"https://{name}.example/{name}", False),
         (f"https://www.{name}.example/news/{draw.randrange(10_000)}?page=2", False),
-    ][seed % 5]
+        (f"https://casino.{name}.example/", True),
+        (f"https://roads.{name}.example/casino", False),
+    ][seed % 7]
+
+
+@pytest.fixture(scope="module")
+def trained(spark):
+    return fit_url_model(frame(spark, map(labelled_url, range(1000)), LABELLED))
 
 
 @pytest.fixture(scope="module")
@@ -59,9 +69,9 @@ def test_blocking_wins_a_tie_of_rules(spark, untrained):
     assert judge_urls(frame(spark, [("http://a.example/",)], "url string"), untrained, rules).first().verdict == "block"
 
 
-def test_trees_judge_unseen_urls_without_python(spark):
-    model = fit_url_model(frame(spark, map(labelled_url, range(1000)), LABELLED))
-    judged = judge_urls(frame(spark, map(labelled_url, range(1000, 1300)), LABELLED), model)
+def test_trees_judge_unseen_urls_by_several_features_without_python(spark, trained):
+    judged = judge_urls(frame(spark, map(labelled_url, range(1000, 1300)), LABELLED), trained)
+    assert len(set(trained.trees.features[np.isfinite(trained.trees.thresholds)])) >= 4
     assert np.mean([(row.verdict == "block") == row.blocked for row in judged.collect()]) > 0.97
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert not [word for word in ("Python", "Arrow", "Pandas") if word in plan]
@@ -76,6 +86,40 @@ def test_a_stump_from_aggregations_has_the_newton_leaves(spark):
     assert scores == pytest.approx(model.probabilities(np.array([[0], [5]])))
 
 
-def test_starting_labels_need_a_whole_word_of_the_host(spark):
-    urls = {"http://Casino-win.example/": True, "http://roads.example/casino": False}
-    assert dict(label_by_host_words(frame(spark, zip(urls), "url string")).collect()) == urls
+def plain_bins(url, labelled):
+    def parts(text):
+        return re.search("://([^/?#]*)([^?#]*)", text).groups()
+
+    def digit_ratio(text):
+        return sum(map(str.isdigit, text)) / len(text)
+
+    def entropy(text):
+        return -sum(count / len(text) * math.log2(count / len(text)) for count in Counter(text).values())
+
+    (host, path), rates, familiarities = parts(url), [], []
+    for labels in (1, 2):
+        alike = [row for row in labelled if parts(row[0])[0].split(".")[-labels:] == host.split(".")[-labels:]]
+        hosts = len({parts(other)[0] for other, _ in alike})
+        rates.append(sum(blocked for _, blocked in alike) / len(alike) / 0.02 if hosts >= 10 else 0)
+        familiarities.append(math.log2(1 + hosts) if hosts >= 10 else 0)
+    values = [
+        *(host.count("-"), host.count("."), len(host) / 2, digit_ratio(host) / 0.05, entropy(host) / 0.2),
+        sum(word in UNWANTED_HOST_WORDS for word in re.findall("[a-z]+", host)),
+        *(len(url) / 8, digit_ratio(url) / 0.05, entropy(url) / 0.2),
+        *(len(re.findall("[^/]+", path)), len(re.findall("[^&]+", url.partition("?")[2]))),
+    ]
+    return [min(math.floor(value), 63) for value in (*values, *rates, *familiarities)]
+
+
+def test_the_jobs_scores_are_those_of_its_trees_on_plainly_computed_features(spark, tmp_path, monkeypatch, trained):
+    labelled, urls = list(map(labelled_url, range(1000))), [labelled_url(seed)[0] for seed in range(2000, 2100)]
+    frame(spark, enumerate(urls), "page_id bigint, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    frame(spark, labelled, LABELLED).write.parquet(f"{tmp_path}/labelled_urls.parquet")
+    monkeypatch.setattr(jobs, "fit_url_model", lambda rows: trained if rows.count() == len(labelled) else None)
+    found = sorted(jobs.url_verdicts(spark, str(tmp_path)).collect())
+    bins = np.array([plain_bins(url, labelled) for url in urls])
+    parsed = url_filter._parsed(frame(spark, enumerate(urls), "id int, url string"), F.col("id"))
+    assert [list(row[3:]) for row in sorted(url_filter._binned_features(parsed, trained.suffixes).collect())] == bins.tolist()
+    scores = trained.trees.probabilities(bins)
+    assert [row.block_score for row in found] == pytest.approx(scores)
+    assert [row.verdict for row in found] == ["block" if score > 0.5 else "allow" for score in scores]

@@ -17,7 +17,7 @@ from vitrine.llm.importance_resampling import fit_importance, resample, with_wei
 from vitrine.llm.jaccard_join import near_duplicate_components
 from vitrine.llm.mixing import mix_sources
 from vitrine.llm.nearest_neighbours import build_index, search_index
-from vitrine.llm.packing import Packing, pack_documents
+from vitrine.llm.packing import Packing, pack_documents, stored_order
 from vitrine.llm.quality_classifier import fit_quality_model, score_quality
 from vitrine.llm.quality_rules import apply_quality_rules, fit_references
 from vitrine.llm.repeated_spans import find_repeated_spans, with_kept_bytes
@@ -25,7 +25,7 @@ from vitrine.llm.spelling_variants import group_variants, word_occurrences
 from vitrine.llm.stages import END_OF_DOCUMENT, SOURCE_WEIGHTS, default_tokenizer
 from vitrine.llm.tables import read_corpus_table
 from vitrine.llm.tokenizing import tokenizer_path
-from vitrine.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_host_words
+from vitrine.llm.url_filter import UrlRule, fit_url_model, judge_urls
 from vitrine.operators.layout import spread
 
 URL_RULES = (
@@ -53,10 +53,11 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_conversations(read_corpus_table(spark, data_dir, "conversations")).rows()
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by the rules or by its likeness to the URLs of unwanted hosts."""
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page's URL, by the rules or as learnt from labelled URLs, by default the table of that name."""
+    model = fit_url_model(read_corpus_table(spark, data_dir, "labelled_urls") if labelled is None else labelled)
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, fit_url_model(label_by_host_words(pages)), URL_RULES).drop("url")
+    return judge_urls(pages, model, URL_RULES).drop("url")
 
 
 def _with_checksums(packing: Packing) -> DataFrame:
@@ -70,7 +71,8 @@ def _with_checksums(packing: Packing) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list each piece with a checksum of its 32-bit ids."""
-    packing = pack_documents(_documents(spark, data_dir), tokenizer_file or default_tokenizer(), END_OF_DOCUMENT)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    packing = pack_documents(docs, tokenizer_file or default_tokenizer(), END_OF_DOCUMENT, order=stored_order())
     pieces = _with_checksums(packing)
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 

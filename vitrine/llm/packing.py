@@ -7,16 +7,15 @@ document its place in the whole stream, and the second pass cuts it there. No te
 from __future__ import annotations
 
 from collections.abc import Iterator
-from pathlib import Path
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.frames import CHUNK_BYTES, binary_array, map_batches, offsets_of, settle, text_chunks, valid_text
-from vitrine.llm.tokenizing import TextEncoder
+from vitrine.llm.frames import CHUNK_BYTES, map_batches, offsets_of, settle, text_chunks, valid_text
+from vitrine.llm.tokenizing import TextEncoder, document_encoding
 from vitrine.operators.layout import as_lookup
 from vitrine.operators.ranking import running_total
 
@@ -48,42 +47,51 @@ class Packing(NamedTuple):
         )
 
 
-def _tokenized(docs: DataFrame, encoder: TextEncoder, end_id: int) -> DataFrame:
+def stored_order() -> Column:
+    """For :func:`pack_documents`, the order of one table's files by name, however Spark splits and combines them.
+
+    Shorter names go first, because the numbers in Spark's file names outgrow their padding.
+    """
+    file = F.input_file_name()
+    return F.concat(F.lpad(F.length(file), 5, "0"), file, F.lpad(F.input_file_block_start(), 19, "0"))
+
+
+def _tokenized(docs: DataFrame, encoder: TextEncoder, end_id: int, order: Column) -> DataFrame:
     """Each document's ids, and how many ids precede them in its partition. The checkpoint pins both."""
-    # A worker keeps a broadcast value from task to task, and with it the words that its encoder has learnt.
-    per_worker = docs.sparkSession.sparkContext.broadcast({})
+    encode = document_encoding(docs.sparkSession, encoder, end_id)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Any]]:
-        preceding, encode = 0, per_worker.value.setdefault("encoder", encoder).encode
+        preceding = 0
         for batch in batches:
             for rows in text_chunks(batch["text"], 2 * CHUNK_BYTES):
-                ids, counts = encode(batch["text"][rows])
-                ended = np.insert(ids, offsets_of(counts)[1:], end_id)
-                offsets = preceding + offsets_of(counts + 1)
-                yield [batch["doc_id"][rows], counts + 1, offsets[:-1], binary_array(ended, counts + 1)]
+                counts, ids = encode(batch["text"][rows])
+                offsets = preceding + offsets_of(counts)
+                yield [batch["doc_id"][rows], batch["stretch"][rows], counts, offsets[:-1], ids]
                 preceding = offsets[-1]
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
-    tokenized = map_batches(texts, tokenize, "doc_id bigint, doc_tokens bigint, preceding bigint, ids binary")
-    return settle(tokenized.withColumn("partition", F.spark_partition_id()))
+    texts = docs.select(F.col("doc_id").cast("bigint"), order.alias("stretch"), valid_text().alias("text"))
+    outputs = "doc_id bigint, stretch string, doc_tokens bigint, preceding bigint, ids binary"
+    return settle(map_batches(texts, tokenize, outputs).withColumn("partition", F.spark_partition_id()))
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int = 2048) -> Packing:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int = 2048, order: Column | None = None
+) -> Packing:
     """Tokenise each whole ``text``, end it with ``end_id``, and cut the stream into sequences of ``sequence_length``.
 
-    Documents follow each other in the order in which ``docs`` holds them, and only the last sequence can be short. A
-    null text is empty and takes just the end token. Every row is packed, also if it is repeated or has no ``doc_id``.
-    An empty table gives no pieces. Other columns are ignored. ``tokenizer_file`` is read once, where this function is
-    called.
+    Documents follow each other in the order of ``docs``' partitions, or in :func:`stored_order` if that is given, and
+    only the last sequence can be short. A null text is empty and takes just the end token, and a long one spans as many
+    sequences as it needs. Every row is packed, also if it is repeated or has no ``doc_id``. An empty table gives no
+    pieces. Other columns are ignored. ``tokenizer_file`` is read once, where this function is called.
     """
-    encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    tokenized = _tokenized(docs, encoder, end_id)
-    totals = tokenized.groupBy("partition").agg(F.sum("doc_tokens").alias("tokens"))
-    offsets = as_lookup(running_total(totals, "tokens", ["partition"]).select("partition", "before"))
+    encoder = TextEncoder.from_file(tokenizer_file)
+    tokenized, stretch = _tokenized(docs, encoder, end_id, F.lit("") if order is None else order), ["stretch", "partition"]
+    totals = tokenized.groupBy(*stretch).agg(F.sum("doc_tokens").alias("tokens"), F.min("preceding").alias("opening"))
+    offsets = as_lookup(running_total(totals, "tokens", stretch).selectExpr(*stretch, "before - opening AS shift"))
     size, width = sequence_length, encoder.id_type.itemsize
     pieces = (
-        tokenized.join(offsets, "partition")
-        .withColumn("first", F.expr("before + preceding"))
+        tokenized.join(offsets, stretch)
+        .withColumn("first", F.expr("shift + preceding"))
         .withColumn("sequence_id", F.expr(f"explode(sequence(first div {size}, (first + doc_tokens - 1) div {size}))"))
         .withColumn("start", F.expr(f"greatest(sequence_id * {size} - first, 0)"))
         .withColumn("length", F.expr(f"least((sequence_id + 1) * {size} - first, doc_tokens) - start"))

@@ -115,8 +115,8 @@ def find_repeated_spans(docs: DataFrame, width: int = 200, bucket_stretches: int
     Each is a struct of ``start`` and ``end`` in the text's UTF-8 bytes, the end excluded, and they come in order. A
     window never crosses documents, but may recur in its own, even overlapping itself. Every occurrence is marked, the
     first too. A null text is empty, and like any text below ``width`` has no spans. Every row gives one row, whatever
-    its ``doc_id``, and repeated rows are copies of each other. A column named ``spans`` is replaced, and all others
-    stay.
+    its ``doc_id``, and repeated rows are copies of each other. An empty table gives no rows. A column named ``spans``
+    is replaced, and all others stay.
 
     ``bucket_stretches`` bounds what a task sorts at once, and has no influence on the result.
     """

@@ -1,7 +1,8 @@
 """The steps that turn raw documents into packed training sequences.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. Every stage
-but the last returns the columns of ``documents`` and no others. An empty table stays empty.
+but the last returns the columns of ``documents`` and no others. An empty table stays empty, and every stage works on
+the whole of a text of any length.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from vitrine.llm.frames import lookup
 from vitrine.llm.jaccard_join import near_duplicate_components
 from vitrine.llm.mixing import mix_sources, repeating_weights
-from vitrine.llm.packing import pack_documents
+from vitrine.llm.packing import pack_documents, stored_order
 from vitrine.llm.quality_rules import apply_quality_rules, fit_references
 from vitrine.llm.repeated_spans import find_repeated_spans, with_kept_text
 from vitrine.llm.tables import SCHEMAS
@@ -49,8 +50,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     A text without words is a class of its own. Repeated rows become one, and rows without an id, which have no class,
     go.
     """
-    firsts = lookup(near_duplicate_components(docs).where("doc_id = component_id").select("doc_id"))
-    return _documents(docs).join(firsts, "doc_id", "left_semi").distinct()
+    firsts = lookup(near_duplicate_components(docs).where("doc_id = component_id").groupBy("doc_id").count())
+    kept, repeated = _documents(docs).join(firsts.where("count = 1"), "doc_id", "left_semi"), firsts.where("count > 1")
+    return kept if repeated.isEmpty() else kept.union(_documents(docs).join(repeated, "doc_id", "left_semi").distinct())
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,8 +74,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut all rows' tokens into sequences of 2,048, and return each piece with its place and its 16-bit ``ids``."""
-    return pack_documents(docs, default_tokenizer(), END_OF_DOCUMENT).pieces
+    """Cut all rows' tokens into sequences of 2,048, and return each piece with its place and its 16-bit ``ids``.
+
+    A sorted table is written as files whose names follow that order, so the documents keep the order of the mix.
+    """
+    return pack_documents(docs, default_tokenizer(), END_OF_DOCUMENT, order=stored_order()).pieces
 
 
 def run_stages(

@@ -17,7 +17,7 @@ from vitrine.llm.boosting_sql import fit_on_frame, probability
 from vitrine.llm.frames import columns_except
 from vitrine.operators.layout import as_lookup
 
-URL_BOOSTING = BoostingSettings(trees=10, depth=3, learning_rate=0.5, l2=5.0, min_gain=0.5)
+URL_BOOSTING = BoostingSettings(trees=10, depth=4, learning_rate=0.6, l2=5.0, min_gain=0.5)
 
 # Words in host names that mark gambling, adult, pharmacy, advertising and spam sites.
 UNWANTED_HOST_WORDS = (
@@ -29,9 +29,7 @@ UNWANTED_HOST_WORDS = (
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SUFFIX_LABELS = {"top_level": 1, "domain": 2}
-
-# The block rate of a suffix with fewer hosts would merely repeat their labels, and teach nothing about unseen hosts.
-_LEAST_SUFFIX_HOSTS = 10
+_UNWANTED = f"(?<![a-z])(?:{'|'.join(UNWANTED_HOST_WORDS)})(?![a-z])"
 
 
 def _entropy(text: str) -> str:
@@ -51,6 +49,7 @@ _FEATURES = {
     "host_length": ("length(host)", 2),
     "host_digit_ratio": (f"{_occurrences('host', string.digits)} / greatest(length(host), 1)", 0.05),
     "host_entropy": (_entropy("host"), 0.2),
+    "host_unwanted_words": (f"regexp_count(host, '{_UNWANTED}')", 1),
     "url_length": ("length(url)", 8),
     "url_digit_ratio": (f"{_occurrences('url', string.digits)} / greatest(length(url), 1)", 0.05),
     "url_entropy": (_entropy("url"), 0.2),
@@ -100,16 +99,11 @@ def _binned_features(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
     return parsed.selectExpr("carried", "host", "path", *bins)
 
 
-def label_by_host_words(urls: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
-    """Labels to start from where nobody has judged any URL: ``blocked`` if one of ``words`` is a word of the host."""
-    blocked = F.arrays_overlap(F.split(_host(), "[^a-z]+"), F.lit(list(words)))
-    return urls.select("url", blocked.alias("blocked"))
-
-
-def fit_url_model(labelled: DataFrame, trees: int = URL_BOOSTING.trees, depth: int = URL_BOOSTING.depth) -> UrlModel:
+def fit_url_model(labelled: DataFrame, settings: BoostingSettings = URL_BOOSTING, suffix_hosts: int = 10) -> UrlModel:
     """Learn from all rows that have a ``url`` and a boolean ``blocked``. A repeated row counts each time.
 
-    Without any such row, the model scores every URL 0.5.
+    A suffix needs ``suffix_hosts`` labelled hosts to get statistics. With fewer, its block rate would merely repeat their
+    labels and teach nothing about unseen hosts. Without any labelled row, the model scores every URL 0.5.
     """
     parsed = _parsed(labelled.where("url IS NOT NULL AND blocked IS NOT NULL"), F.col("blocked"))
     endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in _SUFFIX_LABELS.values())))
@@ -117,9 +111,9 @@ def fit_url_model(labelled: DataFrame, trees: int = URL_BOOSTING.trees, depth: i
         parsed.select("carried", "host", F.explode(endings).alias("suffix"))
         .groupBy("suffix")
         .agg(F.count_distinct("host").alias("hosts"), F.expr("count_if(carried) / count(*) AS block_rate"))
-        .where(F.col("hosts") >= _LEAST_SUFFIX_HOSTS)
+        .where(F.col("hosts") >= suffix_hosts)
     )
-    settings = URL_BOOSTING._replace(trees=trees, depth=depth)
+    settings = settings._replace(bins=URL_BOOSTING.bins)
     return UrlModel(fit_on_frame(_binned_features(parsed, suffixes), list(_FEATURES), "carried", settings), suffixes)
 
 
@@ -139,8 +133,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     """Add the ``host`` and ``path`` of each row's ``url``, the ``rule`` that fits, a ``verdict`` and a ``block_score``.
 
     Without a rule, a URL is blocked if its score exceeds ``threshold``. A URL that is null or has no ``://`` has an
-    empty host and path and is scored like any other. Every row, repeated or not, gives one row. Columns with the names
-    of the results are replaced, and all others stay.
+    empty host and path and is scored like any other, as is one of any length. Every row, repeated or not, gives one
+    row, and an empty table none. Columns with the names of the results are replaced, and all others stay.
     """
     features = _binned_features(_parsed(pages, F.struct("*")), model.suffixes)
     scored = features.withColumns({"fit": _longest_rule(rules), "score": probability(model.trees, list(_FEATURES))})
