@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import cameras, recommender
 from tests.odd_tables import at
-from tests.support import DataSet, assert_rows, written_rows
+from tests.support import DataSet, assert_rows
 from vitrine.plans import check_queries
 from vitrine.plans.inputs import load_recommender
 from vitrine.plans.streams import jobs
@@ -61,7 +61,7 @@ def test_estimates_survive_cuts_between_copies(spark, handmade, tmp_path):
     def votes(row):
         return row.get("faces") and row["camera_id"] == 1
 
-    writer_for = partial(tracks.track_estimates_writer, in_step=True)
+    writer_for = partial(tracks.track_estimates_writers, in_step=True)
     run_cut_between_copies(spark, handmade, tmp_path, ["camera_frames", "broker_messages"], writer_for, votes)
     assert_rows(published_estimates(spark, tmp_path), cameras.estimates(handmade, "received"))
 
@@ -80,7 +80,7 @@ def test_estimates_are_the_same_when_either_stream_runs_ahead(spark, handmade, t
     }
     pieces = [(frames[:150], []), ([], messages[:60]), ([], [*messages[60:], later]), ([*frames[150:], later], [])]
     batches = [{"camera_frames": new_frames, "broker_messages": new_messages} for new_frames, new_messages in pieces]
-    run_in_batches(spark, handmade, tmp_path, tracks.track_estimates_writer, batches)
+    run_in_batches(spark, handmade, tmp_path, tracks.track_estimates_writers, batches)
     assert_rows(published_estimates(spark, tmp_path), cameras.estimates(handmade, "received"))
 
 
@@ -118,12 +118,13 @@ def test_a_request_is_answered_once_when_its_copy_comes_in_a_later_batch(spark,
     assert answered == [post_id for post_id, _ in recommender.outfit_posts(handmade)]
 
 
-def test_a_batch_that_fails_after_publishing_is_repeated_without_doubles(spark, handmade, out, monkeypatch):
+@pytest.mark.parametrize("failing", [tracks.ESTIMATES, tracks.UNREADABLE_LISTS], ids=["estimating", "voting"])
+def test_a_batch_that_fails_after_publishing_is_repeated_without_doubles(spark, handmade, out, monkeypatch, failing):
     publish = Feed.publish
 
     def publish_and_fail(feed, rows, folder, batch_id):
         publish(feed, rows, folder, batch_id)
-        if feed is tracks.ESTIMATES and batch_id == 1:
+        if feed is failing and batch_id == 1:
             raise OSError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
@@ -190,25 +191,38 @@ def test_a_reply_out_of_order_does_not_publish_an_answer_again(spark, handmade,
     assert list((tmp_path / "out/checkpoint/state").rglob("*.changelog"))
 
 
-def test_a_replay_refuses_a_table_that_has_grown(spark, tmp_path, out):
-    def run(count):
-        rows = [arriving(number, number, **ONE_TRACK) for number in range(count)]
+def test_a_replay_refuses_a_table_that_has_grown_or_changed(spark, tmp_path, out):
+    def run(count, **changes):
+        rows = [arriving(number, number, **ONE_TRACK) | changes for number in range(count)]
         return jobs.track_list_stream(spark, DataSet.create(tmp_path / "data", {"broker_messages": rows}).dir, out)
 
-    assert run(1).count() == 1
-    with pytest.raises(ValueError, match="the tables have changed"):
-        run(3)
+    assert run(1).count() == run(1).count() == 1
+    for count, changes in [(3, {}), (1, {"payload": None}), (1, {"payload": None, "slot": ONE_TRACK["payload"]})]:
+        with pytest.raises(ValueError, match="the tables have changed"):
+            run(count, **changes)
 
 
-def test_an_idle_track_is_not_written_again_and_resumes_its_cycle(spark, handmade, tmp_path):
+def test_open_cycles_wait_in_the_state_store_and_need_no_earlier_file(spark, handmade, tmp_path, monkeypatch):
     face = {"x1": 0, "y1": 0, "x2": 9, "y2": 9, "logits": [0.0] * 14, "staff_logits": [0.0, 0.0]}
     batches = [
         {
-            "camera_frames": [arriving(number, number, camera_id=camera_id, faces=[face])],
-            "broker_messages": [arriving(number, number, camera_id=camera_id, **ONE_TRACK)],
+            "camera_frames": [arriving(100 * hour + n, hour, camera_id=camera_id, faces=[face]) for n in range(votes)],
+            "broker_messages": [arriving(hour, hour, camera_id=camera_id, **ONE_TRACK)],
         }
-        for number, camera_id in enumerate([1, 2, 1])
+        for hour, (camera_id, votes) in enumerate([(1, 48), (2, 5), (1, 3)])
     ]
-    run_in_batches(spark, handmade, tmp_path, partial(tracks.track_estimates_writer, in_step=True), batches)
-    assert {row["camera_id"] for row in written_rows(tmp_path / "out/open_cycles/batch=1")} == {2}
-    assert [row.vote_no for row in published_estimates(spark, tmp_path).orderBy("frame_id").collect()] == [1, 1, 2]
+    drain, turnouts = replay.drain, []
+
+    def drain_and_spoil_the_votes(session, writers):
+        drain(session, writers)
+        turnouts.append(session.read.parquet(f"{tmp_path}/out/turnouts/{len(turnouts)}").count())
+        for file in (tmp_path / "out/votes").rglob("part-*"):
+            file.write_bytes(b"spoilt")
+
+    monkeypatch.setattr(replay, "drain", drain_and_spoil_the_votes)
+    run_in_batches(spark, handmade, tmp_path, partial(tracks.track_estimates_writers, in_step=True), batches)
+    numbers = published_estimates(spark, tmp_path).where("camera_id = 1").orderBy("frame_id").collect()
+    assert [row.vote_no for row in numbers] == [vote % 5 + 1 for vote in range(51)]
+    assert turnouts == [1, 1, 1]
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/cycles/checkpoint")
+    assert dict(state.selectExpr("key.camera_id", "size(value.groupState.ages)").collect()) == {1: 1, 2: 0}

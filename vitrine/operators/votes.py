@@ -48,7 +48,7 @@ def _with_tallies(votes: DataFrame, name: str) -> DataFrame:
 
 
 def _in_cycles(votes: DataFrame, clock: str) -> DataFrame:
-    """Add ``vote_no``, ``cycle_open`` and the cycle's earlier ages and genders, which are null where there are none."""
+    """Add ``vote_no`` and the cycle's earlier ages and genders, which are null where there are none."""
     cycle = f"PARTITION BY {', '.join(TRACK)}, cycle"
     earlier = [
         f"lag({name}, {back}) OVER ({cycle} ORDER BY vote_no) AS {name}_{back}"
@@ -58,17 +58,16 @@ def _in_cycles(votes: DataFrame, clock: str) -> DataFrame:
     return (
         number_rows(votes, [clock, "frame_id", "track_pos"], by=TRACK)
         .selectExpr("*", f"position DIV {CYCLE} AS cycle", f"int(position % {CYCLE}) + 1 AS vote_no")
-        .selectExpr("*", *earlier, f"max(vote_no) OVER ({cycle}) < {CYCLE} AS cycle_open")
+        .selectExpr("*", *earlier)
     )
 
 
 def estimate_in_cycles(votes: DataFrame, clock: str = "ts") -> DataFrame:
     """Number each track's votes in cycles of five and estimate the person from the cycle's votes so far.
 
-    Adds ``vote_no``, ``estimated_gender``, ``estimated_age`` and ``cycle_open``, which is true while the cycle has
-    fewer than five votes. The age is the most frequent one, except at the third and fifth vote. There it is a mean
-    that is damped around a centre: the most frequent age, the median if all differ, or the middle of two pairs.
-    ``votes`` is read twice.
+    Adds ``vote_no``, ``estimated_gender`` and ``estimated_age``. The age is the most frequent one, except at the third
+    and fifth vote. There it is a mean that is damped around a centre: the most frequent age, the median if all differ,
+    or the middle of two pairs. ``votes`` is read twice.
     """
     ages = _recent("age")
     paired_votes = " + ".join(f"int({age}_tally = 2)" for age in ages)
@@ -89,7 +88,7 @@ def estimate_in_cycles(votes: DataFrame, clock: str = "ts") -> DataFrame:
         .withColumn("two_pairs", F.expr(f"vote_no = {CYCLE} AND {paired_votes} = 4"))
         .withColumn("centre", F.expr(centre))
         .withColumns({"estimated_gender": F.col("commonest_gender"), "estimated_age": F.expr(estimate)})
-        .select(*votes.columns, "vote_no", "estimated_gender", "estimated_age", "cycle_open")
+        .select(*votes.columns, "vote_no", "estimated_gender", "estimated_age")
     )
 
 

@@ -5,19 +5,21 @@ Run one again with the same ``out_dir`` to resume it after a stop. That fails if
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import edits
+from vitrine.operators.detections import pick_centred
 from vitrine.operators.pictures import PICTURE, is_intact
 from vitrine.operators.votes import ESTIMATE_COLUMNS
 from vitrine.plans.inputs import load_recommender
 from vitrine.sources.messages import REPLY_TOPICS, TRACK_TOPIC
 from vitrine.sources.tables import read_table
-from vitrine.streaming import kiosk, tracks, video
-from vitrine.streaming.replay import replay
+from vitrine.streaming import deadlines, kiosk, tracks, video
+from vitrine.streaming.replay import replay, with_end_mark
 from vitrine.workspace import job_folder
 
 
@@ -49,7 +51,7 @@ def track_estimates_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     """Follow frames and track lists as they arrive and publish an age and gender estimate after every vote."""
     folder = job_folder(spark, "track_estimates_stream", out_dir)
     recording = {"frames": _frames(spark, data_dir, "faces"), "messages": _messages(spark, data_dir, TRACK_TOPIC)}
-    replay(recording, "received", folder, partial(tracks.track_estimates_writer, folder=folder, in_step=True))
+    replay(recording, "received", folder, partial(tracks.track_estimates_writers, folder=folder, in_step=True))
     return tracks.ESTIMATES.read(spark, folder).withColumnRenamed("id", "track_id").select(*ESTIMATE_COLUMNS)
 
 
@@ -80,6 +82,24 @@ def attribute_gather_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     return kiosk.ATTRIBUTES.read(spark, folder)
 
 
+def attribute_deadline_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, wait: timedelta = timedelta(seconds=2)
+) -> DataFrame:
+    """Report which classifiers had answered for each picked garment at its deadline, and count the late replies."""
+    folder = job_folder(spark, "attribute_deadline_stream", out_dir)
+    posts = read_table(spark, data_dir, "form_posts").where("route = 'photo'").drop("form")
+    replies = _messages(spark, data_dir, *REPLY_TOPICS).drop("camera_id", "ts")
+    picks = pick_centred(read_table(spark, data_dir, "detections"))
+    replay(
+        {"posts": with_end_mark(posts, "ts"), "messages": with_end_mark(replies, "received")},
+        {"posts": "ts", "messages": "received"},
+        folder,
+        partial(deadlines.deadline_writer, picks=picks, folder=folder, wait=wait),
+    )
+    published = (feed.read(spark, folder) for feed in (deadlines.STATUSES, deadlines.LATE_REPLIES))
+    return deadlines.count_late_replies(*published).drop("image_id")
+
+
 def recommend_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer outfit requests as they arrive, against the standing catalog."""
     folder = job_folder(spark, "recommend_stream", out_dir)

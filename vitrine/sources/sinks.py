@@ -20,8 +20,8 @@ class FileFormat:
     source: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-        """Scan files of this format."""
+    def read(self, spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
+        """Scan the files of this format at one or several paths."""
         return spark.read.format(self.source).options(**self.options).schema(schema).load(path)
 
     def write(self, df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:

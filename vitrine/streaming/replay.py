@@ -6,7 +6,8 @@ The tables are written once as files that follow each other in time, and one que
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,49 +23,65 @@ MIN_BATCHES = 3
 ROWS_PER_BATCH = 50_000_000
 ROWS_PER_FILE = 500_000
 
+# A job's writer, or that and the writers that follow its output.
+Writers = DataStreamWriter | Sequence[DataStreamWriter]
 
-def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
+
+def drain(spark: SparkSession, writers: Writers) -> None:
     """Resume the job from its checkpoint, process all that has arrived since, and stop."""
+    first, *followers = writers if isinstance(writers, Sequence) else [writers]
     # A query copies the session's settings when it starts. Adaptive execution cannot size state partitions.
     tuned = {
         **STATE_ON_DISK,
         "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     }
-    with temporary_settings(spark, tuned):
-        query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def _count_and_checksum(tables: Mapping[str, DataFrame], arrival: str) -> tuple[int, int]:
-    """The number of rows, and a checksum of their first columns and arrival times."""
-    hashes = (table.select(F.hash(table.columns[0], arrival).alias("hash")) for table in tables.values())
-    rows, checksum = reduce(DataFrame.union, hashes).selectExpr("count(*)", "sum(decimal(hash))").first()
+    with ExitStack() as running:
+        queries = []
+        with temporary_settings(spark, tuned):
+            for writer in (first.trigger(availableNow=True), *followers):
+                queries.append(writer.start())
+                running.callback(queries[-1].stop)
+        queries[0].awaitTermination()
+        for follower in queries[1:]:
+            follower.processAllAvailable()
+
+
+def with_end_mark(table: DataFrame, arrival: str) -> DataFrame:
+    """The table with one last, otherwise empty row. It tells a job with a watermark that nothing more will arrive."""
+    mark = table.sparkSession.range(1).selectExpr(f"TIMESTAMP '9999-12-31 23:59:59Z' AS {arrival}")
+    return table.unionByName(mark, allowMissingColumns=True)
+
+
+def _count_and_checksum(merged: DataFrame) -> tuple[int, int]:
+    """The number of rows and a checksum of all their values. A hash passes over nulls, so JSON names the others."""
+    content = F.xxhash64(F.to_json(F.struct("*"), {"timestampFormat": "yyyyMMddHHmmssSSSSSS", "timeZone": "UTC"}))
+    rows, checksum = merged.agg(F.count("*"), F.sum(content.cast("decimal(20)"))).first()
     return rows, int(checksum or 0)
 
 
-def _merged(tables: Mapping[str, DataFrame], arrival: str) -> DataFrame:
+def _merged(tables: Mapping[str, DataFrame], arrival: str | Mapping[str, str]) -> DataFrame:
     """All rows in one table, each in the struct named after its own, so that a batch cuts all at the same instant."""
-    nested = (table.selectExpr(f"{arrival} AS arrival", f"struct(*) AS {name}") for name, table in tables.items())
+    times = dict.fromkeys(tables, arrival) if isinstance(arrival, str) else arrival
+    nested = (table.selectExpr(f"{times[name]} AS arrival", f"struct(*) AS {name}") for name, table in tables.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), nested)
 
 
-def replay(tables: Mapping[str, DataFrame], arrival: str, folder: str, job: Callable[..., DataStreamWriter]) -> None:
-    """Feed ``tables`` to ``job`` as streams, in batches that follow the timestamp column ``arrival``, nulls last.
+def replay(
+    tables: Mapping[str, DataFrame], arrival: str | Mapping[str, str], folder: str, job: Callable[..., Writers]
+) -> None:
+    """Feed ``tables`` to ``job`` as streams, in batches that follow each one's timestamp ``arrival``, nulls last.
 
     ``job`` gets each stream as a keyword argument named after its table. Spark reads files in the order of their
     modification times. Where those cannot be set, as on an object store, the whole recording is one batch.
 
-    Called again on the same ``folder``, a replay carries on where it was stopped. It refuses to if the tables have
-    gained or lost rows since, because those would belong into batches that are already published.
+    Called again on the same ``folder``, a replay carries on where it was stopped. It refuses to if any row has
+    come, gone or changed since, because that would belong into batches that are already published.
     """
     merged = _merged(tables, arrival)
     spark, recording = merged.sparkSession, f"{folder}/recording"
     claim_folder(spark, folder)
-    rows, checksum = _count_and_checksum(tables, arrival)
+    rows, checksum = _count_and_checksum(merged)
     batches = max(MIN_BATCHES, math.ceil(rows / ROWS_PER_BATCH))
     same_input = f"{recording}/_INPUT_{rows}_{checksum}"
     if not exists(spark, same_input):

@@ -1,7 +1,8 @@
 """The live camera jobs.
 
-They run the batch operators on each micro-batch together with what the previous batch carried over. Unlike
-state that is keyed by camera, this spreads the busiest camera over all tasks and keeps every row in the JVM.
+They run the batch operators on each micro-batch together with the track lists that the previous batch carried over.
+Unlike state that is keyed by camera, this spreads the busiest camera over all tasks. What is kept per track lies in
+Spark's state store; see ``vote_cycles``.
 
 Where frames and messages are read together, rows of the stream that is ahead wait until the other has passed them.
 If the two are ``in_step``, that is, always cut at the same instants as in a replay, nothing needs to wait.
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vitrine.operators import tracking
-from vitrine.operators.votes import TRACK, as_estimates, cast_votes, estimate_in_cycles
+from vitrine.operators.votes import cast_votes
 from vitrine.sources.messages import TRACK_LIST_SCHEMA, decode_track_lists, track_messages
 from vitrine.sources.sinks import JSON_LINES
 from vitrine.streaming.arrivals import release_in_step, without_copies
 from vitrine.streaming.sinks import Carry, Feed, for_each_batch
-from vitrine.workspace import materialize, materialize_measured, run_together
+from vitrine.streaming.vote_cycles import cycle_writer, hand_on_votes
+from vitrine.workspace import materialize, run_together
 
 UNREADABLE_LISTS = Feed("quarantine", "msg_id bigint, camera_id bigint, ts timestamp, received timestamp, raw string")
 TRACKS = Feed(
@@ -41,12 +43,6 @@ _LATEST = Carry(
     "latest",
     f"camera_id bigint, received timestamp, frame_id bigint, msg_id bigint, ts timestamp, tracks {TRACK_LIST_SCHEMA}",
 )
-# A batch logs only the tracks that voted in it: a row without a vote for each, and the votes of its open cycle.
-_OPEN_CYCLES = Feed(
-    "open_cycles",
-    "frame_id bigint, track_pos int, camera_id bigint, track_id bigint, ts timestamp, received timestamp, "
-    "emp int, age int, gender string",
-)
 
 
 def track_list_writer(messages: DataFrame, folder: str) -> DataStreamWriter:
@@ -107,34 +103,19 @@ def frame_tracks_writer(frames: DataFrame, messages: DataFrame, folder: str, in_
     return _with_current_lists(timed, messages, folder, in_step, consume)
 
 
-def _open_votes(log: DataFrame, voters: DataFrame) -> DataFrame:
-    """The votes that the last batch in which each of ``voters`` voted left open."""
-    recency = F.rank().over(Window.partitionBy(*TRACK).orderBy(F.desc("batch")))
-    logged = log.join(voters, list(TRACK), "left_semi").withColumn("recency", recency)
-    return logged.where("recency = 1 AND frame_id IS NOT NULL").drop("recency", "batch")
-
-
-def track_estimates_writer(
+def track_estimates_writers(
     frames: DataFrame, messages: DataFrame, folder: str, in_step: bool = False
-) -> DataStreamWriter:
-    """Publish an age and gender estimate after every vote to :data:`ESTIMATES`. A late frame votes when it arrives."""
+) -> tuple[DataStreamWriter, DataStreamWriter]:
+    """Publish an age and gender estimate after every vote to :data:`ESTIMATES`. A late frame votes when it arrives.
+
+    The first writer casts the votes, and the second follows it. Both must be started, in any order.
+    """
 
     def consume(tracked: DataFrame, batch_id: int) -> None:
-        spark = tracked.sparkSession
-        votes = cast_votes(tracking.match_faces(tracked)).withColumn("published", F.lit(False))
-        new, ids = materialize_measured(votes, low=F.min("track_id"), high=F.max("track_id"))
-        voters = new.select(*TRACK).distinct()
-        # Track ids grow over time, so their range lets Parquet skip most of the log.
-        log = _OPEN_CYCLES.before(spark, folder, batch_id).where(F.col("track_id").between(ids["low"], ids["high"]))
-        # An open cycle is carried over whole, so numbering its votes from the start again gives the same places.
-        earlier = _open_votes(log, voters).withColumn("published", F.lit(True))
-        estimated = materialize(estimate_in_cycles(new.unionByName(earlier), clock="received"))
-        estimates = as_estimates(estimated.where("NOT published")).withColumnRenamed("track_id", "id")
-        left_open = estimated.where("cycle_open").unionByName(voters, allowMissingColumns=True)
-        run_together(
-            spark,
-            lambda: ESTIMATES.publish(estimates, folder, batch_id),
-            lambda: _OPEN_CYCLES.publish(left_open, folder, batch_id),
-        )
+        hand_on_votes(cast_votes(tracking.match_faces(tracked)), folder, batch_id)
+
+    def publish(estimates: DataFrame, batch_id: int) -> None:
+        ESTIMATES.publish(estimates.withColumnRenamed("track_id", "id"), folder, batch_id)
 
-    return _with_current_lists(tracking.read_faces(frames), messages, folder, in_step, consume)
+    voting = _with_current_lists(tracking.read_faces(frames), messages, folder, in_step, consume)
+    return voting, cycle_writer(frames.sparkSession, folder, publish)
