@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.arrays import dot
 from vitrine.operators.cosine_blocks import levels
-from vitrine.operators.layout import as_lookup, once, widen
+from vitrine.operators.layout import as_lookup, fingerprint, once
+from vitrine.operators.metric_blocks import Members, cut_into_blocks, meetings
 from vitrine.operators.ranking import top_per_group
-from vitrine.workspace import materialize
+from vitrine.workspace import materialize, materialize_measured
 
 
 def unit_vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
@@ -48,38 +49,51 @@ def mean_cosines(embeddings: DataFrame, dimensions: int = 64) -> DataFrame:
     return units.join(as_lookup(totals), "label").select("vec_id", "label", "others", mean.alias("mean_cosine"))
 
 
-def nearest_in_label(embeddings: DataFrame, k: int = 5, dimensions: int = 64, block: int = 2048) -> DataFrame:
-    """Each vector's ``k`` nearest others of its label, exactly, by rounded cosine and then by id.
+def _best_above_floors(scores: np.ndarray, askers: Members, others: Members, k: int) -> list[np.ndarray]:
+    rows, columns = np.nonzero(scores >= askers.floors[:, None])
+    ids, other_ids, found = askers.ids[rows], others.ids[columns], scores[rows, columns]
+    order = np.lexsort((other_ids, -levels(found), rows))
+    order = order[ids[order] != other_ids[order]]
+    best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
+    return [ids[best], other_ids[best], found[best], levels(found[best])]
 
-    A label of any size is dealt into blocks of about ``block`` vectors. Each pair of its blocks is one matrix product
-    in some task, of which only every vector's best ``k`` leave the task.
-    """
 
+def _nearest(units: DataFrame, k: int, block: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for label, *sides in zip(batch["label"], batch["askers"], batch["members"], strict=True):
-                ids, other_ids = (side.values.field("vec_id").to_numpy() for side in sides)
-                left, right = (side.values.field("unit").flatten().to_numpy().reshape(-1, dimensions) for side in sides)
-                scores = left @ right.T
-                # Members are sorted by id, so their positions break ties. One place is spare for the vector itself.
-                costs = np.arange(len(right)) - levels(scores) * len(right)
-                best = np.argpartition(costs, min(k, len(right) - 1), axis=1)[:, : k + 1]
-                rows, places = np.nonzero(other_ids[best] != ids[:, None])
-                found = scores[rows, best[rows, places]]
-                columns = [ids[rows], pa.repeat(label, len(rows)), other_ids[best[rows, places]], found, levels(found)]
-                yield pa.record_batch(columns, names=["vec_id", "label", "other_id", "score", "level"])
+            for label, hosting, visiting in zip(*batch.columns, strict=True):
+                hosts = Members.of(hosting.values)
+                guests = Members.of(visiting.values) if len(visiting) else hosts
+                scores = hosts.units @ guests.units.T
+                sides = [(scores, hosts, guests)] + [(scores.T, guests, hosts)] * (guests is not hosts)
+                for found in (_best_above_floors(*side, k) for side in sides):
+                    columns = [pa.repeat(label, len(found[0])), *found]
+                    yield pa.record_batch(columns, names=["label", "vec_id", "other_id", "score", "level"])
 
-    units = unit_vectors(embeddings, dimensions)
-    counts = as_lookup(units.groupBy("label").agg(F.ceil(F.count("*") / block).alias("blocks")))
-    blocks = materialize(
-        units.join(counts, "label")
-        .groupBy("label", "blocks", F.expr("pmod(xxhash64(vec_id), blocks) AS block"))
-        .agg(F.expr("sort_array(collect_list(struct(vec_id, unit))) AS members"))
+    candidates = meetings(cut_into_blocks(units, k, block), block).mapInArrow(
+        compare, "label int, vec_id bigint, other_id bigint, score double, level bigint"
     )
-    every_block, pair = "explode(sequence(0, blocks - 1))", ["label", "asking", "block"]
-    askers = blocks.selectExpr("label", "block AS asking", f"{every_block} AS block", "members AS askers")
-    members = blocks.selectExpr("label", f"{every_block} AS asking", "block", "members")
-    pairs = widen(askers, *pair).join(widen(members, *pair).hint("merge"), pair)
-    found = pairs.mapInArrow(compare, "vec_id bigint, label int, other_id bigint, score double, level bigint")
-    best = top_per_group(found, ["vec_id"], [F.desc("level"), "other_id"], k)
+    best = top_per_group(candidates, ["vec_id"], [F.desc("level"), "other_id"], k)
     return best.select("vec_id", "rank", "label", "other_id", "score")
+
+
+def nearest_in_label(embeddings: DataFrame, k: int = 5, dimensions: int = 64, block: int = 2048) -> DataFrame:
+    """Each vector's ``k`` nearest others of its label, exactly, by rounded cosine and then by id.
+
+    A label of any size is cut into blocks of at most ``block`` nearby vectors. Two blocks that can hold neighbours are
+    one matrix product in some task, which serves both. Of equal vectors only the ``k + 1`` lowest ids take part: no
+    other is anyone's neighbour, and each has the neighbours of the last of those.
+    """
+    if k < 1:
+        raise ValueError("k must be positive")
+    units = unit_vectors(embeddings, dimensions).withColumn("point", fingerprint("label", "unit"))
+    taking_part, measured = materialize_measured(
+        top_per_group(units, ["point"], ["vec_id"], k + 1), crowded=F.count_if(F.col("rank") > k)
+    )
+    nearest = _nearest(taking_part, k, block)
+    if not measured["crowded"]:
+        return nearest
+    nearest = materialize(nearest)
+    of_last = taking_part.where(F.col("rank") > k).select("point", "vec_id").join(nearest, "vec_id")
+    inherited = units.select("point", "vec_id").join(as_lookup(of_last.withColumnRenamed("vec_id", "last")), "point")
+    return nearest.unionByName(inherited.where("vec_id > last").drop("point", "last"))
