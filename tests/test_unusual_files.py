@@ -32,6 +32,30 @@ def test_a_document_type_may_hold_declarations_but_loads_nothing(spark, tmp_path
     assert boxes.orderBy("path").select("name", "malformed").collect() == [("car", False), (None, True)]
 
 
+def test_declared_entities_are_expanded_within_a_bound(spark):
+    def document(declarations, name, attributes=""):
+        return f"<!DOCTYPE a {declarations}><a{attributes}><object><name>{name}</name></object></a>"
+
+    def tenfold(levels, first):
+        steps = (f'<!ENTITY e{level + 1} "{f"&e{level};" * 10}">' for level in range(levels))
+        return f'[<!ENTITY e0 "{first}">{"".join(steps)}]'
+
+    expected = {
+        document('[<!ENTITY c "car">]', "&c;"): "car",
+        document('SYSTEM "a.dtd" [<!ENTITY c "é&amp;"><!ENTITY d "&c;&c;">]', " &d;<![CDATA[&c;]]>&#13;"): " é&é&&c;\r",
+        document("[<!ENTITY % p \"<!ENTITY c 'van'>\"> %p;]", "&c;", ' xmlns="urn:a"'): "van",
+        '<!DOCTYPE a [<!ENTITY o "<object><name>bus</name></object>">]><a>&o;</a>': "bus",
+        document(tenfold(3, "x"), "&e3;"): "x" * 1000,
+        document(tenfold(12, "boom" * 50), "&e12;"): None,
+        document(tenfold(12, ""), "&e12;"): None,
+        document(tenfold(12, "boom"), "car", ' b="&e12;"'): None,
+        document('[<!ENTITY c "&c;">]', "&c;"): None,
+        document('SYSTEM "a.dtd" [<!ENTITY c "car">]', "&elsewhere;"): None,
+    }
+    boxes = sorted(read_xml_boxes(files_of(spark, *expected)).collect(), key=lambda box: int(box.path))
+    assert [(box.name, box.raw) for box in boxes] == [(name, None if name else text) for text, name in expected.items()]
+
+
 def test_a_jpeg_in_a_real_folder_is_whole_if_its_own_scan_ends(spark, tmp_path, out):
     whole, folder = jpeg(7, 5), tmp_path / "tree/objects/train/big cat+"
     thumbnail = b"\xff\xfe" + (len(whole) + 2).to_bytes(2) + whole

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.documents import members, parse_json_object
+from vitrine.functions.entities import expand_entities
 from vitrine.functions.geometry import Box
 from vitrine.functions.text import parse_integer, parse_number, without_bom
 from vitrine.operators.layout import once, spread
@@ -28,7 +29,7 @@ _XML_OPTIONS = {
 }
 _XML_REMARK = r"<\?.*?\?>|<!--.*?-->"
 _XML_QUOTED = "\"[^\"]*\"|'[^']*'"
-# A document type is skipped with all its declarations, so no entity is ever loaded or expanded.
+# A document type is skipped with all its declarations. If it has entities, they were expanded before.
 _XML_TYPE = rf"<!DOCTYPE(?>{_XML_QUOTED}|\[(?>{_XML_REMARK}|{_XML_QUOTED}|[^\]])*+\]|[^>\[])*+>"
 _XML_ASIDE = rf"(?>\s+|{_XML_REMARK}|{_XML_TYPE})*+"
 _XML_DOCUMENT = rf"(?s)\A{_XML_ASIDE}<([^\s/>]++)([^>]*?)(?:/>|>(.*)</\1\s*>){_XML_ASIDE}\z"
@@ -63,14 +64,18 @@ def box_label_files(boxes: DataFrame, path: Column, order: Sequence[str]) -> Dat
 
 
 def read_xml_boxes(files: DataFrame) -> DataFrame:
-    """One row per ``object`` element, and one with ``malformed`` true and the ``raw`` text per broken file."""
+    """One row per ``object`` element, and one with ``malformed`` true and the ``raw`` text per broken file.
+
+    Entities that a file declares are expanded. One that points outside the file or grows without bounds breaks it.
+    """
     # Spark stops reading at the end of the root element, so the pattern checks that nothing but comments follow.
     # Giving the outermost tags a name of their own also exposes two documents in a row.
-    text = F.col("text")
+    text = F.col("expanded")
     rooted = F.when(text.rlike(_XML_DOCUMENT), F.regexp_replace(text, _XML_DOCUMENT, "<whole-file$2>$3</whole-file>"))
     objects = (
         spread(files)
         .select("path", without_bom(file_text()).alias("text"))
+        .withColumn("expanded", once(expand_entities(F.col("text"))))
         .withColumn("xml", once(F.from_xml(rooted, XML_SCHEMA, _XML_OPTIONS)))
         .selectExpr("*", "xml IS NULL OR xml._corrupt_record IS NOT NULL AS malformed")
         .selectExpr(
