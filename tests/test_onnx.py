@@ -1,11 +1,16 @@
 """Scoring with a model file."""
 
+import os
+import uuid
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
 from tests.support import DataSet, rows_of
 from vitrine.models.scoring import OnnxDetector, OnnxModel
+from vitrine.models.shipping import ShippedFile
 from vitrine.plans.photos.jobs import detector_batch_inference
 from vitrine.plans.pictures.jobs import image_batch_score
 
@@ -35,10 +40,15 @@ def negating_model():
     return message((1, 8), (7, graph), (8, message((2, 13))))
 
 
-def test_a_model_file_replaces_the_built_in_classifier(spark, handmade, tmp_path):
+@pytest.mark.parametrize("shipped", [False, True])
+def test_a_model_file_replaces_the_built_in_classifier(spark, handmade, tmp_path, shipped):
     pytest.importorskip("onnxruntime")
     (tmp_path / "model.onnx").write_bytes(negating_model())
     model = OnnxModel(str(tmp_path / "model.onnx"), prepare=lambda matrix: matrix[:, :10].astype(np.float32))
+    if shipped:
+        # No task can read the model from its path after this.
+        model.file = ShippedFile(spark, model.file)
+        (tmp_path / "model.onnx").write_bytes(b"")
     expected = {
         row["picture_id"]: int(np.argmin(list(row["data"][:10]))) if len(row["data"] or b"") == 3072 else None
         for row in handmade.rows("image_batches")
@@ -49,6 +59,22 @@ def test_a_model_file_replaces_the_built_in_classifier(spark, handmade, tmp_path
     )
 
 
+def test_tasks_carry_only_a_handle_and_workers_load_a_shipped_file_once(spark, tmp_path):
+    (tmp_path / "weights").write_bytes(bytes(3_000_000))
+    with pytest.raises(ValueError, match="more than the 1000 allowed"):
+        ShippedFile(spark, str(tmp_path / "weights"), most_bytes=1000)
+    file = ShippedFile(spark, (tmp_path / "weights").as_uri())
+
+    def report(batches):
+        size, loading = file.opened(lambda content: (len(content), uuid.uuid4().hex))
+        for _ in batches:
+            yield pa.record_batch({"worker": [os.getpid()], "size": [size], "loading": [loading]})
+
+    loads = set(spark.range(0, 48, 1, 48).mapInArrow(report, "worker bigint, size bigint, loading string").collect())
+    assert len(loads) == len({load.worker for load in loads}) < 48 and {load.size for load in loads} == {3_000_000}
+    assert len(cloudpickle.dumps(file)) < 20_000
+
+
 def detecting_model():
     """A made-up detector for pictures four pixels wide. Each colour channel is a candidate, described by its maxima."""
 

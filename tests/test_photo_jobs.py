@@ -162,5 +162,4 @@ def test_the_default_detector_finds_objects_on_a_backdrop(spark, tmp_path):
         (4, 2, 9, 6, 20),
         (12, 10, 25, 18, 104),
     ]
-    sides = [(4, y) for y in (2, 3, 4, 5)] + [(8, y) for y in (5, 4, 3, 2)]
-    assert [(point["x"], point["y"]) for point in found[0]["outline"]] == sides
+    assert [(point["x"], point["y"]) for point in found[0]["outline"]] == [(4, 2), (4, 5), (8, 5), (8, 2)]

@@ -132,3 +132,24 @@ def test_image_batch_score(spark, data):
             }
         expected.append({"picture_id": row["picture_id"], **answer})
     assert_rows(jobs.image_batch_score(spark, data.dir), expected)
+
+
+def test_photos_are_classified_by_the_exported_weights_as_by_the_trained_model(spark, handmade, tmp_path, out):
+    batches = handmade.rows("image_batches")
+    planes = {row["picture_id"]: row["data"] for row in batches if len(row["data"] or b"") == 3072}
+    photos = [{"image_id": -1, "collection": "car", "height": 2, "width": 2, "pixels": b"cut"}]
+    for image_id, stored in planes.items():
+        doubled = np.frombuffer(stored, np.uint8).reshape(3, 32, 32)[::-1].transpose(1, 2, 0).repeat(2, axis=1)
+        photos.append({"image_id": image_id, "collection": "car", "height": 32, "width": 64, "pixels": doubled.tobytes()})
+    data = DataSet.create(tmp_path / "data", {"image_batches": batches, "photos": photos})
+    found = {row["image_id"]: row for row in rows_of(jobs.photo_classification(spark, data.dir, out))}
+    assert found.keys() == {-1, *planes} and found[-1]["predicted"] is None
+    trained = written_rows(f"{out}/predictions")
+    assert trained
+    for row in trained:
+        own = found[row["picture_id"]]
+        assert (own["predicted"], own["probability"]) == (row["predicted"], pytest.approx(row["confidence"]))
+
+    only_photos = DataSet.create(tmp_path / "photos", {"photos": photos})
+    assert_rows(jobs.photo_classification(spark, only_photos.dir, weights_file=f"{out}/weights.npz"), found.values())
+    assert not jobs.photo_classification(spark, only_photos.dir).collect()

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import warnings
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.workspace import check_replaceable, run_together
+from vitrine.models.shipping import ShippedFile
+from vitrine.workspace import check_replaceable, run_together, write_file
 
 
 def _vectors(samples: DataFrame) -> DataFrame:
@@ -56,3 +60,24 @@ def predict_classes(samples: DataFrame, path: str) -> DataFrame:
         F.col("prediction").cast("int").alias("predicted"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
+
+
+def export_weights(spark: SparkSession, path: str, file: str) -> None:
+    """Write the model saved at ``path`` as one NumPy archive of ``weights``, a row per class, and ``intercepts``."""
+    model, archive = LogisticRegressionModel.load(path), io.BytesIO()
+    # If all samples are of one class, its intercept is infinite.
+    intercepts = np.nan_to_num(model.interceptVector.toArray())
+    np.savez(archive, weights=model.coefficientMatrix.toArray(), intercepts=intercepts)
+    write_file(spark, file, archive.getvalue())
+
+
+@dataclass
+class ExportedClassifier:
+    """The logits of the model in a file of :func:`export_weights`, for the features that ``prepare`` computes."""
+
+    file: ShippedFile
+    prepare: Callable[[np.ndarray], np.ndarray]
+
+    def __call__(self, inputs: np.ndarray) -> np.ndarray:
+        arrays = self.file.opened(lambda content: dict(np.load(io.BytesIO(content), allow_pickle=False)))
+        return self.prepare(inputs) @ arrays["weights"].T + arrays["intercepts"]

@@ -1,7 +1,7 @@
 """Running models that the caller supplies over tables of pictures.
 
 A model is any picklable callable. A heavy one should open its weights on first use, as :class:`OnnxModel` does,
-so that only its path travels to the tasks.
+so that only a path or the handle of a shipped file travels to the tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import os
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from importlib import import_module
 from itertools import batched, chain, starmap
 from typing import Any, NamedTuple
 
@@ -21,8 +22,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitrine.functions.logits import best_class, best_probability
+from vitrine.models.shipping import ShippedFile
 from vitrine.operators import pixels
 from vitrine.operators.arrow_maps import map_byte_matrices
+from vitrine.operators.outlines import trace_outline
 from vitrine.operators.pictures import PICTURE, is_intact
 
 
@@ -45,27 +48,34 @@ Detector = Callable[[np.ndarray], Iterable[Iterable[Detection]]]
 _STACK_BYTES = 4 * 1024 * 1024
 
 
+def _onnx_session(source: str | bytes) -> Any:
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return onnxruntime.InferenceSession(source, options)
+
+
 @dataclass
 class OnnxModel:
-    """An ONNX file that every executor can open, as a function from its first input to its first output.
+    """An ONNX model as a function from its first input to its first output.
 
-    A Python worker opens the file once, and keeps the session for all its tasks until the file changes.
+    ``file`` is shipped to the executors, or else a path that each of them can open. A Python worker opens it once, and
+    keeps the session for all its tasks until the file at such a path changes.
     """
 
-    path: str
+    file: ShippedFile | str
     prepare: Callable[[np.ndarray], np.ndarray]
 
     def _session(self) -> Any:
-        import onnxruntime
-
+        if not isinstance(self.file, str):
+            return self.file.opened(_onnx_session)
         # This module travels anew with every task, so the sessions are kept with one that the worker has imported.
-        sessions = vars(onnxruntime).setdefault("_vitrine_sessions", {})
-        version = os.stat(self.path).st_mtime_ns
-        if self.path not in sessions or sessions[self.path][0] != version:
-            options = onnxruntime.SessionOptions()
-            options.intra_op_num_threads = 1
-            sessions[self.path] = version, onnxruntime.InferenceSession(self.path, options)
-        return sessions[self.path][1]
+        sessions = vars(import_module("onnxruntime")).setdefault("_vitrine_sessions", {})
+        version = os.stat(self.file).st_mtime_ns
+        if self.file not in sessions or sessions[self.file][0] != version:
+            sessions[self.file] = version, _onnx_session(self.file)
+        return sessions[self.file][1]
 
     def outputs(self, inputs: np.ndarray, names: Sequence[str] = ()) -> list[np.ndarray]:
         """The named outputs, or all of them, from one run."""
@@ -141,18 +151,11 @@ def score_attributes(photos: DataFrame, classifiers: Mapping[str, PictureClassif
     return scored.unionByName(damaged_photos(photos).drop(*PICTURE), allowMissingColumns=True)
 
 
-def _outline(mask: np.ndarray) -> list[tuple[int, int]]:
-    """A polygon down the first pixels of the mask's rows and up their last ones."""
-    rows = np.flatnonzero(mask.any(axis=1))
-    left, right = mask[rows].argmax(axis=1), mask.shape[1] - 1 - mask[rows, ::-1].argmax(axis=1)
-    return list(zip(np.append(left, right[::-1]).tolist(), np.append(rows, rows[::-1]).tolist(), strict=True))
-
-
 def detect_objects(photos: DataFrame, detector: Detector) -> DataFrame:
     """One row per object that the detector finds in an intact photo, in the layout of the detections table."""
 
     def row(index: int, found: Detection) -> tuple[Any, ...]:
-        shape = (None, None) if found.mask is None else (_outline(found.mask > 0.5), (found.mask > 0.5).tobytes())
+        shape = (None, None) if found.mask is None else (trace_outline(found.mask > 0.5), (found.mask > 0.5).tobytes())
         return index, int(found.class_id), float(found.score), *map(float, found.box), *shape
 
     def detections(pictures: np.ndarray) -> list[list[tuple[Any, ...]]]:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.randomness import DEFAULT_SEED, uniform
+from vitrine.operators import pixels
 from vitrine.operators.arrow_maps import map_byte_matrices, map_rows
 from vitrine.operators.layout import as_lookup, spread
+from vitrine.operators.pictures import PICTURE, is_intact
 from vitrine.operators.splits import positional_split
 from vitrine.vocabulary import PICTURE_CLASSES
 from vitrine.workspace import materialize
@@ -66,13 +69,28 @@ def to_tensors(
     return map_byte_matrices(pictures, "data", PICTURE_BYTES, standardise, "tensor array<float>")
 
 
+def pool_planes(matrix: np.ndarray, grid: int = 8) -> np.ndarray:
+    """For each row of picture bytes, each plane's mean level, from -1 to 1, in ``grid`` x ``grid`` cells."""
+    cells = matrix.reshape(-1, 3, grid, SIDE // grid, grid, SIDE // grid).mean(axis=(3, 5))
+    return cells.reshape(len(matrix), -1) / 127.5 - 1
+
+
 def pooled_features(pictures: DataFrame, grid: int = 8) -> DataFrame:
-    """Replace ``data`` by ``features``: each plane's mean level, from -1 to 1, in ``grid`` x ``grid`` cells."""
+    """Replace ``data`` by the ``features`` of :func:`pool_planes`."""
+    return map_byte_matrices(pictures, "data", PICTURE_BYTES, partial(pool_planes, grid=grid), "features array<double>")
+
+
+def as_small_pictures(photos: DataFrame) -> DataFrame:
+    """Replace each photo by ``data`` in the size and layout of the labelled pictures; null for a damaged photo."""
 
-    def pool(matrix: np.ndarray) -> np.ndarray:
-        return matrix.reshape(-1, 3, grid, SIDE // grid, grid, SIDE // grid).mean(axis=(3, 5)) / 127.5 - 1
+    def shrink(height: int, width: int, stored: bytes | None) -> Iterator[tuple[bytes | None]]:
+        if stored is None:
+            yield (None,)
+        else:
+            small = pixels.resize(pixels.to_array(height, width, stored), SIDE, SIDE)
+            yield (small[:, :, ::-1].transpose(2, 0, 1).tobytes(),)
 
-    return map_byte_matrices(pictures, "data", PICTURE_BYTES, pool, "features array<double>")
+    return map_rows(photos.withColumn("pixels", F.when(is_intact(), F.col("pixels"))), shrink, PICTURE, "data binary")
 
 
 def flip_at_random(pictures: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.arrays import name_of, one_hot
 from vitrine.functions.randomness import DEFAULT_SEED
 from vitrine.models import classifier, scoring, stand_ins
+from vitrine.models.shipping import ShippedFile
 from vitrine.operators import tensors
 from vitrine.operators.layout import spread, widen
 from vitrine.operators.splits import assign_batches
@@ -15,9 +16,10 @@ from vitrine.operators.training_logs import accuracy_by_class
 from vitrine.sources.sinks import JSON_LINES, PARQUET, PICTURES, save_table
 from vitrine.sources.tables import read_table, rows_to_frame
 from vitrine.vocabulary import PICTURE_CLASSES
-from vitrine.workspace import job_folder, materialize_measured, run_together
+from vitrine.workspace import exists, job_folder, materialize_measured, run_together
 
 PREDICTION_SCHEMA = "picture_id bigint, split string, label int, predicted int, confidence double"
+CLASSIFICATION_SCHEMA = "image_id bigint, collection string, predicted int, class_name string, probability double"
 
 
 def image_split_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,3 +94,21 @@ def image_batch_score(spark: SparkSession, data_dir: str, model: scoring.BatchCl
     return scored.select(
         "picture_id", "predicted", name_of(F.col("predicted"), PICTURE_CLASSES).alias("class_name"), "probability"
     )
+
+
+def photo_classification(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, weights_file: str | None = None
+) -> DataFrame:
+    """Ship a classifier's weights to the executors and name what each photo shows. Without a file, train them first."""
+    if weights_file is None:
+        folder = job_folder(spark, "photo_classification", out_dir)
+        image_classifier_train(spark, data_dir, folder)
+        if not exists(spark, f"{folder}/model"):
+            return rows_to_frame(spark, [], CLASSIFICATION_SCHEMA)
+        weights_file = f"{folder}/weights.npz"
+        classifier.export_weights(spark, f"{folder}/model", weights_file)
+    model = classifier.ExportedClassifier(ShippedFile(spark, weights_file), tensors.pool_planes)
+    photos = tensors.as_small_pictures(spread(read_table(spark, data_dir, "photos").drop("stem")))
+    class_name = name_of(F.col("predicted"), PICTURE_CLASSES).alias("class_name")
+    scored = scoring.classify_pictures(photos, model, tensors.PICTURE_BYTES)
+    return scored.select("image_id", "collection", "predicted", class_name, "probability")

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
@@ -80,6 +81,29 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of what lies directly in a folder."""
+    file_system, location = _locate(spark, path)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def read_file(spark: SparkSession, path: str, most_bytes: int) -> bytes:
+    """The content of one file, read by the driver. A file of more than ``most_bytes`` is refused unread."""
+    file_system, location = _locate(spark, path)
+    if (size := file_system.getFileStatus(location).getLen()) > most_bytes:
+        raise ValueError(f"{path} has {size} bytes, more than the {most_bytes} allowed")
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file from the driver, under the rule of :func:`check_replaceable`."""
+    check_replaceable(spark, path)
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)
