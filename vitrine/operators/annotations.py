@@ -13,6 +13,7 @@ from vitrine.sources.annotations import garment_slots, parse_documents, revise_d
 from vitrine.vocabulary import GARMENT_CLASSES
 
 GARMENT_COLUMNS = ("file_id", "slot", "style_folder", "style", "category", "materials", "detail", "created")
+MIN_ASPECT, MIN_AREA = 0.45, 0.01
 
 # Outer wear is shown as a top, and a one-piece as a bottom.
 SIDE_OF_SLOT = "if(slot IN ('outer', 'top'), 'top', 'bottom')"
@@ -23,18 +24,23 @@ def labelled_garments(parsed: DataFrame) -> DataFrame:
     return garment_slots(parsed).where("labelled OR NOT readable").select(*GARMENT_COLUMNS, "readable", "raw")
 
 
-def measure_regions(parsed: DataFrame, min_aspect: float = 0.45, min_area: float = 0.01) -> DataFrame:
+def _verdict(min_aspect: float, min_area: float) -> str:
+    """SQL for the verdict on a slot with its outline's ``area``."""
+    x, y, w, h = (f"try_cast({name} AS int)" for name in "xywh")
+    return f"""CASE
+        WHEN {x} IS NULL OR {y} IS NULL OR {w} IS NULL OR {h} IS NULL OR {h} <= 0 THEN 'no_rect'
+        WHEN {w} / {h} < {min_aspect!r}D THEN 'narrow'
+        WHEN NOT coalesce(image_height > 0 AND image_width > 0, false) THEN 'no_size'
+        WHEN area / (double(image_height) * image_width) <= {min_area!r}D THEN 'small'
+        ELSE 'usable' END"""
+
+
+def measure_regions(parsed: DataFrame, min_aspect: float = MIN_ASPECT, min_area: float = MIN_AREA) -> DataFrame:
     """Rectangle, outline and area of each garment with a label and a polygon, with a ``verdict`` on cutting it out.
 
     A region is usable if it is at least ``min_aspect`` times as wide as high and its outline covers more than
     ``min_area`` of the picture.
     """
-    verdict = f"""CASE
-        WHEN x IS NULL OR y IS NULL OR w IS NULL OR h IS NULL OR h <= 0 THEN 'no_rect'
-        WHEN w / h < {min_aspect!r}D THEN 'narrow'
-        WHEN NOT coalesce(image_height > 0 AND image_width > 0, false) THEN 'no_size'
-        WHEN area / (double(image_height) * image_width) <= {min_area!r}D THEN 'small'
-        ELSE 'usable' END"""
     return (
         garment_slots(parsed)
         .where("labelled AND outlined")
@@ -47,7 +53,7 @@ def measure_regions(parsed: DataFrame, min_aspect: float = 0.45, min_area: float
             *(f"try_cast({name} AS int) AS {name}" for name in "xywh"),
         )
         .withColumn("area", once(polygon_area(F.col("points"))))
-        .selectExpr("file_id", "slot", "x", "y", "w", "h", "points", "area", f"{verdict} AS verdict")
+        .selectExpr("file_id", "slot", *"xywh", "points", "area", f"{_verdict(min_aspect, min_area)} AS verdict")
     )
 
 
@@ -94,11 +100,13 @@ def first_files_per_folder(annotations: DataFrame, n: int = 100) -> DataFrame:
     return annotations.join(as_lookup(taken.selectExpr("file_id", "rank AS position", "folder_files")), "file_id")
 
 
-def merge_detections(parsed: DataFrame, detections: DataFrame, min_score: float = 0.9) -> DataFrame:
+def merge_detections(
+    parsed: DataFrame, detections: DataFrame, min_score: float = 0.9, all_seen: bool = False
+) -> DataFrame:
     """Rewrite each ``document`` that the detector has seen, and count the ``applied`` detections per slot.
 
     A slot's last detection gives its polygon and, for top and bottom, its rectangle. Its first one names the
-    category if there is none.
+    category if there is none. Unless the detector has ``all_seen``, a document without detections stays as it is.
     """
     class_id, box = F.col("class_id"), Box.of().truncated()
     slot = F.when(F.col("score") > min_score, name_of(class_id, list(GARMENT_CLASSES.values())))
@@ -131,7 +139,8 @@ def merge_detections(parsed: DataFrame, detections: DataFrame, min_score: float
         )
     )
     document = F.col("document")
-    revised = F.when(F.expr("readable AND revisions IS NOT NULL"), revise_document(document, F.col("revisions")))
+    seen = F.col("revisions").isNotNull() | all_seen
+    revised = F.when(F.col("readable") & seen, revise_document(document, F.col("revisions")))
     return (
         parsed.join(revisions, "file_id", "left")
         .withColumns(
@@ -142,3 +151,20 @@ def merge_detections(parsed: DataFrame, detections: DataFrame, min_score: float
         )
         .drop("revisions")
     )
+
+
+def merged_slots(merged: DataFrame) -> DataFrame:
+    """The state of all four slots of each readable merged document, with the ``verdict`` on those that are regions."""
+    return (
+        garment_slots(merged.where("readable"))
+        .withColumn("area", polygon_area(F.col("points")))
+        .selectExpr(
+            "file_id",
+            "slot",
+            "category",
+            *"xywh",
+            "nullif(points, array()) AS points",
+            "coalesce(applied[slot], 0) AS applied",
+            f"if(labelled AND outlined, {_verdict(MIN_ASPECT, MIN_AREA)}, NULL) AS verdict",
+        )
+    )

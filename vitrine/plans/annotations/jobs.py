@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.models import scoring, stand_ins
 from vitrine.operators.annotations import (
     GARMENT_COLUMNS,
     audit_polygons,
@@ -12,12 +13,15 @@ from vitrine.operators.annotations import (
     labelled_garments,
     measure_regions,
     merge_detections,
+    merged_slots,
 )
+from vitrine.operators.layout import spread
+from vitrine.operators.pictures import PICTURE, is_intact
 from vitrine.sources.annotations import garment_slots, parse_documents
 from vitrine.sources.catalog_files import append_flat_catalog
-from vitrine.sources.sinks import JSON_LINES, save_with_quarantine
+from vitrine.sources.sinks import JSON_LINES, PICTURES, save_with_quarantine
 from vitrine.sources.tables import read_table
-from vitrine.workspace import job_folder, materialize
+from vitrine.workspace import job_folder, materialize, run_together
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +49,25 @@ def annotation_detection_merge(spark: SparkSession, data_dir: str, out_dir: str
     merged = merge_detections(_documents(spark, data_dir), read_table(spark, data_dir, "detections"))
     folder = job_folder(spark, "annotation_detection_merge", out_dir)
     saved = save_with_quarantine(merged, f"{folder}/documents", ~F.col("readable"), file_format=JSON_LINES)
-    return garment_slots(saved.where("readable")).selectExpr(
-        "file_id",
-        "slot",
-        "category",
-        "x",
-        "y",
-        "w",
-        "h",
-        "nullif(points, array()) AS points",
-        "coalesce(applied[slot], 0) AS applied",
+    return merged_slots(saved).drop("verdict")
+
+
+def photo_reannotation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, detector: scoring.Detector | None = None
+) -> DataFrame:
+    """Detect the garments on their photos, trace the masks into polygons, and rewrite the photos' annotation files."""
+    folder = job_folder(spark, "photo_reannotation", out_dir)
+    photos = read_table(spark, data_dir, "photos").where("collection = 'garment'").select("image_id", *PICTURE)
+    pictured = photos.where(is_intact()).selectExpr("image_id AS file_id")
+    documents = parse_documents(read_table(spark, data_dir, "garment_annotations").join(pictured, "file_id", "left_semi"))
+    found = scoring.detect_objects(spread(photos), detector or stand_ins.backdrop_detector())
+    merged = merge_detections(documents, found, all_seen=True)
+    saved, _ = run_together(
+        spark,
+        lambda: save_with_quarantine(merged, f"{folder}/documents", ~F.col("readable"), file_format=JSON_LINES),
+        lambda: PICTURES.write(scoring.damaged_photos(photos), f"{folder}/damaged_photos"),
     )
+    return merged_slots(saved)
 
 
 def polygon_audit(spark: SparkSession, data_dir: str) -> DataFrame:
