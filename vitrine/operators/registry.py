@@ -20,6 +20,9 @@ from vitrine.workspace import materialize_measured, run_together
 USER_SCHEMA = f"{SCHEMAS['registered_users']}, post_id bigint"
 USER_CODES = range(100_000, 1_000_000)
 
+# What earlier versions of the user table called its columns.
+FORMER_NAMES = {"idx": "id", "user_id": "user_code", "Image": "image_path"}
+
 # A prime larger than any range of codes: stepping by it visits every code once, in a scattered order.
 _CODE_STRIDE = 2_654_435_761
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import forms, registry
+from vitrine.operators.ranking import top_per_group
 from vitrine.sources.files import dataset_files
-from vitrine.sources.sinks import JSON_LINES, save_table, save_with_quarantine
-from vitrine.sources.tables import read_table
-from vitrine.sources.user_mirrors import read_user_mirrors
+from vitrine.sources.generations import CHANGE_SCHEMA, read_generations
+from vitrine.sources.sinks import JSON_LINES, PARQUET, save_table, save_with_quarantine
+from vitrine.sources.tables import SCHEMAS, read_table, rows_to_frame
+from vitrine.sources.user_mirrors import picture_path, read_user_mirrors
 from vitrine.workspace import job_folder
 
 
@@ -65,3 +69,22 @@ def user_mirror_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.compare_with_mirrors(
         read_table(spark, data_dir, "registered_users"), _mirror_lines(spark, data_dir).where("NOT bad")
     )
+
+
+def registry_migration(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schema: str = SCHEMAS["registered_users"],
+    renames: Mapping[str, str] = registry.FORMER_NAMES,
+) -> DataFrame:
+    """Bring the users of every version in ``user_generations`` into one table; of one id, the newest row counts."""
+    folder = job_folder(spark, "registry_migration", out_dir)
+    stored = read_generations(spark, f"{data_dir}/user_generations", schema, renames)
+    JSON_LINES.write(rows_to_frame(spark, stored.changes, CHANGE_SCHEMA).coalesce(1), f"{folder}/changes")
+    values = [name for name in stored.rows.columns if name not in ("id", "generation")]
+    users = top_per_group(stored.rows.where("id IS NOT NULL"), ["id"], [F.desc("generation"), *values], 1)
+    if "image_path" in values:
+        users = users.withColumn("image_path", picture_path(F.col("image_path")))
+    PARQUET.write(stored.rows.where("id IS NULL"), f"{folder}/quarantine")
+    return save_table(users.select("id", "generation", *values), f"{folder}/users")
