@@ -17,6 +17,18 @@ def _assembled(samples: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(samples)
 
 
+def arranged(samples: DataFrame, key: str) -> DataFrame:
+    """The samples in a fixed layout. MLlib draws by partition and position, so this makes its fits repeatable."""
+    return widen(samples, key).sortWithinPartitions(key)
+
+
+def forest_regressor(trees: int = 100, max_depth: int = 5, seed: int = DEFAULT_SEED) -> RandomForestRegressor:
+    """A forest whose trees may split on any feature, and keep five samples in a leaf."""
+    return RandomForestRegressor(
+        numTrees=trees, maxDepth=max_depth, minInstancesPerNode=5, featureSubsetStrategy="all", seed=seed
+    )
+
+
 def fit_forest(
     samples: DataFrame,
     key: str,
@@ -28,13 +40,9 @@ def fit_forest(
     seed: int = DEFAULT_SEED,
 ) -> None:
     """Fit a forest to complete samples and save it at ``path``."""
-    regressor = RandomForestRegressor(
-        labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=5, featureSubsetStrategy="all", seed=seed
-    )
     check_replaceable(samples.sparkSession, path)
-    # MLlib draws its bootstrap by partition and position, so a fixed layout makes the forest repeatable.
-    arranged = widen(samples, key).sortWithinPartitions(key)
-    regressor.fit(_assembled(arranged, features)).write().overwrite().save(path)
+    regressor = forest_regressor(trees, depth, seed).setLabelCol(label)
+    regressor.fit(_assembled(arranged(samples, key), features)).write().overwrite().save(path)
 
 
 def predict_with_forest(samples: DataFrame, features: Sequence[str], path: str) -> DataFrame:

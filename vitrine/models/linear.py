@@ -108,6 +108,13 @@ class LinearModel:
         """The Euclidean length of the standardised weights."""
         return float(np.linalg.norm(self.weights))
 
+    @property
+    def formula(self) -> str:
+        """SQL for the prediction from the unscaled features."""
+        terms = zip(self.features, self.mean.tolist(), self.slopes.tolist(), strict=True)
+        products = (f"({name} - {mean!r}D) * {slope!r}D" for name, mean, slope in terms)
+        return " + ".join([f"{self.intercept!r}D", *products])
+
     def mean_squared_error(self, on: Moments) -> float:
         """The error over the rows that ``on`` describes."""
         residual = np.append(self.slopes, -1.0)
@@ -222,14 +229,7 @@ def search_penalties(folds: Sequence[Moments], penalties: Sequence[float]) -> tu
 
 def prediction(models: Mapping[str, LinearModel]) -> Column:
     """The prediction of the model of the row's ``kind``; null for a kind without one."""
-
-    def formula(model: LinearModel) -> str:
-        terms = zip(model.features, model.mean.tolist(), model.slopes.tolist(), strict=True)
-        return " + ".join(
-            [f"{model.intercept!r}D", *(f"({name} - {mean!r}D) * {slope!r}D" for name, mean, slope in terms)]
-        )
-
-    cases = " ".join(f"WHEN '{kind}' THEN {formula(model)}" for kind, model in models.items())
+    cases = " ".join(f"WHEN '{kind}' THEN {model.formula}" for kind, model in models.items())
     return F.expr(f"CASE kind {cases} END" if models else "double(NULL)")
 
 

@@ -5,8 +5,13 @@ The jobs that use a stored model look for it in their output folder and train it
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import chain
+from typing import Any
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +20,14 @@ from vitrine.models import linear
 from vitrine.models.forest import fit_forest, predict_with_forest
 from vitrine.models.metrics import grade, regression_metrics
 from vitrine.models.robust import fit_least_absolute
+from vitrine.models.selection import Candidate, forest_stages, grid, least_squares_stages, select_model
 from vitrine.operators.forms import validate_measurements
 from vitrine.operators.splits import contiguous_folds, positional_split, random_split
 from vitrine.plans.inputs import screened_samples
 from vitrine.sources.sinks import JSON_LINES, delimited, save_with_quarantine
 from vitrine.sources.tables import SCHEMAS, read_table, rows_to_frame
 from vitrine.vocabulary import WINE_FEATURES
-from vitrine.workspace import is_written, job_folder, materialize, run_together
+from vitrine.workspace import check_replaceable, is_written, job_folder, materialize, run_together
 
 LABEL = "quality"
 HOLDOUT_SHARE = 0.3
@@ -31,6 +37,10 @@ HOLDOUT_FORMAT = delimited(",")
 COMPARISON_FEATURES = dict.fromkeys(WINE_FEATURES, ("sulphates", "alcohol", "ph"))
 # The weights of the squared errors, against half the squared model weights, that the grid search tries.
 ERROR_WEIGHTS = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
+CANDIDATES = (*grid("least_squares", least_squares_stages), *grid("forest", forest_stages, max_depth=(2, 4, 8)))
+SELECTION_SCHEMA = """
+    kind string, candidate int, fold int, max_depth int, fold_rows bigint,
+    r2 double, mean_r2 double, best boolean, test_r2 double"""
 
 
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +173,40 @@ def wine_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return predicted.where("split = 'test'").drop("split").withColumn("grade", grade().cast("int"))
 
 
+def wine_model_selection(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    candidates: Sequence[Candidate] = CANDIDATES,
+    folds: int = 5,
+) -> DataFrame:
+    """Tune forests against the linear model by cross-validation per kind, then refit, save and test the winner."""
+    folder = job_folder(spark, "wine_model_selection", out_dir)
+    samples = linear.complete_samples(_held_out(spark, data_dir), COMPARISON_FEATURES, LABEL)
+    folded = contiguous_folds(samples.where("split = 'train'"), ["sample_id"], folds, by=["kind"])
+
+    def compare(kind: str) -> list[tuple[Any, ...]]:
+        own, path = F.col("kind") == kind, f"{folder}/winner/{kind}"
+        found = select_model(folded.where(own), "sample_id", COMPARISON_FEATURES[kind], LABEL, candidates, folds)
+        check_replaceable(spark, path)
+        found.model.write().overwrite().save(path)
+        winner = candidates[found.best]
+        report = regression_metrics(PipelineModel.load(path).transform(samples.where(own)), ["split"], LABEL).withColumns(
+            {"model": F.lit(winner.name), "settings": F.lit(json.dumps(winner.settings, default=str))}
+        )
+        saved = save_table(report, f"{folder}/report/kind={kind}", file_format=JSON_LINES)
+        tested = {found.best: dict(saved.select("split", "r2").collect()).get("test")}
+        return [
+            (kind, at + 1, fold, tried.settings.get("max_depth"), *score, found.means[at], at in tested, tested.get(at))
+            for at, tried in enumerate(candidates)
+            for fold, score in enumerate(zip(found.fold_rows, found.scores[at], strict=True), 1)
+        ]
+
+    kinds = [row.kind for row in folded.select("kind").distinct().collect()]
+    compared = run_together(spark, *(partial(compare, kind) for kind in kinds))
+    return rows_to_frame(spark, chain.from_iterable(compared), SELECTION_SCHEMA)
+
+
 def wine_robust_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a linear quality model that outlying samples cannot pull far."""
     samples = materialize(linear.complete_samples(_held_out(spark, data_dir), COMPARISON_FEATURES, LABEL))
