@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.frames import computed, lookup, map_batches, settle, valid_text
+from vitrine.llm.frames import CHUNK_BYTES, computed, lookup, map_batches, settle, valid_text
 from vitrine.llm.packing import Packing
 from vitrine.llm.tokenizing import TextEncoder, document_encoding
 from vitrine.operators.layout import widen
@@ -103,7 +103,8 @@ def pack_best_fit(docs: DataFrame, tokenizer_file: str, end_id: int, settings: F
     if min(settings.sequence_length, settings.open_sequences, settings.lane_sequences) < 1:
         raise ValueError("the sequence length and the numbers of sequences must be positive")
     encoder = TextEncoder.from_file(tokenizer_file)
-    ids = computed(document_encoding(docs.sparkSession, encoder, end_id), [valid_text()], "doc_tokens bigint, ids binary")
+    encode = document_encoding(docs.sparkSession, encoder, end_id)
+    ids = computed(encode, [valid_text()], "doc_tokens bigint, ids binary", 2 * CHUNK_BYTES)
     tokenized = docs.select(F.col("doc_id").cast("bigint"), ids)
     size, width = settings.sequence_length, encoder.id_type.itemsize
     pieces = (

@@ -130,18 +130,20 @@ def _typed(columns: Sequence[Any], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=schema)
 
 
-def computed(compute: Callable[..., Sequence[Any]], inputs: Sequence[Column | str], outputs: str) -> Column:
+def computed(
+    compute: Callable[..., Sequence[Any]], inputs: Sequence[Column | str], outputs: str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """Columns ``outputs`` for a ``select``, computed once for many rows at a time.
 
     ``compute`` takes an Arrow array per input and returns a sequence per output. The first input is a text without
-    nulls, and a call sees about ``CHUNK_BYTES`` of it.
+    nulls, and a call sees about ``chunk_bytes`` of it.
     """
     struct = StructType.fromDDL(outputs)
     schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = (compute(*batch[rows].flatten()) for rows in text_chunks(batch.field(0)))
+            parts = (compute(*batch[rows].flatten()) for rows in text_chunks(batch.field(0), chunk_bytes))
             yield pa.concat_batches([_typed(part, schema) for part in parts]).to_struct_array()
         _release_memory()
 

@@ -21,6 +21,7 @@ from vitrine.llm.texts import flatten, is_space
 
 _CACHED_WORDS = 2_000_000
 _WORDS_PER_CALL = 64
+_WORD_END = "</w>"
 
 # The first bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -38,6 +39,9 @@ _WORDWISE_SPLIT = {
     "invert": True,
 }
 
+# A word that those steps can only put into lower case, and that the pattern does not split.
+_PLAIN_WORD = r"^[\t-\r ]?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer's file in ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
@@ -66,6 +70,18 @@ def _drops_white_space(definition: dict[str, Any]) -> bool:
     )
 
 
+def _marks_word_ends(definition: dict[str, Any]) -> bool:
+    """Whether a plain word is put into lower case, holds no added token, and has one token that is marked as its last."""
+    model = definition["model"]
+    return (
+        {"type": "Lowercase"} in (definition["normalizer"] or {}).get("normalizers", [])
+        and model.get("end_of_word_suffix") == _WORD_END
+        and all(character + _WORD_END in model["vocab"] for character in ByteLevel.alphabet())
+        and [step.get("use_regex", True) for step in definition["pre_tokenizer"].get("pretokenizers", [])[1:]] == [False]
+        and not any(token["content"].isalpha() for token in definition["added_tokens"])
+    )
+
+
 def _splits_at_words(definition: dict[str, Any]) -> bool:
     """Whether tokens spell one byte per character, and none can reach across a cut of the usual pattern."""
     splitter = definition["pre_tokenizer"] or {}
@@ -94,10 +110,13 @@ class TextEncoder:
         self._by_words = self._spells_bytes or _drops_white_space(parsed)
         self._token_bytes = np.zeros(largest_id + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._has_shortcut = _drops_white_space(parsed) and _marks_word_ends(parsed)
+        self._ends_word = np.zeros(largest_id + 1, bool)
+        self._ends_word[list(vocabulary.values())] = [token.endswith(_WORD_END) for token in vocabulary]
         self._opens_word = np.arange(256) > 0x20
         added_leads = [token["content"].encode()[0] for token in parsed["added_tokens"]]
         self._opens_word[[*_WIDE_SPACE_LEADS, *added_leads]] = False
-        self._tokenizer: Tokenizer | None = None
+        self._tokenizers: dict[bool, Tokenizer] = {}
         self._forget()
 
     @classmethod
@@ -110,28 +129,44 @@ class TextEncoder:
         self._ids = np.zeros(0, self.id_type)
         self._counts = np.zeros(0, np.int64)
 
-    def _loaded(self) -> Tokenizer:
-        if self._tokenizer is None:
+    def _loaded(self, bare: bool = False) -> Tokenizer:
+        """The tokenizer, or a ``bare`` one that neither normalises nor splits."""
+        if bare not in self._tokenizers:
             # Spark already runs a task per core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
+            tokenizer = self._tokenizers[bare] = Tokenizer.from_str(self._definition)
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            if bare:
+                tokenizer.normalizer, tokenizer.pre_tokenizer = None, tokenizer.pre_tokenizer[1]
+        return self._tokenizers[bare]
+
+    def _ids_in_a_row(self, words: pa.Array, bare: bool = False) -> np.ndarray:
+        """Encode many words as one sequence, which is fastest but does not tell where each one's ids end."""
+        encode, ids = self._loaded(bare).encode_batch_fast, []
+        for some in batched(words.to_numpy(False), _WORDS_PER_CALL):
+            ids += encode([list(some)], is_pretokenized=True, add_special_tokens=False)[0].ids
+        return np.array(ids, self.id_type)
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [found.ids for found in self._loaded().encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain(*encoded), self.id_type), np.fromiter(map(len, encoded), np.int64)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many words as one sequence. Where tokens spell bytes, their lengths tell where a word's ids end."""
-        encode = self._loaded().encode_batch_fast if self._spells_bytes else self._loaded().encode_batch
-        ids, counts = [], [np.zeros(0, np.int64)]
-        for some in batched(words.cast(pa.string()).to_numpy(False), _WORDS_PER_CALL):
-            (encoding,) = encode([list(some)], is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            if not self._spells_bytes:
-                counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        ids = np.array(ids, self.id_type)
+        """The ids of all words and how many each has, which the tokens' lengths or marks tell where they can."""
+        words = words.cast(pa.string())
         if self._spells_bytes:
+            ids = self._ids_in_a_row(words)
             return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), flatten(words)[1]))
-        return ids, np.concatenate(counts)
+        if not self._has_shortcut:
+            return self._encode_each(words)
+        plain, counts = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False), np.zeros(len(words), np.int64)
+        plain_ids = self._ids_in_a_row(pc.utf8_lower(pc.ascii_ltrim_whitespace(words.filter(plain))), bare=True)
+        counts[plain] = np.diff(np.flatnonzero(self._ends_word[plain_ids]), prepend=-1)
+        other_ids, counts[~plain] = self._encode_each(words.filter(~plain))
+        ids, of_plain = np.zeros(counts.sum(), self.id_type), np.repeat(plain, counts)
+        ids[of_plain], ids[~of_plain] = plain_ids, other_ids
+        return ids, counts
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Positions that no token spans: the white space just before a word, and a point or comma after a letter."""
@@ -139,6 +174,8 @@ class TextEncoder:
         spaces = np.flatnonzero(is_space(data[:-1]))
         cuts[spaces[self._opens_word[data[spaces + 1]]]] = True
         after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+        # All characters from À to ÿ are letters but for the signs of multiplication and division.
+        after_letter[1:] |= (data[:-2] == 0xC3) & (data[1:-1] | 0x20 != 0xB7)
         cuts[1:-1] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
         # What follows a text's last byte belongs to the next text and says nothing about it.
         cuts[offsets - 1] = False
@@ -162,9 +199,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and how many each has."""
         if not self._by_words:
-            encodings = self._loaded().encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            encoded = [encoding.ids for encoding in encodings]
-            return np.fromiter(chain(*encoded), self.id_type), np.fromiter(map(len, encoded), np.int64)
+            return self._encode_each(texts)
         data, offsets = flatten(texts)
         cuts = self._cuts(data, offsets)
         words = binary_array(data, np.diff(cuts)).dictionary_encode()
