@@ -1,14 +1,21 @@
 """Answering requests from a saved index."""
 
+import re
+from collections import defaultdict
 from functools import partial
+from pathlib import Path
 
 from tests.brute_force import recommender as slow
-from tests.support import DataSet, assert_rows, written_rows
+from tests.support import DataSet, assert_rows, rows_of, written_rows
+from vitrine.operators import cosine_index
 from vitrine.operators.cosine_index import CosineIndex
 from vitrine.operators.recommender import Recommender
 from vitrine.operators.requests import parse_fields, single_request, to_queries
 from vitrine.plans.inputs import load_recommender
 from vitrine.plans.recommend.jobs import saved_index_recommend
+from vitrine.session import temporary_settings
+from vitrine.sources import keyed_tables
+from vitrine.sources.keyed_tables import KeyedTable
 
 
 def test_saved_index_recommend(spark, data, out):
@@ -18,21 +25,61 @@ def test_saved_index_recommend(spark, data, out):
     assert_rows(written_rows(f"{out}/recommendations"), expected)
 
 
-def test_batches_neither_count_nor_index_the_items_again(spark, tmp_path, out, monkeypatch):
+def catalog_of_rare_styles(folder):
     shelves = [(segment, category) for segment in ("female", "male") for category in ("셔츠", "팬츠")] * 100
     constant = {"file_id": 1, "style_folder": "f", "detail": "d"}
     items = [
         dict(constant, item_id=n, segment=segment, category=category, style=f"s{n},plain", material=f"m{n % 7}")
         for n, (segment, category) in enumerate(shelves)
     ]
-    data = DataSet.create(tmp_path / "data", {"garment_catalog": items, "garment_annotations": [{"file_id": 1}]})
+    return DataSet.create(folder, {"garment_catalog": items, "garment_annotations": [{"file_id": 1}]})
+
+
+def test_batches_neither_count_nor_index_the_items_again(spark, tmp_path, out, monkeypatch):
+    data = catalog_of_rare_styles(tmp_path / "data")
     load_recommender(spark, data.dir, "split").save(out)
     loaded = Recommender.load(spark, out)
 
     # From here on, reading an item or building an index fails.
-    for file in [*(tmp_path / "data").iterdir(), *(tmp_path / "out/items").glob("part-*")]:
+    for file in [*(tmp_path / "data").iterdir(), *(tmp_path / "out/items").rglob("part-*")]:
         file.write_bytes(b"")
     monkeypatch.delattr(CosineIndex, "build")
     for item_id in (2, 42):
         request = single_request(spark, None, f"{{style=s{item_id}, detail=d, category=c, texture=new}}", None)
         assert loaded.recommend(to_queries(parse_fields(request))).where("rank = 1").first().item_id == item_id
+
+
+def test_one_request_reads_only_the_shards_of_its_tokens_and_blocks(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(cosine_index, "BLOCK_ITEMS", 10)
+    monkeypatch.setattr(keyed_tables, "SHARD_BYTES", 1500)
+    prepared = load_recommender(spark, catalog_of_rare_styles(tmp_path / "data").dir, "split")
+    prepared.save(out)
+    top = "{style=s42, detail=d, category=c, texture=x}"
+    request = to_queries(parse_fields(single_request(spark, None, top, None)))
+    expected, lookup, scanned = rows_of(prepared.recommend(request)), KeyedTable.lookup, defaultdict(set)
+
+    def noted(table, wanted=None):
+        rows = lookup(table, wanted)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        name, shards = re.search(r"/out/(\w+)], PartitionFilters: .*?(?:IN \(|INSET |= )([\d, ]+)", plan).groups()
+        assert re.search(r"PushedFilters: .*(In|EqualTo)\(address", plan)
+        scanned[name] |= {f"shard={shard.strip()}" for shard in shards.split(",")}
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "lookup", noted)
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        assert_rows(Recommender.load(spark, out).recommend(request), expected)
+        assert len(scanned["token_counts"]) <= 2 and len(scanned["postings"]) <= 3 and len(scanned["blocks"]) <= 7
+        for name, shards in scanned.items():
+            others = [file for file in Path(out, name).rglob("part-*") if file.parent.name not in shards]
+            assert len(others) > 3 * len(shards)
+            for file in others:
+                file.write_bytes(b"spoilt")
+        assert_rows(Recommender.load(spark, out).recommend(request), expected)
+
+
+def test_a_batch_of_many_keys_or_of_none(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "_MOST_LISTED_KEYS", 5)
+    saved = KeyedTable.of(spark.range(100), ["id"]).save(out)
+    table = KeyedTable.load(spark, out, saved)
+    assert [table.lookup(spark.range(keys)).count() for keys in (0, 5, 6)] == [0, 5, 100]

@@ -8,6 +8,9 @@ A query first visits one block that holds its rarest token, which gives a floor
 only the blocks in which some token can still reach that floor. A visit is a matrix product inside a task, and gives at
 most k rows. Common tokens have little reach, so they open no block. Where all tokens are equally common, nothing can be
 ruled out, and every query visits every block of its scope.
+
+All that does not depend on the queries is worked out when the index is built, as *postings* from tokens to blocks. A
+search only looks up the postings of its own tokens and the blocks that it visits.
 """
 
 from __future__ import annotations
@@ -22,17 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from vitrine.operators import layout
 from vitrine.operators.cosine_blocks import SCORE_DECIMALS, Terms, best_columns, cosines, levels
 from vitrine.operators.layout import as_lookup, fingerprint, widen
 from vitrine.operators.ranking import diversified_top_k, top_per_group
 from vitrine.operators.tfidf import term_frequencies
-from vitrine.workspace import materialize_measured, run_together
+from vitrine.sources.keyed_tables import KeyedTable
+from vitrine.workspace import materialize_measured
 
 BLOCK_ITEMS = 1024
-_QUERIES_PER_VISIT = 512
-_QUEUES_PER_BLOCK = 8
-_BLOCK_BYTES = "sum(200L * size(entries) + 48L * size(flatten(entries.terms)) + octet_length(string(entries.item)))"
+QUERIES_PER_PARTY = 512
+_BLOCK_BYTES = "200L * size(entries) + 48L * size(flatten(entries.terms)) + octet_length(string(entries.item))"
 
 # From some queries and items to a number from 0 to below 1 for each pair. Among tied items the least wins.
 TieBreak = Callable[[pa.StructArray, pa.StructArray], np.ndarray]
@@ -79,6 +81,25 @@ def _cut_into_blocks(entries: DataFrame, size: int) -> DataFrame:
     return entries.mapInArrow(cut, schema).withColumn("block", F.expr("array_min(entries.item.item_id)"))
 
 
+def _postings(blocks: DataFrame, k: int) -> DataFrame:
+    """Rows of ``scope``, ``token``, ``block`` and ``reach``, each with the ``role`` that the block has for the token.
+
+    Every ``holder`` of a token is listed, and the one with the greatest reach once more as the token's ``home``. The
+    null token stands for a score of 0. Every block holds it, and a ``filler`` has some of the lowest ids of its scope.
+    """
+    holders = blocks.selectExpr("scope", "block", "inline(arrays_zip(token, reach))")
+    homes = holders.groupBy("scope", "token").agg(F.expr("max(struct(round(reach, 6), block)).block AS block"))
+    listed = blocks.selectExpr("scope", "block", "inline(entries)").withColumnRenamed("kind", "category")
+    fillers = diversified_top_k(listed.drop("terms"), ["scope"], ["item.item_id"], k, F.col("cap"))
+    of_nothing = ["scope", "block", "bigint(NULL) AS token", "1D AS reach"]
+    return (
+        holders.unionByName(blocks.selectExpr(*of_nothing))
+        .withColumn("role", F.lit("holder"))
+        .unionByName(homes.selectExpr("*", "1D AS reach", "'home' AS role"))
+        .unionByName(fillers.selectExpr(*of_nothing, "'filler' AS role").distinct())
+    )
+
+
 def _visits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.StructArray | None]]:
     for batch in batches:
         for queries, entries in zip(batch["queries"], batch["entries"], strict=True):
@@ -96,12 +117,11 @@ def _by_id(queries: pa.StructArray, items: pa.StructArray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CosineIndex:
-    """A table with one row per block, which can be saved, and the number ``k`` of matches that it can give a query."""
+    """Two tables that can be saved, and the number ``k`` of matches that they can give a query."""
 
-    blocks: DataFrame
+    blocks: KeyedTable
+    postings: KeyedTable
     k: int
-    size: int
-    """About how many bytes the blocks take."""
 
     @classmethod
     def build(cls, items: DataFrame, weights: DataFrame, k: int) -> CosineIndex:
@@ -128,31 +148,32 @@ class CosineIndex:
         order = ["scope", "entry.terms.token", "entry.item.item_id"]
         entries = vectors.select("scope", F.struct("terms", "kind", "cap", "rank", "item").alias("entry"))
         ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-        blocks, measured = materialize_measured(_cut_into_blocks(ordered, BLOCK_ITEMS), size=F.expr(_BLOCK_BYTES))
-        return cls(blocks, k, measured["size"] or 0)
+        blocks = KeyedTable.of(_cut_into_blocks(ordered, BLOCK_ITEMS), ["scope", "block"], _BLOCK_BYTES)
+        return cls(blocks, KeyedTable.of(_postings(blocks.rows, k), ["scope", "token"]), k)
 
     def plus(self, other: CosineIndex) -> CosineIndex:
-        """This index together with one of other scopes."""
-        return CosineIndex(self.blocks.unionByName(other.blocks), self.k, self.size + other.size)
-
-    def _reaches(self) -> DataFrame:
-        return self.blocks.selectExpr("scope", "block", "inline(arrays_zip(token, reach))")
+        """This index together with a newly built one of other scopes."""
+        return CosineIndex(self.blocks.plus(other.blocks), self.postings.plus(other.postings), self.k)
 
     def _gathered(self, visits: DataFrame) -> DataFrame:
-        """Put the ``query`` rows that visit a ``block`` beside its entries, a bounded number at a time."""
-        place = "row_number() OVER (PARTITION BY scope, block, queue ORDER BY query.key)"
-        entries = self.blocks.select("scope", "block", "entries")
-        entries = entries.hint("broadcast" if self.size <= layout.BROADCAST_BYTES else "merge")
+        """Put the ``query`` rows that visit a ``block`` beside its entries, in parties that follow their count."""
+        visits, measured = materialize_measured(visits.withColumn("goal", F.xxhash64("scope", "block")), n=F.count("*"))
+        party = F.lit(0)
+        if measured["n"] > QUERIES_PER_PARTY:
+            loads = visits.groupBy("goal").agg(F.ceil(F.count("*") / QUERIES_PER_PARTY).alias("parties"))
+            visits = visits.join(as_lookup(loads.where("parties > 1")), "goal", "left")
+            party = F.expr("pmod(xxhash64(query.key), coalesce(parties, 1))")
+        keys = ["scope", "block", "party"]
         parties = (
-            visits.withColumn("queue", F.expr(f"pmod(hash(query.key), {_QUEUES_PER_BLOCK})"))
-            .withColumn("party", F.expr(f"{place} DIV {_QUERIES_PER_VISIT}"))
-            .groupBy("scope", "block", "queue", "party")
+            widen(visits.withColumn("party", party), *keys)
+            .groupBy(*keys)
             .agg(F.collect_list("query").alias("queries"))
-            .join(entries, ["scope", "block"], "left")
+            .join(self.blocks.lookup(visits).select("scope", "block", "entries"), ["scope", "block"], "left")
         )
-        return widen(parties, "block", "queue", "party").select("queries", "entries")
+        # Spark leaves this second shuffle out if the blocks were broadcast.
+        return widen(parties, *keys).select("queries", "entries")
 
-    def _probes(self, queries: DataFrame, weights: DataFrame, least_level: int | None) -> DataFrame:
+    def _probes(self, queries: DataFrame, weights: DataFrame, homes: DataFrame, least_level: int | None) -> DataFrame:
         """Each ``query`` with its ``floor``, per ``token`` that can reach it, and the reach ``needed`` of an item.
 
         The floor is ``least_level``, or else the k-th level in the query's first block. One more row, with a null
@@ -171,8 +192,7 @@ class CosineIndex:
                 needs = pa.ListArray.from_arrays(np.searchsorted(terms.owners, np.arange(len(party) + 1)), needed)
                 yield pa.record_batch([party, floors, needs], names=["query", "floor", "needed"])
 
-        homes = self._reaches().groupBy("scope", F.col("token").alias("hashed"))
-        homes = homes.agg(F.expr("max(struct(round(reach, 6), block)).block AS home"))
+        homes = homes.selectExpr("scope", "token AS hashed", "block AS home")
         homed = as_lookup(weights.withColumn("hashed", F.xxhash64("token")).join(homes, ["scope", "hashed"], "left"))
         home = F.expr("max(struct(idf, home)) FILTER (WHERE home IS NOT NULL)")["home"].alias("block")
         vectors = weighted_vectors(queries, homed, home)
@@ -210,19 +230,13 @@ class CosineIndex:
                 columns = [party.field("key").take(pairs[0]), scores[pairs], found[pairs], ties[pairs]]
                 yield pa.record_batch([*columns, entries.to_struct_array()], names=schema.names)
 
-        # Among scores of 0 the lowest ids win, so only their blocks are needed, unless ties are broken in another way.
-        fillers = self.blocks
-        if tie_break is _by_id:
-            listed = self.blocks.selectExpr("scope", "block", "inline(entries)").withColumnRenamed("kind", "category")
-            fillers = diversified_top_k(listed.drop("terms"), ["scope"], ["item.item_id"], k, F.col("cap"))
-        fillers = fillers.selectExpr("scope", "block", "bigint(NULL) AS token", "1D AS reach").distinct()
-        reaches = self._reaches().unionByName(fillers).toDF("held_in", "block", "held", "reach")
+        asked = "explode(array_append(transform(tokens, token -> xxhash64(token)), bigint(NULL))) AS token"
+        postings = self.postings.lookup(queries.selectExpr("scope", asked))
         least_level = None if min_score is None else round(min_score * 10**SCORE_DECIMALS)
-        probes, reaches = run_together(
-            queries.sparkSession,
-            lambda: self._probes(queries, weights, least_level),
-            lambda: as_lookup(reaches),
-        )
+        probes = self._probes(queries, weights, postings.where("role = 'home'"), least_level)
+        # Among scores of 0 the lowest ids win, so only their blocks are needed, unless ties are broken in another way.
+        role = F.when(F.col("token").isNull() & (tie_break is _by_id), "filler").otherwise("holder")
+        reaches = postings.where(F.col("role") == role).withColumnsRenamed({"scope": "held_in", "token": "held"})
         within_reach = F.expr("scope = held_in AND token <=> held AND reach >= needed")
         visits = (
             probes.join(reaches, within_reach, "left")
@@ -231,7 +245,7 @@ class CosineIndex:
             .agg(F.collect_set("block").alias("blocks"), F.any_value("query", True).alias("query"))
             .selectExpr("scope", "query", "explode(array_compact(array_union(blocks, array(query.block)))) AS block")
         )
-        entry = self.blocks.select(F.col("entries")[0].dropFields("terms").alias("entry")).schema
+        entry = self.blocks.rows.select(F.col("entries")[0].dropFields("terms").alias("entry")).schema
         schema = StructType([*StructType.fromDDL("key string, score double, level bigint, tie double"), *entry])
         return self._gathered(visits).mapInArrow(score, schema.toNullable())
 

@@ -26,14 +26,23 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     return "8"
 
 
-def as_lookup(df: DataFrame) -> DataFrame:
-    """Prepare the right side of a join whose left side may have hot keys.
+def row_bytes(schema: StructType) -> str:
+    """SQL for about how much memory a row takes."""
+    return " + ".join(["16L", *(_bytes_of(f"`{field.name}`", field.dataType) for field in schema)])
+
+
+def join_side(stored: DataFrame, size: int) -> DataFrame:
+    """Broadcast rows that were measured to be small.
 
-    The frame is checkpointed and measured in one pass. It is broadcast only if it proves small. Otherwise
-    it joins as a plain shuffled table, the one shape in which adaptive execution splits skewed partitions.
+    Others join as a plain shuffled table, the one shape in which adaptive execution splits skewed partitions.
     """
-    stored, measured = materialize_measured(df.alias("row"), size=F.expr(f"sum({_bytes_of('`row`', df.schema)})"))
-    return F.broadcast(stored) if (measured["size"] or 0) <= BROADCAST_BYTES else stored.hint("merge")
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")
+
+
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Prepare the right side of a join whose left side may have hot keys: checkpoint and measure it in one pass."""
+    stored, measured = materialize_measured(df, size=F.expr(f"sum({row_bytes(df.schema)})"))
+    return join_side(stored, measured["size"] or 0)
 
 
 def spread(df: DataFrame) -> DataFrame:

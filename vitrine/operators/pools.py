@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.text import build_tokens, split_list
 from vitrine.operators.layout import as_lookup
 from vitrine.operators.tfidf import idf
+from vitrine.sources.keyed_tables import KeyedTable
 from vitrine.vocabulary import BOTTOM_CATEGORIES, SEGMENTS, TOP_CATEGORIES
 from vitrine.workspace import materialize_measured
 
@@ -85,9 +86,9 @@ class Shelves:
     """The complete catalog items, sorted onto shelves and counted once, for any number of requests."""
 
     items: DataFrame
-    token_counts: DataFrame
+    token_counts: KeyedTable
     """The ``df`` holders of each ``token`` on each ``shelf``."""
-    facet_counts: DataFrame | None
+    facet_counts: KeyedTable | None
     """If a shelf is short, what each facet adds to tiers 2 and 3: holders of a ``token``, and members under null."""
     sizes: dict[str, int]
     short: dict[str, int]
@@ -112,8 +113,9 @@ class Shelves:
         items, sizes = materialize_measured(shelved, **{shelf: F.count_if(F.col("shelf") == shelf) for shelf in needed})
         short = {shelf: size for shelf, size in needed.items() if 1 + sizes[shelf] < size}
         tokens = items.where("shelf IS NOT NULL").selectExpr("shelf", "explode(array_distinct(tokens)) AS token")
-        token_counts = as_lookup(tokens.groupBy("shelf", "token").agg(F.count("*").alias("df")))
-        return cls(items, token_counts, as_lookup(_facet_counts(items)) if short else None, sizes, short, style_tokens)
+        token_counts = KeyedTable.of(tokens.groupBy("shelf", "token").agg(F.count("*").alias("df")), ["shelf", "token"])
+        facet_counts = KeyedTable.of(_facet_counts(items), ["segment", "facet", "token"]) if short else None
+        return cls(items, token_counts, facet_counts, sizes, short, style_tokens)
 
     def full_items(self) -> DataFrame:
         """The items of the shelves that are one pool for all their queries, with the shelf as ``scope``."""
@@ -122,7 +124,8 @@ class Shelves:
 
     def full_weights(self) -> DataFrame:
         """The weights of those items' tokens."""
-        return _weights(self.token_counts.withColumnRenamed("shelf", "scope"), 1 + _lookup(self.sizes, F.col("scope")))
+        holders = self.token_counts.lookup().withColumnRenamed("shelf", "scope")
+        return _weights(holders, 1 + _lookup(self.sizes, F.col("scope")))
 
 
 class Pools:
@@ -140,10 +143,10 @@ class Pools:
     def _widen(self, queries: DataFrame) -> DataFrame:
         """One row per pool whose shelf is too small, with the tiers it uses and the members they add."""
         pools = queries.selectExpr("scope", "segment", "shelf", f"{_FACETS}.facet AS facets").distinct()
-        counts = self._shelves.facet_counts.where("token IS NULL")
+        facets = pools.selectExpr("*", "explode(facets) AS facet")
+        counts = self._shelves.facet_counts.lookup(facets.selectExpr("*", "string(NULL) AS token"))
         tiers = (
-            pools.selectExpr("*", "explode(facets) AS facet")
-            .join(counts, ["segment", "facet"], "left")
+            facets.join(counts.where("token IS NULL"), ["segment", "facet"], "left")
             .fillna(0, ["tier2", "tier3"])
             .groupBy(*pools.columns)
             .agg(
@@ -189,12 +192,12 @@ class Pools:
         if items is not None:
             documents = documents.union(items.select(*documents.columns))
         tokens = documents.selectExpr("scope", "shelf", "explode(tokens) AS token").distinct()
-        holders = tokens.join(self._shelves.token_counts, ["shelf", "token"], "left").fillna(0, ["df"]).drop("shelf")
+        counts = self._shelves.token_counts.lookup(tokens)
+        holders = tokens.join(counts, ["shelf", "token"], "left").fillna(0, ["df"]).drop("shelf")
         if self._widened is not None:
+            facets = holders.join(self._widened, "scope", "left").selectExpr("*", "explode_outer(facets) AS facet")
             holders = (
-                holders.join(self._widened, "scope", "left")
-                .selectExpr("*", "explode_outer(facets) AS facet")
-                .join(self._shelves.facet_counts, ["segment", "facet", "token"], "left")
+                facets.join(self._shelves.facet_counts.lookup(facets), ["segment", "facet", "token"], "left")
                 .groupBy("scope", "token")
                 .agg(F.expr("max(df) + coalesce(sum(tier2 + if(third, tier3, 0)), 0) AS df"))
             )

@@ -7,18 +7,21 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vitrine.operators.catalog import complete_items
 from vitrine.operators.cosine_index import CosineIndex
 from vitrine.operators.layout import as_lookup
 from vitrine.operators.pools import SIDES, Pools, Shelves, Side
 from vitrine.operators.tie_draws import search_with_random_ties
+from vitrine.sources.keyed_tables import KeyedTable
 from vitrine.sources.sinks import PARQUET
-from vitrine.sources.tables import rows_to_frame
-from vitrine.workspace import claim_folder, run_together
+from vitrine.workspace import claim_folder, read_file, run_together, write_file
 
 QUERY_KEY = ("post_id", "side")
 
+_MOST_SETTINGS_BYTES = 1024 * 1024
+
 
 def mark_annotated(items: DataFrame, annotations: DataFrame) -> DataFrame:
     """Add ``annotated``: whether the item's picture has an annotation file, without which it cannot be shown."""
@@ -60,25 +63,36 @@ class Recommender:
 
     def save(self, folder: str) -> None:
         """Write all that :meth:`load` needs to answer requests, in any session and without the catalog."""
-        shelves, spark = self._shelves, self._index.blocks.sparkSession
+        shelves, spark = self._shelves, self._shelves.items.sparkSession
         claim_folder(spark, folder)
-        tables = dict(blocks=self._index.blocks, token_counts=shelves.token_counts, facet_counts=shelves.facet_counts)
-        writes = [partial(PARQUET.write, df, f"{folder}/{name}") for name, df in tables.items() if df is not None]
-        run_together(spark, *writes, partial(PARQUET.write, shelves.items, f"{folder}/items"))
-        settings = json.dumps([self._k, self._index.size, shelves.sizes, shelves.short, shelves.style_tokens])
-        PARQUET.write(rows_to_frame(spark, [(settings,)], "settings string"), f"{folder}/settings")
+        tables = {"blocks": self._index.blocks, "postings": self._index.postings, "token_counts": shelves.token_counts}
+        if shelves.facet_counts is not None:
+            tables["facet_counts"] = shelves.facet_counts
+        *saved, _ = run_together(
+            spark,
+            *(partial(table.save, f"{folder}/{name}") for name, table in tables.items()),
+            partial(PARQUET.write, shelves.items, f"{folder}/items", ["shelf"]),
+        )
+        settings = {
+            "k": self._k,
+            "shelves": {"sizes": shelves.sizes, "short": shelves.short, "style_tokens": shelves.style_tokens},
+            "items": shelves.items.schema.jsonValue(),
+            "tables": dict(zip(tables, saved, strict=True)),
+        }
+        write_file(spark, f"{folder}/settings.json", json.dumps(settings).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Recommender:
-        """The recommender that was saved in ``folder``, with its kind of style tokens."""
-
-        def table(name: str) -> DataFrame:
-            return spark.read.parquet(f"{folder}/{name}")
+        """The recommender that was saved in ``folder``, with its kind of style tokens.
 
-        k, index_bytes, sizes, short, style_tokens = json.loads(table("settings").first().settings)
-        facet_counts = as_lookup(table("facet_counts")) if short else None
-        shelves = Shelves(table("items"), as_lookup(table("token_counts")), facet_counts, sizes, short, style_tokens)
-        return cls(shelves, k, CosineIndex(table("blocks"), k, index_bytes))
+        Loading reads no table. A small batch then reads only the counts and postings of its own tokens, and the blocks
+        that it visits.
+        """
+        settings = json.loads(read_file(spark, f"{folder}/settings.json", _MOST_SETTINGS_BYTES))
+        tables = {name: KeyedTable.load(spark, f"{folder}/{name}", saved) for name, saved in settings["tables"].items()}
+        items = PARQUET.read(spark, f"{folder}/items", StructType.fromJson(settings["items"]))
+        shelves = Shelves(items, tables["token_counts"], tables.get("facet_counts"), **settings["shelves"])
+        return cls(shelves, settings["k"], CosineIndex(tables["blocks"], tables["postings"], settings["k"]))
 
     def recommend(
         self, queries: DataFrame, tie_seed: int | None = None, carry: Sequence[str] = (), key: Sequence[str] = QUERY_KEY
@@ -88,7 +102,7 @@ class Recommender:
         Args:
             queries: ``post_id``, ``side``, ``segment``, ``style`` and ``material``. It is read several times.
             tie_seed: draw the winners among tied items anew for each post, instead of taking the lowest ids.
-            carry: further catalog columns to return with each item.
+            carry: further catalog columns to return with each item. They are read for the whole catalog.
             key: the columns that tell queries apart, in place of ``post_id`` and ``side``.
         """
         pools = Pools(self._shelves, queries)
