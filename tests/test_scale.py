@@ -7,6 +7,7 @@ from tests.support import assert_rows, rows_of
 from vitrine.operators import layout
 from vitrine.plans import all_jobs, check_queries
 from vitrine.session import temporary_settings
+from vitrine.workspace import materialize
 
 
 def plan_of(df):
@@ -33,6 +34,14 @@ def test_spark_can_split_a_hot_key_that_joins_a_large_lookup(spark, as_on_a_clus
         assert "skew=true" in plan_of(joined)
 
 
+def test_size_estimates_do_not_run_away_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(9):
+        rows = materialize(rows.join(rows.alias("second"), "id").join(rows.alias("third"), "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 1000
+    assert sorted(rows.collect()) == [(0,), (1,), (2,)]
+
+
 def test_a_salted_join_gives_every_pair_once(spark):
     left = spark.range(40).selectExpr("id AS a", "id DIV 30 AS key")
     right = spark.range(90).selectExpr("id AS b", "id DIV 88 AS key")

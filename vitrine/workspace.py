@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 OUTPUT_MARKER = "_VITRINE_OUTPUT"
 
+_MOST_ESTIMATE_BITS = 256
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -135,10 +137,23 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """Forget a size estimate that says nothing any more.
+
+    A checkpoint inherits the estimate of its plan, and every join multiplies those of its sides. A loop soon arrives at
+    numbers of millions of digits, and planning then takes longer than the work.
+    """
+    spark, execution = stored.sparkSession, stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes().bit_length() <= _MOST_ESTIMATE_BITS:
+        return stored
+    unestimated = spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(unestimated, spark)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, for frames that are read several times."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return _without_runaway_estimate(df.checkpoint())
 
 
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
