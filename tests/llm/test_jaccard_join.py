@@ -52,18 +52,50 @@ def test_the_join_loses_no_link_however_sets_are_grouped(spark, as_on_a_cluster,
     assert sorted(map(tuple, joined.links.collect())) == expected
 
 
-def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    draw, original = random.Random(2), prose(2, 150)
-    texts = [edited(draw, edited(draw, original)) for _ in range(3000)] + [original] * 5
-    open_groups, compared = operator._open_groups, []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of sets each opening of groups has compared."""
+    open_groups, counts = operator._open_groups, []
 
     def watched(tiles, *arguments):
-        compared.append(tiles.agg(F.expr("coalesce(sum(size(queries) * size(members)), 0)")).first()[0])
+        counts.append(tiles.agg(F.expr("coalesce(sum(size(queries) * size(members)), 0)")).first()[0])
         return open_groups(tiles, *arguments)
 
     monkeypatch.setattr(operator, "_open_groups", watched)
+    return counts
+
+
+def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, compared):
+    draw, original = random.Random(2), prose(2, 150)
+    texts = [edited(draw, edited(draw, original)) for _ in range(3000)] + [original] * 5
     assert {row.component_id for row in near_duplicate_components(documents(spark, texts)).collect()} == {0}
-    assert compared[0] < 10 * len(texts)
+    assert sum(compared) < 10 * len(texts)
+
+
+def filled_forms(count, values=4):
+    """One text of 150 words with ten fields. Two forms link if at most four fields differ."""
+    draw, words = random.Random(4), prose(4, 150).split()
+    return [
+        " ".join(f"field{at}value{draw.randrange(values)}" if at % 15 == 7 else word for at, word in enumerate(words))
+        for _ in range(count)
+    ]
+
+
+def test_comparisons_grow_in_step_with_the_forms_of_one_template(spark, compared):
+    totals = []
+    for count in (4000, 8000):
+        found = near_duplicate_components(documents(spark, filled_forms(count)))
+        assert {row.component_id for row in found.collect()} == {0}
+        totals.append(sum(compared) - sum(totals))
+    assert totals[1] < 2.6 * totals[0] and totals[1] < 8000**2 / 10
+
+
+def test_merging_crowds_loses_no_link_and_invents_none(spark):
+    texts = [*filled_forms(500, values=6), *families(2)]
+    sets = [brute_force.shingles(text) for text in texts]
+    classes = brute_force.components(range(len(sets)), brute_force.links(sets))
+    found = near_duplicate_components(documents(spark, texts), JoinSettings(group_sets=20, crowd_groups=2))
+    assert {row.doc_id: row.component_id for row in found.collect()} == classes
 
 
 def test_no_documents(spark):

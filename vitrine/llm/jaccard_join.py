@@ -7,6 +7,9 @@
    hold one of the set's rarest tokens, which are the only ones for which that bound can suffice.
 5. Only the groups whose bound does suffice are opened, and their members compared with the set.
 
+Texts from one template defeat that bound: all their unions are alike. Where only classes are wanted, each group of such
+a crowd is therefore first compared with two others, and the sets that this connects are not compared any further.
+
 The partition decides only how much work there is. No link depends on it. Shingles are compared by 64-bit hashes.
 """
 
@@ -25,18 +28,21 @@ from pyspark.sql import functions as F
 from vitrine.llm.components import connected_components
 from vitrine.llm.frames import lookup, map_batches, settle
 from vitrine.llm.shingles import document_sets
-from vitrine.operators.layout import once, widen
+from vitrine.operators.layout import once, salted_join, widen
+from vitrine.operators.ranking import number_rows
 
 _TOKENS_PER_PRODUCT = 4096
 
 
 class JoinSettings(NamedTuple):
-    """What counts as a link, and how large groups are on average at most. Their size changes no result."""
+    """What counts as a link, and how large groups are on average at most. Sizes change no result."""
 
     shingle_words: int = 5
     threshold: float = 0.75
     group_sets: int = 256
     group_tokens: int = 250_000
+    crowd_groups: int = 8
+    """Groups form a crowd if more than so many, of several families, would be paired by one token."""
 
     @property
     def fraction(self) -> tuple[int, int]:
@@ -91,19 +97,17 @@ def _partition(distinct: DataFrame, settings: JoinSettings, every_link: bool) ->
         .withColumn("family", F.expr("concat(leader, binary(if(joined, '', string(block))))"))
     )
     # With the leader among its keys, this aggregation would reuse the join's shuffle and keep a family in one task.
-    return settle(
-        placed.groupBy("group", "family", "hub", "joined")
-        .agg(F.collect_list(F.struct("id", "tokens")).alias("members"))
-        .selectExpr(
-            "*",
-            "array_distinct(flatten(members.tokens)) AS union",
-            "array_min(transform(members, member -> size(member.tokens))) AS smallest",
-        )
-    )
+    members = F.collect_list(F.struct("id", "tokens")).alias("members")
+    return _with_unions(placed.groupBy("group", "family", "hub", "joined").agg(members))
 
 
-def _candidate_families(groups: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Pairs of a ``group`` and a later ``family`` that may hold a link, from the token-group matrix.
+def _with_unions(groups: DataFrame) -> DataFrame:
+    smallest = "array_min(transform(members, member -> size(member.tokens))) AS smallest"
+    return settle(groups.selectExpr("*", "array_distinct(flatten(members.tokens)) AS union", smallest))
+
+
+def _prefixes(groups: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The entries of the token-group matrix by which a ``group`` can be linked to another ``family``.
 
     Tokens that stay within one family come first, and the others in order of the number of groups that hold them. The
     first token that two linked sets share must leave enough of each set behind it, which rules out a set's commonest
@@ -119,7 +123,7 @@ def _candidate_families(groups: DataFrame, settings: JoinSettings) -> DataFrame:
         .groupBy("group")
         .agg(F.sort_array(F.collect_list(F.struct("groups", "token")))["token"].alias("by_rarity"))
     )
-    prefixes = settle(
+    return settle(
         groups.join(by_rarity, "group")
         .selectExpr("group", "family", "by_rarity", "inline(members)")
         .selectExpr("group", "family", "bigint(size(tokens)) AS size", "array_intersect(by_rarity, tokens) AS outward")
@@ -130,26 +134,30 @@ def _candidate_families(groups: DataFrame, settings: JoinSettings) -> DataFrame:
         .groupBy("token", "family", "group")
         .agg(F.min("size").alias("size"), F.max("partner_size").alias("partner_size"))
     )
+
+
+def _candidate_families(prefixes: DataFrame) -> DataFrame:
+    """Pairs of a ``group`` and a later ``family`` that may hold a link."""
     others = settle(
         prefixes.groupBy("token", F.col("family").alias("other")).agg(
             F.min("size").alias("other_size"), F.max("partner_size").alias("other_partner_size")
         )
     )
     return (
-        prefixes.join(others, "token")
+        salted_join(prefixes, others, ["token"], "other")
         .where("family < other AND size <= other_partner_size AND other_size <= partner_size")
         .selectExpr("group", "other AS family")
         .distinct()
     )
 
 
-def _qualifying_queries(groups: DataFrame, settings: JoinSettings) -> DataFrame:
+def _qualifying_queries(groups: DataFrame, prefixes: DataFrame, settings: JoinSettings) -> DataFrame:
     """The ``queries`` from one group whose overlap with the union of a target ``group`` is enough for a link."""
     least, whole = settings.fraction
     bound = "size(array_intersect(union, query.tokens))"
     least_sizes = f"size(query.tokens) + greatest(smallest, {least}L * size(query.tokens) div {whole})"
     qualifying = F.expr(f"filter(members, query -> {least + whole}L * {bound} >= {least}L * ({least_sizes}))")
-    unions = lookup(_candidate_families(groups, settings)).join(
+    unions = lookup(_candidate_families(prefixes)).join(
         groups.selectExpr("family", "group AS target", "union", "smallest"), "family"
     )
     return (
@@ -210,10 +218,9 @@ def _open_groups(tiles: DataFrame, settings: JoinSettings, every_link: bool) ->
     return map_batches(tiles.select("queries", "members"), compare, "a bigint, b bigint, similarity double")
 
 
-def _links(distinct: DataFrame, settings: JoinSettings, every_link: bool) -> DataFrame:
-    """All links between distinct sets, or else a few edges that connect the same sets."""
-    groups = _partition(distinct, settings, every_link)
-    across = _qualifying_queries(groups, settings).join(groups.select("group", "members"), "group")
+def _edges(groups: DataFrame, visitors: DataFrame, settings: JoinSettings, every_link: bool) -> DataFrame:
+    """Open each group for the ``queries`` that visit it, and for its own members unless they are joined already."""
+    across = visitors.join(groups.select("group", "members"), "group")
     within = groups.where("NOT joined AND size(members) > 1").selectExpr("group", "members AS queries", "members")
     tiles = widen(across.unionByName(within), "group", F.expr("array_min(queries.id)"))
     joined = groups.where("joined").selectExpr("array_union(members.id, array(hub)) AS ids")
@@ -221,6 +228,62 @@ def _links(distinct: DataFrame, settings: JoinSettings, every_link: bool) -> Dat
     return _open_groups(tiles, settings, every_link).unionByName(stars, allowMissingColumns=True)
 
 
+def _crowds(prefixes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each ``group`` that stands in a crowd, with its ``family`` and the token of its largest ``crowd``."""
+    mixed = F.expr("min(xxhash64(family)) < max(xxhash64(family)) AS mixed")
+    tokens = prefixes.groupBy("token").agg(F.count("*").alias("groups"), mixed)
+    crowded = prefixes.join(lookup(tokens.where(f"mixed AND groups > {settings.crowd_groups}")), "token")
+    return settle(crowded.groupBy("group", "family").agg(F.expr("max(struct(groups, token)).token AS crowd")))
+
+
+def _merge_crowds(groups: DataFrame, crowds: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """Compare each crowd's groups in a ring. Returns the edges found, and the groups of their families cut anew.
+
+    A group's members in its commonest component join that component's family, and the rest form a group of their own.
+    Both name the group that they came from as ``parent``.
+    """
+    involved = groups.join(lookup(crowds.select("family").distinct()), "family", "left_semi")
+    ring = number_rows(crowds.withColumn("draw", F.xxhash64("group")), ["draw", "group"], ["crowd"])
+    before = ring.selectExpr("crowd", "(position + 1) % total AS position", "group AS visitor", "family AS own")
+    neighbours = lookup(ring.join(before, ["crowd", "position"]).where("family != own").select("group", "visitor"))
+    visitors = involved.selectExpr("group AS visitor", "members AS queries").join(neighbours, "visitor").drop("visitor")
+    components = connected_components(_edges(involved, visitors, settings, every_link=False))
+    majorities = lookup(
+        involved.selectExpr("group", "explode(members.id) AS node")
+        .join(components, "node", "left")
+        .groupBy("group", F.coalesce("component", "node").alias("hub"))
+        .agg(F.collect_list("node").alias("ids"))
+        .groupBy("group")
+        .agg(F.expr("max(struct(size(ids) AS size, hub, ids)) AS majority")),
+        8 * F.col("majority.size"),
+    )
+    inside = "array_contains(majority.ids, member.id)"
+    halves = f"""stack(2,
+        concat(group, X'01'), binary(string(majority.hub)), true, filter(members, member -> {inside}),
+        concat(group, X'00'), concat(group, X'00'), false, filter(members, member -> NOT {inside})
+    ) AS (group, family, joined, members)"""
+    cut = involved.join(majorities, "group").selectExpr("group AS parent", "majority.hub", halves)
+    return components.toDF("a", "b"), _with_unions(cut.where("size(members) > 0"))
+
+
+def _links(distinct: DataFrame, settings: JoinSettings, every_link: bool) -> DataFrame:
+    """All links between distinct sets, or else a few edges that connect the same sets."""
+    groups = _partition(distinct, settings, every_link)
+    prefixes = _prefixes(groups, settings)
+    if every_link or (crowds := _crowds(prefixes, settings)).isEmpty():
+        return _edges(groups, _qualifying_queries(groups, prefixes, settings), settings, every_link)
+
+    merged, recut = _merge_crowds(groups, crowds, settings)
+    heirs = lookup(recut.selectExpr("parent AS group", "group AS heir", "family AS heir_family"))
+    groups = groups.join(heirs, "group", "left_anti").unionByName(recut.drop("parent"))
+    # What bounds a group also bounds its parts, so the matrix need not be built again.
+    prefixes = prefixes.join(heirs, "group", "left").selectExpr(
+        "token", "size", "partner_size", "coalesce(heir, group) AS group", "coalesce(heir_family, family) AS family"
+    )
+    edges = _edges(groups, _qualifying_queries(groups, prefixes, settings), settings, every_link)
+    return edges.unionByName(merged, allowMissingColumns=True)
+
+
 def _per_document(sets: DataFrame, by_digest: DataFrame, name: str) -> DataFrame:
     """Hand the column ``name`` from sets to their documents. A document that links to none has its own id there."""
     rows = sets.selectExpr("doc_id", "size AS n_shingles", "if(doc_id IS NULL, NULL, digest) AS digest")
@@ -248,7 +311,7 @@ def near_duplicate_components(docs: DataFrame, settings: JoinSettings = JoinSett
 
     A text that is null or has no word has no shingles and links to nothing. Every row gives one row, and repeated rows
     are copies. Should two different sets have the same smallest ``doc_id``, they count as linked. A row without an id
-    links to nothing and has no component. Other columns are ignored.
+    links to nothing and has no component. An empty table gives no rows, and other columns are ignored.
     """
     sets = document_sets(docs, settings.shingle_words, settings.threshold)
     distinct = _distinct_sets(sets)
