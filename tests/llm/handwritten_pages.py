@@ -7,8 +7,10 @@ PARAGRAPHS = [
     "Surveyors have now traced the former channel, and found the ribs of a barge beneath the market square.",
 ]
 _HEADLINE, _BODY = f"<h1>{TITLE}</h1>", "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
-_ADVERT = '<div class="ad-slot">Sail away this summer with our lowest fares, for a limited time and while seats last.</div>'
-_COMMENT = "<li><b>A reader</b><p>My grandmother always said that there was a boat under the square, and nobody believed her.</p>"
+_ADVERT = """<div class="ad-slot">Sail away this summer with our lowest fares, for a limited time and while seats
+last.</div>"""
+_COMMENT = """<li><b>A reader</b><p>My grandmother always said that there was a boat under the square, and nobody
+believed her.</p>"""
 _ARTICLES = {
     "paywall": f'<article>{_HEADLINE}<div class="subscriber-content">{_BODY}</div></article>',
     "spacing": f'<article>{_HEADLINE}<div class="article-body padding-top">{_BODY}{_ADVERT}</div></article>',

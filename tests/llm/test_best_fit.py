@@ -53,7 +53,8 @@ def test_the_fullest_bin_closes_first():
 def test_pieces_hold_every_id_and_only_long_texts_are_cut(spark, tmp_path, vocabulary):
     texts = [*ODD_TEXTS, *(prose(seed, 7 * seed) for seed in range(90)), prose(0, 60_000), "a " * 2047, "a " * 2048]
     documents(spark, texts, 5).write.parquet(f"{tmp_path}/documents.parquet")
-    pieces, tokenizer, expected = jobs.fitted_pieces(spark, str(tmp_path)).collect(), Tokenizer.from_file(vocabulary), []
+    pieces = jobs.fitted_pieces(spark, str(tmp_path)).collect()
+    tokenizer, expected = Tokenizer.from_file(vocabulary), []
     for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         parts = np.split(ids, range(2048, len(ids), 2048))

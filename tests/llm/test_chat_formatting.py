@@ -62,6 +62,7 @@ def test_odd_and_long_conversations_are_read_back_whole(spark, part_turns):
     for conv_id, turns in ordered.items():
         listed = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         learned = "".join(text or "" for _, role, text in turns if role == "assistant")
+        escaped = [(role or "", escape(text or "")) for _, role, text in turns]
         expected.append(
             {
                 "conv_id": conv_id,
@@ -69,7 +70,7 @@ def test_odd_and_long_conversations_are_read_back_whole(spark, part_turns):
                 "turns_sha256": sha256(listed.encode()).hexdigest(),
                 "loss_chars": len(learned),
                 "loss_sha256": sha256(learned.encode()).hexdigest(),
-                "formatted_chars": len(instruction_template([(role or "", escape(text or "")) for _, role, text in turns])),
+                "formatted_chars": len(instruction_template(escaped)),
                 "rewrites_history": False,
             }
         )
@@ -78,7 +79,7 @@ def test_odd_and_long_conversations_are_read_back_whole(spark, part_turns):
 
 
 def long_conversation(spark, length):
-    turns = [("system", "be brief"), *((["user", "assistant", "assistant"][n % 3], f"said {n}") for n in range(1, length))]
+    turns = [("system", "be brief"), *(("assistant" if n % 3 else "user", f"said {n}") for n in range(1, length))]
     return turns, frame(spark, [(1, n, *turn) for n, turn in enumerate(turns)], SCHEMAS["conversations"])
 
 

@@ -39,8 +39,9 @@ def test_every_prefix_of_the_schedule_keeps_the_weights(spark):
 
 def simulated_slots(mix, targets):
     """The words that each row gives when the slots are dealt one by one, each taking its source's next block."""
-    visits = mix.documents.selectExpr("*", "explode(array(0, 1)) AS epoch").selectExpr("*", "xxhash64(0, epoch, key) AS draw")
-    sources, in_order = sorted(targets, key=lambda name: (name is None, name)), visits.orderBy("epoch", "draw", "row").collect()
+    visits = mix.documents.selectExpr("*", "explode(array(0, 1)) AS epoch")
+    in_order = visits.orderBy("epoch", F.expr("xxhash64(0, epoch, key)"), "row").collect()
+    sources = sorted(targets, key=lambda name: (name is None, name))
     words = [iter([row.row for row in in_order if row.source == name for _ in range(row.size)]) for name in sources]
     bounds, taken = np.cumsum([targets[name] for name in sources]), Counter()
     for slot in range(math.ceil(bounds[-1] / mix.block_words)):

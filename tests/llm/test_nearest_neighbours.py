@@ -68,7 +68,7 @@ def test_of_two_queries_with_one_id_only_the_least_asks(spark):
 def test_the_visits_to_one_shard_spread_over_tasks(spark, monkeypatch):
     table = spark.range(1, 401).selectExpr("id AS vec_id", "array(float(sin(id)), float(cos(id))) AS embedding")
     index, map_batches, visits = build_index(table), nearest_neighbours.map_batches, []
-    monkeypatch.setattr(nearest_neighbours, "map_batches", lambda *given: visits.append(given[0]) or map_batches(*given))
+    monkeypatch.setattr(nearest_neighbours, "map_batches", lambda *call: visits.append(call[0]) or map_batches(*call))
     assert search_index(index, table, k=1, block_rows=4).count() == 400
     loads = visits[0].groupBy(F.spark_partition_id()).agg(F.sum(F.size("queries"))).collect()
     assert index.count() == 1 and max(load for _, load in loads) < 200

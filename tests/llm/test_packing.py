@@ -77,7 +77,8 @@ def test_the_stored_order_holds_however_files_are_split_and_combined(spark, tmp_
     for number, ids in zip([9, 10, 11, 12], np.split(np.arange(200), [5, 120, 130])):
         table = pa.table({"doc_id": ids, "text": [prose(doc_id, 30) for doc_id in ids.tolist()]})
         pq.write_table(table, tmp_path / f"documents.parquet/part-{number}.parquet", row_group_size=10)
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": "1"}):
+    splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": "1"}
+    with temporary_settings(spark, splitting):
         pieces = jobs.packed_pieces(spark, str(tmp_path)).where("start = 0").orderBy("sequence_id", "offset").collect()
     assert [piece.doc_id for piece in pieces] == list(range(200))
 

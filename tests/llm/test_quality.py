@@ -108,7 +108,8 @@ def is_kept(text, references):
 def test_verdicts_equal_brute_force_from_clean_to_ever_more_spoilt_texts(spark, references):
     texts = []
     for seed in range(150):
-        words, spoilt = prose(seed, 200, ["en", "de"][seed % 2]).split(), [str.upper, "#{}".format, "x{}".format][seed % 3]
+        words = prose(seed, 200, ["en", "de"][seed % 2]).split()
+        spoilt = [str.upper, "#{}".format, "x{}".format][seed % 3]
         texts.append(" ".join(spoilt(word) if at < 4 * seed // 3 else word for at, word in enumerate(words)))
     expected = [is_kept(text, references.values()) for text in texts]
     judged = apply_quality_rules(documents(spark, texts), references).orderBy("doc_id")

@@ -119,7 +119,8 @@ def test_the_jobs_scores_are_those_of_its_trees_on_plainly_computed_features(spa
     found = sorted(jobs.url_verdicts(spark, str(tmp_path)).collect())
     bins = np.array([plain_bins(url, labelled) for url in urls])
     parsed = url_filter._parsed(frame(spark, enumerate(urls), "id int, url string"), F.col("id"))
-    assert [list(row[3:]) for row in sorted(url_filter._binned_features(parsed, trained.suffixes).collect())] == bins.tolist()
+    features = url_filter._binned_features(parsed, trained.suffixes)
+    assert [list(row[3:]) for row in sorted(features.collect())] == bins.tolist()
     scores = trained.trees.probabilities(bins)
     assert [row.block_score for row in found] == pytest.approx(scores)
     assert [row.verdict for row in found] == ["block" if score > 0.5 else "allow" for score in scores]

@@ -103,7 +103,7 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[T
 
 
 def _unsplittable() -> ValueError:
-    return ValueError("this template cannot render a conversation in parts; raise part_turns to the longest one's length")
+    return ValueError("this template cannot render a conversation in parts; raise part_turns to the greatest length")
 
 
 def _locate_after(template: Template, turns: Sequence[Turn], lead: int) -> tuple[str, list[TurnSpan]]:
@@ -200,7 +200,8 @@ def _end_to_end(parts: DataFrame) -> DataFrame:
     """Move each part's offset and spans by the length of the parts before it."""
     sized = parts.withColumn("length", F.length("formatted").cast("bigint"))
     moved = ", ".join(f"turn.{name} + before AS {name}" for name in TurnSpan._fields)
-    changes = {"offset": F.col("before"), "turns": F.expr(f"transform(turns, turn -> struct(turn.role, {moved}, turn.loss))")}
+    turns = F.expr(f"transform(turns, turn -> struct(turn.role, {moved}, turn.loss))")
+    changes = {"offset": F.col("before"), "turns": turns}
     return running_total(sized, "length", ["part"], ["conv_id"]).withColumns(changes).select(*parts.columns)
 
 

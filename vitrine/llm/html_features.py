@@ -57,10 +57,12 @@ class _Pages:
         self.kind = dict(zip(_TAG_KINDS, self.kinds.T, strict=True))
         self.tags = np.array(tags, object)
         numbers = {name: number for number, name in enumerate(set(names))}
-        self.names, self._words = np.array([numbers[name] for name in names]), [re.findall("[a-z]+", n) for n in numbers]
+        self.names = np.array([numbers[name] for name in names])
+        self._words = [re.findall("[a-z]+", name) for name in numbers]
         own_chars = np.array([len(text) for text in self.texts])
         self.own_plain = own_chars - links
-        self.chars, self.plain, self.blocks = map(self.forest.subtree_sums, (own_chars, self.own_plain, self.kind["text"]))
+        self.chars, self.plain = map(self.forest.subtree_sums, (own_chars, self.own_plain))
+        self.blocks = self.forest.subtree_sums(self.kind["text"])
 
     def named(self, words: str) -> np.ndarray:
         """The elements with one of ``words``, or its plural, as a whole word of a name."""

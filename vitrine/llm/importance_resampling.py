@@ -2,7 +2,7 @@
 
 Both corpora are counted into one small histogram each. The log ratio of the two is an array of gains, and a document's
 weight is the sum of its features' gains. Adding Gumbel noise and taking the highest scores draws without replacement in
-proportion to the importance weights. The last score to be drawn is found by quickselect, so only the winners are sorted.
+proportion to the importance weights. The last score to be drawn is found by quickselect, so only winners are sorted.
 All logarithms are counted in thousandths, which makes every sum an exact integer.
 """
 

@@ -54,7 +54,7 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
-    """Allow or block every page's URL, by the rules or as learnt from labelled URLs, by default the table of that name."""
+    """Allow or block every page's URL by the rules, or else as learnt from labelled URLs, by default that table."""
     model = fit_url_model(read_corpus_table(spark, data_dir, "labelled_urls") if labelled is None else labelled)
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, model, URL_RULES).drop("url")

@@ -118,7 +118,8 @@ def _search(index: DataFrame, queries: DataFrame, k: int, block_rows: int, find:
 
     def once_per(name: str, rows: DataFrame, others: DataFrame) -> DataFrame:
         last = as_lookup(others.groupBy("dimension").agg(F.max(name).alias("last")))
-        return widen(rows.join(last, "dimension").withColumn(name, F.expr("explode(sequence(0, last))")), *keys).drop("last")
+        copies = rows.join(last, "dimension").withColumn(name, F.expr("explode(sequence(0, last))"))
+        return widen(copies.drop("last"), *keys)
 
     keys = ["dimension", "shard", "wave"]
     visits = once_per("shard", blocks, index).join(once_per("wave", index, blocks).hint("merge"), keys)
@@ -132,7 +133,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 96, b
 
     The score is the exact inner product in double precision, and ties go to the smaller id. A query never finds its own
     id. Queries are rows like those indexed and are left out for the same reasons. A query gets fewer rows if there are
-    fewer candidates of its length, and none from an empty index. Of different vectors under one id, only the least asks.
+    fewer candidates of its length, and none from an empty index. Of several vectors under one id, only the least asks.
     A wider ``beam`` buys recall with time.
     """
 

@@ -85,7 +85,8 @@ def pack_documents(
     pieces. Other columns are ignored. ``tokenizer_file`` is read once, where this function is called.
     """
     encoder = TextEncoder.from_file(tokenizer_file)
-    tokenized, stretch = _tokenized(docs, encoder, end_id, F.lit("") if order is None else order), ["stretch", "partition"]
+    tokenized = _tokenized(docs, encoder, end_id, F.lit("") if order is None else order)
+    stretch = ["stretch", "partition"]
     totals = tokenized.groupBy(*stretch).agg(F.sum("doc_tokens").alias("tokens"), F.min("preceding").alias("opening"))
     offsets = as_lookup(running_total(totals, "tokens", stretch).selectExpr(*stretch, "before - opening AS shift"))
     size, width = sequence_length, encoder.id_type.itemsize

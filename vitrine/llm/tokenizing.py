@@ -71,13 +71,13 @@ def _drops_white_space(definition: dict[str, Any]) -> bool:
 
 
 def _marks_word_ends(definition: dict[str, Any]) -> bool:
-    """Whether a plain word is put into lower case, holds no added token, and has one token that is marked as its last."""
-    model = definition["model"]
+    """Whether a plain word is put into lower case, holds no added token, and ends in a token that is marked so."""
+    model, splitters = definition["model"], definition["pre_tokenizer"].get("pretokenizers", [])
     return (
         {"type": "Lowercase"} in (definition["normalizer"] or {}).get("normalizers", [])
         and model.get("end_of_word_suffix") == _WORD_END
         and all(character + _WORD_END in model["vocab"] for character in ByteLevel.alphabet())
-        and [step.get("use_regex", True) for step in definition["pre_tokenizer"].get("pretokenizers", [])[1:]] == [False]
+        and [step.get("use_regex", True) for step in splitters[1:]] == [False]
         and not any(token["content"].isalpha() for token in definition["added_tokens"])
     )
 

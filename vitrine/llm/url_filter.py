@@ -102,7 +102,7 @@ def _binned_features(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
 def fit_url_model(labelled: DataFrame, settings: BoostingSettings = URL_BOOSTING, suffix_hosts: int = 10) -> UrlModel:
     """Learn from all rows that have a ``url`` and a boolean ``blocked``. A repeated row counts each time.
 
-    A suffix needs ``suffix_hosts`` labelled hosts to get statistics. With fewer, its block rate would merely repeat their
+    A suffix needs ``suffix_hosts`` labelled hosts to get statistics. With fewer, its block rate would only repeat their
     labels and teach nothing about unseen hosts. Without any labelled row, the model scores every URL 0.5.
     """
     parsed = _parsed(labelled.where("url IS NOT NULL AND blocked IS NOT NULL"), F.col("blocked"))
