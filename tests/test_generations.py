@@ -37,7 +37,8 @@ def test_every_generation_arrives_in_the_current_columns_and_a_rerun_adds_nobody
         ]
     assert len(written_rows(f"{out}/users")) == 4
     assert [row["username"] for row in written_rows(f"{out}/quarantine")] == ["lost"]
-    changes = {(row["generation"], row["change"], row["stored_as"] or row["name"]) for row in written_json(f"{out}/changes")}
+    report = written_json(f"{out}/changes")
+    changes = {(row["generation"], row["change"], row["stored_as"] or row["name"]) for row in report}
     assert {change[1:] for change in changes if change[0] == 1} == {
         *(("renamed", "idx"), ("widened", "idx"), ("renamed", "Image"), ("added", "user_code"), ("added", "age"))
     }
@@ -57,7 +58,11 @@ def test_chains_of_names_nested_fields_and_pushdown(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("columns", "complaint"),
-    [({"age": [2**40]}, "does not fit"), ({"age": ["7"]}, "does not fit"), ({"age": narrow(1), "years": narrow(2)}, "both")],
+    [
+        ({"age": [2**40]}, "does not fit"),
+        ({"age": ["7"]}, "does not fit"),
+        ({"age": narrow(1), "years": narrow(2)}, "both"),
+    ],
 )
 def test_a_generation_that_would_lose_values_is_refused(spark, tmp_path, columns, complaint):
     with pytest.raises(ValueError, match=complaint):

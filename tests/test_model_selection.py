@@ -44,16 +44,17 @@ def test_the_job_scores_refits_and_reports_like_numpy(spark, data, out):
             assert not own
             continue
         folds = [list(fold) for fold in np.array_split(train, 3)]
-        others = [[row for other in folds if other is not fold for row in other] for fold in folds]
+        splits = [(fold, [row for other in folds if other is not fold for row in other]) for fold in folds]
         scores = [
-            [slow.r_squared(fold, slow.Fit(rest, slow.COMPARED, penalty).predict(fold)) for fold, rest in zip(folds, others)]
+            [slow.r_squared(fold, slow.Fit(rest, slow.COMPARED, penalty).predict(fold)) for fold, rest in splits]
             for penalty in penalties
         ]
         assert [row["r2"] for row in own] == pytest.approx(sum(scores, []))
         assert [row["fold_rows"] for row in own] == list(map(len, folds)) * 3
         best = int(np.argmax([round(np.mean([r2 for r2 in found if r2 is not None]), 6) for found in scores]))
         predictions = slow.Fit(train, slow.COMPARED, penalties[best]).predict(test)
-        tested = [(True, pytest.approx(slow.r_squared(test, predictions))) if at == best else (False, None) for at in range(3)]
+        tested = [(False, None)] * 3
+        tested[best] = True, pytest.approx(slow.r_squared(test, predictions))
         assert [(row["best"], row["test_r2"]) for row in own[::3]] == tested
         report = {row["split"]: row for row in written_json(f"{out}/report/kind={kind}")}
         assert json.loads(report["train"]["settings"]) == {"penalty": penalties[best]}

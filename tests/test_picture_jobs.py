@@ -140,7 +140,7 @@ def test_photos_are_classified_by_the_exported_weights_as_by_the_trained_model(s
     photos = [{"image_id": -1, "collection": "car", "height": 2, "width": 2, "pixels": b"cut"}]
     for image_id, stored in planes.items():
         doubled = np.frombuffer(stored, np.uint8).reshape(3, 32, 32)[::-1].transpose(1, 2, 0).repeat(2, axis=1)
-        photos.append({"image_id": image_id, "collection": "car", "height": 32, "width": 64, "pixels": doubled.tobytes()})
+        photos.append(dict(image_id=image_id, collection="car", height=32, width=64, pixels=doubled.tobytes()))
     data = DataSet.create(tmp_path / "data", {"image_batches": batches, "photos": photos})
     found = {row["image_id"]: row for row in rows_of(jobs.photo_classification(spark, data.dir, out))}
     assert found.keys() == {-1, *planes} and found[-1]["predicted"] is None

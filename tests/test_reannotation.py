@@ -58,7 +58,7 @@ def test_photos_are_relabelled_as_by_a_merge_of_their_detections_and_twice_is_on
     def made_up(picture):
         box = (1.5, 0, picture.shape[1], picture.shape[0])
         classes = picture[0, 0, : picture.size % 7].tolist()
-        return [Detection(level % 14, 0.99 - 0.05 * at, box, picture[:, :, at] > 60) for at, level in enumerate(classes)]
+        return [Detection(level % 14, 0.99 - 0.05 * n, box, picture[:, :, n] > 60) for n, level in enumerate(classes)]
 
     detector = picture_by_picture(made_up)
     garments = {row["image_id"] for row in data.rows("photos") if row["collection"] == "garment"}
@@ -72,7 +72,8 @@ def test_photos_are_relabelled_as_by_a_merge_of_their_detections_and_twice_is_on
     assert_rows(result, annotations.merged_slots(merged), ignore=["verdict"])
     assert {row["image_id"] for row in written_rows(f"{out}/damaged_photos")} == garments - intact
 
-    rewritten = [dict(row, doc=json.dumps(row["document"])) for row in written_json(f"{out}/documents/outcome=accepted")]
+    accepted = written_json(f"{out}/documents/outcome=accepted")
+    rewritten = [dict(row, doc=json.dumps(row["document"])) for row in accepted]
     assert len(rewritten) + len(written_json(f"{out}/documents/outcome=quarantined")) == len(files)
     again = DataSet.create(tmp_path / "again", {"garment_annotations": rewritten, "photos": data.stored("photos")})
     verdicts = {(row["file_id"], row["slot"]): row["verdict"] for row in result if row["verdict"]}

@@ -131,7 +131,8 @@ def select_model(
         return sorted(regression_metrics(reduce(DataFrame.union, predictions), ["candidate"], label).collect())
 
     # The validator itself reports only means.
-    by_fold = run_together(samples.sparkSession, *(partial(fold_metrics, *fit) for fit in enumerate(validated.subModels)))
+    measuring = (partial(fold_metrics, fold, models) for fold, models in enumerate(validated.subModels))
+    by_fold = run_together(samples.sparkSession, *measuring)
     scores = [[metrics.r2 for metrics in own] for own in zip(*by_fold, strict=True)]
     means = [fmean(defined) if (defined := [r2 for r2 in own if r2 is not None]) else None for own in scores]
     best = int(np.argmax([-math.inf if mean is None else round(mean, 6) for mean in means]))

@@ -47,7 +47,8 @@ class Members(NamedTuple):
     @classmethod
     def of(cls, members: pa.StructArray) -> Members:
         """Read the members of one or more blocks."""
-        return cls(members.field("vec_id").to_numpy(), members.field("floor").to_numpy(), _matrix(members.field("unit")))
+        ids, floors, units = members.flatten()
+        return cls(ids.to_numpy(), floors.to_numpy(), _matrix(units))
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -176,7 +177,8 @@ def meetings(blocks: DataFrame, size: int) -> DataFrame:
     seats = widen(hosting, *tile).join(widen(visiting, *tile).hint("merge"), tile).mapInArrow(plan, _SEATS)
 
     meeting = ["host", "district", "party"]
-    seated = widen(seats, "block").join(widen(blocks.select("block", "label", "members"), "block").hint("merge"), "block")
+    members = widen(blocks.select("block", "label", "members"), "block")
+    seated = widen(seats, "block").join(members.hint("merge"), "block")
     return (
         widen(seated, *meeting)
         .groupBy(*meeting, "label")

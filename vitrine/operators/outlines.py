@@ -6,7 +6,7 @@ import numpy as np
 
 
 def trace_outline(mask: np.ndarray) -> list[tuple[int, int]]:
-    """The pixels ``(x, y)`` at which the border of the mask's first shape turns, counter-clockwise from its first pixel.
+    """The pixels ``(x, y)`` where the border of the mask's first shape turns, counter-clockwise from its first pixel.
 
     Pixels that touch at a corner belong to one shape, and holes do not count. An empty mask has no outline.
     """

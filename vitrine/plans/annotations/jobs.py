@@ -59,7 +59,8 @@ def photo_reannotation(
     folder = job_folder(spark, "photo_reannotation", out_dir)
     photos = read_table(spark, data_dir, "photos").where("collection = 'garment'").select("image_id", *PICTURE)
     pictured = photos.where(is_intact()).selectExpr("image_id AS file_id")
-    documents = parse_documents(read_table(spark, data_dir, "garment_annotations").join(pictured, "file_id", "left_semi"))
+    annotations = read_table(spark, data_dir, "garment_annotations")
+    documents = parse_documents(annotations.join(pictured, "file_id", "left_semi"))
     found = scoring.detect_objects(spread(photos), detector or stand_ins.backdrop_detector())
     merged = merge_detections(documents, found, all_seen=True)
     saved, _ = run_together(

@@ -24,7 +24,7 @@ from vitrine.models.selection import Candidate, forest_stages, grid, least_squar
 from vitrine.operators.forms import validate_measurements
 from vitrine.operators.splits import contiguous_folds, positional_split, random_split
 from vitrine.plans.inputs import screened_samples
-from vitrine.sources.sinks import JSON_LINES, delimited, save_with_quarantine
+from vitrine.sources.sinks import JSON_LINES, delimited, save_table, save_with_quarantine
 from vitrine.sources.tables import SCHEMAS, read_table, rows_to_frame
 from vitrine.vocabulary import WINE_FEATURES
 from vitrine.workspace import check_replaceable, is_written, job_folder, materialize, run_together
@@ -191,7 +191,8 @@ def wine_model_selection(
         check_replaceable(spark, path)
         found.model.write().overwrite().save(path)
         winner = candidates[found.best]
-        report = regression_metrics(PipelineModel.load(path).transform(samples.where(own)), ["split"], LABEL).withColumns(
+        predicted = PipelineModel.load(path).transform(samples.where(own))
+        report = regression_metrics(predicted, ["split"], LABEL).withColumns(
             {"model": F.lit(winner.name), "settings": F.lit(json.dumps(winner.settings, default=str))}
         )
         saved = save_table(report, f"{folder}/report/kind={kind}", file_format=JSON_LINES)

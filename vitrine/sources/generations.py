@@ -81,7 +81,8 @@ class Generation:
             if name in sources:
                 raise ValueError(f"generation {number} stores {name} as both {sources[name].name} and {field.name}")
             if not _fits(field.dataType, schema[name].dataType):
-                raise ValueError(f"{field.simpleString()} of generation {number} does not fit {schema[name].simpleString()}")
+                stored, current = field.simpleString(), schema[name].simpleString()
+                raise ValueError(f"{stored} of generation {number} does not fit {current}")
             sources[name] = field
         return cls(number, rows, sources)
 

@@ -73,7 +73,9 @@ def _statuses(requests: DataFrame, replies: DataFrame, wait_us: int) -> DataFram
     )
 
 
-def _record_late_replies(requests: DataFrame, replies: DataFrame, drawers: list[int], folder: str, batch_id: int) -> None:
+def _record_late_replies(
+    requests: DataFrame, replies: DataFrame, drawers: list[int], folder: str, batch_id: int
+) -> None:
     """File the new deadlines, and publish the replies that came after a garment's first. Filing twice does no harm."""
     spark, ledger = requests.sparkSession, f"{folder}/deadlines"
     earliest = F.min("deadline").alias("deadline")
