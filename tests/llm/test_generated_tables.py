@@ -5,7 +5,9 @@ import html
 import re
 import zlib
 from collections import Counter, defaultdict
+from importlib import resources
 
+import duckdb
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -109,3 +111,11 @@ def test_benchmark_like_sample(spark, tables, docs):
 def test_spelling_variants(spark, tables, docs):
     expected = brute_force.spelling_groups(word for doc in docs for word in brute_force.latin_words(doc["text"]))
     assert_rows(jobs.spelling_variants(spark, tables.dir), expected)
+
+
+def test_spelling_variants_of_a_larger_table_agree_with_their_sql(spark, data_sets):
+    folder = data_sets("sf0.01").dir
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        statement = resources.read_text("vitrine.llm", "spelling_variants.sql")
+        assert_rows(jobs.spelling_variants(spark, folder), connection.sql(statement).to_arrow_table().to_pylist())

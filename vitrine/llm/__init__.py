@@ -1,4 +1,4 @@
-"""Preparing text for training language models: filtering, deduplication, mixing, packing and search.
+"""Preparing text for training language models: filtering, deduplication, sampling, mixing, packing and search.
 
 The operators take and return DataFrames. ``jobs`` applies each to its table, and ``stages`` holds the steps of the
 corpus pipeline. Nothing else in the library depends on this package.

@@ -99,7 +99,9 @@ def _binned_features(parsed: DataFrame, suffixes: DataFrame) -> DataFrame:
     return parsed.selectExpr("carried", "host", "path", *bins)
 
 
-def fit_url_model(labelled: DataFrame, settings: BoostingSettings = URL_BOOSTING, suffix_hosts: int = 10) -> UrlModel:
+def fit_url_model(
+    labelled: DataFrame, trees: int = URL_BOOSTING.trees, depth: int = URL_BOOSTING.depth, suffix_hosts: int = 10
+) -> UrlModel:
     """Learn from all rows that have a ``url`` and a boolean ``blocked``. A repeated row counts each time.
 
     A suffix needs ``suffix_hosts`` labelled hosts to get statistics. With fewer, its block rate would only repeat their
@@ -113,7 +115,7 @@ def fit_url_model(labelled: DataFrame, settings: BoostingSettings = URL_BOOSTING
         .agg(F.count_distinct("host").alias("hosts"), F.expr("count_if(carried) / count(*) AS block_rate"))
         .where(F.col("hosts") >= suffix_hosts)
     )
-    settings = settings._replace(bins=URL_BOOSTING.bins)
+    settings = URL_BOOSTING._replace(trees=trees, depth=depth)
     return UrlModel(fit_on_frame(_binned_features(parsed, suffixes), list(_FEATURES), "carried", settings), suffixes)
 
 
