@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from vitrine.operators.cosine_blocks import SCORE_DECIMALS, Terms, best_columns, cosines, levels
-from vitrine.operators.layout import as_lookup, fingerprint, widen
+from vitrine.operators.layout import as_lookup, fingerprint, join_side, widen
 from vitrine.operators.ranking import diversified_top_k, top_per_group
 from vitrine.operators.tfidf import term_frequencies
 from vitrine.sources.keyed_tables import KeyedTable
@@ -50,16 +50,19 @@ def description_key() -> Column:
     return fingerprint("scope", F.sort_array("tokens"))
 
 
-def weighted_vectors(documents: DataFrame, weights: DataFrame, *aggregates: Column) -> DataFrame:
-    """Replace the ``tokens`` of distinct rows, which have a ``scope`` and a ``key``, by their weighted ``terms``."""
+def weighted_vectors(documents: DataFrame, weights: DataFrame, homes: DataFrame | None = None) -> DataFrame:
+    """Replace the ``tokens`` of distinct rows, which have a ``scope`` and a ``key``, by their weighted ``terms``.
+
+    Given the postings of ``homes``, also add as ``block`` the home of the rarest token that has one.
+    """
     kept = [name for name in documents.columns if name != "tokens"]
     term = "struct(-idf AS commonness, xxhash64(token) AS token, tf * idf AS weight, tf * matched_idf AS matched)"
-    return (
-        term_frequencies(documents, kept)
-        .join(weights, ["scope", "token"])
-        .groupBy(*kept)
-        .agg(F.expr(f"sort_array(collect_list({term})) AS terms"), *aggregates)
-    )
+    terms, aggregates = term_frequencies(documents, kept).join(weights, ["scope", "token"]), []
+    if homes is not None:
+        homes = homes.selectExpr("scope", "token AS hashed", "block")
+        terms = terms.withColumn("hashed", F.xxhash64("token")).join(homes, ["scope", "hashed"], "left")
+        aggregates = [F.expr("max(struct(idf, block)) FILTER (WHERE block IS NOT NULL)")["block"].alias("block")]
+    return terms.groupBy(*kept).agg(F.expr(f"sort_array(collect_list({term})) AS terms"), *aggregates)
 
 
 def _cut_into_blocks(entries: DataFrame, size: int) -> DataFrame:
@@ -159,9 +162,9 @@ class CosineIndex:
         """Put the ``query`` rows that visit a ``block`` beside its entries, in parties that follow their count."""
         visits, measured = materialize_measured(visits.withColumn("goal", F.xxhash64("scope", "block")), n=F.count("*"))
         party = F.lit(0)
-        if measured["n"] > QUERIES_PER_PARTY:
+        if most_crowded := measured["n"] // (QUERIES_PER_PARTY + 1):
             loads = visits.groupBy("goal").agg(F.ceil(F.count("*") / QUERIES_PER_PARTY).alias("parties"))
-            visits = visits.join(as_lookup(loads.where("parties > 1")), "goal", "left")
+            visits = visits.join(join_side(loads.where("parties > 1"), 32 * most_crowded), "goal", "left")
             party = F.expr("pmod(xxhash64(query.key), coalesce(parties, 1))")
         keys = ["scope", "block", "party"]
         parties = (
@@ -192,10 +195,7 @@ class CosineIndex:
                 needs = pa.ListArray.from_arrays(np.searchsorted(terms.owners, np.arange(len(party) + 1)), needed)
                 yield pa.record_batch([party, floors, needs], names=["query", "floor", "needed"])
 
-        homes = homes.selectExpr("scope", "token AS hashed", "block AS home")
-        homed = as_lookup(weights.withColumn("hashed", F.xxhash64("token")).join(homes, ["scope", "hashed"], "left"))
-        home = F.expr("max(struct(idf, home)) FILTER (WHERE home IS NOT NULL)")["home"].alias("block")
-        vectors = weighted_vectors(queries, homed, home)
+        vectors = weighted_vectors(queries, weights, homes)
         visits = vectors.select("scope", "block", F.struct("key", "scope", "block", "terms").alias("query"))
         schema = StructType([visits.schema["query"], *StructType.fromDDL("floor bigint, needed array<double>")])
         by_token = "zip_with(query.terms.token, needed, (token, needed) -> struct(token, needed))"

@@ -13,7 +13,7 @@ from vitrine.operators.catalog import complete_items
 from vitrine.operators.cosine_index import CosineIndex
 from vitrine.operators.layout import as_lookup
 from vitrine.operators.pools import SIDES, Pools, Shelves, Side
-from vitrine.operators.tie_draws import search_with_random_ties
+from vitrine.operators.tie_draws import StrataIndex
 from vitrine.sources.keyed_tables import KeyedTable
 from vitrine.sources.sinks import PARQUET
 from vitrine.workspace import claim_folder, read_file, run_together, write_file
@@ -61,10 +61,17 @@ class Recommender:
             return self._saved_index
         return CosineIndex.build(_eligible(self._shelves.full_items()), self._shelves.full_weights(), self._k)
 
+    @cached_property
+    def _strata(self) -> StrataIndex:
+        """Their index for random ties, which is built when the first batch asks for those."""
+        return StrataIndex.build(_eligible(self._shelves.full_items()), self._shelves.full_weights(), self._k)
+
     def save(self, folder: str) -> None:
         """Write all that :meth:`load` needs to answer requests, in any session and without the catalog."""
         shelves, spark = self._shelves, self._shelves.items.sparkSession
         claim_folder(spark, folder)
+        # If this stops halfway, the settings of an earlier index must not be loaded with the new tables.
+        write_file(spark, f"{folder}/settings.json", b"")
         tables = {"blocks": self._index.blocks, "postings": self._index.postings, "token_counts": shelves.token_counts}
         if shelves.facet_counts is not None:
             tables["facet_counts"] = shelves.facet_counts
@@ -107,16 +114,14 @@ class Recommender:
         """
         pools = Pools(self._shelves, queries)
         asked, widened = pools.queries.select(*key, "scope", "tokens"), pools.widened_items()
-        if tie_seed is None:
-            index, weights = run_together(asked.sparkSession, lambda: self._index, lambda: pools.token_weights(widened))
-            if widened is not None:
-                index = index.plus(CosineIndex.build(_eligible(widened), weights, self._k))
-            matches = index.search(asked, weights)
-        else:
-            items = self._shelves.full_items()
-            items = items if widened is None else items.unionByName(widened)
-            weights = pools.token_weights(items)
-            matches = search_with_random_ties(asked, _eligible(items), weights, self._k, key, tie_seed)
+        index, weights = run_together(
+            asked.sparkSession,
+            lambda: self._index if tie_seed is None else self._strata,
+            lambda: pools.token_weights(widened),
+        )
+        if widened is not None:
+            index = index.plus(index.build(_eligible(widened), weights, self._k))
+        matches = index.search(asked, weights) if tie_seed is None else index.search(asked, weights, key, tie_seed)
         if carry:
             matches = matches.join(as_lookup(self._shelves.items.select("item_id", *carry)), "item_id")
         return matches.select(*key, "rank", "item_id", "file_id", "category", "score", *carry)

@@ -10,6 +10,7 @@ are then filled with members drawn from their strata.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from vitrine.functions.randomness import random_key, to_uniform
 from vitrine.operators.cosine_blocks import SCORE_DECIMALS
 from vitrine.operators.cosine_index import CosineIndex, description_key
-from vitrine.operators.layout import as_lookup, fingerprint, once
+from vitrine.operators.layout import fingerprint, once
 from vitrine.operators.ranking import number_rows
+from vitrine.sources.keyed_tables import KeyedTable
+from vitrine.workspace import run_together
 
 
 def _drawn_position() -> Column:
@@ -57,25 +60,43 @@ def _by_finishing_time(queries: pa.StructArray, items: pa.StructArray) -> np.nda
     return times / (1 + times)
 
 
-def search_with_random_ties(
-    queries: DataFrame, items: DataFrame, weights: DataFrame, k: int, key: Sequence[str], seed: int
-) -> DataFrame:
-    """Like :meth:`CosineIndex.search`, with rounded scores and a separate draw for each value of ``key``."""
-    carried = [name for name in items.columns if name not in ("scope", "tokens", "cap")]
-    stratified = items.withColumn("stratum", fingerprint(description_key(), "category"))
-    members = number_rows(stratified, ["item_id"], by=["stratum"]).withColumnRenamed("total", "size")
-    places = members.where(F.col("position") < k).withColumn("stratum_seed", F.xxhash64("stratum"))
-    index = CosineIndex.build(places, weights, k)
-
-    clock_seed = F.xxhash64(random_key(seed, "clock", *key))
-    requests = queries.withColumn("key", F.concat_ws(" ", clock_seed, F.to_json(F.struct(*key))))
-    found = index.candidates(requests.select("scope", "tokens", "key"), weights, _by_finishing_time)
-    return (
-        index.winners(found, "tie", "entry.item.item_id")
-        .selectExpr("key", "rank", "level", "entry.item.stratum", "entry.item.size", "entry.rank - 1 AS turn")
-        .join(requests.select("key", *key), "key")
-        .withColumn("member_seed", random_key(seed, "member", *key, "stratum"))
-        .withColumn("position", once(_drawn_position()))
-        .join(as_lookup(members.select("stratum", "position", *carried)), ["stratum", "position"])
-        .selectExpr(*key, "rank", *carried, f"level / {10**SCORE_DECIMALS} AS score")
-    )
+@dataclass(frozen=True)
+class StrataIndex:
+    """The places of all strata as a cosine index, and their members by position. It serves any number of batches."""
+
+    places: CosineIndex
+    members: KeyedTable
+
+    @classmethod
+    def build(cls, items: DataFrame, weights: DataFrame, k: int) -> StrataIndex:
+        """Index items with a ``category``, as :meth:`CosineIndex.build` does."""
+        stratified = items.withColumn("stratum", fingerprint(description_key(), "category"))
+        members = number_rows(stratified, ["item_id"], by=["stratum"]).withColumnRenamed("total", "size")
+        places = members.where(F.col("position") < k).withColumn("stratum_seed", F.xxhash64("stratum"))
+        tables = run_together(
+            items.sparkSession,
+            lambda: CosineIndex.build(places, weights, k),
+            lambda: KeyedTable.of(members.drop("scope", "tokens", "cap", "size"), ["stratum", "position"]),
+        )
+        return cls(*tables)
+
+    def plus(self, other: StrataIndex) -> StrataIndex:
+        """This index together with a newly built one of other scopes."""
+        return StrataIndex(self.places.plus(other.places), self.members.plus(other.members))
+
+    def search(self, queries: DataFrame, weights: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
+        """Like :meth:`CosineIndex.search`, with rounded scores and a separate draw for each value of ``key``."""
+        clock_seed = F.xxhash64(random_key(seed, "clock", *key))
+        requests = queries.withColumn("key", F.concat_ws(" ", clock_seed, F.to_json(F.struct(*key))))
+        found = self.places.candidates(requests.select("scope", "tokens", "key"), weights, _by_finishing_time)
+        members = self.members.lookup()
+        carried = members.drop("stratum", "position").columns
+        return (
+            self.places.winners(found, "tie", "entry.item.item_id")
+            .selectExpr("key", "rank", "level", "entry.item.stratum", "entry.item.size", "entry.rank - 1 AS turn")
+            .join(requests.select("key", *key), "key")
+            .withColumn("member_seed", random_key(seed, "member", *key, "stratum"))
+            .withColumn("position", once(_drawn_position()))
+            .join(members, ["stratum", "position"])
+            .selectExpr(*key, "rank", *carried, f"level / {10**SCORE_DECIMALS} AS score")
+        )

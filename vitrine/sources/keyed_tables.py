@@ -72,7 +72,8 @@ class KeyedTable:
     def _narrowed(self, wanted: DataFrame | None) -> tuple[DataFrame, int]:
         if wanted is None or not self.shard_sizes:
             return self.rows, self.size
-        addresses = [row[0] for row in wanted.select(F.xxhash64(*self.key)).distinct().take(_MOST_LISTED_KEYS + 1)]
+        hashed = F.xxhash64(*(F.col(name).cast(self.rows.schema[name].dataType) for name in self.key))
+        addresses = [row[0] for row in wanted.select(hashed).distinct().take(_MOST_LISTED_KEYS + 1)]
         if len(addresses) > _MOST_LISTED_KEYS:
             return self.rows, self.size
         shards = {address % len(self.shard_sizes) for address in addresses}
