@@ -9,6 +9,7 @@ from tests.support import DataSet, assert_rows
 from tests.test_stream_recovery import run_in_batches
 from vitrine.plans import check_queries
 from vitrine.plans.streams.jobs import attribute_deadline_stream
+from vitrine.session import temporary_settings
 from vitrine.sources.tables import rows_to_frame
 from vitrine.streaming import replay
 from vitrine.streaming.deadlines import LATE_REPLIES, STATUSES, count_late_replies, deadline_writer
@@ -17,6 +18,12 @@ TOPICS = ("style", "texture", "detail")
 YEAR = 365 * 86_400
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def post(post_id, seconds, image_id, route="photo"):
     return {"post_id": post_id, "ts": at(seconds), "route": route, "image_id": image_id}
 

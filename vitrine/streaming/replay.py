@@ -35,6 +35,7 @@ def drain(spark: SparkSession, writers: Writers) -> None:
         **STATE_ON_DISK,
         "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        "spark.sql.streaming.pollingDelay": "100ms",
     }
     with ExitStack() as running:
         queries = []
