@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.frames import CHUNK_BYTES, computed, lookup, map_batches, settle, valid_text
+from vitrine.llm.frames import CHUNK_BYTES, computed, map_batches, settle, valid_text
 from vitrine.llm.packing import Packing
 from vitrine.llm.tokenizing import TextEncoder, document_encoding
 from vitrine.operators.layout import widen
@@ -113,6 +113,6 @@ def pack_best_fit(docs: DataFrame, tokenizer_file: str, end_id: int, settings: F
         .withColumn("length", F.expr(f"least(doc_tokens - start, {size})"))
         .withColumn("ids", F.expr(f"substring(ids, int({width} * start + 1), int({width} * length))"))
     )
-    placed = pieces.join(lookup(_places(pieces, settings)), ["row", "piece"])
+    placed = pieces.join(_places(pieces, settings).hint("merge"), ["row", "piece"])
     columns = ["doc_id", "piece", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
     return Packing(placed.select(*columns), encoder.id_type, size)
