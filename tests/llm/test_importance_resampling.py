@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -20,7 +21,9 @@ from vitrine.llm.texts import split_words
 def drawn(spark, rows, targets):
     docs = frame(spark, rows, "doc_id bigint, text string")
     docs = docs.withColumns({name: F.lit("x") for name in ("weight", "score", "rank", "row")})
-    return rows_of(resample(with_weights(docs, fit_importance(docs, documents(spark, targets)))).drop("n_words"))
+    sample = resample(with_weights(docs, fit_importance(docs, documents(spark, targets))))
+    assert Counter(sample.where("row = 'x'").select("doc_id", "text").collect()) == Counter(rows)
+    return rows_of(sample.drop("text", "row", "n_words"))
 
 
 @settings(deadline=None)

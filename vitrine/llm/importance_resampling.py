@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.frames import map_batches, offsets_of, settle_measured, text_chunks, utf8, with_computed
+from vitrine.llm.frames import (
+    columns_except,
+    map_batches,
+    offsets_of,
+    settle_measured,
+    text_chunks,
+    utf8,
+    with_computed,
+)
 from vitrine.llm.hashed_ngrams import alphanumeric_words, ngram_checksums
 from vitrine.llm.quickselect import kth_key
 from vitrine.operators.ranking import number_rows
@@ -97,20 +105,23 @@ def _gumbel_noise(seed: int) -> Column:
 def resample(weighted: DataFrame, share: float = 0.05, min_words: int = 20, seed: int = 42) -> DataFrame:
     """Draw ``share`` of the documents of :func:`with_weights` that have ``min_words`` words, rounded down.
 
-    Returns every row's ``doc_id``, ``n_words``, ``n_features``, ``weight`` and noisy ``score``, and its ``rank`` from 1
-    if it is drawn, else null. Ties go to the smaller id. Repeated rows are candidates of their own, with neighbouring
-    ranks. A row without an id has no score and is no candidate. An empty table gives no rows, and other columns are
-    ignored.
+    Adds every row's noisy ``score``, and its ``rank`` from 1 if it is drawn, else null. Ties go to the smaller id.
+    Repeated rows are candidates of their own, with neighbouring ranks. A row without an id has no score and is no
+    candidate. An empty table gives no rows. Columns of those two names are replaced and all others stay, so drop the
+    text first if only ids are wanted: every row is stored once.
     """
-    columns = ["doc_id", "n_words", "n_features", "weight"]
-    eligible = F.expr(f"n_words >= {min_words} AND doc_id IS NOT NULL")
     scored, measured = settle_measured(
-        weighted.select(*columns, (F.col("weight") + _gumbel_noise(seed)).alias("score")).withColumns(
-            {"cost": -F.col("score"), "row": F.monotonically_increasing_id()}
+        weighted.select(
+            F.struct("*").alias("document"),
+            F.expr(f"n_words >= {min_words} AND doc_id IS NOT NULL AS candidate"),
+            (-F.col("weight") - _gumbel_noise(seed)).alias("cost"),
+            F.col("doc_id").cast("bigint"),
+            F.monotonically_increasing_id().alias("row"),
         ),
-        candidates=F.count_if(eligible),
+        candidates=F.count_if("candidate"),
     )
     key, k = ["cost", "doc_id", "row"], math.floor(Fraction(str(share)) * measured["candidates"])
-    drawn = eligible & (F.struct(*key) <= kth_key(scored.where(eligible), key, k)) if k else F.lit(False)
-    winners = number_rows(scored.where(drawn), key).withColumn("rank", F.col("position") + 1)
-    return winners.unionByName(scored.where(~drawn), allowMissingColumns=True).select(*columns, "score", "rank")
+    drawn = F.col("candidate") & (F.struct(*key) <= kth_key(scored.where("candidate"), key, k)) if k else F.lit(False)
+    ranked = number_rows(scored.where(drawn), key).unionByName(scored.where(~drawn), allowMissingColumns=True)
+    added = [(-F.col("cost")).alias("score"), (F.col("position") + 1).alias("rank")]
+    return ranked.select(*columns_except(weighted, ["score", "rank"], "document"), *added)

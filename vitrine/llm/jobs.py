@@ -136,4 +136,4 @@ def benchmark_like_sample(spark: SparkSession, data_dir: str, seed: int = 42) ->
     """Weigh every document by its likeness to the benchmark texts, and draw and rank five in a hundred."""
     docs = _documents(spark, data_dir)
     model = fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    return resample(with_weights(docs, model), seed=seed).drop("n_words")
+    return resample(with_weights(docs, model).drop("text"), seed=seed).drop("n_words")
