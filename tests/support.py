@@ -1,4 +1,4 @@
-"""Reading data sets without Spark, and comparing results."""
+"""Reading data sets without Spark, feeding streams, and comparing results."""
 
 import json
 import math
@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vitrine.sources.tables import SCHEMAS
+from vitrine.streaming import replay
 
 KEYS = {"detections": ("image_id", "det_idx"), "training_steps": ("run_id", "epoch", "phase", "step")}
 
@@ -105,3 +106,16 @@ def written_rows(folder):
     return [
         row for file in sorted(Path(folder).rglob("part-*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()
     ]
+
+
+def run_in_batches(spark, data, folder, writer_for, batches):
+    """Restart the job for each batch, which gives the new rows of every table that the job reads."""
+    for name in batches[0]:
+        (folder / name).mkdir()
+    streams = [spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in batches[0]]
+    writer = writer_for(*streams, f"{folder}/out")
+    for number, batch in enumerate(batches):
+        for name, rows in batch.items():
+            table = pa.Table.from_pylist(rows, pq.read_schema(f"{data.dir}/{name}.parquet"))
+            pq.write_table(table, f"{folder}/{name}/{number}.parquet")
+        replay.drain(spark, writer)

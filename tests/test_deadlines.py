@@ -5,8 +5,7 @@ from datetime import timedelta
 import pytest
 
 from tests.odd_tables import at
-from tests.support import DataSet, assert_rows
-from tests.test_stream_recovery import run_in_batches
+from tests.support import DataSet, assert_rows, run_in_batches
 from vitrine.plans import check_queries
 from vitrine.plans.streams.jobs import attribute_deadline_stream
 from vitrine.session import temporary_settings

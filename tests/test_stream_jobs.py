@@ -4,6 +4,7 @@ import pytest
 
 from tests.brute_force import cameras, pictures, recommender
 from tests.support import assert_rows, rows_of, written_json, written_rows
+from vitrine.plans.inputs import load_recommender
 from vitrine.plans.streams import jobs
 
 
@@ -62,12 +63,16 @@ def test_video_relay_stream(spark, data):
     assert_rows(jobs.video_relay_stream(spark, data.dir), expected)
 
 
-def test_recommend_stream(spark, data, out):
+@pytest.mark.parametrize("saved", [False, True])
+def test_recommend_stream(spark, data, tmp_path, out, saved):
+    index_dir = str(tmp_path / "index") if saved else None
+    if saved:
+        load_recommender(spark, data.dir).save(index_dir)
     answers = {
         post_id: {"post_id": post_id, "segment": recommender.segment(form), "tops": [], "bottoms": []}
         for post_id, form in recommender.outfit_posts(data)
     }
     for row in data.once(recommender.recommendations):
         answers[row["post_id"]][f"{row['side']}s"].append(row["item_id"])
-    assert_rows(jobs.recommend_stream(spark, data.dir, out), answers.values())
+    assert_rows(jobs.recommend_stream(spark, data.dir, out, index_dir), answers.values())
     assert_rows(written_json(f"{out}/answers"), answers.values())

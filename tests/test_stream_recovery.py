@@ -4,36 +4,20 @@ from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import cameras, recommender
 from tests.odd_tables import at
-from tests.support import DataSet, assert_rows
+from tests.support import DataSet, assert_rows, run_in_batches
 from vitrine.plans import check_queries
 from vitrine.plans.inputs import load_recommender
 from vitrine.plans.streams import jobs
-from vitrine.sources.tables import SCHEMAS
 from vitrine.streaming import kiosk, replay, tracks, video
 from vitrine.streaming.sinks import Feed
 from vitrine.workspace import date_in_order
 
 
-def run_in_batches(spark, data, folder, writer_for, batches):
-    """Restart the job for each batch, which gives the new rows of every table that the job reads."""
-    for name in batches[0]:
-        (folder / name).mkdir()
-    streams = [spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{name}") for name in batches[0]]
-    writer = writer_for(*streams, f"{folder}/out")
-    for number, batch in enumerate(batches):
-        for name, rows in batch.items():
-            table = pa.Table.from_pylist(rows, pq.read_schema(f"{data.dir}/{name}.parquet"))
-            pq.write_table(table, f"{folder}/{name}/{number}.parquet")
-        replay.drain(spark, writer)
-
-
 def arrival_order(row):
     return row.get("received") or row["ts"], "frame_id" in row, next(iter(row.values()))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import edits
 from vitrine.operators.detections import pick_centred
 from vitrine.operators.pictures import PICTURE, is_intact
+from vitrine.operators.recommender import Recommender
 from vitrine.operators.votes import ESTIMATE_COLUMNS
 from vitrine.plans.inputs import load_recommender
 from vitrine.sources.messages import REPLY_TOPICS, TRACK_TOPIC
@@ -100,10 +101,13 @@ def attribute_deadline_stream(
     return deadlines.count_late_replies(*published).drop("image_id")
 
 
-def recommend_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer outfit requests as they arrive, against the standing catalog."""
+def recommend_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
+    """Answer outfit requests as they arrive, against the standing catalog or from the index saved in ``index_dir``."""
     folder = job_folder(spark, "recommend_stream", out_dir)
-    job = partial(kiosk.recommendation_writer, recommender=load_recommender(spark, data_dir), folder=folder)
+    recommender = load_recommender(spark, data_dir) if index_dir is None else Recommender.load(spark, index_dir)
+    job = partial(kiosk.recommendation_writer, recommender=recommender, folder=folder)
     posts = read_table(spark, data_dir, "form_posts").where("route = 'outfit'")
     requests = posts.select("post_id", "ts", "route", F.struct("form.gender", "form.top", "form.bottom").alias("form"))
     replay({"posts": requests}, "ts", folder, job)
