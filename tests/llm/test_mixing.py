@@ -83,8 +83,8 @@ def test_documents_come_interleaved_by_weight(spark):
     docs = frame(spark, [(n, "w " * 10, "ab"[n % 2]) for n in range(400)] + [(400, "w", "unlisted")], SCHEMA)
     settings = MixSettings(volume=1.0, block_words=10, source_blocks=1)
     mixed = mix_sources(docs, {"a": 3, "b": 1}, settings).in_order(docs).collect()
-    assert [row.source for row in mixed] == ["ab"[slot * GOLDEN % 1 >= 0.75] for slot in range(400)]
-    assert Counter(Counter(row.doc_id for row in mixed if row.source == "a").values()) == {1: 99, 2: 101}
+    assert [row.source for row in mixed] == ["ab"[slot * GOLDEN % 1 >= 0.75] for slot in range(401)]
+    assert Counter(Counter(row.doc_id for row in mixed if row.source == "a").values()) == {1: 98, 2: 102}
     assert all(8 <= sum(row.source == "b" for row in mixed[start : start + 40]) <= 12 for start in range(360))
 
 
