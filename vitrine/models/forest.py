@@ -9,9 +9,12 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 
 from vitrine.functions.randomness import DEFAULT_SEED
-from vitrine.operators.layout import widen
+from vitrine.operators.layout import shuffle_width
 from vitrine.workspace import check_replaceable
 
+# Every task sends on a histogram for every node of every tree, which is far more than a few rows would be.
+_LEAST_ROWS_PER_TASK = 5000
+
 
 def _assembled(samples: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(samples)
@@ -19,7 +22,8 @@ def _assembled(samples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def arranged(samples: DataFrame, key: str) -> DataFrame:
     """The samples in a fixed layout. MLlib draws by partition and position, so this makes its fits repeatable."""
-    return widen(samples, key).sortWithinPartitions(key)
+    tasks = min(shuffle_width(samples.sparkSession), samples.count() // _LEAST_ROWS_PER_TASK + 1)
+    return samples.repartition(tasks, key).sortWithinPartitions(key)
 
 
 def forest_regressor(trees: int = 100, max_depth: int = 5, seed: int = DEFAULT_SEED) -> RandomForestRegressor:

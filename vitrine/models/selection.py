@@ -5,17 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from vitrine.models import linear
@@ -77,17 +75,6 @@ def least_squares_stages(features: Sequence[str], label: str, penalty: float = 0
 forest_stages = on_vectors(forest_regressor)
 
 
-class _RSquared(Evaluator):
-    """A fold with a constant label scores 0 for every candidate, which leaves their order as it is."""
-
-    def __init__(self, label: str) -> None:
-        super().__init__()
-        self._label = label
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        return regression_metrics(dataset, [], self._label).first().r2 or 0.0
-
-
 class Selection(NamedTuple):
     """What cross-validation found. A score is None where the label is constant."""
 
@@ -107,34 +94,21 @@ def select_model(
 ) -> Selection:
     """Cross-validate ``candidates`` on complete samples with a unique ``key`` and a ``fold`` from 1 to ``folds``.
 
-    The candidates of a fold are fitted at the same time. Every fit is distributed, and equals a separate fit on the
-    :func:`~vitrine.models.forest.arranged` samples of the other folds.
+    The folds are worked on at the same time, and every fit is distributed. MLlib's ``CrossValidator`` is not used: it
+    reports no fold's own score, and knows no undefined one.
     """
-    samples = materialize(arranged(folded.select(key, *features, label, (F.col("fold") - 1).alias("fold")), key))
-    pipelines, any_pipeline = [candidate.pipeline(features, label) for candidate in candidates], Pipeline(stages=[])
-    validated = CrossValidator(
-        estimator=any_pipeline,
-        estimatorParamMaps=[{any_pipeline.stages: pipeline.getStages()} for pipeline in pipelines],
-        evaluator=_RSquared(label),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(candidates),
-        collectSubModels=True,
-    ).fit(samples)
-
-    def fold_metrics(fold: int, models: Sequence[PipelineModel]) -> list[Any]:
-        held_out = samples.where(F.col("fold") == fold)
-        predictions = (
-            model.transform(held_out).select(F.lit(at).alias("candidate"), label, "prediction")
-            for at, model in enumerate(models)
-        )
-        return sorted(regression_metrics(reduce(DataFrame.union, predictions), ["candidate"], label).collect())
-
-    # The validator itself reports only means.
-    measuring = (partial(fold_metrics, fold, models) for fold, models in enumerate(validated.subModels))
-    by_fold = run_together(samples.sparkSession, *measuring)
+    if folds < 2 or not candidates:
+        raise ValueError("a selection needs two folds and a candidate at least")
+    samples = materialize(folded.select(key, *features, label, "fold"))
+
+    def validate(fold: int) -> list[Row]:
+        train, held_out = materialize(arranged(samples.where(f"fold != {fold}"), key)), samples.where(f"fold = {fold}")
+        models = (candidate.pipeline(features, label).fit(train) for candidate in candidates)
+        return [regression_metrics(model.transform(held_out), [], label).first() for model in models]
+
+    by_fold = run_together(samples.sparkSession, *(partial(validate, fold) for fold in range(1, folds + 1)))
     scores = [[metrics.r2 for metrics in own] for own in zip(*by_fold, strict=True)]
     means = [fmean(defined) if (defined := [r2 for r2 in own if r2 is not None]) else None for own in scores]
     best = int(np.argmax([-math.inf if mean is None else round(mean, 6) for mean in means]))
-    model = validated.bestModel if best == np.argmax(validated.avgMetrics) else pipelines[best].fit(samples)
+    model = candidates[best].pipeline(features, label).fit(arranged(samples, key))
     return Selection([metrics[0].samples for metrics in by_fold], scores, means, best, model)
