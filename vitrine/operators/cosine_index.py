@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from vitrine.operators.cosine_blocks import SCORE_DECIMALS, Terms, best_columns, cosines, levels
-from vitrine.operators.layout import as_lookup, fingerprint, join_side, widen
+from vitrine.operators.layout import as_lookup, fingerprint, join_side, shuffle_width, widen
 from vitrine.operators.ranking import diversified_top_k, top_per_group
 from vitrine.operators.tfidf import term_frequencies
 from vitrine.sources.keyed_tables import KeyedTable
@@ -103,6 +103,24 @@ def _postings(blocks: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _in_even_queues(visits: DataFrame) -> DataFrame:
+    """Add ``party``, with a queue per task at every block. That needs no count, but suits only a few blocks."""
+    queues = shuffle_width(visits.sparkSession)
+    place = "row_number() OVER (PARTITION BY scope, block, queue ORDER BY query.key)"
+    queued = visits.withColumn("queue", F.expr(f"pmod(xxhash64(query.key), {queues})"))
+    return queued.withColumn("party", F.expr(f"({place} DIV {QUERIES_PER_PARTY}) * {queues} + queue"))
+
+
+def _in_counted_parties(visits: DataFrame) -> DataFrame:
+    """Store the visits and add ``party``, with as many parties at each block as its number of visits asks for."""
+    visits, measured = materialize_measured(visits.withColumn("goal", F.xxhash64("scope", "block")), n=F.count("*"))
+    if not (most_crowded := measured["n"] // (QUERIES_PER_PARTY + 1)):
+        return visits.withColumn("party", F.lit(0))
+    loads = visits.groupBy("goal").agg(F.ceil(F.count("*") / QUERIES_PER_PARTY).alias("parties"))
+    counted = visits.join(join_side(loads.where("parties > 1"), 32 * most_crowded), "goal", "left")
+    return counted.withColumn("party", F.expr("pmod(xxhash64(query.key), coalesce(parties, 1))"))
+
+
 def _visits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.StructArray | None]]:
     for batch in batches:
         for queries, entries in zip(batch["queries"], batch["entries"], strict=True):
@@ -160,15 +178,10 @@ class CosineIndex:
 
     def _gathered(self, visits: DataFrame) -> DataFrame:
         """Put the ``query`` rows that visit a ``block`` beside its entries, in parties that follow their count."""
-        visits, measured = materialize_measured(visits.withColumn("goal", F.xxhash64("scope", "block")), n=F.count("*"))
-        party = F.lit(0)
-        if most_crowded := measured["n"] // (QUERIES_PER_PARTY + 1):
-            loads = visits.groupBy("goal").agg(F.ceil(F.count("*") / QUERIES_PER_PARTY).alias("parties"))
-            visits = visits.join(join_side(loads.where("parties > 1"), 32 * most_crowded), "goal", "left")
-            party = F.expr("pmod(xxhash64(query.key), coalesce(parties, 1))")
+        visits = _in_even_queues(visits) if self.blocks.is_broadcast_whole else _in_counted_parties(visits)
         keys = ["scope", "block", "party"]
         parties = (
-            widen(visits.withColumn("party", party), *keys)
+            widen(visits, *keys)
             .groupBy(*keys)
             .agg(F.collect_list("query").alias("queries"))
             .join(self.blocks.lookup(visits).select("scope", "block", "entries"), ["scope", "block"], "left")

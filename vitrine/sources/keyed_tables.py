@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitrine.operators import layout
 from vitrine.operators.layout import join_side, row_bytes
 from vitrine.sources.sinks import PARQUET
 from vitrine.workspace import materialize_measured, run_together
@@ -69,6 +70,11 @@ class KeyedTable:
         """This table, with the rows of ``other`` in every lookup."""
         return replace(self, added=other)
 
+    @property
+    def is_broadcast_whole(self) -> bool:
+        """Whether every lookup gives every task all rows, whatever keys are wanted."""
+        return not self.shard_sizes and self.size + (self.added.size if self.added else 0) <= layout.BROADCAST_BYTES
+
     def _narrowed(self, wanted: DataFrame | None) -> tuple[DataFrame, int]:
         if wanted is None or not self.shard_sizes:
             return self.rows, self.size
