@@ -10,7 +10,8 @@ most k rows. Common tokens have little reach, so they open no block. Where all t
 ruled out, and every query visits every block of its scope.
 
 All that does not depend on the queries is worked out when the index is built, as *postings* from tokens to blocks. A
-search only looks up the postings of its own tokens and the blocks that it visits.
+search only looks up the postings of its own tokens and the blocks that it visits. When the items themselves ask, each is
+already weighted and in its first block, so the floors need no shuffle.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from vitrine.workspace import materialize_measured
 
 BLOCK_ITEMS = 1024
 QUERIES_PER_PARTY = 512
+_PARTY = ("scope", "block", "party")
 _BLOCK_BYTES = "200L * size(entries) + 48L * size(flatten(entries.terms)) + octet_length(string(entries.item))"
 
 # From some queries and items to a number from 0 to below 1 for each pair. Among tied items the least wins.
@@ -104,11 +106,16 @@ def _postings(blocks: DataFrame, k: int) -> DataFrame:
 
 
 def _in_even_queues(visits: DataFrame) -> DataFrame:
-    """Add ``party``, with a queue per task at every block. That needs no count, but suits only a few blocks."""
+    """Parties of ``queries`` from one shuffle, with a queue per task. It needs no count, but suits few blocks only."""
     queues = shuffle_width(visits.sparkSession)
+    queued = visits.withColumn("queue", F.expr(f"int(pmod(xxhash64(query.key), {queues}))"))
     place = "row_number() OVER (PARTITION BY scope, block, queue ORDER BY query.key)"
-    queued = visits.withColumn("queue", F.expr(f"pmod(xxhash64(query.key), {queues})"))
-    return queued.withColumn("party", F.expr(f"({place} DIV {QUERIES_PER_PARTY}) * {queues} + queue"))
+    return (
+        queued.repartitionById(queues, "queue")
+        .withColumn("party", F.expr(f"{place} DIV {QUERIES_PER_PARTY}"))
+        .groupBy(*_PARTY, "queue")
+        .agg(F.collect_list("query").alias("queries"))
+    )
 
 
 def _in_counted_parties(visits: DataFrame) -> DataFrame:
@@ -178,18 +185,18 @@ class CosineIndex:
 
     def _gathered(self, visits: DataFrame) -> DataFrame:
         """Put the ``query`` rows that visit a ``block`` beside its entries, in parties that follow their count."""
-        visits = _in_even_queues(visits) if self.blocks.is_broadcast_whole else _in_counted_parties(visits)
-        keys = ["scope", "block", "party"]
-        parties = (
-            widen(visits, *keys)
-            .groupBy(*keys)
-            .agg(F.collect_list("query").alias("queries"))
-            .join(self.blocks.lookup(visits).select("scope", "block", "entries"), ["scope", "block"], "left")
-        )
+
+        def beside_entries(parties: DataFrame, blocks: DataFrame) -> DataFrame:
+            return parties.join(blocks.select("scope", "block", "entries"), ["scope", "block"], "left")
+
+        if self.blocks.is_broadcast_whole:
+            return beside_entries(_in_even_queues(visits), self.blocks.lookup()).select("queries", "entries")
+        visits = _in_counted_parties(visits)
+        parties = widen(visits, *_PARTY).groupBy(*_PARTY).agg(F.collect_list("query").alias("queries"))
         # Spark leaves this second shuffle out if the blocks were broadcast.
-        return widen(parties, *keys).select("queries", "entries")
+        return widen(beside_entries(parties, self.blocks.lookup(visits)), *_PARTY).select("queries", "entries")
 
-    def _probes(self, queries: DataFrame, weights: DataFrame, homes: DataFrame, least_level: int | None) -> DataFrame:
+    def _probes(self, first_visits: DataFrame, least_level: int | None) -> DataFrame:
         """Each ``query`` with its ``floor``, per ``token`` that can reach it, and the reach ``needed`` of an item.
 
         The floor is ``least_level``, or else the k-th level in the query's first block. One more row, with a null
@@ -208,16 +215,13 @@ class CosineIndex:
                 needs = pa.ListArray.from_arrays(np.searchsorted(terms.owners, np.arange(len(party) + 1)), needed)
                 yield pa.record_batch([party, floors, needs], names=["query", "floor", "needed"])
 
-        vectors = weighted_vectors(queries, weights, homes)
-        visits = vectors.select("scope", "block", F.struct("key", "scope", "block", "terms").alias("query"))
-        schema = StructType([visits.schema["query"], *StructType.fromDDL("floor bigint, needed array<double>")])
+        query = first_visits.selectExpr("queries[0] AS query").schema
+        schema = StructType([*query, *StructType.fromDDL("floor bigint, needed array<double>")])
         by_token = "zip_with(query.terms.token, needed, (token, needed) -> struct(token, needed))"
         useful = f"filter({by_token}, probe -> probe.needed < 1.001)"
         by_nothing = "struct(bigint(NULL) AS token, if(floor = 0, 0D, 2D) AS needed)"
-        return (
-            self._gathered(visits)
-            .mapInArrow(probe, schema.toNullable())
-            .selectExpr("query.scope", "struct(query.*, floor) AS query", f"inline({useful} || array({by_nothing}))")
+        return first_visits.mapInArrow(probe, schema.toNullable()).selectExpr(
+            "query.scope", "struct(query.*, floor) AS query", f"inline({useful} || array({by_nothing}))"
         )
 
     def candidates(
@@ -229,6 +233,27 @@ class CosineIndex:
         tokens. The result has the query's ``key``, the index ``entry``, the ``score``, its ``level`` and the ``tie``
         number.
         """
+        asked = "explode(array_append(transform(tokens, token -> xxhash64(token)), bigint(NULL))) AS token"
+        postings = self.postings.lookup(queries.selectExpr("scope", asked))
+        vectors = weighted_vectors(queries, weights, postings.where("role = 'home'"))
+        visits = vectors.select("scope", "block", F.struct("key", "scope", "block", "terms").alias("query"))
+        return self._scored(self._gathered(visits), postings, tie_break, min_score)
+
+    def own_candidates(self, key: str, min_score: float | None = None) -> DataFrame:
+        """Like :meth:`candidates`, with every description of an index without caps as a query, which finds itself too.
+
+        ``key`` names a string that the items carry. That of its lowest id is the description's key.
+        """
+        query = f"named_struct('key', own.item.`{key}`, 'scope', scope, 'block', block, 'terms', own.terms)"
+        at_home = self.blocks.rows.where("array_contains(entries.rank, 1)").selectExpr(
+            f"transform(filter(entries, own -> own.rank = 1), own -> {query}) AS queries", "entries"
+        )
+        return self._scored(at_home, self.postings.lookup(), _by_id, min_score)
+
+    def _scored(
+        self, first_visits: DataFrame, postings: DataFrame, tie_break: TieBreak, min_score: float | None
+    ) -> DataFrame:
+        """Go on from each query's first block to all that can reach its floor, and score them."""
         k = self.k
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,10 +268,7 @@ class CosineIndex:
                 columns = [party.field("key").take(pairs[0]), scores[pairs], found[pairs], ties[pairs]]
                 yield pa.record_batch([*columns, entries.to_struct_array()], names=schema.names)
 
-        asked = "explode(array_append(transform(tokens, token -> xxhash64(token)), bigint(NULL))) AS token"
-        postings = self.postings.lookup(queries.selectExpr("scope", asked))
-        least_level = None if min_score is None else round(min_score * 10**SCORE_DECIMALS)
-        probes = self._probes(queries, weights, postings.where("role = 'home'"), least_level)
+        probes = self._probes(first_visits, None if min_score is None else round(min_score * 10**SCORE_DECIMALS))
         # Among scores of 0 the lowest ids win, so only their blocks are needed, unless ties are broken in another way.
         role = F.when(F.col("token").isNull() & (tie_break is _by_id), "filler").otherwise("holder")
         reaches = postings.where(F.col("role") == role).withColumnsRenamed({"scope": "held_in", "token": "held"})

@@ -10,7 +10,6 @@ from vitrine.operators.hashed_blocking import near_matches
 from vitrine.operators.layout import as_lookup
 from vitrine.operators.ranking import top_per_group
 from vitrine.operators.tfidf import count_documents, document_frequencies, idf, scoped_frequencies
-from vitrine.workspace import materialize
 
 
 def nearest_items(queries: DataFrame, items: DataFrame, k: int = 10, cap: int = 6) -> DataFrame:
@@ -34,28 +33,31 @@ def _weighted_catalog(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return items, as_lookup(weights.selectExpr("0 AS scope", "token", "idf", "idf AS matched_idf"))
 
 
+def _others_of_each_item(items: DataFrame, answers: DataFrame, k: int) -> DataFrame:
+    """Items with equal tokens share one list of ``matches``, which has a spare place for the asking item itself."""
+    others = f"slice(filter(matches, match -> match.item_id != item_id), 1, {k})"
+    return (
+        items.select("item_id", description_key().alias("key"))
+        .join(as_lookup(answers), "key")
+        .selectExpr("item_id", f"posexplode({others}) AS (place, other)")
+        .selectExpr("item_id", "place + 1 AS rank", "other.item_id AS other_id", "other.score")
+    )
+
+
 def most_similar_items(items: DataFrame, k: int = 5) -> DataFrame:
     """Every item's ``k`` nearest other items, as ``item_id``, ``rank``, ``other_id`` and ``score``."""
     items, weights = _weighted_catalog(items)
-    # Items with equal tokens share one answer, which has a spare place for the asking item itself.
-    index = CosineIndex.build(items, weights, k + 1)
-    matches = index.search(items.withColumnRenamed("item_id", "asker"), weights)
-    others = matches.where("asker != item_id").selectExpr(
-        "asker AS item_id", "item_id AS other_id", "rank AS place", "score"
-    )
-    return top_per_group(others, ["item_id"], ["place"], k).select("item_id", "rank", "other_id", "score")
+    index = CosineIndex.build(items.withColumn("description", description_key()), weights, k + 1)
+    found = index.own_candidates("description").select("key", "level", "entry.item.item_id", "score")
+    best = top_per_group(found, ["key"], [F.desc("level"), "item_id"], k + 1)
+    answers = best.groupBy("key").agg(F.expr("sort_array(collect_list(struct(rank, item_id, score))) AS matches"))
+    return _others_of_each_item(items, answers, k)
 
 
 def roughly_similar_items(items: DataFrame, k: int = 5, passes: int | None = None) -> DataFrame:
     """Like :func:`most_similar_items`, but by hashed blocking: scores are exact, and a few neighbours are missed."""
     items, weights = _weighted_catalog(items)
-    others = f"slice(filter(matches, match -> match.item_id != item_id), 1, {k})"
-    return (
-        items.select("item_id", description_key().alias("key"))
-        .join(as_lookup(near_matches(items, weights, k + 1, passes)), "key")
-        .selectExpr("item_id", f"posexplode({others}) AS (place, other)")
-        .selectExpr("item_id", "place + 1 AS rank", "other.item_id AS other_id", "other.score")
-    )
+    return _others_of_each_item(items, near_matches(items, weights, k + 1, passes), k)
 
 
 def similar_description_pairs(items: DataFrame, min_score: float = 0.8) -> DataFrame:
@@ -66,13 +68,10 @@ def similar_description_pairs(items: DataFrame, min_score: float = 0.8) -> DataF
     if min_score <= 0:
         raise ValueError("min_score must be positive")
     items, weights = _weighted_catalog(items)
-    groups = materialize(
-        items.groupBy("scope", "tokens").agg(F.min("item_id").alias("item_id"), F.count("*").alias("members"))
-    )
-    askers = groups.select("scope", "tokens", F.concat_ws(" ", "item_id", "members").alias("key"))
+    groups = items.groupBy("scope", "tokens").agg(F.min("item_id").alias("item_id"), F.count("*").alias("members"))
     return (
-        CosineIndex.build(groups, weights, k=1)
-        .candidates(askers, weights, min_score=min_score)
+        CosineIndex.build(groups.withColumn("asker", F.concat_ws(" ", "item_id", "members")), weights, k=1)
+        .own_candidates("asker", min_score)
         .selectExpr(
             "bigint(split_part(key, ' ', 1)) AS left_id",
             "entry.item.item_id AS right_id",
