@@ -94,10 +94,15 @@ def cycle_age(ages):
     return statistics.fmean(damped(age, centre) for age in ages)
 
 
-def estimates(data, clock):
-    cycles = defaultdict(list)
+def estimates(data, clock, pause=None):
+    cycles, heard = defaultdict(list), {}
+    times = {frame["frame_id"]: frame[clock] for frame in data.stored("camera_frames")}
     for key, vote in votes(data, clock):
-        cycle = cycles[key["camera_id"], key["track_id"]]
+        track, now = (key["camera_id"], key["track_id"]), times[key["frame_id"]]
+        cycle = cycles[track]
+        if pause and now - heard.get(track, now) > pause:
+            cycle.clear()
+        heard[track] = now
         cycle.append(vote)
         estimate = {
             "gender": commonest(each["gender"] for each in cycle),

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import cameras, recommender
 from tests.odd_tables import at
-from tests.support import DataSet, assert_rows, run_in_batches
+from tests.support import DataSet, assert_rows, run_in_batches, written_rows
 from vitrine.plans import check_queries
 from vitrine.plans.inputs import load_recommender
 from vitrine.plans.streams import jobs
@@ -195,11 +195,10 @@ def test_open_cycles_wait_in_the_state_store_and_need_no_earlier_file(spark, han
         }
         for hour, (camera_id, votes) in enumerate([(1, 48), (2, 5), (1, 3)])
     ]
-    drain, turnouts = replay.drain, []
+    drain = replay.drain
 
     def drain_and_spoil_the_votes(session, writers):
         drain(session, writers)
-        turnouts.append(session.read.parquet(f"{tmp_path}/out/turnouts/{len(turnouts)}").count())
         for file in (tmp_path / "out/votes").rglob("part-*"):
             file.write_bytes(b"spoilt")
 
@@ -207,6 +206,7 @@ def test_open_cycles_wait_in_the_state_store_and_need_no_earlier_file(spark, han
     run_in_batches(spark, handmade, tmp_path, partial(tracks.track_estimates_writers, in_step=True), batches)
     numbers = published_estimates(spark, tmp_path).where("camera_id = 1").orderBy("frame_id").collect()
     assert [row.vote_no for row in numbers] == [vote % 5 + 1 for vote in range(51)]
-    assert turnouts == [1, 1, 1]
+    assert sorted(row["batch"] for row in written_rows(tmp_path / "out/turnouts")) == [0, 1, 2]
+    assert [row["batch"] for row in written_rows(tmp_path / "out/turnouts/new")] == [2]
     state = spark.read.format("statestore").load(f"{tmp_path}/out/cycles/checkpoint")
     assert dict(state.selectExpr("key.camera_id", "size(value.groupState.ages)").collect()) == {1: 1, 2: 0}

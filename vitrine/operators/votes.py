@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.faces import class_age, class_gender
+from vitrine.operators.layout import as_lookup
 from vitrine.operators.ranking import number_rows
 
 TRACK = ("camera_id", "track_id")
@@ -20,6 +24,24 @@ def cast_votes(matches: DataFrame) -> DataFrame:
     return voted.drop("face_pos", "face_class")
 
 
+def with_stays(votes: DataFrame, pause: timedelta, clock: str = "ts") -> DataFrame:
+    """Add ``stay``: how often the track had been silent for longer than ``pause`` before the vote.
+
+    No such silence fits inside a span of that length, so only the first and last vote of each span are compared, and a
+    busy track is never sorted in one task. ``votes`` is read twice.
+    """
+    micros, heard = pause // timedelta(microseconds=1), f"unix_micros({clock})"
+    in_order = f"OVER (PARTITION BY {', '.join(TRACK)} ORDER BY _span)"
+    in_spans = votes.withColumn("_span", F.expr(f"{heard} - pmod({heard}, {micros})"))
+    spans = (
+        in_spans.groupBy(*TRACK, "_span")
+        .agg(F.expr(f"min({heard}) AS first_us"), F.expr(f"max({heard}) AS last_us"))
+        .selectExpr("*", f"first_us - lag(last_us) {in_order} > {micros} AS returned")
+        .selectExpr(*TRACK, "_span", f"count_if(returned) {in_order} AS stay")
+    )
+    return in_spans.join(as_lookup(spans), [*TRACK, "_span"]).drop("_span")
+
+
 def _damped(age: str, centre: str) -> str:
     """SQL for an age weighted down by its distance from ``centre``."""
     return f"({age} * (1D - abs({centre} - {age}) / 100D))"
@@ -47,27 +69,27 @@ def _with_tallies(votes: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _in_cycles(votes: DataFrame, clock: str) -> DataFrame:
+def _in_cycles(votes: DataFrame, clock: str, by: Sequence[str]) -> DataFrame:
     """Add ``vote_no`` and the cycle's earlier ages and genders, which are null where there are none."""
-    cycle = f"PARTITION BY {', '.join(TRACK)}, cycle"
+    cycle = f"PARTITION BY {', '.join(by)}, cycle"
     earlier = [
         f"lag({name}, {back}) OVER ({cycle} ORDER BY vote_no) AS {name}_{back}"
         for name in ("age", "gender")
         for back in range(1, CYCLE)
     ]
     return (
-        number_rows(votes, [clock, "frame_id", "track_pos"], by=TRACK)
+        number_rows(votes, [clock, "frame_id", "track_pos"], by)
         .selectExpr("*", f"position DIV {CYCLE} AS cycle", f"int(position % {CYCLE}) + 1 AS vote_no")
         .selectExpr("*", *earlier)
     )
 
 
-def estimate_in_cycles(votes: DataFrame, clock: str = "ts") -> DataFrame:
+def estimate_in_cycles(votes: DataFrame, clock: str = "ts", by: Sequence[str] = TRACK) -> DataFrame:
     """Number each track's votes in cycles of five and estimate the person from the cycle's votes so far.
 
     Adds ``vote_no``, ``estimated_gender`` and ``estimated_age``. The age is the most frequent one, except at the third
     and fifth vote. There it is a mean that is damped around a centre: the most frequent age, the median if all differ,
-    or the middle of two pairs. ``votes`` is read twice.
+    or the middle of two pairs. Every group of ``by`` starts its own cycles. ``votes`` is read twice.
     """
     ages = _recent("age")
     paired_votes = " + ".join(f"int({age}_tally = 2)" for age in ages)
@@ -81,7 +103,7 @@ def estimate_in_cycles(votes: DataFrame, clock: str = "ts") -> DataFrame:
         WHEN vote_no IN (3, {CYCLE}) THEN ({damped_sum}) / vote_no
         ELSE commonest_age END"""
     return (
-        _in_cycles(votes, clock)
+        _in_cycles(votes, clock, by)
         .transform(_with_tallies, "age")
         .transform(_with_tallies, "gender")
         .withColumn("odd_one", F.expr(_first_with_tally("age", "1")))

@@ -48,14 +48,25 @@ def frame_tracks_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return tracks.TRACKED_FRAMES.read(spark, folder)
 
 
-def track_estimates_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Follow frames and track lists as they arrive and publish an age and gender estimate after every vote."""
-    folder = job_folder(spark, "track_estimates_stream", out_dir)
+def _replayed_estimates(spark: SparkSession, data_dir: str, folder: str, pause: timedelta | None = None) -> DataFrame:
     recording = {"frames": _frames(spark, data_dir, "faces"), "messages": _messages(spark, data_dir, TRACK_TOPIC)}
-    replay(recording, "received", folder, partial(tracks.track_estimates_writers, folder=folder, in_step=True))
+    job = partial(tracks.track_estimates_writers, folder=folder, in_step=True, pause=pause)
+    replay(recording, "received", folder, job)
     return tracks.ESTIMATES.read(spark, folder).withColumnRenamed("id", "track_id").select(*ESTIMATE_COLUMNS)
 
 
+def track_estimates_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow frames and track lists as they arrive and publish an age and gender estimate after every vote."""
+    return _replayed_estimates(spark, data_dir, job_folder(spark, "track_estimates_stream", out_dir))
+
+
+def stay_estimates_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pause: timedelta = timedelta(seconds=2)
+) -> DataFrame:
+    """Publish age and gender estimates with bounded state: a track that falls silent is forgotten and starts afresh."""
+    return _replayed_estimates(spark, data_dir, job_folder(spark, "stay_estimates_stream", out_dir), pause)
+
+
 def frame_resize_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shrink every streamed frame and turn it to red, green, blue for viewers."""
     folder = job_folder(spark, "frame_resize_stream", out_dir)

@@ -11,6 +11,7 @@ If the two are ``in_step``, that is, always cut at the same instants as in a rep
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,18 +105,19 @@ def frame_tracks_writer(frames: DataFrame, messages: DataFrame, folder: str, in_
 
 
 def track_estimates_writers(
-    frames: DataFrame, messages: DataFrame, folder: str, in_step: bool = False
+    frames: DataFrame, messages: DataFrame, folder: str, in_step: bool = False, pause: timedelta | None = None
 ) -> tuple[DataStreamWriter, DataStreamWriter]:
     """Publish an age and gender estimate after every vote to :data:`ESTIMATES`. A late frame votes when it arrives.
 
-    The first writer casts the votes, and the second follows it. Both must be started, in any order.
+    The first writer casts the votes, and the second follows it. Both must be started, in any order. A track that is
+    silent for longer than ``pause`` is forgotten and starts a new cycle. Keep the same ``pause`` across restarts.
     """
 
     def consume(tracked: DataFrame, batch_id: int) -> None:
-        hand_on_votes(cast_votes(tracking.match_faces(tracked)), folder, batch_id)
+        hand_on_votes(cast_votes(tracking.match_faces(tracked)), folder, batch_id, pause)
 
     def publish(estimates: DataFrame, batch_id: int) -> None:
         ESTIMATES.publish(estimates.withColumnRenamed("track_id", "id"), folder, batch_id)
 
     voting = _with_current_lists(tracking.read_faces(frames), messages, folder, in_step, consume)
-    return voting, cycle_writer(frames.sparkSession, folder, publish)
+    return voting, cycle_writer(frames.sparkSession, folder, publish, pause)

@@ -3,12 +3,17 @@
 One query casts the votes and hands them on batch by batch, with a *turnout* per track: how often it voted, and its last
 few votes. That is all that the next cycle depends on. A second query follows the turnouts with state that is keyed by
 camera and track, and so learns which votes were open before the new ones. The state function sees one row per track
-and batch, however often the track voted, and the estimates themselves are worked out across all tasks.
+and batch, however often the track voted, and the estimates themselves are worked out across all tasks. Turnouts that
+have been read are archived, so looking for new ones does not get dearer with the stream's age.
+
+Given a ``pause``, a track that is silent for longer starts a new cycle, as if another person had got its id. Its state
+can then be dropped without changing any result, so the store holds only the tracks that were seen lately.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,21 +23,26 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine.operators.layout import as_lookup
 from vitrine.operators.ranking import top_per_group
-from vitrine.operators.votes import CYCLE, TRACK, as_estimates, estimate_in_cycles
+from vitrine.operators.votes import CYCLE, TRACK, as_estimates, estimate_in_cycles, with_stays
 from vitrine.sources.sinks import PARQUET
 from vitrine.sources.tables import conform_schema
-from vitrine.streaming.sinks import for_each_batch
-from vitrine.workspace import make_folder, materialize_measured
+from vitrine.streaming.sinks import Carry, for_each_batch
+from vitrine.workspace import make_folder, materialize, materialize_measured
 
-_TRACK = "camera_id bigint, track_id bigint"
+_TURN = "camera_id bigint, track_id bigint, batch bigint"
 _RECENT = "ages array<int>, genders array<string>"
-_VOTE = f"{_TRACK}, batch bigint, frame_id bigint, track_pos int, received timestamp, emp int, age int, gender string"
-_TURNOUT = f"{_TRACK}, batch bigint, votes bigint, {_RECENT}"
-_STATE = f"last_batch bigint, {_RECENT}"
-_RESUMED = f"{_TRACK}, first_batch bigint, last_batch bigint, {_RECENT}"
+_VOTE = f"{_TURN}, stay bigint, frame_id bigint, track_pos int, received timestamp, emp int, age int, gender string"
+_TURNOUT = f"{_TURN}, paused boolean, votes bigint, first_us bigint, last_us bigint, passed_us bigint, {_RECENT}"
+_STATE = f"last_batch bigint, last_us bigint, {_RECENT}"
+_RESUMED = f"{_TURN}, {_RECENT}"
+
+_CLOCK = Carry("clock", "passed_us bigint")
+# Spark's watermark starts at the epoch, and would drop a turnout that is not after it.
+_CLOCK_START_US = 1_000_000
 
 
 def _turnouts(votes: DataFrame) -> DataFrame:
+    """A row per track: whether it ``paused`` within the batch, its ``votes`` since then, and the last few."""
     latest_first = [F.desc(name) for name in ("received", "frame_id", "track_pos")]
     recent = (
         top_per_group(votes, TRACK, latest_first, CYCLE - 1)
@@ -40,58 +50,107 @@ def _turnouts(votes: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(rank, age, gender)), false) AS recent"))
         .selectExpr(*TRACK, "recent.age AS ages", "recent.gender AS genders")
     )
-    return votes.groupBy(*TRACK, "batch").agg(F.count("*").alias("votes")).join(recent, list(TRACK))
+    return (
+        votes.groupBy(*TRACK, "batch", "stay")
+        .agg(F.count("*").alias("votes"), F.min("received").alias("came"), F.max("received").alias("went"))
+        .groupBy(*TRACK, "batch")
+        .agg(
+            F.expr("max(stay) > 0 AS paused"),
+            F.expr("max_by(votes, stay) AS votes"),
+            F.expr("unix_micros(min(came)) AS first_us"),
+            F.expr("unix_micros(max(went)) AS last_us"),
+        )
+        .join(recent, list(TRACK))
+    )
 
 
-def hand_on_votes(votes: DataFrame, folder: str, batch_id: int) -> None:
+def _advance_clock(votes: DataFrame, folder: str, batch_id: int) -> int:
+    """When the last vote of all earlier batches came. This never runs backwards, so no turnout is ever late by it."""
+    earlier = _CLOCK.take_over(votes.sparkSession, folder, batch_id).first()
+    passed_us = earlier.passed_us if earlier else _CLOCK_START_US
+    latest = votes.selectExpr(f"greatest(unix_micros(max(received)), {passed_us}) AS passed_us")
+    _CLOCK.hand_over(latest, folder, batch_id)
+    return passed_us
+
+
+def hand_on_votes(votes: DataFrame, folder: str, batch_id: int, pause: timedelta | None = None) -> None:
     """Store a batch's votes, and then its turnouts. A repeated batch replaces no file that may already be in use."""
     path = f"{folder}/votes/{batch_id}"
+    votes = with_stays(materialize(votes), pause, "received") if pause else votes.withColumn("stay", F.lit(0))
     PARQUET.write_if_absent(conform_schema(votes.withColumn("batch", F.lit(batch_id)), _VOTE), path)
     stored = PARQUET.read(votes.sparkSession, path, _VOTE)
-    PARQUET.write(_turnouts(stored), f"{folder}/turnouts/{batch_id}", mode="append")
+    passed_us = _advance_clock(stored, folder, batch_id) if pause else _CLOCK_START_US
+    turnouts = conform_schema(_turnouts(stored).withColumn("passed_us", F.lit(passed_us)), _TURNOUT)
+    PARQUET.write(turnouts, f"{folder}/turnouts/new", mode="append")
 
 
-def resume_cycle(track: tuple[int, int], turnouts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Tell which of a track's votes were open before its new turnouts, and keep those that are open after them."""
-    last_batch, ages, genders = state.getOption or (-1, [], [])
-    by_batch = {int(turnout.batch): turnout for rows in turnouts for turnout in rows.itertuples()}
-    # Only the latest batch is ever handed on twice.
-    batches = sorted(by_batch.keys() - {last_batch})
-    if not batches:
+def resume_cycle(
+    track: tuple[int, int], turnouts: Iterable[pd.DataFrame], state: GroupState, pause_us: int | None = None
+) -> Iterator[pd.DataFrame]:
+    """Tell which of a track's votes were open before each new turnout, and keep those that are open after the last."""
+    if state.hasTimedOut:
+        state.remove()
         return
-    if batches[0] < last_batch:
-        raise ValueError(f"the votes of batch {batches[0]} came after those of batch {last_batch}")
-    resumed = dict(zip(TRACK, track), first_batch=batches[0], last_batch=batches[-1], ages=ages, genders=genders)
-    for turnout in map(by_batch.get, batches):
-        closed = len(ages) + len(turnout.ages) - (len(ages) + turnout.votes) % CYCLE
+    last_batch, last_us, ages, genders = state.getOption or (-1, 0, [], [])
+    by_batch, resumed = {int(turnout.batch): turnout for rows in turnouts for turnout in rows.itertuples()}, []
+    if min(by_batch) < last_batch:
+        raise ValueError(f"the votes of batch {min(by_batch)} came after those of batch {last_batch}")
+    # Only the latest batch is ever handed on twice.
+    for batch in sorted(by_batch.keys() - {last_batch}):
+        turnout = by_batch[batch]
+        if pause_us and turnout.first_us - last_us > pause_us:
+            ages, genders = [], []
+        resumed.append(dict(zip(TRACK, track, strict=True), batch=batch, ages=ages, genders=genders))
+        still_open = (turnout.votes + (0 if turnout.paused else len(ages))) % CYCLE
+        closed = len(ages) + len(turnout.ages) - still_open
         ages, genders = [*ages, *map(int, turnout.ages)][closed:], [*genders, *turnout.genders][closed:]
-    state.update((batches[-1], ages, genders))
-    yield pd.DataFrame([resumed])
+        last_batch, last_us = batch, int(turnout.last_us)
+    state.update((last_batch, last_us, ages, genders))
+    if pause_us:
+        state.setTimeoutTimestamp(max(last_us + pause_us, int(by_batch[last_batch].passed_us)) // 1000 + 1)
+    if resumed:
+        yield pd.DataFrame(resumed)
 
 
 def _estimates(resumed: DataFrame, votes: DataFrame) -> DataFrame:
     """An open cycle goes first, as votes without a frame, so that numbering from the start continues it."""
-    due = as_lookup(resumed.drop("ages", "genders"))
-    new = votes.join(due, list(TRACK)).where("batch BETWEEN first_batch AND last_batch").select(*votes.columns)
-    earlier = resumed.selectExpr(*TRACK, "genders", "posexplode(ages) AS (track_pos, age)").selectExpr(
-        *TRACK, "track_pos", "age", "genders[track_pos] AS gender"
+    turn = [*TRACK, "batch"]
+    new = votes.join(as_lookup(resumed.select(*turn)), turn)
+    earlier = resumed.selectExpr(*turn, "genders", "posexplode(ages) AS (track_pos, age)").selectExpr(
+        *turn, "0L AS stay", "track_pos", "age", "genders[track_pos] AS gender"
     )
-    estimated = estimate_in_cycles(new.unionByName(earlier, allowMissingColumns=True), clock="received")
+    estimated = estimate_in_cycles(new.unionByName(earlier, allowMissingColumns=True), "received", [*turn, "stay"])
     return as_estimates(estimated.where("frame_id IS NOT NULL"))
 
 
-def cycle_writer(spark: SparkSession, folder: str, publish: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def cycle_writer(
+    spark: SparkSession, folder: str, publish: Callable[[DataFrame, int], None], pause: timedelta | None = None
+) -> DataStreamWriter:
     """Follow the votes that are handed on in ``folder``, and pass an estimate for each to ``publish``."""
+    if pause is not None and pause <= timedelta(0):
+        raise ValueError("the pause must be positive")
+    pause_us = pause // timedelta(microseconds=1) if pause else None
+
+    def resume(track: tuple[int, int], turnouts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return resume_cycle(track, turnouts, state, pause_us)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        resumed, span = materialize_measured(batch, first=F.min("first_batch"), last=F.max("last_batch"))
+        resumed, span = materialize_measured(batch, first=F.min("batch"), last=F.max("batch"))
         if span["first"] is not None:
             paths = [f"{folder}/votes/{number}" for number in range(span["first"], span["last"] + 1)]
             publish(_estimates(resumed, PARQUET.read(batch.sparkSession, paths, _VOTE)), batch_id)
 
-    make_folder(spark, f"{folder}/turnouts")
-    turnouts = spark.readStream.schema(_TURNOUT).option("recursiveFileLookup", "true").parquet(f"{folder}/turnouts")
-    cycles = turnouts.groupBy(*TRACK).applyInPandasWithState(
-        resume_cycle, _RESUMED, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    make_folder(spark, f"{folder}/turnouts/new")
+    reader = spark.readStream.options(cleanSource="archive", sourceArchiveDir=f"{folder}/turnouts/read")
+    turnouts, timeout = reader.schema(_TURNOUT).parquet(f"{folder}/turnouts/new"), GroupStateTimeout.NoTimeout
+    if pause:
+        turnouts = turnouts.withColumn("passed", F.timestamp_micros("passed_us")).withWatermark("passed", "1 second")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    cycles = turnouts.groupBy(*TRACK).applyInPandasWithState(resume, _RESUMED, _STATE, "append", timeout)
     return for_each_batch(cycles, f"{folder}/cycles", handle)
+
+
+def remembered_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """The state store of the job in ``folder``: each track's ``last_vote``, open ``ages`` and ``genders``."""
+    state = spark.read.format("statestore").load(f"{folder}/cycles/checkpoint").select("key.*", "value.groupState.*")
+    return state.select(*TRACK, F.timestamp_micros("last_us").alias("last_vote"), "ages", "genders")
