@@ -67,15 +67,19 @@ def test_pieces_hold_every_id_and_only_long_texts_are_cut(spark, tmp_path, vocab
     assert max(fills.values()) == 2048 and fills.total() > 0.9 * 2048 * len(fills)
 
 
-def test_every_lane_is_packed_in_order_of_arrival(spark, as_on_a_cluster, vocabulary):
+@pytest.mark.parametrize("longest_first", [False, True])
+def test_every_lane_is_packed_in_order_of_arrival(spark, as_on_a_cluster, vocabulary, longest_first):
     texts = ["a " * (number % 14) for number in range(600)]
-    pieces = pack_best_fit(documents(spark, texts), vocabulary, 0, FitSettings(16, 3, 20)).pieces
+    settings = FitSettings(16, 3, 20, longest_first=longest_first)
+    pieces = pack_best_fit(documents(spark, texts), vocabulary, 0, settings).pieces
     lanes, before = defaultdict(list), 0
     for piece in pieces.orderBy(F.xxhash64(F.lit(0), F.xxhash64("doc_id", "ids"), "piece")).collect():
         lanes[before // (16 * 20)].append(piece)
         before += piece.length
     assert len(lanes) > 10
     for lane, own in lanes.items():
+        if longest_first:
+            own.sort(key=lambda piece: -piece.length)
         expected = [(lane << 32 | number, at) for number, at in best_fit([piece.length for piece in own], 16, 3)]
         assert [(piece.sequence_id, piece.offset) for piece in own] == expected
 

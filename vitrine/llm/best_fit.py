@@ -26,10 +26,13 @@ class FitSettings(NamedTuple):
     """The length of a sequence, and how much choice a piece has."""
 
     sequence_length: int = 2048
-    open_sequences: int = 64
-    lane_sequences: int = 1024
+    open_sequences: int = 256
+    lane_sequences: int = 8192
     """About how many sequences a lane fills. Each lane ends with a few that are far from full."""
     seed: int = 0
+    longest_first: bool = False
+    """Let each lane's pieces arrive by falling length. That pads less if many sequences may stay open, but which
+    documents share a sequence then follows from their lengths."""
 
 
 def _lowest_bit(bits: int) -> int:
@@ -89,7 +92,8 @@ def _places(pieces: DataFrame, settings: FitSettings) -> DataFrame:
     drawn = pieces.withColumn("draw", F.xxhash64(F.lit(settings.seed), "digest", "piece")).select(*arrival)
     lane = F.expr(f"before DIV {settings.lane_sequences * settings.sequence_length}").alias("lane")
     lanes = running_total(drawn, "length", arrival).select(lane, "before", "row", "piece", "length")
-    in_order = widen(lanes, "lane").sortWithinPartitions("before")
+    order = ["lane", F.desc("length"), "before"] if settings.longest_first else ["before"]
+    in_order = widen(lanes, "lane").sortWithinPartitions(*order)
     return map_batches(in_order, fit, "row bigint, piece int, sequence_id bigint, offset bigint")
 
 
