@@ -70,12 +70,12 @@ def test_pieces_hold_every_id_and_only_long_texts_are_cut(spark, tmp_path, vocab
 @pytest.mark.parametrize("longest_first", [False, True])
 def test_every_lane_is_packed_in_order_of_arrival(spark, as_on_a_cluster, vocabulary, longest_first):
     texts = ["a " * (number % 14) for number in range(600)]
-    settings = FitSettings(16, 3, 20, longest_first=longest_first)
+    settings = FitSettings(16, 3, 40, longest_first=longest_first)
     pieces = pack_best_fit(documents(spark, texts), vocabulary, 0, settings).pieces
-    lanes, before = defaultdict(list), 0
-    for piece in pieces.orderBy(F.xxhash64(F.lit(0), F.xxhash64("doc_id", "ids"), "piece")).collect():
-        lanes[before // (16 * 20)].append(piece)
-        before += piece.length
+    arrivals = pieces.orderBy(F.xxhash64(F.lit(0), F.xxhash64("doc_id", "ids"), "piece")).collect()
+    lanes = defaultdict(list)
+    for position, piece in enumerate(arrivals):
+        lanes[position // settings.lane_pieces].append(piece)
     assert len(lanes) > 10
     for lane, own in lanes.items():
         if longest_first:
@@ -95,7 +95,7 @@ def test_repeated_and_nameless_rows_are_packed_alike_in_any_layout(spark, vocabu
     packed = sequences(5)
     assert packed == sequences(1)
     assert sum(piece.doc_id == 7 for sequence in packed for piece in sequence.boundaries) == 200
-    assert max(Counter(sequence.sequence_id >> 32 for sequence in packed).values()) <= 13
+    assert max(Counter(sequence.sequence_id >> 32 for sequence in packed).values()) <= 10
 
 
 def test_nothing_to_pack_and_settings_that_cannot_work(spark, vocabulary, monkeypatch):

@@ -2,7 +2,7 @@
 
 Pieces arrive one by one in a shuffled order. Each goes into the open sequence that it fills best, or opens a new one.
 Only a fixed number of sequences stay open, and the fullest closes when another is needed (Csirik and Johnson, 2001).
-The stream of pieces is cut into lanes of equally many tokens, which are packed independently, each by some task.
+The stream of pieces is cut into lanes of equally many pieces, which are packed independently, each by some task.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from vitrine.llm.frames import CHUNK_BYTES, computed, map_batches, settle, valid
 from vitrine.llm.packing import Packing
 from vitrine.llm.tokenizing import TextEncoder, document_encoding
 from vitrine.operators.layout import widen
-from vitrine.operators.ranking import running_total
+from vitrine.operators.ranking import number_rows
 
 
 class FitSettings(NamedTuple):
@@ -27,8 +27,8 @@ class FitSettings(NamedTuple):
 
     sequence_length: int = 2048
     open_sequences: int = 256
-    lane_sequences: int = 8192
-    """About how many sequences a lane fills. Each lane ends with a few that are far from full."""
+    lane_pieces: int = 8192
+    """How many pieces a lane takes, however short they are. Each lane ends with a few sequences far from full."""
     seed: int = 0
     longest_first: bool = False
     """Let each lane's pieces arrive by falling length. That pads less if many sequences may stay open, but which
@@ -90,9 +90,9 @@ def _places(pieces: DataFrame, settings: FitSettings) -> DataFrame:
 
     arrival = ["draw", "doc_id", "piece", "length", "row"]
     drawn = pieces.withColumn("draw", F.xxhash64(F.lit(settings.seed), "digest", "piece")).select(*arrival)
-    lane = F.expr(f"before DIV {settings.lane_sequences * settings.sequence_length}").alias("lane")
-    lanes = running_total(drawn, "length", arrival).select(lane, "before", "row", "piece", "length")
-    order = ["lane", F.desc("length"), "before"] if settings.longest_first else ["before"]
+    lane = F.expr(f"position DIV {settings.lane_pieces}").alias("lane")
+    lanes = number_rows(drawn, arrival).select(lane, "position", "row", "piece", "length")
+    order = ["lane", F.desc("length"), "position"] if settings.longest_first else ["position"]
     in_order = widen(lanes, "lane").sortWithinPartitions(*order)
     return map_batches(in_order, fit, "row bigint, piece int, sequence_id bigint, offset bigint")
 
@@ -104,8 +104,8 @@ def pack_best_fit(docs: DataFrame, tokenizer_file: str, end_id: int, settings: F
     end token. Every row is packed, also if it is repeated or has no ``doc_id``. The same rows give the same packing,
     however they are stored. Sequence ids have gaps. An empty table gives no pieces, and other columns are ignored.
     """
-    if min(settings.sequence_length, settings.open_sequences, settings.lane_sequences) < 1:
-        raise ValueError("the sequence length and the numbers of sequences must be positive")
+    if min(settings.sequence_length, settings.open_sequences, settings.lane_pieces) < 1:
+        raise ValueError("the sequence length and the numbers of sequences and pieces must be positive")
     encoder = TextEncoder.from_file(tokenizer_file)
     encode = document_encoding(docs.sparkSession, encoder, end_id)
     ids = computed(encode, [valid_text()], "doc_tokens bigint, ids binary", 2 * CHUNK_BYTES)
