@@ -44,6 +44,28 @@ def test_a_silence_counts_alike_within_and_between_batches_and_frees_the_state(s
     assert dict(remembered.collect()) == {1: 2, 3: 1}
 
 
+def test_tracks_share_entries_of_the_store_but_resume_and_expire_each_on_its_own(spark, handmade, tmp_path):
+    def batch(second, track_ids):
+        """Within the second, every track votes once more than its id leaves over when divided by four."""
+        frames, messages = [], []
+        for number, track_id in enumerate(track_ids, 1000 * second):
+            row = {"camera_id": 1, "ts": at(number / 1000), "received": at(number / 1000)}
+            payload = f'[{{"id": {track_id}, "bndbox": [0, 0, 9, 9]}}]'
+            messages.append({"msg_id": number, **ONE_TRACK, "payload": payload, **row})
+            frames += [{"frame_id": 4 * number + vote, "faces": [FACE], **row} for vote in range(track_id % 4 + 1)]
+        return {"camera_frames": frames, "broker_messages": messages}
+
+    staying = [*range(0, 300, 3), 2**62 + 1]
+    batches = [batch(1, [*range(300), 2**62 + 1]), batch(9, staying), batch(17, staying)]
+    writer_for = partial(tracks.track_estimates_writers, in_step=True, pause=timedelta(seconds=10))
+    run_in_batches(spark, handmade, tmp_path, writer_for, [*batches, batch(18, [0])])
+    numbers = tracks.ESTIMATES.read(spark, f"{tmp_path}/out").where("id = 6").orderBy("frame_id").collect()
+    assert [row.vote_no for row in numbers] == [1, 2, 3, 4, 5, 1, 2, 3, 4]
+    remembered = remembered_tracks(spark, f"{tmp_path}/out").selectExpr("track_id", "size(ages)")
+    assert dict(remembered.collect()) == {track_id: 3 * (track_id % 4 + 1) % 5 for track_id in staying} | {0: 4}
+    assert spark.read.format("statestore").load(f"{tmp_path}/out/cycles/checkpoint").count() == 3
+
+
 def test_the_pause_must_be_positive(spark, out):
     with pytest.raises(ValueError, match="must be positive"):
         cycle_writer(spark, out, print, timedelta(0))

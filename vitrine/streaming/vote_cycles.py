@@ -1,10 +1,13 @@
 """Each track's unfinished cycle of votes, kept in Spark's state store.
 
 One query casts the votes and hands them on batch by batch, with a *turnout* per track: how often it voted, and its last
-few votes. That is all that the next cycle depends on. A second query follows the turnouts with state that is keyed by
-camera and track, and so learns which votes were open before the new ones. The state function sees one row per track
-and batch, however often the track voted, and the estimates themselves are worked out across all tasks. Turnouts that
-have been read are archived, so looking for new ones does not get dearer with the stream's age.
+few votes. That is all that the next cycle depends on. A second query follows the turnouts with state for every camera
+and track, and so learns which votes were open before the new ones. The state function sees one row per track and
+batch, however often the track voted, and the estimates themselves are worked out across all tasks. Turnouts that have
+been read are archived, so looking for new ones does not get dearer with the stream's age.
+
+Calling the state function costs far more than following a track, so a camera's tracks share a call, and an entry of the
+store, by *bands* of neighbouring ids. An entry never holds more than ``TRACKS_PER_BAND``, however busy the camera is.
 
 Given a ``pause``, a track that is silent for longer starts a new cycle, as if another person had got its id. Its state
 can then be dropped without changing any result, so the store holds only the tracks that were seen lately.
@@ -14,6 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
+from itertools import accumulate, pairwise
+from typing import Any, NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +34,16 @@ from vitrine.sources.tables import conform_schema
 from vitrine.streaming.sinks import Carry, for_each_batch
 from vitrine.workspace import make_folder, materialize, materialize_measured
 
+TRACKS_PER_BAND = 256
+
 _TURN = "camera_id bigint, track_id bigint, batch bigint"
 _RECENT = "ages array<int>, genders array<string>"
 _VOTE = f"{_TURN}, stay bigint, frame_id bigint, track_pos int, received timestamp, emp int, age int, gender string"
 _TURNOUT = f"{_TURN}, paused boolean, votes bigint, first_us bigint, last_us bigint, passed_us bigint, {_RECENT}"
-_STATE = f"last_batch bigint, last_us bigint, {_RECENT}"
+_STATE = f"tracks array<struct<track_id bigint, batch bigint, last_us bigint, expiry_ms bigint, open int>>, {_RECENT}"
 _RESUMED = f"{_TURN}, {_RECENT}"
+_RESUMED_COLUMNS = [field.split()[0] for field in _RESUMED.split(",")]
+_NO_BATCH = -1
 
 _CLOCK = Carry("clock", "passed_us bigint")
 # Spark's watermark starts at the epoch, and would drop a turnout that is not after it.
@@ -84,32 +93,69 @@ def hand_on_votes(votes: DataFrame, folder: str, batch_id: int, pause: timedelta
     PARQUET.write(turnouts, f"{folder}/turnouts/new", mode="append")
 
 
-def resume_cycle(
-    track: tuple[int, int], turnouts: Iterable[pd.DataFrame], state: GroupState, pause_us: int | None = None
+class _Cycle(NamedTuple):
+    """A track's open votes after its last ``batch``, and the watermark beyond which it may be forgotten."""
+
+    batch: int
+    last_us: int
+    expiry_ms: int
+    ages: list[int]
+    genders: list[str]
+
+
+def _unpacked(tracks: list[tuple[int, ...]], ages: list[int], genders: list[str]) -> dict[int, _Cycle]:
+    """A band's cycles by track. The store holds their open votes one track after another."""
+    spans = pairwise(accumulate((track[-1] for track in tracks), initial=0))
+    return {
+        track_id: _Cycle(*times, ages[start:end], genders[start:end])
+        for (track_id, *times, _), (start, end) in zip(tracks, spans, strict=True)
+    }
+
+
+def _packed(cycles: dict[int, _Cycle]) -> tuple[list[Any], ...]:
+    return (
+        [(track_id, own.batch, own.last_us, own.expiry_ms, len(own.ages)) for track_id, own in cycles.items()],
+        [age for own in cycles.values() for age in own.ages],
+        [gender for own in cycles.values() for gender in own.genders],
+    )
+
+
+def _after(cycle: _Cycle, turnout: dict[str, Any], pause_us: int | None) -> _Cycle:
+    """What is open once the votes of ``turnout`` have followed those of ``cycle``."""
+    ages, genders = [*cycle.ages, *map(int, turnout["ages"])], [*cycle.genders, *turnout["genders"]]
+    closed = len(ages) - (turnout["votes"] + (0 if turnout["paused"] else len(cycle.ages))) % CYCLE
+    expiry_ms = max(turnout["last_us"] + pause_us, turnout["passed_us"]) // 1000 + 1 if pause_us else 0
+    return _Cycle(turnout["batch"], turnout["last_us"], expiry_ms, ages[closed:], genders[closed:])
+
+
+def resume_cycles(
+    band: tuple[int, int], turnouts: Iterable[pd.DataFrame], state: GroupState, pause_us: int | None = None
 ) -> Iterator[pd.DataFrame]:
     """Tell which of a track's votes were open before each new turnout, and keep those that are open after the last."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last_batch, last_us, ages, genders = state.getOption or (-1, 0, [], [])
-    by_batch, resumed = {int(turnout.batch): turnout for rows in turnouts for turnout in rows.itertuples()}, []
-    if min(by_batch) < last_batch:
-        raise ValueError(f"the votes of batch {min(by_batch)} came after those of batch {last_batch}")
-    # Only the latest batch is ever handed on twice.
-    for batch in sorted(by_batch.keys() - {last_batch}):
-        turnout = by_batch[batch]
-        if pause_us and turnout.first_us - last_us > pause_us:
-            ages, genders = [], []
-        resumed.append(dict(zip(TRACK, track, strict=True), batch=batch, ages=ages, genders=genders))
-        still_open = (turnout.votes + (0 if turnout.paused else len(ages))) % CYCLE
-        closed = len(ages) + len(turnout.ages) - still_open
-        ages, genders = [*ages, *map(int, turnout.ages)][closed:], [*genders, *turnout.genders][closed:]
-        last_batch, last_us = batch, int(turnout.last_us)
-    state.update((last_batch, last_us, ages, genders))
+    cycles, resumed = _unpacked(*state.get) if state.exists else {}, []
+    arrived = [] if state.hasTimedOut else [turnout for rows in turnouts for turnout in rows.to_dict("records")]
+    for turnout in sorted(arrived, key=lambda turnout: turnout["batch"]):
+        track_id, batch = turnout["track_id"], turnout["batch"]
+        cycle = cycles.get(track_id, _Cycle(_NO_BATCH, 0, 0, [], []))
+        if batch < cycle.batch:
+            raise ValueError(f"the votes of batch {batch} came after those of batch {cycle.batch}")
+        # Only the latest batch is ever handed on twice.
+        if batch == cycle.batch:
+            continue
+        if pause_us and turnout["first_us"] - cycle.last_us > pause_us:
+            cycle = cycle._replace(ages=[], genders=[])
+        resumed.append((band[0], track_id, batch, cycle.ages, cycle.genders))
+        cycles[track_id] = _after(cycle, turnout, pause_us)
     if pause_us:
-        state.setTimeoutTimestamp(max(last_us + pause_us, int(by_batch[last_batch].passed_us)) // 1000 + 1)
-    if resumed:
-        yield pd.DataFrame(resumed)
+        cycles = {track_id: own for track_id, own in cycles.items() if own.expiry_ms >= state.getCurrentWatermarkMs()}
+    if cycles:
+        state.update(_packed(cycles))
+        if pause_us:
+            state.setTimeoutTimestamp(min(own.expiry_ms for own in cycles.values()))
+    else:
+        state.remove()
+    # Spark sends changed states back only along with rows, so calls without any would pile theirs up in the worker.
+    yield pd.DataFrame(resumed or [(band[0], 0, _NO_BATCH, [], [])], columns=_RESUMED_COLUMNS)
 
 
 def _estimates(resumed: DataFrame, votes: DataFrame) -> DataFrame:
@@ -131,8 +177,8 @@ def cycle_writer(
         raise ValueError("the pause must be positive")
     pause_us = pause // timedelta(microseconds=1) if pause else None
 
-    def resume(track: tuple[int, int], turnouts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return resume_cycle(track, turnouts, state, pause_us)
+    def resume(band: tuple[int, int], turnouts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return resume_cycles(band, turnouts, state, pause_us)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         resumed, span = materialize_measured(batch, first=F.min("batch"), last=F.max("batch"))
@@ -146,11 +192,18 @@ def cycle_writer(
     if pause:
         turnouts = turnouts.withColumn("passed", F.timestamp_micros("passed_us")).withWatermark("passed", "1 second")
         timeout = GroupStateTimeout.EventTimeTimeout
-    cycles = turnouts.groupBy(*TRACK).applyInPandasWithState(resume, _RESUMED, _STATE, "append", timeout)
-    return for_each_batch(cycles, f"{folder}/cycles", handle)
+    bands = turnouts.withColumn("band", F.expr(f"track_id DIV {TRACKS_PER_BAND}")).groupBy("camera_id", "band")
+    cycles = bands.applyInPandasWithState(resume, _RESUMED, _STATE, "append", timeout)
+    return for_each_batch(cycles.where(F.col("batch") != _NO_BATCH), f"{folder}/cycles", handle)
 
 
 def remembered_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """The state store of the job in ``folder``: each track's ``last_vote``, open ``ages`` and ``genders``."""
     state = spark.read.format("statestore").load(f"{folder}/cycles/checkpoint").select("key.*", "value.groupState.*")
-    return state.select(*TRACK, F.timestamp_micros("last_us").alias("last_vote"), "ages", "genders")
+    start = "aggregate(slice(tracks, 1, place), 1, (at, earlier) -> at + earlier.open)"
+    return state.selectExpr("*", "posexplode(tracks) AS (place, track)").selectExpr(
+        "camera_id",
+        "track.track_id",
+        "timestamp_micros(track.last_us) AS last_vote",
+        *(f"slice({name}, {start}, track.open) AS {name}" for name in ("ages", "genders")),
+    )
