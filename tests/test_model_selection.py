@@ -4,10 +4,11 @@ import json
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 
 from tests.brute_force import wine as slow
 from tests.support import DataSet, rows_of, written_json
+from vitrine.models import selection
 from vitrine.models.forest import arranged
 from vitrine.models.selection import forest_stages, grid, least_squares_stages, on_vectors, select_model
 from vitrine.plans.wine.model_jobs import wine_model_selection
@@ -34,6 +35,26 @@ def test_each_folds_score_is_that_of_a_separate_fit(spark):
         assert found.scores[2][fold - 1] == pytest.approx(slow.r_squared(scored, [row["prediction"] for row in scored]))
 
 
+def test_forests_that_differ_only_in_depth_share_a_fit_and_score_as_separate_ones(spark, monkeypatch):
+    points = np.random.default_rng(1).uniform(-1, 1, (300, 2)).round(1).tolist()
+    rows = [(number, x, y, round(5 * x * x + 3 * y), number % 2 + 1) for number, (x, y) in enumerate(points)]
+    samples = rows_to_frame(spark, rows, "id bigint, x double, y double, quality int, fold int")
+    candidates = [
+        *grid("forest", forest_stages, trees=[4], max_depth=[1, 6, 4]),
+        *grid("forest", forest_stages, trees=[4], max_depth=[2], seed=[5]),
+    ]
+    fit, depths = RandomForestRegressor._fit, []
+    with monkeypatch.context() as patch:
+        patch.setattr(selection, "ROWS_AT_ONCE", 300)
+        patch.setattr(RandomForestRegressor, "_fit", lambda own, df: depths.append(own.getMaxDepth()) or fit(own, df))
+        found = select_model(samples, "id", ["x", "y"], "quality", candidates, folds=2)
+    assert depths[:-1] == [6, 2, 6, 2]
+    for candidate, scores in zip(candidates, found.scores, strict=True):
+        model = candidate.pipeline(["x", "y"], "quality").fit(arranged(samples.where("fold = 2"), "id"))
+        scored = rows_of(model.transform(samples.where("fold = 1")).select("quality", "prediction"))
+        assert scores[0] == pytest.approx(slow.r_squared(scored, [row["prediction"] for row in scored]), abs=1e-12)
+
+
 def test_the_job_scores_refits_and_reports_like_numpy(spark, data, out):
     penalties = [1e6, 0.0, 0.0]
     candidates = grid("ridge", least_squares_stages, penalty=penalties)

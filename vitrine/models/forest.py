@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.functions.randomness import DEFAULT_SEED
 from vitrine.operators.layout import shuffle_width
-from vitrine.workspace import check_replaceable
+from vitrine.workspace import check_replaceable, job_folder
 
 # Every task sends on a histogram for every node of every tree, which is far more than a few rows would be.
 _LEAST_ROWS_PER_TASK = 5000
@@ -27,10 +31,58 @@ def arranged(samples: DataFrame, key: str) -> DataFrame:
 
 
 def forest_regressor(trees: int = 100, max_depth: int = 5, seed: int = DEFAULT_SEED) -> RandomForestRegressor:
-    """A forest whose trees may split on any feature, and keep five samples in a leaf."""
+    """A forest whose trees may split on any feature, and keep five samples in a leaf.
+
+    Samples remember their nodes from level to level, which spares them the walk from every root.
+    """
     return RandomForestRegressor(
         numTrees=trees, maxDepth=max_depth, minInstancesPerNode=5, featureSubsetStrategy="all", seed=seed
-    )
+    ).setCacheNodeIds(True)
+
+
+class Trees(NamedTuple):
+    """The nodes of a fitted forest, one tree after another. A leaf is both of its own children.
+
+    :func:`forest_regressor` draws nothing once its trees have their samples. So their upper levels are the very trees
+    that it would grow with a lesser ``max_depth``.
+    """
+
+    roots: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    mean: np.ndarray
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: RandomForestRegressionModel) -> Trees:
+        """Read the nodes from a saved copy, the only place where MLlib shows the means of inner ones."""
+        path = f"{job_folder(spark, 'trees')}/model"
+        model.save(path)
+        fields = ["id", "leftChild", "rightChild", "split.featureIndex", "prediction"]
+        nodes = spark.read.parquet(f"{path}/data").selectExpr(
+            "treeID", *(f"nodeData.{name}" for name in fields), "get(nodeData.split.leftCategoriesOrThreshold, 0)"
+        )
+        in_order = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+        _, ids, left, right, feature, mean, threshold = (column.to_numpy() for column in in_order.columns)
+        places = np.arange(len(ids))
+        children = (np.where(child < 0, places, places - ids + child) for child in (left, right))
+        return cls(places[ids == 0], *children, feature.clip(0), threshold, mean)
+
+    def prediction(self, features: Sequence[str], depth: int) -> Column:
+        """What the forest predicts if its trees end at ``depth``."""
+
+        def predict(*columns: pd.Series) -> pd.Series:
+            values, samples, total = np.array(columns, dtype=float), np.arange(len(columns[0])), 0.0
+            for root in self.roots:
+                nodes = np.full(len(samples), root)
+                for _ in range(depth):
+                    goes_left = values[self.feature[nodes], samples] <= self.threshold[nodes]
+                    nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
+                total = total + self.mean[nodes]
+            return pd.Series(total / len(self.roots))
+
+        return F.pandas_udf(predict, "double")(*features)
 
 
 def fit_forest(

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import product
+from itertools import batched, product
 from statistics import fmean
 from typing import Any, NamedTuple
 
@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from vitrine.models import linear
-from vitrine.models.forest import arranged, forest_regressor
+from vitrine.models.forest import Trees, arranged, forest_regressor
 from vitrine.models.metrics import regression_metrics
-from vitrine.workspace import materialize, run_together
+from vitrine.workspace import materialize, materialize_measured, run_together
+
+# A fit keeps its samples in the executors' memory, and one of this size fills a cluster by itself.
+ROWS_AT_ONCE = 2_000_000
 
 # From the names of the features and of the label, and any settings, to pipeline stages that add ``prediction``.
 Stages = Callable[..., list[Estimator | Transformer]]
@@ -75,6 +78,37 @@ def least_squares_stages(features: Sequence[str], label: str, penalty: float = 0
 forest_stages = on_vectors(forest_regressor)
 
 
+def _deepest_alike(candidate: Candidate, candidates: Sequence[Candidate]) -> Candidate:
+    """Of the forests that differ from ``candidate`` only in depth, the deepest. Any other model stands for itself."""
+
+    def has_depth(other: Candidate) -> bool:
+        return other.stages is forest_stages and "max_depth" in other.settings
+
+    def is_alike(other: Candidate) -> bool:
+        return has_depth(other) and {**other.settings, "max_depth": 0} == {**candidate.settings, "max_depth": 0}
+
+    if not has_depth(candidate):
+        return candidate
+    return max(filter(is_alike, candidates), key=lambda other: other.settings["max_depth"])
+
+
+def _predictions(
+    train: DataFrame, held_out: DataFrame, features: Sequence[str], label: str, candidates: Sequence[Candidate]
+) -> Iterator[DataFrame]:
+    """``held_out`` with each candidate's ``prediction``. The top of a deeper forest is not grown again."""
+    models, trees = {}, {}
+    for candidate in candidates:
+        fitted = _deepest_alike(candidate, candidates)
+        if (fit := id(fitted)) not in models:
+            models[fit] = fitted.pipeline(features, label).fit(train)
+        if fitted is candidate:
+            yield models[fit].transform(held_out)
+            continue
+        if fit not in trees:
+            trees[fit] = Trees.of(train.sparkSession, models[fit].stages[-1])
+        yield held_out.withColumn("prediction", trees[fit].prediction(features, int(candidate.settings["max_depth"])))
+
+
 class Selection(NamedTuple):
     """What cross-validation found. A score is None where the label is constant."""
 
@@ -94,19 +128,21 @@ def select_model(
 ) -> Selection:
     """Cross-validate ``candidates`` on complete samples with a unique ``key`` and a ``fold`` from 1 to ``folds``.
 
-    The folds are worked on at the same time, and every fit is distributed. MLlib's ``CrossValidator`` is not used: it
-    reports no fold's own score, and knows no undefined one.
+    Every fit is distributed, and as many folds are worked on at the same time as ``ROWS_AT_ONCE`` allows. MLlib's
+    ``CrossValidator`` is not used: it reports no fold's own score, and knows no undefined one.
     """
     if folds < 2 or not candidates:
         raise ValueError("a selection needs two folds and a candidate at least")
-    samples = materialize(folded.select(key, *features, label, "fold"))
+    samples, measured = materialize_measured(folded.select(key, *features, label, "fold"), rows=F.count("*"))
 
     def validate(fold: int) -> list[Row]:
         train, held_out = materialize(arranged(samples.where(f"fold != {fold}"), key)), samples.where(f"fold = {fold}")
-        models = (candidate.pipeline(features, label).fit(train) for candidate in candidates)
-        return [regression_metrics(model.transform(held_out), [], label).first() for model in models]
+        predictions = _predictions(train, held_out, features, label, candidates)
+        return [regression_metrics(predicted, [], label).first() for predicted in predictions]
 
-    by_fold = run_together(samples.sparkSession, *(partial(validate, fold) for fold in range(1, folds + 1)))
+    by_fold = []
+    for together in batched(range(1, folds + 1), max(1, ROWS_AT_ONCE // max(1, measured["rows"]))):
+        by_fold += run_together(samples.sparkSession, *(partial(validate, fold) for fold in together))
     scores = [[metrics.r2 for metrics in own] for own in zip(*by_fold, strict=True)]
     means = [fmean(defined) if (defined := [r2 for r2 in own if r2 is not None]) else None for own in scores]
     best = int(np.argmax([-math.inf if mean is None else round(mean, 6) for mean in means]))
