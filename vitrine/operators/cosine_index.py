@@ -7,7 +7,10 @@ by their tokens and cut into blocks, and a block records its greatest reach at e
 A query first visits one block that holds its rarest token, which gives a floor under its k-th score. It then visits
 only the blocks in which some token can still reach that floor. A visit is a matrix product inside a task, and gives at
 most k rows. Common tokens have little reach, so they open no block. Where all tokens are equally common, nothing can be
-ruled out, and every query visits every block of its scope.
+ruled out that way, and a long description meets every block of its scope.
+
+Short descriptions need no rare token. In an index of many blocks they lie apart from the long ones, and a short query
+visits only those of their blocks that are on the *shortlist* of some subset of its tokens; see ``cosine_shortlists``.
 
 All that does not depend on the queries is worked out when the index is built, as *postings* from tokens to blocks. A
 search only looks up the postings of its own tokens and the blocks that it visits. When the items themselves ask, each is
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from vitrine.operators.cosine_blocks import SCORE_DECIMALS, Terms, best_columns, cosines, levels
+from vitrine.operators.cosine_shortlists import SHORT_TOKENS, Subsets, can_use_shortlists, shortlists
 from vitrine.operators.layout import as_lookup, fingerprint, join_side, shuffle_width, widen
 from vitrine.operators.ranking import diversified_top_k, top_per_group
 from vitrine.operators.tfidf import term_frequencies
@@ -35,6 +39,10 @@ from vitrine.workspace import materialize_measured
 
 BLOCK_ITEMS = 1024
 QUERIES_PER_PARTY = 512
+# With about this many blocks or fewer, shortlists spare a query hardly any visit.
+_FEW_BLOCKS, _USUAL_ENTRY_BYTES = 16, 400
+# The ``subset`` of a posting for all subsets that begin with its token, in a block without and with shortlists.
+_UNLISTED, _LISTED = 0, 1
 _PARTY = ("scope", "block", "party")
 _BLOCK_BYTES = "200L * size(entries) + 48L * size(flatten(entries.terms)) + octet_length(string(entries.item))"
 
@@ -86,25 +94,48 @@ def _cut_into_blocks(entries: DataFrame, size: int) -> DataFrame:
     return entries.mapInArrow(cut, schema).withColumn("block", F.expr("array_min(entries.item.item_id)"))
 
 
-def _postings(blocks: DataFrame, k: int) -> DataFrame:
-    """Rows of ``scope``, ``token``, ``block`` and ``reach``, each with the ``role`` that the block has for the token.
+def _postings(blocks: DataFrame, k: int, shortlisted: bool) -> DataFrame:
+    """Rows of ``scope``, ``token``, ``subset``, ``block`` and ``reach``, with the block's ``role`` for the token.
 
     Every ``holder`` of a token is listed, and the one with the greatest reach once more as the token's ``home``. The
     null token stands for a score of 0. Every block holds it, and a ``filler`` has some of the lowest ids of its scope.
+    A shortlist is filed under the rarest token of its subset.
     """
-    holders = blocks.selectExpr("scope", "block", "inline(arrays_zip(token, reach))")
+    is_listed = F.lit(shortlisted) & F.expr(f"forall(entries, entry -> size(entry.terms) <= {SHORT_TOKENS})")
+    subset = F.when(is_listed, _LISTED).otherwise(_UNLISTED).cast("long").alias("subset")
+    holders = blocks.select("*", subset).selectExpr("scope", "block", "subset", "inline(arrays_zip(token, reach))")
     homes = holders.groupBy("scope", "token").agg(F.expr("max(struct(round(reach, 6), block)).block AS block"))
     listed = blocks.selectExpr("scope", "block", "inline(entries)").withColumnRenamed("kind", "category")
     fillers = diversified_top_k(listed.drop("terms"), ["scope"], ["item.item_id"], k, F.col("cap"))
-    of_nothing = ["scope", "block", "bigint(NULL) AS token", "1D AS reach"]
+    always = [f"{_UNLISTED}L AS subset", "1D AS reach"]
+    of_nothing = ["scope", "block", "bigint(NULL) AS token", *always]
+    if shortlisted:
+        holders = holders.unionByName(shortlists(blocks.where(is_listed), k))
     return (
         holders.unionByName(blocks.selectExpr(*of_nothing))
         .withColumn("role", F.lit("holder"))
-        .unionByName(homes.selectExpr("*", "1D AS reach", "'home' AS role"))
+        .unionByName(homes.selectExpr("*", *always, "'home' AS role"))
         .unionByName(fillers.selectExpr(*of_nothing, "'filler' AS role").distinct())
     )
 
 
+def _lookups(terms: Terms, floors: np.ndarray, short: np.ndarray) -> pa.ListArray:
+    """Per query, the ``token`` and ``subset`` of the postings that can reach its floor, and the reach ``needed``."""
+    by_token, rest = (terms.owners, terms.tokens, terms.reach(terms.matched)), ~short[terms.owners]
+    subsets = Subsets.of(terms, terms.matched, short)
+    parts = [
+        (*by_token, np.full(len(rest), _UNLISTED)),
+        (*(column[rest] for column in by_token), np.full(rest.sum(), _LISTED)),
+        (subsets.owners, subsets.rarest, subsets.shares, subsets.names),
+    ]
+    owners, tokens, reaches, names = map(np.concatenate, zip(*parts, strict=True))
+    needed = (floors[owners] - 0.51) / 10**SCORE_DECIMALS / reaches
+    useful = np.flatnonzero(needed < 1.001)
+    useful = useful[np.argsort(owners[useful], kind="stable")]
+    lookups = pa.StructArray.from_arrays([tokens[useful], names[useful], needed[useful]], ["token", "subset", "needed"])
+    return pa.ListArray.from_arrays(np.searchsorted(owners[useful], np.arange(terms.count + 1)), lookups)
+
+
 def _in_even_queues(visits: DataFrame) -> DataFrame:
     """Parties of ``queries`` from one shuffle, with a queue per task. It needs no count, but suits few blocks only."""
     queues = shuffle_width(visits.sparkSession)
@@ -152,7 +183,7 @@ class CosineIndex:
     k: int
 
     @classmethod
-    def build(cls, items: DataFrame, weights: DataFrame, k: int) -> CosineIndex:
+    def build(cls, items: DataFrame, weights: DataFrame, k: int, shortlisted: bool = True) -> CosineIndex:
         """Index the ``k`` lowest ids of each description and category. No other item can win a tie that goes by id.
 
         Args:
@@ -162,6 +193,7 @@ class CosineIndex:
             weights: per ``scope`` and ``token``, the token's ``idf`` in an item when the query lacks it, and its
                 ``matched_idf``, which is no greater, when the query holds it.
             k: the number of matches per query.
+            shortlisted: whether a large index gets shortlists. Searches by ``min_score`` have no use for them.
         """
         capped = "cap" in items.columns
         described = items.select(
@@ -173,11 +205,12 @@ class CosineIndex:
             F.struct(*(name for name in items.columns if name not in ("scope", "tokens", "cap"))).alias("item"),
         )
         vectors = weighted_vectors(top_per_group(described, ["key", "kind"], ["item.item_id"], k), weights)
-        order = ["scope", "entry.terms.token", "entry.item.item_id"]
+        order = ["scope", F.size("entry.terms") > SHORT_TOKENS, "entry.terms.token", "entry.item.item_id"]
         entries = vectors.select("scope", F.struct("terms", "kind", "cap", "rank", "item").alias("entry"))
         ordered = entries.repartitionByRange(*order).sortWithinPartitions(*order)
         blocks = KeyedTable.of(_cut_into_blocks(ordered, BLOCK_ITEMS), ["scope", "block"], _BLOCK_BYTES)
-        return cls(blocks, KeyedTable.of(_postings(blocks.rows, k), ["scope", "token"]), k)
+        shortlisted = shortlisted and blocks.size > _FEW_BLOCKS * BLOCK_ITEMS * _USUAL_ENTRY_BYTES
+        return cls(blocks, KeyedTable.of(_postings(blocks.rows, k, shortlisted), ["scope", "token"]), k)
 
     def plus(self, other: CosineIndex) -> CosineIndex:
         """This index together with a newly built one of other scopes."""
@@ -197,7 +230,7 @@ class CosineIndex:
         return widen(beside_entries(parties, self.blocks.lookup(visits)), *_PARTY).select("queries", "entries")
 
     def _probes(self, first_visits: DataFrame, least_level: int | None) -> DataFrame:
-        """Each ``query`` with its ``floor``, per ``token`` that can reach it, and the reach ``needed`` of an item.
+        """Each ``query`` with its ``floor``, once for each of its :func:`_lookups`.
 
         The floor is ``least_level``, or else the k-th level in the query's first block. One more row, with a null
         token, is within reach if a score of 0 may count.
@@ -211,17 +244,21 @@ class CosineIndex:
                     found = levels(cosines(terms, Terms.of(items)))
                     best = np.take_along_axis(found, _best(items, -found, k), axis=1)
                     floors = best.min(axis=1) * (best.shape[1] == k)
-                needed = (floors[terms.owners] - 0.51) / 10**SCORE_DECIMALS / terms.reach(terms.matched)
-                needs = pa.ListArray.from_arrays(np.searchsorted(terms.owners, np.arange(len(party) + 1)), needed)
-                yield pa.record_batch([party, floors, needs], names=["query", "floor", "needed"])
+                lookups = _lookups(terms, floors, can_use_shortlists(terms) & (least_level is None))
+                yield pa.record_batch([party, floors, lookups], names=schema.names)
 
         query = first_visits.selectExpr("queries[0] AS query").schema
-        schema = StructType([*query, *StructType.fromDDL("floor bigint, needed array<double>")])
-        by_token = "zip_with(query.terms.token, needed, (token, needed) -> struct(token, needed))"
-        useful = f"filter({by_token}, probe -> probe.needed < 1.001)"
-        by_nothing = "struct(bigint(NULL) AS token, if(floor = 0, 0D, 2D) AS needed)"
-        return first_visits.mapInArrow(probe, schema.toNullable()).selectExpr(
-            "query.scope", "struct(query.*, floor) AS query", f"inline({useful} || array({by_nothing}))"
+        added = "floor bigint, lookups array<struct<token bigint, subset bigint, needed double>>"
+        schema = StructType([*query, *StructType.fromDDL(added)])
+        # A row that must find nothing gets a subset of its own, so that such rows crowd no task of the join.
+        by_nothing = f"""struct(
+            bigint(NULL) AS token,
+            if(floor = 0, {_UNLISTED}L, xxhash64(query.key)) AS subset,
+            if(floor = 0, 0D, 2D) AS needed)"""
+        return (
+            first_visits.mapInArrow(probe, schema.toNullable())
+            .selectExpr("struct(query.*, floor) AS asker", f"inline(lookups || array({by_nothing}))")
+            .selectExpr("asker.scope", "asker.key", "* EXCEPT (asker)", "if(token IS NULL, asker, NULL) AS query")
         )
 
     def candidates(
@@ -271,11 +308,11 @@ class CosineIndex:
         probes = self._probes(first_visits, None if min_score is None else round(min_score * 10**SCORE_DECIMALS))
         # Among scores of 0 the lowest ids win, so only their blocks are needed, unless ties are broken in another way.
         role = F.when(F.col("token").isNull() & (tie_break is _by_id), "filler").otherwise("holder")
-        reaches = postings.where(F.col("role") == role).withColumnsRenamed({"scope": "held_in", "token": "held"})
-        within_reach = F.expr("scope = held_in AND token <=> held AND reach >= needed")
+        renamed = {"scope": "held_in", "token": "held", "subset": "held_with"}
+        reaches = postings.where(F.col("role") == role).withColumnsRenamed(renamed)
+        within_reach = F.expr("scope = held_in AND token <=> held AND subset = held_with AND reach >= needed")
         visits = (
             probes.join(reaches, within_reach, "left")
-            .selectExpr("scope", "query.key", "block", "if(token IS NULL, query, NULL) AS query")
             .groupBy("scope", "key")
             .agg(F.collect_set("block").alias("blocks"), F.any_value("query", True).alias("query"))
             .selectExpr("scope", "query", "explode(array_compact(array_union(blocks, array(query.block)))) AS block")

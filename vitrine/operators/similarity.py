@@ -69,8 +69,9 @@ def similar_description_pairs(items: DataFrame, min_score: float = 0.8) -> DataF
         raise ValueError("min_score must be positive")
     items, weights = _weighted_catalog(items)
     groups = items.groupBy("scope", "tokens").agg(F.min("item_id").alias("item_id"), F.count("*").alias("members"))
+    askers = groups.withColumn("asker", F.concat_ws(" ", "item_id", "members"))
     return (
-        CosineIndex.build(groups.withColumn("asker", F.concat_ws(" ", "item_id", "members")), weights, k=1)
+        CosineIndex.build(askers, weights, k=1, shortlisted=False)
         .own_candidates("asker", min_score)
         .selectExpr(
             "bigint(split_part(key, ' ', 1)) AS left_id",
