@@ -5,7 +5,10 @@ from collections import Counter, defaultdict
 from tests.brute_force import annotations, recommender
 from tests.support import DataSet, assert_rows, written_json
 from tests.test_detections import overlap
+from vitrine.operators.recommender import Recommender
+from vitrine.operators.visits import answer_visits
 from vitrine.plans import check_queries
+from vitrine.plans.inputs import load_recommender
 from vitrine.plans.kiosk import jobs
 from vitrine.vocabulary import GARMENT_CLASSES
 
@@ -31,6 +34,22 @@ def test_a_visit_gets_the_answer_of_the_same_request_typed_into_the_form(spark,
     assert sum(len(answer["outfits"]) for answer in written_json(f"{out}/answers")) == outfits.total() > 0
 
 
+def test_equal_garments_are_answered_once_and_no_outfit_passes_a_join(spark, handmade, as_on_a_cluster, monkeypatch):
+    recommend, asked = Recommender.recommend, []
+    monkeypatch.setattr(
+        Recommender, "recommend", lambda own, queries, key: asked.append(queries) or recommend(own, queries, key=key)
+    )
+    seen = "named_struct('style', '모던', 'texture', '우븐', 'detail', if(id % {} = 0, '', '포켓')) AS {}"
+    analyses = spark.range(60).selectExpr("id AS post_id", seen.format(2, "top"), seen.format(3, "bottom"))
+    annotated = spark.read.parquet(f"{handmade.dir}/garment_annotations.parquet")
+    answers = answer_visits(analyses, load_recommender(spark, handmade.dir), annotated)
+    assert [queries.count() for queries in asked] == [4]
+    assert "top_only" not in answers._jdf.queryExecution().optimizedPlan().toString().partition("Join")[2]
+    rows = {(row.post_id, row.segment): (row.tops, row.bottoms, row.outfits) for row in answers.collect()}
+    assert len(rows) == 120 and all(rows[1, "female"]) and not any(rows[0, "female"])
+    assert all(answer == rows[post_id % 6, segment] for (post_id, segment), answer in rows.items())
+
+
 def evaluation(data):
     detections = sorted(data.rows("detections"), key=lambda row: -row["score"])
     seen, slots = {row["image_id"] for row in detections}, dict(enumerate(GARMENT_CLASSES.values()))

@@ -2,33 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.text import normalize_styles
 from vitrine.operators import outfits
+from vitrine.operators.layout import as_lookup, fingerprint
 from vitrine.operators.recommender import Recommender
 from vitrine.vocabulary import SEGMENTS
 from vitrine.workspace import materialize
 
-_VISIT = ["post_id", "segment"]
+_SIDES = ["top", "bottom"]
+_WISH = ["wish"]
+
+
+def _wish(side: Column, seen: Column) -> Column:
+    """Equal for garments that give the same query, and null for one that some classifier has not described."""
+    described = (seen["style"] != "") & (seen["texture"] != "") & (seen["detail"] != "")
+    return F.when(described, fingerprint("segment", side, seen["style"], seen["texture"]))
+
+
+def _answers(visits: DataFrame, recommender: Recommender, annotations: DataFrame) -> DataFrame:
+    """Per distinct ``wish``, by rank: the ids of its recommended ``items``, and those with a crop as ``wearable``."""
+    queries = materialize(
+        visits.unpivot("segment", _SIDES, "side", "seen")
+        .withColumn("wish", _wish(F.col("side"), F.col("seen")))
+        .where("wish IS NOT NULL")
+        .selectExpr("wish", "segment", "side", "seen.style", "seen.texture AS material")
+        .distinct()
+        .withColumn("style", normalize_styles(F.col("style")))
+    )
+    found = materialize(recommender.recommend(queries, key=[*_WISH, "side"]))
+    crops = outfits.reconcile_crops(found, outfits.crop_regions(found, annotations), _WISH)
+    wearable = outfits.wardrobes(crops, _WISH).selectExpr(
+        "wish", "transform(tops || bottoms, own -> struct(own.file_id, own.category)) AS wearable"
+    )
+    listed = found.groupBy(*_WISH).agg(*outfits.ranked_items()).selectExpr("wish", "tops || bottoms AS items")
+    return as_lookup(listed.join(wearable, _WISH, "left"))
 
 
 def answer_visits(analyses: DataFrame, recommender: Recommender, annotations: DataFrame) -> DataFrame:
     """Per analysed picture and segment: its ``top`` and ``bottom``, and the ``tops``, ``bottoms`` and ``outfits``.
 
     A picture names no gender, so it is answered for both segments. A garment is asked for only if all three classifiers
-    have described it.
+    have described it. Equal garments are answered once, and a visit's outfits, up to a hundred, are composed after
+    the last join, so that no task has to sort or hold them.
     """
     visits = materialize(analyses).withColumn("segment", F.explode(F.lit(list(SEGMENTS))))
-    queries = (
-        visits.unpivot(_VISIT, ["top", "bottom"], "side", "seen")
-        .where("seen.style != '' AND seen.texture != '' AND seen.detail != ''")
-        .withColumns({"style": normalize_styles(F.col("seen.style")), "material": F.col("seen.texture")})
+    answers, answered = _answers(visits, recommender, annotations), visits
+    for side in _SIDES:
+        answered = (
+            answered.withColumn("wish", _wish(F.lit(side), F.col(side)))
+            .join(answers, _WISH, "left")
+            .withColumn(f"{side}_items", F.coalesce("items", F.array()))
+            .withColumn(f"{side}s", F.coalesce("wearable", F.array()))
+            .drop(*answers.columns)
+        )
+    return outfits.compose_outfits(answered).select(
+        *dict.fromkeys(["post_id", "segment", *analyses.columns]),
+        *(F.col(f"{side}_items").alias(f"{side}s") for side in _SIDES),
+        "outfits",
     )
-    found = materialize(recommender.recommend(queries, key=[*_VISIT, "side"]))
-    crops = outfits.reconcile_crops(found, outfits.crop_regions(found, annotations), _VISIT)
-    composed = outfits.compose_outfits(outfits.wardrobes(crops, _VISIT)).select(*_VISIT, "outfits")
-    listed = found.groupBy(*_VISIT).agg(*outfits.ranked_items())
-    answered = visits.join(listed, _VISIT, "left").join(composed, _VISIT, "left")
-    return answered.withColumns({name: F.coalesce(name, F.array()) for name in ("tops", "bottoms", "outfits")})
