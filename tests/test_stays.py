@@ -66,6 +66,17 @@ def test_tracks_share_entries_of_the_store_but_resume_and_expire_each_on_its_own
     assert spark.read.format("statestore").load(f"{tmp_path}/out/cycles/checkpoint").count() == 3
 
 
+def test_without_a_pause_a_crowd_is_remembered_in_one_entry_of_flat_arrays(spark, handmade, tmp_path):
+    crowd = sightings(*((1, second) for second in range(40)))
+    for message in crowd["broker_messages"]:
+        message["payload"] = f'[{{"id": {message["msg_id"] % 30}, "bndbox": [0, 0, 9, 9]}}]'
+    run_in_batches(spark, handmade, tmp_path, partial(tracks.track_estimates_writers, in_step=True), [crowd])
+    remembered = remembered_tracks(spark, f"{tmp_path}/out").selectExpr("track_id", "size(ages)")
+    assert dict(remembered.collect()) == {track_id: 1 + (track_id < 10) for track_id in range(30)}
+    entries = spark.read.format("statestore").load(f"{tmp_path}/out/cycles/checkpoint").select("value.groupState.*")
+    assert entries.count() == 1 and not any("struct" in kind for _, kind in entries.dtypes)
+
+
 def test_the_pause_must_be_positive(spark, out):
     with pytest.raises(ValueError, match="must be positive"):
         cycle_writer(spark, out, print, timedelta(0))

@@ -40,7 +40,9 @@ _TURN = "camera_id bigint, track_id bigint, batch bigint"
 _RECENT = "ages array<int>, genders array<string>"
 _VOTE = f"{_TURN}, stay bigint, frame_id bigint, track_pos int, received timestamp, emp int, age int, gender string"
 _TURNOUT = f"{_TURN}, paused boolean, votes bigint, first_us bigint, last_us bigint, passed_us bigint, {_RECENT}"
-_STATE = f"tracks array<struct<track_id bigint, batch bigint, last_us bigint, expiry_ms bigint, open int>>, {_RECENT}"
+# Flat arrays, so that no row has to be built per track when the state is handed to Python.
+_PER_TRACK = ("track_id", "batch", "last_us", "expiry_ms", "open")
+_STATE = ", ".join([*(f"{name} array<bigint>" for name in _PER_TRACK), _RECENT])
 _RESUMED = f"{_TURN}, {_RECENT}"
 _RESUMED_COLUMNS = [field.split()[0] for field in _RESUMED.split(",")]
 _NO_BATCH = -1
@@ -103,18 +105,20 @@ class _Cycle(NamedTuple):
     genders: list[str]
 
 
-def _unpacked(tracks: list[tuple[int, ...]], ages: list[int], genders: list[str]) -> dict[int, _Cycle]:
+def _unpacked(stored: tuple[list[Any], ...]) -> dict[int, _Cycle]:
     """A band's cycles by track. The store holds their open votes one track after another."""
-    spans = pairwise(accumulate((track[-1] for track in tracks), initial=0))
+    *tracks, open_votes, ages, genders = stored
+    spans = pairwise(accumulate(open_votes, initial=0))
     return {
         track_id: _Cycle(*times, ages[start:end], genders[start:end])
-        for (track_id, *times, _), (start, end) in zip(tracks, spans, strict=True)
+        for track_id, *times, (start, end) in zip(*tracks, spans, strict=True)
     }
 
 
 def _packed(cycles: dict[int, _Cycle]) -> tuple[list[Any], ...]:
+    tracks = ((track_id, own.batch, own.last_us, own.expiry_ms, len(own.ages)) for track_id, own in cycles.items())
     return (
-        [(track_id, own.batch, own.last_us, own.expiry_ms, len(own.ages)) for track_id, own in cycles.items()],
+        *map(list, zip(*tracks, strict=True)),
         [age for own in cycles.values() for age in own.ages],
         [gender for own in cycles.values() for gender in own.genders],
     )
@@ -132,7 +136,7 @@ def resume_cycles(
     band: tuple[int, int], turnouts: Iterable[pd.DataFrame], state: GroupState, pause_us: int | None = None
 ) -> Iterator[pd.DataFrame]:
     """Tell which of a track's votes were open before each new turnout, and keep those that are open after the last."""
-    cycles, resumed = _unpacked(*state.get) if state.exists else {}, []
+    cycles, resumed = _unpacked(state.get) if state.exists else {}, []
     arrived = [] if state.hasTimedOut else [turnout for rows in turnouts for turnout in rows.to_dict("records")]
     for turnout in sorted(arrived, key=lambda turnout: turnout["batch"]):
         track_id, batch = turnout["track_id"], turnout["batch"]
@@ -200,10 +204,10 @@ def cycle_writer(
 def remembered_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """The state store of the job in ``folder``: each track's ``last_vote``, open ``ages`` and ``genders``."""
     state = spark.read.format("statestore").load(f"{folder}/cycles/checkpoint").select("key.*", "value.groupState.*")
-    start = "aggregate(slice(tracks, 1, place), 1, (at, earlier) -> at + earlier.open)"
-    return state.selectExpr("*", "posexplode(tracks) AS (place, track)").selectExpr(
+    start = "aggregate(slice(open, 1, place), 1, (at, earlier) -> at + int(earlier))"
+    return state.selectExpr("*", f"posexplode(arrays_zip({', '.join(_PER_TRACK)})) AS (place, track)").selectExpr(
         "camera_id",
         "track.track_id",
         "timestamp_micros(track.last_us) AS last_vote",
-        *(f"slice({name}, {start}, track.open) AS {name}" for name in ("ages", "genders")),
+        *(f"slice({name}, {start}, int(track.open)) AS {name}" for name in ("ages", "genders")),
     )
